@@ -67,9 +67,13 @@ class Detector:
         """The share of the full drop that is still to come, `elapsed` seconds after a switch-off."""
         return F.exp(-(elapsed * self.heat_loss / self.heat_capacity))
 
+    def heat_lost(self, elapsed: Column) -> Column:
+        """One minus `heat_left`, without the loss of digits that the subtraction suffers on a slow curve."""
+        return -F.expm1(-(elapsed * self.heat_loss / self.heat_capacity))
+
     def expected(self, elapsed: Column) -> Column:
         """The temperature `elapsed` seconds after a switch-off."""
-        return self.setpoint - self.full_drop * (1 - self.heat_left(elapsed))
+        return self.setpoint - self.full_drop * self.heat_lost(elapsed)
 
     def fits(self, sse: Column) -> Column:
         """Whether a sum of squared errors is small enough to mean a switch-off; false for NaN."""

@@ -5,7 +5,7 @@ the text is checked first.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ DECIMAL = r"(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 DATE_AND_TIME = rf"(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR_AND_MINUTE}:[0-5]\d"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -55,14 +55,19 @@ def parse_json_object(text: Column, fields: Mapping[str, str]) -> Column:
     `fields` maps each case-sensitive JSON name to its name in the struct, which lets two JSON names
     differ by case alone.
     """
-    # from_json stops after the first value and overlooks what follows it. Parsing the list
-    # [text, seal] shows whether the text was exactly one value: only then is the seal second.
+    # from_json stops after the first value and overlooks what follows it. So the list
+    # [seal, text, seal] is parsed instead: only if the text is exactly one value are both seals in place.
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit('{"list":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
 
-    def list_of(names) -> str:
-        return f"array<struct<{', '.join(f'`{name}` string' for name in (*names, '_seal'))}>>"
+    def schema(names: Iterable[str]) -> str:
+        members = ", ".join(f"`{name}` string" for name in (*names, "_seal"))
+        return f"struct<list array<struct<{members}>>, damaged string>"
 
-    parsed = F.from_json(sealed, list_of(fields), _STRICT_JSON).cast(list_of(fields.values()))
-    checked = F.transform(F.array(parsed), lambda pair: F.when(F.get(pair, 1)["_seal"] == seal, F.get(pair, 0)))
-    return checked[0]
+    def unsealed(parsed: Column) -> Column:
+        before, value, after = (F.get(parsed["list"], index) for index in range(3))
+        return F.when(parsed["damaged"].isNull() & (before["_seal"] == seal) & (after["_seal"] == seal), value)
+
+    parsed = F.from_json(sealed, schema(fields), _STRICT_JSON).cast(schema(fields.values()))
+    # Passing the result through a one-element list lets it be used several times but computed once.
+    return F.transform(F.array(parsed), unsealed)[0]

@@ -1,7 +1,7 @@
 """Sort the fleet into a few kinds of thermal behaviour."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +18,9 @@ FEATURES = ["mean_temp", "sd_temp", "mean_step", "in_band_share"]
 GOOD_ENOUGH = 0.4
 MAX_STARTS = 5
 
+# A feature that varies by less is constant but for rounding, which scaling must not blow up.
+_ROUNDING = 1e-12
+
 
 def _behaviour(history: DataFrame, settings: Settings) -> DataFrame:
     temperature = F.col("temperature")
@@ -40,13 +43,12 @@ def _behaviour(history: DataFrame, settings: Settings) -> DataFrame:
 def cluster_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, clusters: int = 4) -> DataFrame:
     """Group devices by level, spread, restlessness and time in band, to see which could share a profile."""
     devices = materialize(_behaviour(clean_history(spark, data_dir), settings))
-    count = devices.count()
-    if count < 2:
+    moments = devices.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first().asDict()
+    varying = [(F.col(name) - mean) / spread for name, (mean, spread) in moments.items() if (spread or 0) > _ROUNDING]
+    if not varying:
         return devices.withColumn("cluster_no", F.lit(0))
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="unscaled").transform(devices)
-    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(vectors)
-    scaled = scaler.transform(vectors)
-    variance = (count - 1) * scaler.std.numNonzeros()
+    scaled = devices.withColumn("features", array_to_vector(F.array(*varying)))
+    variance = devices.count() * len(varying)
 
     models = []
     for seed in range(MAX_STARTS):

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.functions.clock import DAY, MINUTE, period_no, utc_day
+from thermowatch.functions.clock import DAY, MINUTE, utc_day
 from thermowatch.functions.detector import Detector
 from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, in_block
 from thermowatch.operators.profiles import WINDOW_SETTINGS, with_profiles
@@ -29,21 +29,36 @@ ON = "on"
 RESTING = "resting"
 UNPOWERED = "unpowered"
 
-# The hidden states: what each means, how often the chamber is below its band in it, and the mean
-# and standard deviation of power that fitting starts from, in units of the power that holds the setpoint.
-# A heater can be on in a cold chamber too, warming it up or working against an open door.
-_STATES = (
-    (ON, 0.001, 2.0, 0.7),
-    (RESTING, 0.001, 0.3, 0.5),
-    (ON, 0.999, 1.0, 1.0),
-    (UNPOWERED, 0.999, 0.0, 0.2),
-)
-_COLD_SHARES = np.array([state[1] for state in _STATES])
+
+class _State(NamedTuple):
+    """A hidden state. Power is in units of what holds the setpoint; fitting starts from `mean` and `deviation`."""
+
+    heater: str
+    below_band: bool
+    mean: float
+    deviation: float
+
+
+_STATES = {
+    "heating": _State(ON, False, 2.0, 0.7),
+    "resting": _State(RESTING, False, 0.3, 0.5),
+    "warming_up": _State(ON, True, 2.0, 1.0),
+    "door_just_opened": _State(ON, True, -2.0, 1.5),
+    "holding_against_a_leak": _State(ON, True, 0.6, 0.5),
+    "cooling_freely": _State(UNPOWERED, True, 0.0, 0.2),
+}
+_HEATERS, _BELOW_BAND, _FIRST_MEANS, _FIRST_DEVIATIONS = map(np.array, zip(*_STATES.values()))
+
+# Behind an open door the implied power passes through zero for a while. To keep that from being
+# read as a power cut, free cooling all but never begins in a chamber that is already cold.
+_NEVER = 1e-9
+_POSSIBLE = np.where(np.outer(_BELOW_BAND & (_HEATERS == ON), _HEATERS == UNPOWERED), _NEVER, 1.0)
 
 MAX_PASSES = 12
 SETTLED_WITHIN = 0.01
 _MAX_POWER = 5.0
 _MIN_DEVIATION = 0.05
+_STRAY_DENSITY = 1e-6
 
 
 class HeaterModel(NamedTuple):
@@ -54,9 +69,12 @@ class HeaterModel(NamedTuple):
     deviations: np.ndarray
 
 
+def _normalised(chances: np.ndarray) -> np.ndarray:
+    return chances / chances.sum(axis=1, keepdims=True)
+
+
 def _first_guess() -> HeaterModel:
-    transitions = np.full((len(_STATES), len(_STATES)), 0.2 / len(_STATES)) + 0.8 * np.eye(len(_STATES))
-    return HeaterModel(transitions, *np.array([state[2:] for state in _STATES]).T)
+    return HeaterModel(_normalised(_POSSIBLE + 20 * np.eye(len(_STATES))), _FIRST_MEANS, _FIRST_DEVIATIONS)
 
 
 def _device_days(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -79,27 +97,25 @@ def _device_days(spark: SparkSession, data_dir: str, settings: Settings) -> Data
 
 
 def _posteriors(days: pa.Array, model: HeaterModel) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over many days at once: each minute's state chances, and the expected transitions."""
-    _, power, cold = (field.to_numpy(zero_copy_only=False)[:, None] for field in pc.list_flatten(days).flatten())
-    density = np.exp(-0.5 * ((power - model.means) / model.deviations) ** 2) / model.deviations + 1e-12
-    likelihood = density * np.where(cold, _COLD_SHARES, 1 - _COLD_SHARES)
-    lengths = pc.list_value_length(days).to_numpy()
-    firsts = np.cumsum(lengths) - lengths
+    """Forward-backward over all unbroken stretches at once: each minute's state chances, and the expected transitions."""
+    minute, power, cold = (field.to_numpy(zero_copy_only=False) for field in pc.list_flatten(days).flatten())
+    density = np.exp(-0.5 * ((power[:, None] - model.means) / model.deviations) ** 2) / model.deviations
+    likelihood = (density + _STRAY_DENSITY) * np.where(cold[:, None] == _BELOW_BAND, 1.0, _NEVER)
+    breaks = (np.diff(minute) != MINUTE) | (np.diff(pc.list_parent_indices(days).to_numpy()) != 0)
+    firsts = np.flatnonzero(np.r_[True, breaks])
+    lengths = np.diff(firsts, append=len(minute))
     steps = [firsts[lengths > step] + step for step in range(1, lengths.max())]
 
-    def normalised(chances: np.ndarray) -> np.ndarray:
-        return chances / chances.sum(axis=1, keepdims=True)
-
-    forward, backward = normalised(likelihood), np.ones_like(likelihood)
+    forward, backward = _normalised(likelihood), np.ones_like(likelihood)
     for rows in steps:
-        forward[rows] = normalised(forward[rows - 1] @ model.transitions * likelihood[rows])
+        forward[rows] = _normalised(forward[rows - 1] @ model.transitions * likelihood[rows])
     moves = np.zeros_like(model.transitions)
     for rows in reversed(steps):
         ahead = likelihood[rows] * backward[rows]
         behind = ahead @ model.transitions.T
         moves += forward[rows - 1].T @ (ahead / (forward[rows - 1] * behind).sum(axis=1, keepdims=True))
-        backward[rows - 1] = normalised(behind)
-    return normalised(forward * backward), moves * model.transitions
+        backward[rows - 1] = _normalised(behind)
+    return _normalised(forward * backward), moves * model.transitions
 
 
 def _improved(days: DataFrame, model: HeaterModel) -> HeaterModel:
@@ -118,7 +134,7 @@ def _improved(days: DataFrame, model: HeaterModel) -> HeaterModel:
         counts.flat[cell] += amount
     minutes, power, power_sq, moves = counts[:, 0], counts[:, 1], counts[:, 2], counts[:, 3:]
     variances = np.maximum(power_sq / minutes - (power / minutes) ** 2, _MIN_DEVIATION**2)
-    return HeaterModel(moves / moves.sum(axis=1, keepdims=True), power / minutes, np.sqrt(variances))
+    return HeaterModel(_normalised(moves * _POSSIBLE + _NEVER), power / minutes, np.sqrt(variances))
 
 
 def _fit(days: DataFrame) -> HeaterModel:
@@ -132,7 +148,7 @@ def _fit(days: DataFrame) -> HeaterModel:
 
 def _decode(days: DataFrame, model: HeaterModel) -> DataFrame:
     def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meanings = pa.array([state[0] for state in _STATES])
+        meanings = pa.array(_HEATERS)
         for batch in batches:
             columns = {
                 "device_id": batch["device_id"].take(pc.list_parent_indices(batch["minutes"])),

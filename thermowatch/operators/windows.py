@@ -18,7 +18,7 @@ from thermowatch.settings import DEFAULTS, MAX_TIME_CONSTANTS, Settings
 
 WINDOW_KEYS = ("device_id", "window_start")
 
-# `heat` is the share of heat left at a reading's time, on a curve that starts at the window's anchor.
+# On a curve that starts at a window's anchor, `heat` is the share still to be lost from a reading to one window length on.
 SUMS = ("n", "sum_temp", "sum_temp_sq", "sum_heat", "sum_heat_sq", "sum_temp_heat")
 
 
@@ -47,9 +47,9 @@ def windows_ended_by(moment: Column, settings: Settings = DEFAULTS) -> Column:
 
 
 def _heat(detector: Detector, settings: Settings, elapsed: Column) -> Column:
-    # Counting from what is left after a whole window keeps the values of a slow curve near zero,
-    # where their small differences survive being squared and summed.
-    return detector.heat_left(elapsed) - detector.heat_left(settings.window_seconds)
+    # Counting only what is lost within the window keeps the values of a slow curve near zero, where
+    # their small differences survive being squared and summed.
+    return detector.heat_left(elapsed) * detector.heat_lost(settings.window_seconds - elapsed)
 
 
 def reading_sums(detector: Detector, settings: Settings, only: Column | None = None) -> dict[str, Column]:
@@ -115,10 +115,9 @@ def window_sse(detector: Detector, settings: Settings, origin: Column) -> Column
     line plus n times the squared distance between their mean and the line's.
     """
     n, temp, temp_sq, heat, heat_sq, temp_heat = map(F.col, SUMS)
-    at_anchor = detector.heat_left(F.col("anchor") - origin)
-    slope = detector.full_drop * at_anchor
-    mean_heat_left = at_anchor * (heat / n + detector.heat_left(settings.window_seconds))
-    offset = temp / n - detector.setpoint + detector.full_drop * (1 - mean_heat_left)
+    head_start = F.col("anchor") - origin
+    slope = detector.full_drop * detector.heat_left(head_start)
+    offset = (temp - slope * heat) / n - detector.expected(head_start + settings.window_seconds)
     scatter = (
         (n * temp_sq - temp * temp) + slope * (slope * (n * heat_sq - heat * heat) - 2 * (n * temp_heat - temp * heat))
     ) / n

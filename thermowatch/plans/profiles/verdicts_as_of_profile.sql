@@ -1,3 +1,4 @@
+-- 1 - exp(-x) is written as tanh(x / 2) * (1 + exp(-x)), which keeps its digits when a profile makes x tiny.
 -- uses: window_readings, profile_versions
 WITH members AS (
     SELECT r.device_id, window_start, t, temperature, min(t) OVER (PARTITION BY r.device_id, window_start) AS t0,
@@ -12,7 +13,8 @@ WITH members AS (
         AND window_start * 1000000 < coalesce(epoch_us(replaced_at), 9000000000000000000)
 ), windows AS (
     SELECT device_id, window_start, setpoint, tolerance, fit_below, avg(temperature) AS mean_temp,
-           sum(pow(temperature - (setpoint - heater_power / heat_loss * (1 - exp(-(t - t0) * heat_loss / heat_capacity))), 2)) AS sse
+           sum(pow(temperature - (setpoint - heater_power / heat_loss * tanh((t - t0) * heat_loss / heat_capacity / 2)
+                                   * (1 + exp(-(t - t0) * heat_loss / heat_capacity))), 2)) AS sse
     FROM members GROUP BY ALL HAVING count(*) >= 4
 )
 SELECT device_id, window_start, setpoint, tolerance, sse,
