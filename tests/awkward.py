@@ -10,11 +10,24 @@ import random
 from tests.compare import expected_temperature
 from tests.tables import DAY, MIDNIGHT, csv_text, iso, payload
 
-NAMES = ["a", "A", "a ", "", "\u00e9", "e\u0301", 'x/"y",\\z', "\U0001f321", "\uffee", "long" * 70, "(unknown)", "not connected"]
+NAMES = [
+    "a",
+    "A",
+    "a ",
+    "",
+    "\u00e9",
+    "e\u0301",
+    'x/"y",\\z',
+    "\U0001f321",
+    "\uffee",
+    "long" * 70,
+    "(unknown)",
+    "not connected",
+]
 SHARED = "shared"
 ODD_VALUES = [None, math.nan, math.inf, -math.inf, -127.0, 85.0, -55.0, 125.0, 125.0625, -0.0]
 
-BAD_PAYLOADS = [
+ODD_PAYLOADS = [
     None,
     b"",
     b"\xff connected",
@@ -25,6 +38,9 @@ BAD_PAYLOADS = [
     b'{"sensor1Value": "1"}',
     b'{"sensor1Value": 1, "timestamp": "2024-03-01T00:00:00Z"}',
     b"{'sensor1Value': 1}",
+    b'{"sensor1Value": 1, "deviceId": "a", "timestamp": "9999-12-31T23:59:59-23:00"}',
+    b'{"sensor1Value": 1, "deviceId": "a", "timestamp": "0001-01-01T00:00:00+23:00"}',
+    b'{"sensor1Value": 1, "deviceId": "a", "timestamp": "1582-10-10T00:00:00Z"}',
     payload("a", MIDNIGHT, 38.0) + b"x",
     payload("a", MIDNIGHT, 38.0)[:-1] + b",}",
 ]
@@ -61,9 +77,13 @@ def _points(rng: random.Random) -> list[tuple]:
                 points += [(name, *point) for point in stretch]
     points += [("creeping", MIDNIGHT + t, 38 + t // 900 / 16) for t in range(-7200, 3600, 120)]
     points += [("a", MIDNIGHT - DAY + 60 * minute, 25.0) for minute in range(-6, 6)]
-    points += [(SHARED, MIDNIGHT + rng.uniform(-700, 700) // 0.25 / 4, rng.randrange(595, 625) / 16) for _ in range(1500)]
+    points += [
+        (SHARED, MIDNIGHT + rng.uniform(-700, 700) // 0.25 / 4, rng.randrange(595, 625) / 16) for _ in range(1500)
+    ]
     for sensor in ("air1", "air2"):
-        points += [(sensor, MIDNIGHT + t, 22 + rng.randrange(8) / 8) for t in range(-1500, 3000, 60) if not -30 < t < 1200]
+        points += [
+            (sensor, MIDNIGHT + t, 22 + rng.randrange(8) / 8) for t in range(-1500, 3000, 60) if not -30 < t < 1200
+        ]
     points += [("lonely", MIDNIGHT, 38.0), (None, MIDNIGHT, 38.0), *[("twins", MIDNIGHT - 1, 38.75)] * 4]
     return points
 
@@ -75,7 +95,14 @@ def _arrival(rng: random.Random, t: float) -> float:
 
 def _readings(rng: random.Random, points: list[tuple]) -> list[tuple]:
     rows = [
-        (index, name, t, _arrival(rng, t), value, rng.choice([None, math.nan, None if value is None else value * 1.8 + 32]))
+        (
+            index,
+            name,
+            t,
+            _arrival(rng, t),
+            value,
+            rng.choice([None, math.nan, None if value is None else value * 1.8 + 32]),
+        )
         for index, (name, t, value) in enumerate(rng.sample(points, len(points)), start=-50)
     ]
     rows.append((10**6, "a", None, MIDNIGHT, 38.0, None))
@@ -86,7 +113,10 @@ def _messages(rng: random.Random, points: list[tuple]) -> list[tuple]:
     recent = [point for point in points if abs(point[1] - MIDNIGHT) < 3000 or abs(point[1]) < 100]
     sent = [(_arrival(rng, t), name, payload(name, t, value)) for name, t, value in recent]
     notices = [b"connected", b"disconnected", b'{"link": "reconnected"}'] * 40
-    sent += [(MIDNIGHT + rng.randrange(-20, 20) * 60, rng.choice([SHARED, "a", "", None]), text) for text in notices + BAD_PAYLOADS]
+    sent += [
+        (MIDNIGHT + rng.randrange(-20, 20) * 60, rng.choice([SHARED, "a", "", None]), text)
+        for text in notices + ODD_PAYLOADS
+    ]
     last = max(published for published, _, _ in sent)
     sent += [(last - 300, "just in time", None), (last - 300.000001, "just too long", None)]
     rows = [(index, *message) for index, message in enumerate(rng.sample(sent, len(sent)))]
@@ -101,7 +131,15 @@ def _trace_texts(rng: random.Random) -> list[str | None]:
         for step, odd_share in ((69, 0), (32, 0.1))
     ]
     cooling = courses[0]
-    bad = ["", "x", f"{iso(0)},1,2", f"{iso(0)}, 1", f'{iso(0)},"1"', "2023-02-29T00:00:00Z,1", "timestamp,sensor1value"]
+    bad = [
+        "",
+        "x",
+        f"{iso(0)},1,2",
+        f"{iso(0)}, 1",
+        f'{iso(0)},"1"',
+        "2023-02-29T00:00:00Z,1",
+        "timestamp,sensor1value",
+    ]
     return [
         *map(csv_text, courses),
         "\ufeff" + csv_text(cooling, "\r\n").rstrip(),
@@ -146,17 +184,32 @@ def _edits(rng: random.Random) -> list[tuple]:
 
 def _notes(rng: random.Random) -> list[tuple]:
     spans = [(name, MIDNIGHT - 900 + 70 * index, rng.choice([900, 1000, 2400])) for index, name in enumerate(NAMES)]
-    spans += [("a", -500, MIDNIGHT), ("A", MIDNIGHT - 3 * DAY, 9 * DAY), ("a", MIDNIGHT, -60), (SHARED, MIDNIGHT - 300.5, 299)]
-    notes = [(name, start, start + length, rng.choice(["switched_off"] * 2 + ["door_open"])) for name, start, length in spans]
+    spans += [
+        ("a", -500, MIDNIGHT),
+        ("A", MIDNIGHT - 3 * DAY, 9 * DAY),
+        ("a", MIDNIGHT, -60),
+        (SHARED, MIDNIGHT - 300.5, 299),
+    ]
+    notes = [
+        (name, start, start + length, rng.choice(["switched_off"] * 2 + ["door_open"])) for name, start, length in spans
+    ]
     notes += [*notes[:3], (None, MIDNIGHT, MIDNIGHT, "x"), ("a", None, MIDNIGHT, "x"), ("a", MIDNIGHT, None, None)]
-    return [(index, *note) for index, note in enumerate([*notes, ("nobody", MIDNIGHT, MIDNIGHT, "switched_off")], start=-3)]
+    return [
+        (index, *note) for index, note in enumerate([*notes, ("nobody", MIDNIGHT, MIDNIGHT, "switched_off")], start=-3)
+    ]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     points, texts = _points(rng), _trace_texts(rng)
     devices = [
-        (name, "incubator", rng.choice(["m1", "m2", None]), "north" if index < 9 else None, None if index == 4 else f"r{index // 8}")
+        (
+            name,
+            "incubator",
+            rng.choice(["m1", "m2", None]),
+            "north" if index < 9 else None,
+            None if index == 4 else f"r{index // 8}",
+        )
         for index, name in enumerate(NAMES[:-1])
     ]
     devices += [(name, "room", "m3", "south", "r0") for name in ("air1", "air2")]
@@ -165,7 +218,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "readings": _readings(rng, points),
         "sensor_messages": _messages(rng, points),
         "trace_files": [(index, rng.choice([*NAMES, None]), text) for index, text in enumerate(texts, start=-2)],
-        "trace_labels": [(index, rng.choice(["switched_off", "steady", "(none)", None])) for index in range(len(texts))],
+        "trace_labels": [
+            (index, rng.choice(["switched_off", "steady", "(none)", None])) for index in range(len(texts))
+        ],
         "devices": devices,
         "device_profiles": _profiles(rng),
         "profile_edits": _edits(rng),

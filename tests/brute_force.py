@@ -99,4 +99,6 @@ def clean_series(data_dir: str) -> dict[str, list[tuple]]:
 def trace_series(data_dir: str) -> dict[int, list[tuple]]:
     """Each trace's plausible rows as (t, temperature), in order."""
     plausible = "temperature BETWEEN -55 AND 125"
-    return _series(f"SELECT trace_id AS key, * FROM ({definition('trace_rows')}) WHERE {plausible} ORDER BY t, line_no", data_dir)
+    return _series(
+        f"SELECT trace_id AS key, * FROM ({definition('trace_rows')}) WHERE {plausible} ORDER BY t, line_no", data_dir
+    )

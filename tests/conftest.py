@@ -5,6 +5,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
+from thermowatch.operators import joins
 from thermowatch.session import get_session
 
 
@@ -23,6 +24,16 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def nothing_fits_a_broadcast(spark, monkeypatch):
+    """Make jobs take the paths that they take on a fleet of millions."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HEAVY_KEYS", 3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -14,7 +14,9 @@ def test_every_job_has_help(capsys):
 
 
 def test_a_table_job_takes_detector_settings(spark, awkward, tmp_path):
-    cli.main(["window_verdicts", "--tables", awkward, "--output", str(tmp_path), "--setpoint", "22.4", "--tolerance", "1"])
+    cli.main(
+        ["window_verdicts", "--tables", awkward, "--output", str(tmp_path), "--setpoint", "22.4", "--tolerance", "1"]
+    )
     verdicts = spark.read.parquet(str(tmp_path / "window_verdicts"))
     assert {row.status for row in verdicts.where("device_id = 'air1'").collect()} == {"Stable"}
 
@@ -22,7 +24,9 @@ def test_a_table_job_takes_detector_settings(spark, awkward, tmp_path):
 def test_a_folder_job_takes_its_own_options(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "bench.csv").write_text(csv_text([(60 * minute, 38.25) for minute in range(20)]))
-    cli.main(["replay_opening_report", "--folder", str(tmp_path / "in"), "--output", str(tmp_path / "out"), "--frames", "2"])
+    cli.main(
+        ["replay_opening_report", "--folder", str(tmp_path / "in"), "--output", str(tmp_path / "out"), "--frames", "2"]
+    )
     report = "".join(path.read_text() for path in (tmp_path / "out" / "report").glob("part*"))
     assert report == "Trace bench, minute 4: working normally\nTrace bench, minute 5: working normally\n"
 
@@ -30,7 +34,9 @@ def test_a_folder_job_takes_its_own_options(spark, tmp_path):
 def test_a_streaming_job_publishes_to_the_given_sink(spark, awkward, tmp_path):
     folders = [f"--{name}={tmp_path / name}" for name in ("sink", "output", "checkpoint")]
     only_messages = "pathGlobFilter=sensor_messages.parquet"
-    cli.main(["live_profiled_alerts", "--source", awkward, "--source-option", only_messages, "--tables", awkward, *folders])
+    cli.main(
+        ["live_profiled_alerts", "--source", awkward, "--source-option", only_messages, "--tables", awkward, *folders]
+    )
     published = spark.read.parquet(str(tmp_path / "sink"))
     assert published.columns == ["key", "value"] and published.count() > 0
 

@@ -21,6 +21,14 @@ def test_job_matches_its_definition(spark, request, name, tables):
     assert actual.num_rows or tables == "empty"
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+@pytest.mark.parametrize(
+    "name", ["verdicts_as_of_profile", "ambient_at_alerts", "shared_circuits", "thermostat_cycles", "replay_devices"]
+)
+def test_job_matches_its_definition_with_shuffled_joins(spark, awkward, name):
+    assert_same_rows(TABLE_JOBS[name](spark, awkward).toArrow(), run_sql(definition(name), awkward))
+
+
 @pytest.mark.parametrize("name", sorted(TABLE_JOBS.keys() - set(DEFINED)))
 def test_other_jobs_give_no_rows_for_empty_tables(spark, empty, name):
     assert TABLE_JOBS[name](spark, empty).collect() == []

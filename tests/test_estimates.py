@@ -109,20 +109,26 @@ def test_fitted_constants_beat_a_dense_grid(spark, data_dir):
         GROUP BY device_id HAVING count(*) >= 20"""
     points = {device: np.array(rows) for device, rows in query(sql, data_dir)}
     fits = fit_cooling_constants(spark, data_dir).collect()
-    assert fits and sorted((fit.device_id, fit.n) for fit in fits) == sorted((name, len(own)) for name, own in points.items())
+    assert fits and sorted((fit.device_id, fit.n) for fit in fits) == sorted(
+        (name, len(own)) for name, own in points.items()
+    )
     capacities = np.geomspace(100, 20000, 150)[:, None]
     for fit in fits:
         own = points[fit.device_id]
         assert 0.05 <= fit.heat_loss <= 5 and 100 <= fit.heat_capacity <= 20000
         assert fit.sse == pytest.approx(_cooling_error(own, fit.heat_loss, fit.heat_capacity))
         assert fit.default_sse == pytest.approx(_cooling_error(own, 0.239, 1125.6))
-        assert fit.sse <= 1.0001 * min(_cooling_error(own, loss, capacities).min() for loss in np.geomspace(0.05, 5, 150))
+        assert fit.sse <= 1.0001 * min(
+            _cooling_error(own, loss, capacities).min() for loss in np.geomspace(0.05, 5, 150)
+        )
 
 
 @pytest.mark.parametrize(("loss", "capacity"), [(0.31, 870.0), (0.05, 100.0)])
 def test_the_constants_of_a_perfect_curve_are_recovered(spark, tmp_path, loss, capacity):
     points = [(t, 38.2 + 3.96 / loss * math.expm1(-t * loss / capacity)) for t in range(0, 7200, 30)]
-    tables = write_tables(tmp_path, readings=readings_of(("d", points)), incident_notes=[(1, "d", 0, 7200, "switched_off")])
+    tables = write_tables(
+        tmp_path, readings=readings_of(("d", points)), incident_notes=[(1, "d", 0, 7200, "switched_off")]
+    )
     (fit,) = fit_cooling_constants(spark, tables).collect()
     assert (fit.heat_loss, fit.heat_capacity) == pytest.approx((loss, capacity), rel=1e-4)
     assert fit.sse < 1e-6

@@ -24,21 +24,33 @@ from thermowatch.sources.tables import read_table
 
 @pytest.mark.parametrize(
     ("learn", "name", "label", "least"),
-    [(learn_trace_scenarios, "trace_scenarios", "scenario", 0.88), (learn_incident_causes, "incident_causes", "cause", 0.78)],
+    [
+        (learn_trace_scenarios, "trace_scenarios", "scenario", 0.88),
+        (learn_incident_causes, "incident_causes", "cause", 0.78),
+    ],
 )
 def test_held_out_accuracy(spark, large_sample, tmp_path, learn, name, label, least):
-    rows = [row for row in learn(spark, large_sample, str(tmp_path)).collect() if row.held_out and row[label] is not None]
+    rows = [
+        row for row in learn(spark, large_sample, str(tmp_path)).collect() if row.held_out and row[label] is not None
+    ]
     accuracy = np.mean([row.predicted == row[label] for row in rows])
     assert len(rows) >= 100 and accuracy >= least
-    assert json.loads((tmp_path / f"{name}_accuracy.json").read_text()) == {"held_out": len(rows), "accuracy": pytest.approx(accuracy)}
+    assert json.loads((tmp_path / f"{name}_accuracy.json").read_text()) == {
+        "held_out": len(rows),
+        "accuracy": pytest.approx(accuracy),
+    }
     assert (tmp_path / f"{name}_model").is_dir()
 
 
-@pytest.mark.parametrize(("learn", "table"), [(learn_trace_scenarios, "trace_labels"), (learn_incident_causes, "incident_notes")])
+@pytest.mark.parametrize(
+    ("learn", "table"), [(learn_trace_scenarios, "trace_labels"), (learn_incident_causes, "incident_notes")]
+)
 def test_held_out_labels_change_no_prediction(spark, awkward, tmp_path, learn, table):
     tables = awkward_tables()
     tables[table] = [(*row[:-1], "changed") if row[0] % 5 == 0 else row for row in tables[table]]
-    before, after = (learn(spark, folder).drop("scenario", "cause") for folder in (awkward, write_tables(tmp_path, **tables)))
+    before, after = (
+        learn(spark, folder).drop("scenario", "cause") for folder in (awkward, write_tables(tmp_path, **tables))
+    )
     assert_same_rows(after.toArrow(), before.toArrow())
     assert before.where(F.col("predicted").isNull()).isEmpty()
 
@@ -63,7 +75,9 @@ def test_every_note_with_enough_readings_gets_a_row(spark, awkward):
 @pytest.mark.parametrize("tables", ["sample", "large_sample"])
 def test_the_forecast_beats_repeating_the_last_mean(spark, request, tmp_path, tables):
     rows = forecast_temperature(spark, request.getfixturevalue(tables), str(tmp_path)).dropna().toPandas()
-    errors = {f"{name}_rmse": np.sqrt(np.mean((rows[name] - rows.actual_mean) ** 2)) for name in ("forecast", "previous_mean")}
+    errors = {
+        f"{name}_rmse": np.sqrt(np.mean((rows[name] - rows.actual_mean) ** 2)) for name in ("forecast", "previous_mean")
+    }
     assert errors["forecast_rmse"] < 0.85 * errors["previous_mean_rmse"]
     assert json.loads((tmp_path / "forecast_error.json").read_text()) == pytest.approx({"slots": len(rows), **errors})
 
@@ -81,13 +95,22 @@ def test_a_forecast_uses_nothing_from_its_own_slot_or_later(spark, awkward, tmp_
 
     past = [row for row in awkward_tables()["readings"] if (row[2] or 0) < MIDNIGHT]
     blind = forecast_temperature(spark, write_tables(tmp_path, readings=past))
-    assert_same_rows(blind.drop("actual_mean").toArrow(), whole.where(f"slot_start = {MIDNIGHT}").drop("actual_mean").toArrow())
+    assert_same_rows(
+        blind.drop("actual_mean").toArrow(), whole.where(f"slot_start = {MIDNIGHT}").drop("actual_mean").toArrow()
+    )
 
 
 def test_clusters_are_tight_and_every_device_is_in_its_nearest(spark, sample):
     devices = cluster_devices(spark, sample)
-    series = {device: np.array(points)[:, 1] for device, points in brute_force.clean_series(sample).items() if len(points) >= 30}
-    expected = [(name, x.mean(), x.std(), np.abs(np.diff(x)).mean(), np.mean((x > 37.7) & (x < 38.7))) for name, x in series.items()]
+    series = {
+        device: np.array(points)[:, 1]
+        for device, points in brute_force.clean_series(sample).items()
+        if len(points) >= 30
+    }
+    expected = [
+        (name, x.mean(), x.std(), np.abs(np.diff(x)).mean(), np.mean((x > 37.7) & (x < 38.7)))
+        for name, x in series.items()
+    ]
     assert_same_rows(devices.drop("cluster_no").toArrow(), expected)
 
     table = devices.toPandas()
@@ -125,7 +148,9 @@ def test_anomaly_scores_find_logged_incidents_and_frozen_probes_inside_the_band(
 
 def test_logged_switch_offs_are_unpowered_and_open_doors_are_not(spark, large_sample, tmp_path):
     learn_heater_states(spark, large_sample, output=str(tmp_path))
-    minutes = _during_incidents(spark, large_sample, spark.read.parquet(str(tmp_path / "heater_states")), "minute_t", 60)
+    minutes = _during_incidents(
+        spark, large_sample, spark.read.parquet(str(tmp_path / "heater_states")), "minute_t", 60
+    )
     unpowered = dict(minutes.groupBy("cause").agg(F.avg((F.col("state") == "unpowered").cast("int"))).collect())
     assert unpowered["switched_off"] > 0.75
     assert max(unpowered["door_open"], unpowered["door_ajar"]) < 0.25

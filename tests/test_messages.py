@@ -31,7 +31,9 @@ def assert_parsed_as(spark, cases: list[tuple], **options) -> None:
 def test_readable_temperatures(spark):
     readable = {"38.5": 38.5, 38.5: 38.5, " +3.85E1 ": 38.5, ".5": 0.5, "5.": 5.0, "-127": -127.0, "1e999": math.inf}
     readable |= {"NaN": math.nan, "-nan": math.nan, "INF": math.inf, "-Infinity": -math.inf}
-    assert_parsed_as(spark, [(message(sensor1Value=text), ("accepted", "d", NEW_YEAR, value)) for text, value in readable.items()])
+    assert_parsed_as(
+        spark, [(message(sensor1Value=text), ("accepted", "d", NEW_YEAR, value)) for text, value in readable.items()]
+    )
 
 
 def test_unreadable_temperatures(spark):
@@ -60,14 +62,27 @@ def test_times(spark):
         "2024-02-29T00:00:00Z": MIDNIGHT - 86_400,
     }
     unreadable = ["2023-02-29T00:00:00Z", "2024-01-01T24:00:00Z", "2024-01-01T00:00:60Z", "2024-01-01 00:00:00"]
-    unreadable += ["2024-01-01", "2024-01-01T00:00:00+0100", "2024-01-01T00:00:00.Z", "2024-01-01T00:00:00Z\n", NEW_YEAR]
+    unreadable += [
+        "2024-01-01",
+        "2024-01-01T00:00:00+0100",
+        "2024-01-01T00:00:00.Z",
+        "2024-01-01T00:00:00Z\n",
+        NEW_YEAR,
+    ]
     cases = [(message(timestamp=text), ("accepted", "d", t, 38.5)) for text, t in readable.items()]
     assert_parsed_as(spark, cases + [(message(timestamp=text), ("bad_timestamp",)) for text in unreadable])
 
 
 def test_only_one_strict_json_object_is_accepted(spark):
     whole = message()
-    broken = [whole[:-1], whole + whole, whole + b"," + whole, whole + b"]", b"[" + whole + b"]", whole.replace(b'"', b"'")]
+    broken = [
+        whole[:-1],
+        whole + whole,
+        whole + b"," + whole,
+        whole + b"]",
+        b"[" + whole + b"]",
+        whole.replace(b'"', b"'"),
+    ]
     broken += [whole + b',{"_seal":""}]', message(extra=math.nan), b"\xef\xbb\xbf" + whole, b"null", b"5", b"", None]
     cases = [(raw, ("bad_json",)) for raw in broken]
     assert_parsed_as(spark, [*cases, (b" " + whole + b"\r\n", ("accepted", "d", NEW_YEAR, 38.5))])
@@ -87,13 +102,18 @@ def test_notices_are_found_by_a_case_sensitive_word_anywhere(spark):
 
 def test_randomly_damaged_payloads_are_read_as_plain_python_reads_them(spark):
     rng = random.Random(3)
-    originals = [message(sensor2Value=1.5, more=[1, {"a": "\\\u00e9"}]), message(timestamp="2024-02-29T13:59:07.25-03:30")]
+    originals = [
+        message(sensor2Value=1.5, more=[1, {"a": "\\\u00e9"}]),
+        message(timestamp="2024-02-29T13:59:07.25-03:30"),
+    ]
     damaged = set()
     for _ in range(20_000):
         raw = bytearray(rng.choice(originals))
         for _ in range(rng.choice([1, 1, 2])):
             at = rng.randrange(len(raw) + 1)
-            raw[at : at + rng.choice([0, 1])] = rng.choices(b'{}[]",:.+-0139eEZ \\\t\n\x00/\xc3', k=rng.choice([0, 1, 1]))
+            raw[at : at + rng.choice([0, 1])] = rng.choices(
+                b'{}[]",:.+-0139eEZ \\\t\n\x00/\xc3', k=rng.choice([0, 1, 1])
+            )
         damaged.add(bytes(raw))
     assert_parsed_as(spark, [(raw, brute_force.parse(raw)) for raw in damaged])
 
@@ -105,7 +125,11 @@ def test_ingest_accounts_for_every_message_and_can_be_rerun(spark, awkward, tmp_
     for _ in range(2):
         assert ingest_messages(spark, awkward, str(tmp_path)).count() == outcomes.count("accepted")
     counts = json.loads((tmp_path / "message_counts.json").read_text())
-    assert counts == {"accepted": outcomes.count("accepted"), "notice": outcomes.count("notice"), "rejected": len(rejects)}
+    assert counts == {
+        "accepted": outcomes.count("accepted"),
+        "notice": outcomes.count("notice"),
+        "rejected": len(rejects),
+    }
     quarantine = spark.read.parquet(str(tmp_path / "rejected_messages"))
     assert_same_rows(quarantine.select("message_id", "payload", "reason").toArrow(), rejects)
     assert (tmp_path / "message_readings" / "utc_day=2024-03-01").is_dir()
@@ -123,7 +147,14 @@ def test_archive_alerts_do_not_depend_on_lines_order_or_files(spark, tmp_path):
 
     for _ in range(2):
         assert_same_rows(alert_on_archive(spark, str(tmp_path / "archive"), str(tmp_path / "out")).toArrow(), expected)
-    written = [json.loads(line) for file in (tmp_path / "out" / "alerts").glob("part*") for line in file.read_bytes().splitlines()]
+    written = [
+        json.loads(line)
+        for file in (tmp_path / "out" / "alerts").glob("part*")
+        for line in file.read_bytes().splitlines()
+    ]
     assert sorted(tuple(alert.values()) for alert in written) == sorted(expected)
     rejects = spark.read.parquet(str(tmp_path / "out" / "rejected_lines")).select("payload", "reason")
-    assert_same_rows(rejects.toArrow(), [(raw, p.outcome) for raw, p in zip(lines, parsed) if p.outcome not in ("accepted", "notice")])
+    assert_same_rows(
+        rejects.toArrow(),
+        [(raw, p.outcome) for raw, p in zip(lines, parsed) if p.outcome not in ("accepted", "notice")],
+    )

@@ -29,7 +29,7 @@ def series(spark):
 @pytest.mark.parametrize("width", [1, 7, 1000, None])
 def test_running_totals_reach_across_blocks(series, width):
     blocked = axis_blocks(series, "x", width) if width else sorted_blocks(series, ["key"], ["x"])
-    result = running(blocked, ["key"], ["x"], {"before": (F.sum, F.col("value"))}, {"next": (F.min, F.col("x"))})
+    result = running(blocked, ["key"], "x", {"before": (F.sum, F.col("value"))}, {"next": (F.min, F.col("x"))})
     expected = [
         (
             key,
@@ -53,9 +53,14 @@ def test_runs_are_joined_up_across_blocks(series, width):
     runs = []
     for (key, value), rows in groupby(SERIES, lambda row: (row[0], row[2])):
         xs = np.array([x for _, x, _ in rows])
-        runs += [(key, value, part[0], part[-1], len(part), -part[-1]) for part in np.split(xs, np.flatnonzero(np.diff(xs) > 4) + 1)]
+        runs += [
+            (key, value, part[0], part[-1], len(part), -part[-1])
+            for part in np.split(xs, np.flatnonzero(np.diff(xs) > 4) + 1)
+        ]
     measures = {"n": (F.sum, F.lit(1)), "last": (at_end, -F.col("x"))}
-    found = find_runs(axis_blocks(series, "x", width), ["key"], "x", measures, ["value"], max_gap=4, keep=F.col("n") > 1)
+    found = find_runs(
+        axis_blocks(series, "x", width), ["key"], "x", measures, ["value"], max_gap=4, keep=F.col("n") > 1
+    )
     assert_same_rows(found.toArrow(), [run for run in runs if run[4] > 1])
 
 
@@ -66,27 +71,43 @@ def test_exact_quantiles(series):
     assert_same_rows(exact_quantiles(histogram, ["key"], "x", {"p0": 0, "p50": 50, "p95": 95}, 16).toArrow(), expected)
 
 
-@pytest.mark.parametrize("streaming", [False, True])
-def test_lookup_gives_the_same_rows_when_the_table_is_too_large_to_broadcast(spark, tmp_path, streaming):
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+@pytest.mark.parametrize("way", ["split", "one_pass", "streaming"])
+def test_lookup_gives_the_same_rows_when_the_table_is_too_large_to_broadcast(spark, tmp_path, way):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 7 > 0, F.col("id")).cast("string")
     spark.range(30_000).withColumn("key", key).write.parquet(str(tmp_path / "facts"))
     facts = spark.read.parquet(str(tmp_path / "facts"))
     dimension = spark.range(0, 40_000, 2).select(F.col("id").cast("string").alias("key"), (-F.col("id")).alias("value"))
-    if streaming:
-        stream = lookup(spark.readStream.schema(facts.schema).parquet(str(tmp_path / "facts")), dimension, "key", 0)
-        writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "checkpoint"))
+    if way == "streaming":
+        stream = lookup(spark.readStream.schema(facts.schema).parquet(str(tmp_path / "facts")), dimension, "key")
+        writer = stream.writeStream.trigger(availableNow=True).option(
+            "checkpointLocation", str(tmp_path / "checkpoint")
+        )
         writer.start(str(tmp_path / "joined")).awaitTermination()
         joined = spark.read.parquet(str(tmp_path / "joined"))
     else:
-        joined = lookup(facts, dimension, "key", broadcast_bytes=0)
+        joined = lookup(facts, dimension, "key", one_pass=way == "one_pass")
     assert_same_rows(joined.toArrow(), facts.join(dimension, "key", "left").toArrow())
 
 
 def test_interval_join_with_intervals_of_any_length(spark, series):
-    spans = [("a", 0, 0), ("a", -2048, 1024), ("a", 5, 4), ("b", -(10**11), 10**11), ("b", -70_000, 0), ("b", None, 1), (None, 0, 1)]
+    spans = [
+        ("a", 0, 0),
+        ("a", -2048, 1024),
+        ("a", 5, 4),
+        ("b", -(10**11), 10**11),
+        ("b", -70_000, 0),
+        ("b", None, 1),
+        (None, 0, 1),
+    ]
     intervals = spark.createDataFrame(spans, "key string, first bigint, last bigint")
     joined = interval_join(series.select("key", (F.col("x") * 512).alias("t")), intervals, "key", "t", "first", "last")
-    expected = [(key, x * 512, *span[1:]) for key, x, _ in SERIES for span in spans[:5] if key == span[0] and span[1] <= x * 512 <= span[2]]
+    expected = [
+        (key, x * 512, *span[1:])
+        for key, x, _ in SERIES
+        for span in spans[:5]
+        if key == span[0] and span[1] <= x * 512 <= span[2]
+    ]
     assert_same_rows(joined.toArrow(), expected)
 
 

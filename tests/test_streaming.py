@@ -23,7 +23,7 @@ from tests.tables import DAY, MIDNIGHT, arrow_table, payload, write_tables
 from thermowatch.operators.alerts import ALERT
 from thermowatch.settings import DEFAULTS, PROFILE_SETTINGS
 from thermowatch.sources.tables import read_table
-from thermowatch.streaming import alerts, episodes, feed, tables
+from thermowatch.streaming import alerts, episodes, feed, live_table, tables
 from thermowatch.streaming.job import Endpoint, StreamJob, messages_from_kafka
 
 TABLES = awkward_tables()
@@ -31,8 +31,14 @@ MESSAGES = sorted(TABLES["sensor_messages"], key=lambda row: (row[1], -row[0]))
 READINGS = sorted(TABLES["readings"], key=lambda row: (row[3], -row[0]))
 CLOSING_NOTICE = (-1, MIDNIGHT + 100 * DAY, None, b"disconnected")
 ACCEPTED = [(row[0], row[1], parsed) for row in MESSAGES if (parsed := brute_force.parse(row[3])).outcome == "accepted"]
-WINDOWS = brute_force.windows_of(((p.device_id, p.t, p.temperature, published) for _, published, p in ACCEPTED), grace=0)
-MEASURED = [(key, device, math.floor(t), arrival, value) for key, device, t, arrival, value, _ in READINGS if None not in (device, t, value)]
+WINDOWS = brute_force.windows_of(
+    ((p.device_id, p.t, p.temperature, published) for _, published, p in ACCEPTED), grace=0
+)
+MEASURED = [
+    (key, device, math.floor(t), arrival, value)
+    for key, device, t, arrival, value, _ in READINGS
+    if None not in (device, t, value)
+]
 PLAUSIBLE = [row for row in MEASURED if -55 <= row[4] <= 125]
 
 
@@ -43,6 +49,12 @@ def job(spark, tmp_path) -> StreamJob:
     return StreamJob(spark, source, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
 
 
+@pytest.fixture(params=[2, 3])
+def frequent_merges(request, monkeypatch):
+    """Have live tables merge their recent rows within a test's few batches, and end with and without some left."""
+    monkeypatch.setattr(live_table, "BATCHES_PER_MERGE", request.param)
+
+
 def deliver(job: StreamJob, table: str, rows: list[tuple]) -> None:
     topic = Path(job.source.options["path"])
     number = len(list(topic.iterdir()))
@@ -84,7 +96,11 @@ def test_alerts(job):
 def test_a_window_is_published_when_the_brokers_clock_reaches_its_end(job):
     cold = [(index, MIDNIGHT + index, "d", payload("d", MIDNIGHT + index, 20.0)) for index in range(1, 5)]
     fast_clock = (0, MIDNIGHT, "fast", payload("fast", MIDNIGHT + 7200, 38.2))
-    steps = [([fast_clock], []), ([*cold, (5, MIDNIGHT + 59.999, "d", None)], []), ([(6, MIDNIGHT + 60, "d", None)], [MIDNIGHT + 60])]
+    steps = [
+        ([fast_clock], []),
+        ([*cold, (5, MIDNIGHT + 59.999, "d", None)], []),
+        ([(6, MIDNIGHT + 60, "d", None)], [MIDNIGHT + 60]),
+    ]
     for messages, ends in steps:
         deliver(job, "sensor_messages", messages)
         alerts.run_live_alerts(job)
@@ -100,7 +116,9 @@ def test_disorder_within_the_allowance_loses_nothing(job):
     assert job.table(alerts.ALERTS).count() == 5
 
 
-@pytest.mark.parametrize("extra_profiles", [[], [("a", None, None, 900.0, None, 0.1, None, None)]], ids=["usual", "absurd"])
+@pytest.mark.parametrize(
+    "extra_profiles", [[], [("a", None, None, 900.0, None, 0.1, None, None)]], ids=["usual", "absurd"]
+)
 def test_profiled_alerts(spark, job, tmp_path, extra_profiles):
     rows = TABLES["device_profiles"] + extra_profiles
     data_dir = write_tables(tmp_path / "tables", device_profiles=rows, devices=TABLES["devices"])
@@ -111,8 +129,14 @@ def test_profiled_alerts(spark, job, tmp_path, extra_profiles):
     places = {device: (site, room) for device, _, _, site, room in TABLES["devices"]}
     expected = []
     for (device, start), points in WINDOWS.items():
-        typed = {name: value for name, value in profiles.get(device, {}).items() if value is not None and math.isfinite(value)}
-        own = SimpleNamespace(**vars(DEFAULTS) | {name: value for name, value in typed.items() if value > 0 or name == "setpoint"})
+        typed = {
+            name: value
+            for name, value in profiles.get(device, {}).items()
+            if value is not None and math.isfinite(value)
+        }
+        own = SimpleNamespace(
+            **vars(DEFAULTS) | {name: value for name, value in typed.items() if value > 0 or name == "setpoint"}
+        )
         if (status := brute_force.status(points, settings=own)) != "Stable":
             expected.append((device, start, len(points), own.setpoint, status, *places.get(device, (None, None))))
     assert_same_rows(alerts.ADDRESSED_ALERT.decode(job.table(alerts.ALERTS)).drop("payload").toArrow(), expected)
@@ -183,7 +207,13 @@ def test_one_failing_query_stops_the_whole_job(spark, job):
 def test_late_readings(job):
     replay(job, "sensor_messages", MESSAGES, alerts.run_late_readings)
     missing = [
-        (key, p.device_id, p.t, math.floor(published) - p.t, sum(p.t - p.t % 60 + end <= published for end in range(60, 301, 60)))
+        (
+            key,
+            p.device_id,
+            p.t,
+            math.floor(published) - p.t,
+            sum(p.t - p.t % 60 + end <= published for end in range(60, 301, 60)),
+        )
         for key, published, p in ACCEPTED
     ]
     assert_same_rows(job.table(alerts.LATE_READINGS).toArrow(), [row for row in missing if row[4]])
@@ -202,6 +232,7 @@ def test_feed_health(job):
     assert_same_rows(job.table(feed.FEED_HEALTH).toArrow(), expected)
 
 
+@pytest.mark.usefixtures("frequent_merges")
 def test_each_measurement_is_landed_once(job):
     replay(job, "sensor_messages", MESSAGES, feed.run_ingest_once)
     repeat_last_batch(job, feed.run_ingest_once)
@@ -240,6 +271,7 @@ def test_a_silence_is_flagged_while_it_lasts_and_closed_on_return(job):
         assert_same_rows(silences(job), expected)
 
 
+@pytest.mark.usefixtures("frequent_merges")
 def test_revised_verdicts(job):
     replay(job, "readings", READINGS, tables.run_revised_verdicts)
     repeat_last_batch(job, tables.run_revised_verdicts)
@@ -259,10 +291,13 @@ def test_latest_readings(job):
     devices = defaultdict(list)
     for key, device, t, _, value in PLAUSIBLE:
         devices[device].append((t, key, value))
-    expected = [(name, *max(rows), min(row[2] for row in rows), max(row[2] for row in rows)) for name, rows in devices.items()]
+    expected = [
+        (name, *max(rows), min(row[2] for row in rows), max(row[2] for row in rows)) for name, rows in devices.items()
+    ]
     assert_same_rows(tables.read_latest_readings(job).toArrow(), expected)
 
 
+@pytest.mark.usefixtures("frequent_merges")
 def test_ambient_gap(spark, job, awkward):
     def run(job: StreamJob) -> None:
         tables.run_ambient_gap(job, read_table(spark, awkward, "devices"))
@@ -286,7 +321,9 @@ def test_ambient_gap(spark, job, awkward):
 
 def test_kafka_records_become_messages_with_distinct_ids(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    records = spark.createDataFrame([(b"d", b"{}", 0, 1, None), (None, None, 1, 0, None), (b"d", b"", 1, 1, None)], schema)
+    records = spark.createDataFrame(
+        [(b"d", b"{}", 0, 1, None), (None, None, 1, 0, None), (b"d", b"", 1, 1, None)], schema
+    )
     messages = messages_from_kafka(records)
     assert messages.toArrow().schema.types == arrow_table("sensor_messages", []).schema.types
     assert len({row.message_id for row in messages.collect()}) == 3

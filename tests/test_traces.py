@@ -28,7 +28,9 @@ def trace_folder(root: Path, texts: dict) -> str:
 
 @pytest.fixture(scope="module")
 def awkward_folder(tmp_path_factory) -> str:
-    return trace_folder(tmp_path_factory.mktemp("files"), {name: text for name, _, text in awkward_tables()["trace_files"]})
+    return trace_folder(
+        tmp_path_factory.mktemp("files"), {name: text for name, _, text in awkward_tables()["trace_files"]}
+    )
 
 
 def test_loading_a_folder_matches_the_definition_and_can_be_rerun(spark, awkward, awkward_folder, tmp_path):
@@ -48,7 +50,11 @@ def test_bad_lines_and_files_are_quarantined_with_their_origin(spark, tmp_path):
     Path(folder, "notes.txt").write_text("not a trace")
     rows = load_trace_folder(spark, folder, str(tmp_path / "out"))
     assert_same_rows(rows.toArrow(), [("a+b 100% \u00e9", 2, None, 0, 1.0)])
-    expected = [("a+b 100% \u00e9", 4, "bad_line", "nonsense"), ("empty", 1, "bad_header", ""), ("headless", 1, "bad_header", "x,y")]
+    expected = [
+        ("a+b 100% \u00e9", 4, "bad_line", "nonsense"),
+        ("empty", 1, "bad_header", ""),
+        ("headless", 1, "bad_header", "x,y"),
+    ]
     assert_same_rows(spark.read.parquet(str(tmp_path / "out" / "rejected_lines")).toArrow(), expected)
 
 
@@ -65,7 +71,10 @@ def test_after_the_latch_the_error_alone_decides_and_recovery_is_ignored(spark,
 def test_the_report_covers_the_opening_frames_in_order(spark, awkward, awkward_folder, tmp_path, frames):
     report = report_trace_folder(spark, awkward_folder, str(tmp_path), frames=frames)
     opening = f"position < {frames + 4} AND verdict <> 'undecided'"
-    expected = run_sql(f"SELECT trace_id, position AS minute_no, verdict FROM ({definition('trace_verdicts')}) WHERE {opening}", awkward)
+    expected = run_sql(
+        f"SELECT trace_id, position AS minute_no, verdict FROM ({definition('trace_verdicts')}) WHERE {opening}",
+        awkward,
+    )
     assert_same_rows(report.drop("report_line").toArrow(), expected)
 
     files = [path.read_text() for path in (tmp_path / "report").glob("part*")]
@@ -78,7 +87,9 @@ def test_the_report_covers_the_opening_frames_in_order(spark, awkward, awkward_f
 def test_exported_traces_hold_clean_history_exactly(spark, awkward, tmp_path):
     files = export_traces(spark, awkward, str(tmp_path / "my export")).collect()
     series = brute_force.clean_series(awkward)
-    assert len({file.file_path for file in files}) == len({(name, t // DAY) for name in series for t, _ in series[name]})
+    assert len({file.file_path for file in files}) == len(
+        {(name, t // DAY) for name in series for t, _ in series[name]}
+    )
     for file in files:
         points = [(t, value) for t, value in series[file.device_id] if iso(t).startswith(str(file.utc_day))]
         header, *lines = Path(file.file_path).read_text().splitlines()
@@ -120,8 +131,12 @@ def test_similar_traces_are_nearly_the_nearest(spark, request, tables):
         if len(points) >= 32
     }
     matrix = np.array(list(shapes.values()))
-    rows = sorted(similar_traces(spark, data_dir).collect(), key=lambda row: (row.trace_id, row.distance, row.neighbour_id))
-    assert [(row.trace_id, row.place) for row in rows] == [(trace, place) for trace in sorted(shapes) for place in (1, 2, 3)]
+    rows = sorted(
+        similar_traces(spark, data_dir).collect(), key=lambda row: (row.trace_id, row.distance, row.neighbour_id)
+    )
+    assert [(row.trace_id, row.place) for row in rows] == [
+        (trace, place) for trace in sorted(shapes) for place in (1, 2, 3)
+    ]
     assert len({(row.trace_id, row.neighbour_id) for row in rows if row.trace_id != row.neighbour_id}) == len(rows)
     near_enough = 0
     for row in rows:

@@ -64,7 +64,11 @@ def test_windows_include_their_start_but_not_their_end(by_hand):
     ],
 )
 def test_other_window_shapes(spark, awkward, settings):
-    rows = [(device, math.floor(t), value, 0) for _, device, t, _, value, _ in awkward_tables()["readings"] if None not in (device, t, value)]
+    rows = [
+        (device, math.floor(t), value, 0)
+        for _, device, t, _, value, _ in awkward_tables()["readings"]
+        if None not in (device, t, value)
+    ]
     expected = [
         (*key, len(points), brute_force.sse(points, settings=settings), brute_force.status(points, settings=settings))
         for key, points in brute_force.windows_of(rows, settings=settings).items()
@@ -99,7 +103,9 @@ def test_an_onset_outlasts_midnights_and_silence_until_the_device_recovers(spark
     assert (episode.onset, episode.detected_at, episode.recovered_at) == (onset, onset + 240, back + 60)
 
 
-@pytest.mark.parametrize("change", [{"tolerance": 0}, {"setpoint": math.nan}, {"frame_rows": -1}, {"heat_capacity": 0.01}])
+@pytest.mark.parametrize(
+    "change", [{"tolerance": 0}, {"setpoint": math.nan}, {"frame_rows": -1}, {"heat_capacity": 0.01}]
+)
 def test_unusable_fleet_settings_are_refused(change):
     with pytest.raises(ValueError):
         Settings(**change)

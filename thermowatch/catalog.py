@@ -12,9 +12,9 @@ from thermowatch.plans.fleet.status import fleet_status, site_alert_rollup, wors
 from thermowatch.plans.history.export import export_traces
 from thermowatch.plans.history.series import hourly_summaries, resample_minutes, smoothed_temperature
 from thermowatch.plans.history.thinning import thin_history
-from thermowatch.plans.incidents.logbook import detection_delay, recovery_times
+from thermowatch.plans.incidents.logbook import detection_delay, recovery_times, unlogged_switch_offs
 from thermowatch.plans.ingest.history import clean_readings, merge_messages_into_history
-from thermowatch.plans.ingest.messages import ingest_messages, ingest_rejects
+from thermowatch.plans.ingest.messages import alert_messages, ingest_messages, ingest_rejects
 from thermowatch.plans.profiles.calibration import calibrate_setpoints
 from thermowatch.plans.profiles.cooling_fit import fit_cooling_constants
 from thermowatch.plans.profiles.edits import apply_profile_edits, setpoint_history, verdicts_as_of_profile
@@ -26,13 +26,13 @@ from thermowatch.plans.sketches.estimates import (
     approx_chatty_senders,
     approx_temperature_quantiles,
 )
-from thermowatch.plans.thermal.band import daily_time_in_band, temperature_excursions
+from thermowatch.plans.thermal.band import daily_time_in_band, mean_kinetic_temperature, temperature_excursions
 from thermowatch.plans.thermal.dynamics import sharp_drops, temperature_drift, thermostat_cycles
 from thermowatch.plans.traces.evaluation import replay_confusion, tune_fit_threshold
 from thermowatch.plans.traces.onset import best_onset
 from thermowatch.plans.traces.replay import cooling_residuals, replay_profiled_traces, trace_file_audit
 from thermowatch.plans.traces.shapes import similar_traces, trace_segments
-from thermowatch.plans.verdicts.episodes import alert_runs, episode_verdicts, switch_off_episodes
+from thermowatch.plans.verdicts.episodes import alert_runs, episode_verdicts, rescue_deadlines, switch_off_episodes
 from thermowatch.plans.verdicts.frames import replay_devices, rolling_frames
 from thermowatch.plans.verdicts.refresh import refresh_verdicts
 from thermowatch.plans.verdicts.sweeps import lateness_sweep, threshold_sweep
@@ -41,6 +41,7 @@ from thermowatch.plans.verdicts.windows import profiled_verdicts, window_coverag
 _JOBS = (
     episode_verdicts,
     switch_off_episodes,
+    rescue_deadlines,
     alert_runs,
     rolling_frames,
     replay_devices,
@@ -63,6 +64,7 @@ _JOBS = (
     merge_messages_into_history,
     ingest_messages,
     ingest_rejects,
+    alert_messages,
     calibrate_setpoints,
     fit_cooling_constants,
     apply_profile_edits,
@@ -80,6 +82,7 @@ _JOBS = (
     site_alert_rollup,
     worst_devices,
     daily_time_in_band,
+    mean_kinetic_temperature,
     temperature_excursions,
     sharp_drops,
     thermostat_cycles,
@@ -92,6 +95,7 @@ _JOBS = (
     spike_readings,
     detection_delay,
     recovery_times,
+    unlogged_switch_offs,
     approx_temperature_quantiles,
     approx_active_devices,
     approx_chatty_senders,

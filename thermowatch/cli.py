@@ -114,7 +114,9 @@ def build_parser() -> argparse.ArgumentParser:
         if "settings" in _parameters(job):
             defaults += [(field.name, field.type, field.default) for field in fields(Settings)]
         for option, kind, default in defaults:
-            command.add_argument(f"--{option.replace('_', '-')}", type=kind, default=default, help=f"default: {default}")
+            command.add_argument(
+                f"--{option.replace('_', '-')}", type=kind, default=default, help=f"default: {default}"
+            )
         return command
 
     for name, job in STREAM_JOBS.items():

@@ -1,6 +1,7 @@
 """The detector's two tests: is the mean inside the band, and do the readings follow the cooling curve?"""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,23 +59,31 @@ class Detector:
         """Strictly inside the band; false for null and NaN."""
         return F.coalesce(~self.too_low(temperature) & ~self.too_high(temperature), F.lit(False))
 
-    @property
+    @cached_property
     def full_drop(self) -> Column:
         """How far below the setpoint the chamber comes to rest."""
         return self.heater_power / self.heat_loss
 
+    @cached_property
+    def _decay(self) -> Column:
+        return -self.heat_loss / self.heat_capacity
+
     def heat_left(self, elapsed: Column | int) -> Column:
         """The share of the full drop that is still to come, `elapsed` seconds after a switch-off."""
-        return F.exp(-(elapsed * self.heat_loss / self.heat_capacity))
+        return F.exp(self._decay * elapsed)
 
-    def heat_lost(self, elapsed: Column) -> Column:
+    def heat_lost(self, elapsed: Column | int) -> Column:
         """One minus `heat_left`, without the loss of digits that the subtraction suffers on a slow curve."""
-        return -F.expm1(-(elapsed * self.heat_loss / self.heat_capacity))
+        return F.negate(F.expm1(self._decay * elapsed))
 
     def expected(self, elapsed: Column) -> Column:
         """The temperature `elapsed` seconds after a switch-off."""
         return self.setpoint - self.full_drop * self.heat_lost(elapsed)
 
+    def time_to_lose(self, degrees: float) -> Column:
+        """The seconds after a switch-off until the chamber is `degrees` below the setpoint; null if it never is."""
+        return F.log1p(-degrees / self.full_drop) / self._decay
+
     def fits(self, sse: Column) -> Column:
         """Whether a sum of squared errors is small enough to mean a switch-off; false for NaN."""
         return sse < self.fit_below

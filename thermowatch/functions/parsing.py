@@ -7,16 +7,22 @@ the text is checked first.
 import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from thermowatch.functions.clock import DAY, HOUR, MINUTE
+from thermowatch.functions.clock import HOUR, MINUTE
 
 DECIMAL = r"(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 DATE_AND_TIME = rf"(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR_AND_MINUTE}:[0-5]\d"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
+_JSON_SPACE = " \t\r\n"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damaged",
+}
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -31,43 +37,37 @@ def parse_number(text: Column) -> Column:
     return F.when(readable, F.coalesce(text.try_cast("double"), F.lit(math.nan)))
 
 
-def _two_digits(text: Column, position: int) -> Column:
-    return F.substring(text, position, 2).try_cast("int")
-
-
 def clock_seconds(text: Column) -> Column:
     """Epoch seconds of text known to begin with `DATE_AND_TIME`, read as UTC; null if no such day exists."""
-    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
-    return day * DAY + _two_digits(text, 12) * HOUR + _two_digits(text, 15) * MINUTE + _two_digits(text, 18)
+    return F.unix_seconds(F.concat(F.substring(text, 1, 19), F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_time(text: Column) -> Column:
     """Epoch seconds of an ISO-8601 time. A fraction is dropped, and a time without a zone is UTC."""
     readable = matches(text, rf"{DATE_AND_TIME}(?:\.\d+)?(?:Z|[+-]{_HOUR_AND_MINUTE})?")
     sign = F.substring(text, -6, 1)
-    offset = _two_digits(text, -5) * HOUR + _two_digits(text, -2) * MINUTE
+    offset = F.substring(text, -5, 2).try_cast("int") * HOUR + F.substring(text, -2, 2).try_cast("int") * MINUTE
     return F.when(readable, clock_seconds(text) - F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0))
 
 
-def parse_json_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """The chosen fields of one strict JSON object, as a struct of text. A doubled field's last value counts.
+def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
+    """Add the struct `name` with the chosen fields of one strict JSON object, as text.
 
     `fields` maps each case-sensitive JSON name to its name in the struct, which lets two JSON names
-    differ by case alone.
+    differ by case alone. Of a doubled field the last value counts.
     """
-    # from_json stops after the first value and overlooks what follows it. So the list
-    # [seal, text, seal] is parsed instead: only if the text is exactly one value are both seals in place.
+    # from_json stops after the first value and overlooks what follows it. So one more field is put
+    # in front of the text's last brace. It is found only if that brace is what closes the object.
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.btrim(text, F.lit(_JSON_SPACE)))
     seal = F.xxhash64(text).cast("string")
-    sealed = F.concat(F.lit('{"list":[{"_seal":"'), seal, F.lit('"},'), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-
-    def schema(names: Iterable[str]) -> str:
-        members = ", ".join(f"`{name}` string" for name in (*names, "_seal"))
-        return f"struct<list array<struct<{members}>>, damaged string>"
+    unclosed = F.substr(trimmed.cast("binary"), F.lit(1), F.octet_length(trimmed) - 1).cast("string")
+    sealed = F.when(trimmed.endswith("}"), F.concat(unclosed, F.lit(',"_seal":"'), seal, F.lit('"}')))
 
-    def unsealed(parsed: Column) -> Column:
-        before, value, after = (F.get(parsed["list"], index) for index in range(3))
-        return F.when(parsed["damaged"].isNull() & (before["_seal"] == seal) & (after["_seal"] == seal), value)
+    def schema(names: Iterable[str]) -> StructType:
+        return StructType([StructField(field, StringType()) for field in (*names, "_seal", "_damaged")])
 
-    parsed = F.from_json(sealed, schema(fields), _STRICT_JSON).cast(schema(fields.values()))
-    # Passing the result through a one-element list lets it be used several times but computed once.
-    return F.transform(F.array(parsed), unsealed)[0]
+    parsed = F.col(name)
+    is_whole = parsed["_damaged"].isNull() & (parsed["_seal"] == seal)
+    is_empty = matches(text, rf"[{_JSON_SPACE}]*\{{[{_JSON_SPACE}]*\}}[{_JSON_SPACE}]*")
+    unchecked = rows.withColumn(name, F.from_json(sealed, schema(fields), _STRICT_JSON).cast(schema(fields.values())))
+    return unchecked.withColumn(name, F.when(is_whole | is_empty, parsed))

@@ -24,6 +24,11 @@ def is_plausible(temperature: Column) -> Column:
     return temperature.between(PROBE_MIN, PROBE_MAX)
 
 
+def zero_if_constant(statistic: Column, values: str) -> Column:
+    """An aggregate such as a spread or slope, without the rounding noise that it has when all values are equal."""
+    return F.when(statistic.isNotNull() & (F.min(values) == F.max(values)), 0.0).otherwise(statistic)
+
+
 def or_unknown(name: str) -> Column:
     """The text column `name`, with a placeholder where it is null."""
     return F.coalesce(name, F.lit(UNKNOWN)).alias(name)

@@ -1,14 +1,14 @@
 """Score each window by how far it is from its own device's usual behaviour, without labels or a setpoint.
 
-Usual means the median of each trait over the device's windows, and distance is counted in median
-absolute deviations, so incidents in up to half of the history do not distort what is learned. A
-frozen probe shows by its missing spread although its mean is inside the band.
+Usual means the median of each trait over the device's windows, and the usual deviation comes from
+the nearer quartile, so incidents, which pull to one side, hardly distort what is learned. A frozen
+probe shows by its missing spread although its mean is inside the band.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.functions.clock import MINUTE
+from thermowatch.functions.clock import MINUTE, utc_day
 from thermowatch.functions.detector import Detector
 from thermowatch.functions.values import is_plausible
 from thermowatch.operators.joins import lookup
@@ -24,11 +24,7 @@ TRAITS = {"level": 0.1, "slope": 0.03, "spread": 0.4, "faults": 0.02}
 UNUSUAL_ABOVE = 4.0
 
 _SPREAD_FLOOR = 0.005
-_MAD_TO_SD = 1.4826
-
-
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 1000)
+_SD_PER_QUARTILE = 1.4826
 
 
 def window_traits(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,13 +47,13 @@ def window_traits(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def learn_baselines(windows: DataFrame) -> DataFrame:
     """Per device, the usual value and the usual deviation of each trait."""
-    usual = {trait: f"usual_{trait}" for trait in TRAITS}
-    centres = materialize(windows.groupBy("device_id").agg(*(_median(F.col(trait)).alias(usual[trait]) for trait in TRAITS)))
-    deviations = (
-        F.greatest(_median(F.abs(F.col(trait) - F.col(usual[trait]))) * _MAD_TO_SD, F.lit(least)).alias(f"{trait}_deviation")
-        for trait, least in TRAITS.items()
-    )
-    return lookup(windows, centres, "device_id").groupBy(*centres.columns).agg(*deviations)
+    baseline = []
+    for trait, least in TRAITS.items():
+        lower, middle, upper = (F.percentile_approx(trait, [0.25, 0.5, 0.75], 500)[index] for index in range(3))
+        deviation = F.greatest(F.least(middle - lower, upper - middle) * _SD_PER_QUARTILE, F.lit(least))
+        baseline += [middle.alias(f"usual_{trait}"), deviation.alias(f"{trait}_deviation")]
+    # Bringing each device-day together first leaves one sketch for it instead of one in every task.
+    return windows.repartition("device_id", utc_day("window_start")).groupBy("device_id").agg(*baseline)
 
 
 def score_windows(windows: DataFrame, baselines: DataFrame) -> DataFrame:

@@ -25,7 +25,9 @@ def _train(training: DataFrame, key: str, label: str) -> PipelineModel:
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
     """Add `predicted` and `confidence` to rows with an array of `measures`, using a saved model."""
     scored = PipelineModel.load(model_path).transform(examples.withColumn("features", array_to_vector("measures")))
-    return scored.select(*examples.columns, "predicted", F.array_max(vector_to_array("probability")).alias("confidence"))
+    return scored.select(
+        *examples.columns, "predicted", F.array_max(vector_to_array("probability")).alias("confidence")
+    )
 
 
 def learn_labels(examples: DataFrame, key: str, label: str, output: str | None, name: str) -> DataFrame:
@@ -49,6 +51,8 @@ def learn_labels(examples: DataFrame, key: str, label: str, output: str | None,
     predictions = write_table(predictions.drop("measures"), output, name)
 
     right = F.col("predicted").eqNullSafe(F.col(label)).cast("int")
-    score = predictions.where(labelled & F.col("held_out")).agg(F.count("*").alias("held_out"), F.avg(right).alias("accuracy"))
+    score = predictions.where(labelled & F.col("held_out")).agg(
+        F.count("*").alias("held_out"), F.avg(right).alias("accuracy")
+    )
     write_figures(spark, score.first().asDict(), output, f"{name}_accuracy")
     return predictions

@@ -26,7 +26,7 @@ def _behaviour(history: DataFrame, settings: Settings) -> DataFrame:
     temperature = F.col("temperature")
     previous = {"previous": (F.max, F.struct("t", "temperature"))}
     return (
-        running(axis_blocks(history, "t"), ["device_id"], ["t"], earlier=previous)
+        running(axis_blocks(history, "t"), ["device_id"], "t", earlier=previous)
         .groupBy("device_id")
         .agg(
             F.count("*").alias("n"),

@@ -29,11 +29,13 @@ def _clipped(value: Column, limit: float) -> Column:
 
 def slot_examples(history: DataFrame) -> DataFrame:
     """One row for the slot after each slot with readings: what was known at its start, and its `actual_mean`."""
-    temperature, slot, median = F.col("temperature"), F.col("slot"), F.col("median")
+    temperature, slot, level = F.col("temperature"), F.col("slot"), F.col("level")
     progress = F.pmod("t", F.lit(SLOT_SECONDS)) / SLOT_SECONDS
+    # The level leaves out a slot's two extremes, and with them any lone spike.
+    trimmed = (F.sum(temperature) - F.min(temperature) - F.max(temperature)) / (F.count("*") - 2)
     slots = history.groupBy("device_id", period_start("t", SLOT_SECONDS).alias("slot")).agg(
         F.avg(temperature).alias("mean"),
-        F.median(temperature).alias("median"),
+        F.when(F.count("*") > 2, trimmed).otherwise(F.min(temperature)).alias("level"),
         F.max_by(temperature, "t").alias("last"),
         F.regr_slope(temperature, progress).alias("slope"),
         F.regr_r2(temperature, progress).alias("straightness"),
@@ -44,13 +46,13 @@ def slot_examples(history: DataFrame) -> DataFrame:
     def neighbour(name: str, back: int) -> Column:
         return F.when(F.lag(slot, back).over(order) == slot - back * SLOT_SECONDS, F.lag(name, back).over(order))
 
-    moves = [F.col("last") - median, F.col("slope"), *(F.col(f"back{back}") for back in range(1, EARLIER_SLOTS + 1))]
+    moves = [F.col("last") - level, F.col("slope"), *(F.col(f"back{back}") for back in range(1, EARLIER_SLOTS + 1))]
     clipped = [_clipped(move, scale) for move in moves for scale in _SCALES]
     straightness = _clipped(F.nanvl("straightness", F.lit(0.0)), 1.0)
-    inputs = F.array(median - F.col("mean"), *clipped, *(move * straightness for move in clipped))
+    inputs = F.array(level - F.col("mean"), *clipped, *(move * straightness for move in clipped))
     return (
         axis_blocks(slots, "slot", before=EARLIER_SLOTS * SLOT_SECONDS, after=SLOT_SECONDS)
-        .withColumns({f"back{back}": neighbour("median", back) - median for back in range(1, EARLIER_SLOTS + 1)})
+        .withColumns({f"back{back}": neighbour("level", back) - level for back in range(1, EARLIER_SLOTS + 1)})
         .withColumn("actual_mean", neighbour("mean", -1))
         .where(OWN)
         .select(
@@ -85,7 +87,10 @@ def forecast_temperature(
 
     errors = forecasts.agg(
         F.count("actual_mean").alias("slots"),
-        *(F.sqrt(F.avg((F.col(name) - F.col("actual_mean")) ** 2)).alias(f"{name}_rmse") for name in ("forecast", "previous_mean")),
+        *(
+            F.sqrt(F.avg((F.col(name) - F.col("actual_mean")) ** 2)).alias(f"{name}_rmse")
+            for name in ("forecast", "previous_mean")
+        ),
     )
     write_figures(spark, errors.first().asDict(), output or scratch_folder(spark), "forecast_error")
     return forecasts

@@ -86,11 +86,14 @@ def _device_days(spark: SparkSession, data_dir: str, settings: Settings) -> Data
     steps = axis_blocks(resample_minutes(spark, data_dir), "minute_t", DAY, after=MINUTE).withColumn("reached", reached)
 
     above_rest = temperature - detector.setpoint + detector.full_drop
-    gain = F.try_divide(F.col("reached") - temperature, 1 - detector.heat_left(MINUTE))
-    power = F.least(F.greatest(F.try_divide(gain + above_rest, detector.full_drop), F.lit(-_MAX_POWER)), F.lit(_MAX_POWER))
+    gain = F.try_divide(F.col("reached") - temperature, detector.heat_lost(MINUTE))
+    power = F.least(
+        F.greatest(F.try_divide(gain + above_rest, detector.full_drop), F.lit(-_MAX_POWER)), F.lit(_MAX_POWER)
+    )
     entry = F.struct(minute, power.alias("power"), detector.too_low(temperature).alias("cold"))
+    complete = steps.where(F.col(OWN) & F.col("reached").isNotNull())
     return (
-        with_profiles(steps.where(F.col(OWN) & F.col("reached").isNotNull()), profiles, settings, WINDOW_SETTINGS)
+        with_profiles(complete, profiles, settings, WINDOW_SETTINGS, one_pass=True)
         .groupBy("device_id", BLOCK)
         .agg(F.sort_array(F.collect_list(entry)).alias("minutes"))
     )

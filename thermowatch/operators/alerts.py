@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermowatch.operators.windows import is_alert
+from thermowatch.operators.messages import accepted, parse_messages
+from thermowatch.operators.windows import classify_windows, is_alert
+from thermowatch.settings import DEFAULTS, Settings
 
 
 def alerts_of(windows: DataFrame) -> DataFrame:
@@ -49,3 +51,8 @@ class MessageFormat:
 
 # Subscribers expect exactly these two fields in an alert's value.
 ALERT = MessageFormat("sensor string, window_start bigint, window_end bigint", "sensor string, stable string")
+
+
+def encode_alerts(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The whole alert pipeline over a batch of raw `payload`s: from bytes to the `key` and `value` of each alert."""
+    return ALERT.encode(alerts_of(classify_windows(accepted(parse_messages(messages)), settings)))

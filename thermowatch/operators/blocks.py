@@ -18,6 +18,7 @@ from thermowatch.sources.scratch import materialize
 
 BLOCK = "block"
 OWN = "own_row"
+SERIAL = "serial"
 
 # An aggregate function that also merges its own partial results, and the values to apply it to.
 Measure = tuple[Callable[[Column], Column], Column]
@@ -43,14 +44,27 @@ def axis_blocks(rows: DataFrame, axis: str, width: int = DAY, before: int = 0, a
     return rows.withColumn(BLOCK, F.explode(reached)).withColumn(OWN, F.col(BLOCK) == home)
 
 
-def sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
     """Add `block`, cutting the rows in key and sort order into ranges of about equal size.
 
-    Meant for raw rows, of which any number may fall into one second. The ranges come from a random
-    sample, so the result is written down to keep every later step on the same ones.
+    Meant for raw rows, of which any number may fall into one second. `serial` rises along the
+    order, in steps of one within a block, so columns that only served to sort can be dropped. The
+    ranges come from a random sample; writing the result down keeps every later step on the same ones.
     """
-    ranges = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-    return materialize(ranges).withColumn(OWN, F.lit(True))
+    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed = ranges.withColumns({BLOCK: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()})
+    return materialize(placed.drop(*drop)).withColumn(OWN, F.lit(True))
+
+
+def with_positions(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add `position`, each row's zero-based place among those of its key, to the result of `sorted_blocks`."""
+    rows_before = F.zeroifnull(F.sum("size").over(preceding(Window.partitionBy(*keys).orderBy(BLOCK))))
+    shifts = (
+        ranges.groupBy(*keys, BLOCK)
+        .agg(F.count("*").alias("size"), F.min(SERIAL).alias("first_serial"))
+        .select(*keys, BLOCK, (rows_before - F.col("first_serial")).alias("shift"))
+    )
+    return ranges.join(shifts, [*keys, BLOCK]).withColumn("position", F.col(SERIAL) + F.col("shift")).drop("shift")
 
 
 def in_block(keys: Sequence[str], *order: Column | str) -> WindowSpec:
@@ -71,7 +85,7 @@ def so_far(window: WindowSpec) -> WindowSpec:
 def running(
     blocked: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: str,
     earlier: Mapping[str, Measure] | None = None,
     later: Mapping[str, Measure] | None = None,
 ) -> DataFrame:
@@ -88,7 +102,7 @@ def running(
     totals, carried, results = [], [], {}
     for name, function, value, direction in wanted:
         other_blocks = preceding(Window.partitionBy(*keys).orderBy(direction(BLOCK)))
-        this_block = preceding(in_block(keys, *map(direction, order)))
+        this_block = preceding(in_block(keys, direction(order)))
         totals.append(function(value).alias(name))
         carried.append(function(F.col(name)).over(other_blocks).alias(name))
         results[name] = _COMBINE[function](F.col(name), function(value).over(this_block))

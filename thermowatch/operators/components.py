@@ -24,9 +24,14 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
 
 def _random_merges(edges: DataFrame, seed: int) -> DataFrame:
     """Toss a coin per node and merge each loser into a winning neighbour. On average a quarter or more merge."""
-    ends = F.array(F.struct(F.col("a").alias("node"), F.col("b").alias("other")), F.struct(F.col("b").alias("node"), F.col("a").alias("other")))
+    ends = F.array(
+        F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
+        F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
+    )
     loses, wins = F.xxhash64("node", F.lit(seed)) < 0, F.xxhash64("other", F.lit(seed)) >= 0
-    return materialize(edges.select(F.inline(ends)).where(loses & wins).groupBy("node").agg(F.min("other").alias("into")))
+    return materialize(
+        edges.select(F.inline(ends)).where(loses & wins).groupBy("node").agg(F.min("other").alias("into"))
+    )
 
 
 def _union_find(edges: pd.DataFrame) -> pd.DataFrame:

@@ -52,7 +52,9 @@ def _carry_onsets(windows: DataFrame) -> DataFrame:
     return (
         marked.join(entering, ["device_id", BLOCK], "left")
         .withColumn("from_today", _latch(minutes, preceding(minutes)))
-        .select(*windows.columns, latch["first_reading"].alias("carried_onset"), (-latch["earliness"]).alias("carried_from"))
+        .select(
+            *windows.columns, latch["first_reading"].alias("carried_onset"), (-latch["earliness"]).alias("carried_from")
+        )
     )
 
 

@@ -1,5 +1,6 @@
 """Replay a series in frames of consecutive rows, latching onto its first switch-off for good."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thermowatch.functions.detector import Detector
-from thermowatch.operators.blocks import OWN, axis_blocks, in_block, running, so_far, sorted_blocks
+from thermowatch.operators.blocks import OWN, axis_blocks, in_block, running, so_far, sorted_blocks, with_positions
 from thermowatch.settings import DEFAULTS, Settings
 
 ROWS_PER_BLOCK = 8192
@@ -78,22 +79,24 @@ def trace_frames(
     return frames if keep_leading_rows else frames.where(_is_full())
 
 
-def replay_trace_frames(frames: DataFrame, settings: Settings = DEFAULTS, detector: Detector | None = None) -> DataFrame:
+def replay_trace_frames(
+    frames: DataFrame, settings: Settings = DEFAULTS, detector: Detector | None = None
+) -> DataFrame:
     """Add `onset`, `latch_position`, `sse` and `verdict` to the result of `trace_frames`."""
     detector = detector or Detector.fixed(settings)
     latch = F.first(_switch_off(detector, settings.frame_rows), ignorenulls=True).over(so_far(in_line_order()))
     return _judge_frames(frames, latch, detector, settings.frame_rows)
 
 
-def device_frames(rows: DataFrame, order: list[str], settings: Settings = DEFAULTS) -> DataFrame:
-    """The frames of each device's whole history, which may be far too long for one task.
+def device_frames(rows: DataFrame, tie_breakers: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+    """The frames of each device's whole history in time order, which may be far too long for one task.
 
     The rows are numbered across sorted blocks, then cut by that number into blocks that each
     borrow the last rows of the one before.
     """
     keys = ["device_id"]
-    ranges = sorted_blocks(rows, keys, order)
-    numbered = running(ranges, keys, order, earlier={"position": (F.sum, F.lit(1))})
+    series = rows.select(*keys, "t", *tie_breakers, "temperature")
+    numbered = with_positions(sorted_blocks(series, keys, ["t", *tie_breakers], drop=tie_breakers), keys)
     blocked = axis_blocks(numbered, "position", ROWS_PER_BLOCK, before=settings.frame_rows - 1)
     return _form_frames(blocked, in_block(keys, "position"), settings.frame_rows).where(F.col(OWN) & _is_full())
 
@@ -102,5 +105,5 @@ def replay_device_frames(frames: DataFrame, settings: Settings = DEFAULTS) -> Da
     """Add `onset`, `latch_position`, `sse` and `verdict` to the result of `device_frames`."""
     detector = Detector.fixed(settings)
     marked = frames.withColumn("switch_off", _switch_off(detector, settings.frame_rows))
-    carried = running(marked, ["device_id"], ["position"], earlier={"earlier_switch_off": (F.min, F.col("switch_off"))})
+    carried = running(marked, ["device_id"], "position", earlier={"earlier_switch_off": (F.min, F.col("switch_off"))})
     return _judge_frames(carried, F.coalesce("earlier_switch_off", "switch_off"), detector, settings.frame_rows)

@@ -1,12 +1,17 @@
 """Joins that stay balanced when one key holds much of the data."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, period_no
+from thermowatch.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
 HEAVY_KEYS = 10_000
+_SALTS = 32
 
 # Intervals are matched through cells of 1024 seconds, or 64, 64**2, ... times that for longer ones.
 _FINEST_CELL = 1024
@@ -19,34 +24,38 @@ def _size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(sum(texts, F.lit(16 * len(table.columns))))).first()[0] or 0
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, one_pass: bool = False) -> DataFrame:
     """Left-join a table that has at most one row per key, such as the register or the profiles.
 
     Such tables grow with the fleet, so this one is measured and broadcast only if it is small.
-    Otherwise just the rows of the `HEAVY_KEYS` most frequent keys are broadcast; every other key
-    then holds less than 1 / `HEAVY_KEYS` of the facts and goes through a shuffled join.
+    Otherwise the facts' heavy keys are counted first and joined apart from the rest. Streams cannot
+    be counted first, and facts that were costly to aggregate should not be (`one_pass`); they are salted.
     """
-    if _size_in_bytes(dimension) <= broadcast_bytes:
-        return facts.join(F.broadcast(dimension), key, "left")
-    if facts.isStreaming:
-        return _salted_lookup(facts, dimension, key)
-    heavy = facts.groupBy(key).count().orderBy(F.desc("count"), key).limit(HEAVY_KEYS)
-    heavy = F.broadcast(heavy.select(key, F.lit(True).alias("heavy")))
-    marked = facts.join(heavy, key, "left")
-    in_place = F.col("heavy").isNotNull() | F.col(key).isNull()
+    if _size_in_bytes(dimension) <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(dimension), list(keys), "left")
+    join = _salted_lookup if one_pass or facts.isStreaming else _split_lookup
+    return join(facts, dimension, list(keys))
+
+
+def _split_lookup(facts: DataFrame, dimension: DataFrame, on: list[str]) -> DataFrame:
+    """Broadcast just the rows of the most frequent keys. Any other key holds under 1 / `HEAVY_KEYS` of the facts."""
+    heavy = materialize(facts.groupBy(on).count().orderBy(F.desc("count")).limit(HEAVY_KEYS).select(on))
+    marked = facts.join(F.broadcast(heavy.withColumn("heavy", F.lit(True))), on, "left")
+    # Rows with a null key match nothing, and may be many, so they stay in place as well.
+    in_place = reduce(or_, (F.col(key).isNull() for key in on), F.col("heavy").isNotNull())
     return (
         marked.where(in_place)
-        .join(F.broadcast(dimension.join(heavy, key, "left_semi")), key, "left")
-        .unionByName(marked.where(~in_place).join(dimension, key, "left"))
+        .join(F.broadcast(dimension.join(F.broadcast(heavy), on, "left_semi")), on, "left")
+        .unionByName(marked.where(~in_place).join(dimension, on, "left"))
         .drop("heavy")
     )
 
 
-def _salted_lookup(stream: DataFrame, dimension: DataFrame, key: str, salts: int = 32) -> DataFrame:
-    """A stream's heavy keys are not known beforehand, so every key is split over `salts` tasks."""
-    salted = stream.withColumn("salt", F.pmod(F.hash(*stream.columns), F.lit(salts)))
-    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [key, "salt"], "left").drop("salt")
+def _salted_lookup(facts: DataFrame, dimension: DataFrame, on: list[str]) -> DataFrame:
+    """Split the facts of every key over several tasks, each with a copy of the key's row."""
+    salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(_SALTS)))
+    copies = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    return salted.join(copies, [*on, "salt"], "left").drop("salt")
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, key: str, at: str, first: str, last: str) -> DataFrame:

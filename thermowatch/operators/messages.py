@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermowatch.functions.parsing import parse_json_object, parse_number, parse_time
+from thermowatch.functions.parsing import parse_number, parse_time, with_json_object
 
 # A payload that holds the first word anywhere is a connection notice; with the second, it reports a lost link.
 NOTICE_WORD = "connected"
@@ -38,32 +38,28 @@ def parse_messages(messages: DataFrame, notice_word: str = NOTICE_WORD) -> DataF
     No payload raises an error. A notice is recognised before any parsing. A reject gets the first
     reason that applies: bad_utf8, bad_json, bad_temperature, bad_timestamp or no_device.
     """
-    fields = F.col("fields")
-    typed = (
-        messages.withColumn("text", payload_text())
-        .withColumn("is_notice", F.col("text").contains(notice_word))
-        .withColumn("fields", F.when(~F.col("is_notice"), parse_json_object(F.col("text"), _FIELDS)))
-        .withColumns(
-            {
-                "device_id": fields["device"],
-                "t": parse_time(fields["time"]),
-                "temperature": parse_number(F.coalesce(fields["temperature"], fields["temperature_in_lower_case"])),
-                "sensor2": parse_number(fields["sensor2"]),
-            }
-        )
+    text, fields, is_notice = F.col("text"), F.col("fields"), F.col("is_notice")
+    decoded = messages.withColumn("text", payload_text()).withColumn("is_notice", text.contains(notice_word))
+    typed = with_json_object(decoded, "fields", F.when(~is_notice, text), _FIELDS).withColumns(
+        {
+            "device_id": fields["device"],
+            "t": parse_time(fields["time"]),
+            "temperature": parse_number(F.coalesce(fields["temperature"], fields["temperature_in_lower_case"])),
+            "sensor2": parse_number(fields["sensor2"]),
+        }
     )
     reason = (
-        F.when(F.col("is_notice"), None)
-        .when(F.col("text").isNull() & F.col("payload").isNotNull(), "bad_utf8")
+        F.when(is_notice, None)
+        .when(text.isNull() & F.col("payload").isNotNull(), "bad_utf8")
         .when(fields.isNull(), "bad_json")
         .when(F.col("temperature").isNull(), "bad_temperature")
         .when(F.col("t").isNull(), "bad_timestamp")
         .when(F.col("device_id").isNull(), "no_device")
     )
-    outcome = F.when(F.col("is_notice"), NOTICE).when(reason.isNull(), ACCEPTED).otherwise(REJECTED)
     # Filters are not pushed below a generator. Below it, each would parse the payload again.
-    result = F.struct(outcome.alias("outcome"), reason.alias("reason"), "device_id", "t", "temperature")
-    return typed.select(*messages.columns, F.inline(F.array(result)), "sensor2")
+    result = F.inline(F.array(F.struct(reason.alias("reason"), "is_notice", "device_id", "t", "temperature")))
+    outcome = F.when(is_notice, NOTICE).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
+    return typed.select(*messages.columns, result, "sensor2").withColumn("outcome", outcome).drop("is_notice")
 
 
 def slim(parsed: DataFrame) -> DataFrame:

@@ -23,11 +23,17 @@ def usable(name: str, settings: Settings = DEFAULTS, value: Column | None = None
 
 
 def with_profiles(
-    rows: DataFrame, profiles: DataFrame, settings: Settings = DEFAULTS, names: Sequence[str] = PROFILE_SETTINGS
+    rows: DataFrame,
+    profiles: DataFrame,
+    settings: Settings = DEFAULTS,
+    names: Sequence[str] = PROFILE_SETTINGS,
+    one_pass: bool = False,
 ) -> DataFrame:
-    """Add `has_profile` and the usable value of each named setting, by exact `device_id`."""
-    joined = lookup(rows, profiles.select("device_id", *names, F.lit(True).alias("has_profile")), "device_id")
-    return joined.withColumns({"has_profile": F.col("has_profile").isNotNull(), **{n: usable(n, settings) for n in names}})
+    """Add `has_profile` and the usable value of each named setting, by a `lookup` of the exact `device_id`."""
+    typed = profiles.select("device_id", *names, F.lit(True).alias("has_profile"))
+    values = {name: usable(name, settings) for name in names}
+    joined = lookup(rows, typed, "device_id", one_pass=one_pass)
+    return joined.withColumns({"has_profile": F.col("has_profile").isNotNull(), **values})
 
 
 def profiled_detector(profiles: DataFrame, settings: Settings = DEFAULTS) -> Detector:

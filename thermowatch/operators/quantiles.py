@@ -17,7 +17,7 @@ def exact_quantiles(
     """
     count = F.col("count")
     blocked = axis_blocks(histogram, value, block_width)
-    placed = running(blocked, keys, [value], earlier={"below": (F.sum, count)}, later={"above": (F.sum, count)})
+    placed = running(blocked, keys, value, earlier={"below": (F.sum, count)}, later={"above": (F.sum, count)})
     reached = F.col("below") + count
     total = reached + F.col("above")
     return placed.groupBy(*keys).agg(

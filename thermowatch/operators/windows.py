@@ -108,14 +108,14 @@ def _sum_from_first_reading(assigned: DataFrame, detector: Detector, settings: S
     return windows.withColumns({**heat_sums, "anchor": F.col("t0")}).drop("seconds")
 
 
-def window_sse(detector: Detector, settings: Settings, origin: Column) -> Column:
+def window_sse(detector: Detector, settings: Settings, origin: Column, anchor: str = "anchor") -> Column:
     """A summed window's squared error against the cooling curve that starts at `origin`.
 
     The curve is a straight line in `heat`, so the error is the scatter of the readings around that
     line plus n times the squared distance between their mean and the line's.
     """
     n, temp, temp_sq, heat, heat_sq, temp_heat = map(F.col, SUMS)
-    head_start = F.col("anchor") - origin
+    head_start = F.col(anchor) - origin
     slope = detector.full_drop * detector.heat_left(head_start)
     offset = (temp - slope * heat) / n - detector.expected(head_start + settings.window_seconds)
     scatter = (
@@ -124,17 +124,22 @@ def window_sse(detector: Detector, settings: Settings, origin: Column) -> Column
     return F.when(temp_sq == math.inf, math.inf).otherwise(F.greatest(scatter, F.lit(0.0)) + n * offset**2)
 
 
+def status_of_sums(detector: Detector, settings: Settings) -> Column:
+    """The status of a window from the columns of `reading_sums`; null while it has too few readings."""
+    sse = window_sse(detector, settings, F.col("t0"), anchor="window_start")
+    return F.when(F.col("n") >= settings.min_readings, detector.window_status(F.col("sum_temp") / F.col("n"), sse))
+
+
 def judge_windows(sums: DataFrame, detector: Detector, settings: Settings) -> DataFrame:
-    """Add `window_end`, `mean_temp`, `sse` and `status`, which is null for a window with too few readings."""
-    scored = sums.withColumns(
+    """Keep the results of `sum_windows` that have enough readings, adding `window_end`, `mean_temp`, `sse` and `status`."""
+    scored = sums.where(F.col("n") >= settings.min_readings).withColumns(
         {
             "window_end": F.col("window_start") + settings.window_seconds,
             "mean_temp": F.col("sum_temp") / F.col("n"),
             "sse": window_sse(detector, settings, F.col("t0")),
         }
     )
-    status = detector.window_status(F.col("mean_temp"), F.col("sse"))
-    return scored.withColumn("status", F.when(F.col("n") >= settings.min_readings, status))
+    return scored.withColumn("status", detector.window_status(F.col("mean_temp"), F.col("sse")))
 
 
 def classify_assigned(
@@ -145,8 +150,7 @@ def classify_assigned(
     A `detector` that reads its settings from columns needs those columns in `carry`.
     """
     detector = detector or Detector.fixed(settings)
-    sums = sum_windows(assigned, detector, settings, carry).where(F.col("n") >= settings.min_readings)
-    return judge_windows(sums, detector, settings)
+    return judge_windows(sum_windows(assigned, detector, settings, carry), detector, settings)
 
 
 def classify_windows(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

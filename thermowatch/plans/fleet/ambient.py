@@ -35,9 +35,10 @@ def _ambient_by_window_end(spark: SparkSession, data_dir: str, settings: Setting
 
 def ambient_at_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Attach the latest temperature of its room to each incubator alert."""
-    alerts = judged_windows(spark, data_dir, settings).where(is_alert())
+    windows = judged_windows(spark, data_dir, settings)
+    alerts = windows.where(is_alert()).select(*WINDOW_KEYS, "window_end", "status", "mean_temp")
     register = incubators(spark, data_dir).select("device_id", "kind", "room")
-    placed = lookup(alerts, register, "device_id").where(F.col("kind").isNotNull())
+    placed = lookup(alerts, register, "device_id", one_pass=True).where(F.col("kind").isNotNull())
     return placed.join(_ambient_by_window_end(spark, data_dir, settings), ["room", "window_end"], "left").select(
         *WINDOW_KEYS,
         "status",

@@ -19,8 +19,12 @@ ALL = "(all)"
 def fleet_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show each device's latest status and since when it has held, for unregistered and silent devices too."""
     windows = axis_blocks(profiled_windows(spark, data_dir, settings), "window_start")
-    runs = find_runs(windows, ["device_id"], "window_start", {"mean_temp": (at_end, F.col("mean_temp"))}, same=["status"])
-    run = F.struct(F.col("run_last").alias("last_window_start"), "status", "mean_temp", F.col("run_first").alias("status_since"))
+    runs = find_runs(
+        windows, ["device_id"], "window_start", {"mean_temp": (at_end, F.col("mean_temp"))}, same=["status"]
+    )
+    run = F.struct(
+        F.col("run_last").alias("last_window_start"), "status", "mean_temp", F.col("run_first").alias("status_since")
+    )
     latest = runs.groupBy("device_id").agg(F.max(run).alias("latest"))
     register = read_table(spark, data_dir, "devices").withColumn("registered", F.lit(True))
     return register.join(latest, "device_id", "full").select(
@@ -51,7 +55,9 @@ def site_alert_rollup(spark: SparkSession, data_dir: str, settings: Settings = D
         "other_windows": F.sum("other"),
         "alert_share": F.sum(alerts) / F.sum("judged"),
     }
-    rolled = devices.rollup("site", "room").agg(grain.alias("grain"), *(total.alias(name) for name, total in totals.items()))
+    rolled = devices.rollup("site", "room").agg(
+        grain.alias("grain"), *(total.alias(name) for name, total in totals.items())
+    )
     return rolled.where(F.col("judged_devices") > 0).fillna(ALL, ["site", "room"]).select("grain", "site", "room", *totals)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import HOUR, MINUTE, period_start, utc_day
+from thermowatch.functions.values import zero_if_constant
 from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, in_block, so_far
 from thermowatch.operators.readings import MAX_STEP
 from thermowatch.plans.inputs import clean_history
@@ -24,7 +25,7 @@ def hourly_summaries(spark: SparkSession, data_dir: str, output: str | None = No
             F.min("temperature").alias("min_temp"),
             F.max("temperature").alias("max_temp"),
             F.avg("temperature").alias("mean_temp"),
-            F.stddev_samp("temperature").alias("sd_temp"),
+            zero_if_constant(F.stddev_samp("temperature"), "temperature").alias("sd_temp"),
             F.min_by("temperature", "t").alias("first_temp"),
             F.max_by("temperature", "t").alias("last_temp"),
         )

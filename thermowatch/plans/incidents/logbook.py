@@ -1,4 +1,4 @@
-"""How soon logged incidents were detected, and how soon the incubators recovered from them."""
+"""How soon logged incidents were detected and recovered from, and which were never logged."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,25 +10,48 @@ from thermowatch.operators.blocks import OWN, axis_blocks, in_block
 from thermowatch.operators.joins import interval_join, lookup
 from thermowatch.operators.windows import is_alert
 from thermowatch.plans.inputs import banded_history, judged_windows
+from thermowatch.plans.verdicts.episodes import switch_off_episodes
 from thermowatch.settings import DEFAULTS, Settings
+from thermowatch.sources.scratch import materialize
 from thermowatch.sources.tables import read_table
 
 ASSUMED_DURATION = HOUR
 MAX_RECOVERY = 2 * HOUR
 
 
-def detection_delay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Say for each logged incident whether the detector raised an alert, and after how many seconds.
+def _incident_spans(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """The notes with their `start`, and the `first_end` and `last_end` of windows that overlap the incident.
 
     A note without a usable end is taken to last an hour.
     """
     start, end = F.unix_seconds("started_at"), F.unix_seconds("ended_at")
     end = F.when(end >= start, end).otherwise(start + ASSUMED_DURATION)
-    notes = (
+    return (
         read_table(spark, data_dir, "incident_notes")
         .dropna(subset=["device_id", "started_at"])
         .withColumns({"start": start, "first_end": start + 1, "last_end": end + settings.window_seconds})
     )
+
+
+def unlogged_switch_offs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_windows: int = 10
+) -> DataFrame:
+    """List the lasting switch-offs that were detected while the logbook shows no incident, for staff to follow up.
+
+    A switch-off is lasting if it followed the cooling curve for at least `min_windows` windows.
+    """
+    keys = ["device_id", "detected_at"]
+    lasting = materialize(
+        switch_off_episodes(spark, data_dir, settings).where(F.col("unstable_windows") >= min_windows)
+    )
+    spans = _incident_spans(spark, data_dir, settings).select("device_id", "first_end", "last_end").distinct()
+    logged = interval_join(lasting.select(keys), spans, "device_id", "detected_at", "first_end", "last_end")
+    return lasting.join(logged, keys, "left_anti")
+
+
+def detection_delay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Say for each logged incident whether the detector raised an alert, and after how many seconds."""
+    notes = _incident_spans(spark, data_dir, settings)
     span = ["device_id", "first_end", "last_end"]
     windows = judged_windows(spark, data_dir, settings).select("device_id", "window_end", "status")
     found = (
@@ -75,13 +98,15 @@ def recovery_times(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     models = read_table(spark, data_dir, "devices").select("device_id", "model")
     # A group has at most one row per second of MAX_RECOVERY.
     histogram = (
-        lookup(recoveries, models, "device_id")
+        lookup(recoveries, models, "device_id", one_pass=True)
         .groupBy(or_unknown("model"), "cause", "recovery")
         .agg(F.sum("notes").alias("notes"))
     )
     group = Window.partitionBy("model", "cause")
     recovered = F.sum(F.when(F.col("recovery").isNotNull(), F.col("notes")).otherwise(0))
-    ranked = histogram.withColumns({"reached": recovered.over(group.orderBy("recovery")), "total": recovered.over(group)})
+    ranked = histogram.withColumns(
+        {"reached": recovered.over(group.orderBy("recovery")), "total": recovered.over(group)}
+    )
     return ranked.groupBy("model", "cause").agg(
         F.sum("notes").alias("notes"),
         recovered.alias("recovered"),

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import utc_day
+from thermowatch.operators.alerts import encode_alerts
 from thermowatch.operators.messages import ACCEPTED, NOTICE, REJECTED, accepted, payload_bytes, rejected, slim
 from thermowatch.plans.inputs import parsed_messages
+from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import cached, scratch_folder
 from thermowatch.sources.stored import write_figures, write_table
+from thermowatch.sources.tables import read_table
 
 QUARANTINE = "rejected_messages"
 
@@ -32,3 +35,12 @@ def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None
     """Quarantine every message that is neither a reading nor a notice, with the first reason it fails."""
     quarantine = write_table(rejected(parsed_messages(spark, data_dir)), output, QUARANTINE)
     return quarantine.select("message_id", "sender", "reason", payload_bytes().alias("payload_bytes"))
+
+
+def alert_messages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rebuild the alert messages from the stored copy of the topic, to refill a subscriber after an outage.
+
+    `key` and `value` are the JSON texts that the live job publishes. Here late readings count too.
+    """
+    encoded = encode_alerts(read_table(spark, data_dir, "sensor_messages", spread_by="message_id"), settings)
+    return encoded.select(F.col("key").cast("string"), F.col("value").cast("string"))

@@ -31,7 +31,7 @@ def banded_history(
 ) -> DataFrame:
     """Clean history with each device's own setpoint and tolerance."""
     profiles = read_table(spark, data_dir, "device_profiles")
-    return with_profiles(clean_history(spark, data_dir), profiles, settings, names).drop("has_profile")
+    return with_profiles(clean_history(spark, data_dir), profiles, settings, names, one_pass=True).drop("has_profile")
 
 
 def judged_windows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:

@@ -26,7 +26,9 @@ def _is_near(temperature: Column, estimate: Column) -> Column:
 
 
 def _start_at(median: Column) -> Column:
-    return F.struct(median.alias("setpoint"), F.lit(0).cast("long").alias("normal_readings"), F.lit(False).alias("converged"))
+    return F.struct(
+        median.alias("setpoint"), F.lit(0).cast("long").alias("normal_readings"), F.lit(False).alias("converged")
+    )
 
 
 def _shifted(estimate: Column, total: Column, count: Column) -> Column:
@@ -81,12 +83,16 @@ def _settle_across_tasks(histogram: DataFrame) -> DataFrame:
             .groupBy("device_id")
             .agg(F.sum(F.col("temperature") * F.col("count")).alias("total"), F.sum("count").alias("count"))
         )
-        state = F.when(F.col("count").isNull(), F.col("state")).otherwise(_shifted(estimate, F.col("total"), F.col("count")))
+        state = F.when(F.col("count").isNull(), F.col("state")).otherwise(
+            _shifted(estimate, F.col("total"), F.col("count"))
+        )
         devices = materialize(devices.join(near, "device_id", "left").select("device_id", "n", state.alias("state")))
     return devices
 
 
-def calibrate_setpoints(spark: SparkSession, data_dir: str, listed_temperatures: int = LISTED_TEMPERATURES) -> DataFrame:
+def calibrate_setpoints(
+    spark: SparkSession, data_dir: str, listed_temperatures: int = LISTED_TEMPERATURES
+) -> DataFrame:
     """Estimate each device's setpoint as the average of its normal running."""
     histogram = materialize(clean_history(spark, data_dir).groupBy("device_id", "temperature").count())
     long_ones = histogram.groupBy("device_id").agg(F.count("*").alias("bars")).where(F.col("bars") > listed_temperatures)

@@ -10,12 +10,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermowatch.functions.clock import HOUR, period_no
 from thermowatch.functions.detector import Detector
 from thermowatch.operators.joins import interval_join
 from thermowatch.plans.inputs import banded_history
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import materialize
-from thermowatch.sources.tables import SWITCHED_OFF, read_table
+from thermowatch.sources.tables import SWITCHED_OFF, read_table, spread
 
 MIN_POINTS = 20
 MIN_HEAT_LOSS, MAX_HEAT_LOSS = 0.05, 5.0
@@ -33,7 +34,9 @@ def _cooling_points(spark: SparkSession, data_dir: str, settings: Settings) -> D
     spans = notes.groupBy(
         "device_id", F.unix_seconds("started_at").alias("start"), F.unix_seconds("ended_at").alias("end")
     ).agg(F.count("*").alias("notes"))
-    points = interval_join(banded_history(spark, data_dir, settings, ["setpoint"]), spans, "device_id", "t", "start", "end")
+    points = interval_join(
+        banded_history(spark, data_dir, settings, ["setpoint"]), spans, "device_id", "t", "start", "end"
+    )
     drop, weight = F.col("setpoint") - F.col("temperature"), F.col("notes")
     return points.groupBy("device_id", (F.col("t") - F.col("start")).alias("elapsed")).agg(
         F.sum(weight).alias("n"), F.sum(weight * drop).alias("drop"), F.sum(weight * drop * drop).alias("drop_sq")
@@ -69,7 +72,7 @@ def _best_on_grid(points: DataFrame, step: float, heater_power: float) -> DataFr
 
 def fit_cooling_constants(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit each incubator's own heat loss and heat capacity, and compare the error with that of the fleet's."""
-    points = materialize(_cooling_points(spark, data_dir, settings))
+    points = spread(materialize(_cooling_points(spark, data_dir, settings)), "device_id", period_no("elapsed", HOUR))
     step = (_MAX_LOG_RATE - _MIN_LOG_RATE) / 2
     centred = points.withColumn("log_rate", F.lit(_MIN_LOG_RATE + step))
     for _ in range(_GRIDS):
@@ -81,7 +84,9 @@ def fit_cooling_constants(spark: SparkSession, data_dir: str, settings: Settings
     predicted = detector.setpoint - detector.expected(F.col("elapsed"))
     default_error = F.col("drop_sq") - 2 * predicted * F.col("drop") + F.col("n") * predicted * predicted
     totals = points.groupBy("device_id").agg(F.sum("n").alias("n"), F.sum(default_error).alias("default_sse"))
-    capacity = F.least(F.greatest(F.col("heat_loss") / F.exp("log_rate"), F.lit(MIN_HEAT_CAPACITY)), F.lit(MAX_HEAT_CAPACITY))
+    capacity = F.least(
+        F.greatest(F.col("heat_loss") / F.exp("log_rate"), F.lit(MIN_HEAT_CAPACITY)), F.lit(MAX_HEAT_CAPACITY)
+    )
     return (
         totals.where(F.col("n") >= MIN_POINTS)
         .join(best, "device_id")

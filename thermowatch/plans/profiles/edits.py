@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import period_start
-from thermowatch.operators.blocks import running, sorted_blocks
+from thermowatch.operators.blocks import SERIAL, running, sorted_blocks
 from thermowatch.operators.joins import asof_join, lookup
 from thermowatch.operators.profiles import BAND_SETTINGS, WINDOW_SETTINGS, profiled_detector, usable
 from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, judge_windows, sum_windows
@@ -88,23 +88,24 @@ def setpoint_history(
     """
     edits = _known_edits(read_table(spark, data_dir, "profile_edits"))
     edited = edits.groupBy("device_id", F.col("changed_at").alias("valid_from")).agg(_last_edit())
-    initial = read_table(spark, data_dir, "device_profiles").join(edits.select("device_id").distinct(), "device_id", "full")
+    initial = read_table(spark, data_dir, "device_profiles").join(
+        edits.select("device_id").distinct(), "device_id", "full"
+    )
     states = (
         initial.select("device_id", F.lit(None).cast("timestamp").alias("valid_from"), *BAND_SETTINGS)
         .unionByName(edited.select("device_id", "valid_from", "edit.setpoint", "edit.tolerance"))
         .withColumns({name: usable(name, settings) for name in BAND_SETTINGS})
     )
 
-    keys, order = ["device_id"], ["valid_from"]
-    before = F.col("before")
-    compared = running(
-        sorted_blocks(states, keys, order), keys, order, earlier={"before": (F.max, F.struct(*order, *BAND_SETTINGS))}
-    )
-    changes = compared.where(
-        before.isNull() | (before["setpoint"] != F.col("setpoint")) | (before["tolerance"] != F.col("tolerance"))
-    )
+    keys, band = ["device_id"], F.struct(*BAND_SETTINGS)
+    before = {"before": (F.max, F.struct(SERIAL, band.alias("band")))}
+    compared = running(sorted_blocks(states, keys, ["valid_from"]), keys, SERIAL, earlier=before)
     periods = running(
-        changes, keys, order, earlier={"periods": (F.sum, F.lit(1))}, later={"valid_to": (F.min, F.col("valid_from"))}
+        compared.where(~band.eqNullSafe(F.col("before.band"))),
+        keys,
+        SERIAL,
+        earlier={"periods": (F.sum, F.lit(1))},
+        later={"valid_to": (F.min, F.col("valid_from"))},
     ).select("device_id", (F.col("periods") + 1).alias("period_no"), "valid_from", "valid_to", *BAND_SETTINGS)
     return write_table(periods, output, "setpoint_history")
 
@@ -128,10 +129,13 @@ def verdicts_as_of_profile(spark: SparkSession, data_dir: str, settings: Setting
     assigned = assign_windows(readings, settings).withColumns(
         {name: usable(name, settings, F.when(still_there, F.col(name))) for name in WINDOW_SETTINGS}
     )
-    sums = sum_windows(assigned, detector, settings, WINDOW_SETTINGS).where(F.col("n") >= settings.min_readings)
+    sums = sum_windows(assigned, detector, settings, WINDOW_SETTINGS)
 
     edit = F.col("edit")
     in_force = asof_join(sums, bands, "device_id", "window_start", "since").withColumns(
-        {name: F.when(edit.isNull(), F.col(name)).otherwise(usable(name, settings, edit[name])) for name in BAND_SETTINGS}
+        {
+            name: F.when(edit.isNull(), F.col(name)).otherwise(usable(name, settings, edit[name]))
+            for name in BAND_SETTINGS
+        }
     )
     return judge_windows(in_force, detector, settings).select(*WINDOW_KEYS, *BAND_SETTINGS, "sse", "status")

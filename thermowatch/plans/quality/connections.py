@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.operators.blocks import running, sorted_blocks
+from thermowatch.operators.blocks import SERIAL, running, sorted_blocks
 from thermowatch.operators.messages import LINK_DOWN_WORD, NOTICE_WORD, payload_text
 from thermowatch.sources.scratch import materialize
 from thermowatch.sources.tables import read_table
@@ -26,12 +26,15 @@ def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = running(
         sorted_blocks(messages, keys, order),
         keys,
-        order,
-        earlier={"last_notice": (F.max, F.when(up.isNotNull(), F.struct(*order, up)))},
+        SERIAL,
+        earlier={"last_up": (F.max, F.when(up, F.col(SERIAL))), "last_down": (F.max, F.when(~up, F.col(SERIAL)))},
         later={"traffic_to_come": (F.sum, up.isNull().cast("int"))},
     )
-    turns = materialize(counted.where(up != F.coalesce("last_notice.up", F.lit(False))))
-    paired = running(turns, keys, order, later={"closing": (F.min, F.struct(*order, "traffic_to_come"))})
+    was_up = F.coalesce(F.col("last_up") == F.greatest("last_up", "last_down"), F.lit(False))
+    turns = materialize(counted.where(up != was_up))
+    paired = running(
+        turns, keys, SERIAL, later={"closing": (F.min, F.struct(SERIAL, "published_at", "traffic_to_come"))}
+    )
     return paired.where(up).select(
         F.col("message_id").alias("opening_id"),
         "sender",

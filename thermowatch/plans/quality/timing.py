@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY
-from thermowatch.operators.blocks import axis_blocks, running, sorted_blocks
+from thermowatch.operators.blocks import SERIAL, axis_blocks, running, sorted_blocks
 from thermowatch.operators.quantiles import exact_quantiles
 from thermowatch.operators.readings import MAX_STEP, timed
 from thermowatch.sources.tables import read_table
@@ -15,7 +15,7 @@ GAP_IN_USUAL_STEPS = 3
 def _steps(readings: DataFrame) -> DataFrame:
     """Each distinct second `t` in which a device reported, but for its first, with the `step` that led to it."""
     seconds = axis_blocks(readings.select("device_id", "t").distinct(), "t")
-    followed = running(seconds, ["device_id"], ["t"], earlier={"previous_t": (F.max, F.col("t"))})
+    followed = running(seconds, ["device_id"], "t", earlier={"previous_t": (F.max, F.col("t"))})
     return followed.select("device_id", "t", (F.col("t") - F.col("previous_t")).alias("step")).dropna()
 
 
@@ -46,14 +46,13 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cadence_and_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each device's reporting rate, clock error and disorder of arrival, with exact quantiles."""
-    keys, arrival = ["device_id"], ["received_at", "t"]
-    once = timed(read_table(spark, data_dir, "readings")).select("reading_id", *keys, *arrival).distinct()
-    readings = sorted_blocks(once, keys, [*arrival, "reading_id"])
-    readings = readings.withColumn("lag", F.unix_seconds("received_at") - F.col("t"))
-
+    keys = ["device_id"]
+    once = timed(read_table(spark, data_dir, "readings")).select(*keys, "received_at", "t", "reading_id").distinct()
+    lagged = once.withColumn("lag", F.unix_seconds("received_at") - F.col("t"))
     # Among readings that arrived together the older come first, so they do not overtake each other.
+    readings = sorted_blocks(lagged, keys, ["received_at", "t", "reading_id"], drop=["received_at", "reading_id"])
     disorder = (
-        running(readings, keys, arrival, earlier={"newest_seen": (F.max, F.col("t"))})
+        running(readings, keys, SERIAL, earlier={"newest_seen": (F.max, F.col("t"))})
         .groupBy(*keys)
         .agg(F.count_if(F.col("newest_seen") > F.col("t")).alias("out_of_order"))
     )

@@ -72,7 +72,9 @@ def approx_chatty_senders(spark: SparkSession, data_dir: str, one_in: int = 200)
         F.count("*").alias("messages")
     )
     return (
-        counts.agg(F.collect_list(F.struct("sender", "messages")).alias("counts"), F.sum("messages").alias("total_messages"))
+        counts.agg(
+            F.collect_list(F.struct("sender", "messages")).alias("counts"), F.sum("messages").alias("total_messages")
+        )
         .select(F.inline("counts"), "total_messages")
         .where(F.col("sender").isNotNull() & (F.col("messages") * one_in >= F.col("total_messages")))
     )

@@ -1,6 +1,6 @@
-"""Time spent outside the band, by each device's own setpoint and tolerance."""
+"""What the contents were exposed to. The band is that of each device's own setpoint and tolerance."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, MINUTE, period_start, utc_day
@@ -8,12 +8,13 @@ from thermowatch.functions.detector import Detector
 from thermowatch.operators.blocks import axis_blocks, in_block, running
 from thermowatch.operators.readings import MAX_STEP
 from thermowatch.operators.runs import find_runs
-from thermowatch.plans.inputs import banded_history
+from thermowatch.plans.inputs import banded_history, clean_history
 from thermowatch.settings import DEFAULTS, Settings
 
 LOW = "low"
 HIGH = "high"
 MIN_EXCURSION = 600
+ZERO_CELSIUS = 273.15
 
 
 def _side() -> Column:
@@ -22,23 +23,47 @@ def _side() -> Column:
     return F.when(detector.too_low(temperature), LOW).when(detector.too_high(temperature), HIGH)
 
 
-def daily_time_in_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Total the seconds a day that each device spent below, inside and above its band.
+def _held_per_day(readings: DataFrame) -> GroupedData:
+    """Each device's readings per UTC day, with the `seconds` of that day for which they held.
 
     A reading holds until the next one, but not through an outage; the last holds for no time.
     """
-    readings = banded_history(spark, data_dir, settings).select("device_id", "t", _side().alias("side"))
-    t, side, seconds = F.col("t"), F.col("side"), F.col("seconds")
-    followed = running(axis_blocks(readings, "t"), ["device_id"], ["t"], later={"next_t": (F.min, t)})
+    t = F.col("t")
     until = F.least("next_t", t + MAX_STEP)
     midnight = period_start(t, DAY) + DAY
     parts = F.stack(F.lit(2), t, F.least(until, midnight) - t, midnight, until - midnight).alias("since", "seconds")
-    held = followed.where(F.col("next_t").isNotNull()).select("device_id", "side", parts).where(seconds > 0)
+    return (
+        running(axis_blocks(readings, "t"), ["device_id"], "t", later={"next_t": (F.min, t)})
+        .select("*", parts)
+        .where(F.col("next_t").isNotNull() & (F.col("seconds") > 0))
+        .groupBy("device_id", utc_day("since").alias("utc_day"))
+    )
+
+
+def mean_kinetic_temperature(spark: SparkSession, data_dir: str, activation_kelvin: float = 10_000.0) -> DataFrame:
+    """Give per device and day the constant temperature that would have aged the contents as much as the real ones.
+
+    Reactions speed up exponentially with heat, so this lies above the mean over time. By the
+    Arrhenius equation, `activation_kelvin` is the activation energy divided by the gas constant.
+    """
+    temperature, seconds = F.col("temperature"), F.col("seconds")
+    rate = F.exp(-activation_kelvin / (temperature + ZERO_CELSIUS))
+    return _held_per_day(clean_history(spark, data_dir)).agg(
+        F.sum(seconds).alias("seconds_covered"),
+        (F.sum(temperature * seconds) / F.sum(seconds)).alias("mean_temp"),
+        (-activation_kelvin / F.log(F.sum(rate * seconds) / F.sum(seconds)) - ZERO_CELSIUS).alias("kinetic_temp"),
+    )
+
+
+def daily_time_in_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Total the seconds a day that each device spent below, inside and above its band."""
+    readings = banded_history(spark, data_dir, settings).select("device_id", "t", _side().alias("side"))
+    side, seconds = F.col("side"), F.col("seconds")
 
     def total(condition: Column) -> Column:
         return F.sum(F.when(condition, seconds).otherwise(0))
 
-    return held.groupBy("device_id", utc_day("since").alias("utc_day")).agg(
+    return _held_per_day(readings).agg(
         total(side == LOW).alias("seconds_low"),
         total(side.isNull()).alias("seconds_in_band"),
         total(side == HIGH).alias("seconds_high"),
@@ -63,4 +88,6 @@ def temperature_excursions(spark: SparkSession, data_dir: str, settings: Setting
     }
     lasting = F.col("side").isNotNull() & (F.col("run_last") - F.col("run_first") >= MIN_EXCURSION)
     runs = find_runs(exposed, ["device_id"], "t", measures, same=["side"], max_gap=MAX_STEP, keep=lasting)
-    return runs.select("device_id", F.col("run_first").alias("start_t"), F.col("run_last").alias("end_t"), "side", *measures)
+    return runs.select(
+        "device_id", F.col("run_first").alias("start_t"), F.col("run_last").alias("end_t"), "side", *measures
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, HOUR, period_no, utc_day
+from thermowatch.functions.values import zero_if_constant
 from thermowatch.operators.blocks import BLOCK, axis_blocks, in_block, running, so_far
 from thermowatch.operators.readings import MAX_STEP
 from thermowatch.operators.runs import find_runs
@@ -53,7 +54,7 @@ def thermostat_cycles(spark: SparkSession, data_dir: str, settings: Settings = D
     high = F.col("high")
     latest = {"last_high": (F.max, F.when(high, t)), "last_low": (F.max, F.when(~high, t))}
     rises = high & (F.col("last_low") == F.greatest("last_low", "last_high"))
-    marked = running(blocked, ["device_id"], ["t"], earlier=latest).withColumn(
+    marked = running(blocked, ["device_id"], "t", earlier=latest).withColumn(
         "cycle_start", F.max(F.when(rises, t)).over(so_far(in_block(["device_id"], "t")))
     )
     start = F.col("cycle_start")
@@ -74,6 +75,7 @@ def temperature_drift(spark: SparkSession, data_dir: str, settings: Settings = D
     Only readings near the setpoint count, so that incidents do not dominate the fitted line.
     """
     temperature, setpoint = F.col("temperature"), F.col("setpoint")
+    slope = F.regr_slope(temperature, F.pmod("t", F.lit(DAY)) / HOUR)
     return (
         banded_history(spark, data_dir, settings, ["setpoint"])
         .where((temperature > setpoint - DRIFT_REACH) & (temperature < setpoint + DRIFT_REACH))
@@ -82,7 +84,7 @@ def temperature_drift(spark: SparkSession, data_dir: str, settings: Settings = D
             F.count("*").alias("n"),
             F.max(setpoint).alias("setpoint"),
             F.avg(temperature).alias("mean_temp"),
-            F.regr_slope(temperature, F.pmod("t", F.lit(DAY)) / HOUR).alias("slope_per_hour"),
+            zero_if_constant(slope, "temperature").alias("slope_per_hour"),
             (F.max("t") - F.min("t")).alias("span"),
         )
         .where((F.col("n") >= MIN_DRIFT_READINGS) & (F.col("span") >= MIN_DRIFT_SPAN))

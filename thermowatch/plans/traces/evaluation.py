@@ -53,7 +53,9 @@ def tune_fit_threshold(
     )
     limits = F.sequence(F.lit(1), F.lit(max_tenths))
     flagged_from = F.get(F.filter(limits, lambda tenths: F.col("least_sse") < tenths / 10), 0)
-    tallies = labelled.groupBy(flagged_from.alias("flagged_from"), (F.col("scenario") == SWITCHED_OFF).alias("positive"))
+    tallies = labelled.groupBy(
+        flagged_from.alias("flagged_from"), (F.col("scenario") == SWITCHED_OFF).alias("positive")
+    )
     # There are at most two tallies per limit, so they fit into one row.
     summary = tallies.count().agg(F.collect_list(F.struct("flagged_from", "positive", "count")).alias("tallies"))
 

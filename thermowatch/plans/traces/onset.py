@@ -63,7 +63,9 @@ def best_onset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
         .agg(F.count("*").alias("n"), F.sum(excess).alias("excess"), F.sum(excess * excess).alias("excess_sq"))
     )
     least = F.min("sse").over(Window.partitionBy("trace_id"))
-    candidates = _candidate_errors(seconds, settings).withColumn("best_t", F.when(F.col("sse") <= least + TIE, F.col("t")))
+    candidates = _candidate_errors(seconds, settings).withColumn(
+        "best_t", F.when(F.col("sse") <= least + TIE, F.col("t"))
+    )
     return (
         candidates.groupBy("trace_id")
         .agg(

@@ -51,7 +51,9 @@ def trace_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     def segments(times: pd.Series, temperatures: pd.Series) -> pd.Series:
         return pd.Series(list(map(_segments, times, temperatures)), dtype=object)
 
-    cut = _series(spark, data_dir).select("trace_id", F.posexplode(segments("times", "temperatures")).alias("index", "part"))
+    cut = _series(spark, data_dir).select(
+        "trace_id", F.posexplode(segments("times", "temperatures")).alias("index", "part")
+    )
     return cut.select("trace_id", (F.col("index") + 1).cast("long").alias("segment_no"), "part.*")
 
 

@@ -1,9 +1,9 @@
 """Stored history's windows in sequence: onsets carried forward, switch-offs and runs of alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.functions.detector import OTHER, STABLE, UNSTABLE
+from thermowatch.functions.detector import OTHER, STABLE, UNSTABLE, Detector
 from thermowatch.operators.blocks import axis_blocks
 from thermowatch.operators.episodes import track_episodes
 from thermowatch.operators.runs import at_start, find_runs
@@ -22,17 +22,17 @@ def episode_verdicts(spark: SparkSession, data_dir: str, settings: Settings = DE
     return windows.select(*WINDOW_KEYS, "sse", "status", "onset")
 
 
+def _episode_windows(spark: SparkSession, data_dir: str, settings: Settings) -> GroupedData:
+    """The windows of each switch-off. The Stable one that ends it is still entered with its onset, so it is among them."""
+    windows = track_episodes(judged_windows(spark, data_dir, settings), settings)
+    onset = F.coalesce("carried_onset", "onset")
+    detected_at = F.coalesce("carried_from", "window_start") + settings.window_seconds
+    return windows.where(onset.isNotNull()).groupBy("device_id", detected_at.alias("detected_at"), onset.alias("onset"))
+
+
 def switch_off_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List every switch-off: when it began, when it was detected, how cold it got and when it ended."""
-    windows = track_episodes(judged_windows(spark, data_dir, settings), settings)
-    # The Stable window that ends an episode is still entered with its onset, so it falls into the same group.
-    members = windows.withColumns(
-        {
-            "onset": F.coalesce("carried_onset", "onset"),
-            "detected_at": F.coalesce("carried_from", "window_start") + settings.window_seconds,
-        }
-    ).where(F.col("onset").isNotNull())
-    return members.groupBy("device_id", "detected_at", "onset").agg(
+    return _episode_windows(spark, data_dir, settings).agg(
         F.max(F.when(F.col("status") == STABLE, F.col("window_end"))).alias("recovered_at"),
         F.count_if(is_alert()).alias("episode_windows"),
         F.count_if(F.col("status") == UNSTABLE).alias("unstable_windows"),
@@ -40,6 +40,21 @@ def switch_off_episodes(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
+def rescue_deadlines(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, harmful_drop: float = 3.0
+) -> DataFrame:
+    """Say for each switch-off how long staff had after the alert, before the contents got too cold.
+
+    `deadline` is when the cooling curve has lost `harmful_drop` degrees. `too_cold_at` is the
+    middle of the first window whose mean really was that low, or null if help came in time.
+    """
+    too_cold = F.col("mean_temp") <= settings.setpoint - harmful_drop
+    middle = F.col("window_start") + settings.window_seconds // 2
+    episodes = _episode_windows(spark, data_dir, settings).agg(F.min(F.when(too_cold, middle)).alias("too_cold_at"))
+    deadline = F.col("onset") + F.floor(Detector.fixed(settings).time_to_lose(harmful_drop))
+    return episodes.withColumns({"deadline": deadline, "seconds_to_act": deadline - F.col("detected_at")})
+
+
 def alert_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Collapse the alerts that repeat with every window into one record per unbroken run.
 

@@ -14,8 +14,7 @@ from thermowatch.sources.tables import read_table
 def _history_frames(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     # The place in the file orders the copies of one reading, so even a flood of them is cut into blocks.
     readings = read_table(spark, data_dir, "readings").withColumn("copy", F.col("_metadata.row_index"))
-    order = ["t", "reading_id", "copy"]
-    return device_frames(timed(readings).select("device_id", *order, "temperature"), order, settings)
+    return device_frames(timed(readings), ["reading_id", "copy"], settings)
 
 
 def rolling_frames(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -35,4 +34,6 @@ def replay_devices(
 ) -> DataFrame:
     """Replay each device's history, latching its first switch-off, and store the verdict on every frame."""
     frames = replay_device_frames(_history_frames(spark, data_dir, settings), settings)
-    return write_table(frames.select("device_id", "position", "t0", "onset", "sse", "verdict"), output, "replay_devices")
+    return write_table(
+        frames.select("device_id", "position", "t0", "onset", "sse", "verdict"), output, "replay_devices"
+    )

@@ -6,13 +6,13 @@ its own readings' sums to the windows they reach, so late readings never cause o
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, utc_day
 from thermowatch.functions.detector import Detector
 from thermowatch.operators.readings import measured
-from thermowatch.operators.windows import SUMS, WINDOW_KEYS, assign_windows, judge_windows, sum_windows
+from thermowatch.operators.windows import SUMS, WINDOW_KEYS, assign_windows, named, reading_sums, status_of_sums
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.files import Location
 from thermowatch.sources.scratch import scratch_folder
@@ -33,8 +33,10 @@ class VerdictStore:
         self._spark = spark
         self._output = output
         self._settings = settings
-        self._detector = Detector.fixed(settings)
         self._table = StoredTable(spark, f"{output}/window_verdicts", _SCHEMA, "utc_day")
+        detector = Detector.fixed(settings)
+        self._sums = F.struct(*named(reading_sums(detector, settings)))
+        self._status = status_of_sums(detector, settings)
 
     def catch_up(self, readings: DataFrame) -> None:
         """Load each UTC day of arrival that is not yet recorded, oldest first. Pass complete days only."""
@@ -50,30 +52,24 @@ class VerdictStore:
         midnight = (day - date(1970, 1, 1)).days * DAY
         start, end = (F.timestamp_seconds(F.lit(second)) for second in (midnight, midnight + DAY))
         arrived = measured(readings.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
-        sums = sum_windows(assign_windows(arrived, self._settings), self._detector, self._settings)
-        additions = sums.select(*WINDOW_KEYS, utc_day("window_start").alias("utc_day"), F.struct("t0", *SUMS).alias("added"))
-        self._table.merge(additions, lambda stored, new: self._top_up(stored, new, day))
+        windows = assign_windows(arrived, self._settings).groupBy(*WINDOW_KEYS).agg(self._sums.alias("added"))
+        additions = windows.withColumn("utc_day", utc_day("window_start"))
+        self._table.merge(additions, lambda stored, new: self._top_up(stored, new, F.lit(day)))
 
-    def _top_up(self, stored: DataFrame, additions: DataFrame, day: date) -> DataFrame:
-        load = F.lit(day)
-        added = F.col("added")
-        touched = added.isNotNull()
-        totals = (
-            stored.withColumnRenamed("status", "stored_status")
-            .join(additions, [*WINDOW_KEYS, "utc_day"], "full")
+    def _top_up(self, stored: DataFrame, additions: DataFrame, load: Column) -> DataFrame:
+        added, status = F.col("added"), F.col("status")
+        totals = {name: F.coalesce(F.col(name) + added[name], name, added[name]) for name in SUMS}
+        history = {
+            "first_load": F.coalesce("first_load", F.when(status.isNotNull(), load)),
+            "first_status": F.coalesce("first_status", status),
+            "last_load": F.when(added.isNotNull(), load).otherwise(F.col("last_load")),
+        }
+        return (
+            stored.join(additions, [*WINDOW_KEYS, "utc_day"], "full")
             .withColumn("added", F.when(F.col("last_load").isNull() | (F.col("last_load") < load), added))
-            .withColumns({name: F.coalesce(F.col(name) + added[name], name, added[name]) for name in SUMS})
-            .withColumns({"t0": F.least("t0", added["t0"]), "anchor": F.col("window_start")})
-        )
-        judged = judge_windows(totals, self._detector, self._settings).withColumn(
-            "status", F.when(touched, F.col("status")).otherwise(F.col("stored_status"))
-        )
-        return judged.withColumns(
-            {
-                "first_load": F.coalesce("first_load", F.when(F.col("status").isNotNull(), load)),
-                "first_status": F.coalesce("first_status", "status"),
-                "last_load": F.when(touched, load).otherwise(F.col("last_load")),
-            }
+            .withColumns({**totals, "t0": F.least("t0", added["t0"])})
+            .withColumn("status", F.when(added.isNotNull(), self._status).otherwise(status))
+            .withColumns(history)
         )
 
     def verdicts(self) -> DataFrame:

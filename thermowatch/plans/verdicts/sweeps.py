@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from thermowatch.functions.detector import Detector
 from thermowatch.operators.blocks import so_far
-from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, judge_windows, merged_sums, sum_windows
+from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, merged_sums, status_of_sums, sum_windows
 from thermowatch.plans.inputs import judged_windows, measured_history
 from thermowatch.settings import DEFAULTS, Settings
 
@@ -66,7 +66,7 @@ def lateness_sweep(
     all_tiers = by_tier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     growing = tiers.withColumns({name: total.over(so_far(by_tier)) for name, total in merged_sums().items()})
     stages = (
-        judge_windows(growing, detector, settings)
+        growing.withColumn("status", status_of_sums(detector, settings))
         .withColumns({"next_tier": F.lead("tier").over(by_tier), "final_status": F.last("status").over(all_tiers)})
         .where(F.col("final_status").isNotNull())
     )

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,12 +14,23 @@ from thermowatch.sources.scratch import cached, scratch_folder
 
 log = logging.getLogger(__name__)
 
+# Given the stored rows of the partitions that some changes fall in, and the changes, returns rows to store.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+_MIN_WRITERS_PER_PARTITION = 4
+
+
+def hash_bucket(key: str, buckets: int) -> Column:
+    """One of `buckets` numbers, for spreading rows that have no time to be laid out by."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
 
 def _writer(rows: DataFrame, partition: str | None) -> DataFrameWriter:
     if partition is None:
         return rows.write.mode("overwrite")
-    # Rebalancing gathers each partition into files of a good size and splits an oversized one over many tasks.
-    return rows.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition)
+    # Rebalancing gathers each partition into few files and splits an oversized one over many tasks.
+    shares = rows.withColumn("writer", hash_bucket(rows.columns[0], _MIN_WRITERS_PER_PARTITION))
+    return shares.hint("rebalance", partition, "writer").drop("writer").write.mode("overwrite").partitionBy(partition)
 
 
 def write_table(rows: DataFrame, output: str | None, name: str, partition: str | None = None) -> DataFrame:
@@ -40,18 +51,13 @@ def write_figures(spark: SparkSession, figures: Mapping, output: str, name: str)
     Location(spark, f"{output}/{name}.json").write(text)
 
 
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A partition value for tables that have no time to be laid out by."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """A partitioned Parquet table that one job at a time merges changes into.
 
     A merge rewrites only the partitions that the changes touch. Their new contents are first
-    written in full to `<path>.work`, and a flag is raised there while they are copied in. A merge
-    that finds the flag raised finishes that copy first, so a stop at any moment loses nothing.
+    written in full to `<path>.work`, and a note is kept there while they are copied in. A merge
+    that finds the note finishes that copy first, so a stop at any moment loses nothing.
     """
 
     spark: SparkSession
@@ -75,29 +81,37 @@ class StoredTable:
             _writer(rows, self.partition).parquet(self.path)
             self._note("copying").write("")
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: int | None = None
-    ) -> None:
-        """Replace the partitions that `changes` fall in by `combine(their stored rows, changes)`.
+    def touched_by(self, changes: DataFrame) -> Column:
+        """A filter for the partitions in which the changes fall."""
+        name = F.col(self.partition).cast("string")
+        return name.isin([value for (value,) in changes.select(name).distinct().collect()])
 
-        Changes that must not be merged twice come with their stream's `batch` number, and are
-        skipped if that was the last one merged.
+    def merge(self, changes: DataFrame, combine: Combine, batch: int | None = None) -> None:
+        """Replace the partitions that `changes` fall in by what `combine` makes of them.
+
+        Changes that must not be merged twice come with their stream's `batch` number.
         """
-        self._finish_copy()
-        if batch is not None and self._note("merged").read() == f"batch {batch}":
+        last_batch = self.recover()
+        if batch is not None and batch <= last_batch:
             return
         with cached(changes):
-            touched = [value for (value,) in changes.select(self.partition).distinct().collect()]
-            if not touched:
-                return
-            merged = combine(self.read().where(F.col(self.partition).isin(touched)), changes)
+            merged = combine(self.read().where(self.touched_by(changes)), changes)
             merged.select(self.columns).write.mode("overwrite").parquet(self._staged)
-        self._note("copying").write("changes" if batch is None else f"batch {batch}")
-        self._finish_copy()
+        self._note("copying").write(str(last_batch if batch is None else batch))
+        self.recover()
+
+    def recover(self) -> int:
+        """Finish a copy that is under way, and return `last_batch`."""
+        if batch := self._note("copying").read():
+            staged = self.spark.read.schema(self.schema).parquet(self._staged)
+            _writer(staged, self.partition).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+            self._note("merged").write(batch)
+            self._note("copying").write("")
+        return self.last_batch()
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the changes, replacing stored rows that have the same keys."""
-        self.merge(changes, lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new))
+    def last_batch(self) -> int:
+        """The number of the last batch merged, or -1."""
+        return int(self._note("merged").read() or -1)
 
     @property
     def _staged(self) -> str:
@@ -105,10 +119,3 @@ class StoredTable:
 
     def _note(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}.work/{name}")
-
-    def _finish_copy(self) -> None:
-        if what := self._note("copying").read():
-            staged = self.spark.read.schema(self.schema).parquet(self._staged)
-            _writer(staged, self.partition).option("partitionOverwriteMode", "dynamic").parquet(self.path)
-            self._note("merged").write(what)
-            self._note("copying").write("")

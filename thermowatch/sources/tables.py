@@ -28,14 +28,16 @@ ROOM_SENSOR = "room"
 SWITCHED_OFF = "switched_off"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Column | str | None = None) -> DataFrame:
-    """Read an input table with its declared schema.
+def spread(table: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal a small table out over all cores, ahead of much work per row.
 
-    A small table comes in fewer splits than the cluster has cores. A job that does much work per
-    row passes `spread_by` to have such a table dealt out first; a large one is never shuffled for this.
+    A table that comes in enough splits, as every large one does, is not shuffled for this.
     """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *by) if table.rdd.getNumPartitions() * 2 <= cores else table
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Column | str | None = None) -> DataFrame:
+    """Read an input table with its declared schema, and `spread` it if asked to."""
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if spread_by is not None and table.rdd.getNumPartitions() * 2 <= cores:
-        return table.repartition(cores, spread_by)
-    return table
+    return table if spread_by is None else spread(table, spread_by)

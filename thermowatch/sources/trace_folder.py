@@ -17,12 +17,12 @@ def _trace_id(uri: str) -> Column:
 
 def read_trace_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file: `trace_id` and the whole file as `csv_text`, which is null for an empty file."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{ENDING}")
-    texts = files.select(_trace_id("_metadata.file_path"), F.col("value").alias("csv_text"))
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{ENDING}")
+    texts = files.select(_trace_id("_metadata.file_path"), F.col("content").cast("string").alias("csv_text"))
     # Spark lists empty files but does not scan them, and they must not go unnoticed.
     uris = pa.array([uri for uri in files.inputFiles() if uri.endswith(ENDING)], pa.string())
     listed = spark.createDataFrame(pa.table({"uri": uris})).select(_trace_id("uri"))
-    return texts.join(listed, "trace_id", "full")
+    return listed.join(texts.hint("merge"), "trace_id", "left")
 
 
 def write_trace_folder(files: DataFrame, folder: str) -> None:

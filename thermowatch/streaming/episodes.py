@@ -79,7 +79,9 @@ def _changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> I
     changes = []
     for start, status in zip(windows["window_start"], windows["status"]):
         if status != current:
-            changes.append({"window_start": start, "previous_status": current, "status": status, "previous_change": since})
+            changes.append(
+                {"window_start": start, "previous_status": current, "status": status, "previous_change": since}
+            )
             current, since = status, start
     if changes:
         state.update((current, since))

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermowatch.functions.clock import HOUR, period_no, period_start
+from thermowatch.functions.clock import HOUR, period_start
 from thermowatch.operators.blocks import axis_blocks, running
 from thermowatch.operators.messages import ACCEPTED, NOTICE, REJECTED, parse_messages, payload_bytes
 from thermowatch.sources.stored import StoredTable
 from thermowatch.streaming.alerts import live_readings
 from thermowatch.streaming.job import StreamJob
+from thermowatch.streaming.live_table import LiveTable
 
 FEED_HEALTH = "feed_health"
 MAX_SILENCE = 300
 
+_MEASUREMENT = ["hour_start", "device_id", "t"]
+
 
 def run_feed_health(job: StreamJob) -> None:
     """Append the topic's volume, rejects and greatest delay to a table, minute by minute."""
@@ -31,21 +34,29 @@ def run_feed_health(job: StreamJob) -> None:
         )
     )
     with job.running() as queries:
-        queries.append(FEED_HEALTH, minutes.select(F.unix_seconds("window.start").alias("minute_start"), "*").drop("window"))
+        queries.append(
+            FEED_HEALTH, minutes.select(F.unix_seconds("window.start").alias("minute_start"), "*").drop("window")
+        )
 
 
-def _measurements(job: StreamJob) -> StoredTable:
+def _measurements(job: StreamJob) -> LiveTable:
     schema = (
         "device_id string, t bigint, published_at timestamp, message_id bigint, temperature double, sensor2 double, "
         "hour_start bigint"
     )
-    return StoredTable(job.spark, job.path("measurements"), schema, "hour_start")
+    return LiveTable(StoredTable(job.spark, job.path("measurements"), schema, "hour_start"), _MEASUREMENT)
 
 
 def _first_copies(readings: DataFrame) -> DataFrame:
     copy = F.struct("published_at", "message_id", "temperature", "sensor2")
-    firsts = readings.groupBy("device_id", "t", "hour_start").agg(F.min(copy).alias("first"))
-    return firsts.select("device_id", "t", "first.*", "hour_start")
+    return readings.withColumn("hour_start", period_start("t", HOUR)).groupBy(_MEASUREMENT).agg(F.min(copy).alias("copy"))
+
+
+def _not_yet_landed(landed: DataFrame, copies: DataFrame) -> DataFrame:
+    """The copies of new measurements, and any that was published before the one that has landed."""
+    is_earlier = F.struct("copy.published_at", "copy.message_id") < F.struct("published_at", "message_id")
+    wanted = copies.join(landed, _MEASUREMENT, "left").where(F.col("message_id").isNull() | is_earlier)
+    return wanted.select(*_MEASUREMENT, "copy.*")
 
 
 def run_ingest_once(job: StreamJob) -> None:
@@ -56,12 +67,11 @@ def run_ingest_once(job: StreamJob) -> None:
     """
     table = _measurements(job)
 
-    def land(readings: DataFrame, _: int) -> None:
-        table.merge(readings, lambda stored, new: _first_copies(stored.unionByName(new)))
+    def land(readings: DataFrame, batch: int) -> None:
+        table.update(_first_copies(readings), _not_yet_landed, batch)
 
     with job.running() as queries:
-        readings = live_readings(job, queries).drop("sender").withColumn("hour_start", period_start("t", HOUR))
-        queries.each_batch("measurements", readings, land)
+        queries.each_batch("measurements", live_readings(job, queries), land)
 
 
 def read_measurements(job: StreamJob) -> DataFrame:
@@ -81,7 +91,9 @@ def _find_silences(signs: DataFrame, now_micros: int, max_silence: int) -> DataF
     slots = signs.groupBy("sender", period_start(F.unix_seconds("published_at"), max_silence).alias("slot")).agg(
         F.min("published_at").alias("first_seen"), F.max("published_at").alias("last_seen")
     )
-    followed = running(axis_blocks(slots, "slot"), ["sender"], ["slot"], later={"resumed_at": (F.min, F.col("first_seen"))})
+    followed = running(
+        axis_blocks(slots, "slot"), ["sender"], "slot", later={"resumed_at": (F.min, F.col("first_seen"))}
+    )
     lasted = F.coalesce(F.unix_micros("resumed_at"), F.lit(now_micros)) - F.unix_micros("last_seen")
     gaps = followed.select("sender", "last_seen", "resumed_at", (lasted > max_silence * 10**6).alias("too_long"))
     return gaps.where(F.col("too_long") | F.col("resumed_at").isNull())
@@ -99,7 +111,7 @@ def run_silent_senders(job: StreamJob, max_silence: int = MAX_SILENCE) -> None:
             signs = watched.select("sender", F.col("last_seen").alias("published_at")).unionByName(new.drop("filed_under"))
             now = signs.agg(F.max(F.unix_micros("published_at"))).first()[0]
             filed = F.when(F.col("resumed_at").isNull(), "watched").otherwise(f"batch-{batch}")
-            return _find_silences(signs, now, max_silence).withColumn("filed_under", filed)
+            return _find_silences(signs.dropna(), now, max_silence).withColumn("filed_under", filed)
 
         table.merge(messages.withColumn("filed_under", F.lit("watched")), update, batch)
 
@@ -109,5 +121,4 @@ def run_silent_senders(job: StreamJob, max_silence: int = MAX_SILENCE) -> None:
 
 def read_silences(job: StreamJob) -> DataFrame:
     """The silences that `run_silent_senders` has flagged; `resumed_at` is null while one lasts."""
-    flagged = _silences(job).read().where(F.col("too_long") & F.col("sender").isNotNull())
-    return flagged.select("sender", "last_seen", "resumed_at")
+    return _silences(job).read().where("too_long").select("sender", "last_seen", "resumed_at")

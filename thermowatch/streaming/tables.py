@@ -7,24 +7,25 @@ from thermowatch.functions.clock import HOUR, period_start
 from thermowatch.functions.detector import Detector
 from thermowatch.operators.joins import lookup
 from thermowatch.operators.readings import measured, plausible
-from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, judge_windows, named, reading_sums
+from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, named, reading_sums, status_of_sums
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.stored import StoredTable, hash_bucket
 from thermowatch.sources.tables import INCUBATOR, ROOM_SENSOR
 from thermowatch.streaming.job import StreamJob, deadline
+from thermowatch.streaming.live_table import LiveTable
 
 SLOT_SECONDS = 300
 
-# A batch rewrites the partitions that it touches, so live tables are cut finer than by day.
-PARTITION_SECONDS = 3 * HOUR
+_SLOT = ["hour_start", "room", "slot_start"]
 
 
-def _verdicts(job: StreamJob) -> StoredTable:
+def _verdicts(job: StreamJob) -> LiveTable:
     schema = (
         "device_id string, window_start bigint, n bigint, late_readings bigint, on_time_status string, "
-        "status string, period_start bigint"
+        "status string, hour_start bigint"
     )
-    return StoredTable(job.spark, job.path("revised_verdicts"), schema, "period_start")
+    stored = StoredTable(job.spark, job.path("revised_verdicts"), schema, "hour_start")
+    return LiveTable(stored, ["hour_start", *WINDOW_KEYS])
 
 
 def run_revised_verdicts(job: StreamJob, settings: Settings = DEFAULTS, grace_seconds: int = HOUR) -> None:
@@ -35,37 +36,34 @@ def run_revised_verdicts(job: StreamJob, settings: Settings = DEFAULTS, grace_se
     detector = Detector.fixed(settings)
     readings = measured(job.readings())
     received, end = F.unix_seconds("received_at"), F.col("window_end")
-    admitted = assign_windows(readings, settings).where(received < end + grace_seconds)
-    sums = (
-        admitted.select(
-            *WINDOW_KEYS, "t", "temperature", (received < end).alias("on_time"), deadline(readings, "received_at", end + grace_seconds)
-        )
-        .groupBy(*WINDOW_KEYS, "closes_at")
-        .agg(
-            F.struct(*named(reading_sums(detector, settings))).alias("counted"),
-            *named(reading_sums(detector, settings, only=F.col("on_time"))),
-        )
-        .withColumn("anchor", F.col("window_start"))
+    closes_at = deadline(readings, "received_at", end + grace_seconds)
+    admitted = (
+        assign_windows(readings, settings)
+        .where(received < end + grace_seconds)
+        .select(*WINDOW_KEYS, "t", "temperature", (received < end).alias("on_time"), closes_at)
     )
-    punctual = judge_windows(sums, detector, settings).select(
-        *WINDOW_KEYS, "anchor", "counted.*", F.zeroifnull("n").alias("on_time"), F.col("status").alias("on_time_status")
+    status = status_of_sums(detector, settings)
+    counted = F.struct(*named(reading_sums(detector, settings))).alias("counted")
+    windows = (
+        admitted.groupBy(*WINDOW_KEYS, "closes_at")
+        .agg(counted, *named(reading_sums(detector, settings, only=F.col("on_time"))))
+        .select(*WINDOW_KEYS, "counted.*", F.zeroifnull("n").alias("on_time"), status.alias("on_time_status"))
     )
-    verdicts = judge_windows(punctual.where(F.col("n") >= settings.min_readings), detector, settings).select(
+    verdicts = windows.where(F.col("n") >= settings.min_readings).select(
         *WINDOW_KEYS,
         "n",
         (F.col("n") - F.col("on_time")).alias("late_readings"),
         "on_time_status",
-        "status",
-        period_start("window_start", PARTITION_SECONDS).alias("period_start"),
+        status.alias("status"),
+        period_start("window_start", HOUR).alias("hour_start"),
     )
-    table = _verdicts(job)
     with job.running() as queries:
-        queries.each_batch("revised_verdicts", verdicts, lambda changed, _: table.upsert(changed, WINDOW_KEYS))
+        queries.each_batch("revised_verdicts", verdicts, _verdicts(job).upsert)
 
 
 def read_revised_verdicts(job: StreamJob) -> DataFrame:
     """The table that `run_revised_verdicts` keeps."""
-    return _verdicts(job).read().drop("period_start")
+    return _verdicts(job).read().drop("hour_start")
 
 
 def _latest(job: StreamJob) -> StoredTable:
@@ -90,7 +88,11 @@ def run_latest_readings(job: StreamJob, buckets: int = 8) -> None:
     """
     table = _latest(job)
     readings = plausible(job.readings()).withColumns(
-        {"min_temp": F.col("temperature"), "max_temp": F.col("temperature"), "bucket": hash_bucket("device_id", buckets)}
+        {
+            "min_temp": F.col("temperature"),
+            "max_temp": F.col("temperature"),
+            "bucket": hash_bucket("device_id", buckets),
+        }
     )
 
     def update(batch: DataFrame, _: int) -> None:
@@ -105,49 +107,54 @@ def read_latest_readings(job: StreamJob) -> DataFrame:
     return _latest(job).read().drop("bucket")
 
 
-def _slots(job: StreamJob) -> StoredTable:
-    """One row per incubator and slot, and one with a null `device_id` for each room's air in the slot."""
-    schema = "room string, slot_start bigint, device_id string, n bigint, total double, ambient_temp double, period_start bigint"
-    return StoredTable(job.spark, job.path("ambient_slots"), schema, "period_start")
+def _slots(job: StreamJob) -> LiveTable:
+    """Per room and slot: one row for each incubator, and one without a device name for all its room sensors."""
+    schema = (
+        "device_id string, kind string, room string, slot_start bigint, n bigint, total double, ambient_temp double, "
+        "hour_start bigint"
+    )
+    stored = StoredTable(job.spark, job.path("ambient_slots"), schema, "hour_start")
+    return LiveTable(stored, [*_SLOT, "kind", "device_id"])
 
 
-def _summed(slots: DataFrame) -> DataFrame:
-    keys = ("period_start", "room", "slot_start", "device_id")
-    return slots.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+def _summed(shares: DataFrame, *carry: str) -> DataFrame:
+    return shares.groupBy(*_SLOT, "kind", "device_id", *carry).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
 def _rejoined(stored: DataFrame, new: DataFrame) -> DataFrame:
-    slots = _summed(stored.drop("ambient_temp").unionByName(new))
-    ambient = (F.col("total") / F.col("n")).alias("ambient_temp")
-    air = slots.where(F.col("device_id").isNull()).select("room", "slot_start", ambient)
-    return slots.join(air, ["room", "slot_start"], "left")
+    """All rows of the rooms and slots that got new readings, with their sums topped up and joined anew."""
+    shares = stored.drop("ambient_temp").unionByName(new)
+    ambient = (F.sum("total") / F.sum("n")).alias("ambient_temp")
+    air = shares.where(F.col("kind") == ROOM_SENSOR).groupBy(_SLOT).agg(ambient)
+    touched = new.select(*_SLOT, F.lit(True).alias("touched")).distinct().join(air, _SLOT, "left")
+    return _summed(lookup(shares, touched, *_SLOT).where("touched"), "ambient_temp")
 
 
 def run_ambient_gap(job: StreamJob, devices: DataFrame) -> None:
     """Keep a table of each incubator's mean temperature per slot, joined with that of its room's air.
 
     No row is too late, so a join in streaming state could never forget anything. Instead the sums
-    of both sides are stored, and each batch adds to them and joins the periods that it touches anew.
+    of both sides are stored, and each batch adds to them and joins the slots that it touches anew.
     """
     kind = F.col("kind")
     readings = lookup(plausible(job.readings()), devices.select("device_id", "kind", "room"), "device_id")
     shares = readings.where(F.col("room").isNotNull() & kind.isin(INCUBATOR, ROOM_SENSOR)).select(
-        period_start("t", PARTITION_SECONDS).alias("period_start"),
+        period_start("t", HOUR).alias("hour_start"),
         "room",
         period_start("t", SLOT_SECONDS).alias("slot_start"),
-        F.when(kind == INCUBATOR, F.col("device_id")).alias("device_id"),
+        "kind",
+        F.when(kind == INCUBATOR, F.col("device_id")).otherwise("").alias("device_id"),
         F.lit(1).alias("n"),
         F.col("temperature").alias("total"),
     )
     table = _slots(job)
     with job.running() as queries:
-        queries.each_batch("ambient_slots", shares, lambda rows, batch: table.merge(_summed(rows), _rejoined, batch))
+        queries.each_batch("ambient_slots", shares, lambda rows, batch: table.update(_summed(rows), _rejoined, batch))
 
 
 def read_ambient_gap(job: StreamJob) -> DataFrame:
     """How far each incubator stands above room air, from the table that `run_ambient_gap` keeps."""
-    mean = F.col("total") / F.col("n")
-    incubators = _slots(job).read().where(F.col("device_id").isNotNull())
-    return incubators.select(
-        "device_id", "slot_start", "room", mean.alias("mean_temp"), "ambient_temp", (mean - F.col("ambient_temp")).alias("above_ambient")
-    )
+    incubators = _slots(job).read().where(F.col("kind") == INCUBATOR)
+    mean = (F.col("total") / F.col("n")).alias("mean_temp")
+    joined = incubators.select("device_id", "slot_start", "room", mean, "ambient_temp")
+    return joined.withColumn("above_ambient", F.col("mean_temp") - F.col("ambient_temp"))
