@@ -172,7 +172,7 @@ def _edits(rng: random.Random) -> list[tuple]:
         (
             index,
             rng.choice([*NAMES[:8], "newcomer", *[SHARED] * 6]),
-            MIDNIGHT - rng.choice([0, 0, DAY, 2 * DAY, 9 * DAY]) + 60 * rng.randrange(-8, 8) + rng.choice([0, 0, 1e-6, 30]),
+            MIDNIGHT - DAY * rng.choice([0, 0, 1, 2, 9]) + 60 * rng.randrange(-8, 8) + rng.choice([0, 0, 1e-6, 30]),
             rng.choice(["set"] * 8 + ["drop", "SET"]),
             rng.choice([38.2, 38.2, 37.0, None, math.nan]),
             rng.choice([0.5, 0.5, 1.0, None, 0.0]),

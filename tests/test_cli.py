@@ -1,8 +1,10 @@
 """The command line reaches every kind of job."""
 
+import os
+
 import pytest
 
-from tests.tables import csv_text
+from tests.tables import MIDNIGHT, csv_text, payload
 from thermowatch import cli
 
 
@@ -41,6 +43,21 @@ def test_a_streaming_job_publishes_to_the_given_sink(spark, awkward, tmp_path):
     assert published.columns == ["key", "value"] and published.count() > 0
 
 
+def test_json_lines_in_and_out(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # Made-up messages: four cold readings, then a notice whose arrival closes their first window.
+    for second, lines in ((0, [payload("bench", MIDNIGHT, 20.0)] * 4), (60, [b"connected"])):
+        file = tmp_path / "in" / f"{second}.jsonl"
+        file.write_bytes(b"\n".join(lines))
+        os.utime(file, (MIDNIGHT + second, MIDNIGHT + second))
+    folders = [f"--{name}={tmp_path / name}" for name in ("output", "checkpoint")]
+    cli.main(["live_alerts", f"--source=text:{tmp_path}/in", f"--sink=text:{tmp_path}/alerts", *folders])
+    published = "".join(path.read_text() for path in (tmp_path / "alerts").glob("part*"))
+    assert published == '{"sensor":"bench","stable":"Other"}\n'
+
+
 def test_a_kafka_address():
-    options = {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "sensors", "startingOffsets": "earliest"}
-    assert cli.endpoint("kafka://one:9092,two:9092/sensors", "subscribe", ["startingOffsets=earliest"]).options == options
+    topic = cli.endpoint("kafka://one:9092,two:9092/sensors", "subscribe", ["startingOffsets=earliest"])
+    servers = {"kafka.bootstrap.servers": "one:9092,two:9092"}
+    assert topic.format == "kafka"
+    assert topic.options == {**servers, "subscribe": "sensors", "startingOffsets": "earliest"}

@@ -136,7 +136,8 @@ def test_the_constants_of_a_perfect_curve_are_recovered(spark, tmp_path, loss, c
 
 def test_temperature_quantiles(spark, data_dir):
     sql = """
-        SELECT coalesce(model, '(unknown)'), (event_time AT TIME ZONE 'UTC')::DATE, list(temperature ORDER BY temperature)
+        SELECT coalesce(model, '(unknown)'), (event_time AT TIME ZONE 'UTC')::DATE,
+               list(temperature ORDER BY temperature)
         FROM readings LEFT JOIN devices USING (device_id)
         WHERE device_id IS NOT NULL AND event_time IS NOT NULL AND isfinite(temperature)
             AND temperature BETWEEN -55 AND 125

@@ -18,7 +18,8 @@ NEW_YEAR = 1_704_067_200
 
 
 def message(**changes) -> bytes:
-    return json.dumps({"timestamp": "2024-01-01T00:00:00Z", "deviceId": "d", "sensor1Value": "38.5", **changes}).encode()
+    fields = {"timestamp": "2024-01-01T00:00:00Z", "deviceId": "d", "sensor1Value": "38.5"}
+    return json.dumps(fields | changes).encode()
 
 
 def assert_parsed_as(spark, cases: list[tuple], **options) -> None:

@@ -23,7 +23,7 @@ from tests.tables import DAY, MIDNIGHT, arrow_table, payload, write_tables
 from thermowatch.operators.alerts import ALERT
 from thermowatch.settings import DEFAULTS, PROFILE_SETTINGS
 from thermowatch.sources.tables import read_table
-from thermowatch.streaming import alerts, episodes, feed, live_table, tables
+from thermowatch.streaming import alerts, episodes, feed, live_table, silence, tables
 from thermowatch.streaming.job import Endpoint, StreamJob, messages_from_kafka
 
 TABLES = awkward_tables()
@@ -250,12 +250,13 @@ def test_a_tie_between_copies_is_settled_alike_across_batches(job):
 
 
 def silences(job: StreamJob):
-    return feed.read_silences(job).selectExpr("sender", "unix_micros(last_seen)", "unix_micros(resumed_at)").toArrow()
+    flagged = silence.read_silences(job)
+    return flagged.selectExpr("sender", "unix_micros(last_seen)", "unix_micros(resumed_at)").toArrow()
 
 
 def test_silent_senders(job):
-    replay(job, "sensor_messages", MESSAGES, feed.run_silent_senders)
-    repeat_last_batch(job, feed.run_silent_senders)
+    replay(job, "sensor_messages", MESSAGES, silence.run_silent_senders)
+    repeat_last_batch(job, silence.run_silent_senders)
     signs, now = defaultdict(list), round(MESSAGES[-1][1] * 10**6)
     for _, published, sender, _ in MESSAGES:
         signs[sender].append(round(published * 10**6))
@@ -267,7 +268,7 @@ def test_a_silence_is_flagged_while_it_lasts_and_closed_on_return(job):
     steps = [((0, "d"), []), ((300, None), []), ((301, None), [("d", 0, None)]), ((500, "d"), [("d", 0, 500 * 10**6)])]
     for (published, sender), expected in steps:
         deliver(job, "sensor_messages", [(published, published, sender, None)])
-        feed.run_silent_senders(job)
+        silence.run_silent_senders(job)
         assert_same_rows(silences(job), expected)
 
 

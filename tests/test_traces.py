@@ -61,7 +61,8 @@ def test_bad_lines_and_files_are_quarantined_with_their_origin(spark, tmp_path):
 def test_after_the_latch_the_error_alone_decides_and_recovery_is_ignored(spark, tmp_path):
     sagging = zip([0, 31, 63, 94, 126, 157, 189], [37.3125, 37.125, 36.875, 36.6875, 36.5, 36.25, 36.3125])
     folder = trace_folder(tmp_path, {"ajar": csv_text([*sagging, *((t, 37.625) for t in range(900, 1200, 32))])})
-    frames = replay_trace_folder(spark, folder, str(tmp_path / "out"), replace(DEFAULTS, setpoint=37.6)).orderBy("position").collect()
+    verdicts = replay_trace_folder(spark, folder, str(tmp_path / "out"), replace(DEFAULTS, setpoint=37.6))
+    frames = verdicts.orderBy("position").collect()
     assert [frame.sse for frame in frames[:3]] == pytest.approx([1.253, 1.821, 2.091], abs=1e-3)
     assert [frame.verdict for frame in frames] == ["turned_off", "undecided"] + ["inconclusive"] * 11
     assert {frame.onset for frame in frames} == {0}

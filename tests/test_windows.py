@@ -88,6 +88,13 @@ def test_absurd_thermal_constants_still_give_exact_errors(spark, tmp_path, heat_
     assert_same_rows(profiled_verdicts(spark, data_dir).select("window_start", "sse").toArrow(), expected)
 
 
+def test_an_error_exactly_at_the_limit_is_no_fit(spark, tmp_path):
+    series = [(f"d{copies}", [(7 * copies, 37.5)] * copies) for copies in range(4, 40)]
+    profiles = [(name, 37.0, None, len(points) / 4, None, None, None, None) for name, points in series]
+    verdicts = profiled_verdicts(spark, write_tables(tmp_path, readings=readings_of(*series), device_profiles=profiles))
+    assert {(row.sse / row.n, row.status) for row in verdicts.collect()} == {(0.25, "Other")}
+
+
 def test_an_onset_outlasts_midnights_and_silence_until_the_device_recovers(spark, tmp_path):
     onset = MIDNIGHT - 600
     elapsed = [*range(0, 1800, 75), *range(DAY, DAY + 600, 60), *range(5 * DAY, 5 * DAY + 600, 60)]

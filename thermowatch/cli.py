@@ -15,8 +15,8 @@ from thermowatch.session import get_session
 from thermowatch.settings import Settings
 from thermowatch.sources.stored import write_table
 from thermowatch.sources.tables import read_table
-from thermowatch.streaming import alerts, episodes, feed, tables
-from thermowatch.streaming.job import KAFKA, Endpoint, StreamJob
+from thermowatch.streaming import alerts, episodes, feed, silence, tables
+from thermowatch.streaming.job import KAFKA, TEXT, Endpoint, StreamJob
 
 FOLDER_JOBS = {
     "load_traces": load_trace_folder,
@@ -33,7 +33,7 @@ STREAM_JOBS = {
     "live_status_changes": episodes.run_status_changes,
     "stream_feed_health": feed.run_feed_health,
     "stream_ingest_once": feed.run_ingest_once,
-    "stream_silent_senders": feed.run_silent_senders,
+    "stream_silent_senders": silence.run_silent_senders,
     "stream_revised_verdicts": tables.run_revised_verdicts,
     "stream_latest_readings": tables.run_latest_readings,
     "stream_ambient_gap": tables.run_ambient_gap,
@@ -72,12 +72,14 @@ def _run_on_folder(spark: SparkSession, job: Callable, args: argparse.Namespace)
 
 
 def endpoint(address: str, topic_option: str, options: Sequence[str] = ()) -> Endpoint:
-    """A folder, or a topic given as kafka://servers/topic, with further options as NAME=VALUE."""
+    """The endpoint at an address, with further options given as NAME=VALUE."""
     more = dict(option.split("=", 1) for option in options)
-    if not address.startswith(f"{KAFKA}://"):
-        return Endpoint.folder(address, **more)
-    servers, _, topic = address.removeprefix(f"{KAFKA}://").partition("/")
-    return Endpoint(KAFKA, {"kafka.bootstrap.servers": servers, topic_option: topic, **more})
+    if address.startswith(f"{KAFKA}://"):
+        servers, _, topic = address.removeprefix(f"{KAFKA}://").partition("/")
+        return Endpoint(KAFKA, {"kafka.bootstrap.servers": servers, topic_option: topic, **more})
+    if address.startswith(f"{TEXT}:"):
+        return Endpoint(TEXT, {"path": address.removeprefix(f"{TEXT}:"), **more})
+    return Endpoint.folder(address, **more)
 
 
 def _run_on_stream(spark: SparkSession, job: Callable, args: argparse.Namespace) -> None:
@@ -90,7 +92,7 @@ def _run_on_stream(spark: SparkSession, job: Callable, args: argparse.Namespace)
 
 
 def _add_stream_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("--source", required=True, help="a folder of Parquet files, or kafka://servers/topic")
+    command.add_argument("--source", required=True, help="a Parquet FOLDER, text:FOLDER or kafka://SERVERS/TOPIC")
     command.add_argument("--sink", help="where to publish, in the same form; by default a table in the output folder")
     command.add_argument("--checkpoint", required=True, help="the folder from which a stopped job resumes")
     command.add_argument("--every", type=float, metavar="SECONDS", help="keep running; by default stop when caught up")

@@ -1,6 +1,7 @@
-"""Tests and defaults for single measured or hand-typed values."""
+"""Small tests, defaults and conveniences for column values."""
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def zero_if_constant(statistic: Column, values: str) -> Column:
     return F.when(statistic.isNotNull() & (F.min(values) == F.max(values)), 0.0).otherwise(statistic)
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, ready for `agg` or `struct`."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def or_unknown(name: str) -> Column:
     """The text column `name`, with a placeholder where it is null."""
     return F.coalesce(name, F.lit(UNKNOWN)).alias(name)

@@ -43,8 +43,8 @@ def _behaviour(history: DataFrame, settings: Settings) -> DataFrame:
 def cluster_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, clusters: int = 4) -> DataFrame:
     """Group devices by level, spread, restlessness and time in band, to see which could share a profile."""
     devices = materialize(_behaviour(clean_history(spark, data_dir), settings))
-    moments = devices.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first().asDict()
-    varying = [(F.col(name) - mean) / spread for name, (mean, spread) in moments.items() if (spread or 0) > _ROUNDING]
+    moments = devices.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    varying = [(F.col(name) - mean) / sd for name, (mean, sd) in zip(FEATURES, moments) if sd and sd > _ROUNDING]
     if not varying:
         return devices.withColumn("cluster_no", F.lit(0))
     scaled = devices.withColumn("features", array_to_vector(F.array(*varying)))

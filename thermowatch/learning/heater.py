@@ -47,12 +47,12 @@ _STATES = {
     "holding_against_a_leak": _State(ON, True, 0.6, 0.5),
     "cooling_freely": _State(UNPOWERED, True, 0.0, 0.2),
 }
-_HEATERS, _BELOW_BAND, _FIRST_MEANS, _FIRST_DEVIATIONS = map(np.array, zip(*_STATES.values()))
+_ALL = _State(*map(np.array, zip(*_STATES.values())))
 
 # Behind an open door the implied power passes through zero for a while. To keep that from being
 # read as a power cut, free cooling all but never begins in a chamber that is already cold.
 _NEVER = 1e-9
-_POSSIBLE = np.where(np.outer(_BELOW_BAND & (_HEATERS == ON), _HEATERS == UNPOWERED), _NEVER, 1.0)
+_POSSIBLE = np.where(np.outer(_ALL.below_band & (_ALL.heater == ON), _ALL.heater == UNPOWERED), _NEVER, 1.0)
 
 MAX_PASSES = 12
 SETTLED_WITHIN = 0.01
@@ -74,7 +74,7 @@ def _normalised(chances: np.ndarray) -> np.ndarray:
 
 
 def _first_guess() -> HeaterModel:
-    return HeaterModel(_normalised(_POSSIBLE + 20 * np.eye(len(_STATES))), _FIRST_MEANS, _FIRST_DEVIATIONS)
+    return HeaterModel(_normalised(_POSSIBLE + 20 * np.eye(len(_STATES))), _ALL.mean, _ALL.deviation)
 
 
 def _device_days(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -100,10 +100,10 @@ def _device_days(spark: SparkSession, data_dir: str, settings: Settings) -> Data
 
 
 def _posteriors(days: pa.Array, model: HeaterModel) -> tuple[np.ndarray, np.ndarray]:
-    """Forward-backward over all unbroken stretches at once: each minute's state chances, and the expected transitions."""
+    """Each minute's state chances and the expected transitions, by forward-backward over all stretches at once."""
     minute, power, cold = (field.to_numpy(zero_copy_only=False) for field in pc.list_flatten(days).flatten())
     density = np.exp(-0.5 * ((power[:, None] - model.means) / model.deviations) ** 2) / model.deviations
-    likelihood = (density + _STRAY_DENSITY) * np.where(cold[:, None] == _BELOW_BAND, 1.0, _NEVER)
+    likelihood = (density + _STRAY_DENSITY) * np.where(cold[:, None] == _ALL.below_band, 1.0, _NEVER)
     breaks = (np.diff(minute) != MINUTE) | (np.diff(pc.list_parent_indices(days).to_numpy()) != 0)
     firsts = np.flatnonzero(np.r_[True, breaks])
     lengths = np.diff(firsts, append=len(minute))
@@ -151,7 +151,7 @@ def _fit(days: DataFrame) -> HeaterModel:
 
 def _decode(days: DataFrame, model: HeaterModel) -> DataFrame:
     def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meanings = pa.array(_HEATERS)
+        meanings = pa.array(_ALL.heater)
         for batch in batches:
             columns = {
                 "device_id": batch["device_id"].take(pc.list_parent_indices(batch["minutes"])),

@@ -82,6 +82,11 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def with_block_summaries(blocked: DataFrame, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join one row per key and block. A window over the blocks then reuses this shuffle and does the only sort."""
+    return blocked.join(summaries.hint("shuffle_hash"), [*keys, BLOCK], "left")
+
+
 def running(
     blocked: DataFrame,
     keys: Sequence[str],
@@ -107,4 +112,4 @@ def running(
         carried.append(function(F.col(name)).over(other_blocks).alias(name))
         results[name] = _COMBINE[function](F.col(name), function(value).over(this_block))
     summaries = blocked.where(OWN).groupBy(*keys, BLOCK).agg(*totals).select(*keys, BLOCK, *carried)
-    return blocked.join(summaries, [*keys, BLOCK], "left").withColumns(results)
+    return with_block_summaries(blocked, summaries, keys).withColumns(results)

@@ -55,7 +55,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     which takes a logarithmic number of passes even for one long chain. Then one task finishes each zone.
     """
     edges = _simple(edges)
-    labels = edges.select("zone", F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    nodes = edges.select("zone", F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = nodes.withColumn("component", F.col("node"))
     passes = 0
     while not edges.groupBy("zone").count().where(F.col("count") > edges_per_task).isEmpty():
         passes += 1

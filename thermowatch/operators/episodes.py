@@ -8,15 +8,35 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thermowatch.functions.detector import STABLE, UNSTABLE, Detector
-from thermowatch.operators.blocks import BLOCK, axis_blocks, in_block, preceding, so_far
+from thermowatch.functions.values import named
+from thermowatch.operators.blocks import BLOCK, axis_blocks, in_block, preceding, so_far, with_block_summaries
 from thermowatch.operators.windows import window_sse
 from thermowatch.settings import DEFAULTS, Settings
 
 
-def _latch(order: WindowSpec, frame: WindowSpec) -> Column:
-    """The latest recovery in the frame, and the first switch-off after it."""
+def _latch_before(order: WindowSpec) -> Column:
+    """Of the rows before this one: the latest recovery, and the first switch-off after it.
+
+    Each row is tagged with the recovery that it follows. The greatest tag then marks the latest
+    stretch, and the greatest `earliness` (the negated time) the first switch-off in it.
+    """
     recovered = F.max("recovered").over(so_far(order))
-    return F.max(F.struct(recovered.alias("recovered"), "earliness", "first_reading")).over(frame)
+    return F.max(F.struct(recovered.alias("recovered"), "earliness", "first_reading")).over(preceding(order))
+
+
+def _latches_at_midnight(marked: DataFrame) -> DataFrame:
+    """Per device and block, the latch `from_earlier_days`. Of each day, only its own final latch matters."""
+    recovered = F.col("recovered")
+    switch_off = F.when(F.col("earliness").isNotNull(), F.struct("earliness", "first_reading"))
+    unrecovered = F.filter("switch_offs", lambda off: recovered.isNull() | (-off["earliness"] > recovered))
+    days = Window.partitionBy("device_id").orderBy(BLOCK)
+    return (
+        marked.groupBy("device_id", BLOCK)
+        .agg(F.max(recovered).alias("recovered"), F.collect_list(switch_off).alias("switch_offs"))
+        .withColumn("first", F.array_max(unrecovered))
+        .select("device_id", BLOCK, "recovered", "first.*")
+        .select("device_id", BLOCK, _latch_before(days).alias("from_earlier_days"))
+    )
 
 
 def _carry_onsets(windows: DataFrame) -> DataFrame:
@@ -33,28 +53,13 @@ def _carry_onsets(windows: DataFrame) -> DataFrame:
             "first_reading": F.when(status == UNSTABLE, F.col("t0")),
         }
     )
-    # A block's summary: its last recovery, and its first switch-off after that.
-    switch_offs = F.collect_list(F.when(status == UNSTABLE, F.struct("earliness", "first_reading")))
-    recovered = F.col("recovered")
-    unrecovered = F.filter("switch_offs", lambda off: recovered.isNull() | (-off["earliness"] > recovered))
-    summaries = (
-        marked.groupBy("device_id", BLOCK)
-        .agg(F.max(recovered).alias("recovered"), switch_offs.alias("switch_offs"))
-        .withColumn("first", F.array_max(unrecovered))
-        .select("device_id", BLOCK, "recovered", "first.*")
-    )
-    days = Window.partitionBy("device_id").orderBy(BLOCK)
-    entering = summaries.select("device_id", BLOCK, _latch(days, preceding(days)).alias("from_earlier_days"))
-
-    minutes = in_block(["device_id"], "window_start")
     today, earlier = F.col("from_today"), F.col("from_earlier_days")
     latch = F.when(today["recovered"].isNull() & earlier["earliness"].isNotNull(), earlier).otherwise(today)
+    carried = {"carried_onset": latch["first_reading"], "carried_from": -latch["earliness"]}
     return (
-        marked.join(entering, ["device_id", BLOCK], "left")
-        .withColumn("from_today", _latch(minutes, preceding(minutes)))
-        .select(
-            *windows.columns, latch["first_reading"].alias("carried_onset"), (-latch["earliness"]).alias("carried_from")
-        )
+        with_block_summaries(marked, _latches_at_midnight(marked), ["device_id"])
+        .withColumn("from_today", _latch_before(in_block(["device_id"], "window_start")))
+        .select(*windows.columns, *named(carried))
     )
 
 

@@ -52,18 +52,22 @@ def _grow_top(sample: np.ndarray, depth: int, seed: int) -> tuple[np.ndarray, np
     return np.array(directions), np.array(medians)
 
 
+def _sample(points: DataFrame, size: int, total: int) -> np.ndarray:
+    """The vectors of `size` random points. Thinning to eight times as many first keeps the top-k step small."""
+    lot = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(total))
+    return _matrix(points.where(lot < 8 * size).orderBy(lot, "id").limit(size).toArrow()["vector"])
+
+
 def _route_to_cells(points: DataFrame, count: int) -> DataFrame:
-    """Repeat each point for every `tree`, with the `cell` it falls into there."""
+    """Repeat each point for every `tree`, with the `cell` it falls into there.
+
+    A cell holds at least its share of the sample, so every point meets enough others.
+    """
+    total = points.count()
     per_cell = max(SAMPLE_PER_CELL, count + 1)
-    cells = max(points.count() / max(LEAF_POINTS, 2 * per_cell), 1)
+    cells = max(total / max(LEAF_POINTS, 2 * per_cell), 1)
     depth = min(math.ceil(math.log2(cells)), MAX_TOP_DEPTH)
-    sample = np.empty(0)
-    if depth:
-        size = per_cell * 2**depth
-        lot = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(2**40))
-        # Thinning the points first keeps the top-k step small; eight times the need leaves a wide margin.
-        drawn = points.where(lot < 2**40 * 8 * size / points.count()).orderBy(lot, "id").limit(size)
-        sample = _matrix(drawn.toArrow()["vector"])
+    sample = _sample(points, per_cell * 2**depth, total) if depth else np.empty(0)
     tops = points.sparkSession.sparkContext.broadcast([_grow_top(sample, depth, seed) for seed in range(TREES)])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +77,8 @@ def _route_to_cells(points: DataFrame, count: int) -> DataFrame:
                 node = np.zeros(len(vectors), np.int64)
                 for _ in range(depth):
                     node = 2 * node + 1 + (np.einsum("ij,ij->i", vectors, directions[node]) > medians[node])
-                yield batch.append_column("tree", pa.array(np.full_like(node, tree))).append_column("cell", pa.array(node))
+                place = {"tree": np.full_like(node, tree), "cell": node}
+                yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], **place})
 
     return points.mapInArrow(route, "id bigint, vector array<double>, tree bigint, cell bigint")
 

@@ -35,7 +35,8 @@ def parse_traces(files: DataFrame) -> DataFrame:
     others = [name for name in files.columns if name != "csv_text"]
     text = F.coalesce("csv_text", F.lit(""))
     header_ok = text.rlike(rf"\A{_BYTE_ORDER_MARK}?{TRACE_HEADER}(?:\r?\n|\z)")
-    lines = F.when(F.col("header_ok"), F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")).otherwise(F.array(F.substring_index(text, "\n", 1)))
+    all_lines = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = F.when(F.col("header_ok"), all_lines).otherwise(F.array(F.substring_index(text, "\n", 1)))
     numbered = files.withColumn("header_ok", header_ok).select(
         *others, "header_ok", F.posexplode(lines).alias("index", "line")
     )

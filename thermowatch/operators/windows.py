@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import period_no, period_start
 from thermowatch.functions.detector import STABLE, Detector
+from thermowatch.functions.values import named
 from thermowatch.settings import DEFAULTS, MAX_TIME_CONSTANTS, Settings
 
 WINDOW_KEYS = ("device_id", "window_start")
 
-# On a curve that starts at a window's anchor, `heat` is the share still to be lost from a reading to one window length on.
+# Sums are taken against a curve that starts at the window's `anchor`. A reading's `heat` is the share
+# of the full drop that this curve loses between the reading and one window length after the anchor.
 SUMS = ("n", "sum_temp", "sum_temp_sq", "sum_heat", "sum_heat_sq", "sum_temp_heat")
 
+_ROUNDING = 1e-14
+
 
 def is_alert() -> Column:
+    """Whether a judged window is anything but Stable."""
     return F.col("status") != STABLE
 
 
@@ -69,10 +74,6 @@ def merged_sums() -> dict[str, Column]:
     return {"t0": F.min("t0"), **{name: F.sum(name) for name in SUMS}}
 
 
-def named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
 def sum_windows(assigned: DataFrame, detector: Detector, settings: Settings, carry: Sequence[str] = ()) -> DataFrame:
     """Reduce assigned readings to `t0`, `SUMS` and their `anchor`, per window and value of the `carry` columns."""
     keys = [*WINDOW_KEYS, *carry]
@@ -112,16 +113,24 @@ def window_sse(detector: Detector, settings: Settings, origin: Column, anchor: s
     """A summed window's squared error against the cooling curve that starts at `origin`.
 
     The curve is a straight line in `heat`, so the error is the scatter of the readings around that
-    line plus n times the squared distance between their mean and the line's.
+    line plus n times the squared distance between their mean and the line's. Readings of a single
+    instant need no line, which keeps their error free of rounding.
     """
     n, temp, temp_sq, heat, heat_sq, temp_heat = map(F.col, SUMS)
+    temp_scatter = (n * temp_sq - temp * temp) / n
+    heat_scatter = heat_sq - heat * heat / n
+    co_scatter = temp_heat - temp * heat / n
+
     head_start = F.col(anchor) - origin
     slope = detector.full_drop * detector.heat_left(head_start)
     offset = (temp - slope * heat) / n - detector.expected(head_start + settings.window_seconds)
-    scatter = (
-        (n * temp_sq - temp * temp) + slope * (slope * (n * heat_sq - heat * heat) - 2 * (n * temp_heat - temp * heat))
-    ) / n
-    return F.when(temp_sq == math.inf, math.inf).otherwise(F.greatest(scatter, F.lit(0.0)) + n * offset**2)
+    scatter = F.greatest(temp_scatter + slope * (slope * heat_scatter - 2 * co_scatter), F.lit(0.0))
+    instant_offset = temp / n - detector.expected(F.col("t0") - origin)
+    return (
+        F.when(temp_sq == math.inf, math.inf)
+        .when(heat_scatter < _ROUNDING * heat_sq, temp_scatter + n * instant_offset**2)
+        .otherwise(scatter + n * offset**2)
+    )
 
 
 def status_of_sums(detector: Detector, settings: Settings) -> Column:
@@ -131,7 +140,7 @@ def status_of_sums(detector: Detector, settings: Settings) -> Column:
 
 
 def judge_windows(sums: DataFrame, detector: Detector, settings: Settings) -> DataFrame:
-    """Keep the results of `sum_windows` that have enough readings, adding `window_end`, `mean_temp`, `sse` and `status`."""
+    """Keep the summed windows that have enough readings, adding `window_end`, `mean_temp`, `sse` and `status`."""
     scored = sums.where(F.col("n") >= settings.min_readings).withColumns(
         {
             "window_end": F.col("window_start") + settings.window_seconds,

@@ -18,7 +18,8 @@ MAX_AGE = 900
 def _ambient_by_window_end(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Per room and window end, the latest reading of room air before it, unless that is too old."""
     sensors = read_table(spark, data_dir, "devices").where(F.col("kind") == ROOM_SENSOR).select("device_id", "room")
-    air = lookup(plausible(read_table(spark, data_dir, "readings")), sensors, "device_id").where(F.col("room").isNotNull())
+    readings = plausible(read_table(spark, data_dir, "readings"))
+    air = lookup(readings, sensors, "device_id").where(F.col("room").isNotNull())
     length, slide = settings.window_seconds, settings.slide_seconds
     next_end = period_start(F.col("t") - length, slide) + slide + length
     latest = air.groupBy("room", next_end.alias("first_end")).agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import utc_day
 from thermowatch.functions.detector import OTHER, UNSTABLE
-from thermowatch.functions.values import UNKNOWN
+from thermowatch.functions.values import UNKNOWN, named
 from thermowatch.operators.blocks import axis_blocks
 from thermowatch.operators.runs import at_end, find_runs
 from thermowatch.operators.windows import is_alert
@@ -55,10 +55,13 @@ def site_alert_rollup(spark: SparkSession, data_dir: str, settings: Settings = D
         "other_windows": F.sum("other"),
         "alert_share": F.sum(alerts) / F.sum("judged"),
     }
-    rolled = devices.rollup("site", "room").agg(
-        grain.alias("grain"), *(total.alias(name) for name, total in totals.items())
+    return (
+        devices.rollup("site", "room")
+        .agg(grain.alias("grain"), *named(totals))
+        .where(F.col("judged_devices") > 0)
+        .fillna(ALL, ["site", "room"])
+        .select("grain", "site", "room", *totals)
     )
-    return rolled.where(F.col("judged_devices") > 0).fillna(ALL, ["site", "room"]).select("grain", "site", "room", *totals)
 
 
 def worst_devices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, places: int = 3) -> DataFrame:

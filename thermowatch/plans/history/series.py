@@ -46,7 +46,8 @@ def resample_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     first = period_start(t + MINUTE - 1, MINUTE)
     last = F.when(F.col("step") <= MAX_STEP, t + F.col("step") - 1).otherwise(t)
     between = temperature + F.col("change") * (minute - t) / F.col("step")
-    return steps.withColumn("minute_t", F.explode(F.when(first <= last, F.sequence(first, last, F.lit(MINUTE))))).select(
+    minutes = F.when(first <= last, F.sequence(first, last, F.lit(MINUTE)))
+    return steps.withColumn("minute_t", F.explode(minutes)).select(
         "device_id",
         "minute_t",
         F.when(minute == t, temperature).otherwise(between).alias("temperature"),

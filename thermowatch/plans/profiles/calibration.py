@@ -95,7 +95,8 @@ def calibrate_setpoints(
 ) -> DataFrame:
     """Estimate each device's setpoint as the average of its normal running."""
     histogram = materialize(clean_history(spark, data_dir).groupBy("device_id", "temperature").count())
-    long_ones = histogram.groupBy("device_id").agg(F.count("*").alias("bars")).where(F.col("bars") > listed_temperatures)
+    lengths = histogram.groupBy("device_id").agg(F.count("*").alias("bars"))
+    long_ones = lengths.where(F.col("bars") > listed_temperatures)
     if long_ones.isEmpty():
         devices = _settle_in_rows(histogram)
     else:

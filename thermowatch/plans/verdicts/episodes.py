@@ -23,7 +23,7 @@ def episode_verdicts(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def _episode_windows(spark: SparkSession, data_dir: str, settings: Settings) -> GroupedData:
-    """The windows of each switch-off. The Stable one that ends it is still entered with its onset, so it is among them."""
+    """The windows of each switch-off, with the Stable one that ends it, which is still entered with its onset."""
     windows = track_episodes(judged_windows(spark, data_dir, settings), settings)
     onset = F.coalesce("carried_onset", "onset")
     detected_at = F.coalesce("carried_from", "window_start") + settings.window_seconds

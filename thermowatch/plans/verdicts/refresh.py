@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, utc_day
 from thermowatch.functions.detector import Detector
+from thermowatch.functions.values import named
 from thermowatch.operators.readings import measured
-from thermowatch.operators.windows import SUMS, WINDOW_KEYS, assign_windows, named, reading_sums, status_of_sums
+from thermowatch.operators.windows import SUMS, WINDOW_KEYS, assign_windows, reading_sums, status_of_sums
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.files import Location
 from thermowatch.sources.scratch import scratch_folder

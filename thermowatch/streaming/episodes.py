@@ -55,8 +55,9 @@ def _carry_onset(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def _with_onsets(windows: DataFrame) -> DataFrame:
+    schema = f"{windows.schema.toDDL()}, carried_onset bigint"
     carried = windows.groupBy("device_id").applyInPandasWithState(
-        _carry_onset, f"{windows.schema.toDDL()}, carried_onset bigint", "onset bigint", "append", GroupStateTimeout.NoTimeout
+        _carry_onset, schema, "onset bigint", "append", GroupStateTimeout.NoTimeout
     )
     # pandas hands NaN back as null.
     doubles = (name for name, kind in carried.dtypes if kind == "double")

@@ -1,10 +1,9 @@
-"""Live jobs about the topic itself: landing it, measuring it and noticing who has left it."""
+"""Live jobs about the topic itself: measuring it and landing it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import HOUR, period_start
-from thermowatch.operators.blocks import axis_blocks, running
 from thermowatch.operators.messages import ACCEPTED, NOTICE, REJECTED, parse_messages, payload_bytes
 from thermowatch.sources.stored import StoredTable
 from thermowatch.streaming.alerts import live_readings
@@ -12,7 +11,6 @@ from thermowatch.streaming.job import StreamJob
 from thermowatch.streaming.live_table import LiveTable
 
 FEED_HEALTH = "feed_health"
-MAX_SILENCE = 300
 
 _MEASUREMENT = ["hour_start", "device_id", "t"]
 
@@ -32,11 +30,11 @@ def run_feed_health(job: StreamJob) -> None:
             F.sum(payload_bytes()).alias("payload_bytes"),
             F.max(F.when(outcome == ACCEPTED, delay)).alias("max_delay_s"),
         )
+        .select(F.unix_seconds("window.start").alias("minute_start"), "*")
+        .drop("window")
     )
     with job.running() as queries:
-        queries.append(
-            FEED_HEALTH, minutes.select(F.unix_seconds("window.start").alias("minute_start"), "*").drop("window")
-        )
+        queries.append(FEED_HEALTH, minutes)
 
 
 def _measurements(job: StreamJob) -> LiveTable:
@@ -49,7 +47,8 @@ def _measurements(job: StreamJob) -> LiveTable:
 
 def _first_copies(readings: DataFrame) -> DataFrame:
     copy = F.struct("published_at", "message_id", "temperature", "sensor2")
-    return readings.withColumn("hour_start", period_start("t", HOUR)).groupBy(_MEASUREMENT).agg(F.min(copy).alias("copy"))
+    placed = readings.withColumn("hour_start", period_start("t", HOUR))
+    return placed.groupBy(_MEASUREMENT).agg(F.min(copy).alias("copy"))
 
 
 def _not_yet_landed(landed: DataFrame, copies: DataFrame) -> DataFrame:
@@ -77,48 +76,3 @@ def run_ingest_once(job: StreamJob) -> None:
 def read_measurements(job: StreamJob) -> DataFrame:
     """What `run_ingest_once` has landed."""
     return _measurements(job).read().select("device_id", "t", "message_id", "temperature", "sensor2")
-
-
-def _silences(job: StreamJob) -> StoredTable:
-    """Ended silences are filed under the batch that ended them, each sender's present one under `watched`."""
-    schema = "sender string, last_seen timestamp, resumed_at timestamp, too_long boolean, filed_under string"
-    return StoredTable(job.spark, job.path("silences"), schema, "filed_under")
-
-
-def _find_silences(signs: DataFrame, now_micros: int, max_silence: int) -> DataFrame:
-    """Each sender's long gaps between signs of life, and the time since its last one."""
-    # No long silence fits inside a slot, so only a slot's first and last message matter.
-    slots = signs.groupBy("sender", period_start(F.unix_seconds("published_at"), max_silence).alias("slot")).agg(
-        F.min("published_at").alias("first_seen"), F.max("published_at").alias("last_seen")
-    )
-    followed = running(
-        axis_blocks(slots, "slot"), ["sender"], "slot", later={"resumed_at": (F.min, F.col("first_seen"))}
-    )
-    lasted = F.coalesce(F.unix_micros("resumed_at"), F.lit(now_micros)) - F.unix_micros("last_seen")
-    gaps = followed.select("sender", "last_seen", "resumed_at", (lasted > max_silence * 10**6).alias("too_long"))
-    return gaps.where(F.col("too_long") | F.col("resumed_at").isNull())
-
-
-def run_silent_senders(job: StreamJob, max_silence: int = MAX_SILENCE) -> None:
-    """Flag a sender as soon as it has been silent for over `max_silence` seconds, and record its return.
-
-    Any message is a sign of life, and the present time is that of the latest message from anyone.
-    """
-    table = _silences(job)
-
-    def watch(messages: DataFrame, batch: int) -> None:
-        def update(watched: DataFrame, new: DataFrame) -> DataFrame:
-            signs = watched.select("sender", F.col("last_seen").alias("published_at")).unionByName(new.drop("filed_under"))
-            now = signs.agg(F.max(F.unix_micros("published_at"))).first()[0]
-            filed = F.when(F.col("resumed_at").isNull(), "watched").otherwise(f"batch-{batch}")
-            return _find_silences(signs.dropna(), now, max_silence).withColumn("filed_under", filed)
-
-        table.merge(messages.withColumn("filed_under", F.lit("watched")), update, batch)
-
-    with job.running() as queries:
-        queries.each_batch("silences", job.messages().select("sender", "published_at"), watch)
-
-
-def read_silences(job: StreamJob) -> DataFrame:
-    """The silences that `run_silent_senders` has flagged; `resumed_at` is null while one lasts."""
-    return _silences(job).read().where("too_long").select("sender", "last_seen", "resumed_at")

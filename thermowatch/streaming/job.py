@@ -1,6 +1,5 @@
 """Where a streaming job reads and writes, and the life cycle of its queries."""
 
-import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -12,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from thermowatch.sources.tables import SCHEMAS
 
 KAFKA = "kafka"
+TEXT = "text"
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,16 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def messages_from_lines(lines: DataFrame) -> DataFrame:
+    """The lines of JSON-lines files as sensor messages, published when their file was written."""
+    return lines.select(
+        F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+        F.col("_metadata.file_modification_time").alias("published_at"),
+        F.lit(None).cast("string").alias("sender"),
+        F.col("value").cast("binary").alias("payload"),
+    )
+
+
 def deadline(stream: DataFrame, clock: str, seconds: Column) -> Column:
     """A grouping column `closes_at` whose groups are final once the watermark on `clock` reaches `seconds`.
 
@@ -68,9 +78,8 @@ class StreamJob:
 
     def messages(self) -> DataFrame:
         """The source as raw messages. Every one of them, even a notice or a reject, advances the watermark."""
-        if self.source.format == KAFKA:
-            return self._clocked(messages_from_kafka(self._load()), "published_at")
-        return self._clocked(self._load(SCHEMAS["sensor_messages"]), "published_at")
+        adapt = {KAFKA: messages_from_kafka, TEXT: messages_from_lines}.get(self.source.format)
+        return self._clocked(adapt(self._load()) if adapt else self._load(SCHEMAS["sensor_messages"]), "published_at")
 
     def readings(self) -> DataFrame:
         """The source as stored readings."""
@@ -112,8 +121,9 @@ class Queries:
         self._write(name, rows, Endpoint.folder(self._job.path(name)))
 
     def publish(self, name: str, messages: DataFrame) -> None:
-        """Send `key` and `value` to the job's sink, or to the table `name` if it has none."""
-        self._write(name, messages, self._job.sink or Endpoint.folder(self._job.path(name)))
+        """Send `key` and `value` to the job's sink, or to the table `name` if it has none. Text files hold no keys."""
+        sink = self._job.sink or Endpoint.folder(self._job.path(name))
+        self._write(name, messages.select(F.col("value").cast("string")) if sink.format == TEXT else messages, sink)
 
     def relay(self, name: str, rows: DataFrame) -> DataFrame:
         """Append the rows to the table `name` and return that as a new stream, in whole batches and in order."""
@@ -127,14 +137,9 @@ class Queries:
         self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def wait(self) -> None:
-        while True:
-            busy = any(query.isActive for query in self._started)
-            for query in self._started:
-                if failure := query.exception():
-                    raise failure
-            if not busy:
-                return
-            time.sleep(0.02)
+        """Return when all queries have ended; raise as soon as any has failed."""
+        while not all([query.awaitTermination(timeout=1) for query in self._started]):
+            continue
 
     def stop(self) -> None:
         for query in self._started:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import HOUR, period_start
 from thermowatch.functions.detector import Detector
+from thermowatch.functions.values import named
 from thermowatch.operators.joins import lookup
 from thermowatch.operators.readings import measured, plausible
-from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, named, reading_sums, status_of_sums
+from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, reading_sums, status_of_sums
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.stored import StoredTable, hash_bucket
 from thermowatch.sources.tables import INCUBATOR, ROOM_SENSOR
@@ -67,7 +68,10 @@ def read_revised_verdicts(job: StreamJob) -> DataFrame:
 
 
 def _latest(job: StreamJob) -> StoredTable:
-    schema = "device_id string, t bigint, reading_id bigint, temperature double, min_temp double, max_temp double, bucket int"
+    schema = (
+        "device_id string, t bigint, reading_id bigint, temperature double, min_temp double, max_temp double, "
+        "bucket int"
+    )
     return StoredTable(job.spark, job.path("latest_readings"), schema, "bucket")
 
 
