@@ -1,5 +1,6 @@
 """Every batch job that has a plain-SQL definition returns exactly what that says."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,12 +13,23 @@ from thermowatch.definitions import definition
 DEFINED = sorted(TABLE_JOBS.keys() & {path.stem for path in Path(thermowatch.__file__).parent.rglob("*.sql")})
 
 
+@pytest.fixture(scope="module", params=DEFINED)
+def runs(request, spark, sample, awkward, empty):
+    """One job started on all three sets of tables at once, since each run keeps only a core or two busy."""
+    job, sql = TABLE_JOBS[request.param], definition(request.param)
+
+    def run(data_dir: str):
+        return job(spark, data_dir).toArrow(), run_sql(sql, data_dir)
+
+    with ThreadPoolExecutor() as pool:
+        folders = {"sample": sample, "awkward": awkward, "empty": empty}
+        yield {tables: pool.submit(run, data_dir) for tables, data_dir in folders.items()}
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_job_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    actual = TABLE_JOBS[name](spark, data_dir).toArrow()
-    assert_same_rows(actual, run_sql(definition(name), data_dir))
+def test_job_matches_its_definition(runs, tables):
+    actual, expected = runs[tables].result()
+    assert_same_rows(actual, expected)
     assert actual.num_rows or tables == "empty"
 
 

@@ -96,6 +96,11 @@ def test_thinning_a_noisy_piece_is_optimal():
     assert fewest_readings(np.zeros(400), times, values, 0.25).sum() == _fewest(list(zip(times, values)))
 
 
+def test_a_long_flat_stretch_keeps_only_its_ends():
+    values = 38 + np.random.default_rng(2).integers(-1, 2, 100_000) / 16
+    assert fewest_readings(np.zeros(len(values)), np.arange(len(values)), values, 0.25).sum() == 2
+
+
 def _cooling_error(points: np.ndarray, heat_loss, heat_capacity) -> np.ndarray:
     elapsed, excess = points.T
     return ((excess - 3.96 / heat_loss * np.expm1(-elapsed * heat_loss / heat_capacity)) ** 2).sum(axis=-1)

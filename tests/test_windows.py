@@ -95,6 +95,12 @@ def test_an_error_exactly_at_the_limit_is_no_fit(spark, tmp_path):
     assert {(row.sse / row.n, row.status) for row in verdicts.collect()} == {(0.25, "Other")}
 
 
+def test_a_flood_of_copies_costs_no_precision(spark, tmp_path):
+    points = [(0, 38.0), (100, 38.5), *[(59, 38.3125)] * 400_000]
+    verdicts = window_verdicts(spark, write_tables(tmp_path, readings=readings_of(("d", points))))
+    assert verdicts.where("window_start = 0").first().sse == pytest.approx(brute_force.sse(points), rel=1e-9)
+
+
 def test_an_onset_outlasts_midnights_and_silence_until_the_device_recovers(spark, tmp_path):
     onset = MIDNIGHT - 600
     elapsed = [*range(0, 1800, 75), *range(DAY, DAY + 600, 60), *range(5 * DAY, 5 * DAY + 600, 60)]

@@ -21,7 +21,9 @@ WINDOW_KEYS = ("device_id", "window_start")
 
 # Sums are taken against a curve that starts at the window's `anchor`. A reading's `heat` is the share
 # of the full drop that this curve loses between the reading and one window length after the anchor.
-SUMS = ("n", "sum_temp", "sum_temp_sq", "sum_heat", "sum_heat_sq", "sum_temp_heat")
+# Its `excess` is its temperature less the fleet's setpoint in whole degrees. Both stay near zero, so
+# their small differences survive being squared and summed.
+SUMS = ("n", "sum_temp", "sum_excess_sq", "sum_heat", "sum_heat_sq", "sum_excess_heat")
 
 _ROUNDING = 1e-14
 
@@ -52,16 +54,15 @@ def windows_ended_by(moment: Column, settings: Settings = DEFAULTS) -> Column:
 
 
 def _heat(detector: Detector, settings: Settings, elapsed: Column) -> Column:
-    # Counting only what is lost within the window keeps the values of a slow curve near zero, where
-    # their small differences survive being squared and summed.
     return detector.heat_left(elapsed) * detector.heat_lost(settings.window_seconds - elapsed)
 
 
 def reading_sums(detector: Detector, settings: Settings, only: Column | None = None) -> dict[str, Column]:
     """The aggregates `t0` and `SUMS` over a window's readings, or over those for which `only` holds."""
     temperature = F.col("temperature")
+    excess = temperature - round(settings.setpoint)
     heat = _heat(detector, settings, F.col("t") - F.col("window_start"))
-    terms = (F.lit(1), temperature, temperature * temperature, heat, heat * heat, temperature * heat)
+    terms = (F.lit(1), temperature, excess * excess, heat, heat * heat, excess * heat)
 
     def chosen(value: Column) -> Column:
         return value if only is None else F.when(only, value)
@@ -88,14 +89,13 @@ def _sum_from_first_reading(assigned: DataFrame, detector: Detector, settings: S
 
     The curve is anchored at that reading instead, which takes a list of one entry per second.
     """
-    temperature = F.col("temperature")
-    seconds = assigned.groupBy(*keys, "t").agg(
-        F.count("*").alias("n"), F.sum(temperature).alias("sum_temp"), F.sum(temperature**2).alias("sum_temp_sq")
-    )
+    excess = F.col("temperature") - round(settings.setpoint)
+    plain = {"n": F.count("*"), "sum_temp": F.sum("temperature"), "sum_excess_sq": F.sum(excess * excess)}
+    seconds = assigned.groupBy(*keys, "t").agg(*named(plain), F.sum(excess).alias("excess"))
     windows = seconds.groupBy(*keys).agg(
         F.min("t").alias("t0"),
-        *(F.sum(name).alias(name) for name in ("n", "sum_temp", "sum_temp_sq")),
-        F.collect_list(F.struct("t", "n", "sum_temp")).alias("seconds"),
+        *(F.sum(name).alias(name) for name in plain),
+        F.collect_list(F.struct("t", "n", "excess")).alias("seconds"),
     )
 
     def total(weight: str, power: int) -> Column:
@@ -105,7 +105,7 @@ def _sum_from_first_reading(assigned: DataFrame, detector: Detector, settings: S
             lambda sum_, second: sum_ + second[weight] * _heat(detector, settings, second["t"] - F.col("t0")) ** power,
         )
 
-    heat_sums = {"sum_heat": total("n", 1), "sum_heat_sq": total("n", 2), "sum_temp_heat": total("sum_temp", 1)}
+    heat_sums = {"sum_heat": total("n", 1), "sum_heat_sq": total("n", 2), "sum_excess_heat": total("excess", 1)}
     return windows.withColumns({**heat_sums, "anchor": F.col("t0")}).drop("seconds")
 
 
@@ -116,10 +116,11 @@ def window_sse(detector: Detector, settings: Settings, origin: Column, anchor: s
     line plus n times the squared distance between their mean and the line's. Readings of a single
     instant need no line, which keeps their error free of rounding.
     """
-    n, temp, temp_sq, heat, heat_sq, temp_heat = map(F.col, SUMS)
-    temp_scatter = (n * temp_sq - temp * temp) / n
+    n, temp, excess_sq, heat, heat_sq, excess_heat = map(F.col, SUMS)
+    excess = temp - n * round(settings.setpoint)
+    temp_scatter = F.greatest((n * excess_sq - excess * excess) / n, F.lit(0.0))
     heat_scatter = heat_sq - heat * heat / n
-    co_scatter = temp_heat - temp * heat / n
+    co_scatter = excess_heat - excess * heat / n
 
     head_start = F.col(anchor) - origin
     slope = detector.full_drop * detector.heat_left(head_start)
@@ -127,7 +128,7 @@ def window_sse(detector: Detector, settings: Settings, origin: Column, anchor: s
     scatter = F.greatest(temp_scatter + slope * (slope * heat_scatter - 2 * co_scatter), F.lit(0.0))
     instant_offset = temp / n - detector.expected(F.col("t0") - origin)
     return (
-        F.when(temp_sq == math.inf, math.inf)
+        F.when(excess_sq == math.inf, math.inf)
         .when(heat_scatter < _ROUNDING * heat_sq, temp_scatter + n * instant_offset**2)
         .otherwise(scatter + n * offset**2)
     )

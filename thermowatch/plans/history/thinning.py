@@ -20,7 +20,7 @@ from thermowatch.plans.inputs import clean_history
 from thermowatch.sources.stored import write_table
 
 BLOCK_SECONDS = 7 * DAY
-PIECE_READINGS = 4096
+PIECE_READINGS = 1024
 
 # Lets a reading that is off by exactly the allowed error pass despite rounding.
 _ROUNDING = 1e-10
@@ -54,14 +54,30 @@ def _best_predecessors(
     return best % size
 
 
+def _pieces(times: np.ndarray, values: np.ndarray, first: int, last: int, max_error: float) -> Iterator[tuple]:
+    """Halve a stretch until each piece is one straight line or short enough to search: (first, last, straight)."""
+    inside, ends = slice(first, last + 1), [first, last]
+    straight = np.abs(np.interp(times[inside], times[ends], values[ends]) - values[inside]).max() <= max_error
+    if straight or last - first <= PIECE_READINGS:
+        yield first, last, straight
+    else:
+        middle = (first + last) // 2
+        yield from _pieces(times, values, first, middle, max_error)
+        yield from _pieces(times, values, middle, last, max_error)
+
+
 def fewest_readings(series: np.ndarray, times: np.ndarray, values: np.ndarray, max_error: float) -> np.ndarray:
     """Which readings to keep, of several time-ordered series laid end to end."""
-    index = np.arange(len(times))
-    is_first = np.r_[True, (np.diff(series) != 0) | (np.diff(times) > MAX_STEP)]
-    is_last = np.r_[is_first[1:], True]
-    kept = is_last | ((index - np.maximum.accumulate(index * is_first)) % PIECE_READINGS == 0)
-    predecessors = _best_predecessors(times, values, kept, index[kept & ~is_last], max_error + _ROUNDING)
-    path = index[kept & ~is_first]
+    max_error += _ROUNDING
+    breaks = np.flatnonzero((np.diff(series) != 0) | (np.diff(times) > MAX_STEP))
+    stretches = zip(np.r_[0, breaks + 1], np.r_[breaks, len(times) - 1])
+    pieces = [piece for first, last in stretches for piece in _pieces(times, values, first, last, max_error)]
+    firsts, lasts, straight = map(np.array, zip(*pieces))
+    kept = np.zeros(len(times), bool)
+    kept[firsts] = kept[lasts] = True
+
+    predecessors = _best_predecessors(times, values, kept, firsts[~straight], max_error)
+    path = lasts[~straight]
     while len(path):
         path = predecessors[path]
         path = path[~kept[path]]

@@ -21,8 +21,8 @@ from thermowatch.sources.stored import StoredTable
 from thermowatch.sources.tables import read_table
 
 _SCHEMA = (
-    "device_id string, window_start bigint, t0 bigint, n bigint, sum_temp double, sum_temp_sq double, "
-    "sum_heat double, sum_heat_sq double, sum_temp_heat double, status string, "
+    "device_id string, window_start bigint, t0 bigint, n bigint, sum_temp double, sum_excess_sq double, "
+    "sum_heat double, sum_heat_sq double, sum_excess_heat double, status string, "
     "first_load date, first_status string, last_load date, utc_day date"
 )
 

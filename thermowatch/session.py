@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Jobs that loop, over batches or daily loads, should not compile their plans anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
