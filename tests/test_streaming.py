@@ -182,10 +182,10 @@ def test_a_job_with_a_trigger_keeps_running_until_it_is_stopped(spark, job):
     runner = threading.Thread(target=episodes.run_status_changes, args=(job,))
     runner.start()
     try:
-        while len(spark.streams.active) < 3 and runner.is_alive():
+        while len(spark.streams.active) < 4 and runner.is_alive():
             time.sleep(0.1)
         deliver(job, "sensor_messages", [*MESSAGES, CLOSING_NOTICE])
-        for query in spark.streams.active * 2:
+        for query in spark.streams.active * 3:
             query.processAllAvailable()
         assert runner.is_alive()
     finally:

@@ -169,7 +169,8 @@ def learn_heater_states(
     """Give each device's minutes per day with the heater on, resting and without power, and its duty cycle.
 
     The duty cycle is the share of powered time that the heater is on. `output` receives the state
-    of every minute as `heater_states`, and the fitted model as `heater_model.json`.
+    of every minute as `heater_states`, and the fitted model as `heater_model.json`. Every device is
+    taken to have a heater, so the rows of room sensors mean nothing.
     """
     output = output or scratch_folder(spark)
     with cached(_device_days(spark, data_dir, settings)) as days:

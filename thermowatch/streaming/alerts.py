@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from thermowatch.operators.alerts import ALERT, MessageFormat, alerts_of
 from thermowatch.operators.joins import lookup
-from thermowatch.operators.messages import accepted, parse_messages, rejected
+from thermowatch.operators.messages import ACCEPTED, accepted, parse_messages, rejected, slim
 from thermowatch.operators.profiles import WINDOW_SETTINGS, profiled_detector, with_profiles
 from thermowatch.operators.windows import assign_windows, classify_assigned, is_alert, windows_ended_by
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.streaming.job import Queries, StreamJob, deadline
 
+PARSED = "parsed_messages"
 QUARANTINE = "rejected_messages"
 ALERTS = "alerts"
 LATE_READINGS = "late_readings"
@@ -27,10 +28,14 @@ ADDRESSED_ALERT = MessageFormat(
 
 
 def live_readings(job: StreamJob, queries: Queries) -> DataFrame:
-    """The readings in the job's source. Its rejects are sent to quarantine."""
-    parsed = parse_messages(job.messages())
+    """The readings in the job's source. It is parsed once, into a table that the quarantine follows too."""
+    parsed = queries.relay(PARSED, slim(parse_messages(job.messages())))
     queries.append(QUARANTINE, rejected(parsed))
-    return accepted(parsed)
+    # Notices and rejects must advance the clock as well. A plain filter would be moved below the
+    # watermark, so they are left out by a generator that gives them no row.
+    only_readings = F.explode(F.when(F.col("outcome") == ACCEPTED, F.array("t")))
+    clocked = job.clocked(parsed, "published_at")
+    return clocked.select("message_id", "published_at", "device_id", only_readings.alias("t"), "temperature", "sensor2")
 
 
 def _published() -> Column:

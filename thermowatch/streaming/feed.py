@@ -20,7 +20,7 @@ def run_feed_health(job: StreamJob) -> None:
     outcome = F.col("outcome")
     delay = F.unix_seconds("published_at") - F.col("t")
     minutes = (
-        parse_messages(job.messages())
+        parse_messages(job.clocked(job.messages(), "published_at"))
         .groupBy(F.window("published_at", "1 minute"))
         .agg(
             F.count("*").alias("messages"),

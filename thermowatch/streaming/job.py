@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from thermowatch.sources.files import Location
 from thermowatch.sources.tables import SCHEMAS
 
 KAFKA = "kafka"
@@ -77,15 +78,20 @@ class StreamJob:
     disorder_seconds: int = 0
 
     def messages(self) -> DataFrame:
-        """The source as raw messages. Every one of them, even a notice or a reject, advances the watermark."""
+        """The source as raw messages."""
         adapt = {KAFKA: messages_from_kafka, TEXT: messages_from_lines}.get(self.source.format)
-        return self._clocked(adapt(self._load()) if adapt else self._load(SCHEMAS["sensor_messages"]), "published_at")
+        return adapt(self._load()) if adapt else self._load(SCHEMAS["sensor_messages"])
 
     def readings(self) -> DataFrame:
         """The source as stored readings."""
-        return self._clocked(self._load(SCHEMAS["readings"]), "received_at")
+        return self._load(SCHEMAS["readings"])
+
+    def clocked(self, stream: DataFrame, clock: str) -> DataFrame:
+        """The stream with a watermark on `clock`, its time of arrival."""
+        return stream.withWatermark(clock, f"{self.disorder_seconds} seconds")
 
     def path(self, table: str) -> str:
+        """Where the job keeps one of its tables."""
         return f"{self.output}/{table}"
 
     def table(self, name: str) -> DataFrame:
@@ -94,27 +100,25 @@ class StreamJob:
 
     @contextmanager
     def running(self) -> Iterator["Queries"]:
-        """Start queries inside this block. Leaving it waits for them, and stops all if one fails."""
+        """Declare the job's queries inside this block. Leaving it runs them, and stops all if one fails."""
         queries = Queries(self)
         try:
             yield queries
-            queries.wait()
+            queries.run()
         finally:
             queries.stop()
 
     def _load(self, schema: str | None = None) -> DataFrame:
         return self.spark.readStream.options(**self.source.options).load(format=self.source.format, schema=schema)
 
-    def _clocked(self, stream: DataFrame, clock: str) -> DataFrame:
-        return stream.withWatermark(clock, f"{self.disorder_seconds} seconds")
-
 
 class Queries:
-    """The running queries of one job. Each keeps its restart data under its own name."""
+    """The queries of one job. Each keeps its restart data under its own name."""
 
     def __init__(self, job: StreamJob):
         self._job = job
         self._started: list[StreamingQuery] = []
+        self._followers: list[list[DataStreamWriter]] = []
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append the rows to the table `name`, each exactly once."""
@@ -128,28 +132,45 @@ class Queries:
     def relay(self, name: str, rows: DataFrame) -> DataFrame:
         """Append the rows to the table `name` and return that as a new stream, in whole batches and in order."""
         self.append(name, rows)
-        if self._job.trigger_seconds is None:
-            self.wait()
-        return self._job.spark.readStream.schema(rows.schema).parquet(self._job.path(name))
+        self._followers.append([])
+        Location(self._job.spark, self._job.path(name)).make_folder()
+        return self._job.spark.readStream.schema(rows.schema.toDDL()).parquet(self._job.path(name))
 
     def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch's new or changed rows to `handle`, which may see a batch again after a stop."""
-        self._start(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+        self._declare(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
-    def wait(self) -> None:
-        """Return when all queries have ended; raise as soon as any has failed."""
-        while not all([query.awaitTermination(timeout=1) for query in self._started]):
-            continue
+    def run(self) -> None:
+        """Start the queries that follow a relay, and wait. A job that only catches up fills each relay first."""
+        for followers in self._followers:
+            if self._job.trigger_seconds is None:
+                self._wait()
+            for writer in followers:
+                self._started.append(writer.start())
+        self._wait()
 
     def stop(self) -> None:
         for query in self._started:
             query.stop()
 
+    def _wait(self) -> None:
+        """Return when all started queries have ended; raise as soon as any has failed."""
+        while not all([query.awaitTermination(timeout=1) for query in self._started]):
+            continue
+
     def _write(self, name: str, rows: DataFrame, to: Endpoint) -> None:
-        self._start(name, rows.writeStream.outputMode("append").format(to.format).options(**to.options))
+        self._declare(name, rows.writeStream.outputMode("append").format(to.format).options(**to.options))
+
+    def _declare(self, name: str, writer: DataStreamWriter) -> None:
+        writer = writer.option("checkpointLocation", f"{self._job.checkpoint}/{name}").trigger(**self._trigger())
+        if self._followers:
+            self._followers[-1].append(writer)
+        else:
+            self._started.append(writer.start())
 
-    def _start(self, name: str, writer: DataStreamWriter) -> None:
+    def _trigger(self) -> dict:
         seconds = self._job.trigger_seconds
-        trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
-        writer = writer.option("checkpointLocation", f"{self._job.checkpoint}/{name}").trigger(**trigger)
-        self._started.append(writer.start())
+        if seconds is None:
+            return {"availableNow": True}
+        # A follower has work only when its relay had, so it can look often and add little delay.
+        return {"processingTime": f"{min(seconds, 1) if self._followers else seconds} seconds"}

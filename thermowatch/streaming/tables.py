@@ -35,7 +35,7 @@ def run_revised_verdicts(job: StreamJob, settings: Settings = DEFAULTS, grace_se
     Beside its status, each window shows the one that its punctual readings alone give.
     """
     detector = Detector.fixed(settings)
-    readings = measured(job.readings())
+    readings = measured(job.clocked(job.readings(), "received_at"))
     received, end = F.unix_seconds("received_at"), F.col("window_end")
     closes_at = deadline(readings, "received_at", end + grace_seconds)
     admitted = (
