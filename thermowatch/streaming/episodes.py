@@ -1,11 +1,14 @@
 """Live jobs that remember something about each device from one window to the next.
 
-They run in two steps, since Spark allows no custom state right after a streaming aggregation. The
-first closes windows in the JVM and appends them to a table. The second follows that table, so
-however many boards share a name, its state function sees one row per device and slide.
+Spark allows no custom state right after a streaming aggregation. So windows are closed in the JVM
+and appended to a table, and the stateful step follows that table. However many boards share a
+name, it sees one row per device and slide.
+
+A call into Python costs milliseconds, far more than a device's one new window. So state is kept
+per shard, an even slice of the devices by hash, and each call handles a whole shard.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +21,8 @@ from thermowatch.operators.alerts import ALERT, MessageFormat, alerts_of
 from thermowatch.operators.episodes import judge_from_onset
 from thermowatch.operators.windows import SUMS, WINDOW_KEYS
 from thermowatch.settings import DEFAULTS, Settings
+from thermowatch.sources.files import Location
+from thermowatch.sources.stored import hash_bucket
 from thermowatch.streaming.alerts import ALERTS, closed_windows, live_readings
 from thermowatch.streaming.job import StreamJob
 
@@ -25,40 +30,49 @@ CLOSED_WINDOWS = "closed_windows"
 VERDICTS = "verdicts"
 STATUS_CHANGES = "status_changes"
 
+SHARDS_PER_TASK = 8
+
 STATUS_CHANGE = MessageFormat(
     "device_id string, window_start bigint",
     "device_id string, window_start bigint, previous_status string, status string, previous_change bigint",
 )
 
 
+def _shard_count(job: StreamJob) -> int:
+    """Follows the number of shuffle partitions at the first start and, like that, holds for the checkpoint's life."""
+    note = Location(job.spark, f"{job.checkpoint}/shards")
+    if not note.read():
+        note.write(str(SHARDS_PER_TASK * int(job.spark.conf.get("spark.sql.shuffle.partitions"))))
+    return int(note.read())
+
+
+def _with_state(job: StreamJob, windows: DataFrame, step: Callable, output_schema: str, state_schema: str) -> DataFrame:
+    shards = windows.withColumn("shard", hash_bucket("device_id", _shard_count(job))).groupBy("shard")
+    return shards.applyInPandasWithState(step, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+
 def _in_order(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(chunks).sort_values("window_start", ignore_index=True)
+    return pd.concat(chunks).drop(columns="shard").sort_values("window_start", ignore_index=True)
 
 
-def _carry_onset(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add the onset with which each window is entered. Only a device that is off takes up state."""
+def _carry_onsets(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add the onset with which each window is entered. Only devices that are off take up state."""
     windows = _in_order(chunks)
-    onset = state.get[0] if state.exists else None
+    onsets = dict(zip(*state.get)) if state.exists else {}
     carried = []
-    for status, t0 in zip(windows["status"], windows["t0"]):
-        carried.append(onset)
+    for device, status, t0 in zip(windows["device_id"], windows["status"], windows["t0"]):
+        carried.append(onsets.get(device))
         if status == STABLE:
-            onset = None
-        elif status == UNSTABLE and onset is None:
-            onset = t0
-    if onset is not None:
-        state.update((onset,))
-    elif state.exists:
-        state.remove()
-    windows["carried_onset"] = pd.array(carried, dtype="Int64")
-    yield windows
-
-
-def _with_onsets(windows: DataFrame) -> DataFrame:
+            onsets.pop(device, None)
+        elif status == UNSTABLE:
+            onsets.setdefault(device, t0)
+    state.update((list(onsets), list(onsets.values())))
+    yield windows.assign(carried_onset=pd.array(carried, dtype="Int64"))
+
+
+def _with_onsets(job: StreamJob, windows: DataFrame) -> DataFrame:
     schema = f"{windows.schema.toDDL()}, carried_onset bigint"
-    carried = windows.groupBy("device_id").applyInPandasWithState(
-        _carry_onset, schema, "onset bigint", "append", GroupStateTimeout.NoTimeout
-    )
+    carried = _with_state(job, windows, _carry_onsets, schema, "devices array<string>, onsets array<bigint>")
     # pandas hands NaN back as null.
     doubles = (name for name, kind in carried.dtypes if kind == "double")
     return carried.withColumns({name: F.coalesce(name, F.lit(np.nan)) for name in doubles})
@@ -69,35 +83,32 @@ def run_live_episodes(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     with job.running() as queries:
         windows = closed_windows(live_readings(job, queries), settings)
         summed = windows.select(*WINDOW_KEYS, "window_end", "anchor", "t0", *SUMS, "mean_temp", "status")
-        judged = judge_from_onset(_with_onsets(queries.relay(CLOSED_WINDOWS, summed)), settings)
+        judged = judge_from_onset(_with_onsets(job, queries.relay(CLOSED_WINDOWS, summed)), settings)
         verdicts = queries.relay(VERDICTS, judged.select(*WINDOW_KEYS, "window_end", "n", "status", "onset"))
         queries.publish(ALERTS, ALERT.encode(alerts_of(verdicts)))
 
 
-def _changes(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _find_changes(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the windows whose status differs from their device's last. Devices that never changed take up no state."""
     windows = _in_order(chunks)
-    current, since = state.get if state.exists else (STABLE, None)
+    last = {device: (status, since) for device, status, since in zip(*state.get)} if state.exists else {}
     changes = []
-    for start, status in zip(windows["window_start"], windows["status"]):
-        if status != current:
-            changes.append(
-                {"window_start": start, "previous_status": current, "status": status, "previous_change": since}
-            )
-            current, since = status, start
+    for device, start, status in zip(windows["device_id"], windows["window_start"], windows["status"]):
+        previous, since = last.get(device, (STABLE, None))
+        if status != previous:
+            changes.append((device, start, previous, status, since))
+            last[device] = status, start
     if changes:
-        state.update((current, since))
-        yield pd.DataFrame(changes, dtype=object).assign(device_id=key[0])
+        state.update((list(last), *map(list, zip(*last.values()))))
+        columns = ["device_id", "window_start", "previous_status", "status", "previous_change"]
+        yield pd.DataFrame(changes, columns=columns).astype({"previous_change": "Int64"})
 
 
 def run_status_changes(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     """Publish a message only when a device's status changes, recoveries included. Devices start out Stable."""
+    state_schema = "devices array<string>, statuses array<string>, since array<bigint>"
     with job.running() as queries:
-        windows = closed_windows(live_readings(job, queries), settings).select(*WINDOW_KEYS, "status")
-        changes = (
-            queries.relay(CLOSED_WINDOWS, windows)
-            .groupBy("device_id")
-            .applyInPandasWithState(
-                _changes, STATUS_CHANGE.value, "status string, since bigint", "append", GroupStateTimeout.NoTimeout
-            )
-        )
+        windows = closed_windows(live_readings(job, queries), settings)
+        statuses = queries.relay(CLOSED_WINDOWS, windows.select(*WINDOW_KEYS, "status"))
+        changes = _with_state(job, statuses, _find_changes, STATUS_CHANGE.value, state_schema)
         queries.publish(STATUS_CHANGES, STATUS_CHANGE.encode(changes))
