@@ -1,7 +1,8 @@
 """Forecast each device's mean temperature over the next slot of five minutes.
 
-One linear model for the whole fleet predicts the change from the slot that has just ended. Its
-inputs undo spikes, continue steady slopes and follow the thermostat's small cycle.
+One linear model for the whole fleet predicts the change from the level of the slot that has just
+ended. Its inputs continue steady slopes and follow the thermostat's small cycle. All are clipped,
+so a wild reading cannot send the forecast far off.
 """
 
 from pyspark.ml.functions import array_to_vector
@@ -46,13 +47,14 @@ def slot_examples(history: DataFrame) -> DataFrame:
     def neighbour(name: str, back: int) -> Column:
         return F.when(F.lag(slot, back).over(order) == slot - back * SLOT_SECONDS, F.lag(name, back).over(order))
 
-    moves = [F.col("last") - level, F.col("slope"), *(F.col(f"back{back}") for back in range(1, EARLIER_SLOTS + 1))]
+    earlier = {f"back{back}": neighbour("level", back) - level for back in range(1, EARLIER_SLOTS + 1)}
+    moves = [F.col("last") - level, F.col("slope"), *map(F.col, earlier)]
     clipped = [_clipped(move, scale) for move in moves for scale in _SCALES]
     straightness = _clipped(F.nanvl("straightness", F.lit(0.0)), 1.0)
-    inputs = F.array(level - F.col("mean"), *clipped, *(move * straightness for move in clipped))
+    inputs = F.array(*clipped, *(move * straightness for move in clipped))
     return (
         axis_blocks(slots, "slot", before=EARLIER_SLOTS * SLOT_SECONDS, after=SLOT_SECONDS)
-        .withColumns({f"back{back}": neighbour("level", back) - level for back in range(1, EARLIER_SLOTS + 1)})
+        .withColumns(earlier)
         .withColumn("actual_mean", neighbour("mean", -1))
         .where(OWN)
         .select(
@@ -60,6 +62,7 @@ def slot_examples(history: DataFrame) -> DataFrame:
             (slot + SLOT_SECONDS).alias("slot_start"),
             F.col("mean").alias("previous_mean"),
             "actual_mean",
+            "level",
             inputs.alias("inputs"),
         )
     )
@@ -74,23 +77,20 @@ def forecast_temperature(
     """
     examples = materialize(slot_examples(clean_history(spark, data_dir)))
     split = parse_time(F.lit(cutoff))
-    change = F.col("actual_mean") - F.col("previous_mean")
+    change = F.col("actual_mean") - F.col("level")
     training = examples.where((F.col("slot_start") + SLOT_SECONDS <= split) & change.isNotNull())
 
-    forecast = F.col("previous_mean")
+    forecast = F.col("level")
     if not training.isEmpty():
         regression = LinearRegression(solver="normal", regParam=0.01, fitIntercept=True)
         model = regression.fit(training.select(array_to_vector("inputs").alias("features"), change.alias("label")))
         terms = (F.col("inputs")[index] * float(weight) for index, weight in enumerate(model.coefficients))
         forecast = sum(terms, forecast + model.intercept)
-    forecasts = examples.where(F.col("slot_start") >= split).withColumn("forecast", forecast).drop("inputs")
-
-    errors = forecasts.agg(
-        F.count("actual_mean").alias("slots"),
-        *(
-            F.sqrt(F.avg((F.col(name) - F.col("actual_mean")) ** 2)).alias(f"{name}_rmse")
-            for name in ("forecast", "previous_mean")
-        ),
-    )
+    forecasts = examples.where(F.col("slot_start") >= split).withColumn("forecast", forecast).drop("level", "inputs")
+
+    def rmse(guess: str) -> Column:
+        return F.sqrt(F.avg((F.col(guess) - F.col("actual_mean")) ** 2)).alias(f"{guess}_rmse")
+
+    errors = forecasts.agg(F.count("actual_mean").alias("slots"), rmse("forecast"), rmse("previous_mean"))
     write_figures(spark, errors.first().asDict(), output or scratch_folder(spark), "forecast_error")
     return forecasts

@@ -62,6 +62,7 @@ class HistoryStore:
         return stored.join(source, ["device_id", "t", "utc_day"], "full").withColumns({"outcome": outcome, **values})
 
     def readings(self) -> DataFrame:
+        """The stored rows. `outcome` is kept, inserted, updated or confirmed."""
         return self._table.read().select("device_id", "t", "temperature", "outcome")
 
 

@@ -34,9 +34,8 @@ def _cooling_points(spark: SparkSession, data_dir: str, settings: Settings) -> D
     spans = notes.groupBy(
         "device_id", F.unix_seconds("started_at").alias("start"), F.unix_seconds("ended_at").alias("end")
     ).agg(F.count("*").alias("notes"))
-    points = interval_join(
-        banded_history(spark, data_dir, settings, ["setpoint"]), spans, "device_id", "t", "start", "end"
-    )
+    history = banded_history(spark, data_dir, settings, ["setpoint"])
+    points = interval_join(history, spans, "device_id", "t", "start", "end")
     drop, weight = F.col("setpoint") - F.col("temperature"), F.col("notes")
     return points.groupBy("device_id", (F.col("t") - F.col("start")).alias("elapsed")).agg(
         F.sum(weight).alias("n"), F.sum(weight * drop).alias("drop"), F.sum(weight * drop * drop).alias("drop_sq")

@@ -67,6 +67,7 @@ class ProfileStore:
         )
 
     def profiles(self) -> DataFrame:
+        """The profiles that are left, each with the last edit applied to it."""
         current = self._table.read().where(~F.col("dropped"))
         return current.select("device_id", *PROFILE_SETTINGS, F.col("edit_id").alias("last_edit_id"))
 
@@ -88,9 +89,8 @@ def setpoint_history(
     """
     edits = _known_edits(read_table(spark, data_dir, "profile_edits"))
     edited = edits.groupBy("device_id", F.col("changed_at").alias("valid_from")).agg(_last_edit())
-    initial = read_table(spark, data_dir, "device_profiles").join(
-        edits.select("device_id").distinct(), "device_id", "full"
-    )
+    profiles = read_table(spark, data_dir, "device_profiles")
+    initial = profiles.join(edits.select("device_id").distinct(), "device_id", "full")
     states = (
         initial.select("device_id", F.lit(None).cast("timestamp").alias("valid_from"), *BAND_SETTINGS)
         .unionByName(edited.select("device_id", "valid_from", "edit.setpoint", "edit.tolerance"))

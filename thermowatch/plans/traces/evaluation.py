@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.detector import INCONCLUSIVE, TURNED_OFF, Detector
+from thermowatch.functions.values import named
 from thermowatch.operators.frames import frame_sse, replay_trace_frames, trace_frames
 from thermowatch.operators.traces import data_rows
 from thermowatch.plans.inputs import trace_lines
@@ -51,27 +52,20 @@ def tune_fit_threshold(
         .join(read_table(spark, data_dir, "trace_files"), "trace_id", "left_semi")
         .join(least_errors, "trace_id", "left")
     )
-    limits = F.sequence(F.lit(1), F.lit(max_tenths))
-    flagged_from = F.get(F.filter(limits, lambda tenths: F.col("least_sse") < tenths / 10), 0)
-    tallies = labelled.groupBy(
-        flagged_from.alias("flagged_from"), (F.col("scenario") == SWITCHED_OFF).alias("positive")
+    positive = F.col("scenario") == SWITCHED_OFF
+    flagged = F.coalesce(F.col("least_sse") < F.col("limit_tenths") / 10, F.lit(False))
+    hits, false_alarms, misses = map(F.count_if, (positive & flagged, ~positive & flagged, positive & ~flagged))
+    f1 = F.zeroifnull(F.try_divide(2 * hits, 2 * hits + false_alarms + misses))
+    # A blank row counts for nothing, but gives every limit a score even if no trace is labelled.
+    scores = (
+        labelled.unionByName(spark.range(1), allowMissingColumns=True)
+        .withColumn("limit_tenths", F.explode(F.sequence(F.lit(1), F.lit(max_tenths))))
+        .groupBy("limit_tenths")
+        .agg(*named({"hits": hits, "false_alarms": false_alarms, "misses": misses, "f1": f1}))
+    )
+    best = F.max_by("limit_tenths", F.struct("f1", -F.col("limit_tenths")))
+    return (
+        scores.agg(F.collect_list(F.struct("*")).alias("scores"), best.alias("best"))
+        .select(F.inline("scores"), "best")
+        .select(*scores.columns, (F.col("limit_tenths") == F.col("best")).alias("chosen"))
     )
-    # There are at most two tallies per limit, so they fit into one row.
-    summary = tallies.count().agg(F.collect_list(F.struct("flagged_from", "positive", "count")).alias("tallies"))
-
-    def score(tenths):
-        def traces(positive: bool, flagged: bool):
-            def counts(tally):
-                return (tally["positive"] == positive) & ((tally["flagged_from"] <= tenths).eqNullSafe(True) == flagged)
-
-            return F.aggregate(F.filter("tallies", counts), F.lit(0).cast("long"), lambda n, tally: n + tally["count"])
-
-        hits, false_alarms, misses = traces(True, True), traces(False, True), traces(True, False)
-        f1 = F.zeroifnull(F.try_divide(2 * hits, 2 * hits + false_alarms + misses))
-        fields = {"limit_tenths": tenths, "hits": hits, "false_alarms": false_alarms, "misses": misses, "f1": f1}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    scores = summary.select(F.transform(limits, score).alias("scores"))
-    best = F.array_position("scores.f1", F.array_max("scores.f1"))
-    rows = scores.select(F.inline("scores"), best.alias("best"))
-    return rows.withColumn("chosen", F.col("limit_tenths") == F.col("best")).drop("best")

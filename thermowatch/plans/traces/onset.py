@@ -1,7 +1,7 @@
 """Date a trace's switch-off in hindsight.
 
 Every reading's time is tried as the onset. Its error differs from that of a flat line by sums over
-the later readings only, so running sums taken backwards score all candidates in one sort.
+the later readings only, so running sums taken backwards score all candidates without pairing rows.
 """
 
 import math
@@ -24,7 +24,12 @@ _MARGIN, _BLOCK = 40, 200
 
 
 def _candidate_errors(seconds: DataFrame, settings: Settings) -> DataFrame:
-    """Add `flat_sse`, and `sse` for an onset at this second, to a trace's readings summed per second."""
+    """Add `flat_sse`, and `sse` for an onset at this second, to a trace's readings summed per second.
+
+    After the onset the curve is the resting temperature plus `drop * heat`. So the error changes by
+    `at_rest`, as if the chamber had cooled at once, and by two sums weighted with the heat left.
+    Those are taken in blocks of time, since the heat would underflow over a trace of months.
+    """
     detector = Detector.fixed(settings)
     drop, n = detector.full_drop, F.col("n")
     trace = Window.partitionBy("trace_id")
@@ -62,12 +67,11 @@ def best_onset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
         .groupBy("trace_id", "t")
         .agg(F.count("*").alias("n"), F.sum(excess).alias("excess"), F.sum(excess * excess).alias("excess_sq"))
     )
-    least = F.min("sse").over(Window.partitionBy("trace_id"))
-    candidates = _candidate_errors(seconds, settings).withColumn(
-        "best_t", F.when(F.col("sse") <= least + TIE, F.col("t"))
-    )
+    is_best = F.col("sse") <= F.min("sse").over(Window.partitionBy("trace_id")) + TIE
     return (
-        candidates.groupBy("trace_id")
+        _candidate_errors(seconds, settings)
+        .withColumn("best_t", F.when(is_best, F.col("t")))
+        .groupBy("trace_id")
         .agg(
             F.sum("n").alias("n"),
             F.min("best_t").alias("onset"),

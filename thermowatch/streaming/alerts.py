@@ -65,9 +65,8 @@ def run_profiled_alerts(job: StreamJob, profiles: DataFrame, devices: DataFrame,
     with job.running() as queries:
         readings = with_profiles(live_readings(job, queries), profiles, settings, WINDOW_SETTINGS)
         detector = profiled_detector(profiles, settings)
-        windows = classify_assigned(
-            _in_open_windows(readings, settings), settings, detector, ["closes_at", *WINDOW_SETTINGS]
-        )
+        assigned = _in_open_windows(readings, settings)
+        windows = classify_assigned(assigned, settings, detector, carry=["closes_at", *WINDOW_SETTINGS])
         addressed = lookup(windows.where(is_alert()), devices.select("device_id", "site", "room"), "device_id")
         queries.publish(ALERTS, ADDRESSED_ALERT.encode(addressed))
 
