@@ -14,8 +14,6 @@ def spark(tmp_path_factory):
     overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's zone, so the tests run in an unusual one.

@@ -1,20 +1,29 @@
 """The command line reaches every kind of job."""
 
 import os
+from pathlib import Path
 
 import pytest
 
 from tests.tables import MIDNIGHT, csv_text, payload
 from thermowatch import cli
 
+JOBS = [*cli.STREAM_JOBS, *cli.FOLDER_JOBS, *cli.TABLE_JOBS]
+
 
 def test_every_job_has_help(capsys):
-    for name in [*cli.STREAM_JOBS, *cli.FOLDER_JOBS, *cli.TABLE_JOBS]:
+    for name in JOBS:
         with pytest.raises(SystemExit, match="0"):
             cli.main([name, "--help"])
         assert "--output" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("document", ["README.md", "docs/jobs.md"])
+def test_every_job_is_documented(document):
+    text = (Path(__file__).parents[1] / document).read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in text] == []
+
+
 def test_a_table_job_takes_detector_settings(spark, awkward, tmp_path):
     cli.main(
         ["window_verdicts", "--tables", awkward, "--output", str(tmp_path), "--setpoint", "22.4", "--tolerance", "1"]

@@ -98,6 +98,15 @@ def test_cleaning_accounts_for_every_row_and_a_rerun_replaces_the_table(spark, a
     assert (tmp_path / "unrelated.txt").exists()
 
 
+@pytest.mark.parametrize(("job", "table"), [(clean_readings, "clean_readings"), (refresh_verdicts, "stored_verdicts")])
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, awkward, tmp_path, job, table):
+    (tmp_path / table).mkdir()
+    (tmp_path / table / "precious.txt").write_text("stays")
+    with pytest.raises(FileExistsError):
+        job(spark, awkward, output=str(tmp_path))
+    assert (tmp_path / table / "precious.txt").exists()
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert Path(scratch_folder(spark)).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 

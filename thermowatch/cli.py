@@ -104,6 +104,7 @@ def _add_stream_arguments(command: argparse.ArgumentParser, job: Callable) -> No
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser with all subcommands."""
     parser = argparse.ArgumentParser(prog="thermowatch", description="Temperature analytics for incubator fleets.")
     commands = parser.add_subparsers(dest="name", required=True, metavar="JOB")
 
@@ -134,6 +135,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
     args = build_parser().parse_args(argv)
     logging.basicConfig()
     logging.getLogger("thermowatch").setLevel(logging.INFO)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.sources.scratch import cached, materialize, scratch_folder
-from thermowatch.sources.stored import write_figures, write_table
+from thermowatch.sources.stored import claim, write_figures, write_table
 
 HOLD_OUT_EVERY = 5
 
@@ -44,7 +44,7 @@ def learn_labels(examples: DataFrame, key: str, label: str, output: str | None,
     if training.isEmpty():
         predictions = examples.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
     else:
-        model_path = f"{output}/{name}_model"
+        model_path = claim(spark, f"{output}/{name}_model")
         model = _train(training.select(key, label, array_to_vector("measures").alias("features")), key, label)
         model.write().overwrite().save(model_path)
         predictions = predict(examples, model_path)

@@ -29,6 +29,7 @@ def payload_text() -> Column:
 
 
 def payload_bytes() -> Column:
+    """The payload's length; 0 if there is none."""
     return F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")
 
 

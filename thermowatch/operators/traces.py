@@ -63,6 +63,7 @@ def parse_traces(files: DataFrame) -> DataFrame:
 
 
 def is_data() -> Column:
+    """Whether a parsed line was accepted."""
     return F.col("kind") == DATA
 
 

@@ -7,7 +7,7 @@ from thermowatch.functions.clock import iso_time, utc_day
 from thermowatch.operators.traces import TRACE_HEADER, data_rows, parse_traces
 from thermowatch.plans.inputs import clean_history
 from thermowatch.sources.scratch import cached, scratch_folder
-from thermowatch.sources.stored import write_table
+from thermowatch.sources.stored import claim, write_table
 from thermowatch.sources.trace_folder import ENDING, read_trace_folder, write_trace_folder
 
 
@@ -19,7 +19,7 @@ def export_traces(spark: SparkSession, data_dir: str, output: str | None = None)
     line per second of its day.
     """
     output = output or scratch_folder(spark)
-    folder = f"{output}/traces"
+    folder = claim(spark, f"{output}/traces")
     line = F.concat(iso_time("t"), F.lit(","), F.col("temperature").cast("string"), F.lit("\n"))
     # Lines begin with their time, so sorting them as text puts the oldest first.
     text = F.concat(F.lit(f"{TRACE_HEADER}\n"), F.array_join(F.sort_array(F.collect_list("line")), ""))

@@ -8,7 +8,7 @@ from thermowatch.operators.messages import accepted, parse_messages, rejected, s
 from thermowatch.operators.windows import classify_windows
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import cached
-from thermowatch.sources.stored import write_table
+from thermowatch.sources.stored import claim, write_table
 
 
 def alert_on_archive(spark: SparkSession, folder: str, output: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -20,8 +20,9 @@ def alert_on_archive(spark: SparkSession, folder: str, output: str, settings: Se
     lines = spark.read.text(folder, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"), F.col("value").cast("binary").alias("payload")
     )
+    target = claim(spark, f"{output}/alerts")
     with cached(slim(parse_messages(lines))) as parsed:
         write_table(rejected(parsed), output, "rejected_lines")
         alerts = alerts_of(classify_windows(accepted(parsed), settings))
-        alerts.write.mode("overwrite").json(f"{output}/alerts")
-    return spark.read.schema(alerts.schema).json(f"{output}/alerts")
+        alerts.write.mode("overwrite").json(target)
+    return spark.read.schema(alerts.schema).json(target)

@@ -11,7 +11,7 @@ from thermowatch.operators.frames import replay_trace_frames, trace_frames
 from thermowatch.operators.traces import bad_lines, data_rows, parse_traces
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import cached
-from thermowatch.sources.stored import write_table
+from thermowatch.sources.stored import claim, write_table
 from thermowatch.sources.trace_folder import read_trace_folder
 
 OPENING_FRAMES = 60
@@ -67,5 +67,5 @@ def report_trace_folder(
         .select("trace_id", F.col("position").alias("minute_no"), "verdict", line.alias("report_line"))
     )
     in_order = report.repartition("trace_id").sortWithinPartitions("trace_id", "minute_no")
-    in_order.select("report_line").write.mode("overwrite").text(f"{output}/report")
+    in_order.select("report_line").write.mode("overwrite").text(claim(spark, f"{output}/report"))
     return report

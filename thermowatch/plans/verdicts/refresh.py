@@ -34,7 +34,7 @@ class VerdictStore:
         self._spark = spark
         self._output = output
         self._settings = settings
-        self._table = StoredTable(spark, f"{output}/window_verdicts", _SCHEMA, "utc_day")
+        self._table = StoredTable(spark, f"{output}/stored_verdicts", _SCHEMA, "utc_day")
         detector = Detector.fixed(settings)
         self._sums = F.struct(*named(reading_sums(detector, settings)))
         self._status = status_of_sums(detector, settings)

@@ -9,10 +9,15 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A reading shuffles as about a dozen bytes, so even a megabyte of them is worth sharing out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Jobs that loop, over batches or daily loads, should not compile their plans anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording where each column expression was written slows the building of formula-heavy plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -25,6 +25,21 @@ def hash_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Mark `path` as a job's output, which later runs may replace, and return it.
+
+    Anything already there without the mark is somebody else's and is refused, so that a mistyped
+    output folder cannot destroy data.
+    """
+    folder, _, name = path.rpartition("/")
+    mark = Location(spark, f"{folder}/.{name}.thermowatch")
+    if not mark.exists():
+        if Location(spark, path).exists():
+            raise FileExistsError(f"{path} was not written by thermowatch; choose another output folder")
+        mark.write("")
+    return path
+
+
 def _writer(rows: DataFrame, partition: str | None) -> DataFrameWriter:
     if partition is None:
         return rows.write.mode("overwrite")
@@ -39,7 +54,7 @@ def write_table(rows: DataFrame, output: str | None, name: str, partition: str |
     Without `output` the table goes to a scratch folder that lasts as long as the application.
     """
     spark = rows.sparkSession
-    path = f"{output or scratch_folder(spark)}/{name}"
+    path = claim(spark, f"{output or scratch_folder(spark)}/{name}")
     _writer(rows, partition).option("partitionOverwriteMode", "static").parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
@@ -78,7 +93,7 @@ class StoredTable:
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless it was seeded or merged into before."""
         if not self._note("copying").exists():
-            _writer(rows, self.partition).parquet(self.path)
+            _writer(rows, self.partition).parquet(claim(self.spark, self.path))
             self._note("copying").write("")
 
     def touched_by(self, changes: DataFrame) -> Column:
@@ -101,7 +116,8 @@ class StoredTable:
         self.recover()
 
     def recover(self) -> int:
-        """Finish a copy that is under way, and return `last_batch`."""
+        """Make ready to write: finish a copy that is under way, and return `last_batch`."""
+        claim(self.spark, self.path)
         if batch := self._note("copying").read():
             staged = self.spark.read.schema(self.schema).parquet(self._staged)
             _writer(staged, self.partition).option("partitionOverwriteMode", "dynamic").parquet(self.path)
