@@ -37,6 +37,14 @@ def test_readable_temperatures(spark):
     )
 
 
+def test_an_unquoted_number_may_overflow(spark):
+    cases = [
+        (message().replace(b'"38.5"', b"-1e999"), ("accepted", "d", NEW_YEAR, -math.inf)),
+        (message(sensor1Value='"Infinity"'), ("bad_temperature",)),
+    ]
+    assert_parsed_as(spark, cases)
+
+
 def test_unreadable_temperatures(spark):
     unreadable = ["", "1d", "1f", "1_0", "38,5", "0x10", "38.5C", "38.5\n", "--1", "e5", "\u0663", True, [1], {}, None]
     assert_parsed_as(spark, [(message(sensor1Value=text), ("bad_temperature",)) for text in unreadable])

@@ -1,6 +1,7 @@
 """Merges into stored tables can be repeated, split up and stopped at any moment."""
 
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import MIDNIGHT
 from thermowatch.definitions import definition
 from thermowatch.operators.messages import accepted
 from thermowatch.plans.ingest.history import HistoryStore, clean_readings
@@ -20,21 +20,22 @@ from thermowatch.sources.files import Location
 from thermowatch.sources.scratch import scratch_folder
 from thermowatch.sources.stored import StoredTable
 from thermowatch.sources.tables import read_table
+from thermowatch.streaming import live_table
 
 
 class Stopped(Exception):
     pass
 
 
+def add(stored, new):
+    return stored.unionByName(new).groupBy("key", "part").agg(F.sum("total").alias("total"))
+
+
 @pytest.mark.parametrize("notes_written", [0, 1, 2, 3])
 def test_a_stopped_merge_is_completed_exactly_once(spark, tmp_path, monkeypatch, notes_written):
     table = StoredTable(spark, str(tmp_path / "totals"), "key string, total bigint, part int", "part")
     table.seed(spark.createDataFrame([("a", 1, 0), ("b", 1, 0), ("c", 1, 1)], table.schema))
     changes = spark.createDataFrame([("a", 10, 0), ("d", 10, 2)], table.schema)
-
-    def add(stored, new):
-        return stored.unionByName(new).groupBy("key", "part").agg(F.sum("total").alias("total"))
-
     write, written = Location.write, []
 
     def write_then_stop(location, text):
@@ -53,6 +54,20 @@ def test_a_stopped_merge_is_completed_exactly_once(spark, tmp_path, monkeypatch,
     assert_same_rows(table.read().toArrow(), [("a", 11, 0), ("b", 1, 0), ("c", 1, 1), ("d", 10, 2)])
 
 
+def test_a_live_table_is_right_after_every_batch_although_each_comes_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_table, "BATCHES_PER_MERGE", 3)
+    stored = StoredTable(spark, str(tmp_path / "totals"), "key string, total bigint, part int", "part")
+    table = live_table.LiveTable(stored, ["part", "key"])
+    totals = Counter()
+    for batch, keys in enumerate(["ab", "bc", "a", "", "", "", "cd", "a"]):
+        changes = spark.createDataFrame([(key, 1, ord(key) % 2) for key in keys], stored.schema)
+        totals.update(keys)
+        for _ in range(2):
+            table.update(changes, add, batch)
+        assert_same_rows(table.read().toArrow(), [(key, total, ord(key) % 2) for key, total in totals.items()])
+    assert_same_rows(stored.read().toArrow(), [("a", 2, 1), ("b", 2, 0), ("c", 1, 1)])
+
+
 def test_merging_messages_leaves_other_days_alone_and_can_be_repeated(spark, awkward, tmp_path):
     store = HistoryStore(spark, str(tmp_path))
     store.start_from(clean_history(spark, awkward))
@@ -78,7 +93,7 @@ def test_daily_loads_resume_and_can_be_repeated(spark, awkward, tmp_path):
     expected = run_sql(definition("refresh_verdicts"), awkward)
     readings = read_table(spark, awkward, "readings")
     store = VerdictStore(spark, str(tmp_path))
-    store.catch_up(readings.where(F.unix_seconds("received_at") < MIDNIGHT))
+    store.catch_up(readings, before=date(2024, 3, 1))
     store.load(readings, date(2024, 3, 1))
     assert (tmp_path / "finished_loads" / "2024-02-29").exists()
     assert not (tmp_path / "finished_loads" / "2024-03-01").exists()

@@ -21,7 +21,7 @@ from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, in_block
 from thermowatch.operators.profiles import WINDOW_SETTINGS, with_profiles
 from thermowatch.plans.history.series import resample_minutes
 from thermowatch.settings import DEFAULTS, Settings
-from thermowatch.sources.scratch import cached, scratch_folder
+from thermowatch.sources.scratch import materialize, scratch_folder
 from thermowatch.sources.stored import write_figures, write_table
 from thermowatch.sources.tables import read_table
 
@@ -173,9 +173,9 @@ def learn_heater_states(
     taken to have a heater, so the rows of room sensors mean nothing.
     """
     output = output or scratch_folder(spark)
-    with cached(_device_days(spark, data_dir, settings)) as days:
-        model = _fit(days)
-        minutes = write_table(_decode(days, model), output, "heater_states")
+    days = materialize(_device_days(spark, data_dir, settings))
+    model = _fit(days)
+    minutes = write_table(_decode(days, model), output, "heater_states")
     write_figures(spark, {name: values.tolist() for name, values in model._asdict().items()}, output, "heater_model")
 
     spent = {state: F.count_if(F.col("state") == state) for state in (ON, RESTING, UNPOWERED)}

@@ -33,6 +33,12 @@ def payload_bytes() -> Column:
     return F.coalesce(F.octet_length("payload"), F.lit(0)).cast("long")
 
 
+def _sensor_value(field: Column) -> Column:
+    # from_json renders an unquoted number that overflows, such as 1e999, as the word in quotes.
+    overflowed = field.endswith('Infinity"') & ~F.col("text").contains("Infinity\\")
+    return parse_number(F.when(overflowed, F.btrim(field, F.lit('"'))).otherwise(field))
+
+
 def parse_messages(messages: DataFrame, notice_word: str = NOTICE_WORD) -> DataFrame:
     """Read each `payload`, adding `outcome`, `reason`, `device_id`, `t`, `temperature` and `sensor2`.
 
@@ -45,8 +51,8 @@ def parse_messages(messages: DataFrame, notice_word: str = NOTICE_WORD) -> DataF
         {
             "device_id": fields["device"],
             "t": parse_time(fields["time"]),
-            "temperature": parse_number(F.coalesce(fields["temperature"], fields["temperature_in_lower_case"])),
-            "sensor2": parse_number(fields["sensor2"]),
+            "temperature": _sensor_value(F.coalesce(fields["temperature"], fields["temperature_in_lower_case"])),
+            "sensor2": _sensor_value(fields["sensor2"]),
         }
     )
     reason = (

@@ -39,12 +39,12 @@ class VerdictStore:
         self._sums = F.struct(*named(reading_sums(detector, settings)))
         self._status = status_of_sums(detector, settings)
 
-    def catch_up(self, readings: DataFrame) -> None:
-        """Load each UTC day of arrival that is not yet recorded, oldest first. Pass complete days only."""
+    def catch_up(self, readings: DataFrame, before: date) -> None:
+        """Load each UTC day of arrival `before` the given one that is not yet recorded, oldest first."""
         days = readings.select(utc_day(F.unix_seconds("received_at"))).distinct().collect()
         for (day,) in sorted(days):
             record = Location(self._spark, f"{self._output}/finished_loads/{day}")
-            if not record.exists():
+            if day < before and not record.exists():
                 self.load(readings, day)
                 record.write("")
 
@@ -80,9 +80,16 @@ class VerdictStore:
 
 
 def refresh_verdicts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    before_day: str = "9999-12-31",
 ) -> DataFrame:
-    """Bring the stored verdict table up to date day by day, correcting the windows that late readings reach."""
+    """Bring the stored verdict table up to date day by day, correcting the windows that late readings reach.
+
+    A day is loaded only once. While readings are still arriving, give today's date as `before_day`.
+    """
     store = VerdictStore(spark, output or scratch_folder(spark), settings)
-    store.catch_up(read_table(spark, data_dir, "readings"))
+    store.catch_up(read_table(spark, data_dir, "readings"), date.fromisoformat(before_day))
     return store.verdicts()
