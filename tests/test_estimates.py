@@ -178,3 +178,11 @@ def test_chatty_senders(spark, request, tables):
         FROM sensor_messages WHERE sender IS NOT NULL GROUP BY sender"""
     expected = [row for row in query(sql, data_dir) if row[1] * 200 >= row[2]]
     assert_same_rows(estimates.approx_chatty_senders(spark, data_dir).toArrow(), expected)
+
+
+def test_senders_right_at_the_share_are_found_among_very_many_quiet_ones(spark, tmp_path):
+    sender = "if(id % 200 < 30, concat('chatty', id % 200), concat('quiet', id)) AS sender"
+    messages = spark.range(400_000, numPartitions=16).selectExpr("id AS message_id", sender)
+    messages.write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    expected = [(f"chatty{index}", 2000, 400_000) for index in range(30)]
+    assert_same_rows(estimates.approx_chatty_senders(spark, str(tmp_path)).toArrow(), expected)

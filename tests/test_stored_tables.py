@@ -68,6 +68,17 @@ def test_a_live_table_is_right_after_every_batch_although_each_comes_twice(spark
     assert_same_rows(stored.read().toArrow(), [("a", 2, 1), ("b", 2, 0), ("c", 1, 1)])
 
 
+def test_an_update_reads_only_the_partitions_that_it_touches(spark, tmp_path):
+    stored = StoredTable(spark, str(tmp_path / "totals"), "key string, total bigint, part int", "part")
+    stored.seed(spark.createDataFrame([("a", 1, 0), ("b", 1, 1)], stored.schema))
+    for file in (tmp_path / "totals" / "part=1").glob("part*"):
+        file.write_text("corrupted on purpose, so that reading it would fail")
+    table = live_table.LiveTable(stored, ["part", "key"])
+    for batch in range(2):
+        table.update(spark.createDataFrame([("a", 1, 0)], stored.schema), add, batch)
+    assert_same_rows(table.read().where("part = 0").toArrow(), [("a", 3, 0)])
+
+
 def test_merging_messages_leaves_other_days_alone_and_can_be_repeated(spark, awkward, tmp_path):
     store = HistoryStore(spark, str(tmp_path))
     store.start_from(clean_history(spark, awkward))

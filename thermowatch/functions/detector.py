@@ -89,6 +89,7 @@ class Detector:
         return sse < self.fit_below
 
     def window_status(self, mean: Column, sse: Column) -> Column:
+        """The band is tested first; the cooling curve matters only outside it."""
         return F.when(self.in_band(mean), STABLE).when(self.fits(sse), UNSTABLE).otherwise(OTHER)
 
     def frame_verdict(self, mean: Column, sse: Column, latched: Column) -> Column:

@@ -34,6 +34,7 @@ class MessageFormat:
     value: str
 
     def encode(self, rows: DataFrame) -> DataFrame:
+        """One message per row."""
         key, value = (StructType.fromDDL(schema).names for schema in (self.key, self.value))
         return rows.select(_json_bytes(key).alias("key"), _json_bytes(value).alias("value"))
 

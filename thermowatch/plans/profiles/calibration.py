@@ -83,9 +83,8 @@ def _settle_across_tasks(histogram: DataFrame) -> DataFrame:
             .groupBy("device_id")
             .agg(F.sum(F.col("temperature") * F.col("count")).alias("total"), F.sum("count").alias("count"))
         )
-        state = F.when(F.col("count").isNull(), F.col("state")).otherwise(
-            _shifted(estimate, F.col("total"), F.col("count"))
-        )
+        shifted = _shifted(estimate, F.col("total"), F.col("count"))
+        state = F.when(F.col("count").isNull(), F.col("state")).otherwise(shifted)
         devices = materialize(devices.join(near, "device_id", "left").select("device_id", "n", state.alias("state")))
     return devices
 

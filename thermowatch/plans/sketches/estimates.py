@@ -68,13 +68,11 @@ def approx_chatty_senders(spark: SparkSession, data_dir: str, one_in: int = 200)
     """
     senders = read_table(spark, data_dir, "sensor_messages").select("sender").dropna()
     suspects = senders.freqItems(["sender"], support=0.5 / one_in).first()[0]
-    counts = senders.groupBy(F.when(F.col("sender").isin(suspects), F.col("sender")).alias("sender")).agg(
-        F.count("*").alias("messages")
-    )
+    suspect = F.when(F.col("sender").isin(suspects), F.col("sender"))
     return (
-        counts.agg(
-            F.collect_list(F.struct("sender", "messages")).alias("counts"), F.sum("messages").alias("total_messages")
-        )
+        senders.groupBy(suspect.alias("sender"))
+        .agg(F.count("*").alias("messages"))
+        .agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("messages").alias("total_messages"))
         .select(F.inline("counts"), "total_messages")
         .where(F.col("sender").isNotNull() & (F.col("messages") * one_in >= F.col("total_messages")))
     )

@@ -22,6 +22,6 @@ RECOMMENDED = {
 
 
 def get_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
+    """Start or reuse a session. The settings above win over spark-submit's; its master applies unless one is given."""
     builder = SparkSession.builder.appName("thermowatch").config(map={**RECOMMENDED, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -24,6 +24,7 @@ class Endpoint:
 
     @classmethod
     def folder(cls, path: str, **options: str) -> "Endpoint":
+        """A folder of Parquet files."""
         return cls("parquet", {"path": path, **options})
 
 
