@@ -5,6 +5,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from thermowatch.functions.clock import DAY, period_no
 from thermowatch.sources.scratch import materialize
@@ -19,9 +20,14 @@ _CELLS_PER_INTERVAL = 64
 
 
 def _size_in_bytes(table: DataFrame) -> int:
-    """What a table of scalar columns takes in memory."""
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary"))
-    return table.agg(F.sum(sum(texts, F.lit(16 * len(table.columns))))).first()[0] or 0
+    """About what a table takes in memory. A nested value is measured by its JSON."""
+    row_bytes = F.lit(16 * len(table.columns))
+    for field in table.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType | StructType):
+            row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name, {"ignoreNullFields": "false"})))
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, one_pass: bool = False) -> DataFrame:
@@ -98,9 +104,9 @@ def asof_join(rows: DataFrame, changes: DataFrame, key: str, at: str, since: str
         return F.try_element_at(F.filter(candidates, lambda change: change[since] <= F.col(at)), F.lit(-1))
 
     return (
-        rows.withColumn("day_no", period_no(at, DAY))
+        lookup(rows, closings, key, one_pass=True)
+        .withColumn("day_no", period_no(at, DAY))
         .join(days, [key, "day_no"], "left")
-        .join(closings, key, "left")
         .withColumn("change", F.coalesce(latest("same_day"), latest("day_ends")))
         .select(*rows.columns, "change.*")
     )
