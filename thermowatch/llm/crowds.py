@@ -1,0 +1,81 @@
+"""Candidate pairs among the documents whose sketch values are too common for pairing up their lists.
+
+These are large families of near copies, and short documents that mostly consist of a common passage. They are searched
+on their full sets, which loses no link. Order each set from its rarest shingle to its commonest: two sets can then
+share no more than the `tail` that starts at their first shared shingle. A document is listed only under the shingles
+whose tail is long enough for a link, so one that merely holds a common passage is on no long list.
+
+What remains on a long list is one family. Its members are compared with the most typical one, its pivot, and not with
+each other. Only those that this leaves outside the pivot's component are compared with the rest of the list.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from thermowatch.llm.shingles import Similarity, explode_shingles
+from thermowatch.sources.scratch import materialize
+
+# A long list is divided into blocks of about this many members, which go to different tasks.
+BLOCK_MEMBERS = 256
+
+
+def shingle_lists(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """List the documents (`node`, `doc_id`, `size`, `text`): `shingle`, `member`, the list's `pivot` and `length`."""
+    shingles = explode_shingles(crowded.select("node", "doc_id", "size", "text"), similarity)
+    shared = materialize(shingles.groupBy("shingle").count().where(F.col("count") > 1))
+    document = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    whole_document = document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    typicality = F.sum(F.log("count")).over(whole_document) / F.sqrt("size")
+    tail = F.row_number().over(document).cast("long")
+    member = F.struct(typicality.alias("typicality"), "doc_id", "node", "size", tail.alias("tail"))
+    size, tail = F.col("member.size"), F.col("member.tail")
+    entries = materialize(
+        shingles.join(shared, "shingle")
+        .select("shingle", member.alias("member"))
+        .where(similarity.reached(tail, size, tail))
+    )
+    # The smaller document of a pair must have a tail that would do for a partner of its own size.
+    can_be_smaller = similarity.reached(tail, size, size)
+    heads = entries.groupBy("shingle").agg(
+        F.max(F.when(can_be_smaller, F.col("member"))).alias("pivot"),
+        F.min(F.when(can_be_smaller, size)).alias("least_size"),
+        F.count("*").alias("length"),
+    )
+    heads = materialize(heads.where(F.col("pivot").isNotNull() & (F.col("length") > 1)))
+    return materialize(entries.join(heads, "shingle").where(similarity.reached(tail, size, F.col("least_size"))))
+
+
+def _possible_pairs(rows: DataFrame, one: Column, other: Column, similarity: Similarity) -> DataFrame:
+    possible = similarity.reached(F.least(one["tail"], other["tail"]), one["size"], other["size"])
+    return rows.where(possible & (one["node"] != other["node"])).select(one["node"], other["node"]).toDF("a", "b")
+
+
+def pivot_pairs(lists: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member `a` with the pivot `b` of each of its lists."""
+    return _possible_pairs(lists, F.col("member"), F.col("pivot"), similarity).distinct()
+
+
+def stray_pairs(lists: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """Every pair (`a`, `b`) on a list that may be linked and is not yet in one of the `components`."""
+    placed = materialize(
+        lists.join(components, F.col("member.doc_id") == components["doc_id"], "left").select(
+            *lists.columns, F.coalesce("component_id", "member.doc_id").alias("component")
+        )
+    )
+    pivots = placed.where(F.col("member.node") == F.col("pivot.node"))
+    homes = pivots.select("shingle", F.col("component").alias("home"))
+    blocks = F.ceil(F.col("length") / BLOCK_MEMBERS)
+    strays = (
+        placed.join(homes, "shingle")
+        .where(F.col("component") != F.col("home"))
+        .select(
+            "shingle",
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
+            F.col("member").alias("stray"),
+            F.col("component").alias("stray_component"),
+        )
+    )
+    members = placed.withColumn("block", F.pmod(F.xxhash64("member.node"), blocks))
+    apart = members.join(strays, ["shingle", "block"]).where(F.col("component") != F.col("stray_component"))
+    pairs = _possible_pairs(apart, F.col("member"), F.col("stray"), similarity)
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
