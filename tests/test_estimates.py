@@ -10,10 +10,11 @@ import pytest
 
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import readings_of, write_tables
+from tests.tables import DAY, readings_of, write_tables
 from thermowatch.definitions import definition
+from thermowatch.operators.polylines import fewest_readings
 from thermowatch.plans.history.series import smoothed_temperature
-from thermowatch.plans.history.thinning import fewest_readings, thin_history
+from thermowatch.plans.history.thinning import thin_history
 from thermowatch.plans.profiles.calibration import calibrate_setpoints
 from thermowatch.plans.profiles.cooling_fit import fit_cooling_constants
 from thermowatch.plans.sketches import estimates
@@ -101,6 +102,23 @@ def test_a_long_flat_stretch_keeps_only_its_ends():
     assert fewest_readings(np.zeros(len(values)), np.arange(len(values)), values, 0.25).sum() == 2
 
 
+def test_thinning_joins_lines_across_pieces_and_weeks(spark, tmp_path):
+    noise = np.random.default_rng(3).integers(-2, 3, 30 * DAY) / 16
+    series = {
+        "one kink": [(DAY + t, 38 - max(t - 50_000, 0) / 4000) for t in range(0, DAY, 10)],
+        "flat": [(t, 38.0) for t in range(-DAY, 20 * DAY, 300)],
+        "noisy": [(t, 38 + noise[t]) for t in range(0, 30 * DAY, 120)],
+        "outage at a border": [(t, 38.0) for t in (*range(-900, -100, 100), *range(200, 900, 100))],
+        "bends at a border": [(7 * DAY + t, 30 + abs(t) / 500) for t in range(-3000, 3001, 60)],
+        "alone before a border": [(-1, 38.0)],
+    }
+    kept = thin_history(spark, write_tables(tmp_path, readings=readings_of(*series.items()))).orderBy("t").toPandas()
+    for name, most in zip(series, (4, 2, 2, 4, 3, 1)):
+        own, (times, values) = kept[kept.device_id == name], np.array(series[name]).T
+        assert len(own) == most or (name == "one kink" and len(own) == 3)
+        assert np.abs(np.interp(times, own.t, own.temperature) - values).max() <= 0.25 + 1e-9
+
+
 def _cooling_error(points: np.ndarray, heat_loss, heat_capacity) -> np.ndarray:
     elapsed, excess = points.T
     return ((excess - 3.96 / heat_loss * np.expm1(-elapsed * heat_loss / heat_capacity)) ** 2).sum(axis=-1)

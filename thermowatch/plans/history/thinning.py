@@ -1,88 +1,43 @@
 """Keep only the readings needed to redraw history within a given error.
 
-Two readings may follow each other in the result if the straight line between them stays close to
-all readings in between. The fewest readings are a shortest path over such lines (Imai and Iri,
-1988). Always jumping as far as possible would be simpler, but on a noisy sensor keeps several
-times as many. The path is sought in pieces, whose borders are kept as well.
+Each device's weeks are thinned apart. Only the few lines at either end of a week then meet, to be
+joined across the borders, so a line may span any number of weeks and no task holds a whole history.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, period_no
+from thermowatch.operators.polylines import KEPT, NEGOTIABLE, ON_HULL, beside, fewest_readings, reopen, settle
 from thermowatch.operators.readings import MAX_STEP
 from thermowatch.plans.inputs import clean_history
+from thermowatch.sources.scratch import materialize
 from thermowatch.sources.stored import write_table
 
 BLOCK_SECONDS = 7 * DAY
-PIECE_READINGS = 1024
 
-# Lets a reading that is off by exactly the allowed error pass despite rounding.
-_ROUNDING = 1e-10
+_READING = ["device_id", "t", "temperature"]
 
 
-def _best_predecessors(
-    times: np.ndarray, values: np.ndarray, borders: np.ndarray, openings: np.ndarray, max_error: float
-) -> np.ndarray:
-    """For each reading, the one before it on a shortest path from its piece's opening.
+def _on_series(rows: DataFrame, keys: list[Column | str], choose: Callable[..., tuple], added: str = "") -> DataFrame:
+    """Hand the time-ordered rows of each key to `choose`, which returns those to keep and any `added` columns."""
 
-    All pieces advance together, one reading a step. Each possible start of a line keeps the range
-    of slopes that pass close to everything seen since, and is given up when that range is empty.
-    """
-    size = len(times)
-    best = np.full(size, np.iinfo(np.int64).max)
-    start, at, hops = openings, openings, np.zeros(len(openings), np.int64)
-    lowest, highest = np.full(len(openings), -np.inf), np.full(len(openings), np.inf)
-    while len(start):
-        at = at + 1
-        span, rise = times[at] - times[start], values[at] - values[start]
-        slope = rise / span
-        reaches = (lowest <= slope) & (slope <= highest)
-        np.minimum.at(best, at[reaches], ((hops + 1) * size + start)[reaches])
-        lowest, highest = np.maximum(lowest, (rise - max_error) / span), np.minimum(highest, (rise + max_error) / span)
-
-        alive = ~borders[at] & (lowest <= highest)
-        fresh = at[~borders[at] & (at == start + 1)]
-        any_slope = np.full(len(fresh), np.inf)
-        pool = (start, fresh), (at, fresh), (hops, best[fresh] // size), (lowest, -any_slope), (highest, any_slope)
-        start, at, hops, lowest, highest = (np.concatenate((old[alive], new)) for old, new in pool)
-    return best % size
-
-
-def _pieces(times: np.ndarray, values: np.ndarray, first: int, last: int, max_error: float) -> Iterator[tuple]:
-    """Halve a stretch until each piece is one straight line or short enough to search: (first, last, straight)."""
-    inside, ends = slice(first, last + 1), [first, last]
-    straight = np.abs(np.interp(times[inside], times[ends], values[ends]) - values[inside]).max() <= max_error
-    if straight or last - first <= PIECE_READINGS:
-        yield first, last, straight
-    else:
-        middle = (first + last) // 2
-        yield from _pieces(times, values, first, middle, max_error)
-        yield from _pieces(times, values, middle, last, max_error)
-
-
-def fewest_readings(series: np.ndarray, times: np.ndarray, values: np.ndarray, max_error: float) -> np.ndarray:
-    """Which readings to keep, of several time-ordered series laid end to end."""
-    max_error += _ROUNDING
-    breaks = np.flatnonzero((np.diff(series) != 0) | (np.diff(times) > MAX_STEP))
-    stretches = zip(np.r_[0, breaks + 1], np.r_[breaks, len(times) - 1])
-    pieces = [piece for first, last in stretches for piece in _pieces(times, values, first, last, max_error)]
-    firsts, lasts, straight = map(np.array, zip(*pieces))
-    kept = np.zeros(len(times), bool)
-    kept[firsts] = kept[lasts] = True
-
-    predecessors = _best_predecessors(times, values, kept, firsts[~straight], max_error)
-    path = lasts[~straight]
-    while len(path):
-        path = predecessors[path]
-        path = path[~kept[path]]
-        kept[path] = True
-    return kept
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            series = pc.list_parent_indices(batch["rows"]).to_numpy()
+            times, values, *more = map(np.asarray, pc.list_flatten(batch["rows"]).flatten())
+            chosen, columns = choose(series, times, values, *more)
+            fields = {name: array[chosen] for name, array in {"t": times, "temperature": values, **columns}.items()}
+            yield pa.record_batch({"device_id": batch["device_id"].take(series[chosen]), **fields})
+
+    listed = F.sort_array(F.collect_list(F.struct(rows.drop("device_id").columns))).alias("rows")
+    grouped = rows.repartition(*keys).groupBy(*keys).agg(listed).select("device_id", "rows")
+    return grouped.mapInArrow(apply, f"device_id string, t bigint, temperature double{added}")
 
 
 def thin_history(spark: SparkSession, data_dir: str, output: str | None = None, max_error: float = 0.25) -> DataFrame:
@@ -91,19 +46,25 @@ def thin_history(spark: SparkSession, data_dir: str, output: str | None = None,
     Each device's first and last reading are kept, and so are the two around each outage.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            series = pc.list_parent_indices(batch["readings"])
-            times, values = pc.list_flatten(batch["readings"]).flatten()
-            kept = pa.array(fewest_readings(series.to_numpy(), times.to_numpy(), values.to_numpy(), max_error))
-            devices = batch["device_id"].take(series.filter(kept))
-            yield pa.record_batch({"device_id": devices, "t": times.filter(kept), "temperature": values.filter(kept)})
-
-    history = clean_history(spark, data_dir)
-    blocks = (
-        history.withColumn("block", period_no("t", BLOCK_SECONDS))
-        .repartition("device_id", "block")
-        .groupBy("device_id", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("t", "temperature"))).alias("readings"))
-    )
-    return write_table(blocks.mapInArrow(thin, history.schema), output, "thinned_history")
+    def thin_weeks(series: np.ndarray, times: np.ndarray, values: np.ndarray) -> tuple:
+        other_series, into_week = np.diff(series) != 0, times % BLOCK_SECONDS
+        breaks = other_series | (np.diff(times) > MAX_STEP)
+        continues = np.r_[True, other_series] & (into_week < MAX_STEP)
+        goes_on = np.r_[other_series, True] & (into_week >= BLOCK_SECONDS - MAX_STEP)
+        fixed = (np.r_[True, breaks] & ~continues) | (np.r_[breaks, True] & ~goes_on)
+        roles = reopen(times, values, fewest_readings(series, times, values, max_error), fixed, continues | goes_on)
+        present = np.flatnonzero(roles)
+        is_open = np.isin(roles[present], (ON_HULL, NEGOTIABLE))
+        at_border = np.zeros(len(times), bool)
+        at_border[present] = is_open | np.r_[False, is_open[:-1]] | np.r_[is_open[1:], False]
+        return present, {"role": roles, "at_border": at_border}
+
+    def join_weeks(series: np.ndarray, times: np.ndarray, values: np.ndarray, roles: np.ndarray) -> tuple:
+        outage = (np.diff(times // BLOCK_SECONDS) != 0) & (np.diff(times) > MAX_STEP)
+        roles = np.where(beside((np.diff(series) != 0) | outage), KEPT, roles)
+        return settle(times, values, roles, max_error, search_no=3), {}
+
+    week = ["device_id", period_no("t", BLOCK_SECONDS)]
+    weeks = materialize(_on_series(clean_history(spark, data_dir), week, thin_weeks, ", role byte, at_border boolean"))
+    joined = _on_series(weeks.where("at_border").drop("at_border"), ["device_id"], join_weeks)
+    return write_table(weeks.where(~F.col("at_border")).select(_READING).union(joined), output, "thinned_history")
