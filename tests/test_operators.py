@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.tables import DAY
+from thermowatch.operators import neighbours
 from thermowatch.operators.blocks import BLOCK, axis_blocks, running, sorted_blocks
 from thermowatch.operators.components import connected_components
 from thermowatch.operators.joins import asof_join, interval_join, lookup
@@ -147,6 +148,24 @@ def test_neighbours_among_many_random_walks_of_which_a_third_are_equal(spark):
     assert (found <= 1.2 * true).mean() > 0.98
 
 
+def test_no_cell_is_searched_while_it_is_too_large(spark, monkeypatch):
+    search = neighbours._search_cell
+
+    def search_small_cell(cell: pa.Table, count: int) -> pa.Table:
+        if len(cell) > 1000:
+            raise MemoryError
+        return search(cell, count)
+
+    limits = {"TOP_DEPTH": 1, "DEPTH_PER_PASS": 1, "CELL_POINTS": 1000, "_search_cell": search_small_cell}
+    for name, value in limits.items():
+        monkeypatch.setattr(neighbours, name, value)
+    points = np.random.default_rng(0).standard_normal((6000, 32)).cumsum(axis=1)
+    points[::3] = points[0]
+    found = _neighbours(spark, points)["distance"].to_numpy().reshape(len(points), 3)[:300]
+    true = np.array([np.sort(np.linalg.norm(points - point, axis=1))[1:4] for point in points[:300]])
+    assert (found <= 1.2 * true).mean() > 0.98
+
+
 @pytest.mark.parametrize("size", [1, 2, 3])
 def test_few_points_are_all_each_others_neighbours(spark, size):
     assert _neighbours(spark, np.eye(3)[:size]).num_rows == size * (size - 1)

@@ -3,7 +3,8 @@
 A tree halves the points again and again at the median along a random direction, and a point is
 compared only with the others in its leaf. Halving at the median keeps leaves equally small however
 the points are clustered. The top of each tree is grown on a sample and routes all points to
-cells; each cell is then split further, and searched, in a task of its own.
+cells. Cells that are too large are divided in further passes, from samples of their own. Each cell
+is then split into leaves, and searched, in a task.
 """
 
 import math
@@ -12,18 +13,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermowatch.operators.joins import lookup
 from thermowatch.sources.scratch import materialize
 
 TREES = 8
 LEAF_POINTS = 256
 SAMPLE_PER_CELL = 16
-MAX_TOP_DEPTH = 13
+TOP_DEPTH = 13
+DEPTH_PER_PASS = 6
+CELL_POINTS = 16_384
 
 # Each vector gets one more, tiny coordinate from its id, so that even equal vectors can be halved.
 _TIE_BREAK = 1e-6
+_ROUTED = "id bigint, vector array<double>, tree bigint, cell bigint"
 
 
 def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -58,29 +63,63 @@ def _sample(points: DataFrame, size: int, total: int) -> np.ndarray:
     return _matrix(points.where(lot < 8 * size).orderBy(lot, "id").limit(size).toArrow()["vector"])
 
 
-def _route_to_cells(points: DataFrame, count: int) -> DataFrame:
+def _descend(vectors: np.ndarray, directions: np.ndarray, medians: np.ndarray) -> np.ndarray:
+    """The last node of a full tree that each vector reaches."""
+    node = np.zeros(len(vectors), np.int64)
+    for _ in range(len(medians).bit_length()):
+        node = 2 * node + 1 + (np.einsum("ij,ij->i", vectors, directions[node]) > medians[node])
+    return node
+
+
+def _route_to_cells(points: DataFrame, total: int, per_cell: int) -> DataFrame:
     """Repeat each point for every `tree`, with the `cell` it falls into there.
 
     A cell holds at least its share of the sample, so every point meets enough others.
     """
-    total = points.count()
-    per_cell = max(SAMPLE_PER_CELL, count + 1)
     cells = max(total / max(LEAF_POINTS, 2 * per_cell), 1)
-    depth = min(math.ceil(math.log2(cells)), MAX_TOP_DEPTH)
+    depth = min(math.ceil(math.log2(cells)), TOP_DEPTH)
     sample = _sample(points, per_cell * 2**depth, total) if depth else np.empty(0)
     tops = points.sparkSession.sparkContext.broadcast([_grow_top(sample, depth, seed) for seed in range(TREES)])
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = _matrix(batch["vector"])
-            for tree, (directions, medians) in enumerate(tops.value):
-                node = np.zeros(len(vectors), np.int64)
-                for _ in range(depth):
-                    node = 2 * node + 1 + (np.einsum("ij,ij->i", vectors, directions[node]) > medians[node])
+            for tree, top in enumerate(tops.value):
+                node = _descend(vectors, *top)
                 place = {"tree": np.full_like(node, tree), "cell": node}
                 yield pa.record_batch({"id": batch["id"], "vector": batch["vector"], **place})
 
-    return points.mapInArrow(route, "id bigint, vector array<double>, tree bigint, cell bigint")
+    return points.mapInArrow(route, _ROUTED)
+
+
+def _divide_large_cells(routed: DataFrame, per_cell: int, pass_no: int = 1) -> DataFrame:
+    """Divide cells until none has over `CELL_POINTS` points.
+
+    A large cell is dealt into shares. Each share gets the same sample of the cell, grows the same
+    subtree from it, and sends its own points down.
+    """
+    keys, routed = ["tree", "cell"], materialize(routed)
+    large = materialize(routed.groupBy(keys).count().where(F.col("count") > max(CELL_POINTS, 2 * per_cell)))
+    if large.isEmpty():
+        return routed
+
+    def divide(share: pa.Table, sample: pa.Table) -> pa.Table:
+        depth = min((len(sample) // per_cell).bit_length() - 1, DEPTH_PER_PASS)
+        subtree = _grow_top(_matrix(sample.sort_by("id")["vector"]), depth, sample["tree"][0].as_py() + TREES * pass_no)
+        node = _descend(_matrix(share["vector"]), *subtree) if len(share) else []
+        return share.drop_columns("share").append_column("node", pa.array(node, pa.int64()))
+
+    def members(share: Column) -> DataFrame:
+        return lookup(routed, large, *keys).where(F.col("count").isNotNull()).withColumn("share", share)
+
+    shares, columns = F.ceil(F.col("count") / CELL_POINTS), [*routed.columns, "share"]
+    drawn = F.pmod(F.xxhash64("id", F.lit(pass_no)), F.col("count")) < 2 * per_cell * 2**DEPTH_PER_PASS
+    dealt = members(F.pmod(F.xxhash64("id"), shares)).select(columns)
+    samples = materialize(members(F.explode(F.when(drawn, F.sequence(F.lit(0), shares - 1)))).select(columns))
+    paired = dealt.groupBy(*keys, "share").cogroup(samples.groupBy(*keys, "share"))
+    divided = paired.applyInArrow(divide, f"{_ROUTED}, node bigint").withColumn("cell", F.xxhash64("cell", "node"))
+    others = lookup(routed, large, *keys).where(F.col("count").isNull()).select(routed.columns)
+    return _divide_large_cells(others.union(divided.drop("node")), per_cell, pass_no + 1)
 
 
 def _search_cell(cell: pa.Table, count: int) -> pa.Table:
@@ -111,10 +150,11 @@ def nearest_neighbours(rows: DataFrame, key: str, vector: str, count: int) -> Da
     """For each whole-numbered `key`, `count` near others: `place`, `neighbour_id` and the true Euclidean `distance`."""
     tie_break = F.xxhash64(key) / 2.0**63 * _TIE_BREAK
     points = materialize(rows.select(F.col(key).alias("id"), F.array_append(vector, tie_break).alias("vector")))
-    candidates = (
-        _route_to_cells(points, count)
-        .groupBy("tree", "cell")
-        .applyInArrow(lambda cell: _search_cell(cell, count), "id bigint, neighbour_id bigint, distance double")
+    total, per_cell = points.count(), max(SAMPLE_PER_CELL, count + 1)
+    routed = _route_to_cells(points, total, per_cell)
+    cells = (_divide_large_cells(routed, per_cell) if total > CELL_POINTS else routed).groupBy("tree", "cell")
+    candidates = cells.applyInArrow(
+        lambda cell: _search_cell(cell, count), "id bigint, neighbour_id bigint, distance double"
     )
     place = F.dense_rank().over(Window.partitionBy("id").orderBy("distance", "neighbour_id"))
     best = candidates.withColumn("place", place).where(F.col("place") <= count).distinct()
