@@ -45,6 +45,20 @@ def test_an_unquoted_number_may_overflow(spark):
     assert_parsed_as(spark, cases)
 
 
+def test_an_unquoted_device_id_keeps_its_own_text(spark):
+    names = ["1.50", "1.5", "1e3", "-0", "7" * 1500]
+    cases = [(message().replace(b'"d"', name.encode()), ("accepted", name, NEW_YEAR, 38.5)) for name in names]
+    escaped = (message().replace(b'Id": "d"', b'\\u0049d" :2.0'), ("accepted", "2.0", NEW_YEAR, 38.5))
+    quoting = (message(deviceId='"deviceId": 1.0'), ("accepted", '"deviceId": 1.0', NEW_YEAR, 38.5))
+    assert_parsed_as(spark, [*cases, escaped, quoting, (message().replace(b'"d"', b"01"), ("bad_json",))])
+
+
+def test_other_fields_may_be_of_any_depth_and_length(spark):
+    extras = [b"[" * 1200 + b"]" * 1200, b'{"a":' * 5000 + b"1" + b"}" * 5000, b"9" * 1500, b"0." + b"1" * 1500]
+    cases = [(message()[:-1] + b', "x": ' + extra + b"}", ("accepted", "d", NEW_YEAR, 38.5)) for extra in extras]
+    assert_parsed_as(spark, [*cases, (message()[:-1] + b', "x": ' + b"[" * 1200 + b"}", ("bad_json",))])
+
+
 def test_unreadable_temperatures(spark):
     unreadable = ["", "1d", "1f", "1_0", "38,5", "0x10", "38.5C", "38.5\n", "--1", "e5", "\u0663", True, [1], {}, None]
     assert_parsed_as(spark, [(message(sensor1Value=text), ("bad_temperature",)) for text in unreadable])

@@ -5,6 +5,7 @@ the text is checked first.
 """
 
 import math
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,14 @@ _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 DATE_AND_TIME = rf"(?!0000)\d{{4}}-\d\d-\d\dT{_HOUR_AND_MINUTE}:[0-5]\d"
 
 _JSON_SPACE = " \t\r\n"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_damaged",
+    # Fields that are not asked for are skipped, however deep or long they are.
+    "maxNestingDepth": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
 }
 
 
@@ -50,6 +55,13 @@ def parse_time(text: Column) -> Column:
     return F.when(readable, clock_seconds(text) - F.when(sign == "+", offset).when(sign == "-", -offset).otherwise(0))
 
 
+def _with_numbers_quoted(text: Column, names: Iterable[str]) -> Column:
+    """Put the numbers of the named fields in quotes. from_json would rewrite them, 1.50 as 1.5 and 1e3 as 1000.0."""
+    spellings = ("".join(rf"(?:{re.escape(letter)}|\\u(?i:{ord(letter):04x}))" for letter in name) for name in names)
+    space = f"[{_JSON_SPACE}]*+"
+    return F.regexp_replace(text, f'("(?:{"|".join(spellings)})"{space}:{space})({_JSON_NUMBER})', '$1"$2"')
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
     """Add the struct `name` with the chosen fields of one strict JSON object, as text.
 
@@ -69,5 +81,6 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[s
     parsed = F.col(name)
     is_whole = parsed["_damaged"].isNull() & (parsed["_seal"] == seal)
     is_empty = matches(text, rf"[{_JSON_SPACE}]*\{{[{_JSON_SPACE}]*\}}[{_JSON_SPACE}]*")
-    unchecked = rows.withColumn(name, F.from_json(sealed, schema(fields), _STRICT_JSON).cast(schema(fields.values())))
+    values = F.from_json(_with_numbers_quoted(sealed, fields), schema(fields), _STRICT_JSON)
+    unchecked = rows.withColumn(name, values.cast(schema(fields.values())))
     return unchecked.withColumn(name, F.when(is_whole | is_empty, parsed))
