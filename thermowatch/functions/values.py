@@ -25,6 +25,11 @@ def is_plausible(temperature: Column) -> Column:
     return temperature.between(PROBE_MIN, PROBE_MAX)
 
 
+def is_sound(temperature: Column) -> Column:
+    """Whether the temperature is plausible, and not what a probe sends after a reset."""
+    return is_plausible(temperature) & (temperature != PROBE_RESET)
+
+
 def zero_if_constant(statistic: Column, values: str) -> Column:
     """An aggregate such as a spread or slope, without the rounding noise that it has when all values are equal."""
     return F.when(statistic.isNotNull() & (F.min(values) == F.max(values)), 0.0).otherwise(statistic)

@@ -15,11 +15,16 @@ FIT_SETTINGS = ("fit_below", "heat_capacity", "heat_loss", "heater_power")
 WINDOW_SETTINGS = (*BAND_SETTINGS, *FIT_SETTINGS)
 
 
+def is_valid(name: str, value: Column | None = None) -> Column:
+    """Whether a hand-typed setting is finite and, setpoint aside, above zero; null if it is missing."""
+    value = F.col(name) if value is None else value
+    return is_finite(value) if name == "setpoint" else is_finite(value) & (value > 0)
+
+
 def usable(name: str, settings: Settings = DEFAULTS, value: Column | None = None) -> Column:
-    """A hand-typed setting, or the fleet's where it is missing, not finite or (setpoint aside) not above zero."""
+    """A hand-typed setting, or the fleet's where it is missing or not valid."""
     value = F.col(name) if value is None else value
-    valid = is_finite(value) if name == "setpoint" else is_finite(value) & (value > 0)
-    return F.when(valid, value).otherwise(float(getattr(settings, name))).alias(name)
+    return F.when(is_valid(name, value), value).otherwise(float(getattr(settings, name))).alias(name)
 
 
 def with_profiles(

@@ -46,6 +46,11 @@ def assign_windows(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
+def assign_open_windows(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Like `assign_windows`, but only to the windows that had not ended at the reading's `published_at`."""
+    return assign_windows(readings, settings).where(F.unix_seconds("published_at") < F.col("window_end"))
+
+
 def windows_ended_by(moment: Column, settings: Settings = DEFAULTS) -> Column:
     """How many of the windows that hold a reading's `t` end at or before `moment`."""
     length, slide = settings.window_seconds, settings.slide_seconds
@@ -76,28 +81,39 @@ def merged_sums() -> dict[str, Column]:
 
 
 def sum_windows(assigned: DataFrame, detector: Detector, settings: Settings, carry: Sequence[str] = ()) -> DataFrame:
-    """Reduce assigned readings to `t0`, `SUMS` and their `anchor`, per window and value of the `carry` columns."""
-    keys = [*WINDOW_KEYS, *carry]
-    if detector.fastest_rate * settings.window_seconds > MAX_TIME_CONSTANTS:
-        return _sum_from_first_reading(assigned, detector, settings, keys)
-    sums = assigned.groupBy(*keys).agg(*named(reading_sums(detector, settings)))
-    return sums.withColumn("anchor", F.col("window_start"))
+    """Reduce assigned readings to `t0`, `SUMS` and their `anchor`, per window and value of the `carry` columns.
 
+    The curve of a mistyped profile can underflow before a window's first reading. The readings of
+    just those devices go the slower way, through `list_seconds`.
+    """
 
-def _sum_from_first_reading(assigned: DataFrame, detector: Detector, settings: Settings, keys: list[str]) -> DataFrame:
-    """The slower way, for a mistyped profile whose curve would underflow before a window's first reading.
+    def from_window_start(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*WINDOW_KEYS, *carry).agg(*named(reading_sums(detector, settings)))
+        return sums.withColumn("anchor", F.col("window_start"))
 
-    The curve is anchored at that reading instead, which takes a list of one entry per second.
-    """
+    if detector.fastest_rate * settings.window_seconds <= MAX_TIME_CONSTANTS:
+        return from_window_start(assigned)
+    underflows = detector.heat_loss / detector.heat_capacity * settings.window_seconds > MAX_TIME_CONSTANTS
+    listed = sum_seconds(list_seconds(assigned.where(underflows), settings, carry), detector, settings)
+    return from_window_start(assigned.where(~underflows)).unionByName(listed)
+
+
+def list_seconds(assigned: DataFrame, settings: Settings, carry: Sequence[str] = ()) -> DataFrame:
+    """Reduce assigned readings to a form that suits any profile: per window, one entry in `seconds` per second."""
+    keys = [*WINDOW_KEYS, *carry]
     excess = F.col("temperature") - round(settings.setpoint)
     plain = {"n": F.count("*"), "sum_temp": F.sum("temperature"), "sum_excess_sq": F.sum(excess * excess)}
     seconds = assigned.groupBy(*keys, "t").agg(*named(plain), F.sum(excess).alias("excess"))
-    windows = seconds.groupBy(*keys).agg(
+    return seconds.groupBy(*keys).agg(
         F.min("t").alias("t0"),
         *(F.sum(name).alias(name) for name in plain),
         F.collect_list(F.struct("t", "n", "excess")).alias("seconds"),
     )
 
+
+def sum_seconds(windows: DataFrame, detector: Detector, settings: Settings) -> DataFrame:
+    """Complete the `SUMS` of `list_seconds`, with the curve anchored at each window's first reading."""
+
     def total(weight: str, power: int) -> Column:
         return F.aggregate(
             "seconds",
