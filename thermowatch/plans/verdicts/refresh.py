@@ -1,19 +1,21 @@
 """A stored verdict table kept up to date by daily loads.
 
-Each window is stored with its sums, even while it has too few readings to be judged. A load adds
-its own readings' sums to the windows they reach, so late readings never cause older ones to be reread.
+A window is stored with one row of sums for each day of arrival that reached it, even while it has too
+few readings to be judged. A load replaces its own day's rows. So late readings never cause older
+ones to be reread, and a day that was still filling can simply be loaded again.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, utc_day
 from thermowatch.functions.detector import Detector
 from thermowatch.functions.values import named
+from thermowatch.operators.blocks import so_far
 from thermowatch.operators.readings import measured
-from thermowatch.operators.windows import SUMS, WINDOW_KEYS, assign_windows, reading_sums, status_of_sums
+from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, merged_sums, reading_sums, status_of_sums
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.files import Location
 from thermowatch.sources.scratch import scratch_folder
@@ -21,9 +23,9 @@ from thermowatch.sources.stored import StoredTable
 from thermowatch.sources.tables import read_table
 
 _SCHEMA = (
-    "device_id string, window_start bigint, t0 bigint, n bigint, sum_temp double, sum_excess_sq double, "
-    "sum_heat double, sum_heat_sq double, sum_excess_heat double, status string, "
-    "first_load date, first_status string, last_load date, utc_day date"
+    "device_id string, window_start bigint, load date, added struct<t0 bigint, n bigint, sum_temp double, "
+    "sum_excess_sq double, sum_heat double, sum_heat_sq double, sum_excess_heat double>, "
+    "n bigint, status string, first_load date, first_status string, is_current boolean, utc_day date"
 )
 
 
@@ -40,43 +42,42 @@ class VerdictStore:
         self._status = status_of_sums(detector, settings)
 
     def catch_up(self, readings: DataFrame, before: date) -> None:
-        """Load each UTC day of arrival `before` the given one that is not yet recorded, oldest first."""
-        days = readings.select(utc_day(F.unix_seconds("received_at"))).distinct().collect()
-        for (day,) in sorted(days):
+        """Load each UTC day of arrival `before` the given one, oldest first, unless all its rows are recorded."""
+        days = readings.groupBy(utc_day(F.unix_seconds("received_at"))).count().collect()
+        for day, rows in sorted(days):
             record = Location(self._spark, f"{self._output}/finished_loads/{day}")
-            if day < before and not record.exists():
+            if day < before and record.read() != str(rows):
                 self.load(readings, day)
-                record.write("")
+                record.write(str(rows))
 
     def load(self, readings: DataFrame, day: date) -> None:
-        """Add the readings that arrived on `day`. Windows that already hold this load are left alone."""
+        """Store the readings that arrived on `day`, in place of what an earlier load of that day stored."""
         midnight = (day - date(1970, 1, 1)).days * DAY
         start, end = (F.timestamp_seconds(F.lit(second)) for second in (midnight, midnight + DAY))
         arrived = measured(readings.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
         windows = assign_windows(arrived, self._settings).groupBy(*WINDOW_KEYS).agg(self._sums.alias("added"))
-        additions = windows.withColumn("utc_day", utc_day("window_start"))
-        self._table.merge(additions, lambda stored, new: self._top_up(stored, new, F.lit(day)))
+        additions = windows.withColumns({"load": F.lit(day), "utc_day": utc_day("window_start")})
+        self._table.merge(additions, lambda stored, new: self._top_up(stored.where(F.col("load") != day), new))
 
-    def _top_up(self, stored: DataFrame, additions: DataFrame, load: Column) -> DataFrame:
-        added, status = F.col("added"), F.col("status")
-        totals = {name: F.coalesce(F.col(name) + added[name], name, added[name]) for name in SUMS}
-        history = {
-            "first_load": F.coalesce("first_load", F.when(status.isNotNull(), load)),
-            "first_status": F.coalesce("first_status", status),
-            "last_load": F.when(added.isNotNull(), load).otherwise(F.col("last_load")),
-        }
+    def _top_up(self, stored: DataFrame, additions: DataFrame) -> DataFrame:
+        """Each row gets the window's state after its load. Only rows from a new one on are judged again."""
+        loads, status = Window.partitionBy(*WINDOW_KEYS).orderBy("load"), F.col("status")
+        rows = stored.unionByName(additions, allowMissingColumns=True)
+        is_touched = F.max(F.col("is_current").isNull()).over(so_far(loads))
+        totals = {name: total.over(so_far(loads)) for name, total in merged_sums().items()}
+        first = F.min(F.when(status.isNotNull(), F.struct("load", status))).over(so_far(loads))
         return (
-            stored.join(additions, [*WINDOW_KEYS, "utc_day"], "full")
-            .withColumn("added", F.when(F.col("last_load").isNull() | (F.col("last_load") < load), added))
-            .withColumns({**totals, "t0": F.least("t0", added["t0"])})
-            .withColumn("status", F.when(added.isNotNull(), self._status).otherwise(status))
-            .withColumns(history)
+            rows.select(*rows.drop("n").columns, "added.*")
+            .withColumns({**totals, "is_touched": is_touched, "is_current": F.lead("load").over(loads).isNull()})
+            .withColumn("status", F.when(F.col("is_touched"), self._status).otherwise(status))
+            .withColumns({"first_load": first["load"], "first_status": first["status"]})
         )
 
     def verdicts(self) -> DataFrame:
         """The judged windows, with the load and status that first judged each and the load that last added to it."""
-        judged = self._table.read().where(F.col("status").isNotNull())
-        return judged.select(*WINDOW_KEYS, "n", "status", "first_load", "first_status", "last_load")
+        judged = self._table.read().where(F.col("is_current") & F.col("status").isNotNull())
+        last_load = F.col("load").alias("last_load")
+        return judged.select(*WINDOW_KEYS, "n", "status", "first_load", "first_status", last_load)
 
 
 def refresh_verdicts(
@@ -88,7 +89,7 @@ def refresh_verdicts(
 ) -> DataFrame:
     """Bring the stored verdict table up to date day by day, correcting the windows that late readings reach.
 
-    A day is loaded only once. While readings are still arriving, give today's date as `before_day`.
+    A day is loaded again whenever it has gained readings. Days from `before_day` on are left for later.
     """
     store = VerdictStore(spark, output or scratch_folder(spark), settings)
     store.catch_up(read_table(spark, data_dir, "readings"), date.fromisoformat(before_day))
