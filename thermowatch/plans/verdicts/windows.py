@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.functions.clock import period_no, period_start, utc_day
-from thermowatch.operators.blocks import BLOCK, axis_blocks, in_block
+from thermowatch.functions.clock import utc_day
 from thermowatch.operators.windows import WINDOW_KEYS, assign_windows
 from thermowatch.plans.inputs import judged_windows, measured_history, profiled_windows
 from thermowatch.settings import DEFAULTS, Settings
 
-_WINDOWS_PER_BLOCK = 12
-
 
 def window_verdicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Label every window of stored history as Stable, Unstable (switched off) or Other."""
@@ -27,34 +24,15 @@ def profiled_verdicts(spark: SparkSession, data_dir: str, settings: Settings = D
 def window_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the evidence behind each verdict: the window's elapsed times and temperatures, in order.
 
-    This is the one job that gathers a window's readings, since they are its result. Each is
-    gathered and sorted once, into the pane of one slide that holds it, and a window is put
-    together at its first pane from those that follow.
+    This is the one job that gathers a window's readings, since they are its result. No step
+    gathers more than one window, so a busy name is spread over as many tasks as it has windows.
     """
-    length, slide = settings.window_seconds, settings.slide_seconds
-    width = _WINDOWS_PER_BLOCK * length
-    panes = (
-        measured_history(spark, data_dir)
-        .groupBy("device_id", period_start("t", slide).alias("pane"))
-        .agg(F.sort_array(F.collect_list(F.struct("t", "reading_id", "temperature"))).alias("readings"))
-        .select("device_id", "pane", "readings.t", "readings.temperature")
-    )
-    pane, t0, order = F.col("pane"), F.col("t0"), in_block(["device_id"], "pane")
-    ahead = {
-        name: F.flatten(F.collect_list(name).over(order.rangeBetween(0, length - 1))) for name in ("t", "temperature")
-    }
-    first_start = F.greatest(F.lag(pane).over(order), period_start(pane - length, slide)) + slide
-    windows = (
-        axis_blocks(panes, "pane", width, after=length - 1)
-        .withColumns({**ahead, "t0": F.col("t")[0], "first_start": first_start})
-        .withColumn("elapsed", F.transform("t", lambda t: t - t0))
-        .withColumn("window_start", F.explode(F.sequence("first_start", pane, F.lit(slide))))
-        .where(period_no("window_start", width) == F.col(BLOCK))
-        .withColumn("elapsed", F.filter("elapsed", lambda elapsed: t0 + elapsed < F.col("window_start") + length))
-    )
-    enough = F.get("t", settings.min_readings - 1) < F.col("window_start") + length
-    temperatures = F.slice("temperature", 1, F.size("elapsed")).alias("temperatures")
-    return windows.where(enough).select(*WINDOW_KEYS, "t0", "elapsed", temperatures)
+    readings = measured_history(spark, data_dir).select("device_id", "t", "reading_id", "temperature")
+    in_order = F.sort_array(F.collect_list(F.struct("t", "reading_id", "temperature"))).alias("readings")
+    windows = assign_windows(readings, settings).groupBy(*WINDOW_KEYS).agg(in_order)
+    judged = windows.where(F.size("readings") >= settings.min_readings).withColumn("t0", F.col("readings")[0]["t"])
+    elapsed = F.transform("readings.t", lambda t: t - F.col("t0")).alias("elapsed")
+    return judged.select(*WINDOW_KEYS, "t0", elapsed, F.col("readings.temperature").alias("temperatures"))
 
 
 def window_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
