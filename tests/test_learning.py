@@ -156,12 +156,12 @@ def test_logged_switch_offs_are_unpowered_and_open_doors_are_not(spark, large_sa
     assert max(unpowered["door_open"], unpowered["door_ajar"]) < 0.25
 
 
-def _thermostat(strength: float, unplugged_at: int) -> tuple[list[tuple], list[bool]]:
+def _thermostat(strength: float, unplugged_at: int, level: float = 38.2) -> tuple[list[tuple], list[bool]]:
     """A chamber whose heater has `strength` times the power that it needs: its readings, and when it heats."""
-    temperature, heating, points, history = 38.2, False, [], []
+    temperature, heating, points, history = level, False, [], []
     for t in range(8 * 3600):
-        heating = t < unplugged_at and temperature < (38.6 if heating else 37.8)
-        temperature += (heating * strength * 3.96 - 3.96 - 0.239 * (temperature - 38.2)) / 1125.6
+        heating = t < unplugged_at and temperature < level + (0.4 if heating else -0.4)
+        temperature += (heating * strength * 3.96 - 3.96 - 0.239 * (temperature - level)) / 1125.6
         history.append(heating)
         if t % 30 == 0:
             points.append((MIDNIGHT + t, round(temperature * 16) / 16))
@@ -170,9 +170,12 @@ def _thermostat(strength: float, unplugged_at: int) -> tuple[list[tuple], list[b
 
 def test_duty_cycles_of_simulated_thermostats(spark, tmp_path: Path):
     chambers = {f"d{strength}": _thermostat(strength, 6 * 3600) for strength in (1.6, 2.0, 2.5)}
-    tables = write_tables(tmp_path, readings=readings_of(*((name, points) for name, (points, _) in chambers.items())))
-    days = learn_heater_states(spark, tables).collect()
-    assert len(days) == len(chambers)
+    chambers["cooler, without a profile"] = _thermostat(2.2, 6 * 3600, level=36.5)
+    room = ("room sensor", [(MIDNIGHT + t, 85.0 if t == 600 else 22 + t % 7 / 8) for t in range(0, 8 * 3600, 60)])
+    readings = readings_of(room, *((name, points) for name, (points, _) in chambers.items()))
+    days = learn_heater_states(spark, write_tables(tmp_path / "in", readings=readings), output=str(tmp_path)).collect()
+    assert sorted(day.device_id for day in days) == sorted(chambers)
+    assert json.loads((tmp_path / "heater_model.json").read_text())["settled"]
     for day in days:
         assert day.duty_cycle == pytest.approx(np.mean(chambers[day.device_id][1]), abs=0.08)
         assert day.minutes_unpowered == pytest.approx(120, abs=6)

@@ -1,5 +1,7 @@
 """Sort the fleet into a few kinds of thermal behaviour."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,8 @@ from thermowatch.plans.inputs import clean_history
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 MIN_READINGS = 30
 FEATURES = ["mean_temp", "sd_temp", "mean_step", "in_band_share"]
 
@@ -56,4 +60,6 @@ def cluster_devices(spark: SparkSession, data_dir: str, settings: Settings = DEF
         if models[-1].summary.trainingCost <= GOOD_ENOUGH * variance:
             break
     best = min(models, key=lambda model: model.summary.trainingCost)
+    if (left := best.summary.trainingCost / variance) > GOOD_ENOUGH:
+        log.warning("the best of %d starts leaves %.0f%% of the variance; try more clusters", MAX_STARTS, 100 * left)
     return best.transform(scaled).select(*devices.columns, "cluster_no")

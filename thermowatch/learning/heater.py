@@ -12,12 +12,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, MINUTE, utc_day
 from thermowatch.functions.detector import Detector
 from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, in_block
+from thermowatch.operators.joins import lookup
 from thermowatch.operators.profiles import WINDOW_SETTINGS, with_profiles
 from thermowatch.plans.history.series import resample_minutes
 from thermowatch.settings import DEFAULTS, Settings
@@ -56,6 +57,10 @@ _POSSIBLE = np.where(np.outer(_ALL.below_band & (_ALL.heater == ON), _ALL.heater
 
 MAX_PASSES = 12
 SETTLED_WITHIN = 0.01
+# A heater shows in a temperature held for this long, and this share of the way from room air to the fleet's setpoint.
+_MIN_HELD_MINUTES = 10
+_HEATED_FROM = 1 / 3
+_BINS_PER_SIDE = 4
 _MAX_POWER = 5.0
 _MIN_DEVIATION = 0.05
 _STRAY_DENSITY = 1e-6
@@ -77,13 +82,37 @@ def _first_guess() -> HeaterModel:
     return HeaterModel(_normalised(_POSSIBLE + 20 * np.eye(len(_STATES))), _ALL.mean, _ALL.deviation)
 
 
+def _held_levels(minutes: DataFrame, settings: Settings) -> DataFrame:
+    """The `level` that each device's thermostat holds: the middle of the band in which it spent most minutes.
+
+    A device that never holds a temperature well above room air shows no sign of a heater, and gets no row.
+    """
+    temperature, fleet = F.col("temperature"), Detector.fixed(settings)
+    warm = minutes.where(temperature > fleet.setpoint - (1 - _HEATED_FROM) * fleet.full_drop)
+    bins = warm.groupBy("device_id", F.floor(temperature / settings.tolerance * _BINS_PER_SIDE).alias("bin"))
+    band = Window.partitionBy("device_id").orderBy("bin").rangeBetween(-_BINS_PER_SIDE, _BINS_PER_SIDE)
+    spent = F.sum("minutes").over(band)
+    return (
+        bins.agg(F.count("*").alias("minutes"), F.sum(temperature).alias("total"))
+        .select("device_id", spent.alias("spent"), (F.sum("total").over(band) / spent).alias("level"))
+        .where(F.col("spent") >= _MIN_HELD_MINUTES)
+        .groupBy("device_id")
+        .agg(F.max(F.struct("spent", "level"))["level"].alias("level"))
+    )
+
+
 def _device_days(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Per device and day, the list of its at most 1,440 `minutes` with implied `power` and whether it was `cold`."""
     profiles = read_table(spark, data_dir, "device_profiles")
     detector, minute, temperature = Detector.per_row(), F.col("minute_t"), F.col("temperature")
     order = in_block(["device_id"], minute)
     reached = F.when(F.lead(minute).over(order) == minute + MINUTE, F.lead(temperature).over(order))
-    steps = axis_blocks(resample_minutes(spark, data_dir), "minute_t", DAY, after=MINUTE).withColumn("reached", reached)
+    minutes = materialize(resample_minutes(spark, data_dir).select("device_id", minute, temperature))
+    steps = axis_blocks(minutes, "minute_t", DAY, after=MINUTE).withColumn("reached", reached)
+    # Many incubators run away from their profile's setpoint, or have none. Then the level they hold takes its place.
+    setpoint = F.when(F.abs(F.col("level") - detector.setpoint) < detector.tolerance / 2, detector.setpoint)
+    heated = with_profiles(_held_levels(minutes, settings), profiles, settings, WINDOW_SETTINGS, one_pass=True)
+    heated = materialize(heated.withColumn("setpoint", setpoint.otherwise(F.col("level"))))
 
     above_rest = temperature - detector.setpoint + detector.full_drop
     gain = F.try_divide(F.col("reached") - temperature, detector.heat_lost(MINUTE))
@@ -93,7 +122,8 @@ def _device_days(spark: SparkSession, data_dir: str, settings: Settings) -> Data
     entry = F.struct(minute, power.alias("power"), detector.too_low(temperature).alias("cold"))
     complete = steps.where(F.col(OWN) & F.col("reached").isNotNull())
     return (
-        with_profiles(complete, profiles, settings, WINDOW_SETTINGS, one_pass=True)
+        lookup(complete, heated, "device_id", one_pass=True)
+        .where(F.col("level").isNotNull())
         .groupBy("device_id", BLOCK)
         .agg(F.sort_array(F.collect_list(entry)).alias("minutes"))
     )
@@ -140,13 +170,14 @@ def _improved(days: DataFrame, model: HeaterModel) -> HeaterModel:
     return HeaterModel(_normalised(moves * _POSSIBLE + _NEVER), power / minutes, np.sqrt(variances))
 
 
-def _fit(days: DataFrame) -> HeaterModel:
+def _fit(days: DataFrame) -> tuple[HeaterModel, dict]:
+    """The model, with the number of `passes` that it took and whether it `settled` in them."""
     model = _first_guess()
-    for _ in range(MAX_PASSES):
+    for passes in range(1, MAX_PASSES + 1):
         previous, model = model, _improved(days, model)
         if np.abs(model.means - previous.means).max() < SETTLED_WITHIN:
-            break
-    return model
+            return model, {"passes": passes, "settled": True}
+    return model, {"passes": MAX_PASSES, "settled": False}
 
 
 def _decode(days: DataFrame, model: HeaterModel) -> DataFrame:
@@ -169,14 +200,15 @@ def learn_heater_states(
     """Give each device's minutes per day with the heater on, resting and without power, and its duty cycle.
 
     The duty cycle is the share of powered time that the heater is on. `output` receives the state
-    of every minute as `heater_states`, and the fitted model as `heater_model.json`. Every device is
-    taken to have a heater, so the rows of room sensors mean nothing.
+    of every minute as `heater_states`, and the fitted model as `heater_model.json`, which also says
+    whether fitting settled. Devices with no sign of a heater, such as room sensors, get no rows.
     """
     output = output or scratch_folder(spark)
     days = materialize(_device_days(spark, data_dir, settings))
-    model = _fit(days)
+    model, fitting = _fit(days)
     minutes = write_table(_decode(days, model), output, "heater_states")
-    write_figures(spark, {name: values.tolist() for name, values in model._asdict().items()}, output, "heater_model")
+    parameters = {name: values.tolist() for name, values in model._asdict().items()}
+    write_figures(spark, parameters | fitting, output, "heater_model")
 
     spent = {state: F.count_if(F.col("state") == state) for state in (ON, RESTING, UNPOWERED)}
     return minutes.groupBy("device_id", utc_day("minute_t").alias("utc_day")).agg(
