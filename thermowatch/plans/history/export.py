@@ -1,11 +1,14 @@
 """Stored history as CSV traces that the replay can read."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import iso_time, utc_day
 from thermowatch.operators.traces import TRACE_HEADER, data_rows, parse_traces
 from thermowatch.plans.inputs import clean_history
+from thermowatch.sources.files import Location
 from thermowatch.sources.scratch import cached, scratch_folder
 from thermowatch.sources.stored import claim, write_table
 from thermowatch.sources.trace_folder import ENDING, read_trace_folder, write_trace_folder
@@ -14,12 +17,14 @@ from thermowatch.sources.trace_folder import ENDING, read_trace_folder, write_tr
 def export_traces(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one CSV trace per device and UTC day, and return figures taken from the files as read back.
 
-    The files go to `traces`. Device names can be too long or unsafe for a file name, so a digest
-    stands in for them, and the table `manifest` says which file is whose. A file has at most one
-    line per second of its day.
+    Every run fills a new folder, `traces/1`, `traces/2` and so on, with a subfolder per day, so no
+    file of an earlier export can be taken for part of this one. Device names can be too long or
+    unsafe for a file name, so a digest stands in for them, and the table `manifest` says which file
+    of the latest export is whose. A file has at most one line per second of its day.
     """
     output = output or scratch_folder(spark)
-    folder = claim(spark, f"{output}/traces")
+    exports = claim(spark, f"{output}/traces")
+    folder = next(f"{exports}/{run}" for run in count(1) if not Location(spark, f"{exports}/{run}").exists())
     line = F.concat(iso_time("t"), F.lit(","), F.col("temperature").cast("string"), F.lit("\n"))
     # Lines begin with their time, so sorting them as text puts the oldest first.
     text = F.concat(F.lit(f"{TRACE_HEADER}\n"), F.array_join(F.sort_array(F.collect_list("line")), ""))
@@ -30,7 +35,7 @@ def export_traces(spark: SparkSession, data_dir: str, output: str | None = None)
         .withColumn("line", line)
         .groupBy("device_id", "utc_day")
         .agg(text.alias("csv_text"))
-        .withColumn("trace_id", F.concat_ws("_", F.col("utc_day").cast("string"), F.sha2("device_id", 256)))
+        .withColumn("trace_id", F.concat_ws("/", F.col("utc_day").cast("string"), F.sha2("device_id", 256)))
     )
     with cached(files):
         write_trace_folder(files, folder)

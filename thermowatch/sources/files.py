@@ -19,6 +19,10 @@ class Location:
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
+    def arrow_uri(self) -> str:
+        """The URI under which pyarrow's file systems know the path."""
+        return self.uri().replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -33,6 +37,14 @@ class Location:
         with closing(self._system.create(self._path, True)) as stream:
             stream.write(text.encode())
 
+    def publish(self, text: str) -> None:
+        """Write a new small file so that whoever watches its folder sees all of it or nothing."""
+        draft = self._path.getParent().suffix(f"/.{uuid.uuid4().hex}")
+        with closing(self._system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not self._system.rename(draft, self._path):
+            raise OSError(f"{self.uri()} could not be written")
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -52,12 +64,14 @@ def write_named_files(files: DataFrame, folder: str) -> None:
     """
     target = Location(files.sparkSession, folder)
     target.make_folder()
-    uri = target.uri().replace("s3a://", "s3://", 1)
+    uri = target.arrow_uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
         draft = f"{root}/.{uuid.uuid4().hex}"
         for batch in batches:
+            for subfolder in {name.rpartition("/")[0] for name in batch["file_name"].to_pylist()} - {""}:
+                system.create_dir(f"{root}/{subfolder}")
             for name, text in zip(batch["file_name"], batch["text"]):
                 with system.open_output_stream(draft, compression=None) as stream:
                     stream.write(text.as_buffer())

@@ -1,28 +1,62 @@
-"""A folder of CSV traces. A file's name, without its ending, is the trace's id."""
+"""A folder of CSV traces, with any subfolders. A file's path in it, without its ending, is the trace's id."""
+
+import re
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.sources.files import write_named_files
+from thermowatch.sources.files import Location, write_named_files
 
 ENDING = ".csv"
 
+_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_()})
+
+
+def _trace_id(path: Column) -> Column:
+    return F.left(path, F.length(path) - len(ENDING)).alias("trace_id")
 
-def _trace_id(uri: str) -> Column:
-    # In a URI's path a plus sign stands for itself, though url_decode would read it as a space.
-    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.left(name, F.length(name) - len(ENDING)).alias("trace_id")
+
+def _open_folders(batches: Iterator[pa.RecordBatch], uri: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    """Replace each folder among the entries by its empty traces, and by its subfolders unless those are opened too."""
+    system, root = pyarrow.fs.FileSystem.from_uri(uri)
+    for batch in batches:
+        entries = []
+        for entry in batch.to_pylist():
+            if not entry["is_folder"]:
+                entries.append(entry)
+                continue
+            for found in system.get_file_info(pyarrow.fs.FileSelector(root + entry["path"], recursive=recursive)):
+                path = found.path.removeprefix(root)
+                wanted = found.size == 0 and path.endswith(ENDING) if found.is_file else not recursive
+                if wanted and not re.search("/[._]", path):
+                    entries.append({"path": path, "is_folder": not found.is_file})
+        yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+
+
+def _empty_traces(spark: SparkSession, folder: Location) -> DataFrame:
+    """Spark does not scan empty files, and they must not go unnoticed. Executors look for them, folder by folder."""
+    open_folders, schema = partial(_open_folders, uri=folder.arrow_uri()), "path string, is_folder boolean"
+    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
+    entries = top.mapInArrow(partial(open_folders, recursive=False), schema).repartition("path")
+    files = entries.mapInArrow(partial(open_folders, recursive=True), schema)
+    return files.select(_trace_id(F.substr("path", F.lit(2))))
 
 
 def read_trace_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per CSV file: `trace_id` and the whole file as `csv_text`, which is null for an empty file."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{ENDING}")
-    texts = files.select(_trace_id("_metadata.file_path"), F.col("content").cast("string").alias("csv_text"))
-    # Spark lists empty files but does not scan them, and they must not go unnoticed.
-    uris = pa.array([uri for uri in files.inputFiles() if uri.endswith(ENDING)], pa.string())
-    listed = spark.createDataFrame(pa.table({"uri": uris})).select(_trace_id("uri"))
-    return listed.join(texts.hint("merge"), "trace_id", "left")
+    location = Location(spark, folder)
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter=f"*{ENDING}", recursiveFileLookup=True)
+    depth = len(re.split("/+", location.uri().rstrip("/")))
+    inside = F.split("_metadata.file_path", "/+", depth + 1)[depth]
+    # In a URI's path a plus sign stands for itself, though url_decode would read it as a space.
+    trace_id = _trace_id(F.url_decode(F.replace(inside, F.lit("+"), F.lit("%2B"))))
+    texts = files.where(F.col("length") > 0).select(trace_id, F.col("content").cast("string").alias("csv_text"))
+    # Whole files shuffle faster than their lines, and what follows works trace by trace.
+    return texts.unionByName(_empty_traces(spark, location), allowMissingColumns=True).repartition("trace_id")
 
 
 def write_trace_folder(files: DataFrame, folder: str) -> None:
