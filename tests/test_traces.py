@@ -9,13 +9,19 @@ import pytest
 from tests import brute_force
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import DAY, csv_text, iso
+from tests.tables import DAY, csv_text, iso, readings_of, write_tables
 from thermowatch.definitions import definition
 from thermowatch.plans.history.export import export_traces
-from thermowatch.plans.traces.folder import load_trace_folder, replay_trace_folder, report_trace_folder
+from thermowatch.plans.traces.folder import (
+    load_trace_folder,
+    replay_folder_by_manifest,
+    replay_trace_folder,
+    report_trace_folder,
+)
 from thermowatch.plans.traces.shapes import similar_traces, trace_segments
 from thermowatch.settings import DEFAULTS
 from thermowatch.sources.tables import read_table
+from thermowatch.sources.trace_folder import read_trace_folder
 
 
 def trace_folder(root: Path, texts: dict) -> str:
@@ -100,6 +106,41 @@ def test_exported_traces_hold_clean_history_exactly(spark, awkward, tmp_path):
         assert file.mean_temp == pytest.approx(np.mean([value for _, value in points]))
 
 
+def test_a_second_export_holds_just_the_files_of_its_manifest(spark, tmp_path):
+    for names in (["kept", "retired"], ["kept"]):
+        readings = readings_of(*((name, [(0, 38.0)]) for name in names))
+        files = export_traces(spark, write_tables(tmp_path / names[-1], readings=readings), str(tmp_path)).collect()
+    assert [str(path) for path in (tmp_path / "traces" / "2").rglob("*.csv")] == [file.file_path for file in files]
+    assert [Path(file.file_path).parent.name for file in files] == ["1970-01-01"]
+
+
+def test_traces_in_subfolders_are_read_and_empty_ones_noticed(spark, tmp_path):
+    names = {"a": "x", "b/a": "y", "b/c d/a": "", "b/none": "", "_hidden/none": "", "b/.draft": ""}
+    for name, text in names.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / f"{name}.csv").write_text(text)
+    expected = [("a", "x"), ("b/a", "y"), ("b/c d/a", None), ("b/none", None)]
+    assert_same_rows(read_trace_folder(spark, f"{tmp_path}/").toArrow(), expected)
+
+
+def test_a_folder_is_replayed_by_the_profiles_of_its_manifest(spark, awkward, awkward_folder, tmp_path):
+    standing = [read_table(spark, awkward, name) for name in ("trace_files", "device_profiles")]
+    verdicts = replay_folder_by_manifest(spark, awkward_folder, str(tmp_path), *standing)
+    assert_same_rows(verdicts.toArrow(), run_sql(definition("profiled_trace_verdicts"), awkward))
+    report = spark.read.text(str(tmp_path / "profiled_report"))
+    assert report.count() == verdicts.where("verdict <> 'undecided'").count()
+
+
+def test_a_setpoint_for_a_single_trace_wins_over_its_profile(spark, tmp_path):
+    folder = trace_folder(tmp_path, dict.fromkeys([1, 2, 3, 4], csv_text([(60 * row, 36.5) for row in range(5)])))
+    tables = {"trace_files": [(1, "d", None), (2, "d", None)], "device_profiles": [("d", 30.0, *[None] * 6)]}
+    standing = [read_table(spark, write_tables(tmp_path / name, **tables), name) for name in tables]
+    setpoints = spark.createDataFrame([(1, 36.5), (3, 36.5)], "trace_id bigint, setpoint double")
+    verdicts = replay_folder_by_manifest(spark, folder, str(tmp_path / "out"), *standing, setpoints)
+    expected = [("1", 36.5, "normal"), ("2", 30.0, "inconclusive"), ("3", 36.5, "normal"), ("4", 38.2, "inconclusive")]
+    assert_same_rows(verdicts.select("trace_id", "setpoint", "verdict").toArrow(), expected)
+
+
 def _segments(points: list[tuple]) -> list[list[tuple]]:
     values = np.array([value for _, value in points])
     gains = {

@@ -6,8 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.functions.detector import INCONCLUSIVE, NORMAL, TURNED_OFF
+from thermowatch.functions.detector import INCONCLUSIVE, NORMAL, TURNED_OFF, Detector
 from thermowatch.operators.frames import replay_trace_frames, trace_frames
+from thermowatch.operators.profiles import is_valid, with_profiles
 from thermowatch.operators.traces import bad_lines, data_rows, parse_traces
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import cached
@@ -59,13 +60,47 @@ def report_trace_folder(
 
     Undecided frames get no line. With about one reading a minute, a frame's position is given as its minute.
     """
+    return _write_report(replay_trace_folder(spark, folder, output, settings, frames), f"{output}/report")
+
+
+def _write_report(verdicts: DataFrame, path: str) -> DataFrame:
     findings = F.create_map(*(F.lit(text) for pair in _FINDINGS.items() for text in pair))
     line = F.format_string("Trace %s, minute %d: %s", "trace_id", "position", findings[F.col("verdict")])
-    report = (
-        replay_trace_folder(spark, folder, output, settings, frames)
-        .where(F.col("verdict").isin(*_FINDINGS))
-        .select("trace_id", F.col("position").alias("minute_no"), "verdict", line.alias("report_line"))
+    report = verdicts.where(F.col("verdict").isin(*_FINDINGS)).select(
+        "trace_id", F.col("position").alias("minute_no"), "verdict", line.alias("report_line")
     )
     in_order = report.repartition("trace_id").sortWithinPartitions("trace_id", "minute_no")
-    in_order.select("report_line").write.mode("overwrite").text(claim(spark, f"{output}/report"))
+    in_order.select("report_line").write.mode("overwrite").text(claim(verdicts.sparkSession, path))
     return report
+
+
+def replay_folder_by_manifest(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    manifest: DataFrame,
+    profiles: DataFrame,
+    setpoints: DataFrame | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Replay the traces of different incubators in one run, each by the profile of its own device.
+
+    `manifest` gives the `device_id` of each `trace_id`, and `setpoints` a `setpoint` for single
+    traces that wins over the profile's. What is missing or unusable is taken from `settings`.
+    `output` receives the table `profiled_frame_verdicts` and the readable `profiled_report`.
+    """
+    trace_id = F.col("trace_id").cast("string")
+    traces = manifest.select(trace_id, "device_id")
+    if setpoints is None:
+        traces = traces.withColumn("own_setpoint", F.lit(None).cast("double"))
+    else:
+        traces = traces.join(setpoints.select(trace_id, F.col("setpoint").alias("own_setpoint")), "trace_id", "full")
+    own = F.col("own_setpoint")
+    with _validated_rows(spark, folder, output) as rows:
+        profiled = with_profiles(rows.join(traces, "trace_id", "left"), profiles, settings)
+        rows = profiled.withColumn("setpoint", F.when(is_valid("setpoint", own), own).otherwise(F.col("setpoint")))
+        frames = replay_trace_frames(trace_frames(rows, settings), settings, Detector.per_row())
+        columns = ["trace_id", "position", "device_id", "setpoint", "t0", "mean_temp", "onset", "sse", "verdict"]
+        verdicts = write_table(frames.select(columns), output, "profiled_frame_verdicts")
+    _write_report(verdicts, f"{output}/profiled_report")
+    return verdicts
