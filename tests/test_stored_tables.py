@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, run_sql
+from tests.tables import MIDNIGHT, readings_of, write_tables
 from thermowatch.definitions import definition
 from thermowatch.operators.messages import accepted
 from thermowatch.plans.ingest.history import HistoryStore, clean_readings
@@ -114,6 +115,23 @@ def test_daily_loads_resume_and_can_be_repeated(spark, awkward, tmp_path):
     assert_same_rows(store.verdicts().toArrow(), expected)
 
 
+def test_a_day_that_was_still_filling_is_loaded_again(spark, tmp_path):
+    readings = readings_of(("d", [(MIDNIGHT + t, 38.2 - t % 900 / 600) for t in range(-1800, 1800, 30)]))
+    for run, arrived in enumerate((readings[:90:2], readings)):
+        data_dir = write_tables(tmp_path / f"tables{run}", readings=arrived)
+        refreshed = refresh_verdicts(spark, data_dir, output=str(tmp_path))
+    assert_same_rows(refreshed.toArrow(), run_sql(definition("refresh_verdicts"), data_dir))
+    assert refreshed.count() == 62
+
+
+def test_a_merge_may_touch_more_partitions_than_can_be_named(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("thermowatch.sources.stored.MAX_NAMED_PARTITIONS", 1)
+    table = StoredTable(spark, str(tmp_path / "totals"), "key string, total bigint, part int", "part")
+    table.seed(spark.createDataFrame([("a", 1, 0), ("b", 1, 1), ("c", 1, 2)], table.schema))
+    table.merge(spark.createDataFrame([("a", 10, 0), ("d", 10, 2)], table.schema), add)
+    assert_same_rows(table.read().toArrow(), [("a", 11, 0), ("b", 1, 1), ("c", 1, 2), ("d", 10, 2)])
+
+
 def test_cleaning_accounts_for_every_row_and_a_rerun_replaces_the_table(spark, awkward, empty, tmp_path):
     kept = clean_readings(spark, awkward, str(tmp_path)).agg(F.sum("copies")).first()[0]
     reasons = dict(spark.read.parquet(str(tmp_path / "invalid_readings")).groupBy("reason").count().collect())

@@ -63,9 +63,8 @@ def _carry_onsets(windows: DataFrame) -> DataFrame:
     )
 
 
-def judge_from_onset(windows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def _judge_from_onset(windows: DataFrame, detector: Detector, settings: Settings) -> DataFrame:
     """Judge windows anew against their `carried_onset`, if any, and add the `onset` that holds after each."""
-    detector = Detector.fixed(settings)
     origin = F.coalesce("carried_onset", "t0")
     status = F.col("status")
     return (
@@ -75,6 +74,6 @@ def judge_from_onset(windows: DataFrame, settings: Settings = DEFAULTS) -> DataF
     )
 
 
-def track_episodes(windows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def track_episodes(windows: DataFrame, settings: Settings = DEFAULTS, detector: Detector | None = None) -> DataFrame:
     """Judge the result of `classify_windows` with a memory. Only a Stable window clears an onset; gaps do not."""
-    return judge_from_onset(_carry_onsets(windows), settings)
+    return _judge_from_onset(_carry_onsets(windows), detector or Detector.fixed(settings), settings)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from thermowatch.operators.joins import lookup
 from thermowatch.sources.files import Location
 from thermowatch.sources.scratch import cached, scratch_folder
 
@@ -17,6 +18,7 @@ log = logging.getLogger(__name__)
 # Given the stored rows of the partitions that some changes fall in, and the changes, returns rows to store.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+MAX_NAMED_PARTITIONS = 2000
 _MIN_WRITERS_PER_PARTITION = 4
 
 
@@ -96,10 +98,18 @@ class StoredTable:
             _writer(rows, self.partition).parquet(claim(self.spark, self.path))
             self._note("copying").write("")
 
-    def touched_by(self, changes: DataFrame) -> Column:
-        """A filter for the partitions in which the changes fall."""
+    def touched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """The rows of the partitions in which the changes fall.
+
+        Naming those partitions spares reading the others. Wrong clocks can touch any number, so
+        beyond `MAX_NAMED_PARTITIONS` they are joined instead.
+        """
         name = F.col(self.partition).cast("string")
-        return name.isin([value for (value,) in changes.select(name).distinct().collect()])
+        names = [value for (value,) in changes.select(name).distinct().take(MAX_NAMED_PARTITIONS + 1)]
+        if len(names) <= MAX_NAMED_PARTITIONS:
+            return rows.where(name.isin(names))
+        partitions = changes.select(self.partition, F.lit(True).alias("touched")).distinct()
+        return lookup(rows, partitions, self.partition).where("touched").select(rows.columns)
 
     def merge(self, changes: DataFrame, combine: Combine, batch: int | None = None) -> None:
         """Replace the partitions that `changes` fall in by what `combine` makes of them.
@@ -110,7 +120,7 @@ class StoredTable:
         if batch is not None and batch <= last_batch:
             return
         with cached(changes):
-            merged = combine(self.read().where(self.touched_by(changes)), changes)
+            merged = combine(self.touched(self.read(), changes), changes)
             merged.select(self.columns).write.mode("overwrite").parquet(self._staged)
         self._note("copying").write(str(last_batch if batch is None else batch))
         self.recover()

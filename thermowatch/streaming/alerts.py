@@ -1,22 +1,32 @@
 """Live alerts from the raw sensor stream.
 
-A window closes when the broker's clock reaches its end, and a reading counts only in those of its
+A window closes when the source's time reaches its end, and a reading counts only in those of its
 windows that were still open when it was published. Both depend on the message alone, so neither
 batch cuts, nor restarts, nor another device's wrong clock change a verdict.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermowatch.functions.detector import Detector
 from thermowatch.operators.alerts import ALERT, MessageFormat, alerts_of
 from thermowatch.operators.joins import lookup
-from thermowatch.operators.messages import ACCEPTED, accepted, parse_messages, rejected, slim
-from thermowatch.operators.profiles import WINDOW_SETTINGS, profiled_detector, with_profiles
-from thermowatch.operators.windows import assign_windows, classify_assigned, is_alert, windows_ended_by
+from thermowatch.operators.messages import REJECTED, accepted, parse_messages, rejected, slim
+from thermowatch.operators.profiles import WINDOW_SETTINGS, with_profiles
+from thermowatch.operators.windows import (
+    assign_open_windows,
+    classify_assigned,
+    is_alert,
+    judge_windows,
+    list_seconds,
+    sum_seconds,
+    windows_ended_by,
+)
 from thermowatch.settings import DEFAULTS, Settings
-from thermowatch.streaming.job import Queries, StreamJob, deadline
+from thermowatch.sources.files import Location
+from thermowatch.sources.scratch import cached
+from thermowatch.streaming.job import END_OF_TIME, IS_REPORT, Queries, StreamJob, deadline
 
-PARSED = "parsed_messages"
 QUARANTINE = "rejected_messages"
 ALERTS = "alerts"
 LATE_READINGS = "late_readings"
@@ -27,54 +37,72 @@ ADDRESSED_ALERT = MessageFormat(
 )
 
 
-def live_readings(job: StreamJob, queries: Queries) -> DataFrame:
-    """The readings in the job's source. It is parsed once, into a table that the quarantine follows too."""
-    parsed = queries.relay(PARSED, slim(parse_messages(job.messages())))
-    queries.append(QUARANTINE, rejected(parsed))
-    # Notices and rejects must advance the clock as well. A plain filter would be moved below the
-    # watermark, so they are left out by a generator that gives them no row.
-    only_readings = F.explode(F.when(F.col("outcome") == ACCEPTED, F.array("t")))
-    clocked = job.clocked(parsed, "published_at")
-    return clocked.select("message_id", "published_at", "device_id", only_readings.alias("t"), "temperature", "sensor2")
+def set_aside(job: StreamJob, queries: Queries, settings: Settings = DEFAULTS) -> None:
+    """Declare the query that keeps what the windows leave out: bad messages, and readings that miss a window.
+
+    A reading that is further out of order than the job allows also misses the windows that earlier
+    batches have closed. So each batch notes the source's time for the next, in two files used in turn.
+    """
 
+    def sort_out(rows: DataFrame, batch: int) -> None:
+        earlier, note = (Location(job.spark, f"{job.checkpoint}/reached/{turn % 2}") for turn in (batch - 1, batch))
+        reached = F.lit(int(earlier.read() or -END_OF_TIME))
+        published = F.unix_seconds("published_at")
+        missed = windows_ended_by(F.greatest(published, reached), settings)
+        parsed = slim(parse_messages(rows.where(~F.col(IS_REPORT)).drop(IS_REPORT)))
+        with cached(parsed.where((F.col("outcome") == REJECTED) | (missed > 0))) as left_out:
+            job.append_batch(QUARANTINE, rejected(left_out), batch)
+            lateness = (published - F.col("t")).alias("delay_s"), missed.alias("missed_windows")
+            job.append_batch(LATE_READINGS, accepted(left_out).select("message_id", "device_id", "t", *lateness), batch)
+        note.write(str(rows.agg(F.greatest(F.max(published) - job.disorder_seconds, reached)).first()[0]))
 
-def _published() -> Column:
-    return F.unix_seconds("published_at")
+    queries.each_batch("set_aside", job.messages_and_reports(), sort_out)
 
 
-def _in_open_windows(readings: DataFrame, settings: Settings) -> DataFrame:
-    assigned = assign_windows(readings, settings).where(_published() < F.col("window_end"))
-    columns = (name for name in assigned.columns if name != "published_at")
-    return assigned.select(*columns, deadline(readings, "published_at", F.col("window_end")))
+def open_windows(job: StreamJob, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each reading of the source in each window that it counts in, with the `closes_at` to group those by."""
+    readings = accepted(parse_messages(job.clocked_messages()))
+    closes_at = deadline(readings, "published_at", F.col("window_end"))
+    return assign_open_windows(readings, settings).select("device_id", "window_start", "t", "temperature", closes_at)
 
 
-def closed_windows(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each judged window of a stream of readings, once, when it closes. An open window's state is a few sums."""
-    return classify_assigned(_in_open_windows(readings, settings), settings, carry=["closes_at"]).drop("closes_at")
+def closed_windows(job: StreamJob, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each judged window of the source, once, when it closes. An open window's state is a few sums."""
+    return classify_assigned(open_windows(job, settings), settings, carry=["closes_at"]).drop("closes_at")
 
 
 def run_live_alerts(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     """Publish an alert for every window in which a device looks switched off or otherwise abnormal."""
     with job.running() as queries:
-        windows = closed_windows(live_readings(job, queries), settings)
-        queries.publish(ALERTS, ALERT.encode(alerts_of(windows)))
+        queries.publish(ALERTS, ALERT.encode(alerts_of(closed_windows(job, settings))))
+        set_aside(job, queries, settings)
+
+
+def run_quiet_topic(job: StreamJob, settings: Settings = DEFAULTS) -> None:
+    """Publish the alerts that a quiet topic holds back, without waiting for a further message.
+
+    Run it on the output and checkpoint of the stopped live alerts. It closes the windows that end
+    by the job's `source_time` or, if there is none, finishes the source and closes all of them.
+    """
+    run_live_alerts(job.finishing() if job.source_time is None else job, settings)
 
 
 def run_profiled_alerts(job: StreamJob, profiles: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Publish alerts by each device's own settings, addressed to its site and room if it is registered."""
+    """Publish alerts by each device's own settings, addressed to its site and room if it is registered.
+
+    A profile is applied only when a window closes, so profiles may change between two runs.
+    """
+    detector = Detector.per_row()
+    closed = list_seconds(open_windows(job, settings), settings, carry=["closes_at"])
+    summed = sum_seconds(with_profiles(closed, profiles, settings, WINDOW_SETTINGS), detector, settings)
+    alerts = judge_windows(summed, detector, settings).where(is_alert())
+    addressed = lookup(alerts, devices.select("device_id", "site", "room"), "device_id")
     with job.running() as queries:
-        readings = with_profiles(live_readings(job, queries), profiles, settings, WINDOW_SETTINGS)
-        detector = profiled_detector(profiles, settings)
-        assigned = _in_open_windows(readings, settings)
-        windows = classify_assigned(assigned, settings, detector, carry=["closes_at", *WINDOW_SETTINGS])
-        addressed = lookup(windows.where(is_alert()), devices.select("device_id", "site", "room"), "device_id")
         queries.publish(ALERTS, ADDRESSED_ALERT.encode(addressed))
+        set_aside(job, queries, settings)
 
 
 def run_late_readings(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     """Append the readings that miss any of their windows to a table, so that they can be backfilled."""
-    missed = windows_ended_by(_published(), settings).alias("missed_windows")
-    readings = accepted(parse_messages(job.messages()))
-    late = readings.select("message_id", "device_id", "t", (_published() - F.col("t")).alias("delay_s"), missed)
     with job.running() as queries:
-        queries.append(LATE_READINGS, late.where(F.col("missed_windows") > 0))
+        set_aside(job, queries, settings)

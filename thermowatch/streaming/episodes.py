@@ -1,114 +1,93 @@
 """Live jobs that remember something about each device from one window to the next.
 
-Spark allows no custom state right after a streaming aggregation. So windows are closed in the JVM
-and appended to a table, and the stateful step follows that table. However many boards share a
-name, it sees one row per device and slide.
-
-A call into Python costs milliseconds, far more than a device's one new window. So state is kept
-per shard, an even slice of the devices by hash, and each call handles a whole shard.
+Spark allows no custom state right after a streaming aggregation. So each batch of closed windows is
+handled as a table, with one stored row per device put in front: the window in which the device last
+changed. Only the devices that change again are written back.
 """
 
-from collections.abc import Callable, Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from thermowatch.functions.detector import STABLE, UNSTABLE
 from thermowatch.operators.alerts import ALERT, MessageFormat, alerts_of
-from thermowatch.operators.episodes import judge_from_onset
-from thermowatch.operators.windows import SUMS, WINDOW_KEYS
+from thermowatch.operators.episodes import track_episodes
+from thermowatch.operators.windows import WINDOW_KEYS
 from thermowatch.settings import DEFAULTS, Settings
-from thermowatch.sources.files import Location
-from thermowatch.sources.stored import hash_bucket
-from thermowatch.streaming.alerts import ALERTS, closed_windows, live_readings
+from thermowatch.sources.scratch import cached
+from thermowatch.sources.stored import StoredTable, hash_bucket
+from thermowatch.streaming.alerts import ALERTS, closed_windows, set_aside
 from thermowatch.streaming.job import StreamJob
+from thermowatch.streaming.live_table import LiveTable
 
-CLOSED_WINDOWS = "closed_windows"
 VERDICTS = "verdicts"
 STATUS_CHANGES = "status_changes"
 
-SHARDS_PER_TASK = 8
-
 STATUS_CHANGE = MessageFormat(
     "device_id string, window_start bigint",
     "device_id string, window_start bigint, previous_status string, status string, previous_change bigint",
 )
 
-
-def _shard_count(job: StreamJob) -> int:
-    """Follows the number of shuffle partitions at the first start and, like that, holds for the checkpoint's life."""
-    note = Location(job.spark, f"{job.checkpoint}/shards")
-    if not note.read():
-        note.write(str(SHARDS_PER_TASK * int(job.spark.conf.get("spark.sql.shuffle.partitions"))))
-    return int(note.read())
-
-
-def _with_state(job: StreamJob, windows: DataFrame, step: Callable, output_schema: str, state_schema: str) -> DataFrame:
-    shards = windows.withColumn("shard", hash_bucket("device_id", _shard_count(job))).groupBy("shard")
-    return shards.applyInPandasWithState(step, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+_BUCKETS = 8
 
 
-def _in_order(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(chunks).drop(columns="shard").sort_values("window_start", ignore_index=True)
+def _memory(job: StreamJob, name: str, value: str) -> LiveTable:
+    schema = f"device_id string, window_start bigint, {value}, bucket int"
+    return LiveTable(StoredTable(job.spark, f"{job.checkpoint}/{name}", schema, "bucket"), ["bucket", "device_id"])
 
 
-def _carry_onsets(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add the onset with which each window is entered. Only devices that are off take up state."""
-    windows = _in_order(chunks)
-    onsets = dict(zip(*state.get)) if state.exists else {}
-    carried = []
-    for device, status, t0 in zip(windows["device_id"], windows["status"], windows["t0"]):
-        carried.append(onsets.get(device))
-        if status == STABLE:
-            onsets.pop(device, None)
-        elif status == UNSTABLE:
-            onsets.setdefault(device, t0)
-    state.update((list(onsets), list(onsets.values())))
-    yield windows.assign(carried_onset=pd.array(carried, dtype="Int64"))
+def _last_per_device(changes: DataFrame, value: str) -> DataFrame:
+    last = changes.groupBy("device_id").agg(F.max(F.struct("window_start", value)).alias("last"))
+    return last.select("device_id", "last.*", hash_bucket("device_id", _BUCKETS).alias("bucket"))
 
 
-def _with_onsets(job: StreamJob, windows: DataFrame) -> DataFrame:
-    schema = f"{windows.schema.toDDL()}, carried_onset bigint"
-    carried = _with_state(job, windows, _carry_onsets, schema, "devices array<string>, onsets array<bigint>")
-    # pandas hands NaN back as null.
-    doubles = (name for name, kind in carried.dtypes if kind == "double")
-    return carried.withColumns({name: F.coalesce(name, F.lit(np.nan)) for name in doubles})
+def continue_episodes(windows: DataFrame, onsets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`track_episodes` for devices that enter these windows with the `onset` set at an earlier `window_start`."""
+    still_off = onsets.where(F.col("onset").isNotNull())
+    beginnings = still_off.select(*WINDOW_KEYS, F.col("onset").alias("t0"), F.lit(UNSTABLE).alias("status"))
+    judged = track_episodes(windows.unionByName(beginnings, allowMissingColumns=True), settings)
+    return judged.where(F.col("n").isNotNull())
 
 
 def run_live_episodes(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     """Judge the stream while remembering each switch-off's onset; store every verdict and publish the alerts."""
+    onsets = _memory(job, "onsets", "onset bigint")
+    columns = [*WINDOW_KEYS, "window_end", "n", "status", "onset"]
+
+    def judge(windows: DataFrame, batch: int) -> None:
+        judged = continue_episodes(windows, onsets.before(batch), settings).select(*columns, "carried_onset")
+        with cached(windows), cached(judged):
+            job.append_batch(VERDICTS, judged.select(columns), batch)
+            job.publish_batch(ALERTS, ALERT.encode(alerts_of(judged)), batch)
+            changes = judged.where(~F.col("onset").eqNullSafe(F.col("carried_onset")))
+            onsets.upsert(_last_per_device(changes, "onset"), batch)
+
     with job.running() as queries:
-        windows = closed_windows(live_readings(job, queries), settings)
-        summed = windows.select(*WINDOW_KEYS, "window_end", "anchor", "t0", *SUMS, "mean_temp", "status")
-        judged = judge_from_onset(_with_onsets(job, queries.relay(CLOSED_WINDOWS, summed)), settings)
-        verdicts = queries.relay(VERDICTS, judged.select(*WINDOW_KEYS, "window_end", "n", "status", "onset"))
-        queries.publish(ALERTS, ALERT.encode(alerts_of(verdicts)))
-
-
-def _find_changes(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the windows whose status differs from their device's last. Devices that never changed take up no state."""
-    windows = _in_order(chunks)
-    last = {device: (status, since) for device, status, since in zip(*state.get)} if state.exists else {}
-    changes = []
-    for device, start, status in zip(windows["device_id"], windows["window_start"], windows["status"]):
-        previous, since = last.get(device, (STABLE, None))
-        if status != previous:
-            changes.append((device, start, previous, status, since))
-            last[device] = status, start
-    if changes:
-        state.update((list(last), *map(list, zip(*last.values()))))
-        columns = ["device_id", "window_start", "previous_status", "status", "previous_change"]
-        yield pd.DataFrame(changes, columns=columns).astype({"previous_change": "Int64"})
+        queries.each_batch(VERDICTS, closed_windows(job, settings), judge, mode="append")
+        set_aside(job, queries, settings)
+
+
+def status_changes(windows: DataFrame, last_changes: DataFrame) -> DataFrame:
+    """The windows whose `status` differs from the one before, given each device's last change before them."""
+    order, is_new = Window.partitionBy("device_id").orderBy("window_start"), F.col("is_new")
+    return (
+        windows.select(*WINDOW_KEYS, "status", F.lit(True).alias("is_new"))
+        .union(last_changes.select(*WINDOW_KEYS, "status", F.lit(False)))
+        .withColumn("previous_status", F.lag("status", default=STABLE).over(order))
+        .where(~is_new | (F.col("status") != F.col("previous_status")))
+        .withColumn("previous_change", F.lag("window_start").over(order))
+        .where(is_new)
+    )
 
 
 def run_status_changes(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     """Publish a message only when a device's status changes, recoveries included. Devices start out Stable."""
-    state_schema = "devices array<string>, statuses array<string>, since array<bigint>"
+    statuses = _memory(job, "statuses", "status string")
+
+    def compare(windows: DataFrame, batch: int) -> None:
+        with cached(status_changes(windows, statuses.before(batch))) as changes:
+            job.publish_batch(STATUS_CHANGES, STATUS_CHANGE.encode(changes), batch)
+            statuses.upsert(_last_per_device(changes, "status"), batch)
+
     with job.running() as queries:
-        windows = closed_windows(live_readings(job, queries), settings)
-        statuses = queries.relay(CLOSED_WINDOWS, windows.select(*WINDOW_KEYS, "status"))
-        changes = _with_state(job, statuses, _find_changes, STATUS_CHANGE.value, state_schema)
-        queries.publish(STATUS_CHANGES, STATUS_CHANGE.encode(changes))
+        queries.each_batch(STATUS_CHANGES, closed_windows(job, settings), compare, mode="append")
+        set_aside(job, queries, settings)

@@ -4,9 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import HOUR, period_start
-from thermowatch.operators.messages import ACCEPTED, NOTICE, REJECTED, parse_messages, payload_bytes
+from thermowatch.operators.messages import (
+    ACCEPTED,
+    NOTICE,
+    REJECTED,
+    accepted,
+    parse_messages,
+    payload_bytes,
+    rejected,
+    slim,
+)
+from thermowatch.sources.scratch import cached
 from thermowatch.sources.stored import StoredTable
-from thermowatch.streaming.alerts import live_readings
+from thermowatch.streaming.alerts import QUARANTINE
 from thermowatch.streaming.job import StreamJob
 from thermowatch.streaming.live_table import LiveTable
 
@@ -20,7 +30,7 @@ def run_feed_health(job: StreamJob) -> None:
     outcome = F.col("outcome")
     delay = F.unix_seconds("published_at") - F.col("t")
     minutes = (
-        parse_messages(job.clocked(job.messages(), "published_at"))
+        parse_messages(job.clocked_messages())
         .groupBy(F.window("published_at", "1 minute"))
         .agg(
             F.count("*").alias("messages"),
@@ -66,11 +76,14 @@ def run_ingest_once(job: StreamJob) -> None:
     """
     table = _measurements(job)
 
-    def land(readings: DataFrame, batch: int) -> None:
-        table.update(_first_copies(readings), _not_yet_landed, batch)
+    def land(parsed: DataFrame, batch: int) -> None:
+        with cached(parsed):
+            job.append_batch(QUARANTINE, rejected(parsed), batch)
+            table.update(_first_copies(accepted(parsed)), _not_yet_landed, batch)
 
     with job.running() as queries:
-        queries.each_batch("measurements", live_readings(job, queries), land)
+        queries.each_batch("measurements", slim(parse_messages(job.messages())), land)
+    table.settle()
 
 
 def read_measurements(job: StreamJob) -> DataFrame:

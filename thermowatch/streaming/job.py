@@ -1,19 +1,25 @@
 """Where a streaming job reads and writes, and the life cycle of its queries."""
 
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thermowatch.sources.files import Location
+from thermowatch.sources.stored import claim
 from thermowatch.sources.tables import SCHEMAS
 
 KAFKA = "kafka"
 TEXT = "text"
 
+# In epoch seconds, later than the end of any window that a four-digit year can name.
+END_OF_TIME = 300_000_000_000
+IS_REPORT = "is_report"
+
 
 @dataclass(frozen=True)
 class Endpoint:
@@ -68,6 +74,10 @@ class StreamJob:
         sink: where messages are published; by default a table in `output`.
         trigger_seconds: how often to look for new rows. None handles what is there and returns.
         disorder_seconds: how far the source may deliver out of order, as several partitions of a topic do.
+        source_time: for a run that only catches up, the epoch second before which the source has
+            delivered every message. Windows that end by then are closed although no message follows.
+        idle_seconds: for a job that keeps running, how long a message can take to become readable.
+            While the source has nothing new, its time is taken to be the present less that much.
     """
 
     spark: SparkSession
@@ -77,12 +87,44 @@ class StreamJob:
     sink: Endpoint | None = None
     trigger_seconds: float | None = None
     disorder_seconds: int = 0
+    source_time: int | None = None
+    idle_seconds: float | None = None
+
+    def __post_init__(self) -> None:
+        if (self.idle_seconds if self.trigger_seconds is None else self.source_time) is not None:
+            raise ValueError("source_time is for a run that only catches up, idle_seconds for one that keeps running")
+
+    def finishing(self) -> "StreamJob":
+        """The last run on a source that has ended for good. It closes every window, so any later reading is late."""
+        return replace(self, trigger_seconds=None, idle_seconds=None, source_time=END_OF_TIME)
 
     def messages(self) -> DataFrame:
         """The source as raw messages."""
         adapt = {KAFKA: messages_from_kafka, TEXT: messages_from_lines}.get(self.source.format)
         return adapt(self._load()) if adapt else self._load(SCHEMAS["sensor_messages"])
 
+    def messages_and_reports(self) -> DataFrame:
+        """The raw messages, and one row marked `is_report` each time that the source's time was reported."""
+        Location(self.spark, self._reports).make_folder()
+        reports = self.spark.readStream.schema("seconds bigint").csv(self._reports)
+        # A report allows for disorder already, which the watermark will take off again.
+        reported = F.timestamp_seconds(F.col("seconds") + self.disorder_seconds).alias("published_at")
+        messages = self.messages().withColumn(IS_REPORT, F.lit(False))
+        return messages.unionByName(reports.select(reported, F.lit(True).alias(IS_REPORT)), allowMissingColumns=True)
+
+    def clocked_messages(self) -> DataFrame:
+        """The raw messages, with a watermark that every message and every report of the source's time advances."""
+        # A plain filter would be moved below the watermark, so reports are left out by a generator.
+        unless_report = F.explode(F.when(~F.col(IS_REPORT), F.array(IS_REPORT)))
+        clocked = self.clocked(self.messages_and_reports(), "published_at")
+        return clocked.withColumn(IS_REPORT, unless_report).drop(IS_REPORT)
+
+    def report_time(self, seconds: int) -> None:
+        """Tell the job's queries that they have been given every message from before this epoch second."""
+        report = Location(self.spark, f"{self._reports}/{seconds}.csv")
+        if not report.exists():
+            report.publish(str(seconds))
+
     def readings(self) -> DataFrame:
         """The source as stored readings."""
         return self._load(SCHEMAS["readings"])
@@ -97,7 +139,20 @@ class StreamJob:
 
     def table(self, name: str) -> DataFrame:
         """What the job has appended to the table `name` so far."""
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name)).drop("batch")
+
+    def append_batch(self, name: str, rows: DataFrame, batch: int) -> None:
+        """Append a batch's rows to the table `name`. They get a folder of their own, so a repeat adds none."""
+        self._write_batch(rows, Endpoint.folder(self.path(name)), batch)
+
+    def publish_batch(self, name: str, messages: DataFrame, batch: int) -> None:
+        """Send a batch's `key` and `value` to the sink, or append them to the table `name` if there is none."""
+        self._write_batch(*self.addressed(name, messages), batch)
+
+    def addressed(self, name: str, messages: DataFrame) -> tuple[DataFrame, Endpoint]:
+        """The messages as their sink takes them, and that sink. Text files hold no keys."""
+        sink = self.sink or Endpoint.folder(self.path(name))
+        return messages.select(F.col("value").cast("string")) if sink.format == TEXT else messages, sink
 
     @contextmanager
     def running(self) -> Iterator["Queries"]:
@@ -109,69 +164,77 @@ class StreamJob:
         finally:
             queries.stop()
 
+    @property
+    def _reports(self) -> str:
+        return f"{self.checkpoint}/source_time"
+
     def _load(self, schema: str | None = None) -> DataFrame:
         return self.spark.readStream.options(**self.source.options).load(format=self.source.format, schema=schema)
 
+    def _write_batch(self, rows: DataFrame, to: Endpoint, batch: int) -> None:
+        writer = rows.write.format(to.format).options(**to.options)
+        if to.format == KAFKA:
+            writer.save()
+        else:
+            writer.option("path", claim(self.spark, f"{to.options['path']}/batch={batch}")).mode("overwrite").save()
+
 
 class Queries:
-    """The queries of one job. Each keeps its restart data under its own name."""
+    """The queries of one job. Each reads the source itself and keeps its restart data under its own name."""
 
     def __init__(self, job: StreamJob):
         self._job = job
+        self._writers: list[DataStreamWriter] = []
         self._started: list[StreamingQuery] = []
-        self._followers: list[list[DataStreamWriter]] = []
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append the rows to the table `name`, each exactly once."""
         self._write(name, rows, Endpoint.folder(self._job.path(name)))
 
     def publish(self, name: str, messages: DataFrame) -> None:
-        """Send `key` and `value` to the job's sink, or to the table `name` if it has none. Text files hold no keys."""
-        sink = self._job.sink or Endpoint.folder(self._job.path(name))
-        self._write(name, messages.select(F.col("value").cast("string")) if sink.format == TEXT else messages, sink)
+        """Send `key` and `value` to the job's sink, or to the table `name` if it has none."""
+        self._write(name, *self._job.addressed(name, messages))
 
-    def relay(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append the rows to the table `name` and return that as a new stream, in whole batches and in order."""
-        self.append(name, rows)
-        self._followers.append([])
-        Location(self._job.spark, self._job.path(name)).make_folder()
-        return self._job.spark.readStream.schema(rows.schema.toDDL()).parquet(self._job.path(name))
-
-    def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """Pass each batch's new or changed rows to `handle`, which may see a batch again after a stop."""
-        self._declare(name, rows.writeStream.outputMode("update").foreachBatch(handle))
+    def each_batch(
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "update"
+    ) -> None:
+        """Pass each batch's changed rows, or in append mode its final ones, to `handle`. A stop may repeat a batch."""
+        self._declare(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
 
     def run(self) -> None:
-        """Start the queries that follow a relay, and wait. A job that only catches up fills each relay first."""
-        for followers in self._followers:
-            if self._job.trigger_seconds is None:
-                self._wait()
-            for writer in followers:
-                self._started.append(writer.start())
-        self._wait()
+        """Start all queries and wait for their end."""
+        job = self._job
+        if job.source_time is not None:
+            # A report must not overtake the messages that a limit per trigger holds back.
+            if any(option.lower().endswith("pertrigger") for option in job.source.options):
+                self._start_and_wait()
+            job.report_time(job.source_time)
+        self._start_and_wait()
 
     def stop(self) -> None:
         for query in self._started:
             query.stop()
 
-    def _wait(self) -> None:
-        """Return when all started queries have ended; raise as soon as any has failed."""
+    def _start_and_wait(self) -> None:
+        """Return when all queries have ended; raise as soon as any has failed."""
+        job, reported_at = self._job, 0.0
+        for writer in self._writers:
+            self._started.append(writer.start())
         while not all([query.awaitTermination(timeout=1) for query in self._started]):
-            continue
+            now = time.time()
+            if job.idle_seconds is not None and now >= reported_at + job.idle_seconds and self._all_idle():
+                job.report_time(int(now - job.trigger_seconds - job.idle_seconds))
+                reported_at = now
+
+    def _all_idle(self) -> bool:
+        """Whether every query found nothing new when it last looked."""
+        statuses = [query.status for query in self._started]
+        return all(status["message"].startswith("Waiting") and not status["isDataAvailable"] for status in statuses)
 
     def _write(self, name: str, rows: DataFrame, to: Endpoint) -> None:
         self._declare(name, rows.writeStream.outputMode("append").format(to.format).options(**to.options))
 
     def _declare(self, name: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", f"{self._job.checkpoint}/{name}").trigger(**self._trigger())
-        if self._followers:
-            self._followers[-1].append(writer)
-        else:
-            self._started.append(writer.start())
-
-    def _trigger(self) -> dict:
         seconds = self._job.trigger_seconds
-        if seconds is None:
-            return {"availableNow": True}
-        # A follower has work only when its relay had, so it can look often and add little delay.
-        return {"processingTime": f"{min(seconds, 1) if self._followers else seconds} seconds"}
+        trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
+        self._writers.append(writer.option("checkpointLocation", f"{self._job.checkpoint}/{name}").trigger(**trigger))

@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import period_start, utc_day
 from thermowatch.operators.blocks import axis_blocks, running
+from thermowatch.sources.scratch import cached
 from thermowatch.sources.stored import StoredTable
 from thermowatch.streaming.job import StreamJob
+from thermowatch.streaming.live_table import LiveTable
 
 # Each sender's present silence, however short, is filed here; long ones that are over, under the day they ended.
 _WATCHED = "watched"
 
 
-def _silences(job: StreamJob) -> StoredTable:
-    schema = "sender string, last_seen timestamp, resumed_at timestamp, too_long boolean, filed_under string"
-    return StoredTable(job.spark, job.path("silences"), schema, "filed_under")
+def _silences(job: StreamJob) -> LiveTable:
+    """`entry` tells apart the silences of a sender that are filed in one place."""
+    schema = (
+        "sender string, last_seen timestamp, resumed_at timestamp, too_long boolean, entry bigint, filed_under string"
+    )
+    stored = StoredTable(job.spark, job.path("silences"), schema, "filed_under")
+    return LiveTable(stored, ["filed_under", "sender", "entry"])
 
 
 def _per_slot(signs: DataFrame, max_silence: int) -> DataFrame:
@@ -28,10 +34,12 @@ def _day_of(moment: str) -> Column:
     return utc_day(F.unix_seconds(moment)).cast("string")
 
 
-def _updated(stored: DataFrame, slots: DataFrame, max_silence: int) -> DataFrame:
+def _changed(stored: DataFrame, slots: DataFrame, max_silence: int) -> DataFrame:
+    """The silences that the new slots end or begin, and those that have only now become too long."""
     is_watched = F.col("filed_under") == _WATCHED
-    remembered = stored.where(is_watched).select("sender", F.col("last_seen").alias("first_seen"), "last_seen")
-    signs = remembered.unionByName(slots.where(is_watched).select(remembered.columns))
+    watched = stored.where(is_watched)
+    remembered = watched.select("sender", F.col("last_seen").alias("first_seen"), "last_seen")
+    signs = remembered.unionByName(slots.select(remembered.columns))
     now = signs.agg(F.max(F.unix_micros("last_seen"))).first()[0]
 
     blocked = axis_blocks(_per_slot(signs.where(F.col("sender").isNotNull()), max_silence), "slot")
@@ -40,9 +48,10 @@ def _updated(stored: DataFrame, slots: DataFrame, max_silence: int) -> DataFrame
         running(blocked, ["sender"], "slot", later={"resumed_at": (F.min, F.col("first_seen"))})
         .withColumn("too_long", lasted > max_silence * 10**6)
         .withColumn("filed_under", F.coalesce(_day_of("resumed_at"), F.lit(_WATCHED)))
+        .withColumn("entry", F.zeroifnull(F.unix_micros("resumed_at")))
         .where(F.col("too_long") | is_watched)
     )
-    return stored.where(~is_watched).unionByName(found.select(stored.columns))
+    return found.select(stored.columns).subtract(watched)
 
 
 def run_silent_senders(job: StreamJob, max_silence: int = 300) -> None:
@@ -53,15 +62,14 @@ def run_silent_senders(job: StreamJob, max_silence: int = 300) -> None:
     table = _silences(job)
     seen = F.col("published_at")
     signs = job.messages().select("sender", seen.alias("first_seen"), seen.alias("last_seen"))
-    # A sign of life changes the watch list, and may end a silence that is then filed under its day.
-    affected = F.explode(F.array(F.lit(_WATCHED), _day_of("first_seen")))
 
     def watch(new_signs: DataFrame, batch: int) -> None:
-        slots = _per_slot(new_signs, max_silence).withColumn("filed_under", affected)
-        table.merge(slots, lambda stored, new: _updated(stored, new, max_silence), batch)
+        with cached(_per_slot(new_signs, max_silence)) as slots:
+            table.upsert(_changed(table.before(batch), slots, max_silence), batch)
 
     with job.running() as queries:
         queries.each_batch("silences", signs, watch)
+    table.settle()
 
 
 def read_silences(job: StreamJob) -> DataFrame:

@@ -60,6 +60,7 @@ def run_revised_verdicts(job: StreamJob, settings: Settings = DEFAULTS, grace_se
     )
     with job.running() as queries:
         queries.each_batch("revised_verdicts", verdicts, _verdicts(job).upsert)
+    _verdicts(job).settle()
 
 
 def read_revised_verdicts(job: StreamJob) -> DataFrame:
@@ -67,43 +68,28 @@ def read_revised_verdicts(job: StreamJob) -> DataFrame:
     return _verdicts(job).read().drop("hour_start")
 
 
-def _latest(job: StreamJob) -> StoredTable:
+def _latest(job: StreamJob) -> LiveTable:
     schema = (
         "device_id string, t bigint, reading_id bigint, temperature double, min_temp double, max_temp double, "
         "bucket int"
     )
-    return StoredTable(job.spark, job.path("latest_readings"), schema, "bucket")
-
-
-def _latest_per_device(rows: DataFrame) -> DataFrame:
-    devices = rows.groupBy("device_id", "bucket").agg(
-        F.max(F.struct("t", "reading_id", "temperature")).alias("latest"),
-        F.min("min_temp").alias("min_temp"),
-        F.max("max_temp").alias("max_temp"),
-    )
-    return devices.select("device_id", "latest.*", "min_temp", "max_temp", "bucket")
+    return LiveTable(StoredTable(job.spark, job.path("latest_readings"), schema, "bucket"), ["bucket", "device_id"])
 
 
 def run_latest_readings(job: StreamJob, buckets: int = 8) -> None:
     """Keep a table of each device's latest plausible reading and its extremes so far.
 
-    The table itself is the state. Taking least and greatest values twice changes nothing, so a
-    repeated batch or row does no harm.
+    A batch writes only the devices that reported in it.
     """
-    table = _latest(job)
-    readings = plausible(job.readings()).withColumns(
-        {
-            "min_temp": F.col("temperature"),
-            "max_temp": F.col("temperature"),
-            "bucket": hash_bucket("device_id", buckets),
-        }
-    )
-
-    def update(batch: DataFrame, _: int) -> None:
-        table.merge(_latest_per_device(batch), lambda stored, new: _latest_per_device(stored.unionByName(new)))
-
+    table, by_device = _latest(job), plausible(job.readings()).groupBy("device_id")
+    devices = by_device.agg(
+        F.max(F.struct("t", "reading_id", "temperature")).alias("latest"),
+        F.min("temperature").alias("min_temp"),
+        F.max("temperature").alias("max_temp"),
+    ).select("device_id", "latest.*", "min_temp", "max_temp", hash_bucket("device_id", buckets).alias("bucket"))
     with job.running() as queries:
-        queries.each_batch("latest_readings", readings.select(table.columns), update)
+        queries.each_batch("latest_readings", devices, table.upsert)
+    table.settle()
 
 
 def read_latest_readings(job: StreamJob) -> DataFrame:
@@ -154,6 +140,7 @@ def run_ambient_gap(job: StreamJob, devices: DataFrame) -> None:
     table = _slots(job)
     with job.running() as queries:
         queries.each_batch("ambient_slots", shares, lambda rows, batch: table.update(_summed(rows), _rejoined, batch))
+    table.settle()
 
 
 def read_ambient_gap(job: StreamJob) -> DataFrame:
