@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from thermowatch.operators.messages import accepted, parse_messages
-from thermowatch.operators.windows import classify_windows, is_alert
-from thermowatch.settings import DEFAULTS, Settings
+from thermowatch.operators.windows import is_alert
 
 
 def alerts_of(windows: DataFrame) -> DataFrame:
@@ -38,22 +36,19 @@ class MessageFormat:
         key, value = (StructType.fromDDL(schema).names for schema in (self.key, self.value))
         return rows.select(_json_bytes(key).alias("key"), _json_bytes(value).alias("value"))
 
-    def decode(self, messages: DataFrame) -> DataFrame:
-        """The fields of key and value, and the value's text as `payload`."""
+    def decode(self, messages: DataFrame, *carry: str) -> DataFrame:
+        """The fields of key and value, the value's text as `payload`, and the `carry` columns."""
         key, value = (StructType.fromDDL(schema) for schema in (self.key, self.value))
         payload = F.col("value").cast("string")
         parsed = messages.select(
             F.from_json(F.col("key").cast("string"), key).alias("key"),
             F.from_json(payload, value).alias("value"),
             payload.alias("payload"),
+            *carry,
         )
-        return parsed.select("key.*", *(f"value.{name}" for name in value.names if name not in key.names), "payload")
+        values = (f"value.{name}" for name in value.names if name not in key.names)
+        return parsed.select("key.*", *values, "payload", *carry)
 
 
 # Subscribers expect exactly these two fields in an alert's value.
 ALERT = MessageFormat("sensor string, window_start bigint, window_end bigint", "sensor string, stable string")
-
-
-def encode_alerts(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The whole alert pipeline over a batch of raw `payload`s: from bytes to the `key` and `value` of each alert."""
-    return ALERT.encode(alerts_of(classify_windows(accepted(parse_messages(messages)), settings)))

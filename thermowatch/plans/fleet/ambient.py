@@ -8,7 +8,7 @@ from thermowatch.operators.blocks import OWN, axis_blocks, in_block
 from thermowatch.operators.joins import lookup
 from thermowatch.operators.readings import plausible
 from thermowatch.operators.windows import WINDOW_KEYS, is_alert
-from thermowatch.plans.inputs import incubators, judged_windows
+from thermowatch.plans.inputs import incubator_windows
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.tables import ROOM_SENSOR, read_table
 
@@ -36,11 +36,8 @@ def _ambient_by_window_end(spark: SparkSession, data_dir: str, settings: Setting
 
 def ambient_at_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Attach the latest temperature of its room to each incubator alert."""
-    windows = judged_windows(spark, data_dir, settings)
-    alerts = windows.where(is_alert()).select(*WINDOW_KEYS, "window_end", "status", "mean_temp")
-    register = incubators(spark, data_dir).select("device_id", "kind", "room")
-    placed = lookup(alerts, register, "device_id", one_pass=True).where(F.col("kind").isNotNull())
-    return placed.join(_ambient_by_window_end(spark, data_dir, settings), ["room", "window_end"], "left").select(
+    alerts = incubator_windows(spark, data_dir, settings, "room").where(is_alert())
+    return alerts.join(_ambient_by_window_end(spark, data_dir, settings), ["room", "window_end"], "left").select(
         *WINDOW_KEYS,
         "status",
         "mean_temp",

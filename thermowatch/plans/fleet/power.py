@@ -9,8 +9,7 @@ from thermowatch.operators.components import connected_components
 from thermowatch.operators.episodes import track_episodes
 from thermowatch.operators.joins import lookup
 from thermowatch.operators.runs import find_runs
-from thermowatch.operators.windows import WINDOW_KEYS
-from thermowatch.plans.inputs import incubators, judged_windows
+from thermowatch.plans.inputs import incubator_windows
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import materialize
 
@@ -20,10 +19,8 @@ TOGETHER_WITHIN = 120
 
 def _off_windows(spark: SparkSession, data_dir: str, settings: Settings, place: str) -> DataFrame:
     """The windows in which an incubator with a known `place` (site or room) follows its cooling curve."""
-    off = track_episodes(judged_windows(spark, data_dir, settings), settings).where(F.col("status") == UNSTABLE)
-    places = incubators(spark, data_dir).select("device_id", place)
-    placed = lookup(off.select(*WINDOW_KEYS, "carried_onset", "onset"), places, "device_id", one_pass=True)
-    return placed.where(F.col(place).isNotNull())
+    windows = incubator_windows(spark, data_dir, settings, place, known_place=True)
+    return track_episodes(windows, settings).where(F.col("status") == UNSTABLE)
 
 
 def room_outages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

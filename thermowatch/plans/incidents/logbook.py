@@ -10,17 +10,19 @@ from thermowatch.operators.blocks import OWN, axis_blocks, in_block
 from thermowatch.operators.joins import interval_join, lookup
 from thermowatch.operators.windows import is_alert
 from thermowatch.plans.inputs import banded_history, judged_windows
-from thermowatch.plans.verdicts.episodes import switch_off_episodes
+from thermowatch.plans.verdicts.episodes import summarise_episodes
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import materialize
 from thermowatch.sources.tables import read_table
 
 ASSUMED_DURATION = HOUR
 MAX_RECOVERY = 2 * HOUR
+# Staff note times from memory and by the wall clock, so a note may be this many seconds off.
+LOGBOOK_SLACK = 300
 
 
 def _incident_spans(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The notes with their `start`, and the `first_end` and `last_end` of windows that overlap the incident.
+    """The notes with their `start` and `end`, and the `first_end` and `last_end` of the windows that they overlap.
 
     A note without a usable end is taken to last an hour.
     """
@@ -29,7 +31,7 @@ def _incident_spans(spark: SparkSession, data_dir: str, settings: Settings) -> D
     return (
         read_table(spark, data_dir, "incident_notes")
         .dropna(subset=["device_id", "started_at"])
-        .withColumns({"start": start, "first_end": start + 1, "last_end": end + settings.window_seconds})
+        .withColumns({"start": start, "end": end, "first_end": start + 1, "last_end": end + settings.window_seconds})
     )
 
 
@@ -38,15 +40,19 @@ def unlogged_switch_offs(
 ) -> DataFrame:
     """List the lasting switch-offs that were detected while the logbook shows no incident, for staff to follow up.
 
-    A switch-off is lasting if it followed the cooling curve for at least `min_windows` windows.
+    A switch-off is lasting if it followed the cooling curve for at least `min_windows` windows. It is
+    logged if a note overlaps the time from its onset until `cooled_until`, give or take `LOGBOOK_SLACK`.
     """
     keys = ["device_id", "detected_at"]
-    lasting = materialize(
-        switch_off_episodes(spark, data_dir, settings).where(F.col("unstable_windows") >= min_windows)
-    )
-    spans = _incident_spans(spark, data_dir, settings).select("device_id", "first_end", "last_end").distinct()
-    logged = interval_join(lasting.select(keys), spans, "device_id", "detected_at", "first_end", "last_end")
-    return lasting.join(logged, keys, "left_anti")
+    episodes = summarise_episodes(judged_windows(spark, data_dir, settings), settings)
+    lasting = materialize(episodes.where(F.col("unstable_windows") >= min_windows))
+    periods = lasting.select(*keys, "onset", "cooled_until")
+    widened = (F.col("start") - LOGBOOK_SLACK).alias("earliest"), (F.col("end") + LOGBOOK_SLACK).alias("latest")
+    notes = _incident_spans(spark, data_dir, settings).select("device_id", *widened).distinct()
+    # Two periods overlap if either begins inside the other.
+    begun_in_note = interval_join(periods, notes, "device_id", "onset", "earliest", "latest")
+    noted_later = interval_join(notes, periods, "device_id", "earliest", "onset", "cooled_until")
+    return lasting.join(begun_in_note.select(keys).union(noted_later.select(keys)), keys, "left_anti")
 
 
 def detection_delay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

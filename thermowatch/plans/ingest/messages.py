@@ -4,8 +4,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import utc_day
-from thermowatch.operators.alerts import encode_alerts
-from thermowatch.operators.messages import ACCEPTED, NOTICE, REJECTED, accepted, payload_bytes, rejected, slim
+from thermowatch.operators.alerts import ALERT, alerts_of
+from thermowatch.operators.messages import (
+    ACCEPTED,
+    NOTICE,
+    REJECTED,
+    accepted,
+    parse_messages,
+    payload_bytes,
+    rejected,
+    slim,
+)
+from thermowatch.operators.windows import assign_open_windows, classify_assigned
 from thermowatch.plans.inputs import parsed_messages
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import cached, scratch_folder
@@ -37,10 +47,24 @@ def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None
     return quarantine.select("message_id", "sender", "reason", payload_bytes().alias("payload_bytes"))
 
 
-def alert_messages(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def alert_messages(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    since: int | None = None,
+    until: int | None = None,
+) -> DataFrame:
     """Rebuild the alert messages from the stored copy of the topic, to refill a subscriber after an outage.
 
-    `key` and `value` are the JSON texts that the live job publishes. Here late readings count too.
+    `key` and `value` are the very JSON texts that the live job published, so late readings do not
+    count. An alert falls due at its window's end; `since` and `until` bound that, in epoch seconds.
     """
-    encoded = encode_alerts(read_table(spark, data_dir, "sensor_messages", spread_by="message_id"), settings)
+    messages, due = read_table(spark, data_dir, "sensor_messages", spread_by="message_id"), F.lit(True)
+    if since is not None:
+        due &= F.col("window_end") >= since
+    if until is not None:
+        due &= F.col("window_end") <= until
+        messages = messages.where(F.col("published_at") < F.timestamp_seconds(F.lit(until)))
+    assigned = assign_open_windows(accepted(parse_messages(messages)), settings).where(due)
+    encoded = ALERT.encode(alerts_of(classify_assigned(assigned, settings)))
     return encoded.select(F.col("key").cast("string"), F.col("value").cast("string"))

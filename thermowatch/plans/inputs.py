@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import HOUR, period_no
+from thermowatch.operators.joins import lookup
 from thermowatch.operators.messages import parse_messages
 from thermowatch.operators.profiles import BAND_SETTINGS, WINDOW_SETTINGS, profiled_detector, with_profiles
 from thermowatch.operators.readings import clean, measured
@@ -39,10 +40,20 @@ def judged_windows(spark: SparkSession, data_dir: str, settings: Settings) -> Da
     return classify_windows(measured_history(spark, data_dir), settings)
 
 
-def profiled_windows(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The windows of stored history, judged by each device's own settings."""
-    profiles = read_table(spark, data_dir, "device_profiles")
-    readings = with_profiles(measured_history(spark, data_dir), profiles, settings, WINDOW_SETTINGS)
+def incubator_windows(
+    spark: SparkSession, data_dir: str, settings: Settings, place: str, known_place: bool = False
+) -> DataFrame:
+    """The `judged_windows` of just the registered incubators, each with its `place`: its site or its room."""
+    register = incubators(spark, data_dir).select("device_id", "kind", place)
+    readings = lookup(measured_history(spark, data_dir), register, "device_id")
+    wanted = readings.where(F.col(place if known_place else "kind").isNotNull())
+    return classify_assigned(assign_windows(wanted, settings), settings, carry=[place])
+
+
+def profiled_windows(spark: SparkSession, data_dir: str, settings: Settings, only: Column | None = None) -> DataFrame:
+    """The windows of stored history, or of the readings for which `only` holds, by each device's own settings."""
+    profiles, history = read_table(spark, data_dir, "device_profiles"), measured_history(spark, data_dir)
+    readings = with_profiles(history if only is None else history.where(only), profiles, settings, WINDOW_SETTINGS)
     detector = profiled_detector(profiles, settings)
     return classify_assigned(assign_windows(readings, settings), settings, detector, ["has_profile", *WINDOW_SETTINGS])
 

@@ -1,11 +1,12 @@
 """What the contents were exposed to. The band is that of each device's own setpoint and tolerance."""
 
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, MINUTE, period_start, utc_day
 from thermowatch.functions.detector import Detector
-from thermowatch.operators.blocks import axis_blocks, in_block, running
+from thermowatch.functions.values import PROBE_RESET
+from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, in_block
 from thermowatch.operators.readings import MAX_STEP
 from thermowatch.operators.runs import find_runs
 from thermowatch.plans.inputs import banded_history, clean_history
@@ -15,6 +16,8 @@ LOW = "low"
 HIGH = "high"
 MIN_EXCURSION = 600
 ZERO_CELSIUS = 273.15
+# In degrees. The air in a chamber does not move this far beyond both adjacent readings and back.
+LONE_SPIKE = 2.0
 
 
 def _side() -> Column:
@@ -23,20 +26,37 @@ def _side() -> Column:
     return F.when(detector.too_low(temperature), LOW).when(detector.too_high(temperature), HIGH)
 
 
-def _held_per_day(readings: DataFrame) -> GroupedData:
-    """Each device's readings per UTC day, with the `seconds` of that day for which they held.
+def _with_neighbours(readings: DataFrame) -> DataFrame:
+    """Add `next_t`, and the temperatures `earlier` and `later`, of the adjacent readings, but not across outages."""
+    t, order = F.col("t"), in_block(["device_id"], "t")
 
-    A reading holds until the next one, but not through an outage; the last holds for no time.
+    def adjacent(value: str, offset: int) -> Column:
+        return F.when(F.abs(F.lead(t, offset).over(order) - t) <= MAX_STEP, F.lead(value, offset).over(order))
+
+    found = {"next_t": adjacent("t", 1), "earlier": adjacent("temperature", -1), "later": adjacent("temperature", 1)}
+    return axis_blocks(readings, "t", before=MAX_STEP, after=MAX_STEP).withColumns(found).where(OWN)
+
+
+def _held_per_day(readings: DataFrame, sums: dict[str, Column]) -> DataFrame:
+    """Per device and `utc_day`, the `sums` over its readings, which may use the `seconds` for which each held that day.
+
+    A reading holds until the next one, but not through an outage; the last holds for no time. Which
+    is the last shows only across days, so every reading before an outage is summed apart at first.
     """
-    t = F.col("t")
-    until = F.least("next_t", t + MAX_STEP)
+    t, loose_end = F.col("t"), F.col("loose_end")
+    until = F.coalesce("next_t", t + MAX_STEP)
     midnight = period_start(t, DAY) + DAY
     parts = F.stack(F.lit(2), t, F.least(until, midnight) - t, midnight, until - midnight).alias("since", "seconds")
     return (
-        running(axis_blocks(readings, "t"), ["device_id"], "t", later={"next_t": (F.min, t)})
-        .select("*", parts)
-        .where(F.col("next_t").isNotNull() & (F.col("seconds") > 0))
-        .groupBy("device_id", utc_day("since").alias("utc_day"))
+        _with_neighbours(readings)
+        .select("*", parts, F.when(F.col("next_t").isNull(), t).alias("loose_end"))
+        .where(F.col("seconds") > 0)
+        .groupBy("device_id", BLOCK, utc_day("since").alias("utc_day"), loose_end)
+        .agg(*(F.sum(term).alias(name) for name, term in sums.items()))
+        .withColumn("last_t", F.max(loose_end).over(Window.partitionBy("device_id")))
+        .where(~loose_end.eqNullSafe(F.col("last_t")))
+        .groupBy("device_id", "utc_day")
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums))
     )
 
 
@@ -45,30 +65,36 @@ def mean_kinetic_temperature(spark: SparkSession, data_dir: str, activation_kelv
 
     Reactions speed up exponentially with heat, so this lies above the mean over time. By the
     Arrhenius equation, `activation_kelvin` is the activation energy divided by the gas constant.
+    One false reading would outweigh hours of true ones, so a probe's reset value and lone spikes
+    are left out and counted. A day with nothing else has no temperatures.
     """
-    temperature, seconds = F.col("temperature"), F.col("seconds")
-    rate = F.exp(-activation_kelvin / (temperature + ZERO_CELSIUS))
-    return _held_per_day(clean_history(spark, data_dir)).agg(
-        F.sum(seconds).alias("seconds_covered"),
-        (F.sum(temperature * seconds) / F.sum(seconds)).alias("mean_temp"),
-        (-activation_kelvin / F.log(F.sum(rate * seconds) / F.sum(seconds)) - ZERO_CELSIUS).alias("kinetic_temp"),
+    temperature = F.col("temperature")
+    neighbours = [F.nullif(side, F.lit(PROBE_RESET)) for side in ("earlier", "later")]
+    is_spike = ~temperature.between(F.least(*neighbours) - LONE_SPIKE, F.greatest(*neighbours) + LONE_SPIKE)
+    is_real = (temperature != PROBE_RESET) & ~is_spike.eqNullSafe(True)
+    seconds = F.when(is_real, F.col("seconds"))
+    sums = {
+        "seconds_covered": seconds,
+        "readings_left_out": (~is_real & (F.col("since") == F.col("t"))).cast("int"),
+        "degree_seconds": temperature * seconds,
+        "ageing": F.exp(-activation_kelvin / (temperature + ZERO_CELSIUS)) * seconds,
+    }
+    return _held_per_day(clean_history(spark, data_dir), sums).select(
+        "device_id",
+        "utc_day",
+        "seconds_covered",
+        "readings_left_out",
+        F.try_divide("degree_seconds", "seconds_covered").alias("mean_temp"),
+        (-activation_kelvin / F.log(F.try_divide("ageing", "seconds_covered")) - ZERO_CELSIUS).alias("kinetic_temp"),
     )
 
 
 def daily_time_in_band(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total the seconds a day that each device spent below, inside and above its band."""
-    readings = banded_history(spark, data_dir, settings).select("device_id", "t", _side().alias("side"))
-    side, seconds = F.col("side"), F.col("seconds")
-
-    def total(condition: Column) -> Column:
-        return F.sum(F.when(condition, seconds).otherwise(0))
-
-    return _held_per_day(readings).agg(
-        total(side == LOW).alias("seconds_low"),
-        total(side.isNull()).alias("seconds_in_band"),
-        total(side == HIGH).alias("seconds_high"),
-        (total(side.isNull()) / F.sum(seconds)).alias("in_band_share"),
-    )
+    places = {"seconds_low": _side() == LOW, "seconds_in_band": _side().isNull(), "seconds_high": _side() == HIGH}
+    sums = {name: F.when(is_there, F.col("seconds")) for name, is_there in places.items()}
+    days = _held_per_day(banded_history(spark, data_dir, settings), sums)
+    return days.withColumn("in_band_share", F.col("seconds_in_band") / sum(map(F.col, places)))
 
 
 def temperature_excursions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

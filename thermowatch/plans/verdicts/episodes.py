@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.detector import OTHER, STABLE, UNSTABLE, Detector
+from thermowatch.functions.values import is_sound
 from thermowatch.operators.blocks import axis_blocks
 from thermowatch.operators.episodes import track_episodes
+from thermowatch.operators.profiles import FIT_SETTINGS
 from thermowatch.operators.runs import at_start, find_runs
 from thermowatch.operators.windows import WINDOW_KEYS, is_alert
-from thermowatch.plans.inputs import judged_windows
+from thermowatch.plans.inputs import judged_windows, profiled_windows
 from thermowatch.settings import DEFAULTS, Settings
 
 
@@ -22,37 +24,49 @@ def episode_verdicts(spark: SparkSession, data_dir: str, settings: Settings = DE
     return windows.select(*WINDOW_KEYS, "sse", "status", "onset")
 
 
-def _episode_windows(spark: SparkSession, data_dir: str, settings: Settings) -> GroupedData:
+def _by_episode(tracked: DataFrame, settings: Settings, *carry: str) -> GroupedData:
     """The windows of each switch-off, with the Stable one that ends it, which is still entered with its onset."""
-    windows = track_episodes(judged_windows(spark, data_dir, settings), settings)
-    onset = F.coalesce("carried_onset", "onset")
-    detected_at = F.coalesce("carried_from", "window_start") + settings.window_seconds
-    return windows.where(onset.isNotNull()).groupBy("device_id", detected_at.alias("detected_at"), onset.alias("onset"))
+    onset = F.coalesce("carried_onset", "onset").alias("onset")
+    detected_at = (F.coalesce("carried_from", "window_start") + settings.window_seconds).alias("detected_at")
+    return tracked.where(onset.isNotNull()).groupBy("device_id", detected_at, onset, *carry)
 
 
-def switch_off_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """List every switch-off: when it began, when it was detected, how cold it got and when it ended."""
-    return _episode_windows(spark, data_dir, settings).agg(
-        F.max(F.when(F.col("status") == STABLE, F.col("window_end"))).alias("recovered_at"),
+def summarise_episodes(windows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per switch-off in judged windows. `cooled_until` is the end of the last that followed the curve."""
+    status = F.col("status")
+    return _by_episode(track_episodes(windows, settings), settings).agg(
+        F.max(F.when(status == STABLE, F.col("window_end"))).alias("recovered_at"),
         F.count_if(is_alert()).alias("episode_windows"),
-        F.count_if(F.col("status") == UNSTABLE).alias("unstable_windows"),
+        F.count_if(status == UNSTABLE).alias("unstable_windows"),
         F.min(F.when(is_alert(), _known_mean())).alias("lowest_mean"),
+        F.max(F.when(status == UNSTABLE, F.col("window_end"))).alias("cooled_until"),
     )
 
 
+def switch_off_episodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List every switch-off: when it began, when it was detected, how cold it got and when it ended."""
+    return summarise_episodes(judged_windows(spark, data_dir, settings), settings).drop("cooled_until")
+
+
 def rescue_deadlines(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, harmful_drop: float = 3.0
 ) -> DataFrame:
-    """Say for each switch-off how long staff had after the alert, before the contents got too cold.
+    """Say for each switch-off how long staff had after its detection, before the contents got too cold.
 
-    `deadline` is when the cooling curve has lost `harmful_drop` degrees. `too_cold_at` is the
-    middle of the first window whose mean really was that low, or null if help came in time.
+    Each device is judged by its own profile, and without probe faults and resets. `deadline` is
+    when its cooling curve has lost `harmful_drop` degrees, or null if it never does. `too_cold_at`
+    is the middle of the first window whose mean really was that low, or null if help came in time.
     """
-    too_cold = F.col("mean_temp") <= settings.setpoint - harmful_drop
-    middle = F.col("window_start") + settings.window_seconds // 2
-    episodes = _episode_windows(spark, data_dir, settings).agg(F.min(F.when(too_cold, middle)).alias("too_cold_at"))
-    deadline = F.col("onset") + F.floor(Detector.fixed(settings).time_to_lose(harmful_drop))
-    return episodes.withColumns({"deadline": deadline, "seconds_to_act": deadline - F.col("detected_at")})
+    detector, middle = Detector.per_row(), F.col("window_start") + settings.window_seconds // 2
+    windows = profiled_windows(spark, data_dir, settings, only=is_sound(F.col("temperature")))
+    too_cold = is_alert() & (F.col("mean_temp") <= detector.setpoint - harmful_drop)
+    episodes = _by_episode(track_episodes(windows, settings, detector), settings, *FIT_SETTINGS)
+    deadline = F.try_add("onset", F.floor(detector.time_to_lose(harmful_drop)))
+    return (
+        episodes.agg(F.min(F.when(too_cold, middle)).alias("too_cold_at"))
+        .withColumns({"deadline": deadline, "seconds_to_act": deadline - F.col("detected_at")})
+        .drop(*FIT_SETTINGS)
+    )
 
 
 def alert_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
