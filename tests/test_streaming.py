@@ -19,11 +19,11 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force
 from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows
-from tests.tables import DAY, MIDNIGHT, arrow_table, payload, write_tables
+from tests.tables import DAY, MIDNIGHT, arrow_table, iso, payload, write_tables
 from thermowatch.operators.alerts import ALERT
 from thermowatch.settings import DEFAULTS, PROFILE_SETTINGS
 from thermowatch.sources.tables import read_table
-from thermowatch.streaming import alerts, episodes, feed, live_table, silence, tables
+from thermowatch.streaming import alerts, causes, episodes, feed, live_table, silence, tables
 from thermowatch.streaming.job import Endpoint, StreamJob, messages_from_kafka
 
 TABLES = awkward_tables()
@@ -142,6 +142,86 @@ def test_profiled_alerts(spark, job, tmp_path, extra_profiles):
     assert_same_rows(alerts.ADDRESSED_ALERT.decode(job.table(alerts.ALERTS)).drop("payload").toArrow(), expected)
 
 
+def cold_messages(seconds: range, temperature: float = 20.0) -> list[tuple]:
+    return [(second, MIDNIGHT + second, "d", payload("d", MIDNIGHT + second, temperature)) for second in seconds]
+
+
+def published_ends(job: StreamJob) -> list[int]:
+    return sorted(row.window_end - MIDNIGHT for row in ALERT.decode(job.table(alerts.ALERTS)).collect())
+
+
+def test_a_quiet_source_closes_windows_by_its_own_time_and_can_be_finished(job):
+    job = replace(job, disorder_seconds=30)
+    for seconds in (range(2), range(2, 3), range(3, 4)):
+        deliver(job, "sensor_messages", cold_messages(seconds))
+    alerts.run_quiet_topic(replace(job, source_time=MIDNIGHT + 120))
+    assert published_ends(job) == [60, 120]
+    alerts.run_quiet_topic(job)
+    assert published_ends(job) == [60, 120, 180, 240, 300]
+    assert job.table(alerts.QUARANTINE).isEmpty() and job.table(alerts.LATE_READINGS).isEmpty()
+    assert {path.name for path in Path(job.output).iterdir()} == {"alerts", "rejected_messages", "late_readings"}
+
+
+def test_a_running_job_publishes_while_its_source_stays_idle(spark, job):
+    deliver(job, "sensor_messages", cold_messages(range(4)))
+    runner = threading.Thread(target=alerts.run_live_alerts, args=(replace(job, trigger_seconds=1, idle_seconds=60),))
+    runner.start()
+    try:
+        give_up = time.monotonic() + 120
+        while not any(Path(job.checkpoint).glob("source_time/*.csv")) and time.monotonic() < give_up:
+            time.sleep(0.2)
+        for query in spark.streams.active * 2:
+            query.processAllAvailable()
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        runner.join()
+    assert published_ends(job) == [60, 120, 180, 240, 300]
+
+
+def test_a_reading_that_is_overtaken_by_the_clock_is_recorded(job):
+    for messages in ([(9, MIDNIGHT + 130, "other", b"connected")], cold_messages(range(4))):
+        deliver(job, "sensor_messages", messages)
+        alerts.run_live_alerts(job if len(messages) == 1 else job.finishing())
+    assert published_ends(job) == [180, 240, 300]
+    assert_same_rows(job.table(alerts.LATE_READINGS).toArrow(), [(key, "d", MIDNIGHT + key, 0, 2) for key in range(4)])
+
+
+def test_profiles_may_change_in_any_way_across_a_restart(spark, job, tmp_path):
+    absurd = ("never reports", None, None, None, None, 0.1, 1125.6, None)
+    before, after = [("d", 37.0, *[None] * 6)], [("d", 36.0, *[None] * 6), absurd]
+    for deployment, seconds, profiles in ((job, range(2), before), (job.finishing(), range(2, 4), after)):
+        data_dir = write_tables(tmp_path / f"tables{seconds[0]}", device_profiles=profiles)
+        deliver(job, "sensor_messages", cold_messages(seconds))
+        standing = [read_table(spark, data_dir, name) for name in ("device_profiles", "devices")]
+        alerts.run_profiled_alerts(deployment, *standing)
+    published = alerts.ADDRESSED_ALERT.decode(job.table(alerts.ALERTS))
+    assert [(row.n, row.setpoint) for row in published.collect()] == [(4, 36.0)] * 5
+
+
+def test_alert_causes_match_a_logbook_that_was_not_learned_from(spark, job, large_sample):
+    history, notes = (read_table(spark, large_sample, name) for name in ("readings", "incident_notes"))
+    job = replace(job, source=Endpoint.folder(large_sample, pathGlobFilter="sensor_messages.parquet"))
+    causes.run_alert_causes(job.finishing(), history, notes, learn_before="2024-03-01T21:40:00Z")
+    logged = causes.check_alert_causes(job, notes).dropna(subset="logged_cause").collect()
+    accuracy = fmean(row.predicted == row.logged_cause for row in logged)
+    assert len(logged) >= 2000 and accuracy >= 0.83
+    reported = json.loads(Path(job.output, f"{causes.ACCURACY}.json").read_text())
+    assert reported == {"logged_alerts": len(logged), "accuracy": pytest.approx(accuracy)}
+
+
+def test_without_logged_alerts_every_alert_gets_the_usual_cause_of_the_earlier_notes(spark, job, tmp_path):
+    rows = [(1, "x", 0, 60, "door_open"), (2, "d", MIDNIGHT + 60, MIDNIGHT + 240, "door_ajar")]
+    rows += [(3, "d", MIDNIGHT + 180, MIDNIGHT + 240, "overheating"), (4, "d", MIDNIGHT, None, "door_ajar")]
+    data_dir = write_tables(tmp_path / "tables", incident_notes=rows)
+    history, notes = (read_table(spark, data_dir, name) for name in ("readings", "incident_notes"))
+    deliver(job, "sensor_messages", cold_messages(range(4)))
+    causes.run_alert_causes(job.finishing(), history, notes, learn_before=iso(MIDNIGHT))
+    published = causes.check_alert_causes(job, notes).orderBy("window_start").collect()
+    assert [row.predicted for row in published] == ["door_open"] * 5
+    assert [row.logged_cause for row in published] == [None, "door_ajar", "door_ajar", None, None]
+
+
 def test_episodes(job):
     replay(job, "sensor_messages", [*MESSAGES, CLOSING_NOTICE], episodes.run_live_episodes)
     repeat_last_batch(job, episodes.run_live_episodes)
@@ -182,7 +262,7 @@ def test_a_job_with_a_trigger_keeps_running_until_it_is_stopped(spark, job):
     runner = threading.Thread(target=episodes.run_status_changes, args=(job,))
     runner.start()
     try:
-        while len(spark.streams.active) < 4 and runner.is_alive():
+        while len(spark.streams.active) < 2 and runner.is_alive():
             time.sleep(0.1)
         deliver(job, "sensor_messages", [*MESSAGES, CLOSING_NOTICE])
         for query in spark.streams.active * 3:
@@ -298,6 +378,21 @@ def test_latest_readings(job):
     assert_same_rows(tables.read_latest_readings(job).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    ("run", "source", "table", "row"),
+    [
+        (tables.run_latest_readings, "readings", "latest_readings", lambda name, t: (t, name, t, t, 38.0, None)),
+        (silence.run_silent_senders, "sensor_messages", "silences", lambda name, t: (t, t, name, None)),
+    ],
+    ids=["latest readings", "silent senders"],
+)
+def test_a_batch_writes_only_the_changed_devices_and_the_table_is_whole_afterwards(job, run, source, table, row):
+    deliver(job, source, [row(f"d{index}", 0) for index in range(20)])
+    deliver(job, source, [row("d7", 10)])
+    run(job)
+    assert [job.table(name).count() for name in (f"{table}.work/recent/1", table)] == [1, 20]
+
+
 @pytest.mark.usefixtures("frequent_merges")
 def test_ambient_gap(spark, job, awkward):
     def run(job: StreamJob) -> None:

@@ -13,13 +13,16 @@ from thermowatch.sources.stored import claim, write_figures, write_table
 HOLD_OUT_EVERY = 5
 
 
-def _train(training: DataFrame, key: str, label: str) -> PipelineModel:
+def train(examples: DataFrame, key: str, label: str, model_path: str) -> None:
+    """Learn `label` from the array `measures`, and save the model."""
+    training = examples.select(key, label, array_to_vector("measures").alias("features"))
     # The forest's random draws follow the order of the rows, so that is made to depend on their keys alone.
     tasks = training.sparkSession.sparkContext.defaultParallelism
     with cached(training.repartition(tasks, key).sortWithinPartitions(key)) as ordered:
         indexer = StringIndexer(inputCol=label, outputCol="label").fit(ordered)
         forest = RandomForestClassifier(numTrees=48, maxDepth=7, seed=1).fit(indexer.transform(ordered))
-    return PipelineModel([forest, IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)])
+    model = PipelineModel([forest, IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)])
+    model.write().overwrite().save(claim(examples.sparkSession, model_path))
 
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
@@ -44,10 +47,8 @@ def learn_labels(examples: DataFrame, key: str, label: str, output: str | None,
     if training.isEmpty():
         predictions = examples.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
     else:
-        model_path = claim(spark, f"{output}/{name}_model")
-        model = _train(training.select(key, label, array_to_vector("measures").alias("features")), key, label)
-        model.write().overwrite().save(model_path)
-        predictions = predict(examples, model_path)
+        train(training, key, label, f"{output}/{name}_model")
+        predictions = predict(examples, f"{output}/{name}_model")
     predictions = write_table(predictions.drop("measures"), output, name)
 
     right = F.col("predicted").eqNullSafe(F.col(label)).cast("int")
