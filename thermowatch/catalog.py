@@ -18,6 +18,8 @@ from thermowatch.plans.ingest.messages import alert_messages, ingest_messages, i
 from thermowatch.plans.profiles.calibration import calibrate_setpoints
 from thermowatch.plans.profiles.cooling_fit import fit_cooling_constants
 from thermowatch.plans.profiles.edits import apply_profile_edits, setpoint_history, verdicts_as_of_profile
+from thermowatch.plans.profiles.validation import validate_profiles
+from thermowatch.plans.quality.boards import split_shared_names
 from thermowatch.plans.quality.connections import connection_sessions
 from thermowatch.plans.quality.timing import cadence_and_lag, reporting_gaps
 from thermowatch.plans.quality.values import sensor_health, spike_readings, stuck_sensors
@@ -32,6 +34,7 @@ from thermowatch.plans.traces.evaluation import replay_confusion, tune_fit_thres
 from thermowatch.plans.traces.onset import best_onset
 from thermowatch.plans.traces.replay import cooling_residuals, replay_profiled_traces, trace_file_audit
 from thermowatch.plans.traces.shapes import similar_traces, trace_segments
+from thermowatch.plans.verdicts.clocks import corrected_clock_verdicts
 from thermowatch.plans.verdicts.episodes import alert_runs, episode_verdicts, rescue_deadlines, switch_off_episodes
 from thermowatch.plans.verdicts.frames import replay_devices, rolling_frames
 from thermowatch.plans.verdicts.refresh import refresh_verdicts
@@ -52,6 +55,7 @@ _JOBS = (
     profiled_verdicts,
     window_series,
     window_coverage,
+    corrected_clock_verdicts,
     replay_confusion,
     tune_fit_threshold,
     best_onset,
@@ -87,6 +91,8 @@ _JOBS = (
     sharp_drops,
     thermostat_cycles,
     temperature_drift,
+    validate_profiles,
+    split_shared_names,
     connection_sessions,
     reporting_gaps,
     cadence_and_lag,

@@ -10,24 +10,32 @@ from pyspark.sql import SparkSession
 
 from thermowatch.catalog import TABLE_JOBS
 from thermowatch.plans.ingest.archive import alert_on_archive
-from thermowatch.plans.traces.folder import load_trace_folder, replay_trace_folder, report_trace_folder
+from thermowatch.plans.traces.folder import (
+    load_trace_folder,
+    replay_folder_by_manifest,
+    replay_trace_folder,
+    report_trace_folder,
+)
 from thermowatch.session import get_session
 from thermowatch.settings import Settings
 from thermowatch.sources.stored import write_table
 from thermowatch.sources.tables import read_table
-from thermowatch.streaming import alerts, episodes, feed, silence, tables
-from thermowatch.streaming.job import KAFKA, TEXT, Endpoint, StreamJob
+from thermowatch.streaming import alerts, causes, episodes, feed, silence, tables
+from thermowatch.streaming.job import END_OF_TIME, KAFKA, TEXT, Endpoint, StreamJob
 
 FOLDER_JOBS = {
     "load_traces": load_trace_folder,
     "replay_traces": replay_trace_folder,
     "replay_opening_report": report_trace_folder,
+    "replay_manifest_folder": replay_folder_by_manifest,
     "archive_alerts": alert_on_archive,
 }
 
 STREAM_JOBS = {
     "live_alerts": alerts.run_live_alerts,
     "live_profiled_alerts": alerts.run_profiled_alerts,
+    "live_quiet_topic": alerts.run_quiet_topic,
+    "live_alert_causes": causes.run_alert_causes,
     "live_late_readings": alerts.run_late_readings,
     "live_episodes": episodes.run_live_episodes,
     "live_status_changes": episodes.run_status_changes,
@@ -40,7 +48,18 @@ STREAM_JOBS = {
 }
 
 # The parameters through which streaming jobs take tables that stand still.
-_STANDING_TABLES = {"profiles": "device_profiles", "devices": "devices"}
+_STANDING_TABLES = {
+    "profiles": "device_profiles",
+    "devices": "devices",
+    "history": "readings",
+    "notes": "incident_notes",
+}
+# The parameters through which folder jobs take Parquet tables, and what those hold.
+_SIDE_TABLES = {
+    "manifest": "the device_id of each trace_id",
+    "profiles": "the settings of each device_id",
+    "setpoints": "a setpoint for single values of trace_id",
+}
 _OPTION_TYPES = {int: int, float: float, str: str, int | None: int}
 
 
@@ -67,8 +86,8 @@ def _run_on_tables(spark: SparkSession, job: Callable, args: argparse.Namespace)
 
 
 def _run_on_folder(spark: SparkSession, job: Callable, args: argparse.Namespace) -> None:
-    manifest = {"manifest": spark.read.parquet(args.manifest)} if getattr(args, "manifest", None) else {}
-    job(spark, args.folder, args.output, **manifest, **_keywords(job, args))
+    given = {name: spark.read.parquet(path) for name in _SIDE_TABLES if (path := getattr(args, name, None))}
+    job(spark, args.folder, args.output, **given, **_keywords(job, args))
 
 
 def endpoint(address: str, topic_option: str, options: Sequence[str] = ()) -> Endpoint:
@@ -85,7 +104,8 @@ def endpoint(address: str, topic_option: str, options: Sequence[str] = ()) -> En
 def _run_on_stream(spark: SparkSession, job: Callable, args: argparse.Namespace) -> None:
     source = endpoint(args.source, "subscribe", args.source_option)
     sink = endpoint(args.sink, "topic", args.sink_option) if args.sink else None
-    deployment = StreamJob(spark, source, args.output, args.checkpoint, sink, args.every, args.disorder_seconds)
+    timing = args.every, args.disorder_seconds, args.source_time, args.idle_seconds
+    deployment = StreamJob(spark, source, args.output, args.checkpoint, sink, *timing)
     wanted = _STANDING_TABLES.keys() & _parameters(job).keys()
     standing = {name: read_table(spark, args.tables, _STANDING_TABLES[name]) for name in wanted}
     job(deployment, **standing, **_keywords(job, args))
@@ -97,10 +117,14 @@ def _add_stream_arguments(command: argparse.ArgumentParser, job: Callable) -> No
     command.add_argument("--checkpoint", required=True, help="the folder from which a stopped job resumes")
     command.add_argument("--every", type=float, metavar="SECONDS", help="keep running; by default stop when caught up")
     command.add_argument("--disorder-seconds", type=int, default=0, help="how far the source may be out of order")
+    quiet = command.add_mutually_exclusive_group()
+    quiet.add_argument("--source-time", type=int, help="the epoch second before which every message has arrived")
+    quiet.add_argument("--finish", action="store_const", const=END_OF_TIME, dest="source_time", help="none will follow")
+    quiet.add_argument("--idle-seconds", type=float, help="with --every, let a quiet source's time trail ours by this")
     for side in ("source", "sink"):
         command.add_argument(f"--{side}-option", action="append", default=[], metavar="NAME=VALUE")
     if _STANDING_TABLES.keys() & _parameters(job).keys():
-        command.add_argument("--tables", required=True, help="the folder that holds the register and the profiles")
+        command.add_argument("--tables", required=True, help="the folder of the tables that stand still")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -127,8 +151,9 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in FOLDER_JOBS.items():
         command = add(name, job, _run_on_folder)
         command.add_argument("--folder", required=True, help="the folder of input files")
-        if "manifest" in _parameters(job):
-            command.add_argument("--manifest", help="a Parquet table with the device_id of each trace_id")
+        for table in (parameter for parameter in _parameters(job).values() if parameter.name in _SIDE_TABLES):
+            contents = f"a Parquet table with {_SIDE_TABLES[table.name]}"
+            command.add_argument(f"--{table.name}", required=table.default is table.empty, help=contents)
     for name, job in TABLE_JOBS.items():
         add(name, job, _run_on_tables).add_argument("--tables", required=True, help="the folder of input tables")
     return parser
