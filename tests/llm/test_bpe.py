@@ -19,7 +19,8 @@ from thermowatch.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_tr
 
 FRAGMENTS = [
     *"aeinst  \n\t\r\x0b\x1c\x00'.!07ÉßİΣς東한\u0301\u0085\u00a0\u1680\u180e\u2003\u205f\u3000\u200b\U0001f600",
-    *("'s", "'ll", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "aaaaaaa", "......", "ing", "\u1112\u1161"),
+    *("'s", "'ll", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>", "aaaaaaa", "......", "ing"),
+    "\u1112\u1161",
 ]
 
 
@@ -73,7 +74,8 @@ def test_the_report_matches_the_library(spark, corpus):
 
 
 def test_null_unknown_and_cut_off_ids(spark):
-    rows = spark.createDataFrame(list(enumerate([None, [], [64, None, -1, 99_999, 65], [127]])), "n int, ids array<int>")
+    cases = [None, [], [64, None, -1, 99_999, 65], [127]]
+    rows = spark.createDataFrame(list(enumerate(cases)), "n int, ids array<int>")
     decoded = decode_documents(rows.coalesce(1), tokenizer_file(BYTE_TOKENIZER)).collect()
     assert [row.decoded for row in sorted(decoded)] == ["", "", "ab", "\ufffd"]
 

@@ -99,7 +99,7 @@ def test_a_disguised_identifier_maps_back_to_its_own_characters(kind, disguised)
 
 
 @pytest.mark.parametrize(
-    "text", ["look at example.com", "meet @ 5.30", "one two three four", "a polka dot dress at noon", "Привет, как дела?"]
+    "text", ["look at example.com", "meet @ 5.30", "one two three four", "a polka dot tie at noon", "Привет, как дела?"]
 )
 def test_everyday_words_are_left_alone(text):
     assert spans_of(text) == []

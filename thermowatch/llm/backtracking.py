@@ -6,13 +6,14 @@ when none fits. The tokens up to any place are the one encoding of that prefix,
 and the time is linear in the word's length.
 """
 
-import math
+from array import array
 from collections.abc import Iterable
-from functools import lru_cache
 
 import ahocorasick
 
-_PAIR_TABLE_SIZE = 2**17
+# Stands for no token, and is greater than any rank. A pair of ranks is the number left * _NONE + right.
+_NONE = 2**24
+_PAIR_TABLE_SIZE = 524_287
 
 
 class BacktrackingEncoder:
@@ -22,28 +23,29 @@ class BacktrackingEncoder:
     """
 
     def __init__(self, symbols: dict[str, int], merges: Iterable[tuple[int, int, int]]):
-        spellings, self._ids = list(symbols), list(symbols.values())
-        self._parts: list[tuple[int, int] | None] = [None] * len(symbols)
-        self._merged: dict[tuple[int, int], int] = {}
+        spellings, self._ids = list(symbols), array("i", symbols.values())
+        self._left_parts, self._right_parts = (array("i", [_NONE] * len(symbols)) for _ in range(2))
+        self._merged: dict[int, int] = {}
         ranks, used = {token: rank for rank, token in enumerate(self._ids)}, set()
         for left, right, merged in merges:
             used |= {left, right}
             # A merge of parts that can never stand side by side makes no token.
-            if left in ranks and right in ranks and self._stay_apart(*(pair := (ranks[left], ranks[right]))):
+            if left in ranks and right in ranks and self._stay_apart(ranks[left], ranks[right]):
                 if merged in used:
                     raise ValueError(f"token {merged} is used in a merge before the one that makes it")
-                ranks[merged] = self._merged[pair] = len(self._ids)
+                ranks[merged] = self._merged[ranks[left] * _NONE + ranks[right]] = len(self._ids)
                 self._ids.append(merged)
-                self._parts.append(pair)
-                spellings.append(spellings[pair[0]] + spellings[pair[1]])
+                self._left_parts.append(ranks[left])
+                self._right_parts.append(ranks[right])
+                spellings.append(spellings[ranks[left]] + spellings[ranks[right]])
 
         by_spelling = {spelling: rank for rank, spelling in enumerate(spellings)}
-        self._lengths = list(map(len, spellings))
-        self._next_shorter = [
-            next((by_spelling[word[:end]] for end in range(len(word) - 1, 0, -1) if word[:end] in by_spelling), None)
-            for word in spellings
-        ]
-        self._compatible = lru_cache(_PAIR_TABLE_SIZE)(self._stay_apart)
+        self._lengths, self._next_shorter = array("i", map(len, spellings)), array("i")
+        for word in spellings:
+            prefixes = (word[:end] for end in range(len(word) - 1, 0, -1))
+            self._next_shorter.append(next((by_spelling[part] for part in prefixes if part in by_spelling), _NONE))
+        # The pairs last asked about, each in the place that its number gives it: negated if it is not compatible.
+        self._pair_table = array("q", [0]) * _PAIR_TABLE_SIZE
         # The automaton reports where matches end. Reading everything backwards makes that where tokens start.
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for spelling, rank in by_spelling.items():
@@ -52,18 +54,24 @@ class BacktrackingEncoder:
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo the merges at the seam, latest first, and see whether one across it would have come earlier."""
-        deadline = math.inf
-        while self._merged.get((left, right), math.inf) >= deadline:
-            parts = self._parts[max(left, right)]
-            if parts is None:
-                return True
+        deadline = _NONE
+        while self._merged.get(left * _NONE + right, _NONE) >= deadline:
             if left > right:
-                left, deadline = parts[1], left
+                left, deadline = self._right_parts[left], left
             else:
                 # Of two places for the same merge, the left one wins.
-                right, deadline = parts[0], right + 1
+                right, deadline = self._left_parts[right], right + 1
+            if left == _NONE or right == _NONE:
+                return True
         return False
 
+    def _compatible(self, left: int, right: int) -> bool:
+        pair = left * _NONE + right + 1
+        entry = self._pair_table[pair * right % _PAIR_TABLE_SIZE]
+        if entry != pair and entry != -pair:
+            entry = self._pair_table[pair * right % _PAIR_TABLE_SIZE] = pair if self._stay_apart(left, right) else -pair
+        return entry > 0
+
     def encode(self, word: str) -> list[int]:
         """The ids of a word that consists of this encoder's symbols."""
         # Keyed by the number of symbols after a token's first. Matches come longest first, so that one is kept.
@@ -72,8 +80,8 @@ class BacktrackingEncoder:
         tokens, after = [], len(word) - 1
         while after >= 0:
             token = longest[after]
-            while token is None or (tokens and not compatible(tokens[-1], token)):
-                if token is None:
+            while token == _NONE or (tokens and not compatible(tokens[-1], token)):
+                if token == _NONE:
                     token = tokens.pop()
                     after += lengths[token]
                 token = next_shorter[token]

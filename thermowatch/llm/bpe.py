@@ -9,17 +9,17 @@ import json
 import re
 import struct
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from thermowatch.llm.arrays import offsets_of, unpack
 from thermowatch.llm.backtracking import BacktrackingEncoder
-from thermowatch.llm.batches import PerWorker, add_computed
+from thermowatch.llm.batches import Kernel, PerWorker, add_computed
 from thermowatch.llm.pieces import PieceCache, load_tokenizer
 
 # Byte-level vocabularies write the printable bytes of Latin-1 as themselves, and the others from U+0100 on.
@@ -29,6 +29,8 @@ _BYTE_OF_SYMBOL = {chr(byte): byte for byte in _PRINTABLE} | {
 }
 # A symbol that carries the end-of-word suffix is spelled as the character this much further on.
 _WORD_END_SHIFT = 0x400
+_ENCODED = "ids array<int>, n_tokens long, ids_sha256 string"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 
 
 def _read_vocabulary(path: str) -> dict:
@@ -54,31 +56,35 @@ def _build_encoder(splitting: str, added: dict[str, int], symbols: dict[str, int
     normalize = splitter.normalizer.normalize_str if splitter.normalizer else str
     split_words = splitter.pre_tokenizer.pre_tokenize_str
     split_added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})").split
-    encode_word = BacktrackingEncoder(symbols, merges.tolist()).encode
+    encoder = BacktrackingEncoder(symbols, map(np.ndarray.tolist, merges))
     shift = _WORD_END_SHIFT if len(symbols) > len(_BYTE_OF_SYMBOL) else 0
 
+    def words_of(text: str) -> list[str]:
+        return [word for word, _ in split_words(normalize(text))]
+
+    def encode_word(word: str) -> list[int]:
+        return encoder.encode(word[:-1] + chr(ord(word[-1]) + shift))
+
+    # Most pieces are a space and Latin letters. If the library takes those for one word, it is asked once per letter.
+    spellings = {ord(character): "".join(words_of(character)) for character in f" {_LATIN_LETTERS}"}
+    is_plain = re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch
+    probe = f" {_LATIN_LETTERS}{_LATIN_LETTERS[::-1]}"
+    by_letter = words_of(probe) == [probe.translate(spellings)] and not any(is_plain(f"{name}a") for name in added)
+
     def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
         for piece in pieces:
-            ids = []
-            for part in split_added(piece):
-                if part in added:
-                    ids.append(added[part])
-                    continue
-                for word, _ in split_words(normalize(part)):
-                    ids += encode_word(word[:-1] + chr(ord(word[-1]) + shift))
+            if by_letter and is_plain(piece):
+                ids = encode_word(piece.translate(spellings))
+            else:
+                ids = []
+                for part in split_added(piece):
+                    ids += [added[part]] if part in added else chain.from_iterable(map(encode_word, words_of(part)))
             yield struct.pack(f"<{len(ids)}I", *ids)
 
     return PieceCache(encode_pieces)
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add the `ids` of each text, their number `n_tokens`, and `ids_sha256` of them as little-endian 32-bit integers.
-
-    The ids are those that the `tokenizers` library gives without adding special tokens, truncation or padding. A
-    special token that is written out in a text becomes its id. Null and empty texts have no ids, repeated rows get the
-    same, and the time for a text is linear in its length even if it is one word.
-    """
-    spec = _read_vocabulary(tokenizer_path)
+def _encoding(spark: SparkSession, spec: dict) -> Kernel:
     vocabulary, suffix = spec["model"]["vocab"], spec["model"]["end_of_word_suffix"]
     symbols = {symbol: vocabulary[symbol] for symbol in _BYTE_OF_SYMBOL}
     if suffix:
@@ -86,7 +92,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     merges = np.array([[vocabulary[token] for token in (*pair, "".join(pair))] for pair in spec["model"]["merges"]])
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
     splitting = json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}})
-    encoder = PerWorker(documents.sparkSession, _build_encoder, splitting, added, symbols, merges)
+    encoder = PerWorker(spark, _build_encoder, splitting, added, symbols, merges)
 
     def encode(texts: pa.Array) -> list:
         ids = encoder.get().encode(texts)
@@ -94,7 +100,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         digests = [hashlib.sha256(flat[start:end]).hexdigest() for start, end in pairwise(offsets)]
         return [ids, np.diff(offsets), digests]
 
-    return add_computed(documents, "ids array<int>, n_tokens long, ids_sha256 string", encode)
+    return encode
 
 
 def _token_table(spec: dict) -> pa.LargeBinaryArray:
@@ -112,14 +118,8 @@ def _token_table(spec: dict) -> pa.LargeBinaryArray:
     return pa.array(contents, pa.large_binary())
 
 
-def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add `decoded`, the text of each row's `ids` with special tokens kept, as the `tokenizers` library gives it.
-
-    A file without a decoder gives the tokens' names joined by spaces. Ids that are null or not in the vocabulary are
-    skipped, and a null or empty list gives the empty text.
-    """
-    spec = _read_vocabulary(tokenizer_path)
-    shipped = rows.sparkSession.sparkContext.broadcast(_token_table(spec))
+def _decoding(spark: SparkSession, spec: dict) -> Kernel:
+    shipped = spark.sparkContext.broadcast(_token_table(spec))
     without_last_space = slice(None if spec["decoder"] else -1)
 
     def decode(ids: pa.ListArray) -> list:
@@ -129,4 +129,24 @@ def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
         texts = pairwise(token_offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
         return [[str(data[start:end][without_last_space], "utf-8", "replace") for start, end in texts]]
 
+    return decode
+
+
+def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add the `ids` of each text, their number `n_tokens`, and `ids_sha256` of them as little-endian 32-bit integers.
+
+    The ids are those that the `tokenizers` library gives without adding special tokens, truncation or padding. A
+    special token that is written out in a text becomes its id. Null and empty texts have no ids, repeated rows get the
+    same, and the time for a text is linear in its length even if it is one word.
+    """
+    return add_computed(documents, _ENCODED, _encoding(documents.sparkSession, _read_vocabulary(tokenizer_path)))
+
+
+def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Add `decoded`, the text of each row's `ids` with special tokens kept, as the `tokenizers` library gives it.
+
+    A file without a decoder gives the tokens' names joined by spaces. Ids that are null or not in the vocabulary are
+    skipped, and a null or empty list gives the empty text.
+    """
+    decode = _decoding(rows.sparkSession, _read_vocabulary(tokenizer_path))
     return add_computed(rows, "decoded string", decode, F.col("ids").cast("array<int>"))

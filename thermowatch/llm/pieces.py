@@ -1,6 +1,7 @@
 """Tokenize texts word by word, so that a word is encoded once however often it occurs.
 
-A piece is a word with the white space before it. The tokenizers that this suits never join two pieces in one token.
+A piece is a word with the white space before it, or the punctuation after a word. The tokenizers that this suits never
+join two pieces in one token.
 """
 
 import os
@@ -13,12 +14,13 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from thermowatch.llm.arrays import lists, pack, unpack
-from thermowatch.llm.words import NOT_SPACE
+from thermowatch.llm.words import NOT_SPACE, byte_class
 
 CACHED_PIECES = 400_000
 _CACHED_PIECE_BYTES = 32
 # The last byte but one of every white-space character beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
+_LETTERS, _PUNCTUATION = byte_class(b"[A-Za-z]"), byte_class(b"[,.:;!?]")
 _PROBE = "It's  42 degrees.\n\nCafé,\tnow \n (so) 7 ?\n"
 
 
@@ -30,10 +32,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The pieces of all texts as bytes, and the offsets of each text's pieces."""
     data, offsets = unpack(texts)
-    solid = np.frombuffer(data.tobytes().translate(NOT_SPACE), bool)
+    content = data.tobytes()
+    solid, letter, mark = (np.frombuffer(content.translate(kind), bool) for kind in (NOT_SPACE, _LETTERS, _PUNCTUATION))
     after_word = np.flatnonzero(solid[:-1] & ~solid[1:]) + 1
     maybe_after_space = (data[after_word - 1] >= 0x80) & _WIDE_SPACE_BYTES[data[after_word - 2]]
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = letter[:-1] & mark[1:]
     is_cut[after_word[~maybe_after_space]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return pack(data, cuts), np.searchsorted(cuts, offsets)
@@ -48,8 +52,9 @@ def load_tokenizer(path: str) -> str:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    pieces = split_pieces(pa.array([_PROBE]))[0].to_pylist()
-    if [token for piece in pieces for token in ids(piece.decode())] != ids(_PROBE):
+    probe = _PROBE + " a ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    pieces = split_pieces(pa.array([probe]))[0].to_pylist()
+    if [token for piece in pieces for token in ids(piece.decode())] != ids(probe):
         raise ValueError(f"the tokens of {path} reach across words, which is not supported")
     return tokenizer.to_str()
 
