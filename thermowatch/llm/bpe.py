@@ -150,3 +150,15 @@ def decode_documents(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     decode = _decoding(rows.sparkSession, _read_vocabulary(tokenizer_path))
     return add_computed(rows, "decoded string", decode, F.col("ids").cast("array<int>"))
+
+
+def round_trip_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, in one Python worker per task instead of two."""
+    spec = _read_vocabulary(tokenizer_path)
+    encode, decode = (kernel(documents.sparkSession, spec) for kernel in (_encoding, _decoding))
+
+    def round_trip(texts: pa.Array) -> list:
+        ids, *figures = encode(texts)
+        return [ids, *figures, *decode(ids)]
+
+    return add_computed(documents, f"{_ENCODED}, decoded string", round_trip)

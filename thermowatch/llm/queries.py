@@ -7,7 +7,7 @@ The folder holds `documents.parquet` (`doc_id`, `text`, `lang`, `source`), `benc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.llm.bpe import decode_documents, encode_documents
+from thermowatch.llm.bpe import round_trip_documents
 from thermowatch.llm.decontamination import find_contamination
 from thermowatch.llm.language_id import identify_languages, train_language_profiles
 from thermowatch.llm.language_model import score_documents, train_language_model
@@ -130,8 +130,7 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    decoded = decode_documents(encode_documents(_documents(spark, corpus_dir), path), path)
+    decoded = round_trip_documents(_documents(spark, corpus_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
