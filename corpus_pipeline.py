@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.llm.bpe import decode_documents, encode_documents
+from thermowatch.llm.bpe import round_trip_documents
 from thermowatch.llm.decontamination import drop_contaminated
 from thermowatch.llm.near_duplicates import drop_near_duplicates
 from thermowatch.llm.personal_data import mask_personal_data
@@ -51,8 +51,7 @@ def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's `ids`, none for a null or empty text, with digests of them and of the text they decode to."""
-    path = tokenizer_file(WORD_TOKENIZER)
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), path), path)
+    decoded = round_trip_documents(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER))
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
 
 
