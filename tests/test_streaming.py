@@ -6,6 +6,7 @@ import os
 import threading
 import time
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
@@ -43,10 +44,14 @@ PLAUSIBLE = [row for row in MEASURED if -55 <= row[4] <= 125]
 
 
 @pytest.fixture
-def job(spark, tmp_path) -> StreamJob:
+def job(spark, tmp_path) -> Iterator[StreamJob]:
+    """A job with two partitions of state, since each opens a store of its own at every start."""
     (tmp_path / "topic").mkdir()
     source = Endpoint.folder(str(tmp_path / "topic"), maxFilesPerTrigger="1")
-    return StreamJob(spark, source, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield StreamJob(spark, source, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
 
 
 @pytest.fixture(params=[2, 3])

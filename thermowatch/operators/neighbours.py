@@ -126,7 +126,7 @@ def _search_cell(cell: pa.Table, count: int) -> pa.Table:
     """Split a cell into leaves and give each point its `count` nearest in its leaf."""
     cell = cell.sort_by("id")
     ids, points = cell["id"].to_numpy(), _matrix(cell["vector"])
-    random = np.random.default_rng([cell["tree"][0].as_py(), cell["cell"][0].as_py()])
+    random = np.random.default_rng([cell["tree"][0].as_py(), abs(cell["cell"][0].as_py())])
     pending, found = [np.arange(len(ids))], []
     while pending:
         rows = np.sort(pending.pop())

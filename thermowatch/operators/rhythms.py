@@ -27,19 +27,24 @@ def likely_periods(times: np.ndarray) -> list[int]:
     """The periods at which most readings are followed by several more on the beat, shortest first."""
     counts = np.bincount(times - times[0], minlength=times[-1] - times[0] + _BEATS * (MAX_PERIOD + 2))
     seconds, busy = np.flatnonzero(counts), counts > 0
-    nearly_busy = busy | np.roll(busy, 1) | np.roll(busy, -1)
-    periods, scores = np.arange(MIN_PERIOD, MAX_PERIOD + 1), []
-    for period in periods:
-        starts = seconds[busy[seconds + period]]
-        for beat in range(2, _BEATS + 1):
-            starts = starts[nearly_busy[starts + beat * period]]
-        scores.append(len(starts))
+    # A period need not be whole seconds, so each beat is counted from the busy second nearest to the one before.
+    nearby = [np.roll(busy, -offset) for offset in (0, -1, 1)]
+    nearest = np.select(nearby, [np.arange(len(busy)) + offset for offset in (0, -1, 1)], -1)
+    scores = np.zeros(MAX_PERIOD + 1)
+    for period in range(MIN_PERIOD, MAX_PERIOD + 1):
+        reached = seconds[busy[seconds + period]] + period
+        for _ in range(_BEATS - 1):
+            reached = nearest[reached + period]
+            reached = reached[reached >= 0]
+        scores[period] = len(reached)
     # Every multiple of a period scores about as well as it does, and waits until that has been tried.
     chosen = []
-    for period in periods[np.array(scores) > max(scores) / 3]:
+    for strong in np.flatnonzero(scores > scores.max() / 3):
+        fractions = np.rint(strong / np.arange(1, strong // MIN_PERIOD + 1)).astype(int)
+        period = fractions[scores[fractions] >= scores[strong] / 2][-1]
         if all(abs(period - (times_over := round(period / known)) * known) > times_over for known in chosen):
             chosen.append(int(period))
-    return chosen[:_PERIODS_PER_ROUND]
+    return sorted(chosen)[:_PERIODS_PER_ROUND]
 
 
 def _cheapest(owners: np.ndarray, size: int) -> np.ndarray:
