@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermowatch.llm.sparse_joins import splittable
 from thermowatch.sources.scratch import materialize
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+    return splittable(edges.groupBy("high").agg(F.min("low").alias("least")), "high")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each edge on from its low end to that end's least neighbour."""
-    # Written down, so that both sides of the join are plain shuffles and Spark can split the edges of a hub.
-    least = materialize(_least_neighbours(edges).withColumnRenamed("high", "low"))
+    least = _least_neighbours(edges).withColumnRenamed("high", "low")
     return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 

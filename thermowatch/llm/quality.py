@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.llm.columns import add_fields, let, row_key, spare_name, whole_text
+from thermowatch.llm.sparse_joins import splittable
 from thermowatch.sources.scratch import materialize
 
 _SPACES = r"[\x20\x09-\x0D]+"
@@ -102,13 +103,12 @@ def _boilerplate(documents: DataFrame, host: str, rules: QualityRules) -> DataFr
         lines.groupBy("host", "line")
         .agg(distinct_texts.alias("line_documents"))
         .where(F.col("line_documents") > rules.max_line_documents)
-        .join(hosts, "host")
+        .join(splittable(hosts, "host"), "host")
         .where(100 * F.col("line_documents") > rules.max_line_percent * F.col("host_documents"))
     )
-    # Written down, so that both sides of the join are plain shuffles, whose skewed partitions Spark can split.
-    found = lines.join(materialize(frequent.select("host", "line")), ["host", "line"], "left_semi")
     return (
-        found.select("document", "host", "position", "n_words")
+        lines.join(frequent, ["host", "line"], "left_semi")
+        .select("document", "host", "position", "n_words")
         .distinct()
         .groupBy("document", "host")
         .agg(F.collect_list("position").alias("positions"), F.sum("n_words").alias("n_words"))

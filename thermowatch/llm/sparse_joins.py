@@ -16,6 +16,15 @@ FILTER_WORDS = 2**20
 FILTER_WORDS_SETTING = "spark.thermowatch.bloomFilterWords"
 
 
+def splittable(summary: DataFrame, key: str) -> DataFrame:
+    """An aggregate, made fit to be joined back to rows of which one key may hold very many.
+
+    Spark splits a skewed partition only if both sides of the join are shuffled for it. An aggregate is not, being
+    partitioned by its key already. Passing the key through a generator hides that.
+    """
+    return summary.withColumn(key, F.explode(F.array(key)))
+
+
 def _probe(key: str, words: int) -> tuple[Column, Column]:
     """The word of the filter for a key, and the three bits that the key sets in it."""
     hashed = F.xxhash64(key)
