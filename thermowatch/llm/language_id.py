@@ -75,18 +75,18 @@ def train_language_profiles(
     """Learn from the `text` and `lang` of the rows that have both, and a letter in the text.
 
     A language with more than `documents_per_language` rows is learned from about that many, drawn by a hash of their
-    text. All languages count as equally likely. More than `MAX_LANGUAGES` labels are refused.
+    id and text. All languages count as equally likely. More than `MAX_LANGUAGES` labels are refused.
     """
-    rows = labelled.select(whole_text().alias("text"), F.col("lang").cast("string"))
+    rows = labelled.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    draw = F.pmod(F.xxhash64("text"), F.lit(2**53)) / 2**53
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**53)) / 2**53
     labels = rows.groupBy("lang").agg(F.count("*"), F.min(draw)).orderBy("lang").take(MAX_LANGUAGES + 1)
     if len(labels) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
     languages = [language for language, _, _ in labels]
     counts = np.zeros((2**GRAM_BITS + SCRIPT_COUNT, len(languages)))
     if languages:
-        # At least one text is drawn, even if nearly all of a language's rows are copies.
+        # At least one text is drawn, even if nearly all of a language's rows are one repeated row.
         chances = [max(documents_per_language / size, least_draw) for _, size, least_draw in labels]
         numbered = rows.select("text", (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"))
         counted = _count_features(numbered.where(draw <= F.lit(chances)[F.col("language")])).toArrow()

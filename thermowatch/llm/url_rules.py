@@ -77,16 +77,18 @@ LOW_VALUE_PATTERNS = tuple(
     pattern_rule(BLOCK, pattern)
     for pattern in (
         "||casino^",
-        "^online-casino^",
-        "^free-bets^",
-        "^cheap-pills^",
-        "||adult-x^",
+        "-casino.",
+        "||poker^",
+        "^bets.",
+        "^pills.",
+        "||viagra^",
+        "||adult-x",
         "||porn^",
         "||xxx^",
         "||ads^",
         "||adserver^",
-        "^spam-farm^",
-        "^link-farm^",
+        "||spam^",
+        "^link-farm.",
         "/wp-login.php^",
         "/wp-admin/",
         "/cart/add^",
