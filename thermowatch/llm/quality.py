@@ -164,6 +164,7 @@ def keep_quality_documents(
 ) -> DataFrame:
     """The documents that `judge_quality` keeps, without boilerplate in `text` and with other columns unchanged."""
     packed = documents.select("doc_id", "text", F.col(host).alias("host"), F.struct("*").alias("document"))
+    # The text is taken out of the packed row, so that it is not shuffled twice.
     packed = packed.withColumn("document", F.col("document").withField("text", F.lit("")))
     kept = judge_quality(packed, "host", rules).where("kept")
-    return kept.select(F.inline(F.array(F.col("document").withField("text", F.col("clean_text")))))
+    return kept.withColumn("document", F.col("document").withField("text", F.col("clean_text"))).select("document.*")
