@@ -14,37 +14,44 @@ MAX_CHANGE = 1.0
 
 # Chains must be this long in the first round, and may be shorter once the surest have been taken out.
 _CHAIN_LENGTHS = (20, 8)
+# New periods are sought for as long as the last ones explained this share of the readings that were left.
+_MIN_PROGRESS = 0.05
 _PERIODS_PER_ROUND = 12
 _BEATS = 4
+# Periods are proposed from about this many readings, evenly spread. All readings are matched.
+_PROBES = 20_000
 # When choosing a successor, a degree of change weighs as much as this many seconds off the beat.
 _SECONDS_PER_DEGREE = 4.0
-_MATCHING_PASSES = 6
+_MATCHING_PASSES = 10
 # More than the range of plausible temperatures, so that time and temperature make one sort key.
 _LEVELS = 256
 
 
-def likely_periods(times: np.ndarray) -> list[int]:
-    """The periods at which most readings are followed by several more on the beat, shortest first."""
-    counts = np.bincount(times - times[0], minlength=times[-1] - times[0] + _BEATS * (MAX_PERIOD + 2))
-    seconds, busy = np.flatnonzero(counts), counts > 0
-    # A period need not be whole seconds, so each beat is counted from the busy second nearest to the one before.
-    nearby = [np.roll(busy, -offset) for offset in (0, -1, 1)]
-    nearest = np.select(nearby, [np.arange(len(busy)) + offset for offset in (0, -1, 1)], -1)
+def _beat_scores(times: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each period, how many readings more than by chance are followed on the beat by several of their level."""
+    # The levels are laid end to end on one time axis. A reading also shows in the nearer of the adjacent levels.
+    span = times[-1] - times[0] + _BEATS * (MAX_PERIOD + 2)
+    levels, numbers = np.unique((values + [[0], [-MAX_CHANGE], [MAX_CHANGE]]) // (2 * MAX_CHANGE), return_inverse=True)
+    places, busy = numbers.reshape(3, -1) * span + times - times[0], np.zeros(len(levels) * span, bool)
+    busy[places] = True
+    probes = np.sort(places[0])[:: len(times) // _PROBES + 1]
     scores = np.zeros(MAX_PERIOD + 1)
     for period in range(MIN_PERIOD, MAX_PERIOD + 1):
-        reached = seconds[busy[seconds + period]] + period
+        reached = probes[busy[probes + period]] + period
+        # A period need not be whole seconds, so each beat is counted from the busy second nearest to the one before.
         for _ in range(_BEATS - 1):
-            reached = nearest[reached + period]
-            reached = reached[reached >= 0]
+            due = reached + period
+            reached = np.where(busy[due], due, np.where(busy[due - 1], due - 1, due + 1))
+            reached = reached[busy[reached]]
         scores[period] = len(reached)
-    # Every multiple of a period scores about as well as it does, and waits until that has been tried.
-    chosen = []
-    for strong in np.flatnonzero(scores > scores.max() / 3):
-        fractions = np.rint(strong / np.arange(1, strong // MIN_PERIOD + 1)).astype(int)
-        period = fractions[scores[fractions] >= scores[strong] / 2][-1]
-        if all(abs(period - (times_over := round(period / known)) * known) > times_over for known in chosen):
-            chosen.append(int(period))
-    return sorted(chosen)[:_PERIODS_PER_ROUND]
+    return scores - np.median(scores)
+
+
+def likely_periods(times: np.ndarray, values: np.ndarray) -> list[int]:
+    """The periods that stand out. Every multiple of a period scores about as well as it, so the shortest come first."""
+    scores = _beat_scores(times, values)
+    peaks = (scores > scores.max() / 4) & (scores >= np.roll(scores, 1)) & (scores > np.roll(scores, -1))
+    return sorted({*np.flatnonzero(peaks)[:_PERIODS_PER_ROUND], max(scores.argmax(), MIN_PERIOD)})
 
 
 def _cheapest(owners: np.ndarray, size: int) -> np.ndarray:
@@ -97,10 +104,11 @@ def find_boards(times: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Number the boards from zero. Readings come ordered by time, then temperature; strays get the last number."""
     left, chains = np.arange(len(times)), []
     for least in _CHAIN_LENGTHS:
-        before = None
-        while len(left) >= least and len(left) != before:
+        before = np.inf
+        while least <= len(left) < (1 - _MIN_PROGRESS) * before:
             before = len(left)
-            for period in likely_periods(times[left]):
+            # In a flood no period stands out, but the shortest then makes regular chains as well as any.
+            for period in [*likely_periods(times[left], values[left]), MIN_PERIOD]:
                 if len(left) < least:
                     break
                 heads = _chains(times[left], values[left], period)
