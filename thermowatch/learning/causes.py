@@ -5,7 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.functions.values import PROBE_RESET, is_plausible
+from thermowatch.functions.values import is_sound
 from thermowatch.learning.classifier import learn_labels
 from thermowatch.operators.joins import interval_join
 from thermowatch.operators.readings import measured
@@ -20,7 +20,7 @@ MIN_READINGS = 4
 def onset_measures(readings: DataFrame, starts: DataFrame) -> DataFrame:
     """For each `device_id` and `start`: `n`, the readings in the time after it, and `measures` of their course."""
     temperature = F.col("temperature")
-    sound = F.when(is_plausible(temperature) & (temperature != PROBE_RESET), temperature)
+    sound = F.when(is_sound(temperature), temperature)
     seconds = (
         measured(readings)
         .groupBy("device_id", "t")

@@ -82,9 +82,10 @@ def run_quiet_topic(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     """Publish the alerts that a quiet topic holds back, without waiting for a further message.
 
     Run it on the output and checkpoint of the stopped live alerts. It closes the windows that end
-    by the job's `source_time` or, if there is none, finishes the source and closes all of them.
+    by the job's `source_time`, or as `idle_seconds` pass. Given neither, it finishes the source
+    and closes all of them.
     """
-    run_live_alerts(job.finishing() if job.source_time is None else job, settings)
+    run_live_alerts(job.finishing() if job.source_time is None and job.idle_seconds is None else job, settings)
 
 
 def run_profiled_alerts(job: StreamJob, profiles: DataFrame, devices: DataFrame, settings: Settings = DEFAULTS) -> None:

@@ -27,7 +27,13 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._overlaid(self.table.read(), self._recent(self.table.last_batch()))
+        merged = self.table.last_batch()
+        return self._overlaid(self.table.read(), self._recent(merged, merged + BATCHES_PER_MERGE))
+
+    def before(self, batch: int) -> DataFrame:
+        """The table as this batch found it, also when the batch is repeated after a stop."""
+        recent = self._recent(self._make_room(batch), batch - 1)
+        return self._overlaid(self.table.read(), recent)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace the rows. Doing so again for the same batch changes nothing."""
@@ -37,11 +43,7 @@ class LiveTable:
             return
         stamped = rows.select(*self.table.columns, F.lit(batch).cast("long").alias("batch"))
         stamped.write.mode("overwrite").parquet(self._folder(batch))
-
-    def before(self, batch: int) -> DataFrame:
-        """The table as this batch found it, also when the batch is repeated after a stop."""
-        recent = self._recent(self._make_room(batch), without_batch=batch)
-        return self._overlaid(self.table.read(), recent)
+        self._last_written.write(str(batch))
 
     def update(self, changes: DataFrame, combine: Combine, batch: int) -> None:
         """Upsert the rows that `combine` makes of the changes and their partitions as they were before this batch."""
@@ -49,17 +51,20 @@ class LiveTable:
             self.upsert(combine(self.table.touched(self.before(batch), changes), changes), batch)
 
     def settle(self) -> None:
-        """Merge all recent rows in, once the stream has stopped, so that the table's own folder is complete."""
-        merged = self.table.recover()
-        last = self._unmerged(merged).agg(F.max("batch")).first()[0]
-        if last is not None:
-            self.table.merge(self._recent(merged), self._overlaid, last)
+        """Merge every complete batch in, once the stream has stopped, so that the table's own folder holds all rows."""
+        merged, written = self.table.recover(), int(self._last_written.read() or -1)
+        if written > merged:
+            self.table.merge(self._recent(merged, written), self._overlaid, written)
+
+    @property
+    def _last_written(self) -> Location:
+        return Location(self.table.spark, f"{self.table.path}.work/written")
 
     def _make_room(self, batch: int) -> int:
         """Merge the batches before this one if they fill all folders, and return the last that is merged."""
         merged = self.table.recover()
         if batch - merged > BATCHES_PER_MERGE:
-            self.table.merge(self._recent(merged), self._overlaid, batch - 1)
+            self.table.merge(self._recent(merged, batch - 1), self._overlaid, batch - 1)
             return batch - 1
         return merged
 
@@ -67,17 +72,14 @@ class LiveTable:
         """Folders are used in turn; by the time one is used again, its rows have been merged."""
         return f"{self.table.path}.work/recent/{batch % BATCHES_PER_MERGE}"
 
-    def _unmerged(self, merged: int, without_batch: int | None = None) -> DataFrame:
-        spark, schema = self.table.spark, f"{self.table.schema}, batch bigint"
-        left_out = None if without_batch is None else self._folder(without_batch)
-        folders = [self._folder(turn) for turn in range(BATCHES_PER_MERGE)]
-        written = [folder for folder in folders if folder != left_out and Location(spark, folder).exists()]
+    def _recent(self, merged: int, until: int) -> DataFrame:
+        """Each key's latest row in the batches after `merged`, up to and including `until`."""
+        spark = self.table.spark
+        folders = map(self._folder, range(merged + 1, until + 1))
+        written = [folder for folder in folders if Location(spark, folder).exists()]
         if not written:
-            return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).parquet(*written).where(F.col("batch") > merged)
-
-    def _recent(self, merged: int, without_batch: int | None = None) -> DataFrame:
-        rows = self._unmerged(merged, without_batch)
+            return self.table.read().limit(0)
+        rows = spark.read.schema(f"{self.table.schema}, batch bigint").parquet(*written).where(F.col("batch") > merged)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
         return rows.withColumn("age", age).where(F.col("age") == 1).select(self.table.columns)
 
