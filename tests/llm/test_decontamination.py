@@ -59,7 +59,9 @@ def test_the_report_matches_brute_force(spark, corpus):
         for doc_id, n_words, n_hit, ids in brute_force(read_rows(corpus), read_rows(corpus, "benchmark"))
     ]
     assert any(row[-1] for row in expected)
-    assert_same_rows(benchmark_contamination(spark, corpus).toArrow(), expected)
+    report = benchmark_contamination(spark, corpus).toArrow()
+    assert_same_rows(report.drop_columns("spans"), expected)
+    assert list(map(bool, report["spans"].to_pylist())) == report["contaminated"].to_pylist()
 
 
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 400], ids=["one scan", "several scans"])

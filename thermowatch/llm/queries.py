@@ -1,7 +1,7 @@
 """Reports that apply one operator each, with its default settings, to the whole tables of a corpus folder.
 
 The folder holds `documents.parquet` (`doc_id`, `text`, `lang`, `source`), `benchmark.parquet` (`item_id`, `text`) and
-`pages.parquet` (`page_id`, `url`). Bulky results are reported as digests, so that two runs are easy to compare.
+`pages.parquet` (`page_id`, `url`). Lists are reported as text or digests, so that runs are easy to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,6 +43,11 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def _listed(spans: Column | str, *fields: str) -> Column:
+    """Spans as text: their fields joined by colons, and the spans by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields))), ",")
+
+
 def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """How many words of each document quote the benchmark, from which items, and where."""
     found = find_contamination(_documents(spark, corpus_dir), read_corpus_table(spark, corpus_dir, "benchmark"))
@@ -53,6 +58,7 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        _listed("spans", "start", "end").alias("spans"),
     )
 
 
@@ -63,14 +69,11 @@ def personal_data_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
-
     return find_personal_data(_documents(spark, corpus_dir)).select(
         "doc_id",
         *map(count, KINDS),
-        F.sha2(listed(plain), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"),
+        F.sha2(_listed(plain, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("spans", "kind", "start", "end").alias("spans"),
     )
 
 
@@ -97,15 +100,15 @@ def language_model_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """How many words of each document stand elsewhere too, how many are cut, and a digest of the text that is left."""
+    """How many words of each document stand elsewhere too, which of them are cut, and the text that is left."""
     return find_repeated_passages(_documents(spark, corpus_dir)).select(
         "doc_id",
         "n_words",
         "n_repeated_words",
         "n_removed_words",
-        F.size("removed_spans").cast("long").alias("n_removed_spans"),
         (F.col("n_repeated_words") > 0).alias("has_repeat"),
-        F.sha2("clean_text", 256).alias("clean_sha256"),
+        _listed("removed_spans", "start", "end").alias("removed_spans"),
+        "clean_text",
     )
 
 
@@ -124,8 +127,8 @@ def document_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """The language of every document, learned from the labels of two thirds of them. The others are `held_out`."""
     documents, held_out = _documents(spark, corpus_dir, "lang"), _in_fold(1, 3)
     identified = identify_languages(documents, train_language_profiles(documents.where(~held_out)))
-    n_spans = F.size("spans").cast("long")
-    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans.alias("n_spans"))
+    spans = _listed("spans", "lang", "start", "end").alias("spans")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", spans)
 
 
 def bpe_round_trip(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
