@@ -30,7 +30,9 @@ from thermowatch.sources.scratch import materialize
 _END_TOKEN = 0
 _OWN_SLOTS = SLOTS // 2
 _BLOCK_WEIGHTS = 2**11
-# Sums are kept in single precision, so a task passes them on before they can count this many tokens.
+# A task's sums are as large as the model, so small partitions are put together until a task has this many tokens.
+_TOKENS_PER_TASK = 5_000_000
+# Sums are kept in single precision, so a task passes them on before they can count many more than this.
 _TOKENS_PER_SUM = 2**23
 
 
@@ -157,8 +159,7 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     masses = np.concatenate([own_masses, shared_masses])
 
     weights = np.zeros(weights_shape(training.table_bits), np.float32)
-    # A share is a fraction of each partition. Tasks take several, since each task passes on sums of a fixed size.
-    tasks = math.ceil(texts.rdd.getNumPartitions() / training.updates) or 1
+    tasks = math.ceil(tokens.sum() / training.updates / _TOKENS_PER_TASK) or 1
     for share in range(training.updates):
         in_share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.updates)) == share
         predictor = PerWorker(spark, _Predictor, frequent, masses, weights)
