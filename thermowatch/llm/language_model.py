@@ -10,9 +10,11 @@ broadcast, and the rest are joined, so that no common word makes a join skewed.
 """
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -46,7 +48,7 @@ class Training:
     damping: float = 4.0
     # Each feature has 2 ** table_bits rows of weights per level. At 15 the weights take 25 MB.
     table_bits: int = 15
-    # The counts of this many tokens are broadcast, at 18 bytes each. It changes no score.
+    # The counts of at most this many tokens are broadcast, at 18 bytes each. It changes no score.
     broadcast_tokens: int = 2**19
 
 
@@ -111,6 +113,21 @@ def _count_tokens(texts: pa.Array) -> list:
     return [distinct, distinct_shapes, np.bincount(numbers)]
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """Up to `limit` of the most frequent tokens in order, but at least those that get a slot of their own.
+
+    A top-k of that size would send nearly all tokens through one task. A histogram of the counts gives a floor instead.
+    """
+    level = F.floor(8 * F.log2("count"))
+    levels = sorted(counts.groupBy(level).agg(F.count("*")).collect(), reverse=True)
+    totals = list(accumulate(tokens for _, tokens in levels))
+    fitting = bisect_right(totals, limit)
+    if not fitting or totals[fitting - 1] < _OWN_SLOTS:
+        return counts.orderBy(F.desc("count"), "token").limit(_OWN_SLOTS).toArrow()
+    above_floor = counts.where(level >= levels[fitting - 1][0]).toArrow()
+    return above_floor.sort_by([("count", "descending"), ("token", "ascending")])
+
+
 def _gradient_steps(texts: DataFrame, predictor: PerWorker[_Predictor], training: Training) -> DataFrame:
     """The `step` for each `block` of weights. Tasks sum over their texts, and each block's sums meet in one task."""
     size = math.prod(weights_shape(training.table_bits))
@@ -148,7 +165,7 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     texts = documents.select(whole_text().alias("text"))
     by_token = flat_map(texts, "token long, shape short, count long", _count_tokens).groupBy("token")
     counts = materialize(by_token.agg(F.min("shape").alias("shape"), F.sum("count").alias("count")))
-    frequent = counts.orderBy(F.desc("count"), "token").limit(max(training.broadcast_tokens, _OWN_SLOTS)).toArrow()
+    frequent = _most_frequent(counts, training.broadcast_tokens)
     shapes = counts.groupBy("shape").agg(F.sum("count"), F.count("*")).toArrow()
     shape, tokens, distinct = (column.to_numpy() for column in shapes.columns)
 
