@@ -46,7 +46,7 @@ class Training:
     updates: int = 4
     rate: float = 0.4
     damping: float = 4.0
-    # Each feature has 2 ** table_bits rows of weights per level. At 15 the weights take 25 MB.
+    # Each feature has 2 ** table_bits rows of weights per level. At 15 the weights take 13 MB.
     table_bits: int = 15
     # The counts of at most this many tokens are broadcast, at 18 bytes each. It changes no score.
     broadcast_tokens: int = 2**19
@@ -175,11 +175,11 @@ def train_language_model(documents: DataFrame, training: Training = Training())
     shared_masses -= np.bincount(own["shape"].to_numpy() % shared_slots, own_masses, shared_slots)
     masses = np.concatenate([own_masses, shared_masses])
 
-    weights = np.zeros(weights_shape(training.table_bits), np.float32)
+    weights = np.zeros(weights_shape(training.table_bits), np.float16)
     tasks = math.ceil(tokens.sum() / training.updates / _TOKENS_PER_TASK) or 1
     for share in range(training.updates):
         in_share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.updates)) == share
-        predictor = PerWorker(spark, _Predictor, frequent, masses, weights)
+        predictor = PerWorker(spark, _Predictor, own, masses, weights)
         batch = documents.where(in_share).select(whole_text().alias("text")).coalesce(tasks)
         for start, step in _gradient_steps(batch, predictor, training).collect():
             take_step(weights.reshape(-1)[start : start + _BLOCK_WEIGHTS], np.frombuffer(step, np.float32))
