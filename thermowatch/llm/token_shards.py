@@ -32,7 +32,7 @@ from thermowatch.sources.files import Location
 _DICTIONARY, _MANIFEST = "dictionary.zstd", "manifest"
 _SHARDS = "file string, min_doc_id long, max_doc_id long, n_documents long, n_tokens long, n_bytes long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
-_PIECES_PER_CALL = 1024
+_PIECES_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,26 @@ def _build_encoder(tokenizer_json: str) -> PieceCache:
     # A task has one core, and the library would start a thread for each that the machine has.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    separators = [
+        token.content
+        for token in tokenizer.get_added_tokens_decoder().values()
+        if token.special and not (token.lstrip or token.rstrip or token.single_word or token.normalized)
+    ]
+
+    def packed(texts: list[str]) -> list[bytes]:
+        encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(tokens)}I", *tokens.ids) for tokens in encoded]
+
+    def packed_together(pieces: list[str]) -> list[bytes]:
+        """A text costs the library more than a word does, so pieces go as one, kept apart by a special token."""
+        (ids,) = packed([separators[0].join(pieces)])
+        cuts = (4 * np.flatnonzero(np.frombuffer(ids, "<u4") == tokenizer.token_to_id(separators[0]))).tolist()
+        parts = [ids[after + 4 : end] for after, end in pairwise([-4, *cuts, len(ids)])]
+        return parts if len(parts) == len(pieces) else packed(pieces)
 
     def encode_pieces(pieces: list[str]) -> Iterator[bytes]:
         for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[start : start + _PIECES_PER_CALL]
-            for tokens in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield struct.pack(f"<{len(tokens)}I", *tokens.ids)
+            yield from (packed_together if separators else packed)(pieces[start : start + _PIECES_PER_CALL])
 
     return PieceCache(encode_pieces)
 
