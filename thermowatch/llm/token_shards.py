@@ -98,10 +98,6 @@ def _train_dictionary(texts: DataFrame, encoder: PerWorker[PieceCache], id_bytes
         return b""
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return Location(spark, folder).uri().replace("s3a://", "s3://", 1)
-
-
 def write_token_shards(
     documents: DataFrame, folder: str, tokenizer_path: str, options: ShardOptions = ShardOptions()
 ) -> DataFrame:
@@ -124,7 +120,7 @@ def write_token_shards(
 
     dictionary = _train_dictionary(texts, encoder, id_bytes, options)
     Location(spark, folder).make_folder()
-    uri = _arrow_uri(spark, folder)
+    uri = Location(spark, folder).arrow_uri()
     system, root = pyarrow.fs.FileSystem.from_uri(uri)
     with system.open_output_stream(f"{root}/{_DICTIONARY}", compression=None) as file:
         file.write(dictionary)
@@ -166,7 +162,7 @@ def read_token_shards(spark: SparkSession, folder: str, doc_ids: Collection[int]
     With `doc_ids`, only the shards that can hold those documents are opened, and only their frames are read. A shard
     that is damaged, or belongs to another dictionary, fails the job.
     """
-    manifest, uri = read_manifest(spark, folder), _arrow_uri(spark, folder)
+    manifest, uri = read_manifest(spark, folder), Location(spark, folder).arrow_uri()
     wanted = None if doc_ids is None else np.array(list(doc_ids), np.int64)
     if wanted is not None:
         in_range = F.exists(F.lit(wanted), lambda doc_id: doc_id.between(F.col("min_doc_id"), F.col("max_doc_id")))
