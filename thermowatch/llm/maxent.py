@@ -2,7 +2,7 @@
 
 The model predicts one of `SLOTS` slots, as three choices among `BRANCHES`: the class, the subclass within it, and the
 slot within that. So a token costs 48 outputs and not 4,096. Each choice is a softmax whose logits are the log frequency
-of each branch, plus one row of weights for each feature of the context. The row is found by hashing the feature with
+of each branch, plus one weight for each feature of the context. Its place is found by hashing the feature with
 the choices made so far, which fixes the model's size whatever the corpus.
 """
 
@@ -18,54 +18,60 @@ SLOTS = BRANCHES**LEVELS
 # The tokens that each feature looks at, by their distance: the bigram, the trigram and two skip-grams.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
-_TOKENS_AT_ONCE = 2**13
-_ONES = np.ones(BRANCHES, np.float32)
+_TOKENS_AT_ONCE = 2**17
 _MAX_WEIGHT = 8.0
 
 
 def weights_shape(table_bits: int) -> tuple[int, ...]:
-    return LEVELS, len(FEATURES), 2**table_bits, BRANCHES
+    return LEVELS, len(FEATURES), BRANCHES, 2**table_bits
 
 
 def _contexts(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """[feature, token]: a hash of the slots that the feature looks at. Before a text's start they are `SLOTS`."""
     place = np.arange(len(slots)) - np.repeat(offsets[:-1], np.diff(offsets))
+    earlier = {back: np.where(place >= back, np.roll(slots, back), SLOTS) for back in set().union(*FEATURES)}
     contexts = np.ones((len(FEATURES), len(slots)), np.int64)
     for context, distances in zip(contexts, FEATURES):
         for distance in distances:
             context *= SLOTS + 1
-            context += np.where(place >= distance, np.roll(slots, distance), SLOTS)
+            context += earlier[distance]
     return mix(contexts.view(np.uint64)).view(np.int64)
 
 
 class Softmax:
-    """The distribution of the next slot, given the `masses` of the slots and the `weights`."""
+    """The distribution of the next slot, given the `masses` of the slots and the `weights`.
+
+    Work goes branch by branch: the weights of one branch and feature fit the processor's cache, and all do not.
+    """
 
     def __init__(self, masses: np.ndarray, weights: np.ndarray):
-        self._weights = weights
-        branches = (masses.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2) for level in range(LEVELS))
-        self._priors = [np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32) for mass in branches]
+        self._weights = weights.astype(np.float32)
+        branches = (masses.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2).T for level in range(LEVELS))
+        self._priors = [np.log(mass / mass.sum(axis=0)).astype(np.float32, order="C") for mass in branches]
 
     def _choices(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For each level and block of tokens: the features' rows, the branches taken, and all branches' chances."""
+        """For each level and block of tokens: the features' places, the branches taken, and all branches' chances."""
         contexts = _contexts(slots, offsets)
         for level, (priors, tables) in enumerate(zip(self._priors, self._weights)):
-            nodes, taken = np.divmod(slots // BRANCHES ** (LEVELS - 1 - level), BRANCHES)
+            paths = slots // BRANCHES ** (LEVELS - 1 - level)
             for start in range(0, len(slots), _TOKENS_AT_ONCE):
                 block = slice(start, start + _TOKENS_AT_ONCE)
-                rows = (contexts[:, block] + nodes[block]) & (tables.shape[1] - 1)
-                chances = priors.take(nodes[block], axis=0)
-                for table, feature_rows in zip(tables, rows):
-                    chances += table.take(feature_rows, axis=0)
-                np.exp(chances, out=chances)
-                chances /= np.einsum("ij,j->i", chances, _ONES)[:, None]
-                yield level, block, rows, taken[block], chances
+                nodes = paths[block] // BRANCHES
+                places = (contexts[:, block] + nodes) & (tables.shape[2] - 1)
+                chances = np.empty((BRANCHES, len(nodes)), np.float32)
+                for branch, logits in enumerate(chances):
+                    priors[branch].take(nodes, out=logits, mode="wrap")
+                    for table, feature_places in zip(tables, places):
+                        logits += table[branch].take(feature_places, mode="wrap")
+                    np.exp(logits, out=logits)
+                chances *= 1 / chances.sum(axis=0)
+                yield level, block, places, paths[block] - nodes * BRANCHES, chances
 
     def log10_chances(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each slot, given those before it in its text. `offsets` delimits the texts."""
         product = np.ones(len(slots))
         for _, block, _, taken, chances in self._choices(slots, offsets):
-            product[block] *= chances[np.arange(len(taken)), taken]
+            product[block] *= chances.take(taken * len(taken) + np.arange(len(taken)))
         return np.log10(product)
 
     def add_counts(self, slots: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
@@ -73,11 +79,12 @@ class Softmax:
 
         Their difference is the gradient of the log-likelihood.
         """
-        observed, expected = counts.reshape(2, LEVELS, len(FEATURES), -1)
-        for level, _, rows, taken, chances in self._choices(slots, offsets):
-            for feature, cells in enumerate(rows * BRANCHES):
-                np.add.at(observed[level, feature], cells + taken, np.float32(1))
-                np.add.at(expected[level, feature], (cells[:, None] + np.arange(BRANCHES)).ravel(), chances.ravel())
+        observed, expected = counts.reshape(2, *self._weights.shape)
+        for level, _, places, taken, chances in self._choices(slots, offsets):
+            for seen, due, feature_places in zip(observed[level], expected[level], places):
+                np.add.at(seen.reshape(-1), taken * seen.shape[1] + feature_places, np.float32(1))
+                for branch in range(BRANCHES):
+                    np.add.at(due[branch], feature_places, chances[branch])
 
 
 def gradient_step(counts: np.ndarray, rate: float, damping: float) -> np.ndarray:
