@@ -13,6 +13,7 @@ from tests.tables import DAY
 from thermowatch.operators import neighbours
 from thermowatch.operators.blocks import BLOCK, axis_blocks, running, sorted_blocks
 from thermowatch.operators.components import connected_components
+from thermowatch.operators.frames import device_frames
 from thermowatch.operators.joins import asof_join, interval_join, lookup
 from thermowatch.operators.neighbours import nearest_neighbours
 from thermowatch.operators.quantiles import exact_quantiles
@@ -49,6 +50,20 @@ def test_sorted_blocks_split_a_dominant_key(spark):
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+@pytest.mark.parametrize("length", [6, 14, 40])
+def test_frames_reach_across_sorted_blocks_of_any_size(spark, length):
+    rows = [(device, 10 * place, float(place)) for device in "ab" for place in range(length)] + [("short", 0, 1.0)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        frames = device_frames(spark.createDataFrame(rows, "device_id string, t bigint, temperature double"), [])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = frames.select("device_id", "position", "t0", "mean_temp", BLOCK).toArrow()
+    expected = [(device, last, 10 * (last - 4), last - 2.0) for device in "ab" for last in range(4, length)]
+    assert_same_rows(found.drop_columns(BLOCK), expected)
+    assert len(found[BLOCK].unique()) > 1
+
+
 @pytest.mark.parametrize("width", [1, 7, 1000])
 def test_runs_are_joined_up_across_blocks(series, width):
     runs = []

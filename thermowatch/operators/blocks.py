@@ -4,7 +4,7 @@ A window partitioned by device alone sorts that device's whole history in a sing
 history is cut into consecutive blocks of bounded size and windows are partitioned by key and
 block. What a block must know about the others reaches it in one of two ways:
 
-* a margin of rows copied from the neighbouring block, when the reach is bounded (`axis_blocks`);
+* a margin of rows copied from the neighbouring block, when the reach is bounded (`axis_blocks`, `with_next_rows`);
 * one summary row per block, accumulated across blocks, when it is not (`running`).
 """
 
@@ -20,6 +20,9 @@ BLOCK = "block"
 OWN = "own_row"
 SERIAL = "serial"
 
+# The low bits of a serial count the rows of its block, and the others are the block's number.
+_PLACE_BITS = 33
+
 # An aggregate function that also merges its own partial results, and the values to apply it to.
 Measure = tuple[Callable[[Column], Column], Column]
 
@@ -56,15 +59,21 @@ def sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], dr
     return materialize(placed.drop(*drop)).withColumn(OWN, F.lit(True))
 
 
-def with_positions(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `position`, each row's zero-based place among those of its key, to the result of `sorted_blocks`."""
-    rows_before = F.zeroifnull(F.sum("size").over(preceding(Window.partitionBy(*keys).orderBy(BLOCK))))
-    shifts = (
-        ranges.groupBy(*keys, BLOCK)
-        .agg(F.count("*").alias("size"), F.min(SERIAL).alias("first_serial"))
-        .select(*keys, BLOCK, (rows_before - F.col("first_serial")).alias("shift"))
-    )
-    return ranges.join(shifts, [*keys, BLOCK]).withColumn("position", F.col(SERIAL) + F.col("shift")).drop("shift")
+def with_next_rows(ranges: DataFrame, count: int) -> DataFrame:
+    """Give each of the `sorted_blocks` copies of the `count` rows that follow it; `own_row` is false in these.
+
+    A range may hold as little as one row, so its first rows go to the `count` ranges before it. In the
+    order of `serial`, only a block's first `count` copies are sure to follow without a gap.
+    """
+    home, place = F.shiftright(SERIAL, _PLACE_BITS).cast("int"), F.col(SERIAL) % 2**_PLACE_BITS
+    reached = F.sequence(F.when(place < count, home - count).otherwise(home), home)
+    return ranges.withColumn(BLOCK, F.explode(reached)).withColumn(OWN, F.col(BLOCK) == home)
+
+
+def rows_before_blocks(blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and block, `rows_before`: how many rows the key has in earlier blocks."""
+    earlier = F.zeroifnull(F.sum("count").over(preceding(Window.partitionBy(*keys).orderBy(BLOCK))))
+    return blocked.groupBy(*keys, BLOCK).count().select(*keys, BLOCK, earlier.alias("rows_before"))
 
 
 def in_block(keys: Sequence[str], *order: Column | str) -> WindowSpec:

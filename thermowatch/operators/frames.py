@@ -8,11 +8,19 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thermowatch.functions.detector import Detector
-from thermowatch.operators.blocks import OWN, axis_blocks, in_block, running, so_far, sorted_blocks, with_positions
+from thermowatch.operators.blocks import (
+    OWN,
+    SERIAL,
+    in_block,
+    rows_before_blocks,
+    running,
+    so_far,
+    sorted_blocks,
+    with_block_summaries,
+    with_next_rows,
+)
 from thermowatch.settings import DEFAULTS, Settings
 
-ROWS_PER_BLOCK = 8192
-
 
 def _form_frames(rows: DataFrame, order: WindowSpec, size: int) -> DataFrame:
     """Make each row the last of a frame, with columns t0, t1, ... and temp0, temp1, ...
@@ -91,19 +99,21 @@ def replay_trace_frames(
 def device_frames(rows: DataFrame, tie_breakers: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
     """The frames of each device's whole history in time order, which may be far too long for one task.
 
-    The rows are numbered across sorted blocks, then cut by that number into blocks that each
-    borrow the last rows of the one before.
+    Each sorted block borrows the first rows of the next, and forms the frames that start in it. Numbering
+    the rows and framing them share one shuffle.
     """
-    keys = ["device_id"]
-    series = rows.select(*keys, "t", *tie_breakers, "temperature")
-    numbered = with_positions(sorted_blocks(series, keys, ["t", *tie_breakers], drop=tie_breakers), keys)
-    blocked = axis_blocks(numbered, "position", ROWS_PER_BLOCK, before=settings.frame_rows - 1)
-    return _form_frames(blocked, in_block(keys, "position"), settings.frame_rows).where(F.col(OWN) & _is_full())
+    keys, reach = ["device_id"], settings.frame_rows - 1
+    series, order = rows.select(*keys, "t", *tie_breakers, "temperature"), in_block(keys, SERIAL)
+    ranges = sorted_blocks(series, keys, ["t", *tie_breakers], drop=tie_breakers)
+    placed = with_block_summaries(with_next_rows(ranges, reach), rows_before_blocks(ranges, keys), keys)
+    position = F.col("rows_before") + F.row_number().over(order) - 1
+    frames = _form_frames(placed, order, settings.frame_rows)
+    return frames.withColumns({"position": position, OWN: F.lag(OWN, reach).over(order)}).where(OWN)
 
 
 def replay_device_frames(frames: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add `onset`, `latch_position`, `sse` and `verdict` to the result of `device_frames`."""
     detector = Detector.fixed(settings)
     marked = frames.withColumn("switch_off", _switch_off(detector, settings.frame_rows))
-    carried = running(marked, ["device_id"], "position", earlier={"earlier_switch_off": (F.min, F.col("switch_off"))})
+    carried = running(marked, ["device_id"], SERIAL, earlier={"earlier_switch_off": (F.min, F.col("switch_off"))})
     return _judge_frames(carried, F.coalesce("earlier_switch_off", "switch_off"), detector, settings.frame_rows)
