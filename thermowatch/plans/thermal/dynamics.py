@@ -1,11 +1,11 @@
 """How the temperature moves: sudden falls, the thermostat's cycle and slow creep."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, HOUR, period_no, utc_day
 from thermowatch.functions.values import zero_if_constant
-from thermowatch.operators.blocks import BLOCK, axis_blocks, in_block, running, so_far
+from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, in_block, preceding, so_far
 from thermowatch.operators.readings import MAX_STEP
 from thermowatch.operators.runs import find_runs
 from thermowatch.plans.inputs import banded_history, clean_history
@@ -39,33 +39,53 @@ def sharp_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     return drops.select("device_id", F.col("run_first").alias("start_t"), F.col("run_last").alias("end_t"), *measures)
 
 
+def _cycles_by_day(outside: DataFrame) -> DataFrame:
+    """Cut each day's `high` and low readings at every rise. A high reading that `opens_day` is taken for one."""
+    t, high, start, order = F.col("t"), F.col("high"), F.col("cycle_start"), in_block(["device_id"], "t")
+    own_t, rises = F.when(F.col(OWN), t), high & ~F.col("was_high").eqNullSafe(True)
+    return (
+        axis_blocks(outside, "t", DAY, after=MAX_CYCLE)
+        .withColumn("was_high", F.lag(high).over(order))
+        .withColumn("cycle_start", F.max(F.when(rises, t)).over(so_far(order)))
+        .groupBy("device_id", BLOCK, start)
+        .agg(
+            (F.max("temperature") - F.min("temperature")).alias("swing"),
+            F.bool_or(F.col("was_high").isNull()).alias("opens_day"),
+            F.max(own_t).alias("last_t"),
+            F.max_by(~high, own_t).alias("ends_low"),
+        )
+        .withColumn("period", F.lead(start).over(in_block(["device_id"], start)) - start)
+    )
+
+
+def _cycle_figures(counted: Column) -> Column:
+    period, swing = (F.avg(F.when(counted, F.col(name))) for name in ("period", "swing"))
+    return F.struct(F.count_if(counted).alias("cycles"), period.alias("mean_period_s"), swing.alias("mean_swing"))
+
+
 def thermostat_cycles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure the period and swing of each device's heating cycle per day, to spot worn thermostats.
 
     A cycle runs from one rise through the dead band around the setpoint to the next. Its extremes
-    lie outside the dead band, so the readings inside are not needed.
+    lie outside the dead band, so the readings inside are not needed. Whether a day's first reading
+    is a rise depends on the days before, so each day is measured both ways and one is chosen last.
     """
-    t, temperature = F.col("t"), F.col("temperature")
-    is_high = temperature >= F.col("setpoint") + CYCLE_DEAD_BAND
-    is_low = temperature <= F.col("setpoint") - CYCLE_DEAD_BAND
+    is_high = F.col("temperature") >= F.col("setpoint") + CYCLE_DEAD_BAND
+    is_low = F.col("temperature") <= F.col("setpoint") - CYCLE_DEAD_BAND
     outside = banded_history(spark, data_dir, settings, ["setpoint"]).where(is_high | is_low)
-    blocked = axis_blocks(outside.withColumn("high", is_high), "t", DAY, after=MAX_CYCLE)
-
-    high = F.col("high")
-    latest = {"last_high": (F.max, F.when(high, t)), "last_low": (F.max, F.when(~high, t))}
-    rises = high & (F.col("last_low") == F.greatest("last_low", "last_high"))
-    marked = running(blocked, ["device_id"], "t", earlier=latest).withColumn(
-        "cycle_start", F.max(F.when(rises, t)).over(so_far(in_block(["device_id"], "t")))
-    )
-    start = F.col("cycle_start")
-    cycles = (
-        marked.groupBy("device_id", BLOCK, "cycle_start")
-        .agg((F.max(temperature) - F.min(temperature)).alias("swing"))
-        .withColumn("period", F.lead(start).over(in_block(["device_id"], start)) - start)
-        .where((period_no(start, DAY) == F.col(BLOCK)) & (F.col("period") <= MAX_CYCLE))
-    )
-    return cycles.groupBy("device_id", utc_day(start).alias("utc_day")).agg(
-        F.count("*").alias("cycles"), F.avg("period").alias("mean_period_s"), F.avg("swing").alias("mean_swing")
+    counted = (period_no("cycle_start", DAY) == F.col(BLOCK)) & (F.col("period") <= MAX_CYCLE)
+    begins_low = F.last("ends_low", ignorenulls=True).over(preceding(Window.partitionBy("device_id").orderBy(BLOCK)))
+    return (
+        _cycles_by_day(outside.withColumn("high", is_high))
+        .groupBy("device_id", BLOCK)
+        .agg(
+            _cycle_figures(counted).alias("with_opening"),
+            _cycle_figures(counted & ~F.col("opens_day")).alias("without_opening"),
+            F.max_by("ends_low", "last_t").alias("ends_low"),
+        )
+        .withColumn("figures", F.when(begins_low, F.col("with_opening")).otherwise(F.col("without_opening")))
+        .select("device_id", utc_day(F.col(BLOCK) * DAY).alias("utc_day"), "figures.*")
+        .where(F.col("cycles") > 0)
     )
 
 
