@@ -1,10 +1,10 @@
 """When devices report, how wrong their clocks are, and when they fall silent."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY
-from thermowatch.operators.blocks import SERIAL, axis_blocks, running, sorted_blocks
+from thermowatch.operators.blocks import BLOCK, SERIAL, axis_blocks, in_block, running, sorted_blocks
 from thermowatch.operators.quantiles import exact_quantiles
 from thermowatch.operators.readings import MAX_STEP, timed
 from thermowatch.sources.tables import read_table
@@ -13,34 +13,34 @@ GAP_IN_USUAL_STEPS = 3
 
 
 def _steps(readings: DataFrame) -> DataFrame:
-    """Each distinct second `t` in which a device reported, but for its first, with the `step` that led to it."""
-    seconds = axis_blocks(readings.select("device_id", "t").distinct(), "t")
-    followed = running(seconds, ["device_id"], "t", earlier={"previous_t": (F.max, F.col("t"))})
-    return followed.select("device_id", "t", (F.col("t") - F.col("previous_t")).alias("step")).dropna()
+    """Each `step` between the distinct seconds in which a device reported, and its median as `usual_step`.
 
-
-def _usual_steps(steps: DataFrame) -> DataFrame:
-    # This aggregate keeps one counter per distinct step. Steps add up to the time spanned, so even
-    # a century of history has fewer than 80,000 distinct ones.
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY step)").cast("long")
-    return steps.groupBy("device_id").agg(median.alias("usual_step"))
+    A step over `MAX_STEP` has a row of its own, with its end as `t`. The others are counted day by day,
+    which leaves fewer than 600 rows of a day for the work that spans a device's history.
+    """
+    t, step, device = F.col("t"), F.col("step"), Window.partitionBy("device_id")
+    return (
+        axis_blocks(readings.select("device_id", "t").distinct(), "t")
+        .withColumn("step", t - F.lag(t).over(in_block(["device_id"], t)))
+        .groupBy("device_id", BLOCK, step, F.when(step > MAX_STEP, t).alias("long_step_end"))
+        .agg(F.count("*").alias("taken"), F.max(t).alias("t"))
+        .withColumn("step", F.coalesce(step, t - F.lag(t).over(device.orderBy(t))))
+        .where(step.isNotNull())
+        .withColumn("reaches_half", 2 * F.sum("taken").over(device.orderBy(step)) >= F.sum("taken").over(device))
+        .select("device_id", t, step, F.min(F.when(F.col("reaches_half"), step)).over(device).alias("usual_step"))
+    )
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the holes in each device's history, measured against its own reporting rate."""
     steps = _steps(timed(read_table(spark, data_dir, "readings")))
     step, usual = F.col("step"), F.col("usual_step")
-    return (
-        steps.where(step > MAX_STEP)
-        .join(_usual_steps(steps), "device_id")
-        .where(step > GAP_IN_USUAL_STEPS * usual)
-        .select(
-            "device_id",
-            (F.col("t") - step).alias("gap_start"),
-            F.col("t").alias("gap_end"),
-            "usual_step",
-            (F.floor(step / usual) - 1).alias("missed_readings"),
-        )
+    return steps.where((step > MAX_STEP) & (step > GAP_IN_USUAL_STEPS * usual)).select(
+        "device_id",
+        (F.col("t") - step).alias("gap_start"),
+        F.col("t").alias("gap_end"),
+        "usual_step",
+        (F.floor(step / usual) - 1).alias("missed_readings"),
     )
 
 
@@ -60,6 +60,6 @@ def cadence_and_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     lags = exact_quantiles(readings.groupBy(*keys, "lag").count(), keys, "lag", percents, block_width=DAY)
     return (
         lags.join(disorder, keys)
-        .join(_usual_steps(_steps(readings)), keys, "left")
+        .join(_steps(readings).select(*keys, "usual_step").distinct(), keys, "left")
         .select(*keys, "n", F.col("usual_step").alias("median_step_s"), *percents, "out_of_order")
     )
