@@ -111,6 +111,19 @@ def test_only_one_strict_json_object_is_accepted(spark):
     assert_parsed_as(spark, [*cases, (b" " + whole + b"\r\n", ("accepted", "d", NEW_YEAR, 38.5))])
 
 
+def test_an_object_of_plain_strings_is_held_to_the_same_rules(spark):
+    good = ("accepted", "d", NEW_YEAR, 38.5)
+    cases = [
+        (message().replace(b", ", b",").replace(b": ", b":"), good),
+        (message(**{f"field{number}": "x" for number in range(20_000)}), good),
+        (message(_seal="1", _damaged="x", note="}{"), good),
+        (message(note="x").replace(b'"x"', b'"\t"'), ("bad_json",)),
+        (message()[:-1] + b', "a": "\\", "}": "b"}', ("bad_json",)),
+        (message()[:-1] + b",}", ("bad_json",)),
+    ]
+    assert_parsed_as(spark, cases)
+
+
 def test_notices_are_found_by_a_case_sensitive_word_anywhere(spark):
     cases = [
         (b"connected", ("notice",)),

@@ -62,6 +62,13 @@ def _with_numbers_quoted(text: Column, names: Iterable[str]) -> Column:
     return F.regexp_replace(text, f'("(?:{"|".join(spellings)})"{space}:{space})({_JSON_NUMBER})', '$1"$2"')
 
 
+def _is_flat_object(text: Column) -> Column:
+    """Whether the text is one object whose names and values are all strings without escapes."""
+    string = r'"[^"]*+"'
+    member = f"{string}: ?+{string}"
+    return ~text.contains("\\") & matches(text, rf"\{{{member}(?:, ?+{member})*+\}}")
+
+
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
     """Add the struct `name` with the chosen fields of one strict JSON object, as text.
 
@@ -78,9 +85,12 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[s
     def schema(names: Iterable[str]) -> StructType:
         return StructType([StructField(field, StringType()) for field in (*names, "_seal", "_damaged")])
 
-    parsed = F.col(name)
-    is_whole = parsed["_damaged"].isNull() & (parsed["_seal"] == seal)
+    # Most texts are flat objects of strings, which need neither the seal nor quotes. Those cost more than the parsing.
+    flag = f"{name}_is_flat"
+    parsed, is_flat = F.col(name), F.col(flag)
+    prepared = F.when(is_flat, text).otherwise(_with_numbers_quoted(sealed, fields))
+    values = F.from_json(prepared, schema(fields), _STRICT_JSON).cast(schema(fields.values()))
+    is_whole = parsed["_damaged"].isNull() & (is_flat | (parsed["_seal"] == seal))
     is_empty = matches(text, rf"[{_JSON_SPACE}]*\{{[{_JSON_SPACE}]*\}}[{_JSON_SPACE}]*")
-    values = F.from_json(_with_numbers_quoted(sealed, fields), schema(fields), _STRICT_JSON)
-    unchecked = rows.withColumn(name, values.cast(schema(fields.values())))
-    return unchecked.withColumn(name, F.when(is_whole | is_empty, parsed))
+    unchecked = rows.withColumn(flag, _is_flat_object(text)).withColumn(name, values)
+    return unchecked.withColumn(name, F.when(is_whole | is_empty, parsed)).drop(flag)
