@@ -116,6 +116,7 @@ def test_an_object_of_plain_strings_is_held_to_the_same_rules(spark):
     cases = [
         (message().replace(b", ", b",").replace(b": ", b":"), good),
         (message(**{f"field{number}": "x" for number in range(20_000)}), good),
+        (json.dumps(json.loads(message()), indent="\t", separators=(" ,", " : ")).encode(), good),
         (message(_seal="1", _damaged="x", note="}{"), good),
         (message(note="x").replace(b'"x"', b'"\t"'), ("bad_json",)),
         (message()[:-1] + b', "a": "\\", "}": "b"}', ("bad_json",)),

@@ -64,9 +64,9 @@ def _with_numbers_quoted(text: Column, names: Iterable[str]) -> Column:
 
 def _is_flat_object(text: Column) -> Column:
     """Whether the text is one object whose names and values are all strings without escapes."""
-    string = r'"[^"]*+"'
-    member = f"{string}: ?+{string}"
-    return ~text.contains("\\") & matches(text, rf"\{{{member}(?:, ?+{member})*+\}}")
+    space = f"[{_JSON_SPACE}]*+"
+    string = f'{space}"[^"]*+"{space}'
+    return ~text.contains("\\") & matches(text, rf"{space}\{{{string}:{string}(?:,{string}:{string})*+\}}{space}")
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Mapping[str, str]) -> DataFrame:
