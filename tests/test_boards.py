@@ -7,7 +7,7 @@ from statistics import fmean, median_low
 import pytest
 
 from tests.compare import run_sql
-from tests.tables import write_tables
+from tests.tables import DAY, MIDNIGHT, readings_of, write_tables
 from thermowatch.definitions import definition
 from thermowatch.plans.quality import boards
 from thermowatch.plans.quality.boards import split_shared_names
@@ -65,3 +65,16 @@ def test_pooled_names_are_told_apart_again(spark, sample, tmp_path):
     found = board_series(spark, write_tables(tmp_path, readings=pooled))
     pairs = {pair for series in found.values() for pair in pairwise(series)}
     assert fmean(pair in pairs for series in originals for pair in pairwise(series)) > 0.9
+
+
+def test_boards_stay_whole_when_a_crowded_day_is_cut(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(boards, "READINGS_PER_TASK", 300)
+    # Two boards share a period, and the last is too slow to show within one range.
+    rhythms = [(32, 37.0), (60, 22.0), (60, 30.0), (69, 45.0), (1700, 5.0)]
+    originals = [
+        [(t, level) for t in range(MIDNIGHT + 7 * index, MIDNIGHT + DAY // 2, period)]
+        for index, (period, level) in enumerate(rhythms)
+    ]
+    readings = readings_of(*(("shared", series) for series in originals))
+    found = board_series(spark, write_tables(tmp_path, readings=readings))
+    assert sorted([(t, value) for t, _, value in series] for series in found.values()) == originals

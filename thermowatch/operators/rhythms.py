@@ -11,6 +11,7 @@ MIN_PERIOD = 5
 MAX_PERIOD = 1800
 MAX_JITTER = 2
 MAX_CHANGE = 1.0
+STRAY = -1
 
 # Chains must be this long in the first round, and may be shorter once the surest have been taken out.
 _CHAIN_LENGTHS = (20, 8)
@@ -84,24 +85,31 @@ def _chains(times: np.ndarray, values: np.ndarray, period: int) -> np.ndarray:
     return heads
 
 
-def _join_chains(chains: list[tuple[int, np.ndarray]], times: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _misfit(pause: np.ndarray, change: np.ndarray, period: int) -> np.ndarray:
+    """How badly a series of this period continues boards, after such a pause and change of temperature."""
+    off_beat = np.abs(pause - np.maximum(np.rint(pause / period), 1) * period)
+    return off_beat + pause / period + _SECONDS_PER_DEGREE * change
+
+
+def _join_chains(
+    chains: list[tuple[int, np.ndarray]], times: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Give each chain to the idle board of its period that it continues best, or to a new one."""
-    boards = np.full(len(times), -1)
+    boards = np.full(len(times), STRAY)
     periods, last = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for period, members in sorted(chains, key=lambda chain: chain[1][0]):
         pause, change = times[members[0]] - times[last], np.abs(values[members[0]] - values[last])
-        off_beat = np.abs(pause - np.maximum(np.rint(pause / period), 1) * period)
         fits = np.flatnonzero((np.abs(periods - period) <= 1) & (pause > 0))
         if len(fits):
-            board = fits[(off_beat + pause / period + _SECONDS_PER_DEGREE * change)[fits].argmin()]
+            board = fits[_misfit(pause[fits], change[fits], period).argmin()]
         else:
             board, periods, last = len(last), np.append(periods, period), np.append(last, 0)
         boards[members], last[board] = board, members[-1]
-    return np.where(boards < 0, len(last), boards)
+    return boards, periods
 
 
-def find_boards(times: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Number the boards from zero. Readings come ordered by time, then temperature; strays get the last number."""
+def find_boards(times: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each reading's board from zero, or `STRAY`, and each board's period. Readings come by time, then temperature."""
     left, chains = np.arange(len(times)), []
     for least in _CHAIN_LENGTHS:
         before = np.inf
@@ -118,3 +126,25 @@ def find_boards(times: np.ndarray, values: np.ndarray) -> np.ndarray:
                 chains += [(int(np.median(np.diff(times[chain]))), chain) for chain in found if len(chain)]
                 left = np.delete(left, long)
     return _join_chains(chains, times, values)
+
+
+def join_pieces(periods: np.ndarray, times: np.ndarray, values: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Number the boards from zero, given the pieces of them that were found in separate ranges of time.
+
+    Pieces come ordered by their start, and `times` and `values` hold a row of their first and one of their last
+    readings. A piece stays with the one that it `follows`; if that is -1, it goes to the idle board it continues best.
+    """
+    boards, is_followed = np.empty(len(periods), np.int64), np.isin(np.arange(len(periods)), follows)
+    last = np.zeros(0, np.int64)
+    for piece, (period, before) in enumerate(zip(periods, follows)):
+        if before >= 0:
+            board = boards[before]
+        else:
+            pause, change = times[0, piece] - times[1, last], np.abs(values[0, piece] - values[1, last])
+            fits = np.flatnonzero((np.abs(periods[last] - period) <= 1) & (pause > 0) & ~is_followed[last])
+            if len(fits):
+                board = fits[_misfit(pause[fits], change[fits], period).argmin()]
+            else:
+                board, last = len(last), np.append(last, 0)
+        boards[piece], last[board] = board, piece
+    return boards
