@@ -32,8 +32,8 @@ def test_the_report_matches_plain_python(spark, corpus):
             holders[source, line].add(text)
     expected = []
     for doc_id, text, source in documents:
-        limit = max(4, len(hosts[source]) / 100)
-        lost = [len(line) for line in normalised_lines(text) if len(holders[source, line]) > limit]
+        short_limit, lines = max(4, len(hosts[source]) / 100), normalised_lines(text)
+        lost = [len(line) for line in lines if len(holders[source, line]) > (4 if len(line) > 2 else short_limit)]
         n_words, *others, failed = measures(text)
         kept = not failed and 100 * (n_words - sum(lost)) >= max(2000, 30 * n_words)
         expected.append((doc_id, n_words, *others, failed, kept, len(lost), sum(lost)))
@@ -69,6 +69,14 @@ def test_lines_are_counted_per_host_over_distinct_texts(spark):
     assert_same_rows(kept.select("doc_id", "text", "lang", "source").toArrow(), untouched + pages(None, range(5)))
 
 
+def test_a_large_host_loses_its_rare_footers_but_keeps_rare_short_lines(spark):
+    stripped = ["\nAll rights reserved."] * 5 + ["\nHome"] * 11
+    untouched = ["\nSee you next week."] * 4 + ["\nOf course."] * 10 + [""] * 970
+    documents = [(key, prose(key, 25) + ending, "en", "large") for key, ending in enumerate(stripped + untouched)]
+    expected = [(key, prose(key, 25) + ending) for key, ending in enumerate([""] * len(stripped) + untouched)]
+    assert_same_rows(keep_quality_documents(frame(spark, documents)).select("doc_id", "text").toArrow(), expected)
+
+
 def test_no_python_runs_and_a_filter_does_not_measure_twice(spark, sample, capsys):
     document_quality(spark, sample).where("kept").explain()
     plan = capsys.readouterr().out

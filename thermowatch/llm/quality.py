@@ -29,9 +29,12 @@ class QualityRules:
     max_repeat_percent: int = 30
     # A line is boilerplate if it stands in more than this number, and more than this share, of a host's documents.
     max_line_documents: int = 4
-    max_line_percent: float = 1.0
+    max_line_percent: float = 0.0
     # A document is depleted if less than this share of its words is left without the boilerplate.
     min_remaining_percent: int = 30
+    # Lines of up to this many words also recur by chance on a large host, so they must exceed this share as well.
+    short_line_words: int = 2
+    max_short_line_percent: float = 1.0
 
 
 def _words(text: Column) -> Column:
@@ -99,12 +102,17 @@ def _boilerplate(documents: DataFrame, host: str, rules: QualityRules) -> DataFr
     lines = materialize(_hashed_lines(documents, host))
     distinct_texts = F.count_distinct("document.text_hash")
     hosts = lines.groupBy("host").agg(distinct_texts.alias("host_documents"))
+    is_long = F.col("n_words") > rules.short_line_words
+
+    def exceeds(percent: float) -> Column:
+        return 100 * F.col("line_documents") > percent * F.col("host_documents")
+
     frequent = (
-        lines.groupBy("host", "line")
+        lines.groupBy("host", "line", is_long.alias("is_long"))
         .agg(distinct_texts.alias("line_documents"))
         .where(F.col("line_documents") > rules.max_line_documents)
         .join(splittable(hosts, "host"), "host")
-        .where(100 * F.col("line_documents") > rules.max_line_percent * F.col("host_documents"))
+        .where(exceeds(rules.max_line_percent) & (F.col("is_long") | exceeds(rules.max_short_line_percent)))
     )
     return (
         lines.join(frequent, ["host", "line"], "left_semi")
