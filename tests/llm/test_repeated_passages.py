@@ -45,6 +45,7 @@ def test_the_report_lies_between_the_long_and_the_short_repeats(spark, sample):
         assert found[doc_id].n_words == len(split_words(text))
         assert found[doc_id].n_removed_words <= found[doc_id].n_repeated_words <= in_short
         assert found[doc_id].has_repeat or not in_long
+        assert found[doc_id].n_repeated_words >= in_long
     assert sum(row.n_repeated_words for row in found.values()) > 0.9 * sum(long) > 0
 
 
@@ -56,7 +57,7 @@ def test_every_passage_just_over_the_limit_is_cut_from_the_later_document_only(s
         for copy in (seed, seed + 1):
             documents.append((copy, f"É{prose(copy, draw.randint(1, 30))} {passage} {prose(copy + 2, 20)}"))
     for row in find_repeated_passages(frame(spark, documents)).collect():
-        assert 24 <= row.n_repeated_words <= 51
+        assert row.n_repeated_words == 51
         if row.doc_id % 2 == 0:
             assert (row.n_removed_words, row.removed_spans, row.clean_text) == (0, [], row.text)
         else:
@@ -65,6 +66,17 @@ def test_every_passage_just_over_the_limit_is_cut_from_the_later_document_only(s
             assert list(map(len, row.text[start:end].split())) == [1] * row.n_removed_words
 
 
+def test_copies_and_quotations_of_copied_texts_are_cut_to_their_last_word(spark):
+    documents, expected = [], []
+    for seed in range(40):
+        short, long = prose(seed, 24 + seed), prose(100 + seed, 200)
+        quotation = " ".join(long.split()[60 + seed : 111 + seed])
+        documents += [short, short, long, long, f"I {quotation} I{seed}"]
+        expected += [short, "", long, "", f"I  I{seed}"]
+    rows = find_repeated_passages(frame(spark, list(enumerate(documents)))).orderBy("doc_id").collect()
+    assert [row.clean_text for row in rows] == expected
+
+
 def test_odd_rows_ties_and_repeats_within_a_text(spark):
     passage = prose(1, 200)
     documents = [*odd_documents(), (None, passage), (7, passage), (8, f"{prose(2, 100)} {prose(2, 100)}")]

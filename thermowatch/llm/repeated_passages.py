@@ -4,6 +4,9 @@ A gear hash rolls over each text. Among every `max_chunk_words` consecutive word
 becomes a cut. So cuts depend only on the words around them: a passage is cut alike wherever it stands, and an insertion
 disturbs only the chunks beside it. A chunk of a few words would often repeat by chance, so its digest also takes in the
 chunks that follow, up to a length that only a copy has. Chunks are then deduplicated by that digest.
+
+A repeat seldom starts or ends at a cut. So around the chunks that were found, windows of that length are compared at
+every word, which carries each repeat to its very edges.
 """
 
 from functools import partial
@@ -14,7 +17,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermowatch.llm.arrays import covered, mix, row_sums
+from thermowatch.llm.arrays import covered, mix, offsets_of, row_sums
 from thermowatch.llm.batches import add_computed, flat_map
 from thermowatch.llm.columns import SPANS, row_key, spare_name, whole_text
 from thermowatch.llm.sparse_joins import sparse_inner_join, sparse_left_join
@@ -29,6 +32,7 @@ _GEAR = mix(np.arange(1, 257, dtype=np.uint64) * np.frombuffer(NOT_SPACE, np.uin
 _GEAR_SHIFT = 4
 # The hash at the first word ends of a passage, at most this many, still depends on what stands before it.
 _WARM_UP_WORDS = 4
+_DIGESTS = "digest long, check int, doc_id long, text_hash long, first int, end int, first_in_text boolean"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -50,11 +54,7 @@ def cut_points(words: Words, max_chunk_words: int) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _chunks(texts: pa.Array, documents: pa.StructArray, max_chunk_words: int, digest_words: int) -> list:
-    words = Words(texts, fold_case=False)
-    cuts = cut_points(words, max_chunk_words)
-    first = cuts[:-1][cuts[:-1] + digest_words <= words.offsets[words.texts[cuts[:-1]] + 1]]
-    end = cuts[np.searchsorted(cuts, first + digest_words)]
+def _digests(words: Words, documents: pa.StructArray, first: np.ndarray, end: np.ndarray) -> list:
     owner = words.texts[first]
     digest, check = words.phrase_hashes(first, end), words.phrase_hashes(first, end, family=1).astype(np.int32)
     first_in_text = np.zeros(len(first), bool)
@@ -63,12 +63,78 @@ def _chunks(texts: pa.Array, documents: pa.StructArray, max_chunk_words: int, di
     return [digest, check, *documents.take(owner).flatten(), first - origin, end - origin, first_in_text]
 
 
-def _apply_repeats(texts: pa.Array, repeats: pa.ListArray) -> list:
+def _chunks(texts: pa.Array, documents: pa.StructArray, max_chunk_words: int, digest_words: int) -> list:
     words = Words(texts, fold_case=False)
-    origin = np.repeat(words.offsets[:-1], repeats.value_lengths().fill_null(0))
+    cuts = cut_points(words, max_chunk_words)
+    first = cuts[:-1][cuts[:-1] + digest_words <= words.offsets[words.texts[cuts[:-1]] + 1]]
+    return _digests(words, documents, first, cuts[np.searchsorted(cuts, first + digest_words)])
+
+
+def _marked_words(words: Words, repeats: pa.ListArray, reach: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Which words lie in a repeat, and which in a later occurrence of one, or up to `reach` words from it."""
+    owner = np.repeat(np.arange(len(repeats)), repeats.value_lengths().fill_null(0))
+    origin, text_end = words.offsets[owner], words.offsets[owner + 1]
     first, end, is_copy = map(np.asarray, repeats.flatten().flatten())
-    repeated = covered(origin + first, origin + end, len(words))
-    removed = covered((origin + first)[is_copy], (origin + end)[is_copy], len(words))
+    first, end = np.maximum(origin + first - reach, origin), np.minimum(origin + end + reach, text_end)
+    return covered(first, end, len(words)), covered(first[is_copy], end[is_copy], len(words))
+
+
+def _windows(
+    texts: pa.Array, documents: pa.StructArray, repeats: pa.ListArray, size: int, reach: int, edges_only: bool
+) -> list:
+    """The digests of the windows within `reach` of the repeats, or just of those that would widen one."""
+    words = Words(texts, fold_case=False)
+    first, end = words.windows(size)
+
+    def inside(marked: np.ndarray) -> np.ndarray:
+        before = offsets_of(marked)
+        return before[end] - before[first] == size
+
+    wanted, near_removed = map(inside, _marked_words(words, repeats, reach))
+    if edges_only:
+        repeated, removed = map(inside, _marked_words(words, repeats))
+        wanted = wanted & ~repeated | near_removed & ~removed
+    return _digests(words, documents, first[wanted], end[wanted])
+
+
+def _repeated(digests: DataFrame) -> DataFrame:
+    """The `document` and `span` of each digest that occurs more than once."""
+    repeated = materialize(
+        digests.groupBy("digest", F.col("check").alias("first_check"))
+        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+        .drop("occurrences")
+    )
+    is_copy = ~(F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("first_in_text"))
+    span = F.struct("first", "end", is_copy.alias("is_copy"))
+    return (
+        sparse_inner_join(digests, repeated, "digest")
+        .where(F.col("check") == F.col("first_check"))
+        .select(F.struct("doc_id", "text_hash").alias("document"), span.alias("span"))
+    )
+
+
+def _by_document(spans: DataFrame) -> DataFrame:
+    return materialize(spans.groupBy("document").agg(F.collect_set("span").alias("repeats")))
+
+
+def _with_edges(texts: DataFrame, found: DataFrame, size: int, reach: int) -> DataFrame:
+    """Add to each document's `repeats` the repeated windows at their edges.
+
+    An edge in one text may lie in the middle of a repeat in another, so it is sought among all windows.
+    """
+    holders = materialize(sparse_inner_join(texts, found, "document").select("text", "document", "repeats"))
+    edges, windows = (
+        flat_map(holders, _DIGESTS, partial(_windows, size=size, reach=reach, edges_only=edges_only))
+        for edges_only in (True, False)
+    )
+    matches = materialize(sparse_inner_join(windows, materialize(edges.select("digest").distinct()), "digest"))
+    return _by_document(_repeated(matches).union(found.select("document", F.explode("repeats"))))
+
+
+def _apply_repeats(texts: pa.Array, repeats: pa.ListArray) -> list:
+    words = Words(texts, fold_case=False)
+    repeated, removed = _marked_words(words, repeats)
     counts = [np.diff(words.offsets), row_sums(repeated, words.offsets), row_sums(removed, words.offsets)]
     return [*counts, words.spans(removed), words.without(removed)]
 
@@ -82,7 +148,7 @@ def find_repeated_passages(
     - `n_repeated_words`: those in a passage that also stands elsewhere, its first occurrence included;
     - `n_removed_words` and `removed_spans`: those in later occurrences, and `clean_text` without them.
 
-    Every verbatim repeat of more than `passage_words` words is found, but for a few words at its edges. No repeat
+    Every verbatim repeat of more than `passage_words` words is found, from its first word to its last. No repeat
     under `passage_words - 2 * max_chunk_words - 2` words, by default 24, is touched. The first occurrence is the
     earliest in the document with the least id. Null ids come last, and rows that tie on the least id all keep it.
     A null text has no words and an empty `clean_text`.
@@ -92,26 +158,12 @@ def find_repeated_passages(
     digest_words = passage_words + 1 - _WARM_UP_WORDS - (2 * max_chunk_words - 1)
     if max_chunk_words < 1 or digest_words < 1:
         raise ValueError(f"chunks of up to {max_chunk_words} words cannot find every passage of {passage_words}")
-    chunks = flat_map(
-        documents.select(whole_text().alias("text"), row_key().alias("document")),
-        "digest long, check int, doc_id long, text_hash long, first int, end int, first_in_text boolean",
-        partial(_chunks, max_chunk_words=max_chunk_words, digest_words=digest_words),
-    )
-    repeated = materialize(
-        chunks.groupBy("digest", F.col("check").alias("first_check"))
-        .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-        .drop("occurrences")
-    )
+    texts = documents.select(whole_text().alias("text"), row_key().alias("document"))
+    chunks = flat_map(texts, _DIGESTS, partial(_chunks, max_chunk_words=max_chunk_words, digest_words=digest_words))
+    # Any `passage_words + 1` words of a repeat hold a digested chunk, which bounds how far off its edges can lie.
+    found = _with_edges(texts, _by_document(_repeated(chunks)), digest_words, passage_words + 1 - digest_words)
     key, repeats = spare_name(), spare_name()
-    is_copy = ~(F.col("doc_id").eqNullSafe(F.col("first_id")) & F.col("first_in_text"))
-    by_document = materialize(
-        sparse_inner_join(chunks, repeated, "digest")
-        .where(F.col("check") == F.col("first_check"))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("first", "end", is_copy.alias("is_copy"))).alias(repeats))
-        .select(F.struct("doc_id", "text_hash").alias(key), repeats)
-    )
+    by_document = found.toDF(key, repeats)
     marked = sparse_left_join(documents.withColumn(key, row_key()), by_document, key)
     schema = f"n_words long, n_repeated_words long, n_removed_words long, removed_spans {SPANS}, clean_text string"
     return add_computed(marked, schema, _apply_repeats, whole_text(), F.col(repeats)).drop(key, repeats)
