@@ -94,6 +94,13 @@ def test_a_rule_is_filed_under_the_token_that_the_fewest_addresses_hold(spark):
     assert url_rules._RuleIndex(list(map(astuple, rules)), tokens).candidates("www.site7.test/news") == [7]
 
 
+def test_a_site_rule_fits_paths_that_go_on_within_its_last_token(spark):
+    urls = ["x://a.test/ads/x", "x://a.test/ad", "x://a.test/v1/page23", "x://a.test/bad", "x://a.test/v1/page"]
+    rules = [site_rule(BLOCK, "a.test/ad"), site_rule(BLOCK, "a.test/v1/page2")]
+    judged = judge_urls(frame(spark, list(enumerate(urls)), "pages"), rules)
+    assert [row.verdict for row in sorted(judged.collect())] == [BLOCK, BLOCK, BLOCK, ALLOW, ALLOW]
+
+
 def test_sites_come_before_patterns_and_a_tie_blocks(spark):
     rules = [site_rule(ALLOW, "a.test"), pattern_rule(BLOCK, "/a/long/pattern"), pattern_rule(ALLOW, "*")]
     rules += [site_rule(verdict, "b.test/") for verdict in (ALLOW, BLOCK)]

@@ -50,7 +50,9 @@ def site_rule(verdict: str, site: str) -> Rule:
     """`example.net/en/` fits that host and its subdomains, if the path starts with `/en/` in just that case."""
     host, slash, path = site.partition("/")
     rest = re.escape(slash + path) or r"(?:[/?]|\Z)"
-    return Rule(verdict, site, True, f"{_SUBDOMAINS}(?i:{re.escape(host)}){rest}", tuple(_tokens(site)))
+    # The path is a prefix, so a token at its very end may be just a part of the address's token.
+    whole = _tokens(site)[:-1] if re.fullmatch(_TOKEN, path[-1:]) else _tokens(site)
+    return Rule(verdict, site, True, f"{_SUBDOMAINS}(?i:{re.escape(host)}){rest}", tuple(whole))
 
 
 def pattern_rule(verdict: str, pattern: str) -> Rule:
