@@ -81,6 +81,15 @@ def test_skip_features_learn_across_a_gap_and_joined_counts_change_no_score(spar
     assert fitting > unfitting + 0.5
 
 
+def test_rare_words_with_the_same_first_and_last_letters_are_different_contexts(spark):
+    commoner = [" ".join(f"w{number}" for number in range(SLOTS))] * 41
+    texts = commoner + ["walking w1", "working w2"] * 40
+    model = train_language_model(frame(spark, list(enumerate(texts))))
+    tests = frame(spark, list(enumerate(["walking w1", "walking w2", "working w2", "working w1"])))
+    scores = [row.score for row in score_documents(tests, model).orderBy("doc_id").collect()]
+    assert scores[0] > scores[1] + 0.3 and scores[2] > scores[3] + 0.3
+
+
 def test_a_model_of_no_documents_and_an_empty_table(spark):
     model = train_language_model(frame(spark, []), Training(1, table_bits=8))
     scored = score_documents(frame(spark, [(1, "two words"), (None, None)]), model)

@@ -1,9 +1,10 @@
 """Train a hashed maximum-entropy language model on a corpus, and score documents by their probability under it.
 
 Tokens are the runs of characters other than ASCII white space, with A to Z in lower case, and one end token per text.
-They are told apart by a 64-bit hash. Each of the most frequent has a slot of `maxent` to itself. The others share
-slots by their first and last letters, and divide a slot's probability in proportion to their count plus one, with one
-more count set aside for any token that training never saw.
+They are told apart by a 64-bit hash, by which every token enters the features of those that follow it. To be predicted,
+each of the most frequent has a slot of `maxent` to itself. The others share slots by their first and last letters, and
+divide a slot's probability in proportion to their count plus one, with one more count set aside for any token that
+training never saw.
 
 The counts of all tokens are kept as a table, which grows with the corpus. A fixed number of the most frequent are
 broadcast, and the rest are joined, so that no common word makes a join skewed.
@@ -46,7 +47,7 @@ class Training:
     updates: int = 4
     rate: float = 0.4
     damping: float = 4.0
-    # Each feature has 2 ** table_bits rows of weights per level. At 15 the weights take 13 MB.
+    # Each feature has 2 ** table_bits rows of weights per level. At 15 the weights take 25 MB.
     table_bits: int = 15
     # The counts of at most this many tokens are broadcast, at 18 bytes each. It changes no score.
     broadcast_tokens: int = 2**19
@@ -92,7 +93,7 @@ class _Predictor:
 
     def add_counts(self, texts: pa.Array, counts: np.ndarray) -> int:
         tokens, shapes, offsets = _tokenize(texts)
-        self._softmax.add_counts(self._slots(self._ranks.get_indexer(tokens), shapes), offsets, counts)
+        self._softmax.add_counts(self._slots(self._ranks.get_indexer(tokens), shapes), offsets, counts, tokens)
         return len(tokens)
 
     def score(self, texts: pa.Array) -> list:
@@ -100,7 +101,7 @@ class _Predictor:
         tokens, shapes, offsets = _tokenize(texts)
         ranks = self._ranks.get_indexer(tokens)
         slots, n_rare = self._slots(ranks, shapes), row_sums(ranks < 0, offsets)
-        per_count = self._softmax.log10_chances(slots, offsets) - self._log_masses[slots]
+        per_count = self._softmax.log10_chances(slots, offsets, tokens) - self._log_masses[slots]
         sums = [row_sums(terms, offsets) for terms in (np.log10(self._counts[ranks] + 1.0), per_count)]
         return [np.diff(offsets), np.diff(offsets) - n_rare, *sums, lists(tokens[ranks < 0], offsets_of(n_rare))]
 

@@ -15,27 +15,28 @@ from thermowatch.llm.arrays import mix
 BRANCHES = 16
 LEVELS = 3
 SLOTS = BRANCHES**LEVELS
-# The tokens that each feature looks at, by their distance: the bigram, the trigram and two skip-grams.
+# The tokens that each feature looks at, by their distance: the bigram, the trigram and two skip-grams. Each is hashed
+# twice: from the tokens themselves, and from their slots, which still speak for a token that was seldom seen.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
 _TOKENS_AT_ONCE = 2**17
 _MAX_WEIGHT = 8.0
+_BEFORE_START = -1
 
 
 def weights_shape(table_bits: int) -> tuple[int, ...]:
-    return LEVELS, len(FEATURES), BRANCHES, 2**table_bits
+    return LEVELS, 2 * len(FEATURES), BRANCHES, 2**table_bits
 
 
-def _contexts(slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """[feature, token]: a hash of the slots that the feature looks at. Before a text's start they are `SLOTS`."""
-    place = np.arange(len(slots)) - np.repeat(offsets[:-1], np.diff(offsets))
-    earlier = {back: np.where(place >= back, np.roll(slots, back), SLOTS) for back in set().union(*FEATURES)}
-    contexts = np.ones((len(FEATURES), len(slots)), np.int64)
+def _contexts(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """[feature, token]: a hash of the 64-bit tokens that the feature looks at."""
+    place = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
+    earlier = {back: np.where(place >= back, np.roll(tokens, back), _BEFORE_START) for back in set().union(*FEATURES)}
+    contexts = np.ones((len(FEATURES), len(tokens)), np.uint64)
     for context, distances in zip(contexts, FEATURES):
         for distance in distances:
-            context *= SLOTS + 1
-            context += earlier[distance]
-    return mix(contexts.view(np.uint64)).view(np.int64)
+            context[:] = mix(context ^ earlier[distance].view(np.uint64))
+    return contexts.view(np.int64)
 
 
 class Softmax:
@@ -49,9 +50,9 @@ class Softmax:
         branches = (masses.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2).T for level in range(LEVELS))
         self._priors = [np.log(mass / mass.sum(axis=0)).astype(np.float32, order="C") for mass in branches]
 
-    def _choices(self, slots: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+    def _choices(self, slots: np.ndarray, offsets: np.ndarray, tokens: np.ndarray | None) -> Iterator[tuple]:
         """For each level and block of tokens: the features' places, the branches taken, and all branches' chances."""
-        contexts = _contexts(slots, offsets)
+        contexts = np.vstack([_contexts(slots, offsets), _contexts(slots if tokens is None else tokens, offsets)])
         for level, (priors, tables) in enumerate(zip(self._priors, self._weights)):
             paths = slots // BRANCHES ** (LEVELS - 1 - level)
             for start in range(0, len(slots), _TOKENS_AT_ONCE):
@@ -67,20 +68,22 @@ class Softmax:
                 chances *= 1 / chances.sum(axis=0)
                 yield level, block, places, paths[block] - nodes * BRANCHES, chances
 
-    def log10_chances(self, slots: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Of each slot, given those before it in its text. `offsets` delimits the texts."""
+    def log10_chances(self, slots: np.ndarray, offsets: np.ndarray, tokens: np.ndarray | None = None) -> np.ndarray:
+        """Of each slot, given the `tokens` before it in its text, by default the slots. `offsets` delimits the texts."""
         product = np.ones(len(slots))
-        for _, block, _, taken, chances in self._choices(slots, offsets):
+        for _, block, _, taken, chances in self._choices(slots, offsets, tokens):
             product[block] *= chances.take(taken * len(taken) + np.arange(len(taken)))
         return np.log10(product)
 
-    def add_counts(self, slots: np.ndarray, offsets: np.ndarray, counts: np.ndarray) -> None:
+    def add_counts(
+        self, slots: np.ndarray, offsets: np.ndarray, counts: np.ndarray, tokens: np.ndarray | None = None
+    ) -> None:
         """Add to `counts[0]` how often each weight's branch was taken, and to `counts[1]` how often it was expected.
 
         Their difference is the gradient of the log-likelihood.
         """
         observed, expected = counts.reshape(2, *self._weights.shape)
-        for level, _, places, taken, chances in self._choices(slots, offsets):
+        for level, _, places, taken, chances in self._choices(slots, offsets, tokens):
             for seen, due, feature_places in zip(observed[level], expected[level], places):
                 np.add.at(seen.reshape(-1), taken * seen.shape[1] + feature_places, np.float32(1))
                 for branch in range(BRANCHES):
