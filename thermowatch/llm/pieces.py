@@ -29,8 +29,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pieces of all texts as bytes, and the offsets of each text's pieces."""
+def split_pieces(texts: pa.Array, inseparable: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
+    """The pieces of all texts as bytes, and the offsets of each text's pieces.
+
+    No text is cut between the bytes `x` and `y` if `inseparable[x, y]` is true.
+    """
     data, offsets = unpack(texts)
     content = data.tobytes()
     solid, letter, mark = (np.frombuffer(content.translate(kind), bool) for kind in (NOT_SPACE, _LETTERS, _PUNCTUATION))
@@ -38,7 +41,11 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     maybe_after_space = (data[after_word - 1] >= 0x80) & _WIDE_SPACE_BYTES[data[after_word - 2]]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = letter[:-1] & mark[1:]
-    is_cut[after_word[~maybe_after_space]] = is_cut[offsets] = True
+    is_cut[after_word[~maybe_after_space]] = True
+    if inseparable is not None:
+        cuts = np.flatnonzero(is_cut)
+        is_cut[cuts] = ~inseparable[data[cuts - 1], data[cuts]]
+    is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return pack(data, cuts), np.searchsorted(cuts, offsets)
 
@@ -66,8 +73,8 @@ class PieceCache:
         self._encode_pieces, self._capacity = encode_pieces, capacity
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        pieces, offsets = split_pieces(texts)
+    def encode(self, texts: pa.Array, inseparable: np.ndarray | None = None) -> pa.ListArray:
+        pieces, offsets = split_pieces(texts, inseparable)
         coded = pieces.dictionary_encode()
         packed = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         data, piece_offsets = unpack(pa.array(packed, pa.large_binary()).take(coded.indices))

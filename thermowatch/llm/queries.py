@@ -7,6 +7,7 @@ The folder holds `documents.parquet` (`doc_id`, `text`, `lang`, `source`), `benc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermowatch.llm.alignment import align_and_score
 from thermowatch.llm.bpe import round_trip_documents
 from thermowatch.llm.decontamination import find_contamination
 from thermowatch.llm.language_id import identify_languages, train_language_profiles
@@ -16,12 +17,15 @@ from thermowatch.llm.personal_data import KINDS, find_personal_data
 from thermowatch.llm.pieces import tokenizer_file
 from thermowatch.llm.quality import judge_quality
 from thermowatch.llm.repeated_passages import find_repeated_passages
+from thermowatch.llm.resampling import resample_documents
+from thermowatch.llm.suffix_dedup import remove_repeated_bytes
 from thermowatch.llm.token_shards import read_token_shards, write_token_shards
 from thermowatch.llm.url_rules import ALLOW, BLOCK, LOW_VALUE_PATTERNS, judge_urls, site_rule
 from thermowatch.sources.scratch import scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SITE_RULES = (
     site_rule(BLOCK, "net/"),
     site_rule(ALLOW, "example.net/en/"),
@@ -151,3 +155,30 @@ def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
         "n_boilerplate_lines",
         "n_boilerplate_words",
     )
+
+
+def repeated_byte_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many bytes of each document an earlier one holds too, where they stand, and a digest of what is left."""
+    return remove_repeated_bytes(_documents(spark, corpus_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        _listed("removed_spans", "start", "end").alias("removed_spans"),
+    )
+
+
+def token_alignments(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual its links are in the whole corpus."""
+    files = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("listed_groups", 256)).otherwise("")
+    return align_and_score(_documents(spark, corpus_dir), *files).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
+
+
+def resampled_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among the tenth that is drawn."""
+    drawn = resample_documents(_documents(spark, corpus_dir), read_corpus_table(spark, corpus_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
