@@ -78,8 +78,9 @@ def brute_force(documents: list[tuple]) -> list[tuple]:
 
 
 def awkward_texts() -> list[tuple]:
-    parts = [" ", " ", "  ", "\n", "\r", "\r\n", "\t", "\u00a0", "\u2003", "\x85", "\x00", "\ufeff", "\ufffd", "'s", ".", ";"]
-    parts += [",", "?", "the", "word", "É", "é", "東京", "\U0001f600", "42", "<s>", "<unk>", "<0x41>", "<|endoftext|>"]
+    parts = [" ", " ", "  ", "\n", "\r", "\r\n", "\t", "\u00a0", "\u2003", "\x85", "\x00", "\ufeff", "\ufffd"]
+    parts += ["'s", ".", ";", ",", "?", "the", "word", "É", "e\u0301", "東京", "\U0001f600", "42"]
+    parts += ["<s>", "<unk>", "<0x41>", "<|endoftext|>"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randrange(1, 25))) for _ in range(1500)]
     return list(enumerate([*texts, *parts, "a▁b", "▁", " " * 70, "." * 5000, "ha" * 3000, "0" * 999]))

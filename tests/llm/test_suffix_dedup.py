@@ -94,13 +94,13 @@ def test_patchworks_of_two_letters_however_the_sort_is_divided(spark, size, size
 def test_a_phrase_that_stands_in_every_text_does_not_fill_one_range():
     phrase = "as every single one of these documents says"
     texts = [f"{prose(seed, 5)} {phrase} {prose(seed + 3000, 5)}".encode() for seed in range(3000)]
-    windows = sorted({text[start : start + 50] for text in texts for start in range(0, len(text) - 49, 25)})
+    windows = sorted({text[start : start + 50] for text in texts for start in range(len(text) - 49)})
 
     def fullest_share(layout: SuffixLayout) -> float:
         numbers = np.concatenate([range_numbers(suffixes) for suffixes, _ in layout.suffixes(pa.array(texts))])
         return max(Counter(numbers).values()) / len(numbers)
 
-    layout = SuffixLayout(50).fitted(pa.array(windows), 100, 64)
+    layout = SuffixLayout(50).fitted(pa.array(random.Random(1).sample(windows, 6400)), 100, 64)
     assert fullest_share(layout) < 0.03 and fullest_share(SuffixLayout(50, layout.splitters)) > 0.09
 
 

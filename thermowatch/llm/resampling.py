@@ -122,7 +122,7 @@ def draw_documents(weighted: DataFrame, percent: int = 10, min_words: int = 20,
         raise ValueError(f"percent must be from 0 to 100, not {percent}")
     scored = materialize(weighted.withColumn("score", F.col("weight") + _gumbel_noise(seed)))
     eligible, place = F.col("n_words") >= min_words, spare_name()
-    order = F.desc("score"), F.asc_nulls_last("doc_id"), F.asc("n_features")
+    order = F.desc("score"), F.asc_nulls_last("doc_id"), F.asc("n_words")
     ordered = scored.where(eligible).repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(ordered.withColumn(place, F.monotonically_increasing_id()))
 
