@@ -25,6 +25,8 @@ from thermowatch.sources.scratch import materialize
 BROADCAST_PAIRS = 2_000_000
 # A task adds up its counts of pairs whenever it holds so many, and sends them on if over half as many remain.
 HELD_PAIRS = 1_000_000
+# Texts are aligned about so many bytes at a time.
+_BATCH_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def align_tokens(documents: DataFrame, tokenizer_path: str, piece_model_path: st
     arguments = load_tokenizer_pair(tokenizer_path, piece_model_path)
     tokenizers = PerWorker(documents.sparkSession, TokenizerPair, *arguments)
     schema = "n_a long, n_b long, n_groups long, n_links long, alignment binary"
-    return add_computed(documents, schema, lambda texts: _align(tokenizers.get(), texts))
+    return add_computed(documents, schema, lambda texts: _align(tokenizers.get(), texts), size=_BATCH_BYTES)
 
 
 def add_groups(aligned: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def _score(known: list[np.ndarray], alignments: pa.Array) -> list:
     unknown = np.flatnonzero(known_pairs[places] != pairs)
     rest = lists(structs(pair=pairs[unknown], links=links[unknown]), unknown.searchsorted(offsets))
     links[unknown] = 0
-    return [row_sums(links * is_best[places], offsets), row_sums(links * counts[places], offsets), groups.listed(), rest]
+    return [*(row_sums(links * values[places], offsets) for values in (is_best, counts)), groups.listed(), rest]
 
 
 def _sorted_pairs(pairs: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
@@ -190,7 +192,11 @@ def score_links(aligned: DataFrame, link_counts: DataFrame) -> DataFrame:
 
 
 def align_and_score(documents: DataFrame, tokenizer_path: str, piece_model_path: str) -> DataFrame:
-    """`align_tokens`, and `score_links` by the counts of these same documents. Each text is tokenized once."""
+    """`align_tokens`, and `score_links` by the counts of these same documents.
+
+    Each text is tokenized once, and then dropped. Alignments are three times as long as their texts, so compute the
+    result within `batches.small_transfers`.
+    """
     aligned = align_tokens(documents, tokenizer_path, piece_model_path).drop("text")
     aligned = materialize(aligned, compression="zstd")
     return score_links(aligned, count_links(aligned))

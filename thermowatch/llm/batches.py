@@ -1,6 +1,7 @@
 """Run array code over the texts of a DataFrame, in batches of bounded size."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import Generic, TypeVar
 
@@ -13,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from thermowatch.llm.columns import add_fields, whole_text
+from thermowatch.sources.scratch import session_setting
 
 # A batch holds about this many bytes of text or elements of lists. One longer value is never cut.
 BATCH_SIZE = 2 * 2**20
@@ -42,17 +44,22 @@ class PerWorker(Generic[Built]):
         self._shipped.destroy()
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut Spark's batches down to `BATCH_SIZE`, measured on their first column."""
+def small_transfers(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark itself send batches of about `BATCH_SIZE` to Python, so that neither side holds a large one."""
+    return session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(2 * BATCH_SIZE))
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Cut Spark's batches down to `size`, by default `BATCH_SIZE`, measured on their first column."""
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[0].type) else pc.binary_length
-        parts = np.cumsum(measure(batch[0]).fill_null(0).to_numpy(), dtype=np.int64) // BATCH_SIZE
+        parts = np.cumsum(measure(batch[0]).fill_null(0).to_numpy(), dtype=np.int64) // (size or BATCH_SIZE)
         for start, end in pairwise([*np.flatnonzero(np.diff(parts, prepend=-1)), len(batch)]):
             yield batch.slice(start, end - start)
 
 
 def _applied(kernel: Kernel, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
+    for batch in batches:
         columns = [
             values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
             for values, field in zip(kernel(*batch.columns), schema, strict=True)
@@ -60,7 +67,7 @@ def _applied(kernel: Kernel, batches: Iterator[pa.RecordBatch], schema: pa.Schem
         yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
 
-def add_computed(rows: DataFrame, schema: str, kernel: Kernel, *inputs: Column) -> DataFrame:
+def add_computed(rows: DataFrame, schema: str, kernel: Kernel, *inputs: Column, size: int | None = None) -> DataFrame:
     """Add the columns of `schema`, which `kernel` computes from Arrow arrays of `inputs`, by default the text.
 
     The other columns never leave the JVM, and are pruned if nothing needs them.
@@ -68,7 +75,8 @@ def add_computed(rows: DataFrame, schema: str, kernel: Kernel, *inputs: Column)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in _applied(kernel, map(pa.RecordBatch.from_struct_array, batches), arrow_schema):
+        columns = small_batches(map(pa.RecordBatch.from_struct_array, batches), size)
+        for batch in _applied(kernel, columns, arrow_schema):
             yield batch.to_struct_array()
 
     return add_fields(rows, F.arrow_udf(compute, schema)(F.struct(*(inputs or [whole_text()]))))
@@ -77,4 +85,4 @@ def add_computed(rows: DataFrame, schema: str, kernel: Kernel, *inputs: Column)
 def flat_map(rows: DataFrame, schema: str, kernel: Kernel) -> DataFrame:
     """Any number of rows of `schema` from each batch. `kernel` gets all columns, of which a text must be the first."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: _applied(kernel, batches, arrow_schema), schema)
+    return rows.mapInArrow(lambda batches: _applied(kernel, small_batches(batches), arrow_schema), schema)

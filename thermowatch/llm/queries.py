@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.llm.alignment import align_and_score
+from thermowatch.llm.batches import small_transfers
 from thermowatch.llm.bpe import round_trip_documents
 from thermowatch.llm.decontamination import find_contamination
 from thermowatch.llm.language_id import identify_languages, train_language_profiles
@@ -21,7 +22,7 @@ from thermowatch.llm.resampling import resample_documents
 from thermowatch.llm.suffix_dedup import remove_repeated_bytes
 from thermowatch.llm.token_shards import read_token_shards, write_token_shards
 from thermowatch.llm.url_rules import ALLOW, BLOCK, LOW_VALUE_PATTERNS, judge_urls, site_rule
-from thermowatch.sources.scratch import scratch_folder
+from thermowatch.sources.scratch import materialize, scratch_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -173,9 +174,10 @@ def token_alignments(spark: SparkSession, corpus_dir: str, tokenizer_dir: str |
     """How each document's tokens under two tokenizers line up, and how usual its links are in the whole corpus."""
     files = (tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
     digest = F.when(F.col("n_groups") > 0, F.sha2("listed_groups", 256)).otherwise("")
-    return align_and_score(_documents(spark, corpus_dir), *files).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
-    )
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    with small_transfers(spark):
+        scored = align_and_score(_documents(spark, corpus_dir), *files)
+        return materialize(scored.select("doc_id", *counts, digest.alias("groups_sha256")))
 
 
 def resampled_documents(spark: SparkSession, corpus_dir: str) -> DataFrame:
