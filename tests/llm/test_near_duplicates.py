@@ -3,15 +3,15 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import fold, frame, prose, read_rows, split_words, with_clashes
 from thermowatch.llm import near_duplicates
 from thermowatch.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from thermowatch.llm.queries import near_duplicate_groups
-from thermowatch.llm.shingles import Similarity, add_sketches, estimate
+from thermowatch.llm.shingles import Similarity, add_sketches, union_sketch
 
 
 def brute_force(documents: list[tuple]) -> list[tuple]:
@@ -40,26 +40,37 @@ def numbered(texts: list[str]) -> list[tuple]:
     return list(zip(random.Random(1).sample(range(len(texts)), len(texts)), texts))
 
 
-@pytest.fixture
-def verified(monkeypatch) -> list[int]:
-    """The number of candidate pairs in each round of verification."""
-    counts, verify = [], near_duplicates._verified_links
+def counted_pairs(monkeypatch, step: str) -> list[int]:
+    """The number of pairs that a step is given, each time it runs."""
+    counts, original = [], getattr(near_duplicates, step)
 
     def counted(pairs, *arguments):
         counts.append(pairs.count())
-        return verify(pairs, *arguments)
+        return original(pairs, *arguments)
 
-    monkeypatch.setattr(near_duplicates, "_verified_links", counted)
+    monkeypatch.setattr(near_duplicates, step, counted)
     return counts
 
 
+@pytest.fixture
+def candidates(monkeypatch) -> list[int]:
+    return counted_pairs(monkeypatch, "_estimated")
+
+
+def templated(pages: int) -> list[str]:
+    """Pages of 200 words that differ only in twelve slots, each with five values."""
+    draw, words = random.Random(4), prose(6, 200).split()
+    slots = range(10, 200, 16)
+    return [" ".join(word + draw.choice("01234") * (at in slots) for at, word in enumerate(words)) for _ in range(pages)]
+
+
 def test_the_report_matches_brute_force(spark, corpus):
     expected = brute_force(read_rows(corpus))
     assert sum(not row[-1] for row in expected) > 50
     assert_same_rows(near_duplicate_groups(spark, corpus).toArrow(), expected)
 
 
-def test_chains_limits_short_texts_and_families_without_an_original(spark, verified):
+def test_chains_limits_short_texts_and_families_without_an_original(spark, candidates):
     draw, long, words = random.Random(2), prose(1, 400).split(), prose(2, 104).split()
     texts = [" ".join(long[start : start + 100]) for start in range(0, 120, 10)]
     texts += [" ".join(words), " ".join(words[:79]), " ".join(words[26:]).upper()]
@@ -69,24 +80,37 @@ def test_chains_limits_short_texts_and_families_without_an_original(spark, verif
     texts += [f"{prose(5, 60)} {prose(100 + extra, extra)}" for extra in range(4, 30)]
     documents = numbered(texts)
     assert_same_rows(group_near_duplicates(frame(spark, documents)).toArrow(), brute_force(documents))
-    assert len(verified) == 2
+    assert len(candidates) == 2
 
 
-def test_large_families_and_a_common_passage_are_not_paired_up(spark, verified):
+def test_large_families_and_a_common_passage_are_not_paired_up(spark, candidates):
     draw = random.Random(3)
     texts = [prose(1, 80)] * 500 + [edited(prose(2, 150), draw.randint(0, 7), draw) for _ in range(500)]
     texts += [f"{prose(3, 60)} {prose(seed, 25)}" for seed in range(10, 510)]
     documents = numbered(texts)
     assert_same_rows(group_near_duplicates(frame(spark, documents)).toArrow(), brute_force(documents))
-    assert sum(verified) < len(texts)
+    assert sum(candidates) < len(texts)
+
+
+def test_few_pairs_of_one_templates_pages_are_formed(spark, candidates, monkeypatch):
+    documents, verified = numbered(templated(400)), counted_pairs(monkeypatch, "_verified_links")
+    assert_same_rows(group_near_duplicates(frame(spark, documents)).toArrow(), brute_force(documents))
+    assert sum(candidates) < 0.05 * 79_800 and sum(verified) < 0.01 * 79_800
+
+
+def test_sets_that_are_larger_than_their_sketches(spark):
+    draw, words = random.Random(5), prose(1, 4000).split()
+    texts = [" ".join(words[start : start + draw.randint(500, 900)]) for start in draw.sample(range(3000), 60)]
+    documents = numbered(texts + [edited(prose(2, 700), draw.randint(8, 16), draw) for _ in range(40)])
+    grouped = group_near_duplicates(frame(spark, documents), Similarity(sketch_size=128))
+    assert_same_rows(grouped.toArrow(), brute_force(documents))
 
 
 def test_the_union_sketch_estimates_the_similarity(spark):
     words, similarity = prose(1, 3004).split(), Similarity(sketch_size=256)
     texts = [" ".join(words[:2004]), " ".join(words[1000:]), " ".join(words[:14]), " ".join(words[:9])]
     sketches = [row.sketch for row in sorted(add_sketches(frame(spark, list(enumerate(texts))), similarity).collect())]
-    pairs = spark.createDataFrame([sketches[:2], sketches[2:]], "a array<long>, b array<long>")
-    long, short = (row[0] for row in pairs.select(estimate(F.col("a"), F.col("b"), similarity)).collect())
+    long, short = (np.divide(*union_sketch(*pair, 256)) for pair in (sketches[:2], sketches[2:]))
     assert (list(map(len, sketches)), long, short) == ([256, 256, 10, 5], pytest.approx(1 / 3, abs=0.1), 0.5)
 
 

@@ -1,108 +1,84 @@
 """Group near copies of documents with bottom-k MinHash sketches.
 
 1. Each document's shingles are hashed with one function, and the least hashes are retained as its sketch.
-2. Documents with the same set are represented by one `node`, so exact copies are never paired.
-3. Inverted lists of the retained values give the pairs of nodes whose sketches overlap.
-4. The sketch of a pair's union estimates its similarity, and pairs far below the limit are dropped.
-5. The others are verified on their full sets, and the links are joined into components.
-
-Only short lists are paired up. Documents that owe their overlaps to long lists are searched exactly, in `crowds`.
+2. Documents with the same set are represented by one of them, so exact copies are never paired.
+3. The first few values of all sketches show which documents share too little with any other. They go no further.
+4. `inverted_lists` of the others' retained values give the pairs whose sketches can overlap enough.
+5. The sketch of a pair's union estimates its similarity, and pairs clearly below the limit are dropped.
+6. The others are verified on their full sets, and the links are joined into components.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermowatch.llm.block_pairs import keep_pairs
 from thermowatch.llm.columns import row_key, spare_name, whole_text
 from thermowatch.llm.components import least_reachable
-from thermowatch.llm.crowds import pivot_pairs, shingle_lists, stray_pairs
-from thermowatch.llm.shingles import Similarity, add_sketches, estimate, keep_linked
+from thermowatch.llm.inverted_lists import invert_sketches, pivot_pairs, stray_pairs
+from thermowatch.llm.shingles import Similarity, add_screens, add_sketches, shingle_set, union_sketch
 from thermowatch.llm.sparse_joins import sparse_inner_join, sparse_left_join
-from thermowatch.sources.scratch import materialize
-
-SHORT_LIST = 8
+from thermowatch.sources.scratch import materialize, short_lived_shuffles
 
 
-def _needed_overlap(size: Column, similarity: Similarity) -> Column:
-    """How many retained values a set of this size shares, at least, with any whose estimate passes."""
-    return F.floor(F.least(size, F.lit(similarity.sketch_size)) * similarity.least_estimate)
+def _suspects(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that share enough of their screen, each with its `text`, its whole sketch and its number as a `node`."""
+    retained, size = similarity.screen_size, F.col("size")
+    holders = sets.select("set", F.explode("screen").alias("value")).groupBy("value")
+    unshared = holders.agg(F.count("*").alias("n"), F.min("set").alias("set")).where("n = 1").groupBy("set").count()
+    shared = F.least(size, F.lit(retained)) - F.zeroifnull("count")
+    screened = sets.select("set", "document", size, F.col("screen")[0].alias("least")).join(unshared, "set", "left")
+    wanted = materialize(screened.where(similarity.may_reach(shared, size, shared, retained)).drop("set", "count"))
+    # Near copies mostly have the same least value, so this order puts them in the same blocks.
+    order = "least", "document"
+    found = sparse_inner_join(texts, wanted, "document").dropDuplicates(["document"])
+    numbered = materialize(found).repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = numbered.select(F.monotonically_increasing_id().alias("node"), "document.doc_id", size, "text")
+    return materialize(add_sketches(numbered, similarity))
 
 
-def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shared retained values of the nodes that have enough of them, and how many of those are on long lists."""
-    retained = sets.select("node", "size", F.explode("sketch").alias("value"))
-    lengths = retained.groupBy("value").count().where(F.col("count") > 1)
-    shared = materialize(lengths.select("value", (F.col("count") > SHORT_LIST).alias("is_long")))
-    sketch = Window.partitionBy("node")
-    return materialize(
-        sparse_inner_join(retained, shared, "value")
-        .withColumns({"n_shared": F.count("*").over(sketch), "n_long": F.count_if("is_long").over(sketch)})
-        .where(F.col("n_shared") >= _needed_overlap(F.col("size"), similarity))
-    )
+def _estimated(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose union sketch does not rule out a link."""
+    least = similarity.least_shared(similarity.sketch_size)
 
+    def passes(sketch: np.ndarray, other: np.ndarray) -> bool:
+        shared, retained = union_sketch(sketch, other, similarity.sketch_size)
+        return shared >= least or 100 * shared >= similarity.percent * retained
 
-def _is_crowded(posting: Column, similarity: Similarity) -> Column:
-    """Whether a node's long lists alone could give it the overlap that it needs."""
-    return posting["n_long"] >= F.greatest(_needed_overlap(posting["size"], similarity), F.lit(1))
-
-
-def _overlapping_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (`a`, `b`) that meet on enough short lists, counting their long lists in their favour."""
-    a, b = F.col("a"), F.col("b")
-    short_lists = postings.where(~F.col("is_long")).groupBy("value")
-    return (
-        short_lists.agg(F.collect_list(F.struct("node", "size", "n_long")).alias("members"))
-        .select("members", F.explode("members").alias("a"))
-        .select("a", F.explode(F.filter("members", lambda member: member["node"] < a["node"])).alias("b"))
-        .where(~(_is_crowded(a, similarity) & _is_crowded(b, similarity)))
-        .where(similarity.reached(F.least(a["size"], b["size"]), a["size"], b["size"]))
-        .groupBy("a", "b")
-        .agg((F.count("*") + F.least(a["n_long"], b["n_long"])).alias("overlap"))
-        .where(F.col("overlap") >= _needed_overlap(F.greatest(a["size"], b["size"]), similarity))
-        .select(a["node"].alias("a"), b["node"].alias("b"))
-    )
+    return materialize(keep_pairs(pairs, suspects, "sketch", lambda sketch: sketch.values.to_numpy(), passes))
 
 
 def _verified_links(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ids of the pairs that pass the estimate and then the exact comparison."""
-
-    def with_both_sides(rows: DataFrame, *columns: str) -> DataFrame:
-        for side in ("a", "b"):
-            renamed = (F.col(name).alias(f"{name}_{side}") for name in columns)
-            rows = rows.join(suspects.select(F.col("node").alias(side), *renamed), side)
-        return rows
-
-    passes = estimate(F.col("sketch_a"), F.col("sketch_b"), similarity) >= similarity.least_estimate
-    likely = with_both_sides(pairs, "sketch").where(passes).select("a", "b")
-    linked = keep_linked(with_both_sides(likely, "doc_id", "text"), "text_a", "text_b", similarity)
-    return linked.select("doc_id_a", "doc_id_b")
+    """The ids of the pairs whose full sets are similar enough."""
+    linked = keep_pairs(
+        pairs,
+        suspects.withColumn("text", F.col("text").cast("binary")),
+        "text",
+        lambda text: shingle_set(text.as_py(), similarity.shingle_words),
+        lambda one, other: similarity.reached(len(one & other), len(one), len(other)),
+    )
+    return linked.select("doc_a", "doc_b")
 
 
-def _components(texts: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(texts: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
     """`doc_id` and `component_id` of every document that is linked with one of a smaller id."""
-    comparable = sketched.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+    comparable = screened.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
     sets = materialize(
         comparable.groupBy("digest")
-        .agg(F.min("document").alias("document"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-        .withColumns({"doc_id": F.col("document.doc_id"), "node": F.monotonically_increasing_id()})
+        .agg(F.min("document").alias("document"), F.first("size").alias("size"), F.first("screen").alias("screen"))
+        .withColumn("set", F.monotonically_increasing_id())
     )
-    representatives = sets.select("digest", F.col("doc_id").alias("representative"))
+    representatives = sets.select("digest", F.col("document.doc_id").alias("representative"))
     copies = comparable.join(representatives, "digest").select("doc_id", "representative")
+    suspects = _suspects(sets, texts, similarity)
 
-    postings = _postings(sets, similarity)
-    pairs = materialize(_overlapping_pairs(postings, similarity))
-    crowded = postings.where(_is_crowded(F.struct("size", "n_long"), similarity))
-    roles = pairs.select(F.explode(F.array("a", "b")).alias("node"), F.lit(False).alias("crowded"))
-    roles = roles.union(crowded.select("node", F.lit(True))).groupBy("node").agg(F.max("crowded").alias("crowded"))
-    wanted = materialize(sparse_inner_join(sets.drop("digest"), materialize(roles), "node"))
-    suspects = materialize(sparse_inner_join(texts, wanted, "document").dropDuplicates(["document"]))
+    def links(pairs: DataFrame) -> DataFrame:
+        return _verified_links(_estimated(pairs, suspects, similarity), suspects, similarity)
 
-    lists = shingle_lists(suspects.where("crowded"), similarity)
-    links = _verified_links(pairs.union(pivot_pairs(lists, similarity)), suspects, similarity)
-    components = least_reachable(copies.union(links))
-    unsettled = materialize(stray_pairs(lists, components, similarity))
-    if unsettled.isEmpty():
-        return components
-    return least_reachable(components.union(_verified_links(unsettled, suspects, similarity)))
+    lists = invert_sketches(suspects, similarity)
+    components = least_reachable(copies.union(links(pivot_pairs(lists, similarity))))
+    unsettled = materialize(stray_pairs(lists, components, suspects, similarity))
+    return components if unsettled.isEmpty() else least_reachable(components.union(links(unsettled)))
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -114,11 +90,14 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     is linked.
 
     A text without words, or a null one, is linked with nothing, and so is a row with a null id: both are kept. Rows
-    that share an id share their component.
+    that share an id share their component. A very long text is hashed and compared whole, by one task at a time. An
+    empty table gives no rows.
     """
     texts = documents.select(row_key().alias("document"), whole_text().alias("text"))
-    sketched = materialize(add_sketches(texts, similarity).drop("text")).withColumn("doc_id", F.col("document.doc_id"))
-    return sketched.join(_components(texts, sketched, similarity), "doc_id", "left").select(
+    screened = materialize(add_screens(texts, similarity).drop("text")).withColumn("doc_id", F.col("document.doc_id"))
+    with short_lived_shuffles(documents.sparkSession):
+        components = _components(texts, screened, similarity)
+    return screened.join(components, "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),

@@ -9,12 +9,12 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from thermowatch.llm.batches import add_computed
-from thermowatch.llm.columns import let
 from thermowatch.llm.words import Words
 
+PARITY_WORDS = 32
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -24,25 +24,34 @@ class Similarity:
     # The least Jaccard similarity of a link.
     percent: int = 75
     # A sketch retains this many of the least shingle hashes.
-    sketch_size: int = 64
-    # The chance, at most, that the sketches of a pair right at the limit look too unlike for it to be verified.
+    sketch_size: int = 2048
+    # Its first so many values already show whether a document can have any partner. Most get no longer sketch.
+    screen_size: int = 64
+    # The chance, at most, that sketches of one size make a pair right at the limit look too unlike to be verified.
     miss_chance: float = 1e-9
 
     def __post_init__(self):
-        if self.shingle_words < 1 or not 0 < self.percent <= 100 or not self.least_estimate:
+        sizes = self.screen_size, self.sketch_size
+        if self.shingle_words < 1 or not 0 < self.percent <= 100 or not all(map(self.least_shared, sizes)):
             raise ValueError(f"these sketches cannot keep to their chance of a miss: {self}")
 
-    @property
-    def least_estimate(self) -> float:
-        """The estimate from which a pair is verified: the number of shared values in a union sketch is binomial."""
-        size, share = self.sketch_size, self.percent / 100
-        chances = (math.comb(size, count) * share**count * (1 - share) ** (size - count) for count in range(size))
-        return sum(below <= self.miss_chance for below in accumulate(chances)) / size
+    def least_shared(self, size: int) -> int:
+        """How many values of a union sketch of this size both documents of a link hold. That number is binomial."""
+        if self.percent == 100:
+            return size
+        hit, miss = math.log(self.percent / 100), math.log(1 - self.percent / 100)
+        ratios = (math.log((size - count) / (count + 1)) + hit - miss for count in range(size))
+        chances = map(math.exp, accumulate(ratios, initial=size * miss))
+        return sum(below <= self.miss_chance for below in accumulate(chances))
 
     def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are linked if they have `overlap` shingles in common."""
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
+    def may_reach(self, overlap: Column, size: Column, other_size: Column, retained: int | None = None) -> Column:
+        """Whether they may be linked if their sketches, or the first `retained` values of these, have that overlap."""
+        return self.reached(overlap, size, other_size) | (overlap >= self.least_shared(retained or self.sketch_size))
+
 
 def _hashed_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, in ascending order."""
@@ -54,41 +63,39 @@ def _hashed_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
         yield np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
 
-def add_sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add the `size` of each document's set, a 128-bit `digest` of it, and its `sketch`."""
+def add_screens(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add the `size` of each document's set, a 128-bit `digest` of it, and the start of its sketch as `screen`."""
 
-    def sketch(texts: pa.Array) -> list:
+    def screen(texts: pa.Array) -> list:
         sets = list(_hashed_sets(texts, similarity.shingle_words))
-        least = [hashes[: similarity.sketch_size] for hashes in sets]
+        least = [hashes[: similarity.screen_size] for hashes in sets]
         return [list(map(len, sets)), list(map(xxhash.xxh3_128_digest, sets)), least]
 
-    return add_computed(documents, "size long, digest binary, sketch array<long>", sketch)
+    return add_computed(documents, "size long, digest binary, screen array<long>", screen)
 
 
-def explode_shingles(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """One row, without the text, for each hashed `shingle` in a document's set."""
-    sets = add_computed(
-        documents, "shingle array<long>", lambda texts: [list(_hashed_sets(texts, similarity.shingle_words))]
-    )
-    return sets.drop("text").withColumn("shingle", F.explode("shingle"))
+def add_sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each document's `sketch` and its `parity`, in which every retained value has flipped one bit.
 
+    Two sketches differ in at least as many values as their parities differ in bits.
+    """
 
-def estimate(sketch: Column, other: Column, similarity: Similarity) -> Column:
-    """The share of the union's sketch that both documents hold, which estimates their Jaccard similarity."""
-    union = F.slice(F.sort_array(F.array_union(sketch, other)), 1, similarity.sketch_size)
-    return let(union, lambda least: F.size(F.array_intersect(F.array_intersect(sketch, other), least)) / F.size(least))
+    def sketch(texts: pa.Array) -> list:
+        sketches = [hashes[: similarity.sketch_size] for hashes in _hashed_sets(texts, similarity.shingle_words)]
+        flips = (np.bincount(values % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) for values in sketches)
+        return [sketches, [np.packbits(counts & 1).view(np.int64) for counts in flips]]
 
+    return add_computed(documents, "sketch array<long>, parity array<long>", sketch)
 
-def keep_linked(pairs: DataFrame, text: str, other_text: str, similarity: Similarity) -> DataFrame:
-    """The pairs whose two texts are similar enough, judged on the words of their full sets and not on hashes."""
 
-    def shingles(content: bytes) -> set[tuple]:
-        words = content.lower().split()
-        return set(zip(*(words[skip:] for skip in range(similarity.shingle_words)))) or {tuple(words)}
+def union_sketch(sketch: np.ndarray, other: np.ndarray, size: int) -> tuple[int, int]:
+    """How many values of the union's sketch both hold, and how many it has. Their ratio estimates the similarity."""
+    merged = np.sort(np.concatenate([sketch, other]))
+    twice = np.flatnonzero(merged[1:] == merged[:-1])
+    return np.count_nonzero(twice - np.arange(len(twice)) < size), min(len(merged) - len(twice), size)
 
-    def compare(texts: pa.Array, others: pa.Array) -> list:
-        sets = zip(map(shingles, texts.to_pylist()), map(shingles, others.to_pylist()))
-        return [[similarity.reached(len(left & right), len(left), len(right)) for left, right in sets]]
 
-    inputs = (F.col(name).cast("binary") for name in (text, other_text))
-    return add_computed(pairs, "linked boolean", compare, *inputs).where("linked").drop("linked")
+def shingle_set(text: bytes, shingle_words: int) -> set[tuple]:
+    """The shingles of a text that has words, as the words themselves and not as hashes."""
+    words = text.lower().split()
+    return set(zip(*(words[skip:] for skip in range(shingle_words)))) or {tuple(words)}
