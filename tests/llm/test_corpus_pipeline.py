@@ -1,5 +1,6 @@
 """Each stage's decisions take effect. The documents, and the address in them, are made up for the tests."""
 
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ import corpus_pipeline
 from tests.llm.corpus import frame, odd_documents, prose, with_clashes, write_corpus
 from thermowatch.llm.pieces import tokenizer_file
 from thermowatch.llm.queries import WORD_TOKENIZER
+from thermowatch.sources.scratch import materialize
 
 
 def test_only_clean_text_reaches_the_tokens(spark, tmp_path):
@@ -27,6 +29,19 @@ def test_only_clean_text_reaches_the_tokens(spark, tmp_path):
     ]
 
 
+def test_of_any_number_of_near_copies_on_a_host_one_stays_whole_while_the_footer_goes(spark, empty_corpus):
+    draw, texts = random.Random(1), {key: prose(key, 60) for key in range(300)}
+    for first_id, copies, lines in ((1000, 5, 10), (2000, 500, 10), (3000, 500, 3)):
+        for doc_id in range(first_id, first_id + copies):
+            words = prose(first_id, 150).split()
+            words[draw.randrange(150)] = prose(-doc_id, 1)
+            texts[doc_id] = "\n".join(" ".join(words[at : at + 150 // lines]) for at in range(0, 150, 150 // lines))
+    docs = frame(spark, [(key, f"{text}\nAll rights reserved.", "en", "host") for key, text in texts.items()])
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = materialize(stage(spark, docs, empty_corpus))
+    assert dict(docs.select("doc_id", "text").collect()) == {key: texts[key] for key in [*range(300), 1000, 2000, 3000]}
+
+
 def test_every_stage_takes_odd_rows_and_clashing_columns(spark, empty_corpus):
     documents = with_clashes(frame(spark, odd_documents()).withColumn("n_chars", F.length("text").cast("long")))
     every_id = Counter(row[0] for row in odd_documents())

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import cache
+from statistics import fmean
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_passes_clashes, frame, prose, read_rows, split_words, with_clashes
@@ -23,17 +25,34 @@ def normalised_lines(text: str) -> list[tuple]:
     return [tuple(words) for words in map(split_words, re.sub("[0-9]+", "0", text.lower()).split("\n")) if words]
 
 
+def ends_of(line: tuple) -> tuple:
+    size = max(min(len(line) // 2, 5), 1)
+    return (line[:size], ...), (..., line[-size:])
+
+
 def test_the_report_matches_plain_python(spark, corpus):
     documents = [(doc_id, text or "", source) for doc_id, text, _, source in read_rows(corpus)]
     hosts, holders = defaultdict(set), defaultdict(set)
     for _, text, source in documents:
         for line in normalised_lines(text):
             hosts[source].add(text)
-            holders[source, line].add(text)
+            for part in (line, *ends_of(line)):
+                holders[source, part].add(text)
+
+    @cache
+    def is_original(text: str, source: str) -> bool:
+        lines = normalised_lines(text)
+        novel = [line for line in lines if all(len(holders[source, end]) == 1 for end in ends_of(line))]
+        return sum(map(len, novel)) > 0.15 * sum(map(len, lines))
+
+    def is_boilerplate(line: tuple, text: str, source: str) -> bool:
+        originals = [is_original(holder, source) for holder in holders[source, line]]
+        limit = 4 if len(line) > 2 else max(4, len(hosts[source]) / 100)
+        return sum(originals) + (not all(originals)) > limit and (is_original(text, source) or fmean(originals) > 0.1)
+
     expected = []
     for doc_id, text, source in documents:
-        short_limit, lines = max(4, len(hosts[source]) / 100), normalised_lines(text)
-        lost = [len(line) for line in lines if len(holders[source, line]) > (4 if len(line) > 2 else short_limit)]
+        lost = [len(line) for line in normalised_lines(text) if is_boilerplate(line, text, source)]
         n_words, *others, failed = measures(text)
         kept = not failed and 100 * (n_words - sum(lost)) >= max(2000, 30 * n_words)
         expected.append((doc_id, n_words, *others, failed, kept, len(lost), sum(lost)))

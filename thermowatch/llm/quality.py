@@ -16,6 +16,8 @@ from thermowatch.sources.scratch import materialize
 _SPACES = r"[\x20\x09-\x0D]+"
 _WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _SYMBOL = "[#*$%&|<>]"
+# An edited line is recognised by so many words at its beginning or at its end, or by half of its words if that is less.
+_END_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,11 @@ class QualityRules:
     # Lines of up to this many words also recur by chance on a large host, so they must exceed this share as well.
     short_line_words: int = 2
     max_short_line_percent: float = 1.0
+    # A text is a near copy if at most this share of its words is in lines that begin and end as in no other text of
+    # its host. The near copies that hold a line count as one document.
+    max_novel_percent: int = 15
+    # They keep the line, as their content, unless more than this share of its holders are no near copies.
+    max_original_percent: int = 10
 
 
 def _words(text: Column) -> Column:
@@ -92,30 +99,52 @@ def _hashed_lines(documents: DataFrame, host: str) -> DataFrame:
     ).select("document", "host", F.posexplode("lines").alias("position", "content"))
 
     def digest(words: Column) -> Column:
-        return F.struct(F.xxhash64(words).alias("line"), F.size(words).alias("n_words"))
+        size = F.greatest(F.least(F.shiftright(F.size(words), 1), F.lit(_END_WORDS)), F.lit(1))
+        ends = F.array(*(F.xxhash64(start, F.slice(words, start, size)) for start in (F.lit(1), -size)))
+        return F.struct(F.xxhash64(words).alias("line"), ends.alias("ends"), F.size(words).alias("n_words"))
 
     return add_fields(lines, let(_words(F.col("content")), digest)).where(F.col("n_words") > 0).drop("content")
 
 
+def _near_copies(lines: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `host` and `text_hash` of the texts that say next to nothing which their host does not say elsewhere."""
+    ends = lines.select("host", "text_hash", "position", "n_words", F.explode("ends").alias("end"))
+    shared = ends.groupBy("host", "end").agg((F.min("text_hash") < F.max("text_hash")).alias("is_shared"))
+    novel_words = F.sum(F.when(F.col("shared_ends") == 0, F.col("n_words")).otherwise(0))
+    return materialize(
+        ends.join(materialize(shared.where("is_shared")), ["host", "end"], "left")
+        .groupBy("host", "text_hash", "position", "n_words")
+        .agg(F.count("is_shared").alias("shared_ends"))
+        .groupBy("host", "text_hash")
+        .agg((100 * novel_words <= rules.max_novel_percent * F.sum("n_words")).alias("is_copy"))
+        .where("is_copy")
+    )
+
+
 def _boilerplate(documents: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     """For each `document` that has boilerplate, the `positions` of those lines and their `n_words`."""
-    lines = materialize(_hashed_lines(documents, host))
-    distinct_texts = F.count_distinct("document.text_hash")
-    hosts = lines.groupBy("host").agg(distinct_texts.alias("host_documents"))
-    is_long = F.col("n_words") > rules.short_line_words
+    lines = materialize(_hashed_lines(documents, host)).withColumn("text_hash", F.col("document.text_hash"))
+    texts, is_original = F.count_distinct("text_hash"), F.col("is_copy").isNull()
+    hosts = lines.groupBy("host").agg(texts.alias("host_documents"))
+    common = lines.groupBy("host", "line").agg(texts.alias("holders")).where(F.col("holders") > rules.max_line_documents)
+    held = lines.drop("ends").join(materialize(common), ["host", "line"])
+    held = materialize(held.join(_near_copies(lines, rules), ["host", "text_hash"], "left"))
+
+    line_documents = F.least(F.col("originals") + 1, "holders")
 
     def exceeds(percent: float) -> Column:
-        return 100 * F.col("line_documents") > percent * F.col("host_documents")
+        return 100 * line_documents > percent * F.col("host_documents")
 
     frequent = (
-        lines.groupBy("host", "line", is_long.alias("is_long"))
-        .agg(distinct_texts.alias("line_documents"))
-        .where(F.col("line_documents") > rules.max_line_documents)
+        held.groupBy("host", "line", "holders", (F.col("n_words") > rules.short_line_words).alias("is_long"))
+        .agg(F.count_distinct(F.when(is_original, F.col("text_hash"))).alias("originals"))
+        .where(line_documents > rules.max_line_documents)
         .join(splittable(hosts, "host"), "host")
         .where(exceeds(rules.max_line_percent) & (F.col("is_long") | exceeds(rules.max_short_line_percent)))
     )
     return (
-        lines.join(frequent, ["host", "line"], "left_semi")
+        held.join(frequent.select("host", "line", "originals"), ["host", "line"])
+        .where(is_original | (100 * F.col("originals") > rules.max_original_percent * F.col("holders")))
         .select("document", "host", "position", "n_words")
         .distinct()
         .groupBy("document", "host")
@@ -141,8 +170,9 @@ def judge_quality(documents: DataFrame, host: str = "source", rules: QualityRule
     - `depleted`: it had boilerplate, and too little is left; `kept`: it is neither failed nor depleted.
 
     Documents with the same text count once towards a line's frequency, so repeated rows and exact copies do not make
-    each other boilerplate. A line exactly at a limit stays. A null text has no words, fails, and has a null
-    `clean_text`. Documents without a host form one host. Ids may be null or shared.
+    each other boilerplate. Nor do near copies: they stay whole, for near-duplicate removal to choose among them. A
+    line exactly at a limit stays. A null text has no words, fails, and has a null `clean_text`. A very long text is
+    measured whole. Documents without a host form one host. Ids may be null or shared. An empty table gives no rows.
     """
     key, removed = spare_name(), spare_name()
     boilerplate = _boilerplate(documents, host, rules).select(
