@@ -8,11 +8,11 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import frame, read_rows, with_clashes
+from tests.llm.corpus import frame, prose, read_rows, with_clashes
 from thermowatch.llm.pieces import tokenizer_file
 from thermowatch.llm.queries import BYTE_TOKENIZER, token_shard_index
 from thermowatch.llm.shard_format import ShardReader, write_shard
-from thermowatch.llm.token_shards import ShardOptions, read_token_shards, write_token_shards
+from thermowatch.llm.token_shards import ShardOptions, read_manifest, read_token_shards, write_token_shards
 
 
 def library_ids(rows: list[tuple]) -> list[list[int]]:
@@ -84,6 +84,19 @@ def test_finished_shards_are_never_overwritten(spark, shards):
         write_token_shards(frame(spark, []), str(shards), tokenizer_file(BYTE_TOKENIZER))
 
 
+@pytest.mark.parametrize(
+    ("documents", "words", "trained"), [(300, 2000, True), (1, 50_000, True), (8, 0, True), (7, 100, False)]
+)
+def test_only_a_tiny_table_goes_without_a_dictionary_and_its_manifest_says_so(
+    spark, tmp_path, documents, words, trained
+):
+    rows = [(key, prose(key, words)) for key in range(documents)]
+    write_token_shards(frame(spark, rows), str(tmp_path), tokenizer_file(BYTE_TOKENIZER))
+    size = (tmp_path / "dictionary.zstd").stat().st_size
+    assert {row.dictionary_bytes for row in read_manifest(spark, str(tmp_path)).collect()} == {size}
+    assert (size > 0) == trained
+
+
 def test_too_few_documents_for_a_dictionary_and_none_at_all(spark, empty_corpus, tmp_path):
     write_token_shards(frame(spark, [(None, None)]), str(tmp_path), tokenizer_file(BYTE_TOKENIZER))
     assert [tuple(row) for row in read_token_shards(spark, str(tmp_path)).collect()] == [

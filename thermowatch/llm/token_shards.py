@@ -4,6 +4,7 @@ A folder holds `dictionary.zstd`, the shards (see `shard_format`), and the Parqu
 shard. The manifest is written last, and only the shards that it names count. Executors reach the files through pyarrow.
 """
 
+import math
 import os
 import struct
 import uuid
@@ -33,6 +34,8 @@ _DICTIONARY, _MANIFEST = "dictionary.zstd", "manifest"
 _SHARDS = "file string, min_doc_id long, max_doc_id long, n_documents long, n_tokens long, n_bytes long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>"
 _PIECES_PER_CALL = 128
+# Zstandard cannot train on fewer samples.
+_FEWEST_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -43,9 +46,9 @@ class ShardOptions:
     shard_documents: int = 100_000
     compression_level: int = 3
     dictionary_bytes: int = 64 * 2**10
-    # The dictionary is trained on at most this many documents, drawn from those of at most this many bytes.
-    sample_documents: int = 2000
-    sample_document_bytes: int = 4096
+    # The dictionary is trained on the ids of at most this many slices of text, each of at most this many bytes.
+    sample_slices: int = 2000
+    slice_bytes: int = 4096
 
 
 def _build_encoder(tokenizer_json: str) -> PieceCache:
@@ -87,15 +90,18 @@ def _train_dictionary(texts: DataFrame, encoder: PerWorker[PieceCache], id_bytes
         return [[serialize(ids, id_bytes) for ids in _ended_ids(encoder.get(), batch, options.end_id)]]
 
     # Thinned out first, so that the tasks together pass on about one sample and not one each.
-    chance = min(1.0, 4 * options.sample_documents / max(texts.count(), 1))
-    short = texts.sample(chance, seed=0).where(F.octet_length("text") <= options.sample_document_bytes)
-    sample = short.orderBy(F.xxhash64("doc_id", "text")).limit(options.sample_documents).select("text")
+    share, size = options.sample_slices / max(texts.count(), 1), options.slice_bytes
+    drawn = texts.sample(min(1.0, 4 * share), seed=0).withColumn("text", F.col("text").cast("binary"))
+    # Where documents are few, a long one gives several slices, at even steps.
+    step = F.greatest(F.ceil(F.length("text") / math.ceil(share)), F.lit(size)).cast("int")
+    starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), step)
+    slices = F.transform(starts, lambda start: F.make_valid_utf8(F.substring("text", start, size).cast("string")))
+    sliced = drawn.select("doc_id", F.explode(slices).alias("slice"))
+    sample = sliced.orderBy(F.xxhash64("doc_id", "slice")).limit(options.sample_slices).select("slice")
     arrays = flat_map(sample, "ids binary", serialized).toArrow()["ids"].to_pylist()
-    try:
-        return zstandard.train_dictionary(options.dictionary_bytes, arrays, k=256, d=8).as_bytes()
-    except zstandard.ZstdError:
-        # A handful of documents is too few to train on. They are compressed with an empty dictionary.
+    if len(arrays) < _FEWEST_SLICES:
         return b""
+    return zstandard.train_dictionary(options.dictionary_bytes, arrays, k=256, d=8).as_bytes()
 
 
 def write_token_shards(
@@ -104,8 +110,10 @@ def write_token_shards(
     """Tokenize the documents, end each with `end_id`, and write them by ascending `doc_id`. Returns the manifest.
 
     A null or empty text is just the end id. Null ids come first, rows that share an id are ordered by a hash of their
-    text, and repeated rows are all written. No documents give a manifest without shards. Other columns are ignored. A
-    folder that already holds a manifest is refused.
+    text, and repeated rows are all written. A very long text is one frame like any other, and gives slices to the
+    dictionary's sample. A table of under eight slices is too small to train on: its manifest shows `dictionary_bytes`
+    of zero. No documents give a manifest without shards. Other columns are ignored. A folder that already holds a
+    manifest is refused.
 
     The texts are shuffled once, by ranges of ids. A shard is renamed into place when it is complete, so a task that is
     lost or run twice does no harm.
@@ -146,14 +154,15 @@ def write_token_shards(
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _SHARDS)
     written = shards.toArrow().sort_by("file")
     starts = pa.array(offsets_of(written["n_tokens"].to_numpy())[:-1])
-    spark.createDataFrame(written.append_column("start", starts)).coalesce(1).write.parquet(f"{folder}/{_MANIFEST}")
+    manifest = spark.createDataFrame(written.append_column("start", starts))
+    manifest.withColumn("dictionary_bytes", F.lit(len(dictionary))).coalesce(1).write.parquet(f"{folder}/{_MANIFEST}")
     encoder.release()
     return read_manifest(spark, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per shard: its `file`, range of ids, counts, compressed bytes, and the tokens before it as `start`."""
-    return spark.read.schema(f"{_SHARDS}, start long").parquet(f"{folder}/{_MANIFEST}")
+    """One row per shard: its `file`, range of ids, counts, bytes, the tokens before it, and its dictionary's size."""
+    return spark.read.schema(f"{_SHARDS}, start long, dictionary_bytes int").parquet(f"{folder}/{_MANIFEST}")
 
 
 def read_token_shards(spark: SparkSession, folder: str, doc_ids: Collection[int] | None = None) -> DataFrame:
