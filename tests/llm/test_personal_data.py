@@ -3,6 +3,8 @@
 import hashlib
 import re
 import time
+import timeit
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -10,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import assert_passes_clashes, frame, read_rows, with_clashes
+from tests.llm.corpus import assert_passes_clashes, frame, prose, read_rows, with_clashes
 from thermowatch.llm import personal_data
 from thermowatch.llm.deobfuscation import Deobfuscated
 from thermowatch.llm.personal_data import find_personal_data, mask_personal_data
@@ -82,6 +84,10 @@ def test_matches_are_leftmost_and_never_retried(text):
         ("email", "jane(at)example.com"),
         ("email", "JANE AT EXAMPLE.COM"),
         ("email", "jane @ example[.]com"),
+        ("email", "jane @example.com"),
+        ("email", "jane@ example.com"),
+        ("email", "john at gmail.com"),
+        ("email", "jane [at] example [dot] museum"),
         ("email", "j\u0430ne\uff20ex\u200bample\uff0ec\u043em"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot seven"),
@@ -99,7 +105,21 @@ def test_a_disguised_identifier_maps_back_to_its_own_characters(kind, disguised)
 
 
 @pytest.mark.parametrize(
-    "text", ["look at example.com", "meet @ 5.30", "one two three four", "a polka dot tie at noon", "Привет, как дела?"]
+    "text",
+    [
+        "look at example.com",
+        "meet @ 5.30",
+        "one two three four",
+        "a polka dot tie at noon",
+        "Привет, как дела?",
+        "look at the dot com bubble",
+        "We met AT noon.Then we left",
+        "Doors open AT eight.We start later",
+        "sign up at gmail.com",
+        "follow @example.com for news",
+        "she laughed at polka dot ties",
+        "LOOK AT EXAMPLE.COM",
+    ],
 )
 def test_everyday_words_are_left_alone(text):
     assert spans_of(text) == []
@@ -120,6 +140,22 @@ def test_long_runs_take_linear_time(unit):
     assert time.process_time() - start < 15
 
 
+def test_every_mix_of_disguises_is_found_and_nothing_beside_it(sample):
+    signs = product([" [at] ", "(at)", "_at_", " AT ", " @ ", " @", "@ ", "\uff20", " at "], [" dot ", "[.]", "_dot_", "."])
+    addresses = [f"jane{dot}doe{at}{host}{dot}com" for at, dot in signs for host in ("gmail", "gm\u0430il")]
+    texts = [text for _, text, *_ in read_rows(sample) if not spans_of(text)]
+    for text, address in zip(texts, addresses):
+        assert spans_of(f"{text} {address} {text}") == [("email", len(text) + 1, len(text) + 1 + len(address), True)]
+
+
+def test_cyrillic_prose_costs_little_more_than_latin_prose():
+    def seconds_per_byte(letters: str) -> float:
+        texts = pa.array([f"{prose(seed, 500, letters)} 2024" for seed in range(200)])
+        return min(timeit.repeat(lambda: personal_data._find(texts), number=1, timer=time.process_time)) / texts.nbytes
+
+    assert seconds_per_byte("абвгдеорсух") < 3 * seconds_per_byte("abvgdeorsuh")
+
+
 def test_masking_covers_overlaps_and_leaves_the_rest(spark):
     cases = [
         ("mail jane at example dot com or 192.0.2.17!", "mail [EMAIL] or [IP]!"),

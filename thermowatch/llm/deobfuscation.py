@@ -1,7 +1,7 @@
 """Undo the disguises of identifiers in a text, and remember where each character came from.
 
-A transducer reads a text and yields edits `(start, end, replacement)` from left to right. Three run in a row:
-look-alike characters, spelled digits, and spelled "at" and "dot".
+Look-alike characters are replaced one for one, by a table, which moves no character. The other transducers read a text
+and yield edits `(start, end, replacement)` from left to right: invisible characters, spelled digits, "at" and "dot".
 """
 
 import string
@@ -9,6 +9,9 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 Edit = tuple[int, int, str]
@@ -25,6 +28,15 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
     "zéro un deux trois quatre cinq six sept huit neuf",
 )
+# Providers of mailboxes for the public.
+_MAIL_HOSTS = "aol fastmail gmail gmx googlemail hotmail icloud outlook proton protonmail yahoo yandex zoho".split()
+# Words that often stand before or after "at" in prose, and hardly ever in an address.
+_EVERYDAY_WORDS = frozenset(
+    """a account address all an and any are available be download find first follow found her here him his home is it
+    its last least live look looked looking looks me meet met more most my night noon now once online or our out page
+    register see site some that the their them there these this those up us visit was website were work worked working
+    works you your""".split()
+)
 
 
 def _plain_forms() -> dict[str, str]:
@@ -35,7 +47,7 @@ def _plain_forms() -> dict[str, str]:
         plain = str(int(character)) if character.isdecimal() else unicodedata.normalize("NFKC", character)
         if plain in wanted:
             forms[character] = plain
-    return forms | dict(zip(_LOOKS, _MEANS, strict=True)) | dict.fromkeys(_INVISIBLE, "")
+    return forms | dict(zip(_LOOKS, _MEANS, strict=True))
 
 
 def _character_class(characters: Iterable[str]) -> str:
@@ -50,29 +62,52 @@ def _bracketed(words: str) -> str:
 
 
 _PLAIN = _plain_forms()
+# For each code point up to one beyond the last look-alike, the ASCII code that it stands for, or zero.
+_PLAIN_CODES = np.zeros(max(map(ord, _PLAIN)) + 2, np.uint8)
+_PLAIN_CODES[list(map(ord, _PLAIN))] = list(map(ord, _PLAIN.values()))
 _DIGITS = {name: str(value) for names in _DIGIT_NAMES for value, name in enumerate(names.split())}
 
-_LOOK_ALIKE = _character_class(_PLAIN)
+_UNUSUAL = _character_class([*_PLAIN, *_INVISIBLE])
 _DIGIT_NAME = f"(?:{'|'.join(_DIGITS)})"
 _DOT = "(?:" + _bracketed(r"dot|\.") + "| dot |_dot_)"
-_AT = "(?:" + _bracketed("at|@") + "| @ |_at_|(?-i: AT ))"
+_AT = "(?:" + _bracketed("at|@") + "|_at_)"
+_LOOSE_AT = "(?: @ ?|@ |(?-i: AT ))"
+_MAIL_HOST = rf"(?:{'|'.join(_MAIL_HOSTS)})\."
 _NUMERAL = rf"(?:{_DIGIT_NAME}|[0-9]++)\b"
 
-_LOOK_ALIKES = regex.compile(rf"[^\x00-\x7F](?<={_LOOK_ALIKE})")
+_INVISIBLES = regex.compile(f"[{_INVISIBLE}]+")
 _NUMBERS = regex.compile(rf"(?i)\b(?:plus )?{_NUMERAL}(?:(?:{_DOT}|[ (),.-]{{1,3}}){_NUMERAL}){{3,}}+")
 _NUMBER_PARTS = regex.compile(rf"(?i)plus |\b({_DIGIT_NAME})\b(?:,? (?={_DIGIT_NAME}\b))?")
-# A bare "at" is an everyday word, so it counts only before a domain whose dot is disguised as well.
-_SIGNS = regex.compile(
-    rf"(?i)(?<=[a-z0-9])(?:({_AT}| at (?=[a-z0-9.-]{{1,253}}+{_DOT}[a-z0-9]))|{_DOT})(?=[a-z0-9])"
-)
+_SIGNS = regex.compile(rf"(?i)(?<=[a-z0-9])(?:{_AT}|(?<loose>{_LOOSE_AT}|(?<bare> at ))|(?<dot>{_DOT}))(?=[a-z0-9])")
+_MAILBOX_BEFORE = regex.compile(r"(?ir)[a-z0-9._%+-]{0,64}")
+_LABEL_AFTER = regex.compile(r"(?i)[a-z0-9-]{0,63}")
+_TELLING_DOMAIN = regex.compile(rf"(?i){_MAIL_HOST}|[a-z0-9.-]{{1,253}}+{_DOT}[a-z0-9]")
+
+# Matches every text in which something is spelled out, in a syntax that Arrow can scan for.
+_SPELLED_HINT = rf"(?i:{_DOT}|{_AT}|{_LOOSE_AT}| at {_MAIL_HOST}|\b{_DIGIT_NAME}[ (),.0-9-]+{_DIGIT_NAME}\b)"
+
+
+def look_alikes(text: str) -> str:
+    """The text with each look-alike as the ASCII character that it stands for."""
+    if text.isascii():
+        return text
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    plain = _PLAIN_CODES.take(codes, mode="clip")
+    return (codes * (plain == 0) + plain).tobytes().decode("utf-32-le")
 
-# Matches every text in which a transducer can find something, in a syntax that Arrow can scan for.
-DISGUISE_HINT = rf"{_LOOK_ALIKE}|(?i:{_DOT}|{_AT}|\b{_DIGIT_NAME}[ (),.0-9-]+{_DIGIT_NAME}\b)"
 
+def may_reveal(texts: pa.Array, wanted: str) -> np.ndarray:
+    """Which texts may change when their disguises are undone, and may then hold a match of the pattern `wanted`."""
+    chosen = np.array(pc.match_substring_regex(texts, f"{_UNUSUAL}|{_SPELLED_HINT}"))
+    plain = pa.array(map(look_alikes, texts.filter(chosen).to_pylist()), pa.large_string())
+    visible = pc.replace_substring_regex(plain, _INVISIBLES.pattern, "")
+    chosen[chosen] = pc.match_substring_regex(visible, f"{wanted}|{_SPELLED_HINT}")
+    return chosen
 
-def look_alikes(text: str) -> Iterator[Edit]:
-    for match in _LOOK_ALIKES.finditer(text):
-        yield *match.span(), _PLAIN[match[0]]
+
+def invisibles(text: str) -> Iterator[Edit]:
+    for match in _INVISIBLES.finditer(text):
+        yield *match.span(), ""
 
 
 def spelled_digits(text: str) -> Iterator[Edit]:
@@ -84,9 +119,19 @@ def spelled_digits(text: str) -> Iterator[Edit]:
                 yield *part.span(), _DIGITS.get(part[1].lower(), part[0]) if part[1] else "+"
 
 
+def _joins_an_address(text: str, start: int, end: int, is_bare: bool) -> bool:
+    """Whether an "at" or "@" that is set off only by spaces has the parts of an address around it, not of a sentence.
+
+    A bare "at" needs more: a domain with a disguised dot, or that of a provider of mailboxes.
+    """
+    neighbours = _MAILBOX_BEFORE.match(text, 0, start)[0].lower(), _LABEL_AFTER.match(text, end)[0].lower()
+    return _EVERYDAY_WORDS.isdisjoint(neighbours) and (not is_bare or bool(_TELLING_DOMAIN.match(text, end)))
+
+
 def spelled_signs(text: str) -> Iterator[Edit]:
-    for match in _SIGNS.finditer(text):
-        yield *match.span(), "@" if match[1] else "."
+    for sign in _SIGNS.finditer(text):
+        if not sign["loose"] or _joins_an_address(text, *sign.span(), bool(sign["bare"])):
+            yield *sign.span(), "." if sign["dot"] else "@"
 
 
 class _Rewritten:
@@ -117,8 +162,8 @@ class Deobfuscated:
     """A text with its disguises undone."""
 
     def __init__(self, source: str):
-        self.text, self._steps = source, []
-        for transducer in (look_alikes, spelled_digits, spelled_signs):
+        self.text, self._steps = look_alikes(source), []
+        for transducer in (invisibles, spelled_digits, spelled_signs):
             self._steps.append(_Rewritten(self.text, transducer(self.text)))
             self.text = self._steps[-1].text
 

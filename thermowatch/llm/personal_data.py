@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from thermowatch.llm.batches import add_computed
 from thermowatch.llm.columns import spare_name
-from thermowatch.llm.deobfuscation import DISGUISE_HINT, Deobfuscated
+from thermowatch.llm.deobfuscation import Deobfuscated, may_reveal
 
 
 class _Span(NamedTuple):
@@ -54,7 +54,13 @@ _DETECTORS = {
 }
 KINDS = tuple(_DETECTORS)
 
+# An address that could pass for prose must end in a common top-level domain or a country's two letters, in one case.
+_LIKE_PROSE = regex.compile(r"[\w.@+-]*+ [\w.@+ -]*+")
+_TOP_LEVEL = "app|biz|com|dev|edu|email|gov|info|int|mil|name|net|online|org|pro|site|tech|xyz|[a-z][a-z]"
+_PLAUSIBLE_DOMAIN = regex.compile(rf"\.(?:{_TOP_LEVEL}|{_TOP_LEVEL.upper()})$")
 _NAMED_DOMAIN = regex.compile(r"\.[A-Za-z]{2,}$")
+# Every identifier holds a match of this.
+_IDENTIFIER_HINT = r"@|[0-9](?:\.[0-9]+){3}|(?:[0-9][ ().-]*){10}"
 _NUMBER = regex.compile(r"(?<![+0-9])[0-9](?:[ ().-]{0,2}[0-9]++)++")
 
 
@@ -66,11 +72,12 @@ def _identifiers(text: str) -> Iterator[tuple[str, int, int]]:
 def _revealed(text: str) -> list[tuple[str, int, int]]:
     """The identifiers of the deobfuscated text, as spans of the source."""
     plain = Deobfuscated(text)
-    found = [
-        (kind, *plain.source_span(start, end))
-        for kind, start, end in _identifiers(plain.text)
-        if kind != "email" or _NAMED_DOMAIN.search(plain.text, start, end)
-    ]
+    found = []
+    for kind, *span in _identifiers(plain.text):
+        start, end = plain.source_span(*span)
+        domain = _PLAUSIBLE_DOMAIN if _LIKE_PROSE.fullmatch(text, start, end) else _NAMED_DOMAIN
+        if kind != "email" or domain.search(plain.text, *span):
+            found.append((kind, start, end))
     # Spelling out that many digits is sign enough of a phone number, even without a plus.
     ends = {end for _, _, end in found}
     for number in _NUMBER.finditer(plain.text):
@@ -83,7 +90,7 @@ def _revealed(text: str) -> list[tuple[str, int, int]]:
 def _spans_by_text(texts: pa.Array) -> Iterator[tuple[int, str, list[_Span]]]:
     """The position in the batch, the text and the spans of each text that has any."""
     may_be_plain = np.asarray(pc.match_substring_regex(texts, "[0-9@]"))
-    may_be_disguised = np.asarray(pc.match_substring_regex(texts, DISGUISE_HINT))
+    may_be_disguised = may_reveal(texts, _IDENTIFIER_HINT)
     for row in np.flatnonzero(may_be_plain | may_be_disguised):
         text = texts[row].as_py()
         plain = set(_identifiers(text))
@@ -116,7 +123,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Matches are taken from the left, per kind and without overlap. One that fails its test (parts up to 255, 14 to 19
     digits with Luhn's check, 10 to 15 digits) is dropped, not retried shorter. Deobfuscation only adds spans, and
     spans of different kinds may overlap. They are ordered by start, then as in `KINDS`. Null and empty texts have
-    none, repeated rows get the same, and the time for a text is linear in its length.
+    none, repeated rows get the same, and the time for a text is linear in its length. An empty table gives no rows.
     """
     return add_computed(documents, "spans array<struct<kind: string, start: int, end: int, disguised: boolean>>", _find)
 
