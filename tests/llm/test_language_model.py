@@ -3,15 +3,19 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import fold, frame, read_rows, split_words, with_clashes
+from thermowatch.llm import language_model
+from thermowatch.llm.arrays import mix, offsets_of, owners
 from thermowatch.llm.language_model import Training, score_documents, train_language_model
-from thermowatch.llm.maxent import SLOTS, Softmax, weights_shape
+from thermowatch.llm.maxent import FEATURES, SLOTS, Classes, Softmax, level_tables, weights_shape
 from thermowatch.llm.queries import language_model_scores
 
 
@@ -20,9 +24,74 @@ def scores(spark, corpus):
     return language_model_scores(spark, corpus).toArrow()
 
 
-def random_model() -> tuple[np.ndarray, np.ndarray]:
+def random_model() -> tuple[Classes, np.ndarray]:
+    """Slots of up to eight leaves, of which some are empty."""
     draw = np.random.default_rng(1)
-    return draw.uniform(1, 50, SLOTS), draw.normal(0, 0.5, weights_shape(6)).astype(np.float32)
+    depths = draw.integers(0, 4, SLOTS)
+    leaf_masses = draw.integers(0, 4, (2**depths).sum()).astype(np.float32)
+    leaf_masses[offsets_of(2**depths)[:-1]] += 1
+    classes = Classes.of(draw.uniform(1, 50, SLOTS), depths, leaf_masses)
+    return classes, draw.normal(0, 0.5, weights_shape(6)).astype(np.float32)
+
+
+def filled_leaves(classes: Classes) -> tuple[np.ndarray, np.ndarray]:
+    """A slot and a token for each leaf that has any mass."""
+    leaves = np.flatnonzero(classes.leaf_masses)
+    slots = owners(offsets_of(2**classes.depths))[leaves]
+    return slots, leaves - classes.first_leaves(slots)
+
+
+class PlainScorer:
+    """Scores token by token, with every class's mass counted anew from the training texts."""
+
+    def __init__(self, texts: list[str], weights: np.ndarray):
+        self.weights, tokens = weights.astype(float), [token for text in texts for token in self.tokens_of(text)]
+        self.counts = Counter(token for token, _ in tokens)
+        by_count = sorted(self.counts, key=lambda token: (-self.counts[token], token))
+        self.own = {token: rank for rank, token in enumerate(by_count[: SLOTS // 2])}
+        self.members = defaultdict(set)
+        for token, shape in tokens:
+            self.members[self.slot(token, shape)].add(token)
+        self.masses = [self.mass(self.members[slot]) + (slot >= len(self.own)) for slot in range(SLOTS)]
+
+    @staticmethod
+    def tokens_of(text: str) -> list[tuple[int, int]]:
+        return list(zip(*(values.tolist() for values in language_model._tokenize(pa.array([text]))[:2])))
+
+    def slot(self, token: int, shape: int) -> int:
+        return self.own.get(token, len(self.own) + shape % (SLOTS - len(self.own)))
+
+    def mass(self, tokens) -> int:
+        return sum(self.counts[token] + 1 for token in tokens)
+
+    def choice(self, level: int, histories: list[list[int]], node: int, prior: float, half: int) -> float:
+        for table, (history, distances) in zip(self.weights[level_tables(level)], product(histories, FEATURES)):
+            key = np.ones(1, np.uint64)
+            for distance in distances:
+                key = mix(key ^ np.uint64(([-1] * 3 + history)[-distance] % 2**64))
+            place, is_subtracted = divmod(int(key[0]), 2)
+            prior += table[(place ^ node) % len(table)] * (-1) ** is_subtracted
+        return 1 / (1 + math.exp(-prior if half else prior))
+
+    def chance(self, before: list[tuple], slot: int, token: int | None, depths: np.ndarray) -> float:
+        histories, chance = [[token for token, _ in before], [self.slot(*token) for token in before]], 1.0
+        for level in range(12):
+            start, width = slot >> level + 1 << level + 1, 2**level
+            first, second = (sum(self.masses[at : at + width]) for at in (start, start + width))
+            node = (SLOTS + slot) // (2 * width)
+            chance *= self.choice(11 - level, histories, node, math.log(second / first), slot >> level & 1)
+        if token not in self.counts:
+            return chance / self.masses[slot]
+        members, leaves = self.members[slot], 2 ** int(depths[slot])
+        chance *= self.mass(members) / self.masses[slot]
+        for level in reversed(range(depths[slot])):
+            halves = [[other for other in members if other >> level & 1 == half] for half in (0, 1)]
+            if all(halves):
+                prior = float(np.float16(math.log(self.mass(halves[1]) / self.mass(halves[0]))))
+                node = int((2 ** depths[:slot]).sum()) + (leaves + token % leaves) // 2 ** (level + 1)
+                chance *= self.choice(11 + depths[slot] - level, histories, node, prior, token >> level & 1)
+            members = halves[token >> level & 1]
+        return chance * (self.counts[token] + 1) / self.mass(members)
 
 
 def test_counts_and_the_unigram_score_match_plain_counting(corpus, scores):
@@ -47,21 +116,38 @@ def test_held_out_documents_are_likelier_than_under_the_unigram_model(scores):
     assert (held_out.score > held_out.base_score).mean() > 0.8
 
 
-def test_the_chances_of_all_next_slots_add_up_to_one():
-    texts = np.column_stack([np.full(SLOTS, 7), np.full(SLOTS, 900), np.arange(SLOTS)])
-    chances = 10 ** Softmax(*random_model()).log10_chances(texts.ravel(), np.arange(0, texts.size + 1, 3))
+def test_scores_equal_a_plain_scorer_whose_chances_of_all_tokens_add_up_to_one(spark, sample):
+    documents = read_rows(sample)
+    model = train_language_model(frame(spark, documents[:40]), Training(2, most_leaves=30_000, broadcast_tokens=0))
+    plain, depths = PlainScorer([row[1] for row in documents[:40]], model.weights), model.classes.depths
+    tests = [(doc_id, text[:600]) for doc_id, text, *_ in documents[37:43]] + [(-1, "")]
+    scores = {row.doc_id: row.score for row in score_documents(frame(spark, tests), model).collect()}
+    for doc_id, text in tests:
+        tokens = plain.tokens_of(text)
+        chances = [plain.chance(tokens[:at][-3:], plain.slot(*token), token[0], depths) for at, token in enumerate(tokens)]
+        assert scores[doc_id] == pytest.approx(sum(map(math.log10, chances)), rel=1e-5)
+    outcomes = [(slot, token) for slot in range(SLOTS) for token in [*plain.members[slot], *[None] * (slot >= 2048)]]
+    before = plain.tokens_of(documents[0][1])[:3]
+    assert len(outcomes) > 2 * SLOTS
+    assert sum(plain.chance(before, *outcome, depths) for outcome in outcomes) == pytest.approx(1)
+
+
+def test_the_chances_of_all_next_leaves_add_up_to_one():
+    classes, weights = random_model()
+    slots, tokens = (np.insert(last[:, None], 0, [[7], [900]], axis=1).ravel() for last in filled_leaves(classes))
+    chances = 10 ** Softmax(classes, weights).log10_chances(slots, tokens, np.arange(0, len(slots) + 1, 3)).sum(axis=0)
     assert chances[2::3].sum() == pytest.approx(1, abs=1e-5)
     assert np.ptp(chances[::3]) < 1e-9
 
 
-def test_observed_less_expected_counts_are_the_gradient():
-    masses, weights = random_model()
-    slots, offsets = np.random.default_rng(2).integers(0, SLOTS, 300), np.array([0, 100, 300])
-    counts = np.zeros((2, weights.size), np.float32)
-    Softmax(masses, weights).add_counts(slots, offsets, counts)
-    gradient = (counts[0] - counts[1]).reshape(weights.shape)
-    lower, upper = (Softmax(masses, weights + step * gradient).log10_chances(slots, offsets) for step in (-1e-3, 1e-3))
-    assert (upper - lower).sum() * math.log(10) / 2e-3 == pytest.approx((gradient**2).sum(), rel=1e-3)
+def test_the_difference_of_the_two_halves_errors_is_the_gradient():
+    classes, weights = random_model()
+    slots, tokens = np.random.default_rng(2).choice(np.column_stack(filled_leaves(classes)), 300).T.copy()
+    text, errors = (slots, tokens, np.array([0, 100, 300])), np.zeros((*weights.shape, 2), np.float32)
+    Softmax(classes, weights).add_errors(*text, errors)
+    gradient = errors[..., 1] - errors[..., 0]
+    lower, upper = (Softmax(classes, weights + step * gradient).log10_chances(*text) for step in (-1e-4, 1e-4))
+    assert (upper - lower).sum() * math.log(10) / 2e-4 == pytest.approx((gradient**2).sum(), rel=1e-3)
 
 
 def test_skip_features_learn_across_a_gap_and_joined_counts_change_no_score(spark):
@@ -81,11 +167,14 @@ def test_skip_features_learn_across_a_gap_and_joined_counts_change_no_score(spar
     assert fitting > unfitting + 0.5
 
 
-def test_rare_words_with_the_same_first_and_last_letters_are_different_contexts(spark):
+@pytest.mark.parametrize("form", ["{rare} {common}", "{common} {rare}"], ids=["as contexts", "as predictions"])
+def test_rare_words_with_the_same_first_and_last_letters_are_told_apart(spark, form):
     commoner = [" ".join(f"w{number}" for number in range(SLOTS))] * 41
-    texts = commoner + ["walking w1", "working w2"] * 40
+    pairs = [("walking", "w1"), ("walking", "w2"), ("working", "w2"), ("working", "w1")]
+    phrases = [form.format(rare=rare, common=common) for rare, common in pairs]
+    texts = commoner + phrases[::2] * 40
     model = train_language_model(frame(spark, list(enumerate(texts))))
-    tests = frame(spark, list(enumerate(["walking w1", "walking w2", "working w2", "working w1"])))
+    tests = frame(spark, list(enumerate(phrases)))
     scores = [row.score for row in score_documents(tests, model).orderBy("doc_id").collect()]
     assert scores[0] > scores[1] + 0.3 and scores[2] > scores[3] + 0.3
 

@@ -3,8 +3,9 @@
 Tokens are the runs of characters other than ASCII white space, with A to Z in lower case, and one end token per text.
 They are told apart by a 64-bit hash, by which every token enters the features of those that follow it. To be predicted,
 each of the most frequent has a slot of `maxent` to itself. The others share slots by their first and last letters, and
-divide a slot's probability in proportion to their count plus one, with one more count set aside for any token that
-training never saw.
+are predicted from their context within the slot too, through as many further classes as the vocabulary asks for. Every
+token weighs its count plus one. A shared slot sets one more count aside for all tokens that training never saw, and
+tokens whose hashes lead to the same leaf divide it by their counts.
 
 The counts of all tokens are kept as a table, which grows with the corpus. A fixed number of the most frequent are
 broadcast, and the rest are joined, so that no common word makes a join skewed.
@@ -20,23 +21,24 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thermowatch.llm.arrays import lists, mix, offsets_of, row_sums
+from thermowatch.llm.arrays import lists, mix, offsets_of, row_sums, structs
 from thermowatch.llm.batches import PerWorker, add_computed, flat_map, small_batches
 from thermowatch.llm.columns import whole_text
-from thermowatch.llm.maxent import SLOTS, Softmax, gradient_step, take_step, weights_shape
+from thermowatch.llm.maxent import SLOTS, Classes, Softmax, gradient_step, slot_depths, take_step, weights_shape
 from thermowatch.llm.words import Words
 from thermowatch.sources.scratch import materialize
 
 _END_TOKEN = 0
 _OWN_SLOTS = SLOTS // 2
 _BLOCK_WEIGHTS = 2**11
-# A task's sums are as large as the model, so small partitions are put together until a task has this many tokens.
-_TOKENS_PER_TASK = 5_000_000
-# Sums are kept in single precision, so a task passes them on before they can count many more than this.
-_TOKENS_PER_SUM = 2**23
+_LEAST_TABLE_BITS = 8
+# A task's sums can be as large as the model, so it reads at least the first number of tokens. They are kept in single
+# precision, so it passes them on after about the second.
+_TOKENS_PER_TASK = 2**21
+_TOKENS_PER_SUM = 2**24
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,12 @@ class Training:
 
     # The documents are dealt into this many shares, each of which gives one gradient update. All are used once.
     updates: int = 4
-    rate: float = 0.4
-    damping: float = 4.0
-    # Each feature has 2 ** table_bits rows of weights per level. At 15 the weights take 25 MB.
-    table_bits: int = 15
+    rate: float = 0.28
+    damping: float = 1.5
+    # The table of weights of each feature and level grows with the corpus, up to 2 ** table_bits. At 16 all take 17 MB.
+    table_bits: int = 16
+    # The tree of classes grows with the vocabulary, up to so many leaves, which are broadcast at 6 bytes each.
+    most_leaves: int = 2**22
     # The counts of at most this many tokens are broadcast, at 18 bytes each. It changes no score.
     broadcast_tokens: int = 2**19
 
@@ -63,7 +67,7 @@ class LanguageModel:
     distinct_tokens: int
     # The `token` and `count` of the most frequent, in that order.
     frequent: pa.Table
-    masses: np.ndarray
+    classes: Classes
     weights: np.ndarray
 
 
@@ -80,30 +84,38 @@ def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class _Predictor:
     """The broadcast part of a model."""
 
-    def __init__(self, frequent: pa.Table, masses: np.ndarray, weights: np.ndarray):
+    def __init__(self, frequent: pa.Table, classes: dict[str, np.ndarray], weights: np.ndarray):
         self._ranks = pd.Index(frequent["token"].to_numpy())
         self._counts = np.append(frequent["count"].to_numpy(), 0)
         self._own_slots = min(len(frequent), _OWN_SLOTS)
-        self._log_masses = np.log10(masses)
-        self._softmax = Softmax(masses, weights)
+        self._classes = Classes(**classes)
+        self._softmax = Softmax(self._classes, weights)
 
     def _slots(self, ranks: np.ndarray, shapes: np.ndarray) -> np.ndarray:
         shared = self._own_slots + shapes % (SLOTS - self._own_slots)
         return np.where((ranks >= 0) & (ranks < self._own_slots), ranks, shared)
 
-    def add_counts(self, texts: pa.Array, counts: np.ndarray) -> int:
+    def add_errors(self, texts: pa.Array, errors: np.ndarray) -> int:
         tokens, shapes, offsets = _tokenize(texts)
-        self._softmax.add_counts(self._slots(self._ranks.get_indexer(tokens), shapes), offsets, counts, tokens)
+        self._softmax.add_errors(self._slots(self._ranks.get_indexer(tokens), shapes), tokens, offsets, errors)
         return len(tokens)
 
     def score(self, texts: pa.Array) -> list:
-        """Each text's sums, in which the `rare` tokens, whose counts are not at hand, still count as never seen."""
+        """Each text's sums, in which the `rare` tokens, whose counts are not at hand, still count as never seen.
+
+        Each of those comes with the `gain` per count that it is due if it was seen.
+        """
         tokens, shapes, offsets = _tokenize(texts)
         ranks = self._ranks.get_indexer(tokens)
-        slots, n_rare = self._slots(ranks, shapes), row_sums(ranks < 0, offsets)
-        per_count = self._softmax.log10_chances(slots, offsets, tokens) - self._log_masses[slots]
-        sums = [row_sums(terms, offsets) for terms in (np.log10(self._counts[ranks] + 1.0), per_count)]
-        return [np.diff(offsets), np.diff(offsets) - n_rare, *sums, lists(tokens[ranks < 0], offsets_of(n_rare))]
+        slots, is_rare = self._slots(ranks, shapes), ranks < 0
+        of_slot, of_leaf = self._softmax.log10_chances(slots, tokens, offsets)
+        mass, leaves = self._classes.slot_masses[slots], self._classes.leaves(slots, tokens)
+        seen_mass, leaf_mass = mass - (slots >= self._own_slots), self._classes.leaf_masses[leaves]
+        gains = of_leaf + np.log10(np.maximum(seen_mass, 1) / np.maximum(leaf_mass, 1))
+        terms = np.log10(self._counts[ranks] + 1.0), of_slot - np.log10(mass) + np.where(is_rare, 0, gains)
+        n_rare, rare = row_sums(is_rare, offsets), structs(token=tokens[is_rare], gain=gains[is_rare])
+        sums = [row_sums(term, offsets) for term in terms]
+        return [np.diff(offsets), np.diff(offsets) - n_rare, *sums, lists(rare, offsets_of(n_rare))]
 
 
 def _count_tokens(texts: pa.Array) -> list:
@@ -129,63 +141,94 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return above_floor.sort_by([("count", "descending"), ("token", "ascending")])
 
 
-def _gradient_steps(texts: DataFrame, predictor: PerWorker[_Predictor], training: Training) -> DataFrame:
-    """The `step` for each `block` of weights. Tasks sum over their texts, and each block's sums meet in one task."""
-    size = math.prod(weights_shape(training.table_bits))
+def _measure_classes(counts: DataFrame, own: pa.Table, most_leaves: int) -> Classes:
+    """The classes of the tokens that have their `own` slot and of all others. One row per leaf comes to the driver."""
+    spark, mass = counts.sparkSession, F.sum(F.col("count") + 1)
+    others = counts.join(F.broadcast(spark.createDataFrame(own.select(["token"]))), "token", "left_anti")
+    slot = len(own) + F.col("shape") % (SLOTS - len(own))
+
+    def tally(rows: DataFrame, place: Column, size: int, *totals: Column) -> list[np.ndarray]:
+        places, *columns = map(np.asarray, rows.groupBy(place.cast("int")).agg(*totals).toArrow())
+        dense = [np.zeros(size, column.dtype) for column in columns]
+        for values, column in zip(dense, columns):
+            values[places] = column
+        dense[0][: len(own)] = own["count"].to_numpy() + 1
+        return dense
+
+    seen_masses, distinct = tally(others, slot, SLOTS, mass, F.count("*"))
+    depths = slot_depths(distinct, most_leaves)
+    layout = pa.table({"slot": np.arange(SLOTS), "first": offsets_of(2**depths)[:-1], "mask": 2**depths - 1})
+    placed = others.join(F.broadcast(spark.createDataFrame(layout)), slot == F.col("slot"))
+    leaf = F.col("first") + F.col("token").bitwiseAND(F.col("mask"))
+    (leaf_masses,) = tally(placed, leaf, (2**depths).sum(), mass.cast("float"))
+    return Classes.of(seen_masses + 1.0 * (np.arange(SLOTS) >= len(own)), depths, leaf_masses)
+
+
+def _halved(values: np.ndarray) -> bytes:
+    """Single-precision numbers rounded to their upper halves, which keep the whole range and two to three digits."""
+    return ((values.view("<u4") + 0x8000) >> 16).astype("<u2").tobytes()
+
+
+def _gradient_steps(texts: DataFrame, predictor: PerWorker[_Predictor], shape: tuple, training: Training) -> DataFrame:
+    """The `step` for each `block` of weights. Tasks send the sums of the weights that they touched, block by block."""
 
     def sum_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = small_batches(batches)
         for batch in pending:
-            counts = np.zeros((2, size), np.float32)
-            tokens = predictor.get().add_counts(batch["text"], counts)
+            errors = np.zeros((*shape, 2), np.float32)
+            tokens = predictor.get().add_errors(batch["text"], errors)
             while tokens < _TOKENS_PER_SUM and (batch := next(pending, None)) is not None:
-                tokens += predictor.get().add_counts(batch["text"], counts)
-            for starts in np.array_split(np.arange(0, size, _BLOCK_WEIGHTS), 16):
-                sums = pa.array([counts[:, start : start + _BLOCK_WEIGHTS].tobytes() for start in starts], pa.binary())
-                yield pa.record_batch({"block": starts, "sums": sums})
+                tokens += predictor.get().add_errors(batch["text"], errors)
+            rows = []
+            for block, (first, second) in enumerate(errors.reshape(-1, _BLOCK_WEIGHTS, 2).transpose(0, 2, 1)):
+                touched = first + second > 0
+                sums = np.stack([second - first, second + first]).compress(touched, axis=1)
+                rows.append((block, np.packbits(touched).tobytes(), _halved(sums)))
+            yield pa.record_batch(list(map(list, zip(*rows))), names=["block", "touched", "sums"])
 
     def sum_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(np.float64)
+        totals = defaultdict(lambda: np.zeros((2, _BLOCK_WEIGHTS)))
         for batch in batches:
-            for block, sums in zip(batch["block"].to_pylist(), batch["sums"]):
-                totals[block] += np.frombuffer(sums.as_buffer(), np.float32).reshape(2, -1)
-        steps = [gradient_step(counts, training.rate, training.damping).tobytes() for counts in totals.values()]
-        yield pa.record_batch({"block": pa.array(list(totals), pa.int64()), "step": pa.array(steps, pa.binary())})
-
-    by_task = texts.mapInArrow(sum_texts, "block long, sums binary")
+            for block, touched, sums in zip(batch["block"].to_pylist(), batch["touched"], batch["sums"]):
+                places = np.flatnonzero(np.unpackbits(np.frombuffer(touched.as_buffer(), np.uint8)))
+                values = (np.frombuffer(sums.as_buffer(), "<u2").astype("<u4") << 16).view("<f4")
+                for total, part in zip(totals[block], values.reshape(2, -1)):
+                    total[places] += part
+        steps = (gradient_step(*sums, training.rate, training.damping) for sums in totals.values())
+        packed = pa.array([step.astype(np.float16).tobytes() for step in steps], pa.binary())
+        yield pa.record_batch({"block": pa.array(list(totals), pa.int64()), "step": packed})
+
+    by_task = texts.mapInArrow(sum_texts, "block long, touched binary, sums binary")
     return by_task.repartition("block").mapInArrow(sum_tasks, "block long, step binary")
 
 
 def train_language_model(documents: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count the tokens of all documents, then learn the weights in one pass over all of them.
 
-    A null or empty text is just an end token, and repeated rows count each time. Without documents, every slot is
-    equally likely. The model's table of counts lasts as long as the Spark application.
+    A null or empty text is just an end token, a very long one is learned from whole, and repeated rows count each time.
+    Without documents, every slot is equally likely. The model's table of counts lasts as long as the Spark application.
     """
     spark = documents.sparkSession
     texts = documents.select(whole_text().alias("text"))
     by_token = flat_map(texts, "token long, shape short, count long", _count_tokens).groupBy("token")
     counts = materialize(by_token.agg(F.min("shape").alias("shape"), F.sum("count").alias("count")))
+    tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     frequent = _most_frequent(counts, training.broadcast_tokens)
-    shapes = counts.groupBy("shape").agg(F.sum("count"), F.count("*")).toArrow()
-    shape, tokens, distinct = (column.to_numpy() for column in shapes.columns)
-
-    own = frequent.slice(0, _OWN_SLOTS)
-    own_masses, shared_slots = own["count"].to_numpy() + 1.0, SLOTS - len(own)
-    shared_masses = 1.0 + np.bincount(shape % shared_slots, tokens + distinct, shared_slots)
-    shared_masses -= np.bincount(own["shape"].to_numpy() % shared_slots, own_masses, shared_slots)
-    masses = np.concatenate([own_masses, shared_masses])
+    own = frequent.take(np.arange(min(len(frequent), _OWN_SLOTS)))
+    classes = _measure_classes(counts, own, training.most_leaves)
 
-    weights = np.zeros(weights_shape(training.table_bits), np.float16)
-    tasks = math.ceil(tokens.sum() / training.updates / _TOKENS_PER_TASK) or 1
+    table_bits = max(min((4 * tokens).bit_length(), training.table_bits), _LEAST_TABLE_BITS)
+    weights, per_update = np.zeros(weights_shape(table_bits), np.float16), tokens // training.updates
+    busy_cores = min(per_update // _TOKENS_PER_TASK, spark.sparkContext.defaultParallelism)
+    tasks = max(busy_cores, per_update // _TOKENS_PER_SUM + 1)
     for share in range(training.updates):
         in_share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(training.updates)) == share
-        predictor = PerWorker(spark, _Predictor, own, masses, weights)
+        predictor = PerWorker(spark, _Predictor, own, vars(classes) | {"leaf_masses": None}, weights)
         batch = documents.where(in_share).select(whole_text().alias("text")).coalesce(tasks)
-        for start, step in _gradient_steps(batch, predictor, training).collect():
-            take_step(weights.reshape(-1)[start : start + _BLOCK_WEIGHTS], np.frombuffer(step, np.float32))
+        for block, step in _gradient_steps(batch, predictor, weights.shape, training).collect():
+            take_step(weights.reshape(-1, _BLOCK_WEIGHTS)[block], np.frombuffer(step, np.float16))
         predictor.release()
-    return LanguageModel(counts.drop("shape"), int(tokens.sum()), int(distinct.sum()), frequent, masses, weights)
+    return LanguageModel(counts.drop("shape"), tokens, distinct, frequent, classes, weights)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -193,20 +236,23 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     `n_known` counts the tokens that training saw. `score` is the model's log10 probability of the text, and
     `base_score` that of a unigram model with one added to each count. A null or empty text is just an end token. Every
-    row is scored on its own, whether its id is null, shared or repeated.
+    row is scored on its own, whole however long it is, and whether its id is null, shared or repeated. An empty table
+    gives no rows.
     """
-    predictor = PerWorker(documents.sparkSession, _Predictor, model.frequent, model.masses, model.weights)
+    predictor = PerWorker(documents.sparkSession, _Predictor, model.frequent, vars(model.classes), model.weights)
     sums = add_computed(
         documents.select("doc_id", "text"),
-        "n_tokens long, n_frequent long, log_counts double, per_count double, rare array<long>",
+        "n_tokens long, n_frequent long, log_counts double, per_count double, "
+        "rare array<struct<token: long, gain: double>>",
         lambda texts: predictor.get().score(texts),
     )
     sums = materialize(sums.drop("text").withColumn("row", F.monotonically_increasing_id()))
     rare = (
-        sums.select("row", F.explode("rare").alias("token"))
+        sums.select("row", F.inline("rare"))
         .join(model.counts, "token")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
+        .agg(F.count("*"), F.sum(F.log10(F.col("count") + 1)), F.sum("gain"))
+        .toDF("row", "n_rare", "rare_log_counts", "rare_gains")
     )
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
     log_total = math.log10(model.train_tokens + model.distinct_tokens + 1)
@@ -215,5 +261,5 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         "n_tokens",
         (F.col("n_frequent") + F.zeroifnull("n_rare")).alias("n_known"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("per_count")).alias("score"),
+        (log_counts + F.col("per_count") + F.zeroifnull("rare_gains")).alias("score"),
     )

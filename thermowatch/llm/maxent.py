@@ -1,31 +1,85 @@
 """The arithmetic of a hashed maximum-entropy language model with a class-factored softmax.
 
-The model predicts one of `SLOTS` slots, as three choices among `BRANCHES`: the class, the subclass within it, and the
-slot within that. So a token costs 48 outputs and not 4,096. Each choice is a softmax whose logits are the log frequency
-of each branch, plus one weight for each feature of the context. Its place is found by hashing the feature with
-the choices made so far, which fixes the model's size whatever the corpus.
+Classes are nested in halves, so a token is a path of choices between two classes, and costs the logarithm of the
+vocabulary. Each choice is a softmax over the two. Its logit is the log ratio of their masses, plus one weight for each
+feature of the context. That weight's place is found by hashing the feature with the class that is being divided.
+
+The first `SLOT_BITS` choices lead to a slot. A slot that several tokens share is divided further by the bits of their
+hashes, to a depth that follows from how many they are. A class with an empty half involves no choice.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
-from thermowatch.llm.arrays import mix
+from thermowatch.llm.arrays import mix, offsets_of
+
+SLOT_BITS = 12
+SLOTS = 2**SLOT_BITS
+# The tokens that each feature looks at, by their distance: the bigram, two skip-grams and the trigram. On the way to a
+# slot each is hashed twice: from the tokens themselves, and from their slots, which still speak for a rare token.
+FEATURES = ((1,), (2,), (3,), (1, 2))
+# Below the slots, where a class is seldom seen twice in a wider context, only the first so many are used.
+_LOWER_FEATURES = 2
+
+# A slot gets up to 2 ** this many leaves per token, so that few tokens share one.
+_SPARE_BITS = 8
+_LOWER_LEVELS = 16
+_TOKENS_AT_ONCE = 2**15
+_MAX_WEIGHT = 6.0
+_BEFORE_START = -1
 
-BRANCHES = 16
-LEVELS = 3
-SLOTS = BRANCHES**LEVELS
-# The tokens that each feature looks at, by their distance: the bigram, the trigram and two skip-grams. Each is hashed
-# twice: from the tokens themselves, and from their slots, which still speak for a token that was seldom seen.
-FEATURES = ((1,), (1, 2), (2,), (3,))
 
-_TOKENS_AT_ONCE = 2**17
-_MAX_WEIGHT = 8.0
-_BEFORE_START = -1
+def level_tables(level: int) -> slice:
+    """The tables of weights that a level uses, one per feature. The levels below the slots use theirs in turn."""
+    if level < SLOT_BITS:
+        return slice(2 * len(FEATURES) * level, 2 * len(FEATURES) * (level + 1))
+    first = 2 * len(FEATURES) * SLOT_BITS + level % _LOWER_LEVELS * _LOWER_FEATURES
+    return slice(first, first + _LOWER_FEATURES)
+
+
+def weights_shape(table_bits: int) -> tuple[int, int]:
+    return 2 * len(FEATURES) * SLOT_BITS + _LOWER_FEATURES * _LOWER_LEVELS, 2**table_bits
+
+
+def slot_depths(distinct_tokens: np.ndarray, most_leaves: int) -> np.ndarray:
+    """How many levels each slot gets below it. The fullest slots are the last to give up any."""
+    depths = np.ceil(np.log2(np.maximum(distinct_tokens, 1))).astype(np.int64) + _SPARE_BITS * (distinct_tokens > 1)
+    while depths.any() and (2**depths).sum() > most_leaves:
+        depths = np.maximum(depths - 1, 0)
+    return depths
+
+
+def _log_ratios(masses: np.ndarray) -> np.ndarray:
+    """For the classes above these leaves, in heap order, the log of the second half's mass over the first's."""
+    ratios = np.zeros(len(masses), np.float32)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        while len(masses) > 1:
+            ratios[len(masses) // 2 : len(masses)] = np.log(masses[1::2] / masses[::2])
+            masses = masses[::2] + masses[1::2]
+    return ratios
 
 
-def weights_shape(table_bits: int) -> tuple[int, ...]:
-    return LEVELS, 2 * len(FEATURES), BRANCHES, 2**table_bits
+@dataclass(frozen=True)
+class Classes:
+    """The tree of classes. The leaves of all slots are numbered in a row, and so are the classes above them."""
+
+    slot_masses: np.ndarray
+    depths: np.ndarray
+    leaf_masses: np.ndarray
+    leaf_priors: np.ndarray
+
+    @classmethod
+    def of(cls, slot_masses: np.ndarray, depths: np.ndarray, leaf_masses: np.ndarray) -> "Classes":
+        priors = np.concatenate(list(map(_log_ratios, np.split(leaf_masses, offsets_of(2**depths)[1:-1]))))
+        return cls(slot_masses, depths, leaf_masses, priors.astype(np.float16))
+
+    def first_leaves(self, slots: np.ndarray) -> np.ndarray:
+        return offsets_of(2**self.depths)[slots]
+
+    def leaves(self, slots: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        return self.first_leaves(slots) + (tokens & (2**self.depths - 1)[slots])
 
 
 def _contexts(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -39,61 +93,72 @@ def _contexts(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return contexts.view(np.int64)
 
 
+def _for_both_halves(logits: np.ndarray) -> np.ndarray:
+    """Each number as it speaks for a class's first half, and beside that for its second."""
+    return np.stack([-logits, logits], axis=-1).reshape(*logits.shape[:-1], -1)
+
+
 class Softmax:
-    """The distribution of the next slot, given the `masses` of the slots and the `weights`.
+    """The distribution of the next token's leaf, given the classes and the weights.
 
-    Work goes branch by branch: the weights of one branch and feature fit the processor's cache, and all do not.
+    Work goes level by level: the weights of one level and feature fit the processor's cache, and all do not.
     """
 
-    def __init__(self, masses: np.ndarray, weights: np.ndarray):
-        self._weights = weights.astype(np.float32)
-        branches = (masses.reshape(BRANCHES**level, BRANCHES, -1).sum(axis=2).T for level in range(LEVELS))
-        self._priors = [np.log(mass / mass.sum(axis=0)).astype(np.float32, order="C") for mass in branches]
-
-    def _choices(self, slots: np.ndarray, offsets: np.ndarray, tokens: np.ndarray | None) -> Iterator[tuple]:
-        """For each level and block of tokens: the features' places, the branches taken, and all branches' chances."""
-        contexts = np.vstack([_contexts(slots, offsets), _contexts(slots if tokens is None else tokens, offsets)])
-        for level, (priors, tables) in enumerate(zip(self._priors, self._weights)):
-            paths = slots // BRANCHES ** (LEVELS - 1 - level)
-            for start in range(0, len(slots), _TOKENS_AT_ONCE):
-                block = slice(start, start + _TOKENS_AT_ONCE)
-                nodes = paths[block] // BRANCHES
-                places = (contexts[:, block] + nodes) & (tables.shape[2] - 1)
-                chances = np.empty((BRANCHES, len(nodes)), np.float32)
-                for branch, logits in enumerate(chances):
-                    priors[branch].take(nodes, out=logits, mode="wrap")
-                    for table, feature_places in zip(tables, places):
-                        logits += table[branch].take(feature_places, mode="wrap")
-                    np.exp(logits, out=logits)
-                chances *= 1 / chances.sum(axis=0)
-                yield level, block, places, paths[block] - nodes * BRANCHES, chances
-
-    def log10_chances(self, slots: np.ndarray, offsets: np.ndarray, tokens: np.ndarray | None = None) -> np.ndarray:
-        """Of each slot, given the `tokens` before it in its text, by default the slots. `offsets` delimits the texts."""
-        product = np.ones(len(slots))
-        for _, block, _, taken, chances in self._choices(slots, offsets, tokens):
-            product[block] *= chances.take(taken * len(taken) + np.arange(len(taken)))
-        return np.log10(product)
-
-    def add_counts(
-        self, slots: np.ndarray, offsets: np.ndarray, counts: np.ndarray, tokens: np.ndarray | None = None
-    ) -> None:
-        """Add to `counts[0]` how often each weight's branch was taken, and to `counts[1]` how often it was expected.
-
-        Their difference is the gradient of the log-likelihood.
+    def __init__(self, classes: Classes, weights: np.ndarray):
+        self._classes, self._tables = classes, [_for_both_halves(table.astype(np.float32)) for table in weights]
+        self._slot_priors, self._mask = _for_both_halves(_log_ratios(classes.slot_masses)), 2 * weights.shape[1] - 1
+
+    def _paths(self, slots: np.ndarray, tokens: np.ndarray, contexts: np.ndarray) -> Iterator[tuple]:
+        """For each level: the tokens that choose there, their contexts, the halves that they take, and their priors."""
+        for level in range(SLOT_BITS):
+            halves = (SLOTS + slots) >> (SLOT_BITS - 1 - level)
+            yield slice(None), contexts, halves & self._mask, self._slot_priors.take(halves, mode="wrap")
+        # With the deepest first, the tokens that have a level left are always the first few.
+        rows = np.argsort(-self._classes.depths[slots].astype(np.int8), kind="stable")
+        depths, first = self._classes.depths[slots[rows]], self._classes.first_leaves(slots[rows])
+        ends = 1 << depths | tokens[rows] & ((1 << depths) - 1)
+        for level in range(depths[0]):
+            deeper = slice(np.count_nonzero(depths > level))
+            halves = ends[deeper] >> (depths[deeper] - (level + 1))
+            priors = self._classes.leaf_priors.take(first[deeper] + (halves >> 1)).astype(np.float32)
+            real = np.flatnonzero(np.isfinite(priors))
+            halves = (2 * first[real] + halves[real]) & self._mask
+            signed = priors[real] * (2 * (halves & 1).astype(np.float32) - 1)
+            yield rows[real], contexts[:_LOWER_FEATURES].take(rows[real], axis=1), halves, signed
+
+    def _choices(self, slots: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """For each block of tokens and level: who chooses, their contexts, the halves taken and the odds of those."""
+        hashes = np.vstack([_contexts(tokens, offsets), _contexts(slots, offsets)])
+        for start in range(0, len(slots), _TOKENS_AT_ONCE):
+            block = slice(start, start + _TOKENS_AT_ONCE)
+            paths = self._paths(slots[block], tokens[block], hashes[:, block] & self._mask)
+            for level, (rows, contexts, halves, logits) in enumerate(paths):
+                for table, context in zip(self._tables[level_tables(level)], contexts):
+                    logits += table.take(context ^ halves, mode="wrap")
+                yield level, block, rows, contexts, halves, np.exp(logits, out=logits)
+
+    def log10_chances(self, slots: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Of each token's slot, and of its leaf within that, given the tokens before it. `offsets` delimits texts."""
+        chances = np.ones((2, len(slots)))
+        for level, block, rows, _, _, odds in self._choices(slots, tokens, offsets):
+            chances[int(level >= SLOT_BITS), block][rows] *= odds / (1 + odds)
+        return np.log10(chances)
+
+    def add_errors(self, slots: np.ndarray, tokens: np.ndarray, offsets: np.ndarray, errors: np.ndarray) -> None:
+        """Add up how far the chance of each half taken fell short of one, under the weights that had a say.
+
+        That is in `errors[table, place, 1]` if the weight was added, and in `errors[table, place, 0]` if it was
+        subtracted. The difference is the gradient of the log-likelihood.
         """
-        observed, expected = counts.reshape(2, *self._weights.shape)
-        for level, _, places, taken, chances in self._choices(slots, offsets, tokens):
-            for seen, due, feature_places in zip(observed[level], expected[level], places):
-                np.add.at(seen.reshape(-1), taken * seen.shape[1] + feature_places, np.float32(1))
-                for branch in range(BRANCHES):
-                    np.add.at(due[branch], feature_places, chances[branch])
-
-
-def gradient_step(counts: np.ndarray, rate: float, damping: float) -> np.ndarray:
-    """The gradient, divided by a bound on the curvature. `damping` holds back weights that few tokens speak for."""
-    observed, expected = counts
-    return (rate * (observed - expected) / ((observed + expected) / 2 + damping)).astype(np.float32)
+        for level, _, _, contexts, halves, odds in self._choices(slots, tokens, offsets):
+            shortfall = 1 / (1 + odds)
+            for sums, context in zip(errors[level_tables(level)], contexts):
+                np.add.at(sums.reshape(-1), context ^ halves, shortfall)
+
+
+def gradient_step(gradient: np.ndarray, errors: np.ndarray, rate: float, damping: float) -> np.ndarray:
+    """The gradient over its curvature, which is half the errors. `damping` holds back weights that few tokens move."""
+    return rate * gradient / (errors / 2 + damping)
 
 
 def take_step(weights: np.ndarray, step: np.ndarray) -> None:
