@@ -1,4 +1,5 @@
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from tests.awkward import awkward_tables
 from tests.tables import write_tables
 from thermowatch.operators import joins
 from thermowatch.session import get_session
+from thermowatch.streaming.job import Endpoint, StreamJob
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,17 @@ def nothing_fits_a_broadcast(spark, monkeypatch):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def job(spark, tmp_path) -> Iterator[StreamJob]:
+    """A live job with two partitions of state, since each opens a store of its own at every start."""
+    (tmp_path / "topic").mkdir()
+    source = Endpoint.folder(str(tmp_path / "topic"), maxFilesPerTrigger="1")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2")
+    yield StreamJob(spark, source, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:

@@ -8,7 +8,7 @@ import pytest
 from tests.tables import MIDNIGHT, csv_text, payload
 from thermowatch import cli
 
-JOBS = [*cli.STREAM_JOBS, *cli.FOLDER_JOBS, *cli.TABLE_JOBS]
+JOBS = [*cli.STREAM_JOBS, *cli.UPKEEP_JOBS, *cli.FOLDER_JOBS, *cli.TABLE_JOBS]
 
 
 def test_every_job_has_help(capsys):

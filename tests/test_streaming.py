@@ -2,39 +2,39 @@
 
 import json
 import math
-import os
 import threading
 import time
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 from statistics import fmean
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.awkward import awkward_tables
 from tests.compare import assert_same_rows
-from tests.tables import DAY, MIDNIGHT, arrow_table, iso, payload, write_tables
+from tests.tables import MIDNIGHT, arrow_table, iso, payload, write_tables
+from tests.topics import (
+    ACCEPTED,
+    CLOSING_NOTICE,
+    MESSAGES,
+    TABLES,
+    WINDOWS,
+    cold_messages,
+    deliver,
+    repeat_last_batch,
+    replay,
+)
 from thermowatch.operators.alerts import ALERT
 from thermowatch.settings import DEFAULTS, PROFILE_SETTINGS
 from thermowatch.sources.tables import read_table
-from thermowatch.streaming import alerts, causes, episodes, feed, live_table, silence, tables
+from thermowatch.streaming import alerts, causes, episodes, feed, intake, live_table, silence, tables
 from thermowatch.streaming.job import Endpoint, StreamJob, messages_from_kafka
 
-TABLES = awkward_tables()
-MESSAGES = sorted(TABLES["sensor_messages"], key=lambda row: (row[1], -row[0]))
 READINGS = sorted(TABLES["readings"], key=lambda row: (row[3], -row[0]))
-CLOSING_NOTICE = (-1, MIDNIGHT + 100 * DAY, None, b"disconnected")
-ACCEPTED = [(row[0], row[1], parsed) for row in MESSAGES if (parsed := brute_force.parse(row[3])).outcome == "accepted"]
-WINDOWS = brute_force.windows_of(
-    ((p.device_id, p.t, p.temperature, published) for _, published, p in ACCEPTED), grace=0
-)
 MEASURED = [
     (key, device, math.floor(t), arrival, value)
     for key, device, t, arrival, value, _ in READINGS
@@ -43,49 +43,12 @@ MEASURED = [
 PLAUSIBLE = [row for row in MEASURED if -55 <= row[4] <= 125]
 
 
-@pytest.fixture
-def job(spark, tmp_path) -> Iterator[StreamJob]:
-    """A job with two partitions of state, since each opens a store of its own at every start."""
-    (tmp_path / "topic").mkdir()
-    source = Endpoint.folder(str(tmp_path / "topic"), maxFilesPerTrigger="1")
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "2")
-    yield StreamJob(spark, source, str(tmp_path / "output"), str(tmp_path / "checkpoint"))
-    spark.conf.set("spark.sql.shuffle.partitions", partitions)
-
-
 @pytest.fixture(params=[2, 3])
 def frequent_merges(request, monkeypatch):
     """Have live tables merge their recent rows within a test's few batches, and end with and without some left."""
     monkeypatch.setattr(live_table, "BATCHES_PER_MERGE", request.param)
 
 
-def deliver(job: StreamJob, table: str, rows: list[tuple]) -> None:
-    topic = Path(job.source.options["path"])
-    number = len(list(topic.iterdir()))
-    draft = topic / f".{number}"
-    pq.write_table(arrow_table(table, rows), draft)
-    os.utime(draft, (MIDNIGHT + number, MIDNIGHT + number))
-    draft.rename(topic / f"{number}.parquet")
-
-
-def replay(job: StreamJob, table: str, rows: list[tuple], run) -> None:
-    """Deliver the rows as four batches, and restart the job after the second."""
-    for index, (start, end) in enumerate(pairwise(len(rows) * share // 100 for share in (0, 20, 45, 70, 100))):
-        deliver(job, table, rows[start:end])
-        if index % 2:
-            run(job)
-
-
-def repeat_last_batch(job: StreamJob, run) -> None:
-    """Act as if the job had been killed after writing its last batch but before recording that."""
-    for commits in Path(job.checkpoint).glob("*/commits"):
-        last = max(int(path.name) for path in commits.glob("[0-9]*"))
-        for name in (f"{last}", f".{last}.crc"):
-            (commits / name).unlink(missing_ok=True)
-    run(job)
-
-
 def test_alerts(job):
     replay(job, "sensor_messages", [*MESSAGES, CLOSING_NOTICE], alerts.run_live_alerts)
     repeat_last_batch(job, alerts.run_live_alerts)
@@ -95,7 +58,7 @@ def test_alerts(job):
     assert all(json.loads(row.payload) == {"sensor": row.sensor, "stable": row.stable} for row in published.collect())
     outcomes = [(row[3], brute_force.parse(row[3]).outcome) for row in MESSAGES]
     rejects = [outcome for outcome in outcomes if outcome[1] not in ("accepted", "notice")]
-    assert_same_rows(job.table(alerts.QUARANTINE).select("payload", "reason").toArrow(), rejects)
+    assert_same_rows(job.table(intake.QUARANTINE).select("payload", "reason").toArrow(), rejects)
 
 
 def test_a_window_is_published_when_the_brokers_clock_reaches_its_end(job):
@@ -147,10 +110,6 @@ def test_profiled_alerts(spark, job, tmp_path, extra_profiles):
     assert_same_rows(alerts.ADDRESSED_ALERT.decode(job.table(alerts.ALERTS)).drop("payload").toArrow(), expected)
 
 
-def cold_messages(seconds: range, temperature: float = 20.0) -> list[tuple]:
-    return [(second, MIDNIGHT + second, "d", payload("d", MIDNIGHT + second, temperature)) for second in seconds]
-
-
 def published_ends(job: StreamJob) -> list[int]:
     return sorted(row.window_end - MIDNIGHT for row in ALERT.decode(job.table(alerts.ALERTS)).collect())
 
@@ -163,7 +122,7 @@ def test_a_quiet_source_closes_windows_by_its_own_time_and_can_be_finished(job):
     assert published_ends(job) == [60, 120]
     alerts.run_quiet_topic(job)
     assert published_ends(job) == [60, 120, 180, 240, 300]
-    assert job.table(alerts.QUARANTINE).isEmpty() and job.table(alerts.LATE_READINGS).isEmpty()
+    assert job.table(intake.QUARANTINE).isEmpty() and job.table(intake.LATE_READINGS).isEmpty()
     assert {path.name for path in Path(job.output).iterdir()} == {"alerts", "rejected_messages", "late_readings"}
 
 
@@ -189,7 +148,8 @@ def test_a_reading_that_is_overtaken_by_the_clock_is_recorded(job):
         deliver(job, "sensor_messages", messages)
         alerts.run_live_alerts(job if len(messages) == 1 else job.finishing())
     assert published_ends(job) == [180, 240, 300]
-    assert_same_rows(job.table(alerts.LATE_READINGS).toArrow(), [(key, "d", MIDNIGHT + key, 0, 2) for key in range(4)])
+    overtaken = [(key, "d", MIDNIGHT + key, 0, 2, 20.0) for key in range(4)]
+    assert_same_rows(job.table(intake.LATE_READINGS).toArrow(), overtaken)
 
 
 def test_profiles_may_change_in_any_way_across_a_restart(spark, job, tmp_path):
@@ -267,7 +227,7 @@ def test_a_job_with_a_trigger_keeps_running_until_it_is_stopped(spark, job):
     runner = threading.Thread(target=episodes.run_status_changes, args=(job,))
     runner.start()
     try:
-        while len(spark.streams.active) < 2 and runner.is_alive():
+        while not spark.streams.active and runner.is_alive():
             time.sleep(0.1)
         deliver(job, "sensor_messages", [*MESSAGES, CLOSING_NOTICE])
         for query in spark.streams.active * 3:
@@ -298,10 +258,11 @@ def test_late_readings(job):
             p.t,
             math.floor(published) - p.t,
             sum(p.t - p.t % 60 + end <= published for end in range(60, 301, 60)),
+            p.temperature,
         )
         for key, published, p in ACCEPTED
     ]
-    assert_same_rows(job.table(alerts.LATE_READINGS).toArrow(), [row for row in missing if row[4]])
+    assert_same_rows(job.table(intake.LATE_READINGS).toArrow(), [row for row in missing if row[4]])
 
 
 def test_feed_health(job):

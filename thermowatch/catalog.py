@@ -15,6 +15,7 @@ from thermowatch.plans.history.thinning import thin_history
 from thermowatch.plans.incidents.logbook import detection_delay, recovery_times, unlogged_switch_offs
 from thermowatch.plans.ingest.history import clean_readings, merge_messages_into_history
 from thermowatch.plans.ingest.messages import alert_messages, ingest_messages, ingest_rejects
+from thermowatch.plans.ingest.recovery import recover_rejects
 from thermowatch.plans.profiles.calibration import calibrate_setpoints
 from thermowatch.plans.profiles.cooling_fit import fit_cooling_constants
 from thermowatch.plans.profiles.edits import apply_profile_edits, setpoint_history, verdicts_as_of_profile
@@ -34,6 +35,7 @@ from thermowatch.plans.traces.evaluation import replay_confusion, tune_fit_thres
 from thermowatch.plans.traces.onset import best_onset
 from thermowatch.plans.traces.replay import cooling_residuals, replay_profiled_traces, trace_file_audit
 from thermowatch.plans.traces.shapes import similar_traces, trace_segments
+from thermowatch.plans.verdicts.boards import board_verdicts
 from thermowatch.plans.verdicts.clocks import corrected_clock_verdicts
 from thermowatch.plans.verdicts.episodes import alert_runs, episode_verdicts, rescue_deadlines, switch_off_episodes
 from thermowatch.plans.verdicts.frames import replay_devices, rolling_frames
@@ -56,6 +58,7 @@ _JOBS = (
     window_series,
     window_coverage,
     corrected_clock_verdicts,
+    board_verdicts,
     replay_confusion,
     tune_fit_threshold,
     best_onset,
@@ -68,6 +71,7 @@ _JOBS = (
     merge_messages_into_history,
     ingest_messages,
     ingest_rejects,
+    recover_rejects,
     alert_messages,
     calibrate_setpoints,
     fit_cooling_constants,

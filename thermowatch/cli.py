@@ -9,6 +9,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from thermowatch.catalog import TABLE_JOBS
+from thermowatch.functions.clock import HOUR
 from thermowatch.plans.ingest.archive import alert_on_archive
 from thermowatch.plans.traces.folder import (
     load_trace_folder,
@@ -20,7 +21,7 @@ from thermowatch.session import get_session
 from thermowatch.settings import Settings
 from thermowatch.sources.stored import write_table
 from thermowatch.sources.tables import read_table
-from thermowatch.streaming import alerts, causes, episodes, feed, silence, tables
+from thermowatch.streaming import alerts, backfill, causes, compaction, episodes, feed, silence, tables
 from thermowatch.streaming.job import END_OF_TIME, KAFKA, TEXT, Endpoint, StreamJob
 
 FOLDER_JOBS = {
@@ -47,6 +48,12 @@ STREAM_JOBS = {
     "stream_ambient_gap": tables.run_ambient_gap,
 }
 
+# These work on what a live job has written to its output folder.
+UPKEEP_JOBS = {
+    "backfill_late_readings": backfill.backfill_verdicts,
+    "compact_alert_log": compaction.compact_alerts,
+}
+
 # The parameters through which streaming jobs take tables that stand still.
 _STANDING_TABLES = {
     "profiles": "device_profiles",
@@ -60,7 +67,9 @@ _SIDE_TABLES = {
     "profiles": "the settings of each device_id",
     "setpoints": "a setpoint for single values of trace_id",
 }
-_OPTION_TYPES = {int: int, float: float, str: str, int | None: int}
+_ADDRESS = "a Parquet FOLDER, text:FOLDER or kafka://SERVERS/TOPIC"
+_FOLDERS = ("data_dir", "folder", "output")
+_OPTION_TYPES = {int: int, float: float, str: str, int | None: int, bool: bool}
 
 
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
@@ -68,7 +77,7 @@ def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:
-    return [p for p in _parameters(job).values() if p.default is not p.empty and p.annotation in _OPTION_TYPES]
+    return [p for p in _parameters(job).values() if p.name not in _FOLDERS and p.annotation in _OPTION_TYPES]
 
 
 def _keywords(job: Callable, args: argparse.Namespace) -> dict:
@@ -104,16 +113,27 @@ def endpoint(address: str, topic_option: str, options: Sequence[str] = ()) -> En
 def _run_on_stream(spark: SparkSession, job: Callable, args: argparse.Namespace) -> None:
     source = endpoint(args.source, "subscribe", args.source_option)
     sink = endpoint(args.sink, "topic", args.sink_option) if args.sink else None
-    timing = args.every, args.disorder_seconds, args.source_time, args.idle_seconds
+    timing = args.every, args.disorder_seconds, args.source_time, args.idle_seconds, args.subscriber_seconds
     deployment = StreamJob(spark, source, args.output, args.checkpoint, sink, *timing)
     wanted = _STANDING_TABLES.keys() & _parameters(job).keys()
     standing = {name: read_table(spark, args.tables, _STANDING_TABLES[name]) for name in wanted}
     job(deployment, **standing, **_keywords(job, args))
 
 
+def _run_on_output(spark: SparkSession, job: Callable, args: argparse.Namespace) -> None:
+    sink = {"sink": endpoint(args.sink, "topic", args.sink_option)} if getattr(args, "sink", None) else {}
+    job(spark, args.output, **sink, **_keywords(job, args))
+
+
+def _add_sink_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--sink", help=f"where to publish: {_ADDRESS}; by default a table in the output folder")
+    command.add_argument("--sink-option", action="append", default=[], metavar="NAME=VALUE")
+
+
 def _add_stream_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
-    command.add_argument("--source", required=True, help="a Parquet FOLDER, text:FOLDER or kafka://SERVERS/TOPIC")
-    command.add_argument("--sink", help="where to publish, in the same form; by default a table in the output folder")
+    command.add_argument("--source", required=True, help=_ADDRESS)
+    command.add_argument("--source-option", action="append", default=[], metavar="NAME=VALUE")
+    _add_sink_arguments(command)
     command.add_argument("--checkpoint", required=True, help="the folder from which a stopped job resumes")
     command.add_argument("--every", type=float, metavar="SECONDS", help="keep running; by default stop when caught up")
     command.add_argument("--disorder-seconds", type=int, default=0, help="how far the source may be out of order")
@@ -121,8 +141,7 @@ def _add_stream_arguments(command: argparse.ArgumentParser, job: Callable) -> No
     quiet.add_argument("--source-time", type=int, help="the epoch second before which every message has arrived")
     quiet.add_argument("--finish", action="store_const", const=END_OF_TIME, dest="source_time", help="none will follow")
     quiet.add_argument("--idle-seconds", type=float, help="with --every, let a quiet source's time trail ours by this")
-    for side in ("source", "sink"):
-        command.add_argument(f"--{side}-option", action="append", default=[], metavar="NAME=VALUE")
+    command.add_argument("--subscriber-seconds", type=float, default=HOUR, help="wait so long to merge a finished day")
     if _STANDING_TABLES.keys() & _parameters(job).keys():
         command.add_argument("--tables", required=True, help="the folder of the tables that stand still")
 
@@ -141,13 +160,21 @@ def build_parser() -> argparse.ArgumentParser:
         if "settings" in _parameters(job):
             defaults += [(field.name, field.type, field.default) for field in fields(Settings)]
         for option, kind, default in defaults:
-            command.add_argument(
-                f"--{option.replace('_', '-')}", type=kind, default=default, help=f"default: {default}"
-            )
+            flag = f"--{option.replace('_', '-')}"
+            if kind is bool:
+                command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+            elif default is inspect.Parameter.empty:
+                command.add_argument(flag, type=kind, required=True)
+            else:
+                command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
         return command
 
     for name, job in STREAM_JOBS.items():
         _add_stream_arguments(add(name, job, _run_on_stream), job)
+    for name, job in UPKEEP_JOBS.items():
+        command = add(name, job, _run_on_output)
+        if "sink" in _parameters(job):
+            _add_sink_arguments(command)
     for name, job in FOLDER_JOBS.items():
         command = add(name, job, _run_on_folder)
         command.add_argument("--folder", required=True, help="the folder of input files")

@@ -25,9 +25,9 @@ def train(examples: DataFrame, key: str, label: str, model_path: str) -> None:
     model.write().overwrite().save(claim(examples.sparkSession, model_path))
 
 
-def predict(examples: DataFrame, model_path: str) -> DataFrame:
-    """Add `predicted` and `confidence` to rows with an array of `measures`, using a saved model."""
-    scored = PipelineModel.load(model_path).transform(examples.withColumn("features", array_to_vector("measures")))
+def predict(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add `predicted` and `confidence` to rows with an array of `measures`, using a model that `train` saved."""
+    scored = model.transform(examples.withColumn("features", array_to_vector("measures")))
     return scored.select(
         *examples.columns, "predicted", F.array_max(vector_to_array("probability")).alias("confidence")
     )
@@ -48,7 +48,7 @@ def learn_labels(examples: DataFrame, key: str, label: str, output: str | None,
         predictions = examples.withColumns({"predicted": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
     else:
         train(training, key, label, f"{output}/{name}_model")
-        predictions = predict(examples, f"{output}/{name}_model")
+        predictions = predict(examples, PipelineModel.load(f"{output}/{name}_model"))
     predictions = write_table(predictions.drop("measures"), output, name)
 
     right = F.col("predicted").eqNullSafe(F.col(label)).cast("int")

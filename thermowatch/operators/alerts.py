@@ -31,10 +31,10 @@ class MessageFormat:
     key: str
     value: str
 
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """One message per row."""
+    def encode(self, rows: DataFrame, *carry: str) -> DataFrame:
+        """One message per row, and the `carry` columns."""
         key, value = (StructType.fromDDL(schema).names for schema in (self.key, self.value))
-        return rows.select(_json_bytes(key).alias("key"), _json_bytes(value).alias("value"))
+        return rows.select(_json_bytes(key).alias("key"), _json_bytes(value).alias("value"), *carry)
 
     def decode(self, messages: DataFrame, *carry: str) -> DataFrame:
         """The fields of key and value, the value's text as `payload`, and the `carry` columns."""

@@ -98,15 +98,30 @@ def sum_windows(assigned: DataFrame, detector: Detector, settings: Settings, car
     return from_window_start(assigned.where(~underflows)).unionByName(listed)
 
 
+def plain_sums(settings: Settings) -> dict[str, Column]:
+    """The aggregates of one second's readings from which the `SUMS` follow for any window and any profile."""
+    excess = F.col("temperature") - round(settings.setpoint)
+    terms = {"n": F.lit(1), "sum_temp": F.col("temperature"), "sum_excess_sq": excess * excess, "excess": excess}
+    return {name: F.sum(term) for name, term in terms.items()}
+
+
+def second_sums(detector: Detector, settings: Settings) -> dict[str, Column]:
+    """Like `reading_sums`, over the `plain_sums` of a window's seconds."""
+    n, heat = F.col("n"), _heat(detector, settings, F.col("t") - F.col("window_start"))
+    terms = (n, F.col("sum_temp"), F.col("sum_excess_sq"), n * heat, n * heat * heat, F.col("excess") * heat)
+    return {"t0": F.min("t"), **{name: F.sum(term) for name, term in zip(SUMS, terms)}}
+
+
 def list_seconds(assigned: DataFrame, settings: Settings, carry: Sequence[str] = ()) -> DataFrame:
     """Reduce assigned readings to a form that suits any profile: per window, one entry in `seconds` per second."""
-    keys = [*WINDOW_KEYS, *carry]
-    excess = F.col("temperature") - round(settings.setpoint)
-    plain = {"n": F.count("*"), "sum_temp": F.sum("temperature"), "sum_excess_sq": F.sum(excess * excess)}
-    seconds = assigned.groupBy(*keys, "t").agg(*named(plain), F.sum(excess).alias("excess"))
-    return seconds.groupBy(*keys).agg(
+    return gather_seconds(assigned.groupBy(*WINDOW_KEYS, *carry, "t").agg(*named(plain_sums(settings))), carry)
+
+
+def gather_seconds(seconds: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """`list_seconds` for readings that are already reduced to their `plain_sums`."""
+    return seconds.groupBy(*WINDOW_KEYS, *carry).agg(
         F.min("t").alias("t0"),
-        *(F.sum(name).alias(name) for name in plain),
+        *(F.sum(name).alias(name) for name in ("n", "sum_temp", "sum_excess_sq")),
         F.collect_list(F.struct("t", "n", "excess")).alias("seconds"),
     )
 

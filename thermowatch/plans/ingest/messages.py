@@ -22,6 +22,8 @@ from thermowatch.sources.scratch import cached, scratch_folder
 from thermowatch.sources.stored import write_figures, write_table
 from thermowatch.sources.tables import read_table
 
+MESSAGE_READINGS = "message_readings"
+MESSAGE_COUNTS = "message_counts"
 QUARANTINE = "rejected_messages"
 
 
@@ -34,11 +36,11 @@ def ingest_messages(spark: SparkSession, data_dir: str, output: str | None = Non
     counts = Observation()
     by_outcome = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in (ACCEPTED, NOTICE, REJECTED))
     with cached(slim(parsed_messages(spark, data_dir))) as parsed:
-        readings = accepted(parsed).drop("sender").withColumn("utc_day", utc_day("t"))
-        table = write_table(readings, output, "message_readings", partition="utc_day")
+        readings = accepted(parsed).drop("sender").withColumns({"recovered": F.lit(False), "utc_day": utc_day("t")})
+        table = write_table(readings, output, MESSAGE_READINGS, partition="utc_day")
         write_table(rejected(parsed.observe(counts, *by_outcome)), output, QUARANTINE)
-    write_figures(spark, counts.get, output, "message_counts")
-    return table.drop("utc_day")
+    write_figures(spark, counts.get, output, MESSAGE_COUNTS)
+    return table.drop("recovered", "utc_day")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

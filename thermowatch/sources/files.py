@@ -1,21 +1,29 @@
 """Single files on any file system that Spark can reach."""
 
+import json
 import uuid
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, suppress
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
+# The files and folders that this run has made for itself. `Location.discard` removes no others.
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class Location:
     """A path on the file system that the session's Hadoop configuration gives for it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.path, self._spark = path, spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self.path}/{name}")
+
     def uri(self) -> str:
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
@@ -26,6 +34,11 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def names(self) -> list[str]:
+        """A folder's entries in order, without those that Spark takes for hidden; none if there is no folder."""
+        entries = self._system.listStatus(self._path) if self.exists() else []
+        return sorted(name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", ".")))
+
     def read(self) -> str:
         """The text of a small file; empty if there is none."""
         if not self.exists():
@@ -42,12 +55,36 @@ class Location:
         draft = self._path.getParent().suffix(f"/.{uuid.uuid4().hex}")
         with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode())
-        if not self._system.rename(draft, self._path):
+        if self.exists() or not self._system.rename(draft, self._path):
             raise OSError(f"{self.uri()} could not be written")
+        _MADE_IN_THIS_RUN.add(self.path)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def make_own_folder(self) -> "Location":
+        """Make a folder that did not exist before, so that it and what is moved out of it can be discarded later."""
+        if self.exists():
+            raise FileExistsError(self.uri())
+        self.make_folder()
+        _MADE_IN_THIS_RUN.add(self.path)
+        return self
+
+    def move_to(self, target: "Location") -> None:
+        """Rename a file or folder to a path at which there is nothing yet."""
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+        if self._is_own():
+            _MADE_IN_THIS_RUN.discard(self.path)
+            _MADE_IN_THIS_RUN.add(target.path)
+
+    def discard(self) -> bool:
+        """Remove the file or folder if this run made it, and say whether it did."""
+        if not self._is_own():
+            return False
+        _MADE_IN_THIS_RUN.discard(self.path)
+        return self._system.delete(self._path, True)
+
     def make_temporary_folder(self) -> None:
         """Make a folder that did not exist before, and have it removed when the application ends."""
         if self.exists():
@@ -55,6 +92,33 @@ class Location:
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+    def _is_own(self) -> bool:
+        parts = self.path.split("/")
+        folders = ("/".join(parts[:depth]) for depth in range(1, len(parts) + 1))
+        return ".." not in parts and not _MADE_IN_THIS_RUN.isdisjoint(folders)
+
+
+class Note:
+    """A few JSON values in a folder. Two files are written in turn, so a stop midway leaves the earlier values."""
+
+    def __init__(self, folder: Location):
+        self._files = folder / "even.json", folder / "odd.json"
+
+    def read(self) -> dict:
+        """The last values that were written in full; none at first."""
+        return self._latest()[1]
+
+    def write(self, values: dict) -> None:
+        turn = self._latest()[0] + 1
+        self._files[turn % 2].write(json.dumps([turn, values]))
+
+    def _latest(self) -> list:
+        versions = [[-1, {}]]
+        for file in self._files:
+            with suppress(json.JSONDecodeError):
+                versions.append(json.loads(file.read()))
+        return max(versions, key=lambda version: version[0])
+
 
 def write_named_files(files: DataFrame, folder: str) -> None:
     """Write each row's `text` to `folder` under its `file_name`, from the executors.

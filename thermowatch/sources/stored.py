@@ -98,6 +98,10 @@ class StoredTable:
             _writer(rows, self.partition).parquet(claim(self.spark, self.path))
             self._note("copying").write("")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files, and leave all that are there as they are."""
+        _writer(rows.select(self.columns), self.partition).mode("append").parquet(claim(self.spark, self.path))
+
     def touched(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """The rows of the partitions in which the changes fall.
 

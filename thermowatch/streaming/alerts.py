@@ -5,31 +5,39 @@ windows that were still open when it was published. Both depend on the message a
 batch cuts, nor restarts, nor another device's wrong clock change a verdict.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import asdict
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.detector import Detector
+from thermowatch.functions.values import named
 from thermowatch.operators.alerts import ALERT, MessageFormat, alerts_of
 from thermowatch.operators.joins import lookup
-from thermowatch.operators.messages import REJECTED, accepted, parse_messages, rejected, slim
 from thermowatch.operators.profiles import WINDOW_SETTINGS, with_profiles
 from thermowatch.operators.windows import (
-    assign_open_windows,
-    classify_assigned,
+    WINDOW_KEYS,
+    gather_seconds,
     is_alert,
     judge_windows,
-    list_seconds,
+    second_sums,
+    status_of_sums,
     sum_seconds,
-    windows_ended_by,
 )
 from thermowatch.settings import DEFAULTS, Settings
-from thermowatch.sources.files import Location
+from thermowatch.sources.files import Location, Note
 from thermowatch.sources.scratch import cached
-from thermowatch.streaming.job import END_OF_TIME, IS_REPORT, Queries, StreamJob, deadline
+from thermowatch.streaming.intake import Intake
+from thermowatch.streaming.job import StreamJob
 
-QUARANTINE = "rejected_messages"
 ALERTS = "alerts"
-LATE_READINGS = "late_readings"
+LIVE_VERDICTS = "live_verdicts"
+
+# A window with too few readings has no status. It is stored all the same, since late readings may fill it up.
+VERDICT_SCHEMA = (
+    "device_id string, window_start bigint, window_end bigint, t0 bigint, n bigint, sum_temp double, "
+    "sum_excess_sq double, sum_heat double, sum_heat_sq double, sum_excess_heat double, status string"
+)
 
 ADDRESSED_ALERT = MessageFormat(
     "device_id string, window_start bigint",
@@ -37,45 +45,42 @@ ADDRESSED_ALERT = MessageFormat(
 )
 
 
-def set_aside(job: StreamJob, queries: Queries, settings: Settings = DEFAULTS) -> None:
-    """Declare the query that keeps what the windows leave out: bad messages, and readings that miss a window.
-
-    A reading that is further out of order than the job allows also misses the windows that earlier
-    batches have closed. So each batch notes the source's time for the next, in two files used in turn.
-    """
+def closed_windows(seconds: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The sums and the `status` of the windows that `Intake` hands on; the status is null with too few readings."""
+    detector, start = Detector.fixed(settings), F.col("window_start")
+    sums = seconds.groupBy(*WINDOW_KEYS).agg(*named(second_sums(detector, settings)))
+    bounds = {"anchor": start, "window_end": start + settings.window_seconds}
+    return sums.withColumns({**bounds, "status": status_of_sums(detector, settings)})
 
-    def sort_out(rows: DataFrame, batch: int) -> None:
-        earlier, note = (Location(job.spark, f"{job.checkpoint}/reached/{turn % 2}") for turn in (batch - 1, batch))
-        reached = F.lit(int(earlier.read() or -END_OF_TIME))
-        published = F.unix_seconds("published_at")
-        missed = windows_ended_by(F.greatest(published, reached), settings)
-        parsed = slim(parse_messages(rows.where(~F.col(IS_REPORT)).drop(IS_REPORT)))
-        with cached(parsed.where((F.col("outcome") == REJECTED) | (missed > 0))) as left_out:
-            job.append_batch(QUARANTINE, rejected(left_out), batch)
-            lateness = (published - F.col("t")).alias("delay_s"), missed.alias("missed_windows")
-            job.append_batch(LATE_READINGS, accepted(left_out).select("message_id", "device_id", "t", *lateness), batch)
-        note.write(str(rows.agg(F.greatest(F.max(published) - job.disorder_seconds, reached)).first()[0]))
 
-    queries.each_batch("set_aside", job.messages_and_reports(), sort_out)
+def stored_progress(spark: SparkSession, output: str) -> Note:
+    """How far the verdicts and late readings in a live job's output folder are complete."""
+    return Note(Location(spark, f"{output}/{LIVE_VERDICTS}/_progress"))
 
 
-def open_windows(job: StreamJob, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each reading of the source in each window that it counts in, with the `closes_at` to group those by."""
-    readings = accepted(parse_messages(job.clocked_messages()))
-    closes_at = deadline(readings, "published_at", F.col("window_end"))
-    return assign_open_windows(readings, settings).select("device_id", "window_start", "t", "temperature", closes_at)
+def run_live_alerts(job: StreamJob, settings: Settings = DEFAULTS, keep_verdicts: bool = False) -> None:
+    """Publish an alert for every window in which a device looks switched off or otherwise abnormal.
 
+    With `keep_verdicts`, all closed windows are stored as well, so that late readings can be
+    backfilled. That must be chosen at the first run, and then holds for all later ones.
+    """
+    publish = job.publisher(ALERTS, ALERT)
 
-def closed_windows(job: StreamJob, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each judged window of the source, once, when it closes. An open window's state is a few sums."""
-    return classify_assigned(open_windows(job, settings), settings, carry=["closes_at"]).drop("closes_at")
+    def alert(seconds: DataFrame, batch: int) -> None:
+        publish(alerts_of(closed_windows(seconds, settings)), batch)
 
+    def alert_and_store(seconds: DataFrame, batch: int) -> None:
+        with cached(closed_windows(seconds, settings)) as windows:
+            publish(alerts_of(windows), batch)
+            verdicts.append(windows, batch, "window_end")
 
-def run_live_alerts(job: StreamJob, settings: Settings = DEFAULTS) -> None:
-    """Publish an alert for every window in which a device looks switched off or otherwise abnormal."""
-    with job.running() as queries:
-        queries.publish(ALERTS, ALERT.encode(alerts_of(closed_windows(job, settings))))
-        set_aside(job, queries, settings)
+    if not Location(job.spark, job.path(LIVE_VERDICTS)).exists():
+        if not keep_verdicts:
+            return Intake(job, settings, alert).run()
+        if Intake(job, settings).has_begun():
+            raise ValueError(f"the windows that {job.checkpoint} has closed so far were not stored")
+    verdicts, progress = job.log(LIVE_VERDICTS, VERDICT_SCHEMA), stored_progress(job.spark, job.output)
+    Intake(job, settings, alert_and_store, on_progress=lambda done: progress.write(asdict(done))).run()
 
 
 def run_quiet_topic(job: StreamJob, settings: Settings = DEFAULTS) -> None:
@@ -93,17 +98,16 @@ def run_profiled_alerts(job: StreamJob, profiles: DataFrame, devices: DataFrame,
 
     A profile is applied only when a window closes, so profiles may change between two runs.
     """
-    detector = Detector.per_row()
-    closed = list_seconds(open_windows(job, settings), settings, carry=["closes_at"])
-    summed = sum_seconds(with_profiles(closed, profiles, settings, WINDOW_SETTINGS), detector, settings)
-    alerts = judge_windows(summed, detector, settings).where(is_alert())
-    addressed = lookup(alerts, devices.select("device_id", "site", "room"), "device_id")
-    with job.running() as queries:
-        queries.publish(ALERTS, ADDRESSED_ALERT.encode(addressed))
-        set_aside(job, queries, settings)
+    publish, detector = job.publisher(ALERTS, ADDRESSED_ALERT), Detector.per_row()
+
+    def alert(seconds: DataFrame, batch: int) -> None:
+        windows = with_profiles(gather_seconds(seconds), profiles, settings, WINDOW_SETTINGS, one_pass=True)
+        alerts = judge_windows(sum_seconds(windows, detector, settings), detector, settings).where(is_alert())
+        publish(lookup(alerts, devices.select("device_id", "site", "room"), "device_id", one_pass=True), batch)
+
+    Intake(job, settings, alert).run()
 
 
 def run_late_readings(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     """Append the readings that miss any of their windows to a table, so that they can be backfilled."""
-    with job.running() as queries:
-        set_aside(job, queries, settings)
+    Intake(job, settings).run()

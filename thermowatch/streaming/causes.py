@@ -6,9 +6,9 @@ and the stream, so the model meets in use what it met in training.
 """
 
 import json
-from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,12 +19,13 @@ from thermowatch.learning.classifier import predict, train
 from thermowatch.operators.alerts import MessageFormat
 from thermowatch.operators.joins import interval_join
 from thermowatch.operators.readings import measured
-from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, is_alert, reading_sums, status_of_sums
+from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, is_alert, plain_sums, second_sums, status_of_sums
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.files import Location
 from thermowatch.sources.scratch import materialize
 from thermowatch.sources.stored import write_figures
-from thermowatch.streaming.alerts import ALERTS, open_windows, set_aside
+from thermowatch.streaming.alerts import ALERTS
+from thermowatch.streaming.intake import Intake
 from thermowatch.streaming.job import StreamJob
 
 MODEL = "alert_causes_model"
@@ -39,15 +40,19 @@ EXPLAINED_ALERT = MessageFormat(
 _STEPS_PER_DEGREE = 64
 
 
-def _described_alerts(assigned: DataFrame, settings: Settings, carry: Sequence[str] = ()) -> DataFrame:
-    """The alerts among the windows of the assigned readings, each with its `measures`."""
-    detector, temperature = Detector.fixed(settings), F.col("temperature")
-    sound = is_sound(temperature)
-    x = F.when(sound, F.col("t") - F.col("window_start"))
-    y = F.when(sound, F.round(temperature * _STEPS_PER_DEGREE).cast("long"))
-    moments = {name: F.sum(term) for name, term in {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}.items()}
-    course = moments | {"sound": F.count(y), "lowest": F.min(y), "highest": F.max(y)}
-    windows = assigned.groupBy(*WINDOW_KEYS, *carry).agg(*named(reading_sums(detector, settings) | course))
+def _sound_sums() -> dict[str, Column]:
+    """The aggregates of one second's readings, leaving out probe faults."""
+    y = F.when(is_sound(F.col("temperature")), F.round(F.col("temperature") * _STEPS_PER_DEGREE).cast("long"))
+    return {"sound": F.count(y), "y": F.sum(y), "yy": F.sum(y * y), "lowest": F.min(y), "highest": F.max(y)}
+
+
+def _described_alerts(seconds: DataFrame, settings: Settings) -> DataFrame:
+    """The alerts among the windows to which summed seconds are assigned, each with its `measures`."""
+    detector, x, y, sound = Detector.fixed(settings), F.col("t") - F.col("window_start"), F.col("y"), F.col("sound")
+    terms = {"sound": sound, "x": sound * x, "y": y, "xx": sound * x * x, "xy": x * y, "yy": F.col("yy")}
+    course = {name: F.sum(term) for name, term in terms.items()}
+    course |= {"lowest": F.min("lowest"), "highest": F.max("highest")}
+    windows = seconds.groupBy(*WINDOW_KEYS).agg(*named(second_sums(detector, settings) | course))
 
     def mean(name: str) -> Column:
         return F.try_divide(F.col(name), F.col("sound"))
@@ -93,7 +98,8 @@ def _learn(job: StreamJob, history: DataFrame, notes: DataFrame, before: datetim
     moment = F.timestamp_seconds(F.lit(before.timestamp()))
     notes = notes.where((F.col("ended_at") < moment) & F.col("cause").isNotNull())
     readings = measured(history.where(F.col("received_at") < moment))
-    alerts = materialize(_described_alerts(assign_windows(readings, settings), settings))
+    seconds = readings.groupBy("device_id", "t").agg(*named(plain_sums(settings) | _sound_sums()))
+    alerts = materialize(_described_alerts(assign_windows(seconds, settings), settings))
     examples = materialize(with_logged_causes(alerts, notes).where(F.col("logged_cause").isNotNull()))
     if count := examples.count():
         train(examples.withColumn("key", F.struct("sensor", "window_start")), "key", "logged_cause", job.path(MODEL))
@@ -117,14 +123,14 @@ def run_alert_causes(
     if not trained.read():
         _learn(job, history, notes, datetime.fromisoformat(learn_before), settings)
     training = json.loads(trained.read())
-    alerts = _described_alerts(open_windows(job, settings), settings, carry=["closes_at"])
-    if training["examples"]:
-        explained = predict(alerts, job.path(MODEL))
-    else:
-        explained = alerts.withColumn("predicted", F.lit(training["usual_cause"]).cast("string"))
-    with job.running() as queries:
-        queries.publish(ALERTS, EXPLAINED_ALERT.encode(explained))
-        set_aside(job, queries, settings)
+    model = PipelineModel.load(job.path(MODEL)) if training["examples"] else None
+    publish = job.publisher(ALERTS, EXPLAINED_ALERT)
+
+    def explain(seconds: DataFrame, batch: int) -> None:
+        alerts, usual = _described_alerts(seconds, settings), F.lit(training["usual_cause"]).cast("string")
+        publish(predict(alerts, model) if model else alerts.withColumn("predicted", usual), batch)
+
+    Intake(job, settings, explain, _sound_sums()).run()
 
 
 def check_alert_causes(job: StreamJob, notes: DataFrame) -> DataFrame:

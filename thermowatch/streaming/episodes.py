@@ -1,21 +1,21 @@
 """Live jobs that remember something about each device from one window to the next.
 
-Spark allows no custom state right after a streaming aggregation. So each batch of closed windows is
-handled as a table, with one stored row per device put in front: the window in which the device last
-changed. Only the devices that change again are written back.
+Each batch of closed windows is handled as a table, with one stored row per device put in front: the
+window in which the device last changed. Only the devices that change again are written back.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermowatch.functions.detector import STABLE, UNSTABLE
+from thermowatch.functions.detector import STABLE, UNSTABLE, Detector
 from thermowatch.operators.alerts import ALERT, MessageFormat, alerts_of
 from thermowatch.operators.episodes import track_episodes
-from thermowatch.operators.windows import WINDOW_KEYS
+from thermowatch.operators.windows import WINDOW_KEYS, judge_windows
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import cached
 from thermowatch.sources.stored import StoredTable, hash_bucket
-from thermowatch.streaming.alerts import ALERTS, closed_windows, set_aside
+from thermowatch.streaming.alerts import ALERTS, closed_windows
+from thermowatch.streaming.intake import Intake
 from thermowatch.streaming.job import StreamJob
 from thermowatch.streaming.live_table import LiveTable
 
@@ -28,6 +28,7 @@ STATUS_CHANGE = MessageFormat(
 )
 
 _BUCKETS = 8
+_VERDICT_SCHEMA = "device_id string, window_start bigint, window_end bigint, n bigint, status string, onset bigint"
 
 
 def _memory(job: StreamJob, name: str, value: str) -> LiveTable:
@@ -51,19 +52,18 @@ def continue_episodes(windows: DataFrame, onsets: DataFrame, settings: Settings
 def run_live_episodes(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     """Judge the stream while remembering each switch-off's onset; store every verdict and publish the alerts."""
     onsets = _memory(job, "onsets", "onset bigint")
-    columns = [*WINDOW_KEYS, "window_end", "n", "status", "onset"]
+    verdicts, publish = job.log(VERDICTS, _VERDICT_SCHEMA), job.publisher(ALERTS, ALERT)
 
-    def judge(windows: DataFrame, batch: int) -> None:
-        judged = continue_episodes(windows, onsets.before(batch), settings).select(*columns, "carried_onset")
+    def judge(seconds: DataFrame, batch: int) -> None:
+        windows = judge_windows(closed_windows(seconds, settings), Detector.fixed(settings), settings)
+        judged = continue_episodes(windows, onsets.before(batch), settings).select(*verdicts.columns, "carried_onset")
         with cached(windows), cached(judged):
-            job.append_batch(VERDICTS, judged.select(columns), batch)
-            job.publish_batch(ALERTS, ALERT.encode(alerts_of(judged)), batch)
+            publish(alerts_of(judged), batch)
+            verdicts.append(judged, batch, "window_end")
             changes = judged.where(~F.col("onset").eqNullSafe(F.col("carried_onset")))
             onsets.upsert(_last_per_device(changes, "onset"), batch)
 
-    with job.running() as queries:
-        queries.each_batch(VERDICTS, closed_windows(job, settings), judge, mode="append")
-        set_aside(job, queries, settings)
+    Intake(job, settings, judge).run()
 
 
 def status_changes(windows: DataFrame, last_changes: DataFrame) -> DataFrame:
@@ -81,13 +81,12 @@ def status_changes(windows: DataFrame, last_changes: DataFrame) -> DataFrame:
 
 def run_status_changes(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     """Publish a message only when a device's status changes, recoveries included. Devices start out Stable."""
-    statuses = _memory(job, "statuses", "status string")
+    statuses, publish = _memory(job, "statuses", "status string"), job.publisher(STATUS_CHANGES, STATUS_CHANGE)
 
-    def compare(windows: DataFrame, batch: int) -> None:
+    def compare(seconds: DataFrame, batch: int) -> None:
+        windows = closed_windows(seconds, settings).where(F.col("n") >= settings.min_readings)
         with cached(status_changes(windows, statuses.before(batch))) as changes:
-            job.publish_batch(STATUS_CHANGES, STATUS_CHANGE.encode(changes), batch)
+            publish(changes.withColumn("window_end", F.col("window_start") + settings.window_seconds), batch)
             statuses.upsert(_last_per_device(changes, "status"), batch)
 
-    with job.running() as queries:
-        queries.each_batch(STATUS_CHANGES, closed_windows(job, settings), compare, mode="append")
-        set_aside(job, queries, settings)
+    Intake(job, settings, compare).run()

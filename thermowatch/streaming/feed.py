@@ -16,7 +16,7 @@ from thermowatch.operators.messages import (
 )
 from thermowatch.sources.scratch import cached
 from thermowatch.sources.stored import StoredTable
-from thermowatch.streaming.alerts import QUARANTINE
+from thermowatch.streaming.intake import QUARANTINE, QUARANTINE_SCHEMA
 from thermowatch.streaming.job import StreamJob
 from thermowatch.streaming.live_table import LiveTable
 
@@ -74,11 +74,11 @@ def run_ingest_once(job: StreamJob) -> None:
     Copies are looked for in the stored hours that a batch touches rather than in streaming state,
     so they may arrive any time apart and no state piles up.
     """
-    table = _measurements(job)
+    table, quarantine = _measurements(job), job.log(QUARANTINE, QUARANTINE_SCHEMA)
 
     def land(parsed: DataFrame, batch: int) -> None:
         with cached(parsed):
-            job.append_batch(QUARANTINE, rejected(parsed), batch)
+            quarantine.append(rejected(parsed), batch, F.unix_seconds("published_at"))
             table.update(_first_copies(accepted(parsed)), _not_yet_landed, batch)
 
     with job.running() as queries:

@@ -1,6 +1,8 @@
 """Where a streaming job reads and writes, and the life cycle of its queries."""
 
 import time
+import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
@@ -9,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from thermowatch.functions.clock import HOUR
+from thermowatch.operators.alerts import MessageFormat
+from thermowatch.sources.batch_log import BatchLog
 from thermowatch.sources.files import Location
-from thermowatch.sources.stored import claim
 from thermowatch.sources.tables import SCHEMAS
 
 KAFKA = "kafka"
@@ -19,6 +23,12 @@ TEXT = "text"
 # In epoch seconds, later than the end of any window that a four-digit year can name.
 END_OF_TIME = 300_000_000_000
 IS_REPORT = "is_report"
+MESSAGE_SCHEMA = "key binary, value binary"
+# A running job removes its reports of an idle source's time once it has made this many more.
+_KEPT_REPORTS = 8
+
+# Sends the rows of a numbered batch as messages. The rows have a `window_end`, at which they fall due.
+Publisher = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -33,6 +43,22 @@ class Endpoint:
         """A folder of Parquet files."""
         return cls("parquet", {"path": path, **options})
 
+    def publisher(
+        self, spark: SparkSession, message: MessageFormat, writer: str, subscriber_seconds: float = HOUR
+    ) -> Publisher:
+        """Open the endpoint for messages. A folder becomes a `BatchLog`, and text files hold no keys."""
+        if self.format == KAFKA:
+            return lambda rows, _: message.encode(rows).write.format(KAFKA).options(**self.options).save()
+        options = dict(self.options)
+        log = BatchLog(spark, options.pop("path"), subscriber_seconds, options)
+        log.create("value string" if self.format == TEXT else MESSAGE_SCHEMA, writer, self.format)
+
+        def publish(rows: DataFrame, batch: int) -> None:
+            value = F.col("value").cast("string" if self.format == TEXT else "binary")
+            log.append(message.encode(rows, "window_end").withColumn("value", value), batch, "window_end")
+
+        return publish
+
 
 def messages_from_kafka(records: DataFrame) -> DataFrame:
     """Kafka records as sensor messages. The topic must be stamped by the broker's clock (LogAppendTime)."""
@@ -78,6 +104,7 @@ class StreamJob:
             delivered every message. Windows that end by then are closed although no message follows.
         idle_seconds: for a job that keeps running, how long a message can take to become readable.
             While the source has nothing new, its time is taken to be the present less that much.
+        subscriber_seconds: how long a finished day's batches stay as they are in a folder, before they are merged.
     """
 
     spark: SparkSession
@@ -89,6 +116,7 @@ class StreamJob:
     disorder_seconds: int = 0
     source_time: int | None = None
     idle_seconds: float | None = None
+    subscriber_seconds: float = HOUR
 
     def __post_init__(self) -> None:
         if (self.idle_seconds if self.trigger_seconds is None else self.source_time) is not None:
@@ -119,11 +147,12 @@ class StreamJob:
         clocked = self.clocked(self.messages_and_reports(), "published_at")
         return clocked.withColumn(IS_REPORT, unless_report).drop(IS_REPORT)
 
-    def report_time(self, seconds: int) -> None:
+    def report_time(self, seconds: int) -> Location:
         """Tell the job's queries that they have been given every message from before this epoch second."""
         report = Location(self.spark, f"{self._reports}/{seconds}.csv")
         if not report.exists():
             report.publish(str(seconds))
+        return report
 
     def readings(self) -> DataFrame:
         """The source as stored readings."""
@@ -139,20 +168,17 @@ class StreamJob:
 
     def table(self, name: str) -> DataFrame:
         """What the job has appended to the table `name` so far."""
-        return self.spark.read.parquet(self.path(name)).drop("batch")
+        log = BatchLog(self.spark, self.path(name))
+        return (log.read() if log.exists() else self.spark.read.parquet(log.path)).drop("batch")
 
-    def append_batch(self, name: str, rows: DataFrame, batch: int) -> None:
-        """Append a batch's rows to the table `name`. They get a folder of their own, so a repeat adds none."""
-        self._write_batch(rows, Endpoint.folder(self.path(name)), batch)
+    def log(self, name: str, schema: str) -> BatchLog:
+        """Open the table `name` for the batches of this job."""
+        return BatchLog(self.spark, self.path(name), self.subscriber_seconds).create(schema, self._identity())
 
-    def publish_batch(self, name: str, messages: DataFrame, batch: int) -> None:
-        """Send a batch's `key` and `value` to the sink, or append them to the table `name` if there is none."""
-        self._write_batch(*self.addressed(name, messages), batch)
-
-    def addressed(self, name: str, messages: DataFrame) -> tuple[DataFrame, Endpoint]:
-        """The messages as their sink takes them, and that sink. Text files hold no keys."""
+    def publisher(self, name: str, message: MessageFormat) -> Publisher:
+        """Open the sink for messages, or the table `name` if there is none."""
         sink = self.sink or Endpoint.folder(self.path(name))
-        return messages.select(F.col("value").cast("string")) if sink.format == TEXT else messages, sink
+        return sink.publisher(self.spark, message, self._identity(), self.subscriber_seconds)
 
     @contextmanager
     def running(self) -> Iterator["Queries"]:
@@ -171,12 +197,12 @@ class StreamJob:
     def _load(self, schema: str | None = None) -> DataFrame:
         return self.spark.readStream.options(**self.source.options).load(format=self.source.format, schema=schema)
 
-    def _write_batch(self, rows: DataFrame, to: Endpoint, batch: int) -> None:
-        writer = rows.write.format(to.format).options(**to.options)
-        if to.format == KAFKA:
-            writer.save()
-        else:
-            writer.option("path", claim(self.spark, f"{to.options['path']}/batch={batch}")).mode("overwrite").save()
+    def _identity(self) -> str:
+        """Names the checkpoint, since a new one numbers its batches from zero again."""
+        identity = Location(self.spark, f"{self.checkpoint}/identity")
+        if not identity.exists():
+            identity.publish(uuid.uuid4().hex)
+        return identity.read()
 
 
 class Queries:
@@ -189,17 +215,11 @@ class Queries:
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append the rows to the table `name`, each exactly once."""
-        self._write(name, rows, Endpoint.folder(self._job.path(name)))
-
-    def publish(self, name: str, messages: DataFrame) -> None:
-        """Send `key` and `value` to the job's sink, or to the table `name` if it has none."""
-        self._write(name, *self._job.addressed(name, messages))
+        self._declare(name, rows.writeStream.format("parquet").option("path", self._job.path(name)))
 
-    def each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "update"
-    ) -> None:
-        """Pass each batch's changed rows, or in append mode its final ones, to `handle`. A stop may repeat a batch."""
-        self._declare(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
+    def each_batch(self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Pass each batch's new or changed rows to `handle`. A stop may repeat a batch."""
+        self._declare(name, rows.writeStream.outputMode("update").foreachBatch(handle))
 
     def run(self) -> None:
         """Start all queries and wait for their end."""
@@ -217,23 +237,22 @@ class Queries:
 
     def _start_and_wait(self) -> None:
         """Return when all queries have ended; raise as soon as any has failed."""
-        job, reported_at = self._job, 0.0
+        job, next_report, reports = self._job, 0.0, deque()
         for writer in self._writers:
             self._started.append(writer.start())
         while not all([query.awaitTermination(timeout=1) for query in self._started]):
             now = time.time()
-            if job.idle_seconds is not None and now >= reported_at + job.idle_seconds and self._all_idle():
-                job.report_time(int(now - job.trigger_seconds - job.idle_seconds))
-                reported_at = now
+            if job.idle_seconds is not None and now >= next_report and self._all_idle():
+                reports.append(job.report_time(int(now - job.trigger_seconds - job.idle_seconds)))
+                next_report = now + max(job.idle_seconds, job.trigger_seconds)
+                if len(reports) > _KEPT_REPORTS:
+                    reports.popleft().discard()
 
     def _all_idle(self) -> bool:
         """Whether every query found nothing new when it last looked."""
         statuses = [query.status for query in self._started]
         return all(status["message"].startswith("Waiting") and not status["isDataAvailable"] for status in statuses)
 
-    def _write(self, name: str, rows: DataFrame, to: Endpoint) -> None:
-        self._declare(name, rows.writeStream.outputMode("append").format(to.format).options(**to.options))
-
     def _declare(self, name: str, writer: DataStreamWriter) -> None:
         seconds = self._job.trigger_seconds
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}

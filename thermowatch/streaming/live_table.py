@@ -75,7 +75,7 @@ class LiveTable:
     def _recent(self, merged: int, until: int) -> DataFrame:
         """Each key's latest row in the batches after `merged`, up to and including `until`."""
         spark = self.table.spark
-        folders = map(self._folder, range(merged + 1, until + 1))
+        folders = map(self._folder, range(merged + 1, min(until, merged + BATCHES_PER_MERGE) + 1))
         written = [folder for folder in folders if Location(spark, folder).exists()]
         if not written:
             return self.table.read().limit(0)
