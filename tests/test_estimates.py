@@ -7,12 +7,15 @@ from statistics import fmean, median_low
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import DAY, readings_of, write_tables
 from thermowatch.definitions import definition
 from thermowatch.operators.polylines import fewest_readings
+from thermowatch.plans.history import thinning
 from thermowatch.plans.history.series import smoothed_temperature
 from thermowatch.plans.history.thinning import thin_history
 from thermowatch.plans.profiles.calibration import calibrate_setpoints
@@ -102,7 +105,48 @@ def test_a_long_flat_stretch_keeps_only_its_ends():
     assert fewest_readings(np.zeros(len(values)), np.arange(len(values)), values, 0.25).sum() == 2
 
 
-def test_thinning_joins_lines_across_pieces_and_weeks(spark, tmp_path):
+def _fewest_by_slopes(times: np.ndarray, values: np.ndarray) -> int:
+    """The same as `_fewest` for a series without gaps, by the range of slopes that is left after each start."""
+    cost = np.arange(1, len(times) + 1)
+    for start in range(len(times) - 1):
+        span, rise = times[start + 1 :] - times[start], values[start + 1 :] - values[start]
+        above = np.maximum.accumulate((rise - 0.25 - 1e-9) / span) <= rise / span
+        reached = start + 1 + np.flatnonzero(above & (rise / span <= np.minimum.accumulate((rise + 0.25 + 1e-9) / span)))
+        cost[reached] = np.minimum(cost[reached], cost[start] + 1)
+    return cost[-1]
+
+
+def _steady_noise(seed: int, count: int, amplitude: float = 0.22, course: np.ndarray | float = 0.0) -> np.ndarray:
+    return 38 + np.round((course + np.random.default_rng(seed).uniform(-1, 1, count) * amplitude) * 16) / 16
+
+
+@pytest.mark.parametrize(("seed", "fewest"), [(8, 5), (2, 4)])
+def test_a_steady_noisy_day_keeps_the_fewest(seed, fewest):
+    assert fewest_readings(np.zeros(8640), 10 * np.arange(8640), _steady_noise(seed, 8640), 0.25).sum() == fewest
+
+
+@given(st.integers(0, 10**6), st.integers(2, 1500), st.floats(0, 0.3), st.floats(0, 1), st.floats(0, 20))
+@settings(deadline=None, max_examples=40)
+def test_thinning_keeps_the_fewest_of_any_noisy_wave(seed, count, amplitude, height, turns):
+    times = np.random.default_rng(seed).integers(1, 300, count).cumsum()
+    values = _steady_noise(seed, count, amplitude, height * np.sin(turns * times / times[-1]))
+    kept = fewest_readings(np.zeros(count), times, values, 0.25)
+    assert np.abs(np.interp(times, times[kept], values[kept]) - values).max() <= 0.25 + 1e-9
+    assert kept.sum() == _fewest_by_slopes(times, values)
+
+
+@pytest.mark.parametrize(("block_readings", "factor"), [(thinning.BLOCK_READINGS, 1), (2000, 2)])
+def test_weeks_of_noise_keep_at_most_twice_the_fewest(spark, tmp_path, monkeypatch, block_readings, factor):
+    monkeypatch.setattr(thinning, "BLOCK_READINGS", block_readings)
+    times = 300 * np.arange(4500)
+    series = [_steady_noise(seed, 4500, 0.16 + seed / 100, seed % 3 * times / times[-1]) for seed in range(8)]
+    readings = readings_of(*((str(key), list(zip(times.tolist(), values))) for key, values in enumerate(series)))
+    kept = thin_history(spark, write_tables(tmp_path, readings=readings)).count()
+    assert kept <= factor * sum(_fewest_by_slopes(times, values) for values in series)
+
+
+def test_thinning_joins_lines_across_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(thinning, "BLOCK_READINGS", 5)
     noise = np.random.default_rng(3).integers(-2, 3, 30 * DAY) / 16
     series = {
         "one kink": [(DAY + t, 38 - max(t - 50_000, 0) / 4000) for t in range(0, DAY, 10)],

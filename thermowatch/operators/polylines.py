@@ -1,14 +1,15 @@
 """The fewest readings from which straight lines give back a series within a given error.
 
 Two readings may follow each other if the straight line between them stays close to all readings in
-between. The fewest readings are a shortest path over such lines (Imai and Iri, 1988). That search is
-quadratic on a straight stretch, so it runs on pieces. The borders of the pieces are then offered up
-again: a second search runs over the readings kept around them, and joins lines across any border.
+between. The fewest readings are a shortest path over such lines (Imai and Iri, 1988). The search is
+exact. It halves the series: a line can cross the middle only if its slope suits both of its ends,
+and the range of slopes that suits a reading soon becomes empty unless the series runs straight.
 
-It need not see all omitted readings. A line is close to them if it is close to their convex hull.
+A line is close to some readings if it is close to their convex hull. That spares looking at all of
+a straight stretch, and lets a second search join lines across the border of two thinned series.
 """
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,37 +18,110 @@ from thermowatch.operators.readings import MAX_STEP
 # What becomes of a reading. One on the hull of a line is omitted too, but a longer line must pass near it.
 OMITTED, ON_HULL, NEGOTIABLE, KEPT = range(4)
 
-PIECE_READINGS = 1024
 NEGOTIABLE_LINES = 8
 
 # Lets a reading that is off by exactly the allowed error pass despite rounding.
 _ROUNDING = 1e-10
-
-
-def _best_predecessors(times: np.ndarray, values: np.ndarray, roles: np.ndarray, max_error: float) -> np.ndarray:
-    """For each reading, the one before it on a shortest path from the last that must be kept.
-
-    All searches advance together, one reading a step. Each possible start of a line keeps the range
-    of slopes that pass close to everything seen since, and is given up when that range is empty.
-    """
-    size, fixed = len(times), roles == KEPT
-    best = np.full(size, np.iinfo(np.int64).max)
-    start = at = front = np.flatnonzero(fixed[:-1] & ~fixed[1:])
-    hops, lowest, highest = np.zeros(len(start), np.int64), np.full(len(start), -np.inf), np.full(len(start), np.inf)
-    while len(front):
-        at, front = at + 1, front[~fixed[front + 1]] + 1
-        span, rise = times[at] - times[start], values[at] - values[start]
-        slope = rise / span
-        reaches = (lowest <= slope) & (slope <= highest)
-        np.minimum.at(best, at[reaches], ((hops + 1) * size + start)[reaches])
-        lowest, highest = np.maximum(lowest, (rise - max_error) / span), np.minimum(highest, (rise + max_error) / span)
-
-        alive = ~fixed[at] & (lowest <= highest)
-        fresh = front[roles[front] == NEGOTIABLE]
-        any_slope = np.full(len(fresh), np.inf)
-        pool = (start, fresh), (at, fresh), (hops, best[fresh] // size), (lowest, -any_slope), (highest, any_slope)
-        start, at, hops, lowest, highest = (np.concatenate((old[alive], new)) for old, new in pool)
-    return best % size
+# Halving stops at so many readings, and so many pairs are looked at together. Neither changes a result.
+_FEW_READINGS = 64
+_PAIRS_AT_ONCE = 2**15
+_UNREACHED = 2**31
+
+
+class _Fans(NamedTuple):
+    """Readings, each with the slopes of the lines through it that stay close to all readings as far as some border."""
+
+    readings: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    def chosen(self, which: np.ndarray | slice) -> "_Fans":
+        return _Fans(*(values[which] for values in self))
+
+    def open(self) -> "_Fans":
+        return self.chosen(self.lowest <= self.highest)
+
+    def joined(self, others: "_Fans") -> "_Fans":
+        return _Fans(*map(np.concatenate, zip(self, others)))
+
+
+class _Search:
+    """A shortest path from the first reading to the last, over those that are `eligible`."""
+
+    def __init__(self, times: np.ndarray, values: np.ndarray, eligible: np.ndarray, max_error: float):
+        self._times, self._values, self._eligible, self._error = times.astype(float), values, eligible, max_error
+        self._hops, self._before = np.r_[0, np.full(len(times) - 1, _UNREACHED)], np.zeros(len(times), np.int64)
+
+    def path(self) -> list[int]:
+        for follow_lines, *lines in self._survey(0, len(self._times))[2]:
+            follow_lines(*lines)
+        path = [len(self._times) - 1]
+        while path[-1]:
+            path.append(self._before[path[-1]])
+        return path
+
+    def _lines(self, ones: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """[one, other]: the slope between them, and how much another slope may differ and still pass the other."""
+        spans = self._times[others] - self._times[ones, None]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return (self._values[others] - self._values[ones, None]) / spans, self._error / np.abs(spans)
+
+    def _survey(self, first: int, end: int) -> tuple[_Fans, _Fans, list[tuple]]:
+        """The fans that are open back to a part's start, those open up to its end, and its lines from left to right."""
+        if end - first > _FEW_READINGS:
+            middle = (first + end) // 2
+            back, leaving, earlier = self._survey(first, middle)
+            arriving, on, later = self._survey(middle, end)
+            back = back.joined(self._narrowed(arriving, np.arange(first, middle)[::-1]))
+            on = self._narrowed(leaving, np.arange(middle, end)).joined(on)
+            return back, on, [*earlier, (self._cross, leaving, arriving), *later]
+        part = np.arange(first, end)
+        (slopes, leeway), is_ahead = self._lines(part, part), part[:, None] < part
+        slopes, leeway = np.where(is_ahead, slopes, 0), np.where(is_ahead, leeway, np.inf)
+        low, high, eligible = slopes - leeway, slopes + leeway, self._eligible[part]
+        lowest, highest = np.maximum.accumulate(low, axis=1), np.minimum.accumulate(high, axis=1)
+        linked = is_ahead & eligible & (lowest <= slopes) & (slopes <= highest)
+        back, on = _Fans(part, low.max(axis=0), high.min(axis=0)), _Fans(part, lowest[:, -1], highest[:, -1])
+        return back.chosen(eligible).open(), on.chosen(eligible).open(), [(self._walk, first, linked.T)]
+
+    def _narrowed(self, fans: _Fans, passed: np.ndarray) -> _Fans:
+        """The fans that stay open past further readings, which come nearest first."""
+        for readings in np.split(passed, [_FEW_READINGS]):
+            if len(fans.readings) > _FEW_READINGS < len(readings):
+                readings, members = np.sort(readings), np.arange(len(readings))
+                times, values = self._times[readings], self._values[readings]
+                readings = readings[np.union1d(*(_hull(times, side * values, members, members < 0) for side in (1, -1)))]
+            while len(fans.readings) and len(readings):
+                some, readings = np.split(readings, [_PAIRS_AT_ONCE // len(fans.readings) + 1])
+                slopes, leeway = self._lines(fans.readings, some)
+                lowest = np.maximum(fans.lowest, (slopes - leeway).max(axis=1))
+                fans = _Fans(fans.readings, lowest, np.minimum(fans.highest, (slopes + leeway).min(axis=1))).open()
+        return fans
+
+    def _walk(self, first: int, linked: np.ndarray) -> None:
+        """Follow the lines within a part; `linked[later, earlier]` says which there are."""
+        hops = self._hops[first : first + len(linked)]
+        for later, costs in enumerate(np.where(linked, 1, _UNREACHED)):
+            costs += hops
+            if costs[best := costs.argmin()] < hops[later]:
+                hops[later], self._before[first + later] = costs[best], first + best
+
+    def _cross(self, leaving: _Fans, arriving: _Fans) -> None:
+        """Follow the lines across a middle, from the readings with the fewest hops first, while any can still gain."""
+        leaving = leaving.chosen(np.lexsort((-leaving.readings, self._hops[leaving.readings])))
+        while len(leaving.readings):
+            arriving = arriving.chosen(self._hops[arriving.readings] > self._hops[leaving.readings[0]] + 1)
+            if not len(arriving.readings):
+                return
+            count = _PAIRS_AT_ONCE // len(arriving.readings) + 1
+            some, leaving = leaving.chosen(slice(count)), leaving.chosen(slice(count, None))
+            slopes = self._lines(some.readings, arriving.readings)[0]
+            linked = np.maximum(some.lowest[:, None], arriving.lowest) <= slopes
+            linked &= slopes <= np.minimum(some.highest[:, None], arriving.highest)
+            starts = some.readings[linked.argmax(axis=0)]
+            gains = linked.any(axis=0) & (self._hops[starts] + 1 < self._hops[arriving.readings])
+            self._hops[arriving.readings[gains]] = self._hops[starts[gains]] + 1
+            self._before[arriving.readings[gains]] = starts[gains]
 
 
 def settle(times: np.ndarray, values: np.ndarray, roles: np.ndarray, max_error: float, search_no: int) -> np.ndarray:
@@ -55,19 +129,13 @@ def settle(times: np.ndarray, values: np.ndarray, roles: np.ndarray, max_error:
 
     Each later search allows a little more for rounding, so that it accepts every line of the one before.
     """
-    present = np.flatnonzero(roles)
-    kept = roles[present] == KEPT
-    result = np.zeros(len(roles), bool)
-    if len(present):
-        limit = max_error + search_no * _ROUNDING
-        predecessors = _best_predecessors(times[present], values[present], roles[present], limit)
-        path = np.flatnonzero(kept[1:] & ~kept[:-1]) + 1
-        while len(path):
-            path = predecessors[path]
-            path = path[~kept[path]]
-            kept[path] = True
-        result[present] = kept
-    return result
+    present, kept, limit = np.flatnonzero(roles), roles == KEPT, max_error + search_no * _ROUNDING
+    fixed = np.flatnonzero(kept[present])
+    for first, last in zip(*(ends[np.diff(fixed) > 1] for ends in (fixed[:-1], fixed[1:]))):
+        part, ends = present[first : last + 1], present[[first, last]]
+        if np.abs(np.interp(times[part], times[ends], values[ends]) - values[part]).max() > limit:
+            kept[part[_Search(times[part], values[part], roles[part] != ON_HULL, limit).path()]] = True
+    return kept
 
 
 def _hull(times: np.ndarray, values: np.ndarray, members: np.ndarray, corners: np.ndarray) -> np.ndarray:
@@ -101,25 +169,7 @@ def beside(breaks: np.ndarray) -> np.ndarray:
     return np.r_[True, breaks] | np.r_[breaks, True]
 
 
-def _pieces(times: np.ndarray, values: np.ndarray, first: int, last: int, max_error: float) -> Iterator[tuple]:
-    """Halve a stretch until each piece is one straight line or short enough to search: (first, last, straight)."""
-    inside, ends = slice(first, last + 1), [first, last]
-    straight = np.abs(np.interp(times[inside], times[ends], values[ends]) - values[inside]).max() <= max_error
-    if straight or last - first <= PIECE_READINGS:
-        yield first, last, straight
-    else:
-        middle = (first + last) // 2
-        yield from _pieces(times, values, first, middle, max_error)
-        yield from _pieces(times, values, middle, last, max_error)
-
-
 def fewest_readings(series: np.ndarray, times: np.ndarray, values: np.ndarray, max_error: float) -> np.ndarray:
     """Which readings to keep, of several time-ordered series laid end to end."""
     breaks = (np.diff(series) != 0) | (np.diff(times) > MAX_STEP)
-    roles = np.full(len(times), KEPT, np.int8)
-    for stretch in zip(np.flatnonzero(np.r_[True, breaks]), np.flatnonzero(np.r_[breaks, True])):
-        for first, last, straight in _pieces(times, values, *stretch, max_error + _ROUNDING):
-            roles[first + 1 : last] = OMITTED if straight else NEGOTIABLE
-    fixed = beside(breaks)
-    kept = settle(times, values, roles, max_error, search_no=1)
-    return settle(times, values, reopen(times, values, kept, fixed, (roles == KEPT) & ~fixed), max_error, search_no=2)
+    return settle(times, values, np.where(beside(breaks), KEPT, NEGOTIABLE), max_error, search_no=1)

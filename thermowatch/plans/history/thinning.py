@@ -1,7 +1,8 @@
 """Keep only the readings needed to redraw history within a given error.
 
-Each device's weeks are thinned apart. Only the few lines at either end of a week then meet, to be
-joined across the borders, so a line may span any number of weeks and no task holds a whole history.
+A device's days are packed into blocks by their number of readings, half a year at one a minute, and
+each block is thinned to the very fewest. Only the few lines at either end of a block then meet, to be
+joined across the borders, so a line may span any number of blocks and no task holds a long history.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,22 +10,25 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, period_no
+from thermowatch.operators.blocks import BLOCK, preceding
+from thermowatch.operators.joins import lookup
 from thermowatch.operators.polylines import KEPT, NEGOTIABLE, ON_HULL, beside, fewest_readings, reopen, settle
-from thermowatch.operators.readings import MAX_STEP
+from thermowatch.operators.readings import MAX_STEP, timed
 from thermowatch.plans.inputs import clean_history
 from thermowatch.sources.scratch import materialize
 from thermowatch.sources.stored import write_table
+from thermowatch.sources.tables import read_table
 
-BLOCK_SECONDS = 7 * DAY
+BLOCK_READINGS = 2**18
 
 _READING = ["device_id", "t", "temperature"]
 
 
-def _on_series(rows: DataFrame, keys: list[Column | str], choose: Callable[..., tuple], added: str = "") -> DataFrame:
+def _on_series(rows: DataFrame, keys: list[str], choose: Callable[..., tuple], added: str = "") -> DataFrame:
     """Hand the time-ordered rows of each key to `choose`, which returns those to keep and any `added` columns."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,31 +44,44 @@ def _on_series(rows: DataFrame, keys: list[Column | str], choose: Callable[...,
     return grouped.mapInArrow(apply, f"device_id string, t bigint, temperature double{added}")
 
 
+def _in_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean history with its `block`, which holds at most `BLOCK_READINGS` and one more day of a device."""
+    day = period_no("t", DAY).alias("day_no")
+    days = timed(read_table(spark, data_dir, "readings")).groupBy("device_id", day).count()
+    earlier = F.sum(F.least("count", F.lit(DAY))).over(preceding(Window.partitionBy("device_id").orderBy("day_no")))
+    blocks = days.select("device_id", "day_no", F.floor(earlier / BLOCK_READINGS).alias(BLOCK))
+    history, later_blocks = clean_history(spark, data_dir).select("*", day), materialize(blocks.where(F.col(BLOCK) > 0))
+    placed = lookup(history, later_blocks, "device_id", "day_no", one_pass=True)
+    return placed.select(*_READING, F.zeroifnull(BLOCK).alias(BLOCK))
+
+
 def thin_history(spark: SparkSession, data_dir: str, output: str | None = None, max_error: float = 0.25) -> DataFrame:
     """Store the few readings from which straight lines give back every other within `max_error` degrees.
 
     Each device's first and last reading are kept, and so are the two around each outage.
     """
 
-    def thin_weeks(series: np.ndarray, times: np.ndarray, values: np.ndarray) -> tuple:
-        other_series, into_week = np.diff(series) != 0, times % BLOCK_SECONDS
+    def thin_blocks(series: np.ndarray, times: np.ndarray, values: np.ndarray, blocks: np.ndarray) -> tuple:
+        other_series, into_day = np.diff(series) != 0, times % DAY
         breaks = other_series | (np.diff(times) > MAX_STEP)
-        continues = np.r_[True, other_series] & (into_week < MAX_STEP)
-        goes_on = np.r_[other_series, True] & (into_week >= BLOCK_SECONDS - MAX_STEP)
+        continues = np.r_[True, other_series] & (into_day < MAX_STEP)
+        goes_on = np.r_[other_series, True] & (into_day >= DAY - MAX_STEP)
         fixed = (np.r_[True, breaks] & ~continues) | (np.r_[breaks, True] & ~goes_on)
         roles = reopen(times, values, fewest_readings(series, times, values, max_error), fixed, continues | goes_on)
         present = np.flatnonzero(roles)
         is_open = np.isin(roles[present], (ON_HULL, NEGOTIABLE))
         at_border = np.zeros(len(times), bool)
         at_border[present] = is_open | np.r_[False, is_open[:-1]] | np.r_[is_open[1:], False]
-        return present, {"role": roles, "at_border": at_border}
+        return present, {BLOCK: blocks, "role": roles, "at_border": at_border}
 
-    def join_weeks(series: np.ndarray, times: np.ndarray, values: np.ndarray, roles: np.ndarray) -> tuple:
-        outage = (np.diff(times // BLOCK_SECONDS) != 0) & (np.diff(times) > MAX_STEP)
+    def join_blocks(
+        series: np.ndarray, times: np.ndarray, values: np.ndarray, blocks: np.ndarray, roles: np.ndarray
+    ) -> tuple:
+        outage = (np.diff(blocks) != 0) & (np.diff(times) > MAX_STEP)
         roles = np.where(beside((np.diff(series) != 0) | outage), KEPT, roles)
-        return settle(times, values, roles, max_error, search_no=3), {}
+        return settle(times, values, roles, max_error, search_no=2), {}
 
-    week = ["device_id", period_no("t", BLOCK_SECONDS)]
-    weeks = materialize(_on_series(clean_history(spark, data_dir), week, thin_weeks, ", role byte, at_border boolean"))
-    joined = _on_series(weeks.where("at_border").drop("at_border"), ["device_id"], join_weeks)
-    return write_table(weeks.where(~F.col("at_border")).select(_READING).union(joined), output, "thinned_history")
+    added = f", {BLOCK} bigint, role byte, at_border boolean"
+    thinned = materialize(_on_series(_in_blocks(spark, data_dir), ["device_id", BLOCK], thin_blocks, added))
+    joined = _on_series(thinned.where("at_border").drop("at_border"), ["device_id"], join_blocks)
+    return write_table(thinned.where(~F.col("at_border")).select(_READING).union(joined), output, "thinned_history")
