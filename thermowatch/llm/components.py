@@ -1,11 +1,16 @@
 """Connected components of linked documents, by the alternating large-star and small-star steps of Kiveris et al."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.llm.sparse_joins import splittable
 from thermowatch.sources.scratch import materialize
 
+# Writes a working table down and reads it back.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
     return splittable(edges.groupBy("high").agg(F.min("low").alias("least")), "high")
@@ -30,14 +35,14 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("has_lower") == 1) & (F.col("edges") > 1)).count() == 0
 
 
-def least_reachable(links: DataFrame) -> DataFrame:
+def least_reachable(links: DataFrame, store: Store = materialize) -> DataFrame:
     """Each `doc_id` from which the links (two columns of ids) lead to a smaller one, with the least as `component_id`.
 
     The number of passes grows with the logarithm of the longest chain, and no pass gathers a component.
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges = store(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
+        edges = store(_small_star(_large_star(edges).distinct()).distinct())
     return edges.toDF("doc_id", "component_id")

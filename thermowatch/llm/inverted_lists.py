@@ -12,24 +12,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermowatch.llm.block_pairs import paired
+from thermowatch.llm.components import Store
 from thermowatch.llm.shingles import PARITY_WORDS, Similarity
-from thermowatch.sources.scratch import materialize
+from thermowatch.llm.sparse_joins import splittable
 
 # A list is divided into parts of about this many members, which go to different tasks.
 PART_MEMBERS = 256
 
 
-def invert_sketches(sketched: DataFrame, similarity: Similarity) -> DataFrame:
+def invert_sketches(sketched: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """List the documents (`node`, `doc_id`, `size`, `sketch`): `value`, `member`, the list's `pivot` and `length`."""
     retained = sketched.select("node", F.explode("sketch").alias("value"))
-    shared = materialize(retained.groupBy("value").count().where(F.col("count") > 1))
+    shared = splittable(retained.groupBy("value").count().where(F.col("count") > 1), "value")
     document = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("value"))
     whole_document = document.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     typicality = F.sum(F.log("count")).over(whole_document) / F.sqrt(F.least("size", F.lit(similarity.sketch_size)))
     tail = F.row_number().over(document).cast("long")
     member = F.struct(typicality.alias("typicality"), "doc_id", "node", "size", tail.alias("tail"))
     size, tail = F.col("member.size"), F.col("member.tail")
-    entries = materialize(
+    entries = store(
         retained.join(shared, "value")
         .join(sketched.select("node", "doc_id", "size"), "node")
         .select("value", "count", member.alias("member"))
@@ -46,9 +47,9 @@ def invert_sketches(sketched: DataFrame, similarity: Similarity) -> DataFrame:
     # Of lists with the same members, the rarest has the longest tails and stands for all.
     rarest = F.min(F.struct("count", "value", "pivot", "least_size")).alias("rarest")
     heads = heads.where(F.col("pivot").isNotNull() & (F.col("length") > 1)).groupBy("members", "length").agg(rarest)
-    listed = entries.join(materialize(heads.select("rarest.*", "length").drop("count")), "value")
+    listed = entries.join(heads.select("rarest.*", "length").drop("count"), "value")
     listed = listed.where(similarity.may_reach(tail, size, F.col("least_size")))
-    return materialize(listed.select("value", "member", "pivot", "length"))
+    return store(listed.select("value", "member", "pivot", "length"))
 
 
 def _possible_pairs(rows: DataFrame, one: Column, other: Column, similarity: Similarity, *bounds: Column) -> DataFrame:
@@ -62,10 +63,12 @@ def pivot_pairs(lists: DataFrame, similarity: Similarity) -> DataFrame:
     return _possible_pairs(lists, F.col("member"), F.col("pivot"), similarity)
 
 
-def stray_pairs(lists: DataFrame, components: DataFrame, sketched: DataFrame, similarity: Similarity) -> DataFrame:
+def stray_pairs(
+    lists: DataFrame, components: DataFrame, sketched: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
     """Every other pair on a list that may be linked and is not yet in one of the `components`."""
     member, stray, component = F.col("member"), F.col("stray"), F.col("component")
-    placed = materialize(
+    placed = store(
         lists.join(components, member["doc_id"] == components["doc_id"], "left").select(
             *lists.columns, F.coalesce("component_id", member["doc_id"]).alias("component")
         )
@@ -76,7 +79,7 @@ def stray_pairs(lists: DataFrame, components: DataFrame, sketched: DataFrame, si
     )
     unsettled = (
         placed.where(~is_pivot)
-        .join(materialize(homes.where("has_strays")), "value")
+        .join(store(homes.where("has_strays")), "value")
         .join(sketched.select("node", "parity"), member["node"] == F.col("node"))
     )
     strays = unsettled.where(component != F.col("home")).select(

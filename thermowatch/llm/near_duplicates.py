@@ -14,27 +14,26 @@ from pyspark.sql import functions as F
 
 from thermowatch.llm.block_pairs import keep_pairs
 from thermowatch.llm.columns import row_key, spare_name, whole_text
-from thermowatch.llm.components import least_reachable
+from thermowatch.llm.components import Store, least_reachable
 from thermowatch.llm.inverted_lists import invert_sketches, pivot_pairs, stray_pairs
 from thermowatch.llm.shingles import Similarity, add_screens, add_sketches, shingle_set, union_sketch
 from thermowatch.llm.sparse_joins import sparse_inner_join, sparse_left_join
 from thermowatch.sources.scratch import materialize, short_lived_shuffles
 
 
-def _suspects(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _suspects(sets: DataFrame, texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The sets that share enough of their screen, each with its `text`, its whole sketch and its number as a `node`."""
     retained, size = similarity.screen_size, F.col("size")
     holders = sets.select("set", F.explode("screen").alias("value")).groupBy("value")
     unshared = holders.agg(F.count("*").alias("n"), F.min("set").alias("set")).where("n = 1").groupBy("set").count()
     shared = F.least(size, F.lit(retained)) - F.zeroifnull("count")
     screened = sets.select("set", "document", size, F.col("screen")[0].alias("least")).join(unshared, "set", "left")
-    wanted = materialize(screened.where(similarity.may_reach(shared, size, shared, retained)).drop("set", "count"))
+    wanted = screened.where(similarity.may_reach(shared, size, shared, retained))
     # Near copies mostly have the same least value, so this order puts them in the same blocks.
-    order = "least", "document"
-    found = sparse_inner_join(texts, wanted, "document").dropDuplicates(["document"])
-    numbered = materialize(found).repartitionByRange(*order).sortWithinPartitions(*order)
-    numbered = numbered.select(F.monotonically_increasing_id().alias("node"), "document.doc_id", size, "text")
-    return materialize(add_sketches(numbered, similarity))
+    ordered = wanted.repartitionByRange("least", "set").sortWithinPartitions("least", "set")
+    numbered = store(ordered.select("document", size, F.monotonically_increasing_id().alias("node")))
+    found = sparse_inner_join(texts, numbered, "document").dropDuplicates(["document"])
+    return store(add_sketches(found.select("node", "document.doc_id", size, "text"), similarity))
 
 
 def _estimated(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -45,7 +44,7 @@ def _estimated(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
         shared, retained = union_sketch(sketch, other, similarity.sketch_size)
         return shared >= least or 100 * shared >= similarity.percent * retained
 
-    return materialize(keep_pairs(pairs, suspects, "sketch", lambda sketch: sketch.values.to_numpy(), passes))
+    return keep_pairs(pairs, suspects, "sketch", lambda sketch: sketch.values.to_numpy(), passes)
 
 
 def _verified_links(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -62,23 +61,29 @@ def _verified_links(pairs: DataFrame, suspects: DataFrame, similarity: Similarit
 
 def _components(texts: DataFrame, screened: DataFrame, similarity: Similarity) -> DataFrame:
     """`doc_id` and `component_id` of every document that is linked with one of a smaller id."""
+    most_files = max(len(screened.inputFiles()), texts.sparkSession.sparkContext.defaultParallelism)
+
+    def store(rows: DataFrame) -> DataFrame:
+        """A working table needs no more files than the corpus has splits, however many partitions a shuffle has."""
+        return materialize(rows.coalesce(most_files))
+
     comparable = screened.where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
-    sets = materialize(
+    sets = store(
         comparable.groupBy("digest")
         .agg(F.min("document").alias("document"), F.first("size").alias("size"), F.first("screen").alias("screen"))
         .withColumn("set", F.monotonically_increasing_id())
     )
     representatives = sets.select("digest", F.col("document.doc_id").alias("representative"))
     copies = comparable.join(representatives, "digest").select("doc_id", "representative")
-    suspects = _suspects(sets, texts, similarity)
+    suspects = _suspects(sets, texts, similarity, store)
 
     def links(pairs: DataFrame) -> DataFrame:
         return _verified_links(_estimated(pairs, suspects, similarity), suspects, similarity)
 
-    lists = invert_sketches(suspects, similarity)
-    components = least_reachable(copies.union(links(pivot_pairs(lists, similarity))))
-    unsettled = materialize(stray_pairs(lists, components, suspects, similarity))
-    return components if unsettled.isEmpty() else least_reachable(components.union(links(unsettled)))
+    lists = invert_sketches(suspects, similarity, store)
+    components = least_reachable(copies.union(links(pivot_pairs(lists, similarity))), store)
+    unsettled = store(stray_pairs(lists, components, suspects, similarity, store))
+    return components if unsettled.isEmpty() else least_reachable(components.union(links(unsettled)), store)
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
