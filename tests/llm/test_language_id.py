@@ -1,13 +1,20 @@
 """Languages are measured on held-out documents, and Viterbi against the textbook version."""
 
+import random
+import re
+import tracemalloc
 import zlib
-from itertools import pairwise
+from dataclasses import replace
+from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_passes_clashes, frame, prose, read_rows, with_clashes, write_corpus
+from thermowatch.llm import language_id
+from thermowatch.llm.batches import small_batches
 from thermowatch.llm.language_id import identify_languages, train_language_profiles
 from thermowatch.llm.queries import document_languages
 from thermowatch.llm.viterbi import best_labels
@@ -74,6 +81,59 @@ def test_spans_of_mixed_texts(spark, profiles):
     assert (mark.lang_pred, mark.score, mark.spans) == ("und", 0, [])
 
 
+def plain_word_scores(word: str, profiles) -> np.ndarray:
+    padded, total = f" {word} ", np.zeros(len(ALPHABETS))
+    for start in range(len(padded)):
+        hashed = 0
+        for letter in padded[start : start + 4]:
+            hashed = ((hashed ^ hashed >> 15) + ord(letter)) * 0x9E3779B1 % 2**32
+            total += profiles.weights[hashed >> 15]
+    same_script = np.array([letters.isascii() == word.isascii() for letters in ALPHABETS.values()])
+    return np.where(same_script, np.rint(np.maximum(total - total[same_script].max(), -8) * 256) / 256, -np.inf)
+
+
+def plain_identification(text: str, profiles) -> tuple:
+    """Word by word, with the textbook Viterbi and its pointers."""
+    words, paths = list(re.finditer(r"\S+", text)), [(0.0, [])] * len(ALPHABETS)
+    scores = [plain_word_scores(word[0], profiles) for word in words]
+    for of_word in scores:
+        best, leader = max(paths, key=lambda path: path[0])
+        before = [path if path[0] >= best - 12 else (best - 12, leader) for path in paths]
+        paths = [(total + of_word[label], [*labels, label]) for label, (total, labels) in enumerate(before)]
+    labelled = list(zip(max(paths, key=lambda path: path[0])[1], words, scores))
+    letters = [sum(len(word[0]) for label, word, _ in labelled if label == own) for own in range(len(ALPHABETS))]
+    main = letters.index(max(letters))
+    totals = sum(of_word for label, _, of_word in labelled if label == main)
+    runs = [list(run) for _, run in groupby(labelled, key=lambda entry: entry[0])]
+    spans = [(run[0][1].start(), run[-1][1].end(), profiles.languages[run[0][0]]) for run in runs]
+    return profiles.languages[main], max(letters) / sum(letters) / np.exp(totals - totals[main]).sum(), spans
+
+
+def test_languages_scores_and_spans_match_plain_python(spark, profiles):
+    draw, alphabets = random.Random(1), [*ALPHABETS.values(), "ae", "aeibkl"]
+    parts = (prose(seed, draw.randint(1, 12), draw.choice(alphabets)) for seed in range(1000, 9000))
+    texts = [" ".join(next(parts) for _ in range(draw.randint(1, 6))) for _ in range(300)]
+    for row in identify_languages(frame(spark, list(enumerate(texts))), profiles).collect():
+        lang, score, spans = plain_identification(row.text, profiles)
+        assert (row.lang_pred, row.score, list(map(tuple, row.spans))) == (lang, pytest.approx(score, abs=1e-3), spans)
+
+
+def test_a_hundred_languages_take_little_memory(spark, profiles, monkeypatch):
+    def peak_bytes(_rows, _schema, kernel, size) -> int:
+        tracemalloc.start()
+        for batch in small_batches([pa.record_batch({"text": [prose(seed, 400) for seed in range(400)]})], size):
+            kernel(batch[0])
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak
+
+    copies = np.arange(100) % 2
+    many = replace(profiles, weights=profiles.weights[:, copies].copy(), candidates=profiles.candidates[:, copies])
+    monkeypatch.setattr(language_id, "add_computed", peak_bytes)
+    peak = identify_languages(frame(spark, []), replace(many, languages=list(map(str, range(100)))))
+    assert peak - many.weights.nbytes < 100e6
+
+
 def test_clashing_columns_and_empty_tables(spark, profiles, empty_corpus):
     documents = frame(spark, [(1, "abc")])
     assert profiles.languages == list(ALPHABETS)

@@ -6,7 +6,7 @@ Viterbi then labels the words of a text so that a change of language must pay fo
 
 from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.llm.arrays import lists, owners, row_sums, runs, structs
-from thermowatch.llm.batches import PerWorker, add_computed, small_batches
+from thermowatch.llm.batches import BATCH_SIZE, PerWorker, add_computed, small_batches
 from thermowatch.llm.columns import whole_text
 from thermowatch.llm.scripts import GRAM_ORDERS, SCRIPT_COUNT, ScriptWords, character_table
 from thermowatch.llm.viterbi import best_labels
@@ -31,6 +31,8 @@ MIN_SCRIPT_SHARE = 0.02
 SWITCH_PENALTY = 12.0
 MAX_WORD_EVIDENCE = 8.0
 
+# With more languages than this, batches shrink in proportion, since each word has a score for each.
+_LANGUAGES_PER_BATCH = 8
 _SMOOTHING = 0.05
 _STEPS_PER_NAT = 256
 _RULED_OUT = -(2**28)
@@ -110,11 +112,21 @@ def _form_scores(words: ScriptWords, profiles: LanguageProfiles) -> np.ndarray:
     return steps * candidates.any(axis=1, keepdims=True)
 
 
+def _narrowed(profiles: LanguageProfiles, scripts: np.ndarray) -> LanguageProfiles:
+    """Just the languages that are written in one of these scripts, and the first, which wins where none is."""
+    kept = np.union1d(np.flatnonzero(profiles.candidates[np.unique(scripts)].any(axis=0)), [0])
+    if len(kept) == len(profiles.languages):
+        return profiles
+    columns = {name: getattr(profiles, name).take(kept, axis=1) for name in ("weights", "candidates")}
+    return replace(profiles, languages=[profiles.languages[number] for number in kept], **columns)
+
+
 def _identify(texts: pa.Array, profiles: LanguageProfiles, switch_penalty: float) -> list:
     if not profiles.languages:
         return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)]
-    names = pa.array([*profiles.languages, UNDETERMINED])
     words = ScriptWords(texts, profiles.characters)
+    profiles = _narrowed(profiles, words.form_scripts)
+    names = pa.array([*profiles.languages, UNDETERMINED])
     scores = _form_scores(words, profiles).take(words.forms, axis=0)
     labels = best_labels(scores.T, words.offsets, round(switch_penalty * _STEPS_PER_NAT))
 
@@ -144,7 +156,9 @@ def identify_languages(
     share of all letters, times the probability of that language for those words. Letters in a script that was not
     learned count for no language, so a text of only such letters scores 0. A text that is null or has no letter is
     `und`, with score 0 and no spans, and so is every text if nothing was learned. Repeated rows get the same result.
+    A very long text is labelled whole, in about four times its size of memory per candidate. No rows give no rows.
     """
     shipped = PerWorker(documents.sparkSession, LanguageProfiles, *astuple(profiles))
     schema = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
-    return add_computed(documents, schema, lambda texts: _identify(texts, shipped.get(), switch_penalty))
+    size = BATCH_SIZE * _LANGUAGES_PER_BATCH // max(len(profiles.languages), _LANGUAGES_PER_BATCH)
+    return add_computed(documents, schema, lambda texts: _identify(texts, shipped.get(), switch_penalty), size=size)
