@@ -4,6 +4,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import product
 
 import numpy as np
@@ -41,6 +42,14 @@ def filled_leaves(classes: Classes) -> tuple[np.ndarray, np.ndarray]:
     return slots, leaves - classes.first_leaves(slots)
 
 
+@cache
+def feature_hash(*tokens: int) -> int:
+    key = np.ones(1, np.uint64)
+    for token in tokens:
+        key = mix(key ^ np.uint64(token % 2**64))
+    return int(key[0])
+
+
 class PlainScorer:
     """Scores token by token, with every class's mass counted anew from the training texts."""
 
@@ -66,10 +75,7 @@ class PlainScorer:
 
     def choice(self, level: int, histories: list[list[int]], node: int, prior: float, half: int) -> float:
         for table, (history, distances) in zip(self.weights[level_tables(level)], product(histories, FEATURES)):
-            key = np.ones(1, np.uint64)
-            for distance in distances:
-                key = mix(key ^ np.uint64(([-1] * 3 + history)[-distance] % 2**64))
-            place, is_subtracted = divmod(int(key[0]), 2)
+            place, is_subtracted = divmod(feature_hash(*(([-1] * 3 + history)[-back] for back in distances)), 2)
             prior += table[(place ^ node) % len(table)] * (-1) ** is_subtracted
         return 1 / (1 + math.exp(-prior if half else prior))
 
@@ -124,7 +130,7 @@ def test_scores_equal_a_plain_scorer_whose_chances_of_all_tokens_add_up_to_one(s
     scores = {row.doc_id: row.score for row in score_documents(frame(spark, tests), model).collect()}
     for doc_id, text in tests:
         tokens = plain.tokens_of(text)
-        chances = [plain.chance(tokens[:at][-3:], plain.slot(*token), token[0], depths) for at, token in enumerate(tokens)]
+        chances = [plain.chance(tokens[:at], plain.slot(*token), token[0], depths) for at, token in enumerate(tokens)]
         assert scores[doc_id] == pytest.approx(sum(map(math.log10, chances)), rel=1e-5)
     outcomes = [(slot, token) for slot in range(SLOTS) for token in [*plain.members[slot], *[None] * (slot >= 2048)]]
     before = plain.tokens_of(documents[0][1])[:3]

@@ -60,8 +60,8 @@ def candidates(monkeypatch) -> list[int]:
 def templated(pages: int) -> list[str]:
     """Pages of 200 words that differ only in twelve slots, each with five values."""
     draw, words = random.Random(4), prose(6, 200).split()
-    slots = range(10, 200, 16)
-    return [" ".join(word + draw.choice("01234") * (at in slots) for at, word in enumerate(words)) for _ in range(pages)]
+    template = " ".join(word + "{}" * (place % 16 == 10) for place, word in enumerate(words))
+    return [template.format(*draw.choices("01234", k=12)) for _ in range(pages)]
 
 
 def test_the_report_matches_brute_force(spark, corpus):

@@ -141,7 +141,8 @@ def test_long_runs_take_linear_time(unit):
 
 
 def test_every_mix_of_disguises_is_found_and_nothing_beside_it(sample):
-    signs = product([" [at] ", "(at)", "_at_", " AT ", " @ ", " @", "@ ", "\uff20", " at "], [" dot ", "[.]", "_dot_", "."])
+    ats = [" [at] ", "(at)", "_at_", " AT ", " @ ", " @", "@ ", "\uff20", " at "]
+    signs = product(ats, [" dot ", "[.]", "_dot_", "."])
     addresses = [f"jane{dot}doe{at}{host}{dot}com" for at, dot in signs for host in ("gmail", "gm\u0430il")]
     texts = [text for _, text, *_ in read_rows(sample) if not spans_of(text)]
     for text, address in zip(texts, addresses):

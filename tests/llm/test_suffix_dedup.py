@@ -67,7 +67,7 @@ def test_lengths_at_the_limit_overlaps_shared_ids_and_cut_characters(spark):
     text = prose(1, 80)
     documents = [(5, text), (6, f"#{text[7:56]}#"), (7, f"#{text[7:57]}#"), (8, text[100:160] + text[20:90])]
     documents += [(9, text[135:160] + text[20:45]), (10, text[:25]), (11, text[25:50]), (None, text), (5, text)]
-    documents += [(5, f"{text} again"), (12, f"{prose(2, 30)} {prose(2, 30)}"), (None, prose(3, 30)), (13, prose(3, 30))]
+    documents += [(5, f"{text} again"), (12, prose(2, 30) * 2), (None, prose(3, 30)), (13, prose(3, 30))]
     documents += [(14, f"é{text[:60]}é"), (15, f"©{text[:60]}è"), (16, text[:70]), (16, prose(4, 30)), (17, None)]
     documents += [(18, "\0" * 200), (19, "\0" * 50), (20, "ab" * 70_000), (21, "ba" * 70_000 + "c")]
     assert_matches_brute_force(spark, documents, 50)

@@ -137,7 +137,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str) -> DataFrame:
 
     The ids are those that the `tokenizers` library gives without adding special tokens, truncation or padding. A
     special token that is written out in a text becomes its id. Null and empty texts have no ids, repeated rows get the
-    same, and the time for a text is linear in its length even if it is one word.
+    same, and the time for a text is linear in its length even if it is one word. An empty table gives no rows.
     """
     return add_computed(documents, _ENCODED, _encoding(documents.sparkSession, _read_vocabulary(tokenizer_path)))
 

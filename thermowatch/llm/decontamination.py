@@ -105,7 +105,8 @@ def find_contamination(
 
     A null or empty text has no words, in either table. An item without an id causes hits but is not named, and items
     that share an id are one. Repeated documents get the same result each. The windows are measured before they are
-    broadcast: beyond `broadcast_bytes` they are divided, and the documents are scanned once for each share.
+    broadcast: beyond `broadcast_bytes` they are divided, and the documents are scanned once for each share. A very
+    long text is scanned whole. An empty table gives no rows, and an empty benchmark hits nothing.
     """
     windows = materialize(_benchmark_windows(benchmark, window_words))
     window_bytes = _BYTES_PER_WINDOW + F.octet_length("phrase") + F.zeroifnull(F.octet_length("item_id"))

@@ -126,8 +126,9 @@ def _boilerplate(documents: DataFrame, host: str, rules: QualityRules) -> DataFr
     lines = materialize(_hashed_lines(documents, host)).withColumn("text_hash", F.col("document.text_hash"))
     texts, is_original = F.count_distinct("text_hash"), F.col("is_copy").isNull()
     hosts = lines.groupBy("host").agg(texts.alias("host_documents"))
-    common = lines.groupBy("host", "line").agg(texts.alias("holders")).where(F.col("holders") > rules.max_line_documents)
-    held = lines.drop("ends").join(materialize(common), ["host", "line"])
+    counted = lines.groupBy("host", "line").agg(texts.alias("holders"))
+    common = materialize(counted.where(F.col("holders") > rules.max_line_documents))
+    held = lines.drop("ends").join(common, ["host", "line"])
     held = materialize(held.join(_near_copies(lines, rules), ["host", "text_hash"], "left"))
 
     line_documents = F.least(F.col("originals") + 1, "holders")

@@ -151,7 +151,7 @@ def find_repeated_passages(
     Every verbatim repeat of more than `passage_words` words is found, from its first word to its last. No repeat
     under `passage_words - 2 * max_chunk_words - 2` words, by default 24, is touched. The first occurrence is the
     earliest in the document with the least id. Null ids come last, and rows that tie on the least id all keep it.
-    A null text has no words and an empty `clean_text`.
+    A null text has no words and an empty `clean_text`, a very long one is chunked whole, and no rows give no rows.
 
     Only digests are shuffled for all documents; a text is shuffled only if it holds a repeat.
     """

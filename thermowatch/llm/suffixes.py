@@ -108,7 +108,8 @@ class SuffixLayout:
             places, behind, ahead, keys, _ = self._anchors(data, whole)
             is_ahead = prefix_mask(ahead, room)
             is_behind = prefix_mask(ahead + behind, room) ^ is_ahead
-            body = _rows(data, places, room) * is_ahead | _rows(data[::-1], len(data) - places - ahead, room) * is_behind
+            body = _rows(data, places, room) * is_ahead
+            body |= _rows(data[::-1], len(data) - places - ahead, room) * is_behind
             body[np.arange(len(body)), ahead + behind] = behind + 1
             yield as_strings(np.hstack([as_matrix(self._range_of(keys).astype(">u4")), body])), start + places
 
@@ -176,8 +177,8 @@ def repeated_reaches(run: Runs, least_ids: np.ndarray, layout: SuffixLayout) ->
 
     # Among the suffixes of one key, the bytes behind the anchors are put in order too.
     key_numbers = np.cumsum(shared_ahead < layout.key_bytes).astype(">u4")
-    backwards = _rows(suffixes.view(np.uint8), np.arange(len(chosen)) * layout.width + RANGE_BYTES + ahead, layout.width)
-    backwards = as_strings(np.hstack([as_matrix(key_numbers), backwards[:, : layout.most_behind]]))
+    rests = _rows(suffixes.view(np.uint8), np.arange(len(chosen)) * layout.width + RANGE_BYTES + ahead, layout.width)
+    backwards = as_strings(np.hstack([as_matrix(key_numbers), rests[:, : layout.most_behind]]))
     order = np.argsort(backwards)
     shared_behind, rank = shared_prefixes(backwards[order]) - key_numbers.itemsize, np.argsort(order)
     most_behind = np.minimum(behind, _neighbours(shared_behind)[rank])

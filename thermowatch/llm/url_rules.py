@@ -139,7 +139,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = LOW_VALUE_PATTERNS, def
     The host is what follows the first `://`, up to `/`, `?` or `#`, with A to Z in lower case; the path goes on to
     `?` or `#`. Site rules come before patterns, among either the longest wins, and a tie goes to blocking. If nothing
     fits, the verdict is `default`. A URL that is null or lacks `://` has an empty host and path and gets the default
-    too. Repeated rows get the same verdict each.
+    too. Repeated rows get the same verdict each. A very long URL is matched whole. An empty table gives no rows.
     """
     if sum(len(rule.text) for rule in rules) > MAX_RULE_CHARACTERS:
         raise ValueError(f"the rules have more than {MAX_RULE_CHARACTERS} characters; apply them in several lists")
