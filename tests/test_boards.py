@@ -1,16 +1,18 @@
 """Readings under a shared name are split into regular boards, and other names are left whole."""
 
+import random
 from collections import defaultdict
 from itertools import pairwise
 from statistics import fmean, median_low
 
 import pytest
 
-from tests.compare import run_sql
+from tests import brute_force
+from tests.compare import assert_same_rows, run_sql
 from tests.tables import DAY, MIDNIGHT, readings_of, write_tables
 from thermowatch.definitions import definition
-from thermowatch.plans.quality import boards
 from thermowatch.plans.quality.boards import split_shared_names
+from thermowatch.plans.verdicts.boards import board_verdicts
 
 
 def grouped(rows) -> dict:
@@ -40,9 +42,8 @@ def regular(series: list[tuple]) -> int:
     return sum(max(usual - 2, 5) <= b[0] - a[0] <= usual + 2 and abs(b[2] - a[2]) <= 1 for a, b in pairwise(series))
 
 
-@pytest.mark.parametrize(("tables", "per_task"), [("sample", boards.READINGS_PER_TASK), ("awkward", 500)])
-def test_just_the_irregular_names_are_split(spark, request, monkeypatch, tables, per_task):
-    monkeypatch.setattr(boards, "READINGS_PER_TASK", per_task)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_just_the_irregular_names_are_split(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     found = board_series(spark, data_dir)
     for name, series in named_series(data_dir).items():
@@ -67,9 +68,8 @@ def test_pooled_names_are_told_apart_again(spark, sample, tmp_path):
     assert fmean(pair in pairs for series in originals for pair in pairwise(series)) > 0.9
 
 
-def test_boards_stay_whole_when_a_crowded_day_is_cut(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(boards, "READINGS_PER_TASK", 300)
-    # Two boards share a period, and the last is too slow to show within one range.
+def test_boards_stay_whole_across_blocks(spark, tmp_path):
+    # Two boards share a period, and the last is so slow that it shows only once the others are explained.
     rhythms = [(32, 37.0), (60, 22.0), (60, 30.0), (69, 45.0), (1700, 5.0)]
     originals = [
         [(t, level) for t in range(MIDNIGHT + 7 * index, MIDNIGHT + DAY // 2, period)]
@@ -78,3 +78,34 @@ def test_boards_stay_whole_when_a_crowded_day_is_cut(spark, monkeypatch, tmp_pat
     readings = readings_of(*(("shared", series) for series in originals))
     found = board_series(spark, write_tables(tmp_path, readings=readings))
     assert sorted([(t, value) for t, _, value in series] for series in found.values()) == originals
+
+
+def test_a_flood_of_several_readings_a_second_is_split_into_regular_boards(spark, tmp_path):
+    draw, series = random.Random(1), []
+    for _ in range(300):
+        period = draw.choice([32, 60, 69]) + draw.uniform(-0.4, 0.4)
+        start, level, beats = draw.uniform(0, 60), draw.gauss(38, 0.3), range(int(6000 / period))
+        series.append([(MIDNIGHT + start + beat * period, round(draw.gauss(level, 0.1) * 16) / 16) for beat in beats])
+    found = board_series(spark, write_tables(tmp_path, readings=readings_of(*(("shared", part) for part in series))))
+    assert sum(map(regular, found.values())) >= 0.8 * sum(map(len, series))
+
+
+def test_a_failing_board_that_its_name_hides_is_judged_by_itself(spark, tmp_path):
+    def board(start: int, level: float) -> list[tuple]:
+        return [(t, level) for t in range(MIDNIGHT + start, MIDNIGHT + 3000, 32)]
+
+    shared = [("shared", board(start, level)) for start, level in ((0, 38.5), (9, 38.5), (20, 37.0))]
+    readings = readings_of(*shared, ("shared", [(MIDNIGHT + 999, 90.0)]), ("alone", board(0, 37.0)))
+    output = tmp_path / "output"
+    verdicts = board_verdicts(spark, write_tables(tmp_path, readings=readings * 2), output=str(output)).toArrow()
+
+    stored, expected = spark.read.parquet(str(output / "board_readings")).collect(), []
+    names = brute_force.windows_of((row.device_id, row.t, row.temperature, 0) for row in stored)
+    boards = brute_force.windows_of(((row.device_id, row.board_no), row.t, row, 0) for row in stored)
+    for ((name, number), start), members in boards.items():
+        points, ids = [(t, row.temperature) for t, row in members], sorted(row.reading_id for _, row in members)
+        own, pooled = brute_force.status(points), brute_force.status(names[name, start])
+        measures = len(points), fmean(value for _, value in points), brute_force.sse(points)
+        expected.append((name, number, start, ids, *measures, own, pooled, pooled == "Stable" != own))
+    assert_same_rows(verdicts, expected)
+    assert {row[:2] for row in expected if row[-1]} == {("shared", 3)}

@@ -1,150 +1,136 @@
-"""Untangle interleaved series by their rhythm and level.
+"""Give each reading of a shared name the period at which its board seems to report.
 
-A board reports at a steady period, and its temperature changes little in between. So for each period
-that the times suggest, readings are matched with their likeliest successors. Long chains of matches
-are no accident: they are taken out, and joined into boards where one ends before the next begins.
+Periods are scored on occupancy: the number of readings in each cell, which is one second at one level of temperature.
+Spark counts the cells, and however many boards share a name, a block of six hours has a bounded number of them.
 """
 
 import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from thermowatch.functions.clock import HOUR
+from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks
 
 MIN_PERIOD = 5
 MAX_PERIOD = 1800
 MAX_JITTER = 2
 MAX_CHANGE = 1.0
-STRAY = -1
-
-# Chains must be this long in the first round, and may be shorter once the surest have been taken out.
-_CHAIN_LENGTHS = (20, 8)
-# New periods are sought for as long as the last ones explained this share of the readings that were left.
-_MIN_PROGRESS = 0.05
-_PERIODS_PER_ROUND = 12
-_BEATS = 4
-# Periods are proposed from about this many readings, evenly spread. All readings are matched.
-_PROBES = 20_000
-# When choosing a successor, a degree of change weighs as much as this many seconds off the beat.
-_SECONDS_PER_DEGREE = 4.0
-_MATCHING_PASSES = 10
-# More than the range of plausible temperatures, so that time and temperature make one sort key.
-_LEVELS = 256
-
-
-def _beat_scores(times: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each period, how many readings more than by chance are followed on the beat by several of their level."""
-    # The levels are laid end to end on one time axis. A reading also shows in the nearer of the adjacent levels.
-    span = times[-1] - times[0] + _BEATS * (MAX_PERIOD + 2)
-    levels, numbers = np.unique((values + [[0], [-MAX_CHANGE], [MAX_CHANGE]]) // (2 * MAX_CHANGE), return_inverse=True)
-    places, busy = numbers.reshape(3, -1) * span + times - times[0], np.zeros(len(levels) * span, bool)
-    busy[places] = True
-    probes = np.sort(places[0])[:: len(times) // _PROBES + 1]
-    scores = np.zeros(MAX_PERIOD + 1)
-    for period in range(MIN_PERIOD, MAX_PERIOD + 1):
-        reached = probes[busy[probes + period]] + period
-        # A period need not be whole seconds, so each beat is counted from the busy second nearest to the one before.
-        for _ in range(_BEATS - 1):
-            due = reached + period
-            reached = np.where(busy[due], due, np.where(busy[due - 1], due - 1, due + 1))
-            reached = reached[busy[reached]]
-        scores[period] = len(reached)
-    return scores - np.median(scores)
-
-
-def likely_periods(times: np.ndarray, values: np.ndarray) -> list[int]:
-    """The periods that stand out. Every multiple of a period scores about as well as it, so the shortest come first."""
-    scores = _beat_scores(times, values)
-    peaks = (scores > scores.max() / 4) & (scores >= np.roll(scores, 1)) & (scores > np.roll(scores, -1))
-    return sorted({*np.flatnonzero(peaks)[:_PERIODS_PER_ROUND], max(scores.argmax(), MIN_PERIOD)})
-
-
-def _cheapest(owners: np.ndarray, size: int) -> np.ndarray:
-    """Whether each entry is its owner's first."""
-    first = np.full(size, len(owners))
-    np.minimum.at(first, owners, np.arange(len(owners)))
-    return first[owners] == np.arange(len(owners))
-
-
-def _chains(times: np.ndarray, values: np.ndarray, period: int) -> np.ndarray:
-    """The first reading of the chain that each belongs to. Readings come ordered by time, then temperature."""
-    size, keys = len(times), (times - times[0]) * _LEVELS + values
-    heads, has_successor = np.arange(size), np.zeros(size, bool)
-    steps = np.arange(max(period - MAX_JITTER, MIN_PERIOD), period + MAX_JITTER + 1)
-    for _ in range(_MATCHING_PASSES):
-        # For each possible step, only the two free readings that are nearest in temperature are considered.
-        earlier, free = np.flatnonzero(~has_successor), np.flatnonzero(heads == np.arange(size))
-        above = np.searchsorted(keys[free], keys[earlier] + steps[:, None] * _LEVELS).ravel()
-        earlier, later = np.tile(earlier, 2 * len(steps)), free[np.r_[above - 1, above].clip(0, len(free) - 1)]
-        step, change = times[later] - times[earlier], np.abs(values[later] - values[earlier])
-        possible = np.flatnonzero((step >= steps[0]) & (step <= steps[-1]) & (change <= MAX_CHANGE))
-        if not len(possible):
-            break
-        cost = np.abs(step[possible] - period) + _SECONDS_PER_DEGREE * change[possible]
-        earlier, later = (side[possible[np.argsort(cost, kind="stable")]] for side in (earlier, later))
-        mutual = _cheapest(earlier, size) & _cheapest(later, size)
-        heads[later[mutual]], has_successor[earlier[mutual]] = earlier[mutual], True
-    while (heads != heads[heads]).any():
-        heads = heads[heads]
-    return heads
-
-
-def _misfit(pause: np.ndarray, change: np.ndarray, period: int) -> np.ndarray:
-    """How badly a series of this period continues boards, after such a pause and change of temperature."""
-    off_beat = np.abs(pause - np.maximum(np.rint(pause / period), 1) * period)
-    return off_beat + pause / period + _SECONDS_PER_DEGREE * change
-
-
-def _join_chains(
-    chains: list[tuple[int, np.ndarray]], times: np.ndarray, values: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Give each chain to the idle board of its period that it continues best, or to a new one."""
-    boards = np.full(len(times), STRAY)
-    periods, last = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for period, members in sorted(chains, key=lambda chain: chain[1][0]):
-        pause, change = times[members[0]] - times[last], np.abs(values[members[0]] - values[last])
-        fits = np.flatnonzero((np.abs(periods - period) <= 1) & (pause > 0))
-        if len(fits):
-            board = fits[_misfit(pause[fits], change[fits], period).argmin()]
-        else:
-            board, periods, last = len(last), np.append(periods, period), np.append(last, 0)
-        boards[members], last[board] = board, members[-1]
-    return boards, periods
-
-
-def find_boards(times: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each reading's board from zero, or `STRAY`, and each board's period. Readings come by time, then temperature."""
-    left, chains = np.arange(len(times)), []
-    for least in _CHAIN_LENGTHS:
-        before = np.inf
-        while least <= len(left) < (1 - _MIN_PROGRESS) * before:
-            before = len(left)
-            # In a flood no period stands out, but the shortest then makes regular chains as well as any.
-            for period in [*likely_periods(times[left], values[left]), MIN_PERIOD]:
-                if len(left) < least:
-                    break
-                heads = _chains(times[left], values[left], period)
-                long = np.flatnonzero(np.bincount(heads)[heads] >= least)
-                long = long[np.argsort(heads[long], kind="stable")]
-                found = np.split(left[long], np.flatnonzero(np.diff(heads[long])) + 1)
-                chains += [(int(np.median(np.diff(times[chain]))), chain) for chain in found if len(chain)]
-                left = np.delete(left, long)
-    return _join_chains(chains, times, values)
-
-
-def join_pieces(periods: np.ndarray, times: np.ndarray, values: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """Number the boards from zero, given the pieces of them that were found in separate ranges of time.
-
-    Pieces come ordered by their start, and `times` and `values` hold a row of their first and one of their last
-    readings. A piece stays with the one that it `follows`; if that is -1, it goes to the idle board it continues best.
+
+_CELL = ["device_id", "t", "level"]
+_BLOCK_SECONDS = 6 * HOUR
+_LEVELS_PER_DEGREE = 4
+_BASELINE_LAGS = 31
+_NEAR_LESS_AROUND = (-0.75, -0.75, 1, 1, 1, -0.75, -0.75)
+_EXPLAINED_SHARE = 0.6
+_PERIODS_PER_ROUND = 8
+_ROUNDS = 5
+_FEWEST_ON_BEAT = 3
+# The weights of a step that is 0, 1 or 2 seconds off the beat, of each level of change, and of a board's end.
+_OFF_BEAT = (1.0, 0.4, 0.02)
+_PER_LEVEL = 0.4
+_BREAK = 0.01
+_EXCHANGES = 20
+
+
+def _divides(periods: np.ndarray, multiple: int) -> np.ndarray:
+    """Which periods go into a longer one, allowing for each to be rounded to whole seconds."""
+    beats = np.rint(multiple / periods)
+    return np.abs(multiple - beats * periods) <= beats / 2
+
+
+def _proposed_periods(times: np.ndarray, counts: np.ndarray) -> list[int]:
+    """The highest peaks of the counts' autocorrelation that are not just multiples of shorter ones."""
+    per_second = np.bincount(times - times[0], counts)
+    size = 2 ** (len(per_second) + MAX_PERIOD + _BASELINE_LAGS).bit_length()
+    pairs = np.rint(np.fft.irfft(np.abs(np.fft.rfft(per_second, size)) ** 2))
+    around = sliding_window_view(np.roll(pairs, _BASELINE_LAGS // 2), _BASELINE_LAGS)[: MAX_PERIOD + 1]
+    excess = (pairs[: MAX_PERIOD + 1] - np.median(around, axis=1)) * (np.arange(MAX_PERIOD + 1) >= MIN_PERIOD)
+    peaks = np.flatnonzero((excess > 0) & (excess >= np.roll(excess, 1)) & (excess > np.roll(excess, -1)))
+    follows = np.convolve(np.pad(per_second, (0, 2 * MAX_PERIOD)), _NEAR_LESS_AROUND, "same")
+    ahead, busy = np.pad(per_second, (0, MAX_PERIOD)), np.flatnonzero(per_second)
+
+    def lasts(lag: int) -> bool:
+        """The lag between two boards of one period is a peak as well, but no third reading follows after as long."""
+        return (ahead[busy] * ahead[busy + lag]) @ follows[busy + 2 * lag] > excess[lag] / 2
+
+    # A period that is no whole number of seconds spreads over two lags.
+    height = excess + np.maximum(np.roll(excess, 1), np.roll(excess, -1)).clip(0)
+    periods = np.zeros(0, np.int64)
+    for lag in peaks[height[peaks] > height.max() / 8]:
+        if height[periods[_divides(periods, lag)]].sum() < _EXPLAINED_SHARE * height[lag] and lasts(lag):
+            periods = np.append(periods, lag)
+    return sorted(periods[height[periods] > height.max() / 4], key=lambda lag: -height[lag])[:_PERIODS_PER_ROUND]
+
+
+def _possible_steps(times: np.ndarray, levels: np.ndarray, periods: np.ndarray) -> list[np.ndarray]:
+    """The earlier cell, the later cell and the weight of each step. Cells are numbered anew for every period."""
+    width, found = np.ptp(levels) + 1, []
+    keys = times * width + levels
+    for row, period in enumerate(periods):
+        # A period must win over its multiples, and over those that were proposed for what it left over.
+        preference = 0.5 ** _divides(periods[:row], period).any() / np.sqrt(row + 1)
+        for step in range(max(period - MAX_JITTER, MIN_PERIOD), period + MAX_JITTER + 1):
+            for later in (keys.searchsorted(keys + step * width) - [[1], [0]]) % len(keys):
+                change = np.abs(levels[later] - levels)
+                fits = np.flatnonzero((times[later] == times + step) & (change <= MAX_CHANGE * _LEVELS_PER_DEGREE))
+                weights = preference * _OFF_BEAT[abs(step - period)] * _PER_LEVEL ** change[fits]
+                found.append((row * len(keys) + fits, row * len(keys) + later[fits], weights))
+    return list(map(np.concatenate, zip(*found)))
+
+
+def _scores(times: np.ndarray, levels: np.ndarray, counts: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """[period, cell]: the share of a cell's readings that have the period, and the share with both of its steps.
+
+    A reading has one step in and one out, of the same period. Cells tell each other along the possible steps how much
+    they need them (belief propagation), so a long run on one beat outweighs the chance hits of other periods.
     """
-    boards, is_followed = np.empty(len(periods), np.int64), np.isin(np.arange(len(periods)), follows)
-    last = np.zeros(0, np.int64)
-    for piece, (period, before) in enumerate(zip(periods, follows)):
-        if before >= 0:
-            board = boards[before]
-        else:
-            pause, change = times[0, piece] - times[1, last], np.abs(values[0, piece] - values[1, last])
-            fits = np.flatnonzero((np.abs(periods[last] - period) <= 1) & (pause > 0) & ~is_followed[last])
-            if len(fits):
-                board = fits[_misfit(pause[fits], change[fits], period).argmin()]
-            else:
-                board, last = len(last), np.append(last, 0)
-        boards[piece], last[board] = board, piece
-    return boards
+    earlier, later, weights = _possible_steps(times, levels, periods)
+
+    def offer(end: np.ndarray, other_step: np.ndarray, received: np.ndarray, before: np.ndarray) -> np.ndarray:
+        cell = end % len(times)
+        without = np.maximum(totals[cell] - other_step[end] * received / counts[cell], _BREAK**2)
+        return np.sqrt(before * weights * counts[cell] * other_step[end] / without)
+
+    backward = forward = weights
+    for _ in range(_EXCHANGES):
+        out = _BREAK + np.bincount(earlier, backward, len(periods) * len(times))
+        into = _BREAK + np.bincount(later, forward, len(periods) * len(times))
+        totals = (out * into).reshape(len(periods), -1).sum(axis=0)
+        backward, forward = offer(later, out, forward, backward), offer(earlier, into, backward, forward)
+    return np.stack([out * into, (out - _BREAK) * (into - _BREAK)]).reshape(2, len(periods), -1) / totals
+
+
+def _deal_periods(cells: pa.Table) -> pa.Table:
+    """For each cell, its periods, and the ranks `after` and `until` which its readings get each."""
+    cells = cells.sort_by([("t", "ascending"), ("level", "ascending")])
+    times, levels, counts = (cells[name].to_numpy() for name in ("t", "level", "count"))
+    periods, unexplained = np.zeros(0, np.int64), np.ones(len(times), bool)
+    for _ in range(_ROUNDS):
+        proposed = _proposed_periods(times[unexplained], counts[unexplained]) if unexplained.any() else []
+        if not (new := [period for period in proposed if (np.abs(periods - period) > 1).all()]):
+            break
+        shares, on_beat = _scores(times, levels, counts, periods := np.append(periods, new))
+        unexplained, used = on_beat.sum(axis=0) < 0.5, on_beat @ counts >= _FEWEST_ON_BEAT
+        periods, shares = periods[used], shares[used]
+    if not len(periods):
+        # Where no period stands out, the shortest makes regular chains as well as any.
+        periods, shares = np.array([MIN_PERIOD + MAX_JITTER]), np.ones((1, len(times)))
+    order = np.argsort(-shares, axis=0)
+    until = np.rint(np.take_along_axis(shares, order, 0).cumsum(axis=0) / shares.sum(axis=0) * counts).astype(np.int64)
+    ranks = np.vstack([np.zeros_like(counts), np.maximum(until, 1)])
+    row, cell = np.nonzero((np.diff(ranks, axis=0) > 0) & cells[OWN].to_numpy())
+    dealt = {"period": periods[order[row, cell]], "after": ranks[row, cell], "until": ranks[row + 1, cell]}
+    return pa.table({name: cells[name].take(cell) for name in _CELL} | dealt)
+
+
+def with_periods(readings: DataFrame) -> DataFrame:
+    """Add a `period` in seconds to readings with a `reading_id`, `device_id`, `t` and plausible `temperature`."""
+    levelled = readings.withColumn("level", F.floor(F.col("temperature") * _LEVELS_PER_DEGREE))
+    blocks = axis_blocks(levelled.groupBy(_CELL).count(), "t", _BLOCK_SECONDS, MAX_PERIOD, MAX_PERIOD)
+    schema = "device_id string, t bigint, level bigint, period bigint, after bigint, until bigint"
+    dealt = blocks.groupBy("device_id", BLOCK).applyInArrow(_deal_periods, schema)
+    rank = F.row_number().over(Window.partitionBy(_CELL).orderBy("temperature", "reading_id"))
+    ranked = levelled.withColumn("rank", rank).join(dealt, _CELL)
+    return ranked.where(F.col("rank").between(F.col("after") + 1, F.col("until"))).select(*readings.columns, "period")

@@ -1,40 +1,23 @@
 """Boards that report under one name."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from thermowatch.functions.clock import DAY, period_no
-from thermowatch.operators.blocks import axis_blocks, preceding, running
+from thermowatch.operators.blocks import axis_blocks, running
+from thermowatch.operators.chains import chain_heads, link_successors
 from thermowatch.operators.joins import lookup
 from thermowatch.operators.readings import plausible
-from thermowatch.operators.rhythms import (
-    MAX_CHANGE,
-    MAX_JITTER,
-    MAX_PERIOD,
-    MIN_PERIOD,
-    STRAY,
-    find_boards,
-    join_pieces,
-)
+from thermowatch.operators.rhythms import MAX_CHANGE, MAX_JITTER, MIN_PERIOD, with_periods
 from thermowatch.sources.scratch import materialize
 from thermowatch.sources.stored import write_table
 from thermowatch.sources.tables import read_table
 
 MIN_READINGS_TO_SPLIT = 200
 REGULAR_PERCENT = 80
-READINGS_PER_TASK = 500_000
+# A shorter chain may be an accident, and is not taken for a board.
+MIN_CHAIN = 8
 
 _READING = ["reading_id", "device_id", "t", "temperature"]
-_DAY = ["device_id", "day_no"]
-_RANGE = [*_DAY, "range_no"]
-_PIECE = [*_RANGE, "piece"]
-_ORDER = ["t", "temperature", "reading_id"]
-# Ranges consist of whole cells. No step of a board is longer than one, so a margin of a cell holds every predecessor.
-_CELL_SECONDS = MAX_PERIOD + MAX_JITTER
-# The range in which the strays of all ranges of a day meet.
-_WHOLE_DAY = -1
 
 
 def _shared_names(readings: DataFrame) -> DataFrame:
@@ -64,79 +47,35 @@ def _shared_names(readings: DataFrame) -> DataFrame:
     return totals.where((F.col("n") >= MIN_READINGS_TO_SPLIT) & irregular).select("device_id")
 
 
-def _time_ranges(cells: DataFrame) -> DataFrame:
-    """For each counted cell of a name's day: its `home` range, all `ranges` that see it, and whether the day `is_cut`."""
-    day = Window.partitionBy(_DAY)
-    in_order = day.orderBy("cell")
-    home = F.floor(F.zeroifnull(F.sum("count").over(preceding(in_order))) / READINGS_PER_TASK)
-    return cells.select(*_DAY, "cell", home.alias("home")).withColumns(
-        {"ranges": F.collect_set("home").over(in_order.rangeBetween(-1, 1)), "is_cut": F.max("home").over(day) > 0}
-    )
-
-
-def _untangle(part: pa.Table) -> pa.Table:
-    part = part.sort_by([(name, "ascending") for name in _ORDER])
-    boards, periods = find_boards(part["t"].to_numpy(), part["temperature"].to_numpy())
-    part = part.append_column("piece", pa.array(boards, pa.int64()))
-    return part.append_column("period", pa.array(np.append(periods, 0)[boards], pa.int64()))
+def _numbered_boards(readings: DataFrame, heads: DataFrame) -> DataFrame:
+    """The `head` and `board_no` of each long chain. A name's boards are numbered in the order in which they begin."""
+    long = heads.groupBy("head").count().where(F.col("count") + 1 >= MIN_CHAIN)
+    firsts = materialize(readings.join(long, F.col("reading_id") == F.col("head")).select("device_id", "t", "head"))
+    seconds = axis_blocks(firsts.groupBy("device_id", "t").count(), "t")
+    counted = running(seconds, ["device_id"], "t", earlier={"before": (F.sum, F.col("count"))})
+    number = F.col("before") + F.row_number().over(Window.partitionBy("device_id", "t").orderBy("head"))
+    return materialize(firsts.join(counted, ["device_id", "t"]).select("device_id", "head", number.alias("board_no")))
 
 
-def _pieces(ranges: DataFrame) -> DataFrame:
-    """The readings of each range and its margins, with the `piece` of a board that they lie in and its `period`."""
-    schema = f"{ranges.schema.toDDL()}, piece bigint, period bigint"
-    return materialize(ranges.groupBy(_RANGE).applyInArrow(_untangle, schema))
-
-
-def _join_day(pieces: pa.Table) -> pa.Table:
-    """The `board` of each piece of a day, from zero. Strays get the last number."""
-    rows = sorted(pieces.to_pylist(), key=lambda row: (row["piece"] == STRAY, *row["first"].values()))
-    regular = [row for row in rows if row["piece"] != STRAY]
-    ending_in = {tuple(row["last"].values()): number for number, row in enumerate(regular)}
-    follows = np.array([ending_in.get(row["before"] and tuple(row["before"].values()), -1) for row in regular])
-    times, values = (
-        np.array([[row[end][name] for row in regular] for end in ("first", "last")]) for name in ("t", "temperature")
-    )
-    boards = join_pieces(np.array([row["period"] for row in regular]), times, values, follows)
-    boards = np.append(boards, boards.max(initial=-1) + 1)[: len(rows)]
-    return pa.Table.from_pylist(rows, pieces.select(_PIECE).schema).append_column("board", pa.array(boards))
-
-
-def _board_numbers(pieces: DataFrame) -> DataFrame:
-    """The `board_no` of each piece. Only the ends of a day's pieces meet in one task."""
-    reading, is_own = F.struct(*_ORDER), F.col("home") == F.col("range_no")
-    ends = pieces.groupBy(*_PIECE, "period").agg(
-        F.min(F.when(is_own, reading)).alias("first"),
-        F.max(F.when(is_own, reading)).alias("last"),
-        F.max(F.when(F.col("home") < F.col("range_no"), reading)).alias("before"),
-    )
-    schema = f"{ends.select(_PIECE).schema.toDDL()}, board bigint"
-    boards = materialize(ends.where(F.col("first").isNotNull()).groupBy(_DAY).applyInArrow(_join_day, schema))
-    boards_before = F.zeroifnull(F.sum("boards").over(preceding(Window.partitionBy("device_id").orderBy("day_no"))))
-    sizes = boards.groupBy(_DAY).agg((F.max("board") + 1).alias("boards"))
-    numbered = boards.join(sizes.select(*_DAY, boards_before.alias("boards_before")), _DAY)
-    return materialize(numbered.select(*_PIECE, (F.col("boards_before") + F.col("board") + 1).alias("board_no")))
+def _untangled(readings: DataFrame) -> DataFrame:
+    """The readings of shared names with their `board_no`. Those in no long chain get the name's last number."""
+    readings = materialize(with_periods(readings))
+    heads = chain_heads(link_successors(readings))
+    boards = _numbered_boards(readings, heads)
+    chained = readings.join(heads, "reading_id", "left").withColumn("head", F.coalesce("head", "reading_id"))
+    last_numbers = materialize(boards.groupBy("device_id").agg(F.max("board_no").alias("last_no")))
+    placed = lookup(chained.join(boards.drop("device_id"), "head", "left"), last_numbers, "device_id", one_pass=True)
+    return placed.select(*_READING, F.coalesce("board_no", F.zeroifnull("last_no") + 1).alias("board_no"))
 
 
 def split_shared_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell apart the boards that report under one name, by their rhythm and level, so that each can be judged alone.
 
-    A name with few or mostly regular readings is one board. Any other is untangled day by day, so
-    its boards get new numbers each day, and a day's readings that fit no rhythm get one of their own.
-    A day of more than `READINGS_PER_TASK` readings is cut into ranges of time, each with copies of the
-    half hour before and after it, and boards are joined across the borders by the readings that both
-    sides saw. A slow board may not show within a range, so the strays are searched again over the whole day.
+    A name with few or mostly regular readings is one board. In any other, each reading gets a period
+    and is linked with its likeliest successor. A long chain of links is a board, and a board that
+    pauses for more than a few beats comes back under a new number. The readings left over share one.
     """
     readings = materialize(plausible(read_table(spark, data_dir, "readings")).select(_READING).distinct())
-    dated = readings.withColumns({"day_no": period_no("t", DAY), "cell": period_no("t", _CELL_SECONDS)})
-    cells = dated.groupBy(*_DAY, "cell").count().join(_shared_names(readings), "device_id")
-    marked = lookup(dated, materialize(_time_ranges(cells)), *_DAY, "cell")
-
-    copied = marked.select(*_READING, "day_no", "is_cut", "home", F.explode("ranges").alias("range_no"))
-    in_ranges, is_left = _pieces(copied), F.col("is_cut") & (F.col("piece") == STRAY)
-    strays = in_ranges.where(is_left & (F.col("home") == F.col("range_no"))).select(copied.columns)
-    in_days = _pieces(strays.withColumns(dict.fromkeys(("home", "range_no"), F.lit(_WHOLE_DAY).cast("long"))))
-    pieces = in_ranges.where(~is_left).union(in_days)
-
-    split = lookup(pieces.where(F.col("home") == F.col("range_no")), _board_numbers(pieces), *_PIECE)
-    whole = marked.where(F.col("home").isNull()).select(*_READING, F.lit(1))
-    return write_table(split.select(*_READING, "board_no").union(whole), output, "board_readings")
+    marked = lookup(readings, materialize(_shared_names(readings).withColumn("is_shared", F.lit(True))), "device_id")
+    whole = marked.where(F.col("is_shared").isNull()).select(*_READING, F.lit(1))
+    return write_table(_untangled(marked.where("is_shared").select(_READING)).union(whole), output, "board_readings")

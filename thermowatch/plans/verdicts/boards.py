@@ -30,12 +30,13 @@ def judge_boards(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """
     detector = Detector.fixed(settings)
     sums = named(reading_sums(detector, settings))
-    split = materialize(readings.where(F.col("board_no") > 1).select("device_id", F.lit(True).alias("split")).distinct())
+    split = materialize(readings.where("board_no > 1").select("device_id", F.lit(True).alias("split")).distinct())
     pooled = assign_windows(lookup(readings, split, "device_id").where("split"), settings).groupBy(*WINDOW_KEYS)
     names = pooled.agg(*sums).select(*WINDOW_KEYS, status_of_sums(detector, settings).alias("name_status"))
 
     ids = F.sort_array(F.collect_list("reading_id")).alias("reading_ids")
-    boards = judge_windows(assign_windows(readings, settings).groupBy(_BOARD_WINDOW).agg(ids, *sums), detector, settings)
+    summed = assign_windows(readings, settings).groupBy(_BOARD_WINDOW).agg(ids, *sums)
+    boards = judge_windows(summed.withColumn("anchor", F.col("window_start")), detector, settings)
     name_status = F.coalesce("name_status", "status")
     beside = name_status.alias("name_status"), ((name_status == STABLE) & is_alert()).alias("masked")
     both = lookup(boards, materialize(names), *WINDOW_KEYS, one_pass=True)
