@@ -1,0 +1,25 @@
+"""On the made-up fleet, batch jobs return the values that plain Python works out without their SQL."""
+
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
+from tests.compare import assert_same_rows
+from tests.plain import history, traces, verdicts
+from thermowatch.catalog import TABLE_JOBS
+
+EXPECTED = {name: rows for name, rows in (vars(verdicts) | vars(history) | vars(traces)).items() if name in TABLE_JOBS}
+
+
+@pytest.fixture(scope="module")
+def results(spark, awkward):
+    """A few jobs at a time, since each keeps only a core or two busy."""
+    with ThreadPoolExecutor(3) as pool:
+        yield {name: pool.submit(lambda job: job(spark, awkward).toArrow(), TABLE_JOBS[name]) for name in EXPECTED}
+
+
+@pytest.mark.parametrize("name", EXPECTED)
+def test_job_matches_plain_python(results, name):
+    expected = list(EXPECTED[name]())
+    assert expected
+    assert_same_rows(results[name].result(), expected)
