@@ -4,7 +4,7 @@
 
 Each stage is written as Parquet in the shared folder and read again by the next, so a lost executor costs no more than
 its own tasks. All stages but the last return the columns that they were given, whatever their names, and keep `n_chars`
-true where they change a text. An empty table stays empty.
+true where they change a text. Each stage reads a very long text whole, and an empty table stays empty.
 """
 
 import argparse
@@ -30,27 +30,36 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate, and drop short, repetitive and depleted documents, null and empty ones too."""
+    """Strip each source's boilerplate, and drop short, repetitive and depleted documents, null and empty ones too.
+
+    Copies and near copies stay whole for the next stage. No text is too long to be kept.
+    """
     return _recounted(keep_quality_documents(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies, and one of a repeated row. Rows without an id all stay."""
+    """Keep the least id of each group of near copies, and one of a repeated row. Rows without an id all stay.
+
+    So do null and empty texts. A very long text is compared on all its shingles.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that quotes an item of the folder's benchmark. Null and empty texts quote nothing."""
+    """Drop every row that quotes the folder's benchmark, however far into a long text. Null and empty ones stay."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays, and a null text stays null."""
+    """Replace personal data by the name of its kind, in texts of any length. Every row stays, and null stays null."""
     return _recounted(mask_personal_data(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's `ids`, none for a null or empty text, with digests of them and of the text they decode to."""
+    """Give each row's `ids`, none for a null or empty text, with digests of them and of the text they decode to.
+
+    A very long text is never truncated.
+    """
     decoded = round_trip_documents(docs.select("doc_id", "text"), tokenizer_file(WORD_TOKENIZER))
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "ids")
 

@@ -52,9 +52,9 @@ def test_an_empty_or_repeated_batch_writes_nothing(log):
     assert (everything(log), followed(log), held(log)) == (compacted, set(), [5, DAY + 5])
 
 
-@pytest.mark.parametrize(("owner", "method", "call"), [(Location, "move_to", 1), (Location, "move_to", 3), (Note, "write", 1)])
-def test_a_batch_that_was_stopped_midway_is_published_once(log, monkeypatch, owner, method, call):
-    stop_at_call(monkeypatch, owner, method, call)
+@pytest.mark.parametrize("step", [(Location, "move_to", 1), (Location, "move_to", 3), (Note, "write", 1)])
+def test_a_batch_that_was_stopped_midway_is_published_once(log, monkeypatch, step):
+    stop_at_call(monkeypatch, *step)
     with pytest.raises(Stopped):
         add(log, 0, 5, DAY + 5)
     seen = followed(log)
@@ -75,7 +75,8 @@ def test_finished_days_are_merged_into_few_files_and_a_subscriber_sees_nothing_a
     assert log.compact(THIRD_DAY, rows_per_file=10) == []
     assert (held(log), subscribe(), followed(log)) == (times, times, unfinished)
     rows = log.located().collect()
-    assert all(row.compacted == (row.t < 2 * DAY) and (row.utc_day - THIRD_DAY).days == row.t // DAY - 2 for row in rows)
+    assert all(row.compacted == (row.t < 2 * DAY) for row in rows)
+    assert all((row.utc_day - THIRD_DAY).days == row.t // DAY - 2 for row in rows)
     sizes = Counter((row.utc_day, row.file_path) for row in rows if row.compacted)
     assert max(sizes.values()) <= 10 and len({path for _, path in sizes}) == len(sizes)
     assert set(Counter(day for day, _ in sizes).values()) <= {3, 4, 5, 6}

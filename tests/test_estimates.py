@@ -111,7 +111,8 @@ def _fewest_by_slopes(times: np.ndarray, values: np.ndarray) -> int:
     for start in range(len(times) - 1):
         span, rise = times[start + 1 :] - times[start], values[start + 1 :] - values[start]
         above = np.maximum.accumulate((rise - 0.25 - 1e-9) / span) <= rise / span
-        reached = start + 1 + np.flatnonzero(above & (rise / span <= np.minimum.accumulate((rise + 0.25 + 1e-9) / span)))
+        below = rise / span <= np.minimum.accumulate((rise + 0.25 + 1e-9) / span)
+        reached = start + 1 + np.flatnonzero(above & below)
         cost[reached] = np.minimum(cost[reached], cost[start] + 1)
     return cost[-1]
 

@@ -25,6 +25,7 @@ from thermowatch.streaming import alerts, backfill, intake
 from thermowatch.streaming.job import StreamJob
 
 ANY_SIZE = replace(DEFAULTS, min_readings=1)
+UNEVEN = Settings(window_seconds=100, slide_seconds=30)
 
 
 def keep_verdicts(job: StreamJob, settings: Settings = DEFAULTS) -> None:
@@ -44,7 +45,7 @@ def test_each_message_is_fetched_once(job, monkeypatch):
     assert all(job.table(name).count() for name in (alerts.ALERTS, intake.QUARANTINE, intake.LATE_READINGS))
 
 
-@pytest.mark.parametrize(("disorder", "settings"), [(0, DEFAULTS), (90, Settings(window_seconds=100, slide_seconds=30))])
+@pytest.mark.parametrize(("disorder", "settings"), [(0, DEFAULTS), (90, UNEVEN)])
 def test_in_any_disorder_each_window_of_a_reading_is_counted_or_recorded_as_missed(job, disorder, settings):
     job, draw = replace(job, disorder_seconds=disorder), random.Random(disorder)
     shuffled = sorted(MESSAGES, key=lambda row: row[1] + draw.expovariate(1 / 400))
@@ -57,7 +58,7 @@ def test_in_any_disorder_each_window_of_a_reading_is_counted_or_recorded_as_miss
     late = job.table(intake.LATE_READINGS).collect()
     missed = Counter((row.device_id, start) for row in late for start in starts(row.t)[: row.missed_windows])
     counted = Counter({(row.device_id, row.window_start): row.n for row in job.table(alerts.LIVE_VERDICTS).collect()})
-    assert counted + missed == Counter((parsed.device_id, start) for *_, parsed in ACCEPTED for start in starts(parsed.t))
+    assert counted + missed == Counter((device, start) for device, t, *_ in ARRIVALS for start in starts(t))
     assert any(starts(row.t)[0] + settings.window_seconds > row.t + row.delay_s for row in late)
 
 
@@ -135,8 +136,8 @@ def test_late_readings_raise_withdraw_and_relabel_alerts(spark, job, tmp_path):
         "none": ([38.2] * 3, [38.2]),
     }
     for part, published in enumerate((MIDNIGHT, MIDNIGHT + 60)):
-        readings = [(name, value) for name, values in devices.items() for value in values[part]]
-        deliver(job, "sensor_messages", [(0, published, name, payload(name, MIDNIGHT, value)) for name, value in readings])
+        payloads = [payload(name, MIDNIGHT, value) for name, values in devices.items() for value in values[part]]
+        deliver(job, "sensor_messages", [(key, published, None, raw) for key, raw in enumerate(payloads)])
     folders = [f"--source={job.source.options['path']}", f"--checkpoint={job.checkpoint}"]
     cli.main(["live_alerts", f"--output={job.output}", *folders, "--keep-verdicts", "--finish"])
     for _ in range(2):

@@ -16,7 +16,7 @@ BARE = b'{"sensor1Value": 30}'
 # Each message, and its reason, outcome, device, time, use of the broker's time and temperature.
 CASES = [
     ((1, MIDNIGHT, "d", payload("d", MIDNIGHT, math.nan)), None),
-    ((2, MIDNIGHT + 5, "d", payload(None, MIDNIGHT, math.nan)), ("no_device", "duplicate", "d", MIDNIGHT, False, math.nan)),
+    ((2, MIDNIGHT, "d", payload(None, MIDNIGHT, math.nan)), ("no_device", "duplicate", "d", MIDNIGHT, False, math.nan)),
     ((3, MIDNIGHT + 5, "D ", payload(None, MIDNIGHT, 38.0)), ("no_device", "recovered", "D ", MIDNIGHT, False, 38.0)),
     ((5, MIDNIGHT + 9.1, None, UNTIMED), ("bad_timestamp", "duplicate", "d", MIDNIGHT + 9, True, -127.0)),
     ((4, MIDNIGHT + 9.9, "x", UNTIMED), ("bad_timestamp", "recovered", "d", MIDNIGHT + 9, True, -127.0)),
@@ -29,7 +29,7 @@ CASES = [
 
 def test_each_reading_is_won_back_once_although_the_job_is_stopped_and_repeated(spark, tmp_path, monkeypatch):
     messages = [message for message, _ in CASES]
-    data_dir, output = write_tables(tmp_path / "tables", sensor_messages=[*messages, messages[2]]), str(tmp_path / "out")
+    data_dir, output = write_tables(tmp_path / "in", sensor_messages=[*messages, messages[2]]), str(tmp_path / "out")
     ingest_messages(spark, data_dir, output)
     ingested = {path: path.stat().st_mtime_ns for path in tmp_path.glob("out/**/*.parquet")}
     stop_at_call(monkeypatch, StoredTable, "append", 2)

@@ -90,7 +90,8 @@ class _Search:
             if len(fans.readings) > _FEW_READINGS < len(readings):
                 readings, members = np.sort(readings), np.arange(len(readings))
                 times, values = self._times[readings], self._values[readings]
-                readings = readings[np.union1d(*(_hull(times, side * values, members, members < 0) for side in (1, -1)))]
+                hulls = (_hull(times, side * values, members, np.zeros(len(members), bool)) for side in (1, -1))
+                readings = readings[np.union1d(*hulls)]
             while len(fans.readings) and len(readings):
                 some, readings = np.split(readings, [_PAIRS_AT_ONCE // len(fans.readings) + 1])
                 slopes, leeway = self._lines(fans.readings, some)
