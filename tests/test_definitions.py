@@ -1,4 +1,4 @@
-"""Every batch job that has a plain-SQL definition returns exactly what that says."""
+"""Every batch job that has a plain-SQL definition returns exactly what that says, and what plain Python does."""
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -7,10 +7,12 @@ import pytest
 
 import thermowatch
 from tests.compare import assert_same_rows, run_sql
+from tests.plain import history, traces, verdicts
 from thermowatch.catalog import TABLE_JOBS
 from thermowatch.definitions import definition
 
 DEFINED = sorted(TABLE_JOBS.keys() & {path.stem for path in Path(thermowatch.__file__).parent.rglob("*.sql")})
+IN_PLAIN_PYTHON = vars(verdicts) | vars(history) | vars(traces)
 
 
 @pytest.fixture(scope="module", params=DEFINED)
@@ -19,7 +21,10 @@ def runs(request, spark, sample, awkward, empty):
     job, sql = TABLE_JOBS[request.param], definition(request.param)
 
     def run(data_dir: str):
-        return job(spark, data_dir).toArrow(), run_sql(sql, data_dir)
+        expectations = [run_sql(sql, data_dir)]
+        if data_dir == awkward and request.param in IN_PLAIN_PYTHON:
+            expectations.append(list(IN_PLAIN_PYTHON[request.param]()))
+        return job(spark, data_dir).toArrow(), expectations
 
     with ThreadPoolExecutor() as pool:
         folders = {"sample": sample, "awkward": awkward, "empty": empty}
@@ -28,8 +33,9 @@ def runs(request, spark, sample, awkward, empty):
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_job_matches_its_definition(runs, tables):
-    actual, expected = runs[tables].result()
-    assert_same_rows(actual, expected)
+    actual, expectations = runs[tables].result()
+    for expected in expectations:
+        assert_same_rows(actual, expected)
     assert actual.num_rows or tables == "empty"
 
 
