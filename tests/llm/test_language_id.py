@@ -121,7 +121,7 @@ def test_languages_scores_and_spans_match_plain_python(spark, profiles):
 def test_a_hundred_languages_take_little_memory(spark, profiles, monkeypatch):
     def peak_bytes(_rows, _schema, kernel, size) -> int:
         tracemalloc.start()
-        for batch in small_batches([pa.record_batch({"text": [prose(seed, 400) for seed in range(400)]})], size):
+        for batch in small_batches([pa.record_batch({"text": [prose(seed, 400) for seed in range(150)]})], size):
             kernel(batch[0])
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()

@@ -1,6 +1,7 @@
 """Every long repeat is found, nothing but repeats is cut, and the first occurrence stays."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -37,8 +38,23 @@ def test_an_insertion_moves_only_the_cuts_beside_it():
     assert all(abs(cut - 500) <= 16 for cut in set(original) ^ set(np.where(changed > 500, changed - 3, changed)))
 
 
+def find_spans(listed: str) -> list[tuple[int, int]]:
+    return [(int(start), int(end)) for start, end in re.findall(r"(\d+):(\d+)", listed)]
+
+
+def words_in_later_windows(texts: list[str], size: int) -> list[set[int]]:
+    """For each text, the words in a window that an earlier text, or the same text earlier, holds too."""
+    seen, found = set(), [set() for _ in texts]
+    for words, marked in zip(map(split_words, texts), found):
+        for start, window in enumerate(zip(*(words[skip:] for skip in range(size)))):
+            if window in seen:
+                marked.update(range(start, start + size))
+            seen.add(window)
+    return found
+
+
 def test_the_report_lies_between_the_long_and_the_short_repeats(spark, sample):
-    ids, texts = zip(*(row[:2] for row in read_rows(sample)))
+    ids, texts = zip(*(row[:2] for row in sorted(read_rows(sample))))
     found = {row.doc_id: row for row in deduplicated_passages(spark, sample).collect()}
     long, short = (words_in_repeated_windows(texts, size) for size in (51, 24))
     for doc_id, text, in_long, in_short in zip(ids, texts, long, short):
@@ -47,6 +63,12 @@ def test_the_report_lies_between_the_long_and_the_short_repeats(spark, sample):
         assert found[doc_id].has_repeat or not in_long
         assert found[doc_id].n_repeated_words >= in_long
     assert sum(row.n_repeated_words for row in found.values()) > 0.9 * sum(long) > 0
+    for doc_id, text, must_go, may_go in zip(ids, texts, *(words_in_later_windows(texts, size) for size in (51, 24))):
+        cut = {place for start, end in find_spans(found[doc_id].removed_spans) for place in range(start, end)}
+        words = enumerate(re.finditer(r"[^\x20\x09-\x0D]+", text))
+        gone = {number for number, word in words if word.start() in cut}
+        assert must_go <= gone <= may_go and len(gone) == found[doc_id].n_removed_words
+        assert found[doc_id].clean_text == "".join(letter for place, letter in enumerate(text) if place not in cut)
 
 
 def test_every_passage_just_over_the_limit_is_cut_from_the_later_document_only(spark):

@@ -32,7 +32,7 @@ SWITCH_PENALTY = 12.0
 MAX_WORD_EVIDENCE = 8.0
 
 # With more languages than this, batches shrink in proportion, since each word has a score for each.
-_LANGUAGES_PER_BATCH = 8
+_LANGUAGES_PER_BATCH = 4
 _SMOOTHING = 0.05
 _STEPS_PER_NAT = 256
 _RULED_OUT = -(2**28)
