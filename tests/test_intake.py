@@ -20,7 +20,7 @@ from thermowatch import cli
 from thermowatch.operators.alerts import ALERT
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.batch_log import BatchLog
-from thermowatch.sources.files import Note
+from thermowatch.sources.files import Location, Note
 from thermowatch.streaming import alerts, backfill, intake
 from thermowatch.streaming.job import StreamJob
 
@@ -81,9 +81,9 @@ def test_a_job_that_is_killed_at_every_step_of_its_batches_publishes_each_alert_
     deliver(job, "sensor_messages", MESSAGES[: len(MESSAGES) // 2])
     deliver(job, "sensor_messages", MESSAGES[len(MESSAGES) // 2 :])
     seen = set()
-    for call in (1, 2, 2, 2, 4):
+    for step in ((Location, "move_to", 2), (Note, "write", 1), (intake, "asdict", 1), (intake, "asdict", 2)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            stop_at_call(patch, Note, "write", call)
+            stop_at_call(patch, *step)
             alerts.run_live_alerts(job)
         seen |= set(Path(job.output).glob("*/part*"))
     alerts.run_quiet_topic(job)

@@ -23,7 +23,7 @@ class Stopped(Exception):
     """Stands for the job being killed."""
 
 
-def stop_at_call(monkeypatch, owner: type, method: str, call: int) -> None:
+def stop_at_call(monkeypatch, owner: object, method: str, call: int) -> None:
     """Have a method fail once, when it is called for the `call`th time."""
     original, calls = getattr(owner, method), []
 

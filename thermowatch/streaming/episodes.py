@@ -16,7 +16,7 @@ from thermowatch.sources.scratch import cached
 from thermowatch.sources.stored import StoredTable, hash_bucket
 from thermowatch.streaming.alerts import ALERTS, closed_windows
 from thermowatch.streaming.intake import Intake
-from thermowatch.streaming.job import StreamJob
+from thermowatch.streaming.job import StreamJob, side_by_side
 from thermowatch.streaming.live_table import LiveTable
 
 VERDICTS = "verdicts"
@@ -57,9 +57,9 @@ def run_live_episodes(job: StreamJob, settings: Settings = DEFAULTS) -> None:
     def judge(seconds: DataFrame, batch: int) -> None:
         windows = judge_windows(closed_windows(seconds, settings), Detector.fixed(settings), settings)
         judged = continue_episodes(windows, onsets.before(batch), settings).select(*verdicts.columns, "carried_onset")
-        with cached(windows), cached(judged):
+        with cached(windows), cached(judged), side_by_side(seconds.sparkSession) as start:
             publish(alerts_of(judged), batch)
-            verdicts.append(judged, batch, "window_end")
+            start(verdicts.append, judged, batch, "window_end")
             changes = judged.where(~F.col("onset").eqNullSafe(F.col("carried_onset")))
             onsets.upsert(_last_per_device(changes, "onset"), batch)
 

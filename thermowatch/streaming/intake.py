@@ -22,7 +22,7 @@ from thermowatch.settings import Settings
 from thermowatch.sources.files import Location, Note
 from thermowatch.sources.scratch import cached
 from thermowatch.sources.tables import SCHEMAS
-from thermowatch.streaming.job import END_OF_TIME, IS_REPORT, StreamJob
+from thermowatch.streaming.job import END_OF_TIME, IS_REPORT, StreamJob, side_by_side
 
 QUARANTINE = "rejected_messages"
 LATE_READINGS = "late_readings"
@@ -85,16 +85,16 @@ class Intake:
         missed = windows_ended_by(F.greatest(published, F.lit(before.reached)), self._settings)
         is_late = is_reading & (F.col("missed_windows") > 0)
         is_reject = (F.col("outcome") == REJECTED) & ~F.col(IS_REPORT)
-        with cached(parsed):
+        with cached(parsed), side_by_side(parsed.sparkSession) as start:
             messages = parsed.withColumn("missed_windows", missed)
             latest, rejects, late = messages.agg(F.max(published), F.count_if(is_reject), F.count_if(is_late)).first()
             if latest is None:
                 return
             if rejects:
-                self._quarantine.append(messages.where(is_reject), batch, published)
+                start(self._quarantine.append, messages.where(is_reject), batch, published)
             if late:
                 delayed = {"delay_s": published - F.col("t"), "batch": F.lit(batch).cast("long")}
-                self._late.append(messages.where(is_late).withColumns(delayed), batch, published)
+                start(self._late.append, messages.where(is_late).withColumns(delayed), batch, published)
             reached = max(before.reached, latest - self._job.disorder_seconds)
             panes = self._on_close and self._close_windows(accepted(messages), before, reached, batch)
         if self._on_progress:

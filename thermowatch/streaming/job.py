@@ -4,9 +4,11 @@ import time
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -89,6 +91,19 @@ def deadline(stream: DataFrame, clock: str, seconds: Column) -> Column:
     return F.timestamp_seconds(seconds).alias("closes_at", metadata=stream.schema[clock].metadata)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Gives a function that starts a call in the background. Leaving the block waits for all, and raises if one did.
+
+    A batch's small writes each keep only a few cores busy, and an alert should not wait for them in turn.
+    """
+    started = []
+    with ThreadPoolExecutor() as pool:
+        yield lambda call, *arguments: started.append(pool.submit(inheritable_thread_target(spark)(call), *arguments))
+    for future in started:
+        future.result()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """One deployment of a streaming job.
