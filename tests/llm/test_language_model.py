@@ -5,7 +5,6 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -73,14 +72,16 @@ class PlainScorer:
     def mass(self, tokens) -> int:
         return sum(self.counts[token] + 1 for token in tokens)
 
-    def choice(self, level: int, histories: list[list[int]], node: int, prior: float, half: int) -> float:
-        for table, (history, distances) in zip(self.weights[level_tables(level)], product(histories, FEATURES)):
-            place, is_subtracted = divmod(feature_hash(*(([-1] * 3 + history)[-back] for back in distances)), 2)
+    def choice(self, level: int, histories: dict[str, list], node: int, prior: float, half: int) -> float:
+        for table, (view, *distances) in zip(self.weights[level_tables(level)], FEATURES):
+            history = [-1] * 3 + histories[view]
+            place, is_subtracted = divmod(feature_hash(*(history[-back] for back in distances)), 2)
             prior += table[(place ^ node) % len(table)] * (-1) ** is_subtracted
         return 1 / (1 + math.exp(-prior if half else prior))
 
     def chance(self, before: list[tuple], slot: int, token: int | None, depths: np.ndarray) -> float:
-        histories, chance = [[token for token, _ in before], [self.slot(*token) for token in before]], 1.0
+        histories = {"token": [token for token, _ in before], "slot": [self.slot(*token) for token in before]}
+        chance = 1.0
         for level in range(12):
             start, width = slot >> level + 1 << level + 1, 2**level
             first, second = (sum(self.masses[at : at + width]) for at in (start, start + width))

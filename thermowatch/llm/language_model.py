@@ -34,7 +34,7 @@ from thermowatch.sources.scratch import materialize
 _END_TOKEN = 0
 _OWN_SLOTS = SLOTS // 2
 _BLOCK_WEIGHTS = 2**11
-_LEAST_TABLE_BITS = 8
+_LEAST_TABLE_BITS = 11
 # A task's sums can be as large as the model, so it reads at least the first number of tokens. They are kept in single
 # precision, so it passes them on after about the second.
 _TOKENS_PER_TASK = 2**21
@@ -47,9 +47,9 @@ class Training:
 
     # The documents are dealt into this many shares, each of which gives one gradient update. All are used once.
     updates: int = 4
-    rate: float = 0.28
-    damping: float = 1.5
-    # The table of weights of each feature and level grows with the corpus, up to 2 ** table_bits. At 16 all take 17 MB.
+    rate: float = 0.33
+    damping: float = 2.5
+    # The table of weights of each feature and level grows with the corpus, up to 2 ** table_bits. At 16 all take 14 MB.
     table_bits: int = 16
     # The tree of classes grows with the vocabulary, up to so many leaves, which are broadcast at 6 bytes each.
     most_leaves: int = 2**22

@@ -17,16 +17,17 @@ from thermowatch.llm.arrays import mix, offsets_of
 
 SLOT_BITS = 12
 SLOTS = 2**SLOT_BITS
-# The tokens that each feature looks at, by their distance: the bigram, two skip-grams and the trigram. On the way to a
-# slot each is hashed twice: from the tokens themselves, and from their slots, which still speak for a rare token.
-FEATURES = ((1,), (2,), (3,), (1, 2))
+# What each feature looks at, and how far back: two bigrams, three skip-grams and the trigram. A token's slot still
+# speaks for it if it was seldom seen itself.
+FEATURES = (("token", 1), ("slot", 1), ("token", 2), ("slot", 2), ("slot", 3), ("token", 1, 2))
 # Below the slots, where a class is seldom seen twice in a wider context, only the first so many are used.
 _LOWER_FEATURES = 2
 
 # A slot gets up to 2 ** this many leaves per token, so that few tokens share one.
 _SPARE_BITS = 8
 _LOWER_LEVELS = 16
-_TOKENS_AT_ONCE = 2**15
+# Each table is fetched into the cache once for so many tokens.
+_TOKENS_AT_ONCE = 2**17
 _MAX_WEIGHT = 6.0
 _BEFORE_START = -1
 
@@ -34,13 +35,13 @@ _BEFORE_START = -1
 def level_tables(level: int) -> slice:
     """The tables of weights that a level uses, one per feature. The levels below the slots use theirs in turn."""
     if level < SLOT_BITS:
-        return slice(2 * len(FEATURES) * level, 2 * len(FEATURES) * (level + 1))
-    first = 2 * len(FEATURES) * SLOT_BITS + level % _LOWER_LEVELS * _LOWER_FEATURES
+        return slice(len(FEATURES) * level, len(FEATURES) * (level + 1))
+    first = len(FEATURES) * SLOT_BITS + level % _LOWER_LEVELS * _LOWER_FEATURES
     return slice(first, first + _LOWER_FEATURES)
 
 
 def weights_shape(table_bits: int) -> tuple[int, int]:
-    return 2 * len(FEATURES) * SLOT_BITS + _LOWER_FEATURES * _LOWER_LEVELS, 2**table_bits
+    return len(FEATURES) * SLOT_BITS + _LOWER_FEATURES * _LOWER_LEVELS, 2**table_bits
 
 
 def slot_depths(distinct_tokens: np.ndarray, most_leaves: int) -> np.ndarray:
@@ -82,14 +83,14 @@ class Classes:
         return self.first_leaves(slots) + (tokens & (2**self.depths - 1)[slots])
 
 
-def _contexts(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """[feature, token]: a hash of the 64-bit tokens that the feature looks at."""
-    place = np.arange(len(tokens)) - np.repeat(offsets[:-1], np.diff(offsets))
-    earlier = {back: np.where(place >= back, np.roll(tokens, back), _BEFORE_START) for back in set().union(*FEATURES)}
-    contexts = np.ones((len(FEATURES), len(tokens)), np.uint64)
-    for context, distances in zip(contexts, FEATURES):
-        for distance in distances:
-            context[:] = mix(context ^ earlier[distance].view(np.uint64))
+def _contexts(offsets: np.ndarray, **views: np.ndarray) -> np.ndarray:
+    """[feature, token]: a hash of the tokens or slots that the feature looks at."""
+    place = np.arange(offsets[-1]) - np.repeat(offsets[:-1], np.diff(offsets))
+    contexts = np.ones((len(FEATURES), len(place)), np.uint64)
+    for context, (view, *distances) in zip(contexts, FEATURES):
+        for back in distances:
+            earlier = np.where(place >= back, np.roll(views[view], back), _BEFORE_START)
+            context[:] = mix(context ^ earlier.view(np.uint64))
     return contexts.view(np.int64)
 
 
@@ -128,7 +129,7 @@ class Softmax:
 
     def _choices(self, slots: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """For each block of tokens and level: who chooses, their contexts, the halves taken and the odds of those."""
-        hashes = np.vstack([_contexts(tokens, offsets), _contexts(slots, offsets)])
+        hashes = _contexts(offsets, token=tokens, slot=slots)
         for start in range(0, len(slots), _TOKENS_AT_ONCE):
             block = slice(start, start + _TOKENS_AT_ONCE)
             paths = self._paths(slots[block], tokens[block], hashes[:, block] & self._mask)
