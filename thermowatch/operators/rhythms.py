@@ -26,6 +26,8 @@ _NEAR_LESS_AROUND = (-0.75, -0.75, 1, 1, 1, -0.75, -0.75)
 _EXPLAINED_SHARE = 0.6
 _PERIODS_PER_ROUND = 8
 _ROUNDS = 5
+# More periods are sought for as long as the last ones explained this share of the cells that were left.
+_MIN_PROGRESS = 0.25
 _FEWEST_ON_BEAT = 3
 # The weights of a step that is 0, 1 or 2 seconds off the beat, of each level of change, and of a board's end.
 _OFF_BEAT = (1.0, 0.4, 0.02)
@@ -40,8 +42,8 @@ def _divides(periods: np.ndarray, multiple: int) -> np.ndarray:
     return np.abs(multiple - beats * periods) <= beats / 2
 
 
-def _proposed_periods(times: np.ndarray, counts: np.ndarray) -> list[int]:
-    """The highest peaks of the counts' autocorrelation that are not just multiples of shorter ones."""
+def _proposed_periods(times: np.ndarray, counts: np.ndarray, known: np.ndarray) -> list[int]:
+    """The highest peaks of the counts' autocorrelation that are neither `known` nor just multiples of shorter ones."""
     per_second = np.bincount(times - times[0], counts)
     size = 2 ** (len(per_second) + MAX_PERIOD + _BASELINE_LAGS).bit_length()
     pairs = np.rint(np.fft.irfft(np.abs(np.fft.rfft(per_second, size)) ** 2))
@@ -59,9 +61,11 @@ def _proposed_periods(times: np.ndarray, counts: np.ndarray) -> list[int]:
     height = excess + np.maximum(np.roll(excess, 1), np.roll(excess, -1)).clip(0)
     periods = np.zeros(0, np.int64)
     for lag in peaks[height[peaks] > height.max() / 8]:
-        if height[periods[_divides(periods, lag)]].sum() < _EXPLAINED_SHARE * height[lag] and lasts(lag):
+        is_explained = height[periods[_divides(periods, lag)]].sum() >= _EXPLAINED_SHARE * height[lag]
+        if not is_explained and (np.abs(known - lag) > 1).all() and lasts(lag):
             periods = np.append(periods, lag)
-    return sorted(periods[height[periods] > height.max() / 4], key=lambda lag: -height[lag])[:_PERIODS_PER_ROUND]
+    high = periods[height[periods] > height.max() / 4]
+    return sorted(high, key=lambda lag: (_divides(high[high < lag], lag).any(), -height[lag]))[:_PERIODS_PER_ROUND]
 
 
 def _possible_steps(times: np.ndarray, levels: np.ndarray, periods: np.ndarray) -> list[np.ndarray]:
@@ -106,14 +110,17 @@ def _deal_periods(cells: pa.Table) -> pa.Table:
     """For each cell, its periods, and the ranks `after` and `until` which its readings get each."""
     cells = cells.sort_by([("t", "ascending"), ("level", "ascending")])
     times, levels, counts = (cells[name].to_numpy() for name in ("t", "level", "count"))
-    periods, unexplained = np.zeros(0, np.int64), np.ones(len(times), bool)
-    for _ in range(_ROUNDS):
-        proposed = _proposed_periods(times[unexplained], counts[unexplained]) if unexplained.any() else []
-        if not (new := [period for period in proposed if (np.abs(periods - period) > 1).all()]):
+    periods = tried = np.zeros(0, np.int64)
+    unexplained = np.ones(len(times), bool)
+    for turn in range(_ROUNDS):
+        if not unexplained.any() or not (new := _proposed_periods(times[unexplained], counts[unexplained], tried)):
+            break
+        periods, tried = np.append(periods, new), np.append(tried, new)
+        shares, on_beat = _scores(times, levels, counts, periods)
+        before, used = unexplained.sum(), on_beat @ counts >= _FEWEST_ON_BEAT
+        periods, shares, unexplained = periods[used], shares[used], on_beat.sum(axis=0) < 0.5
+        if turn and unexplained.sum() > (1 - _MIN_PROGRESS) * before:
             break
-        shares, on_beat = _scores(times, levels, counts, periods := np.append(periods, new))
-        unexplained, used = on_beat.sum(axis=0) < 0.5, on_beat @ counts >= _FEWEST_ON_BEAT
-        periods, shares = periods[used], shares[used]
     if not len(periods):
         # Where no period stands out, the shortest makes regular chains as well as any.
         periods, shares = np.array([MIN_PERIOD + MAX_JITTER]), np.ones((1, len(times)))
