@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermowatch.llm.arrays import lists, offsets_of, owners, pack, ranges, row_sums, structs, unpack
+from thermowatch.llm.arrays import lists, owners, pack, ranges, row_sums, structs, unpack
 from thermowatch.llm.batches import PerWorker, add_computed, small_batches
 from thermowatch.llm.columns import spare_name
 from thermowatch.llm.merge_path import find_overlaps
