@@ -19,7 +19,7 @@ SLOT_BITS = 12
 SLOTS = 2**SLOT_BITS
 # What each feature looks at, and how far back: two bigrams, three skip-grams and the trigram. A token's slot still
 # speaks for it if it was seldom seen itself.
-FEATURES = (("token", 1), ("slot", 1), ("token", 2), ("slot", 2), ("slot", 3), ("token", 1, 2))
+FEATURES = (("token", 1), ("slot", 1), ("slot", 2), ("token", 3), ("slot", 3), ("token", 1, 2))
 # Below the slots, where a class is seldom seen twice in a wider context, only the first so many are used.
 _LOWER_FEATURES = 2
 
