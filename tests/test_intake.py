@@ -77,6 +77,49 @@ def test_a_reading_is_held_once_and_only_while_a_window_needs_it(spark, job):
     assert held() == [(60, 3, 150)]
 
 
+def test_open_panes_are_written_again_only_when_a_window_closes_or_their_folders_pile_up(job, monkeypatch):
+    def folders_after(*batches: list[tuple]) -> list[int]:
+        for messages in batches:
+            deliver(job, "sensor_messages", messages)
+        keep_verdicts(job)
+        return sorted(int(folder.name.partition("-")[0]) for folder in Path(job.checkpoint, "panes").iterdir())
+
+    monkeypatch.setattr(intake, "MAX_PANE_FOLDERS", 2)
+    first, second, third, fourth, closing = ([message] for message in cold_messages(range(0, 61, 15)))
+    assert folders_after(first, second, [(20, MIDNIGHT + 20, "d", b"connected")]) == [0, 1]
+    assert folders_after(third, fourth) == [3, 4]
+    assert folders_after(closing) == [5]
+    assert_same_rows(job.table(alerts.LIVE_VERDICTS).select("window_end", "n").toArrow(), [(MIDNIGHT + 60, 4)])
+
+
+def test_a_restart_with_another_setpoint_judges_the_open_windows_whole_by_it(job):
+    lower = replace(DEFAULTS, setpoint=36.5)
+    drop, rate = lower.heater_power / lower.heat_loss, lower.heat_loss / lower.heat_capacity
+    cooling = [(MIDNIGHT + t, 36.5 - drop * (1 - math.exp(-rate * t))) for t in (0, 100, 170, 230, 290)]
+    messages = [(t, t, "d", payload("d", t, temperature)) for t, temperature in cooling]
+    deliver(job, "sensor_messages", messages[:3])
+    alerts.run_live_alerts(job)
+    deliver(job, "sensor_messages", messages[3:])
+    alerts.run_quiet_topic(job, lower)
+    published = ALERT.decode(job.table(alerts.ALERTS)).where(F.col("window_start") == MIDNIGHT)
+    assert [row.stable for row in published.collect()] == ["Unstable"]
+
+
+def test_a_restart_or_backfill_that_does_not_fit_the_stored_sums_is_refused(spark, job):
+    deliver(job, "sensor_messages", cold_messages(range(4)))
+    keep_verdicts(job)
+    with pytest.raises(ValueError, match="slide_seconds was 60"):
+        intake.Intake(job, UNEVEN, lambda *_: None).run()
+    with pytest.raises(ValueError, match="sums was"):
+        alerts.run_late_readings(job)
+    with pytest.raises(ValueError, match="heat_loss was 0.239"):
+        keep_verdicts(job, replace(DEFAULTS, heat_loss=0.5))
+    with pytest.raises(ValueError, match="rounded_setpoint was 38"):
+        backfill.backfill_verdicts(spark, job.output, settings=replace(DEFAULTS, setpoint=36.5))
+    alerts.run_quiet_topic(job, replace(DEFAULTS, tolerance=1.0))
+    assert job.table(alerts.ALERTS).count() == 5
+
+
 def test_a_job_that_is_killed_at_every_step_of_its_batches_publishes_each_alert_once(job, monkeypatch):
     deliver(job, "sensor_messages", MESSAGES[: len(MESSAGES) // 2])
     deliver(job, "sensor_messages", MESSAGES[len(MESSAGES) // 2 :])
@@ -91,6 +134,7 @@ def test_a_job_that_is_killed_at_every_step_of_its_batches_publishes_each_alert_
     published = ALERT.decode(job.table(alerts.ALERTS)).drop("payload")
     assert_same_rows(published.toArrow(), [row for row in labelled if row[3] != "Stable"])
     assert seen <= set(Path(job.output).glob("*/part*"))
+    assert len(list(Path(job.checkpoint, "panes").iterdir())) == 1
 
 
 def test_verdicts_cannot_be_kept_from_halfway_on(job):

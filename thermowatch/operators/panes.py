@@ -2,7 +2,8 @@
 
 A pane holds a device's readings of one slide, by default a minute, that count in the same windows: those that start
 from `first_start` to `last_start`. It lists a few sums for each second, so it stays small however many boards share
-the name, and no cooling curve enters it, so any profile can still be applied when a window closes.
+the name. No cooling curve enters it, and it notes the `level` from which its sums measure temperatures, so any profile
+and any setpoint can still be applied when a window closes.
 """
 
 from collections.abc import Mapping
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import period_start
 from thermowatch.functions.values import named
+from thermowatch.operators.windows import recentred_sums
 from thermowatch.settings import Settings
 
 _PANE = ["device_id", "first_start", "last_start"]
@@ -28,7 +30,13 @@ def sum_into_panes(readings: DataFrame, sums: Mapping[str, Column], settings: Se
     windows = {"first_start": first_counted_start(settings), "last_start": period_start("t", settings.slide_seconds)}
     counted = readings.withColumns(windows).where(F.col("first_start") <= F.col("last_start"))
     seconds = counted.groupBy(*_PANE, "t").agg(*named(sums))
-    return seconds.groupBy(_PANE).agg(F.collect_list(F.struct("t", *sums)).alias("seconds"))
+    panes = seconds.groupBy(_PANE).agg(F.collect_list(F.struct("t", *sums)).alias("seconds"))
+    return panes.withColumn("level", F.lit(float(round(settings.setpoint))))
+
+
+def last_ended(moment: int, settings: Settings) -> int:
+    """The start of the last window that ends at or before `moment`."""
+    return (moment - settings.window_seconds) // settings.slide_seconds * settings.slide_seconds
 
 
 def open_after(panes: DataFrame, moment: int, settings: Settings) -> DataFrame:
@@ -38,9 +46,9 @@ def open_after(panes: DataFrame, moment: int, settings: Settings) -> DataFrame:
 
 def windows_ending(panes: DataFrame, after: int, until: int, settings: Settings) -> DataFrame:
     """The seconds of the panes, once for each of their windows that ends in that time, with its `window_start`."""
-    slide = settings.slide_seconds
-    last_closed, last_closing = ((moment - settings.window_seconds) // slide * slide for moment in (after, until))
+    slide, last_closed, last_closing = settings.slide_seconds, last_ended(after, settings), last_ended(until, settings)
     first, last = F.greatest("first_start", F.lit(last_closed + slide)), F.least("last_start", F.lit(last_closing))
     starts = F.explode(F.sequence(first, last, F.lit(slide))).alias("window_start")
-    assigned = panes.where(first <= last).select("device_id", starts, "seconds")
-    return assigned.select("device_id", "window_start", F.inline("seconds"))
+    assigned = panes.where(first <= last).select("device_id", starts, "level", "seconds")
+    seconds = assigned.select("device_id", "window_start", "level", F.inline("seconds"))
+    return seconds.withColumns(recentred_sums(F.col("level"), settings)).drop("level")

@@ -75,6 +75,12 @@ def reading_sums(detector: Detector, settings: Settings, only: Column | None = N
     return {"t0": F.min(chosen(F.col("t"))), **{name: F.sum(chosen(term)) for name, term in zip(SUMS, terms)}}
 
 
+def basis_of_sums(settings: Settings) -> dict[str, float]:
+    """All that `reading_sums` take from the settings. Sums can be merged only if they agree in this."""
+    names = "window_seconds", "slide_seconds", "heat_capacity", "heat_loss"
+    return {"rounded_setpoint": round(settings.setpoint), **{name: getattr(settings, name) for name in names}}
+
+
 def merged_sums() -> dict[str, Column]:
     """The aggregates that combine `reading_sums` of several parts of one window."""
     return {"t0": F.min("t0"), **{name: F.sum(name) for name in SUMS}}
@@ -105,6 +111,13 @@ def plain_sums(settings: Settings) -> dict[str, Column]:
     return {name: F.sum(term) for name, term in terms.items()}
 
 
+def recentred_sums(level: Column, settings: Settings) -> dict[str, Column]:
+    """What becomes of `plain_sums` under these settings, if they were taken at the rounded setpoint `level`."""
+    n, excess, shift = F.col("n"), F.col("excess"), level - round(settings.setpoint)
+    gain = F.when(shift != 0, shift * (2 * excess + n * shift)).otherwise(0.0)
+    return {"sum_excess_sq": F.col("sum_excess_sq") + gain, "excess": excess + n * shift}
+
+
 def second_sums(detector: Detector, settings: Settings) -> dict[str, Column]:
     """Like `reading_sums`, over the `plain_sums` of a window's seconds."""
     n, heat = F.col("n"), _heat(detector, settings, F.col("t") - F.col("window_start"))

@@ -42,6 +42,15 @@ def claim(spark: SparkSession, path: str) -> str:
     return path
 
 
+def pin(spark: SparkSession, path: str, values: Mapping) -> None:
+    """Record in the file `path` the values that stored rows depend on, and refuse any others from then on."""
+    record = Location(spark, path)
+    if not record.exists():
+        record.publish(json.dumps(values))
+    if changed := [f"{name} was {was}" for name, was in json.loads(record.read()).items() if was != values[name]]:
+        raise ValueError(f"by {path}, {' and '.join(changed)}; go on like that, or begin anew in another folder")
+
+
 def _writer(rows: DataFrame, partition: str | None) -> DataFrameWriter:
     if partition is None:
         return rows.write.mode("overwrite")

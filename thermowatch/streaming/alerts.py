@@ -17,6 +17,7 @@ from thermowatch.operators.joins import lookup
 from thermowatch.operators.profiles import WINDOW_SETTINGS, with_profiles
 from thermowatch.operators.windows import (
     WINDOW_KEYS,
+    basis_of_sums,
     gather_seconds,
     is_alert,
     judge_windows,
@@ -27,6 +28,7 @@ from thermowatch.operators.windows import (
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.files import Location, Note
 from thermowatch.sources.scratch import cached
+from thermowatch.sources.stored import pin
 from thermowatch.streaming.intake import Intake
 from thermowatch.streaming.job import StreamJob
 
@@ -58,11 +60,17 @@ def stored_progress(spark: SparkSession, output: str) -> Note:
     return Note(Location(spark, f"{output}/{LIVE_VERDICTS}/_progress"))
 
 
+def pin_stored_sums(spark: SparkSession, output: str, settings: Settings) -> None:
+    """Refuse settings whose sums cannot be added to those of the verdicts in a live job's output folder."""
+    pin(spark, f"{output}/{LIVE_VERDICTS}/_basis", basis_of_sums(settings))
+
+
 def run_live_alerts(job: StreamJob, settings: Settings = DEFAULTS, keep_verdicts: bool = False) -> None:
     """Publish an alert for every window in which a device looks switched off or otherwise abnormal.
 
     With `keep_verdicts`, all closed windows are stored as well, so that late readings can be
-    backfilled. That must be chosen at the first run, and then holds for all later ones.
+    backfilled. That must be chosen at the first run, and then holds for all later ones, as do the
+    rounded setpoint and the cooling rate. Otherwise all settings but the windows may change between runs.
     """
     publish = job.publisher(ALERTS, ALERT)
 
@@ -80,6 +88,7 @@ def run_live_alerts(job: StreamJob, settings: Settings = DEFAULTS, keep_verdicts
         if Intake(job, settings).has_begun():
             raise ValueError(f"the windows that {job.checkpoint} has closed so far were not stored")
     verdicts, progress = job.log(LIVE_VERDICTS, VERDICT_SCHEMA), stored_progress(job.spark, job.output)
+    pin_stored_sums(job.spark, job.output, settings)
     Intake(job, settings, alert_and_store, on_progress=lambda done: progress.write(asdict(done))).run()
 
 

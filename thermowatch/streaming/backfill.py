@@ -21,7 +21,7 @@ from thermowatch.sources.batch_log import BatchLog, filing_day
 from thermowatch.sources.files import Location, Note
 from thermowatch.sources.scratch import cached
 from thermowatch.sources.stored import MAX_NAMED_PARTITIONS
-from thermowatch.streaming.alerts import LIVE_VERDICTS, VERDICT_SCHEMA, stored_progress
+from thermowatch.streaming.alerts import LIVE_VERDICTS, VERDICT_SCHEMA, pin_stored_sums, stored_progress
 from thermowatch.streaming.intake import LATE_READINGS, Progress
 from thermowatch.streaming.job import Endpoint
 
@@ -101,6 +101,7 @@ def backfill_verdicts(
     """
     live, late = BatchLog(spark, f"{output}/{LIVE_VERDICTS}"), BatchLog(spark, f"{output}/{LATE_READINGS}")
     writer = f"backfill of {live.header['writer']}"
+    pin_stored_sums(spark, output, settings)
     revisions = BatchLog(spark, f"{output}/{_REVISIONS}").create(_REVISION_SCHEMA, writer)
     publish = (sink or Endpoint.folder(f"{output}/{ALERT_CHANGES}")).publisher(spark, ALERT_CHANGE, writer)
     note = Note(Location(spark, f"{output}/{LIVE_VERDICTS}/_backfill/plan"))

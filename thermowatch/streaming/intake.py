@@ -9,23 +9,25 @@ A window closes when the source's time reaches its end. That is the broker's clo
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermowatch.operators.messages import ACCEPTED, REJECTED, accepted, parse_messages, slim
-from thermowatch.operators.panes import open_after, sum_into_panes, windows_ending
+from thermowatch.operators.panes import last_ended, open_after, sum_into_panes, windows_ending
 from thermowatch.operators.windows import plain_sums, windows_ended_by
 from thermowatch.settings import Settings
 from thermowatch.sources.files import Location, Note
 from thermowatch.sources.scratch import cached
+from thermowatch.sources.stored import pin
 from thermowatch.sources.tables import SCHEMAS
 from thermowatch.streaming.job import END_OF_TIME, IS_REPORT, StreamJob, side_by_side
 
 QUARANTINE = "rejected_messages"
 LATE_READINGS = "late_readings"
+MAX_PANE_FOLDERS = 32
 
 QUARANTINE_SCHEMA = f"{SCHEMAS['sensor_messages']}, reason string"
 _LATE_SCHEMA = (
@@ -39,11 +41,11 @@ OnClose = Callable[[DataFrame, int], None]
 
 @dataclass(frozen=True)
 class Progress:
-    """The last `batch` that is done with, the source's time that it `reached`, and the folder of its open `panes`."""
+    """The last `batch` that is done with, the source's time that it `reached`, and the folders of open `panes`."""
 
     batch: int = -1
     reached: int = -END_OF_TIME
-    panes: str | None = None
+    panes: Sequence[str] = ()
 
 
 class Intake:
@@ -73,6 +75,10 @@ class Intake:
         return bool(self._progress.read())
 
     def run(self) -> None:
+        """A checkpoint is refused if its panes were cut for other windows, or hold the sums of another kind of job."""
+        windows = {name: getattr(self._settings, name) for name in ("window_seconds", "slide_seconds")}
+        sums = list(self._sums) if self._on_close else []
+        pin(self._job.spark, f"{self._job.checkpoint}/pane_layout", {**windows, "sums": sums})
         with self._job.running() as queries:
             queries.each_batch("messages", slim(parse_messages(self._job.messages_and_reports())), self._take)
 
@@ -87,7 +93,8 @@ class Intake:
         is_reject = (F.col("outcome") == REJECTED) & ~F.col(IS_REPORT)
         with cached(parsed), side_by_side(parsed.sparkSession) as start:
             messages = parsed.withColumn("missed_windows", missed)
-            latest, rejects, late = messages.agg(F.max(published), F.count_if(is_reject), F.count_if(is_late)).first()
+            counts = map(F.count_if, (is_reading, is_reject, is_late))
+            latest, readings, rejects, late = messages.agg(F.max(published), *counts).first()
             if latest is None:
                 return
             if rejects:
@@ -96,22 +103,32 @@ class Intake:
                 delayed = {"delay_s": published - F.col("t"), "batch": F.lit(batch).cast("long")}
                 start(self._late.append, messages.where(is_late).withColumns(delayed), batch, published)
             reached = max(before.reached, latest - self._job.disorder_seconds)
-            panes = self._on_close and self._close_windows(accepted(messages), before, reached, batch)
+            folders = before.panes
+            if self._on_close and (readings or self._closes(before, reached)):
+                folders = self._advance_panes(accepted(messages), before, Progress(batch, reached), start)
         if self._on_progress:
             self._on_progress(Progress(batch, reached))
-        self._progress.write(asdict(Progress(batch, reached, panes)))
-        if before.panes:
-            (self._panes / before.panes).discard()
-
-    def _close_windows(self, readings: DataFrame, before: Progress, reached: int, batch: int) -> str:
-        """Store the open panes with the new ones, hand on the windows that end by now, and name the panes' folder."""
-        settings, name = self._settings, f"{batch}-{uuid.uuid4().hex}"
-        panes = sum_into_panes(readings, self._sums, settings)
-        reader = readings.sparkSession.read.schema(panes.schema)
-        if before.panes:
-            panes = panes.union(open_after(reader.parquet((self._panes / before.panes).path), before.reached, settings))
-        folder = (self._panes / name).make_own_folder().path
-        panes.write.mode("append").parquet(folder)
-        if reached - (reached - settings.window_seconds) % settings.slide_seconds > before.reached:
-            self._on_close(windows_ending(reader.parquet(folder), before.reached, reached, settings), batch)
-        return name
+        self._progress.write(asdict(Progress(batch, reached, folders)))
+        for superseded in set(self._panes.names()).difference(folders):
+            (self._panes / superseded).discard()
+
+    def _closes(self, before: Progress, reached: int) -> bool:
+        """Whether any window ends between the time that was reached before and this one."""
+        return last_ended(reached, self._settings) > last_ended(before.reached, self._settings)
+
+    def _advance_panes(self, readings: DataFrame, before: Progress, now: Progress, start: Callable) -> list[str]:
+        """Hand on the windows that end by now, `start` storing the panes that stay open, and name all their folders.
+
+        Earlier panes are written again only when a window closes, or when their folders pile up. So how often a
+        reading is written hardly depends on how often the job is triggered.
+        """
+        settings, earlier, name = self._settings, before.panes, f"{now.batch}-{uuid.uuid4().hex}"
+        panes, closes = sum_into_panes(readings, self._sums, settings), self._closes(before, now.reached)
+        if earlier and (closes or len(earlier) >= MAX_PANE_FOLDERS):
+            paths = [(self._panes / folder).path for folder in earlier]
+            panes, earlier = panes.union(readings.sparkSession.read.schema(panes.schema).parquet(*paths)), ()
+        writer = open_after(panes, now.reached, settings).write.mode("append")
+        start(writer.parquet, (self._panes / name).make_own_folder().path)
+        if closes:
+            self._on_close(windows_ending(panes, before.reached, now.reached, settings), now.batch)
+        return [*earlier, name]
