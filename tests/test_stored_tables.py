@@ -105,7 +105,7 @@ def test_daily_loads_resume_and_can_be_repeated(spark, awkward, tmp_path):
     expected = run_sql(definition("refresh_verdicts"), awkward)
     readings = read_table(spark, awkward, "readings")
     store = VerdictStore(spark, str(tmp_path))
-    store.catch_up(readings, before=date(2024, 3, 1))
+    store.catch_up(awkward, before=date(2024, 3, 1))
     store.load(readings, date(2024, 3, 1))
     assert (tmp_path / "finished_loads" / "2024-02-29").exists()
     assert not (tmp_path / "finished_loads" / "2024-03-01").exists()

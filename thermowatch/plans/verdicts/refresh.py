@@ -2,7 +2,8 @@
 
 A window is stored with one row of sums for each day of arrival that reached it, even while it has too
 few readings to be judged. A load replaces its own day's rows. So late readings never cause older
-ones to be reread, and a day that was still filling can simply be loaded again.
+ones to be reread, and a day that was still filling can simply be loaded again. A ledger of the
+input's files shows which days have changed, so a run does not read the history again.
 """
 
 from datetime import date
@@ -15,12 +16,19 @@ from thermowatch.functions.detector import Detector
 from thermowatch.functions.values import named
 from thermowatch.operators.blocks import so_far
 from thermowatch.operators.readings import measured
-from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, merged_sums, reading_sums, status_of_sums
+from thermowatch.operators.windows import (
+    WINDOW_KEYS,
+    assign_windows,
+    basis_of_sums,
+    merged_sums,
+    reading_sums,
+    status_of_sums,
+)
 from thermowatch.settings import DEFAULTS, Settings
+from thermowatch.sources.arrivals import ArrivalLedger
 from thermowatch.sources.files import Location
 from thermowatch.sources.scratch import scratch_folder
-from thermowatch.sources.stored import StoredTable
-from thermowatch.sources.tables import read_table
+from thermowatch.sources.stored import StoredTable, pin
 
 _SCHEMA = (
     "device_id string, window_start bigint, load date, added struct<t0 bigint, n bigint, sum_temp double, "
@@ -33,6 +41,7 @@ class VerdictStore:
     """The verdict table in the folder `output`, with the record of the loads it holds."""
 
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
+        pin(spark, f"{output}/finished_loads/_basis", basis_of_sums(settings))
         self._spark = spark
         self._output = output
         self._settings = settings
@@ -41,14 +50,14 @@ class VerdictStore:
         self._sums = F.struct(*named(reading_sums(detector, settings)))
         self._status = status_of_sums(detector, settings)
 
-    def catch_up(self, readings: DataFrame, before: date) -> None:
+    def catch_up(self, data_dir: str, before: date) -> None:
         """Load each UTC day of arrival `before` the given one, oldest first, unless all its rows are recorded."""
-        days = readings.groupBy(utc_day(F.unix_seconds("received_at"))).count().collect()
-        for day, rows in sorted(days):
-            record = Location(self._spark, f"{self._output}/finished_loads/{day}")
-            if day < before and record.read() != str(rows):
-                self.load(readings, day)
-                record.write(str(rows))
+        ledger = ArrivalLedger(self._spark, data_dir, "readings", "received_at", f"{self._output}/counted_files")
+        for arrival in ledger.days():
+            record = Location(self._spark, f"{self._output}/finished_loads/{arrival.day}")
+            if arrival.day < before and record.read() != str(arrival.rows):
+                self.load(ledger.files_of(arrival), arrival.day)
+                record.write(str(arrival.rows))
 
     def load(self, readings: DataFrame, day: date) -> None:
         """Store the readings that arrived on `day`, in place of what an earlier load of that day stored."""
@@ -92,5 +101,5 @@ def refresh_verdicts(
     A day is loaded again whenever it has gained readings. Days from `before_day` on are left for later.
     """
     store = VerdictStore(spark, output or scratch_folder(spark), settings)
-    store.catch_up(read_table(spark, data_dir, "readings"), date.fromisoformat(before_day))
+    store.catch_up(data_dir, date.fromisoformat(before_day))
     return store.verdicts()

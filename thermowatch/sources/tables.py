@@ -37,7 +37,11 @@ def spread(table: DataFrame, *by: Column | str) -> DataFrame:
     return table.repartition(cores, *by) if table.rdd.getNumPartitions() * 2 <= cores else table
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Column | str | None = None) -> DataFrame:
     """Read an input table with its declared schema, and `spread` it if asked to."""
-    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
     return table if spread_by is None else spread(table, spread_by)
