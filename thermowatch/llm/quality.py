@@ -111,8 +111,9 @@ def _near_copies(lines: DataFrame, rules: QualityRules) -> DataFrame:
     ends = lines.select("host", "text_hash", "position", "n_words", F.explode("ends").alias("end"))
     shared = ends.groupBy("host", "end").agg((F.min("text_hash") < F.max("text_hash")).alias("is_shared"))
     novel_words = F.sum(F.when(F.col("shared_ends") == 0, F.col("n_words")).otherwise(0))
+    # The shared ends grow with the corpus, so they are never broadcast.
     return materialize(
-        ends.join(materialize(shared.where("is_shared")), ["host", "end"], "left")
+        ends.join(materialize(shared.where("is_shared")).hint("merge"), ["host", "end"], "left")
         .groupBy("host", "text_hash", "position", "n_words")
         .agg(F.count("is_shared").alias("shared_ends"))
         .groupBy("host", "text_hash")
