@@ -6,11 +6,14 @@ block. What a block must know about the others reaches it in one of two ways:
 
 * a margin of rows copied from the neighbouring block, when the reach is bounded (`axis_blocks`, `with_next_rows`);
 * one summary row per block, accumulated across blocks, when it is not (`running`).
+
+`deal_blocks` shuffles blocks to a number of tasks that follows the number of rows, which bounds a task's memory.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY, period_no
@@ -20,6 +23,9 @@ BLOCK = "block"
 OWN = "own_row"
 SERIAL = "serial"
 
+ROWS_PER_TASK = 400_000
+_FEWEST_ROWS_PER_TASK = 20_000
+
 # The low bits of a serial count the rows of its block, and the others are the block's number.
 _PLACE_BITS = 33
 
@@ -47,6 +53,25 @@ def axis_blocks(rows: DataFrame, axis: str, width: int = DAY, before: int = 0, a
     return rows.withColumn(BLOCK, F.explode(reached)).withColumn(OWN, F.col(BLOCK) == home)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks give each at most `ROWS_PER_TASK` on average, and keep all cores busy if that is worth it."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
+    return max(math.ceil(rows / ROWS_PER_TASK), busy_cores, 2)
+
+
+def task_count(rows: DataFrame) -> int:
+    """`tasks_for` rows that are cheap to count, such as those of a table."""
+    return tasks_for(rows.sparkSession, rows.count())
+
+
+def deal_blocks(blocked: DataFrame, tasks: int, keys: Sequence[str] = ("device_id",)) -> DataFrame:
+    """Bring each block of a key into one of so many tasks. Groups and windows within blocks then need no shuffle.
+
+    Spark would size the tasks by compressed bytes, and a reading takes some thirty times as many once it is grouped.
+    """
+    return blocked.repartition(tasks, *keys, BLOCK)
+
+
 def sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
     """Add `block`, cutting the rows in key and sort order into ranges of about equal size.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from thermowatch.functions.clock import period_no, period_start
 from thermowatch.functions.detector import STABLE, Detector
 from thermowatch.functions.values import named
+from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, deal_blocks, task_count
 from thermowatch.settings import DEFAULTS, MAX_TIME_CONSTANTS, Settings
 
 WINDOW_KEYS = ("device_id", "window_start")
@@ -26,6 +27,7 @@ WINDOW_KEYS = ("device_id", "window_start")
 SUMS = ("n", "sum_temp", "sum_excess_sq", "sum_heat", "sum_heat_sq", "sum_excess_heat")
 
 _ROUNDING = 1e-14
+_BLOCK_IN_WINDOW_LENGTHS = 12
 
 
 def is_alert() -> Column:
@@ -46,6 +48,22 @@ def assign_windows(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
+def window_blocks(readings: DataFrame, settings: Settings, tasks: int | None = None) -> DataFrame:
+    """Deal readings out by device and `block` of window starts, by default an hour, for `assign_in_blocks`.
+
+    So a reading is shuffled once, or twice at a block's border, and only then repeated for each of its windows.
+    """
+    length = settings.window_seconds
+    blocked = axis_blocks(readings, "t", _BLOCK_IN_WINDOW_LENGTHS * length, after=length - 1).drop(OWN)
+    return deal_blocks(blocked, tasks or task_count(readings))
+
+
+def assign_in_blocks(blocked: DataFrame, settings: Settings) -> DataFrame:
+    """`assign_windows` for `window_blocks`. Grouping the result by window and `block` needs no further shuffle."""
+    home = period_no("window_start", _BLOCK_IN_WINDOW_LENGTHS * settings.window_seconds)
+    return assign_windows(blocked, settings).where(home == F.col(BLOCK))
+
+
 def assign_open_windows(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Like `assign_windows`, but only to the windows that had not ended at the reading's `published_at`."""
     return assign_windows(readings, settings).where(F.unix_seconds("published_at") < F.col("window_end"))
@@ -184,6 +202,13 @@ def status_of_sums(detector: Detector, settings: Settings) -> Column:
     return F.when(F.col("n") >= settings.min_readings, detector.window_status(F.col("sum_temp") / F.col("n"), sse))
 
 
+def with_status(sums: DataFrame, detector: Detector, settings: Settings, name: str = "status") -> DataFrame:
+    """Add the `status_of_sums` to windows on which further work follows."""
+    judged = sums.withColumn(name, status_of_sums(detector, settings))
+    # A generator keeps the long formula apart from later ones. Merged with them, it is too long for the JVM to compile.
+    return judged.select(F.inline(F.array(F.struct(judged.columns))))
+
+
 def judge_windows(sums: DataFrame, detector: Detector, settings: Settings) -> DataFrame:
     """Keep the summed windows that have enough readings, adding `window_end`, `mean_temp`, `sse` and `status`."""
     scored = sums.where(F.col("n") >= settings.min_readings).withColumns(

@@ -6,6 +6,7 @@ and the stream, so the model meets in use what it met in training.
 """
 
 import json
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -17,9 +18,18 @@ from thermowatch.functions.detector import Detector
 from thermowatch.functions.values import is_sound, named
 from thermowatch.learning.classifier import predict, train
 from thermowatch.operators.alerts import MessageFormat
+from thermowatch.operators.blocks import BLOCK
 from thermowatch.operators.joins import interval_join
 from thermowatch.operators.readings import measured
-from thermowatch.operators.windows import WINDOW_KEYS, assign_windows, is_alert, plain_sums, second_sums, status_of_sums
+from thermowatch.operators.windows import (
+    WINDOW_KEYS,
+    assign_in_blocks,
+    is_alert,
+    plain_sums,
+    second_sums,
+    window_blocks,
+    with_status,
+)
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.files import Location
 from thermowatch.sources.scratch import materialize
@@ -46,13 +56,13 @@ def _sound_sums() -> dict[str, Column]:
     return {"sound": F.count(y), "y": F.sum(y), "yy": F.sum(y * y), "lowest": F.min(y), "highest": F.max(y)}
 
 
-def _described_alerts(seconds: DataFrame, settings: Settings) -> DataFrame:
+def _described_alerts(seconds: DataFrame, settings: Settings, carry: Sequence[str] = ()) -> DataFrame:
     """The alerts among the windows to which summed seconds are assigned, each with its `measures`."""
     detector, x, y, sound = Detector.fixed(settings), F.col("t") - F.col("window_start"), F.col("y"), F.col("sound")
     terms = {"sound": sound, "x": sound * x, "y": y, "xx": sound * x * x, "xy": x * y, "yy": F.col("yy")}
     course = {name: F.sum(term) for name, term in terms.items()}
     course |= {"lowest": F.min("lowest"), "highest": F.max("highest")}
-    windows = seconds.groupBy(*WINDOW_KEYS).agg(*named(second_sums(detector, settings) | course))
+    windows = seconds.groupBy(*WINDOW_KEYS, *carry).agg(*named(second_sums(detector, settings) | course))
 
     def mean(name: str) -> Column:
         return F.try_divide(F.col(name), F.col("sound"))
@@ -69,7 +79,7 @@ def _described_alerts(seconds: DataFrame, settings: Settings) -> DataFrame:
         (F.col("highest") - F.col("lowest")) / _STEPS_PER_DEGREE,
         F.col("sound") / F.col("n"),
     ]
-    alerts = windows.withColumn("status", status_of_sums(detector, settings)).where(is_alert())
+    alerts = with_status(windows, detector, settings).where(is_alert())
     return alerts.select(
         F.col("device_id").alias("sensor"),
         "window_start",
@@ -98,8 +108,9 @@ def _learn(job: StreamJob, history: DataFrame, notes: DataFrame, before: datetim
     moment = F.timestamp_seconds(F.lit(before.timestamp()))
     notes = notes.where((F.col("ended_at") < moment) & F.col("cause").isNotNull())
     readings = measured(history.where(F.col("received_at") < moment))
-    seconds = readings.groupBy("device_id", "t").agg(*named(plain_sums(settings) | _sound_sums()))
-    alerts = materialize(_described_alerts(assign_windows(seconds, settings), settings))
+    blocked = window_blocks(readings, settings)
+    seconds = blocked.groupBy("device_id", BLOCK, "t").agg(*named(plain_sums(settings) | _sound_sums()))
+    alerts = materialize(_described_alerts(assign_in_blocks(seconds, settings), settings, [BLOCK]))
     examples = materialize(with_logged_causes(alerts, notes).where(F.col("logged_cause").isNotNull()))
     if count := examples.count():
         train(examples.withColumn("key", F.struct("sensor", "window_start")), "key", "logged_cause", job.path(MODEL))
