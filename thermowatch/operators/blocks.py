@@ -72,6 +72,11 @@ def deal_blocks(blocked: DataFrame, tasks: int, keys: Sequence[str] = ("device_i
     return blocked.repartition(tasks, *keys, BLOCK)
 
 
+def key_hash(*keys: str) -> Column:
+    """Put before the keys of a group or window, this lets Spark's sort compare numbers, not names that begin alike."""
+    return F.xxhash64(*keys).alias("key_hash")
+
+
 def sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
     """Add `block`, cutting the rows in key and sort order into ranges of about equal size.
 
