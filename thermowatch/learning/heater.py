@@ -57,6 +57,8 @@ _POSSIBLE = np.where(np.outer(_ALL.below_band & (_ALL.heater == ON), _ALL.heater
 
 MAX_PASSES = 12
 SETTLED_WITHIN = 0.01
+# Forward-backward takes some 400 bytes for each minute that it works on.
+MINUTES_AT_ONCE = 2**18
 # A heater shows in a temperature held for this long, and this share of the way from room air to the fleet's setpoint.
 _MIN_HELD_MINUTES = 10
 _HEATED_FROM = 1 / 3
@@ -129,6 +131,14 @@ def _device_days(spark: SparkSession, data_dir: str, settings: Settings) -> Data
     )
 
 
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of device-days into pieces that exceed `MINUTES_AT_ONCE` by less than a day. No day is divided."""
+    for batch in batches:
+        piece = np.cumsum(pc.list_value_length(batch["minutes"]).to_numpy()) // MINUTES_AT_ONCE
+        _, firsts, lengths = np.unique(piece, return_index=True, return_counts=True)
+        yield from map(batch.slice, firsts, lengths)
+
+
 def _posteriors(days: pa.Array, model: HeaterModel) -> tuple[np.ndarray, np.ndarray]:
     """Each minute's state chances and the expected transitions, by forward-backward over all stretches at once."""
     minute, power, cold = (field.to_numpy(zero_copy_only=False) for field in pc.list_flatten(days).flatten())
@@ -155,7 +165,7 @@ def _improved(days: DataFrame, model: HeaterModel) -> HeaterModel:
     """One pass of Baum-Welch. The old model counts as one observation, so an unseen state keeps its values."""
 
     def expected_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _bounded(batches):
             chances, moves = _posteriors(batch["minutes"], model)
             power = pc.list_flatten(batch["minutes"]).field("power").to_numpy()
             counts = np.c_[chances.sum(axis=0), power @ chances, power**2 @ chances, moves].ravel()
@@ -183,7 +193,7 @@ def _fit(days: DataFrame) -> tuple[HeaterModel, dict]:
 def _decode(days: DataFrame, model: HeaterModel) -> DataFrame:
     def likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         meanings = pa.array(_ALL.heater)
-        for batch in batches:
+        for batch in _bounded(batches):
             columns = {
                 "device_id": batch["device_id"].take(pc.list_parent_indices(batch["minutes"])),
                 "minute_t": pc.list_flatten(batch["minutes"]).field("minute_t"),
