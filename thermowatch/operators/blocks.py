@@ -106,7 +106,7 @@ def rows_before_blocks(blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
     return blocked.groupBy(*keys, BLOCK).count().select(*keys, BLOCK, earlier.alias("rows_before"))
 
 
-def in_block(keys: Sequence[str], *order: Column | str) -> WindowSpec:
+def in_block(keys: Sequence[Column | str], *order: Column | str) -> WindowSpec:
     """The rows of one key and block, in order."""
     return Window.partitionBy(*keys, BLOCK).orderBy(*order)
 

@@ -1,16 +1,23 @@
-"""Link readings with their successors, and label the chains that this makes. All of it is joins and windows.
+"""Link readings with their successors, and label the chains that this makes.
 
 A reading has two loose ends, one that seeks a successor and one that waits for a predecessor. Ends meet in an equi-join
 on the name, the time at which a successor is due and the level of temperature. Where many share a time and level, they
 are ranked and only equal ranks meet, so no crowd is ever paired up. Those left over are ranked again for the next pass.
 """
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermowatch.functions.clock import period_no
+from thermowatch.functions.clock import HOUR, period_no
+from thermowatch.operators.blocks import axis_blocks, deal_blocks, task_count
+from thermowatch.operators.joins import lookup
 from thermowatch.operators.rhythms import MAX_CHANGE, MAX_JITTER, MIN_PERIOD
 from thermowatch.sources.scratch import materialize
 
@@ -21,6 +28,10 @@ _PASSES_ON_THE_BEAT = 6
 _PASSES_ACROSS_PAUSES = 3
 _MOST_BEATS = 5
 _JUMPS_PER_PASS = 3
+# Ends are joined on tiles of so many slots and levels, so that a seeking end is copied only about twice.
+_SLOTS_PER_TILE = 8
+_LEVELS_PER_TILE = 4
+_BATCHES_AT_ONCE = 100
 
 
 def _best_per(owner: str, other: str, pairs: DataFrame) -> DataFrame:
@@ -28,36 +39,49 @@ def _best_per(owner: str, other: str, pairs: DataFrame) -> DataFrame:
     return pairs.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
-def _match(ends: DataFrame, slot: Column, slots_ahead: Column) -> DataFrame:
+def _match(ends: DataFrame, slot: Column, nearest: Column | int, furthest: Column | int) -> DataFrame:
     """Each seeking end proposes to the best that waits so many time slots ahead, which takes its best proposal."""
     placed = ends.withColumns({"slot": slot, "level": F.floor(F.col("temperature") / MAX_CHANGE)})
-    crowd = Window.partitionBy("device_id", "seeks", "period", "slot", "level").orderBy("temperature", "reading_id")
+    # Time comes first in all keys: sorts go by the first, and most ends may be of one name.
+    crowd = Window.partitionBy("slot", "level", "period", "seeks", "device_id").orderBy("temperature", "reading_id")
     ranked, end = placed.withColumn("rank", F.row_number().over(crowd)), F.struct(ends.drop("device_id").columns)
-    key, a, b = ["device_id", "slot", "level", "rank"], F.col("a"), F.col("b")
+    key, a, b, level = ["slot_tile", "level_tile", "rank", "device_id"], F.col("a"), F.col("b"), F.col("level")
+
+    def tiles(first: Column, last: Column, width: int) -> Column:
+        return F.explode(F.sequence(period_no(first, width), period_no(last, width)))
+
     due = (
         ranked.where("seeks")
-        .withColumn("slot", F.explode(F.transform(slots_ahead, lambda ahead: F.col("slot") + ahead)))
-        .withColumn("level", F.explode(F.sequence(F.col("level") - 1, F.col("level") + 1)))
+        .withColumns({"first_slot": F.col("slot") + nearest, "last_slot": F.col("slot") + furthest})
+        .withColumn("slot_tile", tiles(F.col("first_slot"), F.col("last_slot"), _SLOTS_PER_TILE))
+        .withColumn("level_tile", tiles(level - 1, level + 1, _LEVELS_PER_TILE))
+        .select(*key, "first_slot", "last_slot", end.alias("a"))
     )
-    met = due.select(*key, end.alias("a")).join(ranked.where(~F.col("seeks")).select(*key, end.alias("b")), key)
+    own_tile = {"slot_tile": period_no("slot", _SLOTS_PER_TILE), "level_tile": period_no(level, _LEVELS_PER_TILE)}
+    waiting = ranked.where(~F.col("seeks")).withColumns(own_tile).select(*key, "slot", end.alias("b"))
+    met = due.join(waiting, key).where(F.col("slot").between(F.col("first_slot"), F.col("last_slot")))
     step, change = b["t"] - a["t"], F.abs(b["temperature"] - a["temperature"])
     beats = F.greatest(F.round(step / a["period"]), F.lit(1))
     cost = F.abs(step - beats * a["period"]) + beats + _SECONDS_PER_DEGREE * change
     possible = met.where((step >= MIN_PERIOD) & (change <= MAX_CHANGE) & (F.abs(a["period"] - b["period"]) <= 1))
-    pairs = possible.select(a["reading_id"].alias("earlier"), b["reading_id"].alias("later"), cost.alias("cost"))
+    ids = a["reading_id"].alias("earlier"), b["reading_id"].alias("later")
+    pairs = possible.select(*ids, "device_id", b["t"].alias("t"), cost.alias("cost"))
     return _best_per("later", "earlier", _best_per("earlier", "later", pairs)).drop("cost")
 
 
 def link_successors(readings: DataFrame) -> DataFrame:
-    """The ids of `earlier` and `later` readings that follow each other. The readings must have a `period`."""
+    """The ids of `earlier` and `later` readings that follow each other, with the latter's `device_id` and `t`.
+
+    The readings must have a `period`.
+    """
     ends = readings.withColumn("seeks", F.explode(F.array(F.lit(True), F.lit(False))))
     period, found = F.col("period"), []
-    for passes, slot, slots_ahead in (
-        (_PASSES_ON_THE_BEAT, F.col("t"), F.sequence(period - MAX_JITTER, period + MAX_JITTER)),
-        (_PASSES_ACROSS_PAUSES, period_no("t", period), F.sequence(F.lit(1), F.lit(_MOST_BEATS))),
+    for passes, slot, nearest, furthest in (
+        (_PASSES_ON_THE_BEAT, F.col("t"), period - MAX_JITTER, period + MAX_JITTER),
+        (_PASSES_ACROSS_PAUSES, period_no("t", period), 1, _MOST_BEATS),
     ):
         for _ in range(passes):
-            found.append(links := materialize(_match(ends, slot, slots_ahead)))
+            found.append(links := materialize(_match(ends, slot, nearest, furthest)))
             if links.isEmpty():
                 break
             tied = links.select(F.stack(F.lit(2), "earlier", F.lit(True), "later", F.lit(False)))
@@ -65,9 +89,34 @@ def link_successors(readings: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def _piece_heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow a bounded number of links at once back to the `head` of their piece of chain, and mark its end."""
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        earlier, later = (pa.concat_arrays([batch[name] for batch in some]) for name in ("earlier", "later"))
+        before = pc.index_in(earlier, later).fill_null(-1).to_numpy()
+        first = np.where(before < 0, np.arange(len(before)), before)
+        for _ in range(len(first).bit_length()):
+            first = first[first]
+        is_last = pc.invert(pc.is_in(later, earlier))
+        yield pa.record_batch({"reading_id": later, "head": earlier.take(first), "is_last": is_last})
+
+
 def chain_heads(links: DataFrame) -> DataFrame:
-    """Each linked `reading_id` with the `head` of its chain. Every pass makes a reading look four times as far back."""
-    heads = materialize(links.select(F.col("later").alias("reading_id"), F.col("earlier").alias("head")))
+    """Each linked `reading_id` with the `head` of its chain.
+
+    Links are followed within a name's hour first. Only the last reading of each such piece takes part in the joins
+    that reach across hours.
+    """
+    hours = deal_blocks(axis_blocks(links.where(F.col("earlier").isNotNull()), "t", HOUR), task_count(links))
+    in_order = hours.sortWithinPartitions("t").select("earlier", "later")
+    pieces = materialize(in_order.mapInArrow(_piece_heads, "reading_id bigint, head bigint, is_last boolean"))
+    further = _followed_back(pieces.where("is_last").drop("is_last")).toDF("head", "beyond")
+    joined = lookup(pieces, further, "head")
+    return materialize(joined.select("reading_id", F.coalesce("beyond", "head").alias("head")))
+
+
+def _followed_back(heads: DataFrame) -> DataFrame:
+    """Move each `head` back until it has none itself. Every pass makes a reading look four times as far."""
     while True:
         further, jumped = heads.toDF("head", "beyond"), heads
         for _ in range(_JUMPS_PER_PASS):

@@ -4,6 +4,8 @@ Periods are scored on occupancy: the number of readings in each cell, which is o
 Spark counts the cells, and however many boards share a name, a block of six hours has a bounded number of them.
 """
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -11,14 +13,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import HOUR
-from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks
+from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, deal_blocks, tasks_for
 
 MIN_PERIOD = 5
 MAX_PERIOD = 1800
 MAX_JITTER = 2
 MAX_CHANGE = 1.0
 
-_CELL = ["device_id", "t", "level"]
+_CELL = ["t", "level", "device_id"]
 _BLOCK_SECONDS = 6 * HOUR
 _LEVELS_PER_DEGREE = 4
 _BASELINE_LAGS = 31
@@ -34,6 +36,8 @@ _OFF_BEAT = (1.0, 0.4, 0.02)
 _PER_LEVEL = 0.4
 _BREAK = 0.01
 _EXCHANGES = 20
+# Scoring a reading takes about as long as so many plain rows. With fewer tasks, a busy name's blocks would queue up.
+_ROWS_PER_READING = 16
 
 
 def _divides(periods: np.ndarray, multiple: int) -> np.ndarray:
@@ -68,20 +72,20 @@ def _proposed_periods(times: np.ndarray, counts: np.ndarray, known: np.ndarray)
     return sorted(high, key=lambda lag: (_divides(high[high < lag], lag).any(), -height[lag]))[:_PERIODS_PER_ROUND]
 
 
-def _possible_steps(times: np.ndarray, levels: np.ndarray, periods: np.ndarray) -> list[np.ndarray]:
-    """The earlier cell, the later cell and the weight of each step. Cells are numbered anew for every period."""
-    width, found = np.ptp(levels) + 1, []
+def _possible_steps(times: np.ndarray, levels: np.ndarray, periods: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """For one period after another: the earlier cell, the later cell and the weight of each step."""
+    width = np.ptp(levels) + 1
     keys = times * width + levels
     for row, period in enumerate(periods):
         # A period must win over its multiples, and over those that were proposed for what it left over.
-        preference = 0.5 ** _divides(periods[:row], period).any() / np.sqrt(row + 1)
+        preference, found = 0.5 ** _divides(periods[:row], period).any() / np.sqrt(row + 1), []
         for step in range(max(period - MAX_JITTER, MIN_PERIOD), period + MAX_JITTER + 1):
             for later in (keys.searchsorted(keys + step * width) - [[1], [0]]) % len(keys):
                 change = np.abs(levels[later] - levels)
                 fits = np.flatnonzero((times[later] == times + step) & (change <= MAX_CHANGE * _LEVELS_PER_DEGREE))
                 weights = preference * _OFF_BEAT[abs(step - period)] * _PER_LEVEL ** change[fits]
-                found.append((row * len(keys) + fits, row * len(keys) + later[fits], weights))
-    return list(map(np.concatenate, zip(*found)))
+                found.append((fits, later[fits], weights))
+        yield list(map(np.concatenate, zip(*found)))
 
 
 def _scores(times: np.ndarray, levels: np.ndarray, counts: np.ndarray, periods: np.ndarray) -> np.ndarray:
@@ -90,20 +94,25 @@ def _scores(times: np.ndarray, levels: np.ndarray, counts: np.ndarray, periods:
     A reading has one step in and one out, of the same period. Cells tell each other along the possible steps how much
     they need them (belief propagation), so a long run on one beat outweighs the chance hits of other periods.
     """
-    earlier, later, weights = _possible_steps(times, levels, periods)
+    earlier, later, weights = zip(*_possible_steps(times, levels, periods))
+    counts = counts.astype(float)
+
+    def gathered(cells: Sequence[np.ndarray], offers: Sequence[np.ndarray]) -> np.ndarray:
+        return _BREAK + np.stack([np.bincount(*of_period, len(times)) for of_period in zip(cells, offers)])
 
-    def offer(end: np.ndarray, other_step: np.ndarray, received: np.ndarray, before: np.ndarray) -> np.ndarray:
-        cell = end % len(times)
-        without = np.maximum(totals[cell] - other_step[end] * received / counts[cell], _BREAK**2)
-        return np.sqrt(before * weights * counts[cell] * other_step[end] / without)
+    def offer(cell: np.ndarray, other_steps: np.ndarray, received: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+        count, other_step = counts[cell], other_steps[cell]
+        without = np.maximum(totals[cell] - other_step * received / count, _BREAK**2)
+        return np.sqrt(weighted * count * other_step / without)
 
-    backward = forward = weights
+    backward, forward = list(weights), list(weights)
     for _ in range(_EXCHANGES):
-        out = _BREAK + np.bincount(earlier, backward, len(periods) * len(times))
-        into = _BREAK + np.bincount(later, forward, len(periods) * len(times))
-        totals = (out * into).reshape(len(periods), -1).sum(axis=0)
-        backward, forward = offer(later, out, forward, backward), offer(earlier, into, backward, forward)
-    return np.stack([out * into, (out - _BREAK) * (into - _BREAK)]).reshape(2, len(periods), -1) / totals
+        out, into = gathered(earlier, backward), gathered(later, forward)
+        totals = (out * into).sum(axis=0)
+        for row, (back, forth, weight) in enumerate(zip(backward, forward, weights)):
+            backward[row] = offer(later[row], out[row], forth, back * weight)
+            forward[row] = offer(earlier[row], into[row], back, forth * weight)
+    return np.stack([out * into, (out - _BREAK) * (into - _BREAK)]) / totals
 
 
 def _deal_periods(cells: pa.Table) -> pa.Table:
@@ -136,8 +145,9 @@ def with_periods(readings: DataFrame) -> DataFrame:
     """Add a `period` in seconds to readings with a `reading_id`, `device_id`, `t` and plausible `temperature`."""
     levelled = readings.withColumn("level", F.floor(F.col("temperature") * _LEVELS_PER_DEGREE))
     blocks = axis_blocks(levelled.groupBy(_CELL).count(), "t", _BLOCK_SECONDS, MAX_PERIOD, MAX_PERIOD)
-    schema = "device_id string, t bigint, level bigint, period bigint, after bigint, until bigint"
-    dealt = blocks.groupBy("device_id", BLOCK).applyInArrow(_deal_periods, schema)
+    schema = "t bigint, level bigint, device_id string, period bigint, after bigint, until bigint"
+    tasks = tasks_for(readings.sparkSession, readings.count() * _ROWS_PER_READING)
+    dealt = deal_blocks(blocks, tasks).groupBy("device_id", BLOCK).applyInArrow(_deal_periods, schema)
     rank = F.row_number().over(Window.partitionBy(_CELL).orderBy("temperature", "reading_id"))
     ranked = levelled.withColumn("rank", rank).join(dealt, _CELL)
     return ranked.where(F.col("rank").between(F.col("after") + 1, F.col("until"))).select(*readings.columns, "period")

@@ -1,9 +1,11 @@
 """Boards that report under one name."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from thermowatch.operators.blocks import axis_blocks, running
+from thermowatch.functions.clock import HOUR
+from thermowatch.functions.values import named
+from thermowatch.operators.blocks import BLOCK, axis_blocks, deal_blocks, in_block, key_hash, running, task_count
 from thermowatch.operators.chains import chain_heads, link_successors
 from thermowatch.operators.joins import lookup
 from thermowatch.operators.readings import plausible
@@ -20,21 +22,31 @@ MIN_CHAIN = 8
 _READING = ["reading_id", "device_id", "t", "temperature"]
 
 
+def _steps(order: WindowSpec) -> dict[str, Column]:
+    """The `step` in seconds from the reading before, and whether the change of temperature `is_smooth`."""
+    step, change = (F.col(name) - F.lag(name).over(order) for name in ("t", "temperature"))
+    return {"step": step, "is_smooth": F.abs(change) <= MAX_CHANGE}
+
+
+def _once_in_order(readings: DataFrame) -> DataFrame:
+    """Each reading once, with its `_steps` within its name's hour, and whether it `closes_hour`."""
+    once = deal_blocks(axis_blocks(readings, "t", HOUR), task_count(readings)).distinct()
+    order = in_block([key_hash("device_id", BLOCK), "device_id"], "t", "reading_id")
+    return once.select(*_READING, *named(_steps(order)), F.lead("t").over(order).isNull().alias("closes_hour"))
+
+
 def _shared_names(readings: DataFrame) -> DataFrame:
-    """The names of which too few readings follow the one before at the usual step and a similar temperature."""
-    seconds = readings.groupBy("device_id", "t").agg(
-        F.count("*").alias("n"),
-        F.min_by("temperature", "reading_id").alias("opening"),
-        F.max_by("temperature", "reading_id").alias("closing"),
-    )
-    before = {"before": (F.max, F.struct("t", "closing"))}
-    followed = running(axis_blocks(seconds, "t"), ["device_id"], "t", earlier=before)
-    steps = followed.groupBy("device_id", (F.col("t") - F.col("before.t")).alias("step")).agg(
-        F.sum("n").alias("n"),
-        F.count("before").alias("taken"),
-        F.count_if(F.abs(F.col("opening") - F.col("before.closing")) <= MAX_CHANGE).alias("smooth"),
+    """The names of which too few readings follow the one before at the usual step and a similar temperature.
+
+    Of readings that are `_once_in_order`, only each hour's first and last are shuffled again.
+    """
+    readings, opens_hour = readings.withColumn("opens_hour", F.col("step").isNull()), F.col("opens_hour")
+    borders = readings.where(opens_hour | F.col("closes_hour"))
+    across = borders.withColumns(_steps(Window.partitionBy("device_id").orderBy("t", "reading_id"))).where(opens_hour)
+    followed = readings.where(~opens_hour).unionByName(across)
+    steps = followed.groupBy("device_id", "step").agg(
+        F.count("*").alias("n"), F.count("step").alias("taken"), F.count_if("is_smooth").alias("smooth")
     )
-    # A second's further readings have a step of zero and no row here, so steps are counted down from the longest.
     name, step = Window.partitionBy("device_id"), F.col("step")
     all_steps, as_long = F.sum("n").over(name) - 1, F.sum("taken").over(name.orderBy(step.desc()))
     ranked = steps.withColumn("up_to_median", F.when(2 * as_long > all_steps, step))
@@ -75,7 +87,7 @@ def split_shared_names(spark: SparkSession, data_dir: str, output: str | None =
     and is linked with its likeliest successor. A long chain of links is a board, and a board that
     pauses for more than a few beats comes back under a new number. The readings left over share one.
     """
-    readings = materialize(plausible(read_table(spark, data_dir, "readings")).select(_READING).distinct())
+    readings = materialize(_once_in_order(plausible(read_table(spark, data_dir, "readings")).select(_READING)))
     marked = lookup(readings, materialize(_shared_names(readings).withColumn("is_shared", F.lit(True))), "device_id")
     whole = marked.where(F.col("is_shared").isNull()).select(*_READING, F.lit(1))
     return write_table(_untangled(marked.where("is_shared").select(_READING)).union(whole), output, "board_readings")
