@@ -51,9 +51,11 @@ def pin(spark: SparkSession, path: str, values: Mapping) -> None:
         raise ValueError(f"by {path}, {' and '.join(changed)}; go on like that, or begin anew in another folder")
 
 
-def _writer(rows: DataFrame, partition: str | None) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition: str | None, rebalance: bool = True) -> DataFrameWriter:
     if partition is None:
         return rows.write.mode("overwrite")
+    if not rebalance:
+        return rows.write.mode("overwrite").partitionBy(partition)
     # Rebalancing gathers each partition into few files and splits an oversized one over many tasks.
     shares = rows.withColumn("writer", hash_bucket(rows.columns[0], _MIN_WRITERS_PER_PARTITION))
     return shares.hint("rebalance", partition, "writer").drop("writer").write.mode("overwrite").partitionBy(partition)
@@ -84,12 +86,16 @@ class StoredTable:
     A merge rewrites only the partitions that the changes touch. Their new contents are first
     written in full to `<path>.work`, and a note is kept there while they are copied in. A merge
     that finds the note finishes that copy first, so a stop at any moment loses nothing.
+
+    That copy shuffles the rows to give each partition few files. Where merges touch few and large
+    partitions, `rebalance` can be turned off.
     """
 
     spark: SparkSession
     path: str
     schema: str
     partition: str
+    rebalance: bool = True
 
     @property
     def columns(self) -> list[str]:
@@ -143,7 +149,8 @@ class StoredTable:
         claim(self.spark, self.path)
         if batch := self._note("copying").read():
             staged = self.spark.read.schema(self.schema).parquet(self._staged)
-            _writer(staged, self.partition).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+            writer = _writer(staged, self.partition, self.rebalance)
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
             self._note("merged").write(batch)
             self._note("copying").write("")
         return self.last_batch()
