@@ -1,9 +1,13 @@
 """Views of stored history, from every row that can be placed in time down to one trusted value per second."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermowatch.functions.clock import HOUR
 from thermowatch.functions.values import is_plausible
+from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, deal_blocks, task_count
 
 # A longer step between two readings, in seconds, is an outage: nothing is assumed about the time in between.
 MAX_STEP = 300
@@ -25,9 +29,9 @@ def plausible(readings: DataFrame) -> DataFrame:
     return timed(readings).where(is_plausible(F.col("temperature")))
 
 
-def one_per_second(rows: DataFrame, version: str = "reading_id") -> DataFrame:
+def one_per_second(rows: DataFrame, version: str = "reading_id", carry: Sequence[str] = ()) -> DataFrame:
     """Per device and second, the row with the greatest `version`, and the number of `copies` it stands for."""
-    return rows.groupBy("device_id", "t").agg(
+    return rows.groupBy("device_id", "t", *carry).agg(
         F.max(version).alias(version),
         F.max_by("temperature", version).alias("temperature"),
         F.max_by("sensor2", version).alias("sensor2"),
@@ -35,6 +39,11 @@ def one_per_second(rows: DataFrame, version: str = "reading_id") -> DataFrame:
     )
 
 
+def seconds_by_hour(readings: DataFrame) -> DataFrame:
+    """`one_per_second` of a table's readings, in tasks of bounded size that hold each `block` of an hour whole."""
+    return one_per_second(deal_blocks(axis_blocks(readings, "t", HOUR), task_count(readings)), carry=[BLOCK, OWN])
+
+
 def clean(readings: DataFrame) -> DataFrame:
     """One plausible reading per device and second; a reading stored later corrects an earlier one.
 

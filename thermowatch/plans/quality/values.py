@@ -7,7 +7,7 @@ from thermowatch.functions.clock import utc_day
 from thermowatch.functions.detector import Detector
 from thermowatch.functions.values import PROBE_FAULT, is_finite, is_plausible, or_unknown
 from thermowatch.operators.blocks import OWN, axis_blocks, in_block
-from thermowatch.operators.readings import one_per_second, timed
+from thermowatch.operators.readings import seconds_by_hour, timed
 from thermowatch.operators.runs import find_runs
 from thermowatch.plans.inputs import clean_history
 from thermowatch.settings import DEFAULTS, Settings
@@ -49,9 +49,9 @@ def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find probes frozen on one value, and say whether the band test takes them for a healthy incubator."""
     temperature = F.col("temperature")
-    readings = one_per_second(timed(read_table(spark, data_dir, "readings")).where(is_finite(temperature)))
+    readings = seconds_by_hour(timed(read_table(spark, data_dir, "readings")).where(is_finite(temperature)))
     runs = find_runs(
-        axis_blocks(readings, "t"),
+        readings,
         ["device_id"],
         "t",
         {"n": (F.sum, F.lit(1))},
