@@ -36,7 +36,7 @@ class LiveTable:
         return self._overlaid(self.table.read(), recent)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace the rows. Doing so again for the same batch changes nothing."""
+        """Insert or replace the rows, one per key. Doing so again for the same batch changes nothing."""
         if batch <= self._make_room(batch):
             # A streaming aggregation commits its state only when its batch is consumed.
             rows.write.format("noop").mode("append").save()
@@ -80,6 +80,8 @@ class LiveTable:
         if not written:
             return self.table.read().limit(0)
         rows = spark.read.schema(f"{self.table.schema}, batch bigint").parquet(*written).where(F.col("batch") > merged)
+        if len(written) == 1:
+            return rows.select(self.table.columns)
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
         return rows.withColumn("age", age).where(F.col("age") == 1).select(self.table.columns)
 
