@@ -175,3 +175,11 @@ def test_a_checkpoint_with_open_windows_in_a_state_store_is_refused(job):
     Path(job.checkpoint, "revised_verdicts", "state").mkdir(parents=True)
     with pytest.raises(ValueError, match="state store"):
         run_revised_verdicts(job)
+
+
+def test_history_for_forecasts_is_cleaned_in_tasks_of_bounded_size(spark, awkward, monkeypatch, written_plans):
+    expected = TABLE_JOBS["forecast_temperature"](spark, awkward).toArrow()
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 100)
+    assert_same_rows(TABLE_JOBS["forecast_temperature"](spark, awkward).toArrow(), expected)
+    assert shuffles(written_plans[-1])[-1] == ["device_id", "block"]
+    assert dealt_tasks(written_plans[-1]) >= 40

@@ -49,4 +49,4 @@ def clean(readings: DataFrame) -> DataFrame:
 
     However many boards share a name, that name has at most 86,400 rows a day from here on.
     """
-    return one_per_second(plausible(readings))
+    return seconds_by_hour(plausible(readings)).drop(BLOCK, OWN)
