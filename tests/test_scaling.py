@@ -183,3 +183,9 @@ def test_history_for_forecasts_is_cleaned_in_tasks_of_bounded_size(spark, awkwar
     assert_same_rows(TABLE_JOBS["forecast_temperature"](spark, awkward).toArrow(), expected)
     assert shuffles(written_plans[-1])[-1] == ["device_id", "block"]
     assert dealt_tasks(written_plans[-1]) >= 40
+
+
+def test_repeated_rows_are_counted_in_tasks_of_bounded_size(in_small_tasks):
+    plan = in_small_tasks("sensor_health")
+    assert shuffles(plan) == [["device_id", "utc_day"], ["device_id", "block"]]
+    assert dealt_tasks(plan) >= 40

@@ -12,6 +12,8 @@ from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, deal_blocks, t
 # A longer step between two readings, in seconds, is an outage: nothing is assumed about the time in between.
 MAX_STEP = 300
 
+_IDS_PER_BLOCK = 2**20
+
 
 def timed(readings: DataFrame) -> DataFrame:
     """The rows with a device and a time, with `t`, their time floored to epoch seconds."""
@@ -29,6 +31,11 @@ def plausible(readings: DataFrame) -> DataFrame:
     return timed(readings).where(is_plausible(F.col("temperature")))
 
 
+def id_blocks(readings: DataFrame) -> DataFrame:
+    """Deal a table's readings out by device and `block` of ids, so that copies meet in tasks of bounded size."""
+    return deal_blocks(axis_blocks(readings, "reading_id", _IDS_PER_BLOCK).drop(OWN), task_count(readings))
+
+
 def one_per_second(rows: DataFrame, version: str = "reading_id", carry: Sequence[str] = ()) -> DataFrame:
     """Per device and second, the row with the greatest `version`, and the number of `copies` it stands for."""
     return rows.groupBy("device_id", "t", *carry).agg(

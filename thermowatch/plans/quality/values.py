@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import utc_day
 from thermowatch.functions.detector import Detector
-from thermowatch.functions.values import PROBE_FAULT, is_finite, is_plausible, or_unknown
-from thermowatch.operators.blocks import OWN, axis_blocks, in_block
-from thermowatch.operators.readings import seconds_by_hour, timed
+from thermowatch.functions.values import PROBE_FAULT, is_finite, is_plausible, named, or_unknown
+from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, in_block
+from thermowatch.operators.readings import id_blocks, seconds_by_hour, timed
 from thermowatch.operators.runs import find_runs
 from thermowatch.plans.inputs import clean_history
 from thermowatch.settings import DEFAULTS, Settings
@@ -35,14 +35,16 @@ def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
         "out_of_range": ~is_plausible(temperature) & ~F.isnan(temperature) & (temperature != PROBE_FAULT),
         "fahrenheit_rows": F.abs(F.col("sensor2") - (temperature * 1.8 + 32)) < MIRRORS_WITHIN,
     }
-    return (
-        read_table(spark, data_dir, "readings")
-        .groupBy(or_unknown("device_id"), utc_day(F.unix_seconds("received_at")).alias("utc_day"))
-        .agg(
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count_distinct("reading_id")).alias("repeated_rows"),
-            *(F.count_if(condition).alias(name) for name, condition in faults.items()),
-        )
+    keys, day = ["device_id", "utc_day"], utc_day(F.unix_seconds("received_at")).alias("utc_day")
+    readings = read_table(spark, data_dir, "readings")
+    flagged = id_blocks(readings.select(or_unknown("device_id"), day, "reading_id", *named(faults)))
+    per_id = flagged.groupBy(*keys, BLOCK, "reading_id").agg(
+        F.count("*").alias("copies"), *(F.count_if(name).alias(name) for name in faults)
+    )
+    return per_id.groupBy(keys).agg(
+        F.sum("copies").alias("row_count"),
+        (F.sum("copies") - F.count("reading_id")).alias("repeated_rows"),
+        *(F.sum(name).alias(name) for name in faults),
     )
 
 
