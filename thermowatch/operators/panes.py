@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import period_start
 from thermowatch.functions.values import named
+from thermowatch.operators.blocks import BLOCK, axis_blocks, deal_blocks
 from thermowatch.operators.windows import recentred_sums
 from thermowatch.settings import Settings
 
 _PANE = ["device_id", "first_start", "last_start"]
+_BLOCK_IN_WINDOW_LENGTHS = 6
 
 
 def first_counted_start(settings: Settings) -> Column:
@@ -25,13 +27,27 @@ def first_counted_start(settings: Settings) -> Column:
     return before_all + (F.col("missed_windows") + 1) * settings.slide_seconds
 
 
-def sum_into_panes(readings: DataFrame, sums: Mapping[str, Column], settings: Settings) -> DataFrame:
-    """The panes of readings that know their `missed_windows`, with these `sums` for each of their `seconds`."""
+def pane_seconds(readings: DataFrame, sums: Mapping[str, Column], settings: Settings, tasks: int) -> DataFrame:
+    """These `sums` per pane and second, of readings that know their `missed_windows`.
+
+    A device's neighbouring panes lie in the same task, so that their windows combine before the next shuffle.
+    """
     windows = {"first_start": first_counted_start(settings), "last_start": period_start("t", settings.slide_seconds)}
     counted = readings.withColumns(windows).where(F.col("first_start") <= F.col("last_start"))
-    seconds = counted.groupBy(*_PANE, "t").agg(*named(sums))
-    panes = seconds.groupBy(_PANE).agg(F.collect_list(F.struct("t", *sums)).alias("seconds"))
-    return panes.withColumn("level", F.lit(float(round(settings.setpoint))))
+    dealt = deal_blocks(axis_blocks(counted, "last_start", _BLOCK_IN_WINDOW_LENGTHS * settings.window_seconds), tasks)
+    seconds = dealt.groupBy(*_PANE, BLOCK, "t").agg(*named(sums)).drop(BLOCK)
+    return seconds.withColumn("level", F.lit(float(round(settings.setpoint))))
+
+
+def pack_panes(seconds: DataFrame) -> DataFrame:
+    """One row per pane, with the list of its `seconds`."""
+    second = F.struct(seconds.drop(*_PANE, "level").columns)
+    return seconds.groupBy(*_PANE, "level").agg(F.collect_list(second).alias("seconds"))
+
+
+def unpack_panes(panes: DataFrame) -> DataFrame:
+    """The reverse of `pack_panes`."""
+    return panes.select(*_PANE, "level", F.inline("seconds"))
 
 
 def last_ended(moment: int, settings: Settings) -> int:
@@ -40,15 +56,14 @@ def last_ended(moment: int, settings: Settings) -> int:
 
 
 def open_after(panes: DataFrame, moment: int, settings: Settings) -> DataFrame:
-    """The panes that a window which ends after `moment` still needs."""
+    """The panes, packed or not, that a window which ends after `moment` still needs."""
     return panes.where(F.col("last_start") > moment - settings.window_seconds)
 
 
-def windows_ending(panes: DataFrame, after: int, until: int, settings: Settings) -> DataFrame:
-    """The seconds of the panes, once for each of their windows that ends in that time, with its `window_start`."""
+def windows_ending(seconds: DataFrame, after: int, until: int, settings: Settings) -> DataFrame:
+    """The `pane_seconds`, once for each of their windows that ends in that time, with its `window_start`."""
     slide, last_closed, last_closing = settings.slide_seconds, last_ended(after, settings), last_ended(until, settings)
     first, last = F.greatest("first_start", F.lit(last_closed + slide)), F.least("last_start", F.lit(last_closing))
     starts = F.explode(F.sequence(first, last, F.lit(slide))).alias("window_start")
-    assigned = panes.where(first <= last).select("device_id", starts, "level", "seconds")
-    seconds = assigned.select("device_id", "window_start", "level", F.inline("seconds"))
-    return seconds.withColumns(recentred_sums(F.col("level"), settings)).drop("level")
+    assigned = seconds.where(first <= last).select("device_id", starts, *seconds.drop(*_PANE).columns)
+    return assigned.withColumns(recentred_sums(F.col("level"), settings)).drop("level")

@@ -15,8 +15,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermowatch.operators.blocks import tasks_for
 from thermowatch.operators.messages import ACCEPTED, REJECTED, accepted, parse_messages, slim
-from thermowatch.operators.panes import last_ended, open_after, sum_into_panes, windows_ending
+from thermowatch.operators.panes import last_ended, open_after, pack_panes, pane_seconds, unpack_panes, windows_ending
 from thermowatch.operators.windows import plain_sums, windows_ended_by
 from thermowatch.settings import Settings
 from thermowatch.sources.files import Location, Note
@@ -105,7 +106,9 @@ class Intake:
             reached = max(before.reached, latest - self._job.disorder_seconds)
             folders = before.panes
             if self._on_close and (readings or self._closes(before, reached)):
-                folders = self._advance_panes(accepted(messages), before, Progress(batch, reached), start)
+                tasks = tasks_for(parsed.sparkSession, readings)
+                seconds = pane_seconds(accepted(messages), self._sums, self._settings, tasks)
+                folders = self._advance_panes(seconds, before, Progress(batch, reached), start)
         if self._on_progress:
             self._on_progress(Progress(batch, reached))
         self._progress.write(asdict(Progress(batch, reached, folders)))
@@ -116,19 +119,20 @@ class Intake:
         """Whether any window ends between the time that was reached before and this one."""
         return last_ended(reached, self._settings) > last_ended(before.reached, self._settings)
 
-    def _advance_panes(self, readings: DataFrame, before: Progress, now: Progress, start: Callable) -> list[str]:
+    def _advance_panes(self, seconds: DataFrame, before: Progress, now: Progress, start: Callable) -> list[str]:
         """Hand on the windows that end by now, `start` storing the panes that stay open, and name all their folders.
 
         Earlier panes are written again only when a window closes, or when their folders pile up. So how often a
         reading is written hardly depends on how often the job is triggered.
         """
         settings, earlier, name = self._settings, before.panes, f"{now.batch}-{uuid.uuid4().hex}"
-        panes, closes = sum_into_panes(readings, self._sums, settings), self._closes(before, now.reached)
+        panes, closes = pack_panes(seconds), self._closes(before, now.reached)
         if earlier and (closes or len(earlier) >= MAX_PANE_FOLDERS):
             paths = [(self._panes / folder).path for folder in earlier]
-            panes, earlier = panes.union(readings.sparkSession.read.schema(panes.schema).parquet(*paths)), ()
+            stored = seconds.sparkSession.read.schema(panes.schema).parquet(*paths)
+            panes, seconds, earlier = panes.union(stored), seconds.unionByName(unpack_panes(stored)), ()
         writer = open_after(panes, now.reached, settings).write.mode("append")
         start(writer.parquet, (self._panes / name).make_own_folder().path)
         if closes:
-            self._on_close(windows_ending(panes, before.reached, now.reached, settings), now.batch)
+            self._on_close(windows_ending(seconds, before.reached, now.reached, settings), now.batch)
         return [*earlier, name]
