@@ -220,3 +220,11 @@ def test_series_are_whole_across_blocks_and_repeated_only_after_the_shuffle(spar
         for key, held in windows.items()
     ]
     assert_same_rows(series.toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", ["connection_sessions", "cadence_and_lag"])
+def test_rows_are_put_in_order_of_arrival_in_tasks_of_bounded_size(in_small_tasks, written_plans, name):
+    last_plan = in_small_tasks(name)
+    sorting, counting, *_ = *written_plans, last_plan
+    assert dealt_tasks(sorting) >= 40 and "ENSURE_REQUIREMENTS" not in sorting
+    assert dealt_tasks(counting) >= 40

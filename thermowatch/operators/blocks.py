@@ -77,14 +77,17 @@ def key_hash(*keys: str) -> Column:
     return F.xxhash64(*keys).alias("key_hash")
 
 
-def sorted_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
-    """Add `block`, cutting the rows in key and sort order into ranges of about equal size.
+def sorted_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], drop: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
+    """Add `block`, cutting the rows in key and sort order into ranges of about equal size, one for each of the `tasks`.
 
     Meant for raw rows, of which any number may fall into one second. `serial` rises along the
     order, in steps of one within a block, so columns that only served to sort can be dropped. The
     ranges come from a random sample; writing the result down keeps every later step on the same ones.
     """
-    ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranges = rows.repartitionByRange(tasks, *keys, *order) if tasks else rows.repartitionByRange(*keys, *order)
+    ranges = ranges.sortWithinPartitions(*keys, *order)
     placed = ranges.withColumns({BLOCK: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()})
     return materialize(placed.drop(*drop)).withColumn(OWN, F.lit(True))
 
@@ -132,11 +135,12 @@ def running(
     order: str,
     earlier: Mapping[str, Measure] | None = None,
     later: Mapping[str, Measure] | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the `F.min`, `F.max` or `F.sum` of values over all `earlier` or all `later` rows of the key.
 
     The current row is left out; over no rows a sum is 0 and the others are null. Sums need blocks
-    without a margin.
+    without a margin. The number of `tasks` that sort the blocks is left to Spark unless it is given.
     """
     wanted = [
         (name, function, value, direction)
@@ -151,4 +155,5 @@ def running(
         carried.append(function(F.col(name)).over(other_blocks).alias(name))
         results[name] = _COMBINE[function](F.col(name), function(value).over(this_block))
     summaries = blocked.where(OWN).groupBy(*keys, BLOCK).agg(*totals).select(*keys, BLOCK, *carried)
-    return with_block_summaries(blocked, summaries, keys).withColumns(results)
+    dealt = deal_blocks(blocked, tasks, keys) if tasks else blocked
+    return with_block_summaries(dealt, summaries, keys).withColumns(results)

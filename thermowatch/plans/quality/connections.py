@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermowatch.operators.blocks import SERIAL, running, sorted_blocks
+from thermowatch.operators.blocks import SERIAL, running, sorted_blocks, task_count
 from thermowatch.operators.messages import LINK_DOWN_WORD, NOTICE_WORD, payload_text
 from thermowatch.sources.scratch import materialize
 from thermowatch.sources.tables import read_table
 
+_RANGES_PER_TASK = 2
+
 
 def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each sender's connections, with when they opened and closed and how many messages they carried.
@@ -21,14 +23,16 @@ def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "sensor_messages")
         .where(F.col("sender").isNotNull())
         .select(*keys, *order, F.when(text.contains(NOTICE_WORD), ~text.contains(LINK_DOWN_WORD)).alias("up"))
-        .distinct()
     )
+    # A busy sender's block is a whole range, and several can fall to one task, so ranges are kept small.
+    tasks = _RANGES_PER_TASK * task_count(messages)
     counted = running(
-        sorted_blocks(messages, keys, order),
+        sorted_blocks(messages.repartition(tasks, *order).distinct(), keys, order, tasks=tasks),
         keys,
         SERIAL,
         earlier={"last_up": (F.max, F.when(up, F.col(SERIAL))), "last_down": (F.max, F.when(~up, F.col(SERIAL)))},
         later={"traffic_to_come": (F.sum, up.isNull().cast("int"))},
+        tasks=tasks,
     )
     was_up = F.coalesce(F.col("last_up") == F.greatest("last_up", "last_down"), F.lit(False))
     turns = materialize(counted.where(up != was_up))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import DAY
-from thermowatch.operators.blocks import BLOCK, SERIAL, axis_blocks, in_block, running, sorted_blocks
+from thermowatch.operators.blocks import BLOCK, SERIAL, axis_blocks, in_block, running, sorted_blocks, task_count
 from thermowatch.operators.quantiles import exact_quantiles
 from thermowatch.operators.readings import MAX_STEP, timed
 from thermowatch.sources.tables import read_table
@@ -47,12 +47,14 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def cadence_and_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each device's reporting rate, clock error and disorder of arrival, with exact quantiles."""
     keys = ["device_id"]
-    once = timed(read_table(spark, data_dir, "readings")).select(*keys, "received_at", "t", "reading_id").distinct()
+    history = timed(read_table(spark, data_dir, "readings")).select(*keys, "received_at", "t", "reading_id")
+    order, tasks = ["received_at", "t", "reading_id"], task_count(history)
+    once = history.repartition(tasks, *order).distinct()
     lagged = once.withColumn("lag", F.unix_seconds("received_at") - F.col("t"))
     # Among readings that arrived together the older come first, so they do not overtake each other.
-    readings = sorted_blocks(lagged, keys, ["received_at", "t", "reading_id"], drop=["received_at", "reading_id"])
+    readings = sorted_blocks(lagged, keys, order, drop=["received_at", "reading_id"], tasks=tasks)
     disorder = (
-        running(readings, keys, SERIAL, earlier={"newest_seen": (F.max, F.col("t"))})
+        running(readings, keys, SERIAL, earlier={"newest_seen": (F.max, F.col("t"))}, tasks=tasks)
         .groupBy(*keys)
         .agg(F.count_if(F.col("newest_seen") > F.col("t")).alias("out_of_order"))
     )
