@@ -228,3 +228,9 @@ def test_rows_are_put_in_order_of_arrival_in_tasks_of_bounded_size(in_small_task
     sorting, counting, *_ = *written_plans, last_plan
     assert dealt_tasks(sorting) >= 40 and "ENSURE_REQUIREMENTS" not in sorting
     assert dealt_tasks(counting) >= 40
+
+
+def test_clocks_are_measured_and_corrected_in_tasks_of_bounded_size(in_small_tasks, written_plans):
+    plan = in_small_tasks("corrected_clock_verdicts")
+    assert shuffles(plan) == [["device_id", "block"]]
+    assert dealt_tasks(plan) >= 40 and dealt_tasks(written_plans[0]) >= 40
