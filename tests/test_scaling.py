@@ -234,3 +234,12 @@ def test_clocks_are_measured_and_corrected_in_tasks_of_bounded_size(in_small_tas
     plan = in_small_tasks("corrected_clock_verdicts")
     assert shuffles(plan) == [["device_id", "block"]]
     assert dealt_tasks(plan) >= 40 and dealt_tasks(written_plans[0]) >= 40
+
+
+def test_window_traits_are_measured_in_tasks_of_bounded_size(spark, awkward, monkeypatch, written_plans):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 100)
+    columns = ["device_id", "window_start", "n", "mean_temp"]
+    windows = TABLE_JOBS["learn_window_anomalies"](spark, awkward).select(columns).toArrow()
+    assert_same_rows(windows, run_sql(definition("window_verdicts"), awkward).select(columns))
+    assert shuffles(written_plans[0]) == [["device_id", "block"]]
+    assert dealt_tasks(written_plans[0]) >= 40

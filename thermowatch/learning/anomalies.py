@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from thermowatch.functions.clock import MINUTE, utc_day
 from thermowatch.functions.detector import Detector
 from thermowatch.functions.values import is_plausible
+from thermowatch.operators.blocks import BLOCK
 from thermowatch.operators.joins import lookup
-from thermowatch.operators.windows import WINDOW_KEYS, assign_windows
-from thermowatch.plans.inputs import measured_history
+from thermowatch.operators.readings import measured
+from thermowatch.operators.windows import WINDOW_KEYS, assign_in_blocks, window_blocks
 from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.scratch import materialize
 from thermowatch.sources.stored import write_table
+from thermowatch.sources.tables import read_table
 
 # The traits of a window, each with the least deviation that is taken as usual even for the calmest
 # device: degrees, degrees a minute, the logarithm of the standard deviation, and a share of readings.
@@ -31,8 +33,8 @@ def window_traits(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     """The `TRAITS` of every window that the detector judges."""
     sound = F.when(is_plausible(F.col("temperature")), F.col("temperature"))
     return (
-        assign_windows(readings, settings)
-        .groupBy(*WINDOW_KEYS)
+        assign_in_blocks(window_blocks(readings, settings), settings)
+        .groupBy(*WINDOW_KEYS, BLOCK)
         .agg(
             F.count("*").alias("n"),
             F.avg("temperature").alias("mean_temp"),
@@ -42,6 +44,7 @@ def window_traits(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFra
             (1 - F.count(sound) / F.count("*")).alias("faults"),
         )
         .where(F.col("n") >= settings.min_readings)
+        .drop(BLOCK)
     )
 
 
@@ -73,7 +76,7 @@ def learn_window_anomalies(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Learn and store each device's normal behaviour, and score every window by how unusual it is."""
-    windows = materialize(window_traits(measured_history(spark, data_dir), settings))
+    windows = materialize(window_traits(measured(read_table(spark, data_dir, "readings")), settings))
     baselines = write_table(learn_baselines(windows), output, "device_baselines")
     return score_windows(windows, baselines).select(
         *WINDOW_KEYS,
