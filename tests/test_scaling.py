@@ -13,7 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
-from tests.tables import DAY, MIDNIGHT, readings_of, write_tables
+from tests.tables import DAY, MIDNIGHT, payload, readings_of, write_tables
 from tests.topics import cold_messages, deliver, stop_at_call
 from thermowatch.catalog import TABLE_JOBS
 from thermowatch.definitions import definition
@@ -27,8 +27,8 @@ from thermowatch.settings import DEFAULTS, Settings
 from thermowatch.sources.files import Note
 from thermowatch.sources.scratch import materialize
 from thermowatch.sources.tables import read_table
-from thermowatch.streaming import causes, held_rows
-from thermowatch.streaming.alerts import closed_windows
+from thermowatch.streaming import backfill, causes, held_rows
+from thermowatch.streaming.alerts import closed_windows, run_live_alerts
 from thermowatch.streaming.intake import Intake
 from thermowatch.streaming.tables import read_revised_verdicts, run_revised_verdicts
 
@@ -243,3 +243,16 @@ def test_window_traits_are_measured_in_tasks_of_bounded_size(spark, awkward, mon
     assert_same_rows(windows, run_sql(definition("window_verdicts"), awkward).select(columns))
     assert shuffles(written_plans[0]) == [["device_id", "block"]]
     assert dealt_tasks(written_plans[0]) >= 40
+
+
+def test_a_backfill_joins_only_the_stored_windows_that_late_readings_missed(spark, job, monkeypatch):
+    late = (-1, MIDNIGHT + 7000, "d", payload("d", MIDNIGHT + 1000, 20.0))
+    deliver(job, "sensor_messages", [*cold_messages(range(0, 6000, 30), 38.2), late])
+    run_live_alerts(job.finishing(), keep_verdicts=True)
+    joined, overlaid = [], backfill._overlaid
+    with monkeypatch.context() as patch:
+        patch.setattr(backfill, "_overlaid", lambda live, rest: joined.append(live.count()) or overlaid(live, rest))
+        backfill.backfill_verdicts(spark, job.output)
+    assert joined == [5]
+    expected = [("d", MIDNIGHT + start, 10, 1, "Stable", "Other", "raised") for start in range(720, 1000, 60)]
+    assert_same_rows(backfill.read_backfilled_windows(spark, job.output).toArrow(), expected)

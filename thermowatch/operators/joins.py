@@ -13,6 +13,7 @@ from thermowatch.sources.scratch import materialize
 BROADCAST_BYTES = 64 * 2**20
 HEAVY_KEYS = 10_000
 _SALTS = 32
+_FILTER_WORDS = 2**19
 
 # Intervals are matched through cells of 1024 seconds, or 64, 64**2, ... times that for longer ones.
 _FINEST_CELL = 1024
@@ -64,6 +65,18 @@ def _salted_lookup(facts: DataFrame, dimension: DataFrame, on: list[str]) -> Dat
     return salted.join(copies, [*on, "salt"], "left").drop("salt")
 
 
+def possible_matches(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All rows whose keys are among the `wanted`, and a few others, so that an exact join has less to shuffle.
+
+    Only a bitmap of the keys' hashes is broadcast. Its size is bounded; the more keys, the more other rows pass.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(64 * _FILTER_WORDS))
+    word, bit = F.shiftright(place, 6).alias("word"), (place % 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")
+    marked = rows.select("*", word).join(F.broadcast(wanted.groupBy(word).agg(bits)), "word")
+    return marked.where(F.bit_get("bits", bit) == 1).select(rows.columns)
+
+
 def interval_join(points: DataFrame, intervals: DataFrame, key: str, at: str, first: str, last: str) -> DataFrame:
     """Pair each point with the intervals of its key for which `first` <= `at` <= `last`, in seconds.
 

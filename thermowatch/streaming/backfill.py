@@ -14,6 +14,7 @@ from thermowatch.functions.clock import utc_day
 from thermowatch.functions.detector import STABLE, Detector
 from thermowatch.functions.values import named
 from thermowatch.operators.alerts import MessageFormat
+from thermowatch.operators.joins import possible_matches
 from thermowatch.operators.panes import first_counted_start
 from thermowatch.operators.windows import SUMS, WINDOW_KEYS, assign_windows, reading_sums, status_of_sums
 from thermowatch.settings import DEFAULTS, Settings
@@ -78,12 +79,15 @@ def _late_sums(late: DataFrame, since: Progress, until: Progress, settings: Sett
 
 
 def _corrected(additions: DataFrame, logs: list[BatchLog], revision: int, settings: Settings) -> DataFrame:
-    """The windows that have additions, judged anew. Only the files of their days are read."""
+    """The windows that have additions, judged anew. Only the files of their days are read.
+
+    Most other windows of those days are left out before the shuffle.
+    """
     touched = additions.select(filing_day("window_end").cast("string")).distinct()
     days = [day for (day,) in touched.take(MAX_NAMED_PARTITIONS + 1)]
     is_touched = F.col("utc_day").cast("string").isin(days) if len(days) <= MAX_NAMED_PARTITIONS else F.lit(True)
     live, revisions = (log.located().where(is_touched).select(log.columns) for log in logs)
-    stored = _overlaid(live, revisions.where(F.col("revision") < revision))
+    stored = _overlaid(possible_matches(live, additions, *WINDOW_KEYS), revisions.where(F.col("revision") < revision))
     totals = {"t0": F.least("t0", "late.t0")} | {name: F.zeroifnull(name) + F.col("late")[name] for name in SUMS}
     history = {"was": F.col("status"), "live_n": F.zeroifnull("live_n"), "revision": F.lit(revision).cast("long")}
     topped_up = additions.join(stored, _WINDOW, "left").withColumns(totals | history)

@@ -54,7 +54,7 @@ class Intake:
 
     Args:
         on_close: takes the closing windows. Without it, no panes are kept.
-        more_sums: further aggregates of a second's readings, beside `plain_sums`.
+        more_sums: further aggregates of a second's temperatures, beside `plain_sums`.
         on_progress: is told whenever everything up to a batch has been written.
     """
 
@@ -80,8 +80,9 @@ class Intake:
         windows = {name: getattr(self._settings, name) for name in ("window_seconds", "slide_seconds")}
         sums = list(self._sums) if self._on_close else []
         pin(self._job.spark, f"{self._job.checkpoint}/pane_layout", {**windows, "sums": sums})
+        parsed = slim(parse_messages(self._job.messages_and_reports())).drop("sensor2")
         with self._job.running() as queries:
-            queries.each_batch("messages", slim(parse_messages(self._job.messages_and_reports())), self._take)
+            queries.each_batch("messages", parsed, self._take)
 
     def _take(self, parsed: DataFrame, batch: int) -> None:
         """All that a batch does follows from its messages and the progress before it, which is noted last."""
