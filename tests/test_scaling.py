@@ -14,7 +14,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests import brute_force
 from tests.compare import assert_same_rows, run_sql
 from tests.tables import DAY, MIDNIGHT, payload, readings_of, write_tables
-from tests.topics import cold_messages, deliver, stop_at_call
+from tests.topics import TABLES, cold_messages, deliver, stop_at_call
 from thermowatch.catalog import TABLE_JOBS
 from thermowatch.definitions import definition
 from thermowatch.learning import heater
@@ -256,3 +256,9 @@ def test_a_backfill_joins_only_the_stored_windows_that_late_readings_missed(spar
     assert joined == [5]
     expected = [("d", MIDNIGHT + start, 10, 1, "Stable", "Other", "raised") for start in range(720, 1000, 60)]
     assert_same_rows(backfill.read_backfilled_windows(spark, job.output).toArrow(), expected)
+
+
+def test_onsets_are_dated_in_tasks_of_bounded_size(in_small_tasks):
+    plan = in_small_tasks("best_onset")
+    assert shuffles(plan) == [["trace_id"]]
+    assert dealt_tasks(plan) >= sum((text or "").count("Z,") for *_, text in TABLES["trace_files"]) // 100 > 8

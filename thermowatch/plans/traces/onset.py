@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermowatch.functions.detector import Detector
-from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, in_block, so_far
+from thermowatch.operators.blocks import BLOCK, OWN, axis_blocks, in_block, so_far, tasks_for
 from thermowatch.operators.profiles import with_profiles
 from thermowatch.operators.traces import parse_traces, plausible_rows
 from thermowatch.settings import DEFAULTS, Settings
@@ -21,6 +21,8 @@ TIE = 1e-6
 
 # In time constants: after the first span no heat is left to 64-bit precision; over the second, nothing underflows.
 _MARGIN, _BLOCK = 40, 200
+# In bytes: a time, a comma, one digit and the line's end.
+_SHORTEST_LINE = 23
 
 
 def _candidate_errors(seconds: DataFrame, settings: Settings) -> DataFrame:
@@ -59,8 +61,11 @@ def _candidate_errors(seconds: DataFrame, settings: Settings) -> DataFrame:
 
 def best_onset(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the moment of switch-off that lets the cooling curve fit each whole trace best."""
-    files = read_table(spark, data_dir, "trace_files", spread_by="trace_id")
+    files = read_table(spark, data_dir, "trace_files")
+    (size,) = files.agg(F.zeroifnull(F.sum(F.octet_length("csv_text")))).first()
     files = with_profiles(files, read_table(spark, data_dir, "device_profiles"), settings, ["setpoint"])
+    # All further work is within a trace, so this is the only shuffle.
+    files = files.repartition(tasks_for(spark, size // _SHORTEST_LINE), "trace_id")
     excess = F.col("temperature") - F.col("setpoint")
     seconds = (
         plausible_rows(parse_traces(files))
