@@ -262,3 +262,9 @@ def test_onsets_are_dated_in_tasks_of_bounded_size(in_small_tasks):
     plan = in_small_tasks("best_onset")
     assert shuffles(plan) == [["trace_id"]]
     assert dealt_tasks(plan) >= sum((text or "").count("Z,") for *_, text in TABLES["trace_files"]) // 100 > 8
+
+
+def test_profiled_windows_are_summed_in_tasks_of_bounded_size(in_small_tasks):
+    plan = in_small_tasks("profiled_verdicts")
+    assert {tuple(columns) for columns in shuffles(plan)} == {("device_id", "block")}
+    assert dealt_tasks(plan) >= 40

@@ -6,12 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermowatch.functions.clock import HOUR, period_no
+from thermowatch.operators.blocks import BLOCK, task_count
 from thermowatch.operators.joins import lookup
 from thermowatch.operators.messages import parse_messages
 from thermowatch.operators.profiles import BAND_SETTINGS, WINDOW_SETTINGS, profiled_detector, with_profiles
 from thermowatch.operators.readings import clean, measured
 from thermowatch.operators.traces import parse_traces
-from thermowatch.operators.windows import assign_windows, classify_assigned, classify_windows
+from thermowatch.operators.windows import (
+    assign_in_blocks,
+    assign_windows,
+    classify_assigned,
+    classify_windows,
+    window_blocks,
+)
 from thermowatch.settings import Settings
 from thermowatch.sources.tables import INCUBATOR, read_table
 
@@ -52,10 +59,12 @@ def incubator_windows(
 
 def profiled_windows(spark: SparkSession, data_dir: str, settings: Settings, only: Column | None = None) -> DataFrame:
     """The windows of stored history, or of the readings for which `only` holds, by each device's own settings."""
-    profiles, history = read_table(spark, data_dir, "device_profiles"), measured_history(spark, data_dir)
-    readings = with_profiles(history if only is None else history.where(only), profiles, settings, WINDOW_SETTINGS)
+    profiles, stored = (read_table(spark, data_dir, name) for name in ("device_profiles", "readings"))
+    history = measured(stored) if only is None else measured(stored).where(only)
+    readings = with_profiles(history, profiles, settings, WINDOW_SETTINGS)
+    assigned = assign_in_blocks(window_blocks(readings, settings, task_count(history)), settings)
     detector = profiled_detector(profiles, settings)
-    return classify_assigned(assign_windows(readings, settings), settings, detector, ["has_profile", *WINDOW_SETTINGS])
+    return classify_assigned(assigned, settings, detector, [BLOCK, "has_profile", *WINDOW_SETTINGS]).drop(BLOCK)
 
 
 def parsed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
