@@ -268,3 +268,9 @@ def test_profiled_windows_are_summed_in_tasks_of_bounded_size(in_small_tasks):
     plan = in_small_tasks("profiled_verdicts")
     assert {tuple(columns) for columns in shuffles(plan)} == {("device_id", "block")}
     assert dealt_tasks(plan) >= 40
+
+
+def test_the_worst_devices_are_found_without_shuffling_windows(in_small_tasks):
+    plan = in_small_tasks("worst_devices")
+    assert not any("window_start" in columns for columns in shuffles(plan))
+    assert dealt_tasks(plan) >= 40
