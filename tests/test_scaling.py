@@ -274,3 +274,9 @@ def test_the_worst_devices_are_found_without_shuffling_windows(in_small_tasks):
     plan = in_small_tasks("worst_devices")
     assert not any("window_start" in columns for columns in shuffles(plan))
     assert dealt_tasks(plan) >= 40
+
+
+def test_alert_rates_are_rolled_up_without_shuffling_windows(in_small_tasks):
+    plan = in_small_tasks("site_alert_rollup")
+    assert not any("window_start" in columns for columns in shuffles(plan))
+    assert dealt_tasks(plan) >= 40
