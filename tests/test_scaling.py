@@ -280,3 +280,16 @@ def test_alert_rates_are_rolled_up_without_shuffling_windows(in_small_tasks):
     plan = in_small_tasks("site_alert_rollup")
     assert not any("window_start" in columns for columns in shuffles(plan))
     assert dealt_tasks(plan) >= 40
+
+
+def shuffled_readings(result: DataFrame, capsys) -> set[tuple[str, ...]]:
+    """The sorted columns that travel in each shuffle of single readings."""
+    result.explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput (.*\btemperature#.*)", capsys.readouterr().out)
+    return {tuple(sorted(re.findall(r"(\w+)#", columns))) for columns in inputs}
+
+
+@pytest.mark.parametrize("name", ["worst_devices", "site_alert_rollup", "profiled_verdicts"])
+def test_readings_get_their_profiles_only_after_the_shuffle(spark, awkward, capsys, name):
+    result = TABLE_JOBS[name](spark, awkward)
+    assert shuffled_readings(result, capsys) == {("block", "device_id", "t", "temperature")}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from thermowatch.functions.clock import DAY, period_no
+from thermowatch.operators.blocks import deal_blocks
 from thermowatch.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -65,6 +66,16 @@ def _salted_lookup(facts: DataFrame, dimension: DataFrame, on: list[str]) -> Dat
     return salted.join(copies, [*on, "salt"], "left").drop("salt")
 
 
+def block_lookup(blocked: DataFrame, dimension: DataFrame, key: str, tasks: int) -> DataFrame:
+    """`deal_blocks` and only then `lookup`, so that the table's columns are not shuffled with every fact.
+
+    For a shuffle to over 200 tasks, Spark holds all rows of an input split in memory, uncompressed.
+    """
+    if _size_in_bytes(dimension) <= BROADCAST_BYTES:
+        return deal_blocks(blocked, tasks, [key]).join(F.broadcast(dimension), key, "left")
+    return deal_blocks(_split_lookup(blocked, dimension, [key]), tasks, [key])
+
+
 def possible_matches(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """All rows whose keys are among the `wanted`, and a few others, so that an exact join has less to shuffle.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from thermowatch.functions.detector import Detector
 from thermowatch.functions.values import is_finite
-from thermowatch.operators.joins import lookup
+from thermowatch.operators.joins import block_lookup, lookup
 from thermowatch.settings import DEFAULTS, PROFILE_SETTINGS, Settings
 
 BAND_SETTINGS = ("setpoint", "tolerance")
@@ -33,11 +33,18 @@ def with_profiles(
     settings: Settings = DEFAULTS,
     names: Sequence[str] = PROFILE_SETTINGS,
     one_pass: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Add `has_profile` and the usable value of each named setting, by a `lookup` of the exact `device_id`."""
+    """Add `has_profile` and the usable value of each named setting, by a `lookup` of the exact `device_id`.
+
+    Given a number of `tasks`, the rows need a `block` and are dealt out by it, in a `block_lookup`.
+    """
     typed = profiles.select("device_id", *names, F.lit(True).alias("has_profile"))
     values = {name: usable(name, settings) for name in names}
-    joined = lookup(rows, typed, "device_id", one_pass=one_pass)
+    if tasks:
+        joined = block_lookup(rows, typed, "device_id", tasks)
+    else:
+        joined = lookup(rows, typed, "device_id", one_pass=one_pass)
     return joined.withColumns({"has_profile": F.col("has_profile").isNotNull(), **values})
 
 

@@ -48,14 +48,18 @@ def assign_windows(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     )
 
 
+def cut_window_blocks(readings: DataFrame, settings: Settings) -> DataFrame:
+    """Repeat each reading for every `block` of window starts that it may count for, without dealing them out yet."""
+    length = settings.window_seconds
+    return axis_blocks(readings, "t", _BLOCK_IN_WINDOW_LENGTHS * length, after=length - 1).drop(OWN)
+
+
 def window_blocks(readings: DataFrame, settings: Settings, tasks: int | None = None) -> DataFrame:
     """Deal readings out by device and `block` of window starts, by default an hour, for `assign_in_blocks`.
 
     So a reading is shuffled once, or twice at a block's border, and only then repeated for each of its windows.
     """
-    length = settings.window_seconds
-    blocked = axis_blocks(readings, "t", _BLOCK_IN_WINDOW_LENGTHS * length, after=length - 1).drop(OWN)
-    return deal_blocks(blocked, tasks or task_count(readings))
+    return deal_blocks(cut_window_blocks(readings, settings), tasks or task_count(readings))
 
 
 def assign_in_blocks(blocked: DataFrame, settings: Settings) -> DataFrame:

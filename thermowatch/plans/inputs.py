@@ -17,7 +17,7 @@ from thermowatch.operators.windows import (
     assign_windows,
     classify_assigned,
     classify_windows,
-    window_blocks,
+    cut_window_blocks,
 )
 from thermowatch.settings import Settings
 from thermowatch.sources.tables import INCUBATOR, read_table
@@ -61,8 +61,9 @@ def profiled_windows(spark: SparkSession, data_dir: str, settings: Settings, onl
     """The windows of stored history, or of the readings for which `only` holds, by each device's own settings."""
     profiles, stored = (read_table(spark, data_dir, name) for name in ("device_profiles", "readings"))
     history = measured(stored) if only is None else measured(stored).where(only)
-    readings = with_profiles(history, profiles, settings, WINDOW_SETTINGS)
-    assigned = assign_in_blocks(window_blocks(readings, settings, task_count(history)), settings)
+    blocked = cut_window_blocks(history, settings)
+    readings = with_profiles(blocked, profiles, settings, WINDOW_SETTINGS, tasks=task_count(history))
+    assigned = assign_in_blocks(readings, settings)
     detector = profiled_detector(profiles, settings)
     return classify_assigned(assigned, settings, detector, [BLOCK, "has_profile", *WINDOW_SETTINGS]).drop(BLOCK)
 
