@@ -293,3 +293,11 @@ def shuffled_readings(result: DataFrame, capsys) -> set[tuple[str, ...]]:
 def test_readings_get_their_profiles_only_after_the_shuffle(spark, awkward, capsys, name):
     result = TABLE_JOBS[name](spark, awkward)
     assert shuffled_readings(result, capsys) == {("block", "device_id", "t", "temperature")}
+
+
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+@pytest.mark.parametrize("name", ["site_alert_rollup", "worst_devices", "profiled_verdicts"])
+def test_profiles_too_large_to_broadcast_follow_the_readings_blocks(spark, awkward, capsys, in_small_tasks, name):
+    result = TABLE_JOBS[name](spark, awkward)
+    assert shuffled_readings(result, capsys) == {("block", "device_id", "t", "temperature")}
+    assert dealt_tasks(in_small_tasks(name)) >= 40

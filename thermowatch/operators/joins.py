@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
 from thermowatch.functions.clock import DAY, period_no
-from thermowatch.operators.blocks import deal_blocks
+from thermowatch.operators.blocks import BLOCK, deal_blocks, with_block_summaries
 from thermowatch.sources.scratch import materialize
 
 BROADCAST_BYTES = 64 * 2**20
@@ -69,11 +69,14 @@ def _salted_lookup(facts: DataFrame, dimension: DataFrame, on: list[str]) -> Dat
 def block_lookup(blocked: DataFrame, dimension: DataFrame, key: str, tasks: int) -> DataFrame:
     """`deal_blocks` and only then `lookup`, so that the table's columns are not shuffled with every fact.
 
-    For a shuffle to over 200 tasks, Spark holds all rows of an input split in memory, uncompressed.
+    For a shuffle to over 200 tasks, Spark holds all rows of an input split in memory, uncompressed. A table
+    too large to broadcast sends a copy of a key's row to each of its blocks, so the facts still move only once.
     """
+    dealt = deal_blocks(blocked, tasks, [key])
     if _size_in_bytes(dimension) <= BROADCAST_BYTES:
-        return deal_blocks(blocked, tasks, [key]).join(F.broadcast(dimension), key, "left")
-    return deal_blocks(_split_lookup(blocked, dimension, [key]), tasks, [key])
+        return dealt.join(F.broadcast(dimension), key, "left")
+    copies = blocked.select(key, BLOCK).distinct().join(dimension, key)
+    return with_block_summaries(dealt, copies, [key])
 
 
 def possible_matches(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
